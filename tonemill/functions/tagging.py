@@ -57,7 +57,11 @@ def tag_urls(text: Column | str) -> Column:
 
 def tag_wiki_users(text: Column | str) -> Column:
     """Replace ``[[User`` and everything up to the last ``|`` on its line."""
-    return F.regexp_replace(text, WIKI_USER, " <user> ")
+    # Only a line's first opening can match. Trying the later ones too would take quadratic time on a hostile post.
+    first_on_line = rf"(?<![^\n])((?>[^\n]*?(?=\[\[User))){WIKI_USER}"
+    return only_if(
+        text, lambda value: value.contains("[[User"), lambda value: F.regexp_replace(value, first_on_line, "$1 <user> ")
+    )
 
 
 def tag_mentions(text: Column | str) -> Column:

@@ -11,18 +11,19 @@ from tonemill.operators.text import with_cleaned
 from tonemill.operators.vectors import current_vectors
 from tonemill.sources.outputs import Table
 from tonemill.sources.posts import PostFiles
+from tonemill.sources.vectors import VectorFiles
 
 
-def load_scorer(spark: SparkSession, model: str, vectors: str | None, output: str) -> Scorer:
+def load_scorer(spark: SparkSession, model: str, vectors: VectorFiles | None, output: str) -> Scorer:
     """A scorer for a saved model. A perceptron also needs the vector release that it was trained with."""
     classifier = Classifier.load(spark, model)
     if classifier.embedding is not None or vectors is None:
         return Scorer(classifier)
-    words = current_vectors(accepted_vectors(spark, vectors, output, classifier.network.dimension))
+    words = current_vectors(accepted_vectors(spark, vectors, output))
     return Scorer(classifier, vector_lookup(words, classifier.stem))
 
 
-def predict_posts(spark: SparkSession, posts: PostFiles, model: str, output: str, vectors: str | None = None) -> DataFrame:
+def predict_posts(spark: SparkSession, posts: PostFiles, model: str, output: str, vectors: VectorFiles | None = None) -> DataFrame:
     """Write every post's probability and prediction as the table ``predictions``, and return that."""
     scorer = load_scorer(spark, model, vectors, output)
     scores = scorer.score(with_cleaned(accepted_posts(spark, posts, output)), ["line_no", "file_name", "post_id"])

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, FloatType, StructType
 
 from tonemill.arrays import to_arrow, to_numpy
@@ -30,6 +31,7 @@ from tonemill.functions.normalization import token_count, tokens
 from tonemill.functions.stemming import stem_tokens, stem_words
 
 _ENTRY_OVERHEAD_BYTES = 128
+_BATCH_ROWS = 10_000
 
 
 class Matches(NamedTuple):
@@ -140,7 +142,8 @@ class _Task:
     def by_block(self, blocks: DataFrame, common: Broadcast, rare: DataFrame, schema: StructType) -> DataFrame:
         def look_up(posts: pa.Table, own_words: pa.Table) -> pa.Table:
             sources = [common.value, _Entries(own_words)]
-            return pa.Table.from_batches([self._run(batch, sources) for batch in posts.to_batches(10_000)])
+            results = [self._run(batch, sources) for batch in posts.to_batches(_BATCH_ROWS)]
+            return pa.Table.from_batches(results).cast(to_arrow_schema(schema))
 
         return blocks.groupBy("_block").cogroup(rare.groupBy("wanted_by")).applyInArrow(look_up, schema)
 

@@ -143,8 +143,12 @@ def frequent_stems(cleaned: DataFrame, min_share: float = 0.001) -> DataFrame:
         .groupBy(_merger())
         .agg(F.count("*").alias("n_tokens"), F.expr(f"approx_top_k_accumulate(stem, {tracked})").alias("sketch"))
     )
-    merged = partial.agg(F.sum("n_tokens").alias("n_tokens"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-    top = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")).alias("stem", "estimate"), "n_tokens")
+    # Spark cannot combine zero sketches. With a constant key, an empty corpus has no group to combine.
+    merged = partial.groupBy(F.lit("corpus")).agg(
+        F.sum("n_tokens").alias("n_tokens"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    )
+    estimates = F.expr(f"approx_top_k_estimate(sketch, {reported})")
+    top = merged.select(F.inline(estimates).alias("stem", "estimate"), "n_tokens")
     return top.where(F.col("estimate") >= 0.75 * min_share * F.col("n_tokens"))
 
 

@@ -8,6 +8,7 @@ from tonemill.operators.text import with_cleaned
 from tonemill.operators.vectors import current_vectors, valid_vectors
 from tonemill.sources.inputs import read_input, spread, table_path
 from tonemill.sources.posts import PostFiles
+from tonemill.sources.vectors import VectorFiles
 
 POST_TABLES = ("posts", "test_posts")
 
@@ -38,6 +39,6 @@ def delivered_posts(folder: str) -> PostFiles:
     return PostFiles(table_path(folder, "post_lines"))
 
 
-def delivered_vectors(folder: str) -> str:
-    """The path of the unparsed vector release."""
-    return table_path(folder, "vector_lines")
+def delivered_vectors(folder: str) -> VectorFiles:
+    """The unparsed release of vectors."""
+    return VectorFiles(table_path(folder, "vector_lines"))
