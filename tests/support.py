@@ -1,6 +1,7 @@
 """Helpers that several test modules share."""
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -23,6 +24,12 @@ def evaluated(spark: SparkSession, expression, values, kind: str = "string") ->
     return frame.select(expression(frame.value)).toArrow().column(0).to_pylist()
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict):
     for name, value in settings.items():

@@ -3,12 +3,11 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.jobs import datasets, experiments, ingestion, prediction
-from tonemill.models.networks import ACTIVATIONS, ConvNet
+from tonemill.models.networks import ACTIVATIONS
 from tonemill.operators.features import SEQUENCE_LENGTH
 from tonemill.operators.splits import SEED, SplitPlan
 from tonemill.operators.vectors import DIMENSION
@@ -21,8 +20,7 @@ from tonemill.streaming.metrics import follow_metrics
 from tonemill.streaming.scoring import hourly_sentiment, score_posts
 from tonemill.streaming.sources import follow
 from tonemill.streaming.vocabulary import maintain_vocabulary
-from tonemill.training.minibatch import Settings
-from tonemill.training.recipes import QUICK, STUDY, Recipe
+from tonemill.training.recipes import QUICK, STUDY
 
 Parser = argparse.ArgumentParser
 Options = argparse.Namespace
@@ -71,7 +69,9 @@ def _recipes_options(parser: Parser) -> Callable[[Options], dict]:
     parser.add_argument("--activation", choices=ACTIVATIONS, help="a perceptron's hidden activation")
     parser.add_argument("--widths", type=int, nargs="+", help="the widths of convolutional filters")
     parser.add_argument("--filters", type=int, help="the number of filters of each width")
-    return lambda options: {"recipes": {name: _adjusted(base, options) for name, base in _PRESETS[options.preset].items()}}
+    return lambda options: {
+        "recipes": {name: recipe.adjusted(vars(options)) for name, recipe in _PRESETS[options.preset].items()}
+    }
 
 
 def _recipe_options(parser: Parser) -> Callable[[Options], dict]:
@@ -80,18 +80,6 @@ def _recipe_options(parser: Parser) -> Callable[[Options], dict]:
     return lambda options: {"recipe": recipes(options)["recipes"][options.kind]}
 
 
-def _adjusted(recipe: Recipe, options: Options) -> Recipe:
-    network = recipe.network
-    if isinstance(network, ConvNet):
-        widths = sorted(set(network.widths))
-        network = ConvNet.of(options.widths or widths, options.filters or len(network.widths) // len(widths))
-    else:
-        hidden, activation = options.hidden or network.hidden, options.activation or network.activation
-        network = replace(network, hidden=tuple(hidden), activation=activation)
-    given = {field.name: vars(options).get(field.name) for field in fields(Settings)}
-    return Recipe(network, replace(recipe.settings, **{name: value for name, value in given.items() if value is not None}))
-
-
 def _model_options(parser: Parser) -> Callable[[Options], dict]:
     parser.add_argument("--model", required=True, help="a saved model; a perceptron also needs --vectors")
     vectors = _vectors_options(parser, required=False)

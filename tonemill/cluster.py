@@ -40,6 +40,11 @@ def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session wants a large shuffle to be spread over."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 

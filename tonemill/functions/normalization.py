@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tonemill.functions.rewriting import only_if, replace_all, without_ranges
+from tonemill.functions.rewriting import if_contains, replace_all, without_ranges
 from tonemill.functions.tagging import tag_text
 
 # English contractions and their long forms, in the order in which they are replaced: whole forms, then endings.
@@ -24,7 +24,7 @@ def fold_text(text: Column | str) -> Column:
 
 
 def _write_out(lowered: Column) -> Column:
-    return only_if(lowered, lambda value: value.contains("'"), lambda value: replace_all(value, _CONTRACTION_PASSES))
+    return if_contains(lowered, ["'"], lambda value: replace_all(value, _CONTRACTION_PASSES))
 
 
 def expand_contractions(text: Column | str) -> Column:

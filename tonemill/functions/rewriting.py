@@ -1,7 +1,9 @@
 """Building blocks for long chains of string rewrites."""
 
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,9 +34,14 @@ def replace_all(text: Column | str, passes: Iterable[tuple[str, str]]) -> Column
     return text
 
 
-def only_if(text: Column | str, worthwhile: Rewrite, rewrite: Rewrite) -> Column:
-    """Run a costly rewrite only on texts that pass a cheap test; the others are returned as they are."""
-    return let(text, lambda value: F.when(worthwhile(value), rewrite(value)).otherwise(value))
+def if_contains(text: Column | str, clues: Sequence[str], rewrite: Rewrite) -> Column:
+    """Rewrite only the texts that hold one of the ``clues``. Looking for a string is far cheaper than a pattern."""
+    return let(text, lambda value: F.when(reduce(or_, map(value.contains, clues)), rewrite(value)).otherwise(value))
+
+
+def if_matches(text: Column | str, pattern: str, rewrite: Rewrite) -> Column:
+    """Rewrite only the texts in which a simple pattern is found."""
+    return let(text, lambda value: F.when(value.rlike(pattern), rewrite(value)).otherwise(value))
 
 
 def rewrite_matches(text: Column, pattern: str, rewrite: Rewrite) -> Column:

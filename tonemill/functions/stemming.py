@@ -1,8 +1,7 @@
 """Porter's stemmer ("An algorithm for suffix stripping", 1980) as a chain of regular expressions.
 
-Each pass stems all words of a text at once, so stemming is a plain projection: no explode, no dictionary to join and
-no hot key. The text is mirrored while the passes run. A suffix then stands right behind a space and the condition on
-its stem is a lookahead, so a pass rejects most words at their first letter and never backtracks.
+Each pass stems all words of a text at once. The text is mirrored while the passes run: a suffix then stands right
+behind a space and the condition on its stem is a lookahead, so a pass rejects most words at their first letter.
 """
 
 import re

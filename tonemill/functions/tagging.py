@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tonemill.functions.rewriting import Rewrite, only_if, replace_all, rewrite_matches, without_ranges
+from tonemill.functions.rewriting import Rewrite, if_contains, if_matches, replace_all, rewrite_matches, without_ranges
 
 # The tags that the rules write, in the order of the rules.
 TAGS = (
@@ -52,21 +52,19 @@ STRETCHED = r"([^\n])\1{2,}"
 
 def tag_urls(text: Column | str) -> Column:
     """Replace links, which end at the first character other than letters, digits and ``./+[]``."""
-    return F.regexp_replace(text, URL, " <url> ")
+    return if_contains(text, ["://", "www."], lambda value: F.regexp_replace(value, URL, " <url> "))
 
 
 def tag_wiki_users(text: Column | str) -> Column:
     """Replace ``[[User`` and everything up to the last ``|`` on its line."""
     # Only a line's first opening can match. Trying the later ones too would take quadratic time on a hostile post.
     first_on_line = rf"(?<![^\n])((?>[^\n]*?(?=\[\[User))){WIKI_USER}"
-    return only_if(
-        text, lambda value: value.contains("[[User"), lambda value: F.regexp_replace(value, first_on_line, "$1 <user> ")
-    )
+    return if_contains(text, ["[[User"], lambda value: F.regexp_replace(value, first_on_line, "$1 <user> "))
 
 
 def tag_mentions(text: Column | str) -> Column:
     """Replace ``@`` and everything up to the next white space."""
-    return F.regexp_replace(text, MENTION, " <user> ")
+    return if_contains(text, ["@"], lambda value: F.regexp_replace(value, MENTION, " <user> "))
 
 
 def tag_users(text: Column | str) -> Column:
@@ -76,7 +74,7 @@ def tag_users(text: Column | str) -> Column:
 
 def tag_numbers(text: Column | str) -> Column:
     """Replace signed numbers, decimals and times in any script, even inside words."""
-    return F.regexp_replace(text, NUMBER, " <number> ")
+    return if_matches(text, r"\p{Nd}", lambda value: F.regexp_replace(value, NUMBER, " <number> "))
 
 
 def tag_hearts(text: Column | str) -> Column:
@@ -86,7 +84,7 @@ def tag_hearts(text: Column | str) -> Column:
 
 def tag_faces(text: Column | str) -> Column:
     """Replace smiling, laughing, sad and neutral faces, wherever they stand: ``said:`` ends in a smile."""
-    return only_if(text, lambda value: value.rlike(EYES), lambda value: replace_all(value, FACES))
+    return if_matches(text, EYES, lambda value: replace_all(value, FACES))
 
 
 def tag_emoticons(text: Column | str) -> Column:
@@ -101,7 +99,7 @@ def strip_punctuation(text: Column | str) -> Column:
 
 def expand_hashtags(text: Column | str) -> Column:
     """Turn ``#MyDay`` into ``<hashtag> my day`` and ``#FAIL`` into ``<hashtag> fail <allcaps>``."""
-    return only_if(text, lambda value: value.contains("#"), lambda value: rewrite_matches(value, HASHTAG, _spell_out))
+    return if_contains(text, ["#"], lambda value: rewrite_matches(value, HASHTAG, _spell_out))
 
 
 def _spell_out(hashtag: Column) -> Column:
@@ -114,7 +112,7 @@ def _spell_out(hashtag: Column) -> Column:
 def tag_allcaps(text: Column | str) -> Column:
     """Lower-case and mark runs of two or more capitals. Most symbols and non-ASCII characters count as capitals."""
     loud = without_ranges(LOUD_RUN)
-    return only_if(text, lambda value: value.rlike(loud), lambda value: rewrite_matches(value, loud, _quieten))
+    return if_matches(text, loud, lambda value: rewrite_matches(value, loud, _quieten))
 
 
 def _quieten(run: Column) -> Column:

@@ -1,0 +1,122 @@
+"""The classifiers as ``pyspark.ml`` stages, for use in a ``Pipeline`` and with Spark's tuning and evaluation tools."""
+
+from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol, HasSeed, HasValidationIndicatorCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tonemill.cluster import fresh_folder
+from tonemill.functions.metrics import prediction
+from tonemill.functions.normalization import clean_text
+from tonemill.models.classifier import Classifier
+from tonemill.models.scoring import Scorer
+from tonemill.operators.features import vector_lookup
+from tonemill.operators.splits import SEED
+from tonemill.operators.text import with_cleaned
+from tonemill.sources.outputs import Table
+from tonemill.training.corpus import Corpus
+from tonemill.training.recipes import QUICK
+
+
+def _param(name: str, meaning: str, converter) -> Param:
+    return Param(Params._dummy(), name, meaning, converter)
+
+
+class PostCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Tags and normalizes raw posts, for other text stages. The classifiers below do this themselves."""
+
+    def __init__(self, **params):
+        super().__init__()
+        self._setDefault(inputCol="tweet", outputCol="cleaned")._set(**params)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getOutputCol(), clean_text(self.getInputCol()))
+
+
+class _TextParams(HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
+    vectorsPath = _param("vectorsPath", "a table of word vectors that this library has written", TypeConverters.toString)
+
+    def __init__(self, **params):
+        super().__init__()
+        self._setDefault(inputCol="tweet")._set(**params)
+
+    def _vectors(self, dataset: DataFrame) -> DataFrame:
+        return Table(dataset.sparkSession, self.getOrDefault("vectorsPath")).read()
+
+
+class SentimentClassifier(_TextParams, Estimator, HasLabelCol, HasSeed, HasValidationIndicatorCol):
+    """Trains a classifier on raw posts. Settings that are left out are those of the quick recipe for its ``kind``."""
+
+    idCol = _param("idCol", "a column of distinct integers, which fix the shuffling", TypeConverters.toString)
+    kind = _param("kind", "mlp, cnn or cnn_finetune", TypeConverters.toString)
+    epochs = _param("epochs", "passes over the training rows", TypeConverters.toInt)
+    batchSize = _param("batchSize", "rows in a mini-batch", TypeConverters.toInt)
+    learningRate = _param("learningRate", "the step size of Adam", TypeConverters.toFloat)
+    l2 = _param("l2", "the factor of the L2 penalty", TypeConverters.toFloat)
+    dropout = _param("dropout", "the share of values dropped in training", TypeConverters.toFloat)
+    hidden = _param("hidden", "the sizes of a perceptron's hidden layers", TypeConverters.toListInt)
+    activation = _param("activation", "a perceptron's hidden activation", TypeConverters.toString)
+    widths = _param("widths", "the widths of convolutional filters", TypeConverters.toListInt)
+    filters = _param("filters", "the number of filters of each width", TypeConverters.toInt)
+
+    def __init__(self, **params):
+        super().__init__(**params)
+        self._setDefault(idCol="line_no", kind="mlp", seed=SEED)
+
+    def _fit(self, dataset: DataFrame) -> "SentimentModel":
+        given = {param.name: value for param, value in self.extractParamMap().items()}
+        options = given | {"batch_size": given.get("batchSize"), "learning_rate": given.get("learningRate")}
+        validates = F.col(given["validationIndicatorCol"]) if "validationIndicatorCol" in given else F.lit(False)
+        splits = dataset.select(
+            F.col(given["idCol"]).cast("bigint").alias("line_no"),
+            F.when(validates, "val").otherwise("train").alias("split"),
+            F.col(self.getLabelCol()).cast("int").alias("label"),
+            F.col(self.getInputCol()).alias("tweet"),
+        )
+        with Corpus(splits, self._vectors(dataset)) as corpus:
+            run = corpus.train(QUICK[given["kind"]].adjusted(options), fresh_folder(dataset.sparkSession, "fit"))
+        return self._copyValues(SentimentModel(run.classifier, run.history))
+
+
+class SentimentModel(_TextParams, Model):
+    """Adds ``cleaned``, ``prediction`` and, as a vector over both labels, ``probability`` to raw posts.
+
+    Attributes:
+        history: the metrics of every epoch. It is not saved with the model.
+    """
+
+    def __init__(self, classifier: Classifier | None = None, history: DataFrame | None = None):
+        super().__init__()
+        self.classifier = classifier
+        self.history = history
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        pretrained = None if self.classifier.embedding else vector_lookup(self._vectors(dataset), self.classifier.stem)
+        cleaned = with_cleaned(dataset, self.getInputCol())
+        scores = Scorer(self.classifier, pretrained).score(cleaned, cleaned.columns)
+        positive = F.col("probability")
+        by_label = F.when(positive.isNotNull(), array_to_vector(F.array(1 - positive, positive)))
+        return scores.withColumns({"prediction": prediction().cast("double"), "probability": by_label})
+
+    def write(self) -> DefaultParamsWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _ModelReader(cls)
+
+
+class _ModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.classifier.save(self.sparkSession, f"{path}/classifier")
+
+
+class _ModelReader(DefaultParamsReader):
+    def load(self, path: str) -> SentimentModel:
+        model = super().load(path)
+        model.classifier = Classifier.load(self.sparkSession, f"{path}/classifier")
+        return model

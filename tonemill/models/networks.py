@@ -169,49 +169,73 @@ class ConvNet(Network):
     def forward(self, weights, inputs, vectors, dropout):
         taps, bias, output_matrix, output_bias = self.tensors(weights)
         filter_of_tap, offset_of_tap = self._taps
-        rows, words, first_window, windows = self._windows(inputs)
+        windows = _Windows(inputs, self.widths[-1])
 
         # Every tap meets every distinct word once; a window's response is then a sum of these products. One more
         # word, at minus infinity, rules out the windows that reach past the end of a sequence.
-        used = vectors[rows].astype(weights.dtype, copy=False)
-        products = np.full((len(taps), len(rows) + 1), -np.inf, weights.dtype)
-        products[:, :-1] = taps @ used.T
-        responses = np.zeros((len(self.widths), len(windows)), weights.dtype)
-        for offset in range(self.widths[-1]):
-            at_offset = products[offset_of_tap == offset]
-            responses[-len(at_offset) :] += at_offset.take(words[windows + offset], axis=1)
-        strongest = np.maximum.reduceat(responses, first_window, axis=1)
-        kept = dropout(strongest.T.shape)
-        values = np.maximum(strongest.T + bias, 0) * kept
+        used = vectors[windows.distinct].astype(weights.dtype, copy=False)
+        products = np.full((len(used) + 1, len(taps)), -np.inf, weights.dtype)
+        np.matmul(used, taps.T, out=products[:-1])
+        responses = np.empty((len(windows.starts), 0), weights.dtype)
+        for offset in reversed(range(self.widths[-1])):
+            of_wider_filters = responses
+            responses = products[:, offset_of_tap == offset].take(windows.words[windows.starts + offset], axis=0)
+            responses[:, responses.shape[1] - of_wider_filters.shape[1] :] += of_wider_filters
+        strongest = windows.running_maximum(responses)
+        kept = dropout(strongest.shape)
+        values = np.maximum(strongest + bias, 0) * kept
 
         def backward(d_logits, tune_vectors):
             d_filters = d_logits[:, None] * output_matrix * kept * (values > 0)
-            is_strongest = responses == np.repeat(strongest, np.diff(first_window, append=len(windows)), axis=1)
-            candidates = np.flatnonzero(is_strongest)
-            each_start = first_window[:, None] + len(windows) * np.arange(len(self.widths))
-            winner = windows[candidates[np.searchsorted(candidates, each_start)] % len(windows)]
-            cells = words[winner[:, filter_of_tap] + offset_of_tap] + len(rows) * np.arange(len(taps))
-            d_products = np.bincount(cells.ravel(), d_filters[:, filter_of_tap].ravel(), len(taps) * len(rows))
-            d_products = d_products.reshape(len(taps), len(rows)).astype(weights.dtype, copy=False)
-            d_weights = flatten([d_products @ used, d_filters.sum(axis=0), d_logits @ values, d_logits.sum()])
-            return Gradient(d_weights, rows, d_products.T @ taps) if tune_vectors else Gradient(d_weights)
+            winners = windows.first_to_reach(responses, strongest)
+            cells = windows.words[winners[:, filter_of_tap] + offset_of_tap] * len(taps) + np.arange(len(taps))
+            d_products = np.zeros((len(used), len(taps)), weights.dtype)
+            np.add.at(d_products.ravel(), cells.ravel(), d_filters[:, filter_of_tap].ravel())
+            d_weights = flatten([d_products.T @ used, d_filters.sum(axis=0), d_logits @ values, d_logits.sum()])
+            return Gradient(d_weights, windows.distinct, d_products @ taps) if tune_vectors else Gradient(d_weights)
 
         return Pass(values @ output_matrix[0] + output_bias, backward)
 
-    def _windows(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Lay the batch out as one line of words and choose the windows to look at.
 
-        Windows inside the padding at the end of a sequence are all alike, so only the first is taken.
+class _Windows:
+    """The windows of a batch of sequences that are worth looking at.
 
-        Returns:
-            The distinct indexes in ``inputs``; the line, as places among those; each sequence's first window; and
-            where each window starts in the line.
-        """
+    Windows inside the padding at the end of a sequence are all alike, so only the first of them is taken. They are
+    listed by position and, within a position, longest sequence first, so that each step along the sequences works on
+    one contiguous block.
+
+    Attributes:
+        distinct: the distinct indexes in the batch.
+        words: all sequences in a line, as places in ``distinct``, each followed by a margin of ``len(distinct)``.
+        starts: where each window starts in ``words``.
+    """
+
+    def __init__(self, inputs: np.ndarray, margin: int):
         count, length = inputs.shape
-        rows, places = np.unique(inputs, return_inverse=True)
-        line = np.full((count, length + self.widths[-1]), len(rows))
-        line[:, :length] = places.reshape(count, length)
-        trailing_copies = np.cumprod(inputs[:, ::-1] == inputs[:, -1:], axis=1).sum(axis=1)
-        n_windows = length - trailing_copies + 1
-        windows = np.flatnonzero(np.arange(line.shape[1]) < n_windows[:, None])
-        return rows, line.ravel(), np.cumsum(n_windows) - n_windows, windows
+        self.distinct, places = np.unique(inputs, return_inverse=True)
+        lines = np.full((count, length + margin), len(self.distinct))
+        lines[:, :length] = places.reshape(count, length)
+        self.words = lines.ravel()
+
+        last_position = length - np.cumprod(inputs[:, ::-1] == inputs[:, -1:], axis=1).sum(axis=1)
+        self._longest_first = np.argsort(-last_position, kind="stable")
+        self._rank = np.argsort(self._longest_first)
+        self._line_starts = np.arange(count) * lines.shape[1]
+        positions, ranks = np.nonzero(np.arange(length)[:, None] <= last_position[self._longest_first])
+        self.starts = self._line_starts[self._longest_first[ranks]] + positions
+        block_starts = np.flatnonzero(ranks == 0)
+        self._blocks = list(pairwise([*block_starts.tolist(), len(ranks)]))
+        self._last_window = block_starts[last_position] + self._rank
+
+    def running_maximum(self, responses: np.ndarray) -> np.ndarray:
+        """Replace each window's row by the maximum so far in its sequence, and return each sequence's final one."""
+        for (earlier, _), (start, end) in pairwise(self._blocks):
+            np.maximum(responses[earlier : earlier + end - start], responses[start:end], out=responses[start:end])
+        return responses[self._last_window]
+
+    def first_to_reach(self, running: np.ndarray, final: np.ndarray) -> np.ndarray:
+        """Where in ``words`` the window starts at which each running maximum first has its final value."""
+        goal, before = final[self._longest_first], np.zeros(final.shape, np.int32)
+        for start, end in self._blocks:
+            before[: end - start] += running[start:end] < goal[: end - start]
+        return self._line_starts[:, None] + before[self._rank]

@@ -18,7 +18,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +25,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, FloatType, StructType
 
 from tonemill.arrays import to_arrow, to_numpy
-from tonemill.cluster import BLOCK_TOKENS, BROADCAST_BYTES, limit, materialize, ship_package
+from tonemill.cluster import BLOCK_TOKENS, BROADCAST_BYTES, limit, materialize, ship_package, shuffle_tasks
 from tonemill.functions.normalization import token_count, tokens
 from tonemill.functions.stemming import stem_tokens, stem_words
+from tonemill.operators.text import distinct_tokens
 
 _ENTRY_OVERHEAD_BYTES = 128
 _BATCH_ROWS = 10_000
@@ -152,9 +152,7 @@ class _Task:
         return pa.record_batch({**{column: batch[column] for column in self.keep}, self.name: result})
 
     def _match(self, cleaned: pa.Array, sources: Sequence[_Entries]) -> Matches:
-        token_lists = pc.split_pattern(cleaned.fill_null(""), " ")
-        encoded = token_lists.flatten().dictionary_encode()
-        words = encoded.dictionary.to_pylist()
+        starts, codes, words = distinct_tokens(cleaned)
         if self.stem:
             words = stem_tokens(words)
         entry_of, values, found = np.full(len(words), -1), [], 0
@@ -166,8 +164,7 @@ class _Task:
                 values.append(source.values[rows[hits]])
                 found += len(hits)
         entry_of[entry_of < 0] = found
-        entries = entry_of[encoded.indices.to_numpy()]
-        return Matches(token_lists.offsets.to_numpy(), entries, np.concatenate(values or [np.empty(0)]))
+        return Matches(starts, entry_of[codes], np.concatenate(values or [np.empty(0)]))
 
 
 def join_entries(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
@@ -179,8 +176,7 @@ def join_entries(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequenc
     spark = rows.sparkSession
     if (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= limit(spark, BROADCAST_BYTES):
         return rows.join(F.broadcast(table), key, "left")
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted = materialize(rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts))))
+    salted = materialize(rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_tasks(spark)))))
     copies = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(copies.hint("shuffle_merge"), [key, "_salt"], "left").drop("_salt")
 

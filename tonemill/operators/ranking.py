@@ -8,29 +8,31 @@ on the data.
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.cluster import materialize, small_table
+from tonemill.cluster import materialize, shuffle_tasks, small_table
 
 _RANGE = "_range"
 _BEFORE = "_before"
+_RANGES_PER_TASK = 16
 _SALTS = 512
 
 
 def with_position(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
-    """Add each row's place, from 0, in the order of columns that together are unique."""
-    return with_running_total(rows, order_by, F.lit(1), name)
+    """Add each row's place, from 0, in the order of columns that together are unique. The rows move only once."""
+    # The generated id holds the partition in its upper bits and the row's place in it in the lower 33.
+    place_in_range = F.monotonically_increasing_id() % 2**33
+    ranged = _fixed(rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumn(name, place_in_range))
+    return _with_amount_before(ranged, F.lit(1)).withColumn(name, F.col(_BEFORE) + F.col(name)).drop(_RANGE, _BEFORE)
 
 
-def with_running_total(rows: DataFrame, order_by: Sequence[str], amount: Column | str, name: str) -> DataFrame:
+def with_running_total(rows: DataFrame, order_by: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add the sum of the integer ``amount`` over all earlier rows, in the order of columns that together are unique."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
     so_far = Window.partitionBy(_RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The bounds of the ranges come from a sample, so they have to be fixed before the ranges are measured.
-    ranged = materialize(rows.repartitionByRange(*order_by).withColumn(_RANGE, F.spark_partition_id()))
-    total = F.col(_BEFORE) + F.sum(amount).over(so_far) - amount
-    return _with_amount_before(ranged, amount, ()).withColumn(name, total).drop(_RANGE, _BEFORE)
+    ranged = _fixed(rows.repartitionByRange(*order_by))
+    total = F.col(_BEFORE) + F.sum(amount).over(so_far) - F.col(amount)
+    return _with_amount_before(ranged, F.col(amount)).withColumn(name, total).drop(_RANGE, _BEFORE)
 
 
 def with_position_by_hash(
@@ -44,17 +46,18 @@ def with_position_by_hash(
         fraction: the hash scaled to the interval from 0 to 1. It must not fall along ``order_by``.
         within: columns with a handful of values, none null. Each combination is numbered on its own.
     """
-    ranged = rows.withColumn(_RANGE, F.floor(fraction * _range_count(rows.sparkSession)))
+    ranged = rows.withColumn(_RANGE, F.floor(fraction * _RANGES_PER_TASK * shuffle_tasks(rows.sparkSession)))
     place = F.row_number().over(Window.partitionBy(*within, _RANGE).orderBy(*order_by))
     numbered = _with_amount_before(ranged, F.lit(1), within).withColumn(name, F.col(_BEFORE) + place - 1)
     return numbered.drop(_RANGE, _BEFORE)
 
 
-def _range_count(spark: SparkSession) -> int:
-    return 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _fixed(ranges: DataFrame) -> DataFrame:
+    """Name each row's range. The bounds come from a sample, so they have to be fixed before the ranges are measured."""
+    return materialize(ranges.withColumn(_RANGE, F.spark_partition_id()))
 
 
-def _with_amount_before(ranged: DataFrame, amount: Column, within: Sequence[str]) -> DataFrame:
+def _with_amount_before(ranged: DataFrame, amount: Column, within: Sequence[str] = ()) -> DataFrame:
     keys = [*within, _RANGE]
     sizes = ranged.groupBy(keys).agg(F.sum(amount).alias(_BEFORE))
     offsets, totals = [], Counter()

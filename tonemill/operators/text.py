@@ -1,19 +1,59 @@
 """Cleaning posts, listing their tokens, and statistics of the cleaned text."""
 
 from collections.abc import Sequence
+from functools import cache
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-from tonemill.functions.metrics import share
+from tonemill.cluster import ship_package, small_table
 from tonemill.functions.normalization import clean_text, token_count, tokens
-from tonemill.functions.stemming import stem_words
+from tonemill.functions.stemming import stem_tokens
 from tonemill.functions.tagging import TAGS
 
 
 def with_cleaned(posts: DataFrame, text: str = "tweet") -> DataFrame:
     """Add ``cleaned``, the tagged and normalized text, on which all other text operators work."""
-    return posts.withColumn("cleaned", clean_text(text))
+    return posts.withColumn("cleaned", _cleaning_of(text))
+
+
+@cache
+def _cleaning_of(column: str) -> Column:
+    """The expression takes hundreds of calls into the JVM to build, which a stream would repeat for every batch."""
+    return clean_text(column)
+
+
+def with_stems(cleaned: DataFrame) -> DataFrame:
+    """Add ``stems``, an array with the stem of each token.
+
+    Tokens repeat heavily, so only the distinct tokens of each Arrow batch are stemmed. That is many times faster than
+    stemming every occurrence and, unlike a join with a dictionary of stems, needs no shuffle and has no hot key.
+    """
+    ship_package(cleaned.sparkSession)
+    return cleaned.withColumn("stems", F.arrow_udf(_stems_of_batch, ArrayType(StringType()))("cleaned"))
+
+
+def _stems_of_batch(cleaned: pa.Array) -> pa.Array:
+    starts, codes, words = distinct_tokens(cleaned)
+    stems = pa.array(stem_tokens(words), pa.string()).take(codes)
+    return pa.ListArray.from_arrays(starts, stems, mask=cleaned.is_null())
+
+
+def distinct_tokens(cleaned: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Tokenize a batch inside a task, treating null as an empty text.
+
+    Returns:
+        Where each text's tokens start and the last one's end; for each token its place among the distinct tokens;
+        and those.
+    """
+    token_lists = pc.split_pattern(cleaned.fill_null(""), " ")
+    encoded = token_lists.flatten().dictionary_encode()
+    return token_lists.offsets.to_numpy(), encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
 
 
 def each(values: Column) -> Column:
@@ -27,8 +67,8 @@ def each(values: Column) -> Column:
 
 def token_rows(cleaned: DataFrame, key: str = "line_no") -> DataFrame:
     """``key``, ``position``, ``token`` and ``stem`` for each token of texts that are not null."""
-    pairs = F.arrays_zip(tokens("cleaned").alias("token"), tokens(stem_words("cleaned")).alias("stem"))
-    return cleaned.select(key, F.posexplode_outer(pairs).alias("position", "pair")).select(key, "position", "pair.*")
+    pairs = F.posexplode_outer(F.arrays_zip(tokens("cleaned").alias("token"), F.col("stems").alias("stem")))
+    return with_stems(cleaned).select(key, pairs.alias("position", "pair")).select(key, "position", "pair.*")
 
 
 def length_counts(cleaned: DataFrame) -> DataFrame:
@@ -87,21 +127,25 @@ def padding_costs(lengths: DataFrame, pad_lengths: Sequence[int]) -> DataFrame:
     return lengths.agg(F.array(*map(costs, pad_lengths)).alias("costs")).select(F.inline("costs"))
 
 
-def tag_usage(cleaned: DataFrame) -> DataFrame:
-    """How often each tag occurs under labels 0 and 1, and the share of that label's posts that have it."""
-    tags = cleaned.select("label", F.filter(tokens("cleaned"), lambda token: token.isin(*TAGS)).alias("tags"))
+def term_counts(posts: DataFrame, terms: Column, name: str, by: Sequence[str] = (), *aggregates: Column) -> DataFrame:
+    """``occurrences`` and ``n_posts`` of each distinct element, called ``name``, of the posts' arrays ``terms``.
+
+    A post's terms are sorted, so that the first copy of each can be told from its neighbour. Counting posts thus needs
+    no distinct pairs of post and term: all counts are added up before the shuffle, also on a stream.
+    """
+    in_order = posts.withColumn("_terms", F.sort_array(terms))
+    previous = F.slice(F.array_prepend("_terms", F.lit(None).cast("string")), 1, F.array_size("_terms"))
+    pairs = in_order.select("*", F.inline_outer(F.arrays_zip("_terms", previous)).alias(name, "_previous"))
+    is_first_copy = ~F.col(name).eqNullSafe(F.col("_previous"))
+    counts = [F.count("*").alias("occurrences"), F.count_if(is_first_copy).alias("n_posts")]
+    return pairs.groupBy(name, *by).agg(*counts, *aggregates)
 
-    def usage(tag: str, label: int) -> Column:
-        has_label = F.col("label") == label
-        occurrences = F.array_size("tags") - F.array_size(F.array_remove("tags", tag))
-        n_posts = F.count_if(has_label & F.array_contains("tags", tag))
-        return F.struct(
-            F.lit(tag).alias("tag"),
-            F.lit(label).alias("label"),
-            F.coalesce(F.sum(F.when(has_label, occurrences)), F.lit(0)).alias("occurrences"),
-            n_posts.alias("n_posts"),
-            share(n_posts, F.count_if(has_label)).alias("share"),
-        )
 
-    cells = [usage(tag, label) for tag in TAGS for label in (0, 1)]
-    return tags.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+def tag_usage(cleaned: DataFrame) -> DataFrame:
+    """How often each tag occurs under labels 0 and 1, and the share of that label's posts that have it."""
+    # Every post also gets an empty term, whose count is the number of posts with its label.
+    terms = F.array_append(F.filter(tokens("cleaned"), lambda token: token.isin(*TAGS)), "")
+    labelled_posts = F.max("n_posts").over(Window.partitionBy("label"))
+    counts = term_counts(cleaned, terms, "tag", ["label"]).withColumn("share", F.col("n_posts") / labelled_posts)
+    cells = small_table(cleaned.sparkSession, list(product(TAGS, (0, 1))), "tag string, label int")
+    return cells.join(counts, cells.columns, "left").fillna(0)

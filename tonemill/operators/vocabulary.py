@@ -16,7 +16,7 @@ from tonemill.functions.normalization import tokens
 from tonemill.functions.stemming import stem_words
 from tonemill.operators.lookup import Matches, WordLookup
 from tonemill.operators.ranking import with_position
-from tonemill.operators.text import each
+from tonemill.operators.text import each, term_counts, token_rows, with_stems
 
 _SKETCH_MERGERS = 256
 
@@ -32,16 +32,8 @@ def stem_dictionary(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def stem_counts(cleaned: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each distinct ``stem`` with its ``occurrences`` and the number of posts, ``n_posts``, that have it.
-
-    A post's stems are sorted, so that the first copy of each can be told from its neighbour. Counting posts thus needs
-    no distinct pairs of post and stem, and the same aggregation works on a stream.
-    """
-    stems = cleaned.withColumn("stems", F.sort_array(tokens(stem_words("cleaned"))))
-    previous = F.slice(F.array_prepend("stems", F.lit(None).cast("string")), 1, F.array_size("stems"))
-    pairs = stems.select("*", F.inline_outer(F.arrays_zip(F.col("stems").alias("stem"), previous.alias("previous"))))
-    is_first_copy = ~F.col("stem").eqNullSafe(F.col("previous"))
-    return pairs.groupBy("stem").agg(F.count("*").alias("occurrences"), F.count_if(is_first_copy).alias("n_posts"), *aggregates)
+    """Each distinct ``stem`` with its ``occurrences`` and the number of posts, ``n_posts``, that have it."""
+    return term_counts(with_stems(cleaned), F.col("stems"), "stem", (), *aggregates)
 
 
 def used_vectors(vectors: DataFrame, cleaned: DataFrame, stem: bool = True) -> DataFrame:
@@ -108,9 +100,8 @@ def estimated_sizes(cleaned: DataFrame, scopes: dict[str, Column]) -> DataFrame:
 
     Only HyperLogLog sketches are shuffled. Their standard error is 0.8%.
     """
-    pairs = F.arrays_zip(tokens("cleaned").alias("token"), tokens(stem_words("cleaned")).alias("stem"))
-    names = F.array_compact(F.array(*(F.when(condition, name) for name, condition in scopes.items())))
-    occurrences = cleaned.withColumn("scopes", F.array_join(names, ",")).select("scopes", F.inline_outer(pairs))
+    names = F.concat_ws(",", *(F.when(condition, name) for name, condition in scopes.items()))
+    occurrences = token_rows(cleaned.withColumn("scopes", names), key="scopes")
     # A sketch ignores the empty string, so it is given hashes.
     partial = occurrences.groupBy("scopes", _merger()).agg(
         F.count("*").alias("n_tokens"), *(F.hll_sketch_agg(F.xxhash64(unit), 14).alias(unit) for unit in ("token", "stem"))
@@ -139,7 +130,8 @@ def frequent_stems(cleaned: DataFrame, min_share: float = 0.001) -> DataFrame:
     # A sketch that tracks M items is off by at most 3.5 / M of the total.
     tracked, reported = int(3.5 * 4 / min_share), int(2 / min_share)
     partial = (
-        cleaned.select(each(tokens(stem_words("cleaned"))).alias("stem"))
+        with_stems(cleaned)
+        .select(each(F.col("stems")).alias("stem"))
         .groupBy(_merger())
         .agg(F.count("*").alias("n_tokens"), F.expr(f"approx_top_k_accumulate(stem, {tracked})").alias("sketch"))
     )

@@ -73,7 +73,7 @@ def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Every post tagged and normalized, with its number of tokens."""
-    cleaned = _rewritten(spark, folder, normalization.clean_text, "cleaned")
+    cleaned = text.with_cleaned(inputs.posts(spark, folder)).select("line_no", "cleaned")
     return cleaned.withColumn("token_count", normalization.token_count("cleaned"))
 
 

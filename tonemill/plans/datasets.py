@@ -16,16 +16,15 @@ PREVIEW_ROWS = 25
 BATCHED_EPOCHS = (1, 2, 3)
 
 
-def _labelled(spark: SparkSession, folder: str, table: str = "posts") -> DataFrame:
-    return splits.labelled(read_input(spark, folder, table)).select("line_no", "label", "tweet")
+def _labelled(spark: SparkSession, folder: str) -> DataFrame:
+    return splits.labelled(inputs.posts(spark, folder)).select("line_no", "label", "tweet")
 
 
 def binary_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The posts of both tables that are not neutral, with their label and whether a model can use them."""
-    corpus, held_out = (
-        _labelled(spark, folder, table).select(F.lit(table).alias("source"), "*") for table in inputs.POST_TABLES
-    )
-    return corpus.unionByName(held_out).withColumn("usable", is_usable())
+    corpus, held_out = (read_input(spark, folder, name).withColumn("source", F.lit(name)) for name in inputs.POST_TABLES)
+    rows = splits.labelled(corpus.unionByName(held_out))
+    return rows.select("source", "line_no", "label", "tweet", is_usable().alias("usable"))
 
 
 def shuffle_and_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,14 +11,11 @@ from tonemill.operators import features
 from tonemill.operators.embedding import Embedding
 from tonemill.operators.splits import three_way_split
 from tonemill.operators.text import with_cleaned
+from tonemill.operators.vectors import DIMENSION
 from tonemill.operators.vocabulary import used_vectors, with_token_ids
 from tonemill.plans import inputs
 
 
-def _vocabulary(vectors: DataFrame, cleaned: DataFrame) -> DataFrame:
-    return materialize(with_token_ids(used_vectors(vectors.select("word"), cleaned)))
-
-
 def pooled_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every post of the corpus as the mean of its word vectors."""
     vectors = features.vector_lookup(inputs.vectors(spark, folder))
@@ -29,8 +26,8 @@ def sequence_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every post of both tables as 40 ids of a vocabulary that has seen only the corpus."""
     keep = ["source", "line_no", "label"]
     cleaned = materialize(with_cleaned(inputs.all_posts(spark, folder)).select(*keep, "cleaned"))
-    vocabulary = _vocabulary(inputs.vectors(spark, folder), cleaned.where(F.col("source") == "posts"))
-    return features.sequences(cleaned, vocabulary, keep)
+    words = used_vectors(inputs.vectors(spark, folder).select("word"), cleaned.where(F.col("source") == "posts"))
+    return features.sequences(cleaned, with_token_ids(words), keep)
 
 
 def embed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,22 +38,24 @@ def embed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Each split's size and label balance, and the shapes of the features that its usable posts yield."""
+    """Each split's size and label balance, and the shapes of the features that its usable posts yield.
+
+    Pooled features are as wide as the word vectors and sequences are padded to one length, so neither is built here.
+    """
+    width = inputs.vectors(spark, folder).agg(F.max(F.array_size("vector"))).first()[0] or DIMENSION
     splits = three_way_split(inputs.posts(spark, folder), inputs.posts(spark, folder, "test_posts"))
-    usable_texts = splits.select("split", "label", F.when(is_usable(), F.col("tweet")).alias("tweet"))
-    cleaned = materialize(with_cleaned(usable_texts).drop("tweet"))
-    vectors = materialize(inputs.vectors(spark, folder))
-    pooled = features.pooled(cleaned, features.vector_lookup(vectors), cleaned.columns)
-    measured = pooled.withColumns({"width": F.array_size("features"), "tokens": token_count("cleaned")})
-    vocabulary = _vocabulary(vectors, cleaned.where(F.col("split") == "train"))
-    encoded = features.sequences(measured, vocabulary, ["split", "label", "width", "tokens"])
-    return encoded.groupBy("split").agg(
-        F.count("*").alias("n_posts"),
-        F.count("tokens").alias("n_usable"),
-        F.count_if(is_usable(content="tokens") & (F.col("label") == 1)).alias("n_positive"),
-        F.coalesce(F.sum("tokens"), F.lit(0)).alias("n_tokens"),
-        F.max("width").alias("feature_width"),
-        F.max(F.array_size("token_ids")).alias("sequence_length"),
+    usable = is_usable()
+    return (
+        with_cleaned(splits)
+        .groupBy("split")
+        .agg(
+            F.count("*").alias("n_posts"),
+            F.count_if(usable).alias("n_usable"),
+            F.count_if(usable & (F.col("label") == 1)).alias("n_positive"),
+            F.sum(F.when(usable, token_count("cleaned")).otherwise(0)).alias("n_tokens"),
+            F.max(F.when(usable, width)).alias("feature_width"),
+            F.max(F.when(usable, features.SEQUENCE_LENGTH)).alias("sequence_length"),
+        )
     )
 
 

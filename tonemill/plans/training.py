@@ -106,7 +106,7 @@ def resume_training(spark: SparkSession, folder: str) -> DataFrame:
         resumed, unbroken = concurrently(spark, stop_and_restart, lambda: corpus.train(recipe, f"{output}/unbroken"))
     return (
         by_epoch(resumed, "train", "n", "n_train")
-        .select("epoch", (F.col("epoch") > STOP_AFTER_EPOCH).alias("resumed"), "n_train")
+        .select("epoch", (F.col("epoch") > resumed.restored_epochs).alias("resumed"), "n_train")
         .join(by_epoch(resumed, "val", "loss", "val_loss"), "epoch")
         .join(by_epoch(unbroken, "val", "loss", "unbroken_val_loss"), "epoch")
     )

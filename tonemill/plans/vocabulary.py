@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.cluster import materialize
 from tonemill.operators import vocabulary
 from tonemill.operators.embedding import Embedding
 from tonemill.operators.ranking import top_rows
@@ -26,7 +25,7 @@ def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def vocabulary_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus's stems that have a pretrained vector, numbered without gaps."""
     words = inputs.vectors(spark, folder).select("word")
-    return vocabulary.with_token_ids(materialize(vocabulary.used_vectors(words, inputs.cleaned_texts(spark, folder))))
+    return vocabulary.with_token_ids(vocabulary.used_vectors(words, inputs.cleaned_texts(spark, folder)))
 
 
 def embedding_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tonemill.functions.normalization import clean_text, token_count
+from tonemill.functions.normalization import token_count
 from tonemill.operators.ranking import last_per_key
 from tonemill.operators.splits import labelled
+from tonemill.operators.text import with_cleaned
 from tonemill.operators.vectors import DIMENSION
 from tonemill.sources.outputs import Table
 from tonemill.sources.posts import parse_post_lines
@@ -17,11 +18,11 @@ def ingest_posts(lines: DataFrame, output: str, interval: str | None = None) ->
     """Parse, label and clean a stream of post records, and append them to the table ``cleaned_posts``."""
     posts = Table(lines.sparkSession, f"{output}/cleaned_posts")
     quarantine = Table(lines.sparkSession, f"{output}/quarantine/posts")
-    parsed, cleaned = parse_post_lines(lines), clean_text("tweet").alias("cleaned")
+    parsed = parse_post_lines(lines)
 
     def write_batch(rows: DataFrame, batch_no: int) -> None:
         with parsed.cached(rows) as batch:
-            good = labelled(batch.accepted).select("line_no", "file_name", "label", cleaned)
+            good = with_cleaned(labelled(batch.accepted)).select("line_no", "file_name", "label", "cleaned")
             posts.append(good.withColumn("token_count", token_count("cleaned")), batch_no)
             quarantine.append(batch.refused.hint("rebalance"), batch_no)
 

@@ -5,8 +5,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.cluster import fresh_folder
+from tonemill.files import Folder
 from tonemill.sources.inputs import SCHEMAS
 
+_BYTES_WORTH_A_TASK = 128 * 1024
+
 
 def follow(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of all Parquet files that lie in a folder or arrive there, with the schema of the input ``table``."""
@@ -21,6 +24,7 @@ def backfill(spark: SparkSession, path: str, table: str, batches: int = 3) -> Da
     stored = spark.read.schema(SCHEMAS[table]).parquet(path)
     files = len(stored.inputFiles())
     if files < batches:
-        path, files = fresh_folder(spark, table), batches * spark.sparkContext.defaultParallelism
+        tasks = min(spark.sparkContext.defaultParallelism, Folder(spark, path).size() // batches // _BYTES_WORTH_A_TASK + 1)
+        path, files = fresh_folder(spark, table), batches * tasks
         stored.repartition(files).write.parquet(path)
     return follow(spark, path, table, math.ceil(files / batches))

@@ -15,6 +15,7 @@ SLOTS = 4
 _BETA_1 = 0.9
 _BETA_2 = 0.999
 _EPSILON = 1e-8
+_ROWS_IN_CACHE = 128
 
 
 def initial_state(values: np.ndarray) -> np.ndarray:
@@ -26,11 +27,29 @@ class Adam:
     learning_rate: float = 1e-3
     l2: float = 1e-4
 
-    def update(self, state: np.ndarray, step: int, gradient: np.ndarray | float = 0.0, rows=slice(None)) -> None:
-        """Make update number ``step``, from 1, in place. The penalty reaches all values, ``gradient`` only ``rows``."""
+    def update(self, state: np.ndarray, step: int, gradient: np.ndarray) -> None:
+        """Make update number ``step``, from 1, in place."""
+        self._descend(state, step, state[VALUES] * self.l2 + gradient)
+
+    def update_rows(self, state: np.ndarray, step: int, gradient: np.ndarray, rows: np.ndarray) -> None:
+        """The same for a matrix in which only the ascending ``rows`` have a gradient. The penalty reaches all rows."""
+        for first in range(0, state.shape[1], _ROWS_IN_CACHE):
+            part = state[:, first : first + _ROWS_IN_CACHE]
+            own = slice(*rows.searchsorted([first, first + _ROWS_IN_CACHE]))
+            total = part[VALUES] * self.l2
+            total[rows[own] - first] += gradient[own]
+            self._descend(part, step, total)
+
+    def decay(self, state: np.ndarray, steps: range) -> None:
+        """Make several updates to a matrix that has no gradient but the penalty."""
+        for first in range(0, state.shape[1], _ROWS_IN_CACHE):
+            part = state[:, first : first + _ROWS_IN_CACHE]
+            for step in steps:
+                self._descend(part, step, part[VALUES] * self.l2)
+
+    def _descend(self, state: np.ndarray, step: int, work: np.ndarray) -> None:
+        """``work`` comes in as the whole gradient and is then reused, so that nothing more is allocated."""
         values, mean, square = state[VALUES], state[MEAN], state[SQUARE]
-        work = values * self.l2
-        work[rows] += gradient
         work *= 1 - _BETA_1
         mean *= _BETA_1
         mean += work

@@ -12,6 +12,7 @@ import hashlib
 import logging
 import math
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -58,15 +59,25 @@ class Settings:
             raise ValueError("The L2 factor must not be negative, and dropout must be at least 0 and below 1.")
 
 
-def fit(start: Classifier, shards: Shards, settings: Settings, saves_path: str) -> tuple[Classifier, list[tuple]]:
+class Fitted(NamedTuple):
+    """The outcome of training.
+
+    Attributes:
+        history: rows of ``HISTORY_SCHEMA``. Training metrics are means over the batches, each measured before its
+            update. Validation metrics cover the whole split after the epoch, without dropout.
+        restored_epochs: how many epochs came from a save instead of being run.
+    """
+
+    classifier: Classifier
+    history: list[tuple]
+    restored_epochs: int
+
+
+def fit(start: Classifier, shards: Shards, settings: Settings, saves_path: str) -> Fitted:
     """Train from ``start`` for all epochs, without stopping early.
 
     Every epoch is saved under ``saves_path``. A later call with the same start, examples and settings goes on from
     the last save, also if it asks for more epochs; any other call starts afresh.
-
-    Returns:
-        The last model, and rows of ``HISTORY_SCHEMA``. Training metrics are means over the batches, each measured
-        before its update. Validation metrics cover the whole split after the epoch, without dropout.
     """
     if settings.tune_embedding and start.embedding is None:
         raise ValueError("Only a convolutional classifier has an embedding to tune.")
@@ -75,6 +86,7 @@ def fit(start: Classifier, shards: Shards, settings: Settings, saves_path: str)
     progress = Progress(0, initial_state(start.weights.astype(np.float32)), embedding)
     with Saves(spark, f"{saves_path}/{_run_name(start, shards, settings)}", settings.tune_embedding) as saves:
         progress = saves.latest(progress, settings.epochs)
+        restored_epochs = progress.epoch
         while progress.epoch < settings.epochs:
             progress = saves.save(_run_epoch(start.network, shards, settings, progress))
             _log.info("Epoch %d of %d: training loss %s", progress.epoch, settings.epochs, progress.history[-1][3])
@@ -85,7 +97,7 @@ def fit(start: Classifier, shards: Shards, settings: Settings, saves_path: str)
     trained = replace(start, weights=progress.state[VALUES])
     if settings.tune_embedding:
         trained = replace(trained, embedding=tuned_embedding(start.embedding, progress.embedding))
-    return trained, [*progress.history, _validation_row(progress.epoch, totals)]
+    return Fitted(trained, [*progress.history, _validation_row(progress.epoch, totals)], restored_epochs)
 
 
 def _run_name(start: Classifier, shards: Shards, settings: Settings) -> str:
@@ -160,7 +172,7 @@ class _Epoch:
             gradient = backward(((probabilities - labels) / len(batch)).astype(state.dtype), tuned)
             adam.update(state, step, gradient.weights)
             if tuned:
-                adam.update(rows, step, gradient.vectors, gradient.rows)
+                adam.update_rows(rows, step, gradient.vectors, gradient.rows)
 
         share = shard.train_rows / self.train_rows
         totals = self.validate(shard, embedding).totals | {
@@ -178,9 +190,7 @@ class _Epoch:
         In such a shard a row would have felt only the L2 penalty, which is worked out here once instead.
         """
         adam, unused = Adam(self.settings.learning_rate, self.settings.l2), self._ahead(embedding)
-        for first in range(0, unused.shape[1], 256):
-            for step in range(self._first_step, self._first_step + self.steps):
-                adam.update(unused[:, first : first + 256], step)
+        adam.decay(unused, range(self._first_step, self._first_step + self.steps))
         used, share_used = np.stack(np.hsplit(sums[:, :-1], EARLIER)), sums[:, -1:]
         return np.concatenate([used + np.maximum(1 - share_used, 0) * unused, embedding[[VALUES]]])
 

@@ -1,6 +1,8 @@
 """Networks paired with the settings to train them with."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Any
 
 from tonemill.models.networks import ConvNet, Network, Perceptron
 from tonemill.training.minibatch import Settings
@@ -8,9 +10,25 @@ from tonemill.training.minibatch import Settings
 
 @dataclass(frozen=True)
 class Recipe:
+    """What to train and how. The network's input width follows the word vectors of the corpus."""
+
     network: Network
     settings: Settings = Settings()
 
+    def adjusted(self, options: Mapping[str, Any]) -> "Recipe":
+        """A copy with a user's choices. Options that are None, or do not apply to the network, are ignored.
+
+        Args:
+            options: any field of the settings; ``hidden`` and ``activation``; ``widths`` and ``filters`` of each width.
+        """
+        chosen, network = {name: value for name, value in options.items() if value is not None}, self.network
+        if isinstance(network, ConvNet):
+            widths = set(network.widths)
+            network = ConvNet.of(chosen.get("widths", widths), chosen.get("filters", len(network.widths) // len(widths)))
+        else:
+            network = Perceptron(tuple(chosen.get("hidden", network.hidden)), chosen.get("activation", network.activation))
+        return Recipe(network, replace(self.settings, **{name: chosen[name] for name in chosen.keys() & vars(self.settings)}))
+
 
 # Ten quick epochs: a good start for a large corpus.
 QUICK = {

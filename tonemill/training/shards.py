@@ -13,11 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.arrays import to_numpy
-from tonemill.cluster import BROADCAST_BYTES, SHARD_ROWS, limit, materialize, ship_package
+from tonemill.cluster import BROADCAST_BYTES, SHARD_ROWS, limit, materialize, ship_package, shuffle_tasks
 
-# A modest training set is still dealt to a few shards, as long as each has enough batches to be worth a task.
-_FEW_SHARDS = 8
-_ROWS_WORTH_A_TASK = 1024
 _MAX_FAN_IN = 64
 
 
@@ -63,8 +60,8 @@ class Shards:
         """
         spark = examples.sparkSession
         ship_package(spark)
-        count = max(1, min(_FEW_SHARDS, math.ceil(rows / _ROWS_WORTH_A_TASK)), math.ceil(rows / limit(spark, SHARD_ROWS)))
-        tasks = min(count, max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        count = _shard_count(rows, limit(spark, SHARD_ROWS))
+        tasks = min(count, shuffle_tasks(spark))
         dealt = examples.select(
             F.pmod(F.xxhash64("line_no"), F.lit(count)).cast("int").alias("shard"),
             (F.col("split") != "train").alias("held_out"),
@@ -88,6 +85,15 @@ class Shards:
         self.table.unpersist()
 
 
+def _shard_count(rows: int, shard_rows: int) -> int:
+    """Enough shards to keep each within ``shard_rows``.
+
+    A smaller set is still dealt to up to eight. More shards shorten a task but lengthen the adding up, and the two
+    balance at a count that grows with the square root of the rows.
+    """
+    return max(1, min(8, math.ceil(math.sqrt(rows) / 36)), math.ceil(rows / shard_rows))
+
+
 def _pack(examples: pa.Table) -> pa.Table:
     held_out = to_numpy(examples["held_out"])
     order = np.lexsort([to_numpy(examples["line_no"]), held_out])
