@@ -22,7 +22,7 @@ TEXTS = [
     "@pim LOVES running!!! #ThisIsMyDay #FAIL #x#Y",
     "[[User:Al|x|y]] said: 10:30pm <3 8) ;-p (: ):",
     "Jo's's DON'T they'd've 's won't\tI'm\r\nain't\b",
-    "sooooo happy @a b \U0001f600\U0001f600\U0001f600 café ٣٤ ½ Kelvin",
+    "sooooo happy\xa0@a\u2003b \U0001f600\U0001f600\U0001f600 café ٣٤ ½ \u212aelvin",
     "#Straße #ÉTÉ İSTANBUL ΟΔΟΣ end.\nNext\n\n\n",
     "<unk> <pad> null <url> and/or ...5, a , b &amp;",
     "skies dying news generalizations ponies hopping",
@@ -92,9 +92,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
 
 
 def _posts(count: int, texts: list) -> list[tuple]:
-    terms, users = cycle(["none", "None", None, "none "]), cycle(["bot", "ann", "bot", None, "ANN"])
-    columns = zip(range(3 * count, 0, -3), cycle(POLARITIES), cycle([1, 1, None]), cycle(TIMES), terms, users, cycle(texts))
-    return list(columns)
+    terms, users = ["none", "None", None, "none "], ["bot", "ann", "bot", None, "ANN"]
+    columns = [POLARITIES, [1, 1, None], TIMES, terms, users, texts]
+    return list(zip(range(3 * count, 0, -3), *map(cycle, columns)))
 
 
 def _post_lines() -> list[tuple]:
@@ -132,7 +132,7 @@ def _word_vectors(random: np.random.Generator) -> list[tuple]:
     def vector(width: int = 200) -> list[float]:
         return random.normal(0, 0.4, width).round(2).tolist()
 
-    valid = [(word, vector()) for word in [*WORDS, "sunshin", "good", "good", " ", "day "]]
+    valid = [(word, vector()) for word in [*WORDS, "sunshin", "good", "good", "\xa0", "day "]]
     invalid = [
         (None, vector()),
         ("", vector()),
@@ -152,7 +152,7 @@ def _vector_lines(random: np.random.Generator) -> list[tuple]:
     def numbers(count: int = 200) -> str:
         return " ".join(f"{value:.2f}" for value in random.normal(0, 0.4, count))
 
-    valid = [f"{word} {numbers()}" for word in [*WORDS[:12], "good", "new", '"', "null", " ", "\x0b", "12"]]
+    valid = [f"{word} {numbers()}" for word in [*WORDS[:12], "good", "new", '"', "null", "\xa0", "\x0b", "12"]]
     valid += [f" \tday\t{numbers(195)}  +1 .5 5. 1E-2\t-2.5e+1 "]
     # Deliberately broken lines.
     wrong = ["NaN", "Infinity", "1e999", "0,25", "1f", "0x1p3", "1e", ".", "-", "1.2.3", "1-2", "٣", "1\r"]

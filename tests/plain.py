@@ -4,6 +4,7 @@ import hashlib
 import math
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tonemill.functions.stemming import FIXED_STEMS, STEP_2_SUFFIXES, STEP_3_SUFFIXES, STEP_4_SUFFIXES
 
@@ -70,7 +71,7 @@ def convnet_logit(network, weights: np.ndarray, sequence: np.ndarray) -> float:
     taps, bias, output, output_bias = network.tensors(weights)
     filters = np.split(taps, np.cumsum(network.widths)[:-1])
     values = [
-        max(0, *((sequence[start : start + len(own)] * own).sum() + own_bias for start in range(len(sequence) - len(own) + 1)))
+        max(0, (sliding_window_view(sequence, own.shape) * own).sum(axis=(1, 2, 3)).max() + own_bias)
         for own, own_bias in zip(filters, bias)
     ]
     return float(output[0] @ values + output_bias[0])

@@ -53,8 +53,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order, with a small allowance on floating-point values."""
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
-    exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type) and not field.type.num_fields]
-    order = [(name, "ascending") for name in exact]
+    scalars = [field for field in actual.schema if not pa.types.is_list(field.type)]
+    exact_first = sorted(scalars, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in exact_first]
     for name, got, wanted in zip(actual.column_names, actual.sort_by(order).columns, expected.sort_by(order).columns):
         assert got.is_null().to_pylist() == wanted.is_null().to_pylist(), name
         if pa.types.is_list(got.type):

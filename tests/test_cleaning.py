@@ -56,7 +56,7 @@ CLEANED = {
 }
 
 PIECES = [
-    *"aAbdDlpnst38 \t\n\r\x1c :;=-'`()/|*.,!@#<>[]+_éÉß٣\U0001f600",
+    *"aAbdDlpnst38 \t\n\r\x1c\xa0:;=-'`()/|*.,!@#<>[]+_éÉß٣\U0001f600",
     *["www.", "http://", "[[User", "n't", "'s", "'ll", "won't", "ooo", "   ", "..."],
 ]
 
@@ -70,15 +70,16 @@ def test_cleaning_examples(spark):
     [
         (tagging.tag_urls, "HTTP://x http://a.example/[x]+y_z", "HTTP://x  <url> _z"),
         (tagging.tag_wiki_users, "[[User:a|b\nc|d", " <user> b\nc|d"),
-        (tagging.tag_mentions, "@ @a\x1cb @c d", "@  <user> \x1cb  <user>  d"),
+        (tagging.tag_mentions, "@ @a\x1cb @c\xa0d", "@  <user> \x1cb  <user> \xa0d"),
         (tagging.tag_numbers, "so...5, -.5 ½", "so <number>   <number>  ½"),
         (tagging.tag_hearts, "<33", " <heart> 3"),
         (tagging.tag_faces, "8-D ;p", " <smile>   <lolface> "),
+        (lambda text: tagging.tag_faces(text, ["<sadface>"]), ":) :(", ":)  <sadface> "),
         (tagging.strip_punctuation, "wow?!! (a/b)", "wow   a / b "),
         (tagging.expand_hashtags, "#ßA #12", " <hashtag> ß a  <hashtag> 12 <allcaps> "),
         (tagging.tag_allcaps, "A \U0001f600 ΟΣ", "A \U0001f600 ος <allcaps> "),
         (tagging.tag_elongations, "oOo\n\n\n\U0001f600\U0001f600\U0001f600", "oOo\n\n\n\U0001f600 <elong> "),
-        (normalization.fold_text, "A\bB\rİ", "a b i̇"),
+        (normalization.fold_text, "A\bB\rİ", "a b i\u0307"),
         (normalization.expand_contractions, "Jo's's's DON'T 's", "jo is's is do not 's"),
         (normalization.normalize_text, "I'm 2 TIRED &amp; <sad>!", "i am tired amp <sad>"),
     ],

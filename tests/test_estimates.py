@@ -17,7 +17,8 @@ def folder(request):
 def test_vocabulary_sizes(spark, folder):
     sql = f"SELECT token, stem, polarity FROM ({statement('tokenize_posts')}) JOIN posts USING (line_no)"
     tokens = run_sql(sql, folder).to_pandas()
-    scopes = {"all": tokens, "negative": tokens[tokens.polarity.isin([0, 1, 3])], "positive": tokens[tokens.polarity.between(4, 7)]}
+    label = tokens.polarity // 4
+    scopes = {"all": tokens, "negative": tokens[label == 0], "positive": tokens[label == 1]}
     estimates = rows(vocabulary.approx_vocabulary_size(spark, folder))
     for (scope, n_tokens, *distinct), (name, exact) in zip(estimates, scopes.items(), strict=True):
         assert (scope, n_tokens) == (name, len(exact))
@@ -36,7 +37,8 @@ def test_frequent_stems(spark, folder):
 
 def test_estimates_of_an_empty_corpus(spark, tmp_path):
     empty = handmade.write_tables(tmp_path, {})
-    assert rows(vocabulary.approx_vocabulary_size(spark, empty)) == [(scope, 0, 0, 0) for scope in ("all", "negative", "positive")]
+    zeros = [(scope, 0, 0, 0) for scope in ("all", "negative", "positive")]
+    assert rows(vocabulary.approx_vocabulary_size(spark, empty)) == zeros
     assert rows(vocabulary.approx_frequent_stems(spark, empty)) == []
 
 

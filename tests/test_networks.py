@@ -8,7 +8,7 @@ from tonemill.training.recipes import STUDY
 from tonemill.training.tallies import metrics_of, tally
 
 PAD = 6
-SEQUENCES = np.array([[0, 1, 2, 3, 4, 5], [5, PAD, PAD, PAD, PAD, PAD], [1, 1, 0, 2, PAD, PAD], [3] * 6, [2, 4, 0, 1, 1, 1]])
+SEQUENCES = np.array([[0, 1, 2, 3, 4, 5], [5, *[PAD] * 5], [1, 1, 0, 2, PAD, PAD], [3] * 6, [2, 4, 0, 1, 1, 1]])
 
 
 def fixed_dropout(shape):
@@ -53,7 +53,8 @@ def test_convnet_gradient(dropout):
     actual = network.forward(weights, SEQUENCES, vectors, dropout).backward(d_logits, True)
     d_vectors = np.zeros_like(vectors)
     d_vectors[actual.rows] = actual.vectors
-    np.testing.assert_allclose(actual.weights, plain.numeric_gradient(lambda w: outcome(w, vectors), weights), atol=1e-7)
+    d_weights = plain.numeric_gradient(lambda w: outcome(w, vectors), weights)
+    np.testing.assert_allclose(actual.weights, d_weights, atol=1e-7)
     np.testing.assert_allclose(d_vectors, plain.numeric_gradient(lambda v: outcome(weights, v), vectors), atol=1e-7)
 
 
@@ -74,7 +75,7 @@ def test_metrics_in_tasks_use_a_strict_threshold_and_a_capped_loss():
     assert metrics_of(tally(sigmoid(np.array([-1e4])), np.array([1]))).tolist() == [100, 0, 0, 0, 0]
 
 
-@pytest.mark.parametrize("build", [lambda: Perceptron(()), lambda: Perceptron(activation="step"), lambda: ConvNet((2, 1))])
+@pytest.mark.parametrize("build", [lambda: Perceptron(()), lambda: Perceptron((4,), "step"), lambda: ConvNet((2, 1))])
 def test_impossible_networks_are_refused(build):
     with pytest.raises(ValueError):
         build()

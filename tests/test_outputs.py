@@ -20,7 +20,7 @@ def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="stopped midway"):
-        table.replace(spark.range(80).select(F.when(F.col("id") < 79, F.col("id")).otherwise(F.raise_error("stopped midway"))))
+        table.replace(spark.range(80).select(F.expr("if(id < 79, id, raise_error('stopped midway')) AS id")))
     assert rows(table.read()) == [(0,), (1,), (2,)]
 
 

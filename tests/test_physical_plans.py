@@ -45,7 +45,9 @@ def all_plans(spark, well_split_tables, monkeypatch):
     return plans_of
 
 
-@pytest.mark.parametrize("name", ["tag_text", "clean_posts", "tokenize_posts", "pooled_features", "mlp_score", "cnn_score"])
+@pytest.mark.parametrize(
+    "name", ["tag_text", "clean_posts", "tokenize_posts", "pooled_features", "mlp_score", "cnn_score"]
+)
 def test_work_on_each_post_moves_no_post(spark, well_split_tables, name):
     assert "Exchange" not in physical_plan(QUERIES[name](spark, well_split_tables))
 

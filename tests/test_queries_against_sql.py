@@ -1,5 +1,6 @@
 """Every named query that SQL can state gives the same table in Spark as in DuckDB."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import handmade
@@ -26,14 +27,20 @@ def check(spark, name: str, folder: str) -> None:
     assert_same_table(QUERIES[name](spark, folder).toArrow(), expected)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows(spark, awkward_tables, name):
-    check(spark, name, awkward_tables)
+@pytest.fixture(scope="module")
+def mixed_tables(small_tables, tmp_path_factory):
+    """The generated tables with all awkward rows added under ids of their own."""
+    tables = {}
+    for name, awkward in handmade.awkward_rows().items():
+        tables[name] = [tuple(row.values()) for row in pq.read_table(f"{small_tables}/{name}.parquet").to_pylist()]
+        if name != "model_weights":
+            tables[name] += [(row_id if name == "train_runs" else row_id + 10**12, *rest) for row_id, *rest in awkward]
+    return handmade.write_tables(tmp_path_factory.mktemp("mixed"), tables)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_generated_tables(spark, small_tables, name):
-    check(spark, name, small_tables)
+def test_on_generated_and_awkward_rows(spark, mixed_tables, name):
+    check(spark, name, mixed_tables)
 
 
 @pytest.mark.parametrize(

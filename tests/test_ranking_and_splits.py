@@ -17,7 +17,8 @@ def lines(spark, count: int, partitions: int = 5):
 def test_positions_follow_code_point_order(spark):
     words = ["b", "", "\U0001f600", "Ａ", "B", "<user>", "é", *(f"w{number}" for number in range(300))]
     frame = small_table(spark, [(word,) for word in words], "word string")
-    assert rows(ranking.with_position(frame, ["word"], "id")) == [(word, place) for place, word in enumerate(sorted(words))]
+    expected = [(word, place) for place, word in enumerate(sorted(words))]
+    assert rows(ranking.with_position(frame, ["word"], "id")) == expected
 
 
 def test_running_totals_span_many_ranges(spark):

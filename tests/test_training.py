@@ -12,7 +12,7 @@ from tonemill.cluster import BROADCAST_BYTES, SHARD_ROWS, small_table
 from tonemill.models.classifier import Classifier
 from tonemill.models.networks import ConvNet, Perceptron, no_dropout
 from tonemill.operators.evaluation import evaluate
-from tonemill.training import minibatch
+from tonemill.training import embedding_state, minibatch
 from tonemill.training.corpus import Corpus
 from tonemill.training.minibatch import Settings
 from tonemill.training.recipes import Recipe
@@ -39,11 +39,21 @@ def _toy_posts() -> list[tuple]:
 
 
 POSTS = _toy_posts()
-EXAMPLES = [(label, text.split(" ")) for _, split, label, text in POSTS if split == "train" and label in (0, 1) and text is not None]
+EXAMPLES = [
+    (label, text.split(" "))
+    for _, split, label, text in POSTS
+    if split == "train" and label in (0, 1) and text is not None
+]
 LABELS = [label for label, _ in EXAMPLES]
 MATRIX = np.vstack([VECTORS, VECTORS.mean(axis=0, dtype=np.float64).astype(np.float32), np.zeros(3)])
 
 
+@pytest.fixture(autouse=True)
+def several_parts(monkeypatch):
+    """Have even this small embedding updated in several ranges when it is held as a table."""
+    monkeypatch.setattr(embedding_state, "_IDS_PER_PART", 2)
+
+
 def corpus_of(spark, posts=POSTS) -> Corpus:
     splits = small_table(spark, posts, "line_no bigint, split string, label int, tweet string")
     return Corpus(splits, small_table(spark, list(zip(WORDS, VECTORS)), "word string, vector array<float>"), LENGTH)
@@ -68,7 +78,8 @@ def plain_loss(network, values: np.ndarray) -> float:
 
 def plain_descent(network, steps: int, learning_rate: float, l2: float) -> list[np.ndarray]:
     """The values before and after each full-batch update, with gradients from finite differences."""
-    adam = plain.Adam(np.append(network.initial_weights(42), [] if network == PERCEPTRON else MATRIX), learning_rate, l2)
+    start = np.append(network.initial_weights(42), [] if network == PERCEPTRON else MATRIX)
+    adam = plain.Adam(start, learning_rate, l2)
     course = [adam.values]
     for _ in range(steps):
         adam.update(plain.numeric_gradient(lambda values: plain_loss(network, values), adam.values))
@@ -87,7 +98,8 @@ def plain_descent(network, steps: int, learning_rate: float, l2: float) -> list[
 )
 def test_full_batch_updates_are_exact_however_the_work_is_divided(spark, tmp_path, network, limits):
     with session_settings(spark, limits), corpus_of(spark) as corpus:
-        start = Classifier(network, network.initial_weights(42), corpus.embedding if network == CONVNET else None, LENGTH)
+        embedding = corpus.embedding if network == CONVNET else None
+        start = Classifier(network, network.initial_weights(42), embedding, LENGTH)
         report = rows(corpus.refine(start, tmp_path, steps=3))
     course, size = plain_descent(network, 3, 1e-3, 1e-4), network.parameters
     for step, values in enumerate(course):
@@ -161,6 +173,20 @@ def test_a_stopped_run_goes_on_from_its_last_complete_save(spark, tmp_path, monk
     np.testing.assert_array_equal(all_values(resumed.classifier), all_values(unbroken.classifier))
 
 
+def test_losing_the_cached_shards_changes_nothing(spark, tmp_path, monkeypatch):
+    run_epoch = minibatch._run_epoch
+
+    def after_losing_the_cache(network, shards, settings, progress):
+        shards.table.unpersist(blocking=True)
+        return run_epoch(network, shards, settings, progress)
+
+    with session_settings(spark, {SHARD_ROWS: 40}), corpus_of(spark) as corpus:
+        undisturbed = corpus.train(Recipe(PERCEPTRON, FAST), tmp_path / "undisturbed")
+        monkeypatch.setattr(minibatch, "_run_epoch", after_losing_the_cache)
+        disturbed = corpus.train(Recipe(PERCEPTRON, FAST), tmp_path / "disturbed")
+    assert rows(disturbed.history) == rows(undisturbed.history)
+
+
 def test_held_out_rows_never_reach_the_model_but_changed_training_rows_restart_it(spark, tmp_path):
     def trained(changed_splits: set[str]) -> np.ndarray:
         posts = [(*post[:2], 1, "bad tail") if post[1] in changed_splits and post[0] < 50 else post for post in POSTS]

@@ -35,7 +35,8 @@ def test_fine_tuning_moves_the_matrix(spark, medium_tables):
 
 
 def test_the_search_chooses_the_lowest_loss(spark, medium_tables):
-    results, sizes = training.activation_search(spark, medium_tables).orderBy("val_loss").collect(), usable_rows(medium_tables)
+    results = training.activation_search(spark, medium_tables).orderBy("val_loss").collect()
+    sizes = usable_rows(medium_tables)
     assert [row.chosen for row in results] == [True, False, False]
     assert {(row.n_train, row.n_val) for row in results} == {(sizes["train"], sizes["val"])}
     assert results[0].val_accuracy >= 0.68
@@ -47,7 +48,9 @@ def test_a_resumed_run_ends_where_an_unbroken_one_does(spark, medium_tables):
     assert all(resumed == unbroken for *_, resumed, unbroken in epochs) and epochs[-1][3] < 0.62
 
 
-@pytest.mark.parametrize(("query", "model"), [(training.mlp_continue_training, "mlp"), (training.cnn_continue_training, "cnn")])
+@pytest.mark.parametrize(
+    ("query", "model"), [(training.mlp_continue_training, "mlp"), (training.cnn_continue_training, "cnn")]
+)
 def test_continued_training_starts_at_the_stored_model_and_improves_it(spark, awkward_tables, query, model):
     sql = f"FROM ({statement('evaluate_stored_models')}) WHERE source = 'posts' AND model_name = '{model}'"
     (stored,), steps = run_sql(sql, awkward_tables).to_pylist(), rows(query(spark, awkward_tables))
@@ -71,7 +74,11 @@ def test_the_whole_study(spark, data_dir):
 
 def test_an_experiment_on_awkward_rows_reports_every_epoch(spark, awkward_tables):
     history = training.mlp_experiment(spark, awkward_tables).toPandas().set_index(["split", "epoch"]).sort_index()
-    assert history.index.tolist() == [("test", 50), *((split, epoch) for split in ("train", "val") for epoch in range(1, 51))]
+    every_epoch = [(split, epoch) for split in ("train", "val") for epoch in range(1, 51)]
+    assert history.index.tolist() == [("test", 50), *every_epoch]
     assert history.loss["train", 50] < history.loss["train", 1]
-    sql = f"SELECT split, count(*) FROM ({statement('load_datasets')}) WHERE label IN (0, 1) AND tweet NOTNULL GROUP BY ALL"
+    sql = f"""
+        SELECT split, count(*) FROM ({statement("load_datasets")})
+        WHERE label IN (0, 1) AND tweet IS NOT NULL GROUP BY ALL
+    """
     assert history.n.groupby("split").max().to_dict() == dict(zip(*run_sql(sql, awkward_tables).to_pydict().values()))

@@ -59,7 +59,7 @@ def _length_options(parser: Parser) -> Callable[[Options], dict]:
 
 
 def _recipes_options(parser: Parser) -> Callable[[Options], dict]:
-    parser.add_argument("--preset", choices=_PRESETS, default="study", help="the settings that the options below change")
+    parser.add_argument("--preset", choices=_PRESETS, default="study", help="the recipe that the options below adjust")
     parser.add_argument("--epochs", type=int)
     parser.add_argument("--batch-size", type=int)
     parser.add_argument("--learning-rate", type=float)
@@ -176,7 +176,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tonemill").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("tonemill").config("spark.ui.enabled", "false").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("tonemill")
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     result = options.run(spark, options)
     if result is not None:
         result.show(30, truncate=40)

@@ -26,7 +26,7 @@ BLOCK_TOKENS = "spark.tonemill.blockTokens"
 SHARD_ROWS = "spark.tonemill.shardRows"
 
 _DEFAULT_LIMITS = {
-    BROADCAST_BYTES: 256 * 1024 * 1024,
+    BROADCAST_BYTES: 128 * 1024 * 1024,
     BLOCK_TOKENS: 500_000,
     SHARD_ROWS: 32_768,
 }
@@ -74,6 +74,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class ScratchTable:
+    """Like :func:`materialize`, for a loop that has to free each result once the next is written."""
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._parent, self._name = Folder(spark, shared_folder(spark)), f"scratch-{uuid.uuid4().hex}"
+        rows.write.parquet(self._parent / self._name)
+        self.rows = spark.read.schema(rows.schema).parquet(self._parent / self._name)
+
+    def remove(self) -> None:
+        self._parent.remove(self._name)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few local rows. Going through Arrow spares every later scan of it a Python task."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

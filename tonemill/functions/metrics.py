@@ -38,25 +38,29 @@ def tallies() -> list[Column]:
     ]
 
 
-def share(part: Column, whole: Column) -> Column:
-    """``part / whole``, or 0 where there is no whole."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-
-
-def metrics_from_tallies() -> list[Column]:
-    """The number of scores ``n`` and the five metrics, from the columns of :func:`tallies`."""
+def metrics_from_counts() -> list[Column]:
+    """The number of scores ``n``, accuracy, precision, recall and F1, from the four confusion counts."""
     tp, fp, fn, tn = F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn")
     n = tp + fp + fn + tn
     return [
         n.alias("n"),
-        share(F.col("total_loss"), n).alias("loss"),
-        share(tp + tn, n).alias("accuracy"),
-        share(tp, tp + fp).alias("precision"),
-        share(tp, tp + fn).alias("recall"),
-        share(2 * tp, 2 * tp + fp + fn).alias("f1"),
+        _share(tp + tn, n).alias("accuracy"),
+        _share(tp, tp + fp).alias("precision"),
+        _share(tp, tp + fn).alias("recall"),
+        _share(2 * tp, 2 * tp + fp + fn).alias("f1"),
     ]
 
 
+def metrics_from_tallies() -> list[Column]:
+    """``n`` and all five metrics, from the columns of :func:`tallies`."""
+    n, *rates = metrics_from_counts()
+    return [n, _share(F.col("total_loss"), n).alias("loss"), *rates]
+
+
+def _share(part: Column, whole: Column) -> Column:
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
 def sentiment_summary() -> list[Column]:
     """Aggregates of scored posts: ``n_scored``, ``n_positive`` and ``mean_probability``."""
     return [

@@ -82,9 +82,13 @@ def tag_hearts(text: Column | str) -> Column:
     return F.replace(text, F.lit(HEART), F.lit(" <heart> "))
 
 
-def tag_faces(text: Column | str) -> Column:
-    """Replace smiling, laughing, sad and neutral faces, wherever they stand: ``said:`` ends in a smile."""
-    return if_matches(text, EYES, lambda value: replace_all(value, FACES))
+def tag_faces(text: Column | str, tags: Sequence[str] = TAGS) -> Column:
+    """Replace smiling, laughing, sad and neutral faces, or only those with the given tags.
+
+    Faces match wherever they stand: ``said:`` ends in a smile.
+    """
+    passes = [(pattern, tag) for pattern, tag in FACES if tag.strip() in tags]
+    return if_matches(text, EYES, lambda value: replace_all(value, passes))
 
 
 def tag_emoticons(text: Column | str) -> Column:
@@ -92,9 +96,14 @@ def tag_emoticons(text: Column | str) -> Column:
     return tag_faces(tag_hearts(text))
 
 
+def space_slashes(text: Column | str) -> Column:
+    """Put a space on each side of every slash."""
+    return F.replace(text, F.lit("/"), F.lit(" / "))
+
+
 def strip_punctuation(text: Column | str) -> Column:
     """Set slashes apart from words and turn each run of sentence punctuation into one space."""
-    return F.regexp_replace(F.replace(text, F.lit("/"), F.lit(" / ")), PUNCTUATION, " ")
+    return F.regexp_replace(space_slashes(text), PUNCTUATION, " ")
 
 
 def expand_hashtags(text: Column | str) -> Column:

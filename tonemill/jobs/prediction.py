@@ -23,7 +23,9 @@ def load_scorer(spark: SparkSession, model: str, vectors: VectorFiles | None, ou
     return Scorer(classifier, vector_lookup(words, classifier.stem))
 
 
-def predict_posts(spark: SparkSession, posts: PostFiles, model: str, output: str, vectors: VectorFiles | None = None) -> DataFrame:
+def predict_posts(
+    spark: SparkSession, posts: PostFiles, model: str, output: str, vectors: VectorFiles | None = None
+) -> DataFrame:
     """Write every post's probability and prediction as the table ``predictions``, and return that."""
     scorer = load_scorer(spark, model, vectors, output)
     scores = scorer.score(with_cleaned(accepted_posts(spark, posts, output)), ["line_no", "file_name", "post_id"])

@@ -37,7 +37,7 @@ class PostCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
 
 
 class _TextParams(HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
-    vectorsPath = _param("vectorsPath", "a table of word vectors that this library has written", TypeConverters.toString)
+    vectorsPath = _param("vectorsPath", "an ingested table of word vectors", TypeConverters.toString)
 
     def __init__(self, **params):
         super().__init__()

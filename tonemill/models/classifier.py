@@ -104,7 +104,8 @@ def _layers(units: DataFrame) -> list[list[Row]]:
 def _matrix(layer: list[Row], inputs: int) -> np.ndarray:
     for unit in layer:
         if len(unit.weights) != inputs:
-            raise ValueError(f"Unit {unit.unit_no} of layer {unit.layer_no} has {len(unit.weights)} weights for {inputs} inputs.")
+            name = f"Unit {unit.unit_no} of layer {unit.layer_no}"
+            raise ValueError(f"{name} has {len(unit.weights)} weights for {inputs} inputs.")
     return np.array([unit.weights for unit in layer], np.float64)
 
 

@@ -5,7 +5,8 @@ optimizing them works the same for both.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -13,6 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+CHUNK_ROWS = 1024
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow at either end."""
@@ -50,17 +53,18 @@ class Pass(NamedTuple):
     backward: Callable[[np.ndarray, bool], Gradient]
 
 
-class Network:
+class Network(ABC):
     """What both architectures share."""
 
     dimension: int
 
+    @abstractmethod
     def layout(self) -> list[tuple[tuple[int, ...], int | np.ndarray]]:
         """The shape and fan-in of each tensor, in the order of the flat vector."""
-        raise NotImplementedError
 
+    @abstractmethod
     def forward(self, weights: np.ndarray, inputs: np.ndarray, vectors: np.ndarray | None, dropout: Dropout) -> Pass:
-        raise NotImplementedError
+        """Run one batch, in the precision of the weights."""
 
     @cached_property
     def parameters(self) -> int:
@@ -82,8 +86,10 @@ class Network:
 
     def probabilities(self, weights: np.ndarray, inputs: np.ndarray, vectors: np.ndarray | None = None) -> np.ndarray:
         """The probability of label 1 for any number of inputs, without dropout."""
-        chunks = [inputs[start : start + 1024] for start in range(0, len(inputs), 1024)]
-        logits = np.concatenate([np.empty(0), *(self.forward(weights, chunk, vectors, no_dropout).logits for chunk in chunks)])
+        logits = np.empty(len(inputs))
+        for first in range(0, len(inputs), CHUNK_ROWS):
+            chunk = slice(first, first + CHUNK_ROWS)
+            logits[chunk] = self.forward(weights, inputs[chunk], vectors, no_dropout).logits
         # The last bits of a matrix product depend on a row's place in it. Dropping them lets equal posts tie.
         return sigmoid(logits.round(10))
 
@@ -147,8 +153,9 @@ class ConvNet(Network):
     dimension: int = 200
 
     @classmethod
-    def of(cls, widths: Sequence[int] = (1, 2, 3, 4, 5), filters_per_width: int = 16, dimension: int = 200) -> "ConvNet":
-        return cls(tuple(sorted(list(widths) * filters_per_width)), dimension)
+    def of(cls, widths: Iterable[int] = (1, 2, 3, 4, 5), filters_per_width: int = 16) -> "ConvNet":
+        """A network with equally many filters of each width."""
+        return cls(tuple(sorted(list(widths) * filters_per_width)))
 
     def __post_init__(self):
         if not self.widths or self.widths[0] < 1 or list(self.widths) != sorted(self.widths):

@@ -50,6 +50,8 @@ def _score_pooled(network: Network, weights: np.ndarray, matches: Matches) -> np
     return network.probabilities(weights, mean_vectors(matches, network.dimension))
 
 
-def _score_sequences(network: Network, weights: np.ndarray, special: np.ndarray, length: int, matches: Matches) -> np.ndarray:
+def _score_sequences(
+    network: Network, weights: np.ndarray, special: np.ndarray, length: int, matches: Matches
+) -> np.ndarray:
     vectors = np.vstack([matches.values.reshape(-1, network.dimension), special])
     return network.probabilities(weights, padded_entries(matches, length), vectors)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.cluster import ship_package
-from tonemill.functions.metrics import METRICS, is_valid_score, metrics_from_tallies, tallies
+from tonemill.functions.metrics import METRICS, is_valid_score, metrics_from_counts, metrics_from_tallies, tallies
 from tonemill.operators.ranking import last_per_key
 from tonemill.operators.splits import SEED
 
@@ -32,22 +32,43 @@ def mean_over_batches(scores: DataFrame, by: Sequence[str], batch: str = "batch_
     return batches.groupBy(*by).agg(F.count("*").alias("n_batches"), F.sum("n").alias("n"), *means)
 
 
+def at_thresholds(scores: DataFrame, by: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
+    """Each group's count-based metrics if the probabilities above each ``threshold`` were called positive."""
+    exceeded = F.array_max(F.filter(F.lit(list(thresholds)), lambda threshold: threshold < F.col("probability")))
+    levels = scores.where(is_valid_score()).groupBy(*by, "label", exceeded.alias("highest_exceeded")).count()
+    called = F.coalesce(F.col("highest_exceeded") >= F.col("threshold"), F.lit(False))
+    positive = F.col("label") == 1
+    outcomes = {"tp": positive & called, "fp": ~positive & called, "fn": positive & ~called, "tn": ~positive & ~called}
+    counts = [F.sum(F.col("count") * outcome.cast("int")).alias(name) for name, outcome in outcomes.items()]
+    tallied = levels.withColumn("threshold", F.explode(F.lit(list(thresholds)))).groupBy(*by, "threshold").agg(*counts)
+    return tallied.select(*by, "threshold", *metrics_from_counts())
+
+
+def calibration(scores: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+    """For equal bands of probability, the mean probability beside the share of posts that really are positive."""
+    bin_no = F.least(F.floor(F.col("probability") * bins).cast("int"), F.lit(bins - 1)).alias("bin_no")
+    bands = scores.where(is_valid_score()).groupBy(*by, bin_no)
+    return bands.agg(
+        F.count("*").alias("n"), F.avg("probability").alias("mean_probability"), F.avg("label").alias("positive_share")
+    )
+
+
 def by_metric(results: DataFrame, keep: Sequence[str], metrics: Sequence[str] = METRICS) -> DataFrame:
     """Turn metric columns into rows of ``metric`` and ``value``."""
     return results.unpivot(list(keep), list(metrics), "metric", "value")
 
 
-def curves(history: DataFrame, run: str = "run_id") -> DataFrame:
-    """Each metric's training and validation value by epoch, beside the run's last test value."""
+def curves(history: DataFrame, run: Sequence[str] = ()) -> DataFrame:
+    """Each metric's training and validation value by epoch, beside the last test value, for each ``run``."""
 
     def value_of(split: str) -> Column:
         return F.max(F.when(F.col("split") == split, F.col("value"))).alias(f"{split}_value")
 
-    epochs = by_metric(history, [run, "epoch", "split"]).groupBy(run, "metric", "epoch")
+    epochs = by_metric(history, [*run, "epoch", "split"]).groupBy(*run, "metric", "epoch")
     tested_epoch = F.when(F.col("test_value").isNotNull(), F.col("epoch"))
     return (
         epochs.agg(value_of("train"), value_of("val"), value_of("test"))
-        .withColumn("test_value", F.max_by("test_value", tested_epoch).over(Window.partitionBy(run, "metric")))
+        .withColumn("test_value", F.max_by("test_value", tested_epoch).over(Window.partitionBy(*run, "metric")))
         .where(F.col("train_value").isNotNull() | F.col("val_value").isNotNull())
     )
 
@@ -111,7 +132,7 @@ def bootstrap_intervals(
         return rows
 
     counts = scores.where(is_valid_score()).groupBy(*by).agg(*tallies()).withColumn("drawn", F.lit(False))
-    samples = counts.groupBy(*by).applyInPandas(resample, counts.schema).select(*by, "drawn", *metrics_from_tallies())
+    samples = counts.groupBy(*by).applyInPandas(resample, counts.schema).select(*by, "drawn", *metrics_from_counts())
     drawn_value, tail = F.when(F.col("drawn"), F.col("value")), (1 - confidence) / 2
     return (
         by_metric(samples, [*by, "drawn", "n"], metrics)

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, FloatType, LongType
 from tonemill.cluster import materialize
 from tonemill.operators.embedding import Embedding
 from tonemill.operators.lookup import Matches, WordLookup, join_entries
+from tonemill.operators.text import token_rows
 from tonemill.operators.vectors import DIMENSION
 
 SEQUENCE_LENGTH = 40
@@ -46,6 +47,13 @@ def mean_vectors(matches: Matches, dimension: int) -> np.ndarray:
     return means
 
 
+def token_vectors(cleaned: DataFrame, vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+    """Every token of texts that are not null with the ``vector`` of its stem, or zeros, for pooling of another kind."""
+    table = materialize(vectors.select(F.col("word").alias("stem"), "vector"))
+    joined = join_entries(token_rows(cleaned), table, "stem", ["line_no", "position"])
+    return joined.withColumn("vector", F.coalesce("vector", F.array_repeat(F.lit(0).cast("float"), dimension)))
+
+
 def sequences(
     cleaned: DataFrame, vocabulary: DataFrame, keep: Sequence[str], length: int = SEQUENCE_LENGTH, stem: bool = True
 ) -> DataFrame:

@@ -27,8 +27,8 @@ from pyspark.sql.types import ArrayType, DataType, FloatType, StructType
 from tonemill.arrays import to_arrow, to_numpy
 from tonemill.cluster import BLOCK_TOKENS, BROADCAST_BYTES, limit, materialize, ship_package, shuffle_tasks
 from tonemill.functions.normalization import token_count, tokens
-from tonemill.functions.stemming import stem_tokens, stem_words
-from tonemill.operators.text import distinct_tokens
+from tonemill.functions.stemming import stem_tokens
+from tonemill.operators.text import distinct_tokens, each, with_stems
 
 _ENTRY_OVERHEAD_BYTES = 128
 _BATCH_ROWS = 10_000
@@ -103,10 +103,11 @@ class WordLookup:
         n_tokens = posts.agg(F.sum(F.coalesce(token_count("cleaned"), F.lit(1)))).first()[0] or 1
         n_blocks = math.ceil(n_tokens / limit(self._spark, BLOCK_TOKENS))
         blocks = posts.withColumn("_block", F.pmod("_block", F.lit(n_blocks)))
-        wanted = blocks.select(F.col("_block").alias("wanted_by"), F.explode(tokens("cleaned")).alias("word")).distinct()
         if self._stem:
-            wanted = wanted.withColumn("word", stem_words("word")).distinct()
-        return blocks, materialize(wanted)
+            wanted = with_stems(blocks).select("_block", each(F.col("stems")))
+        else:
+            wanted = blocks.select("_block", each(tokens("cleaned")))
+        return blocks, materialize(wanted.toDF("wanted_by", "word").distinct())
 
     def _highest_demand_beyond_limit(self, used: DataFrame) -> int | None:
         """Fill the broadcast with the most wanted words, and return the first level of demand that does not fit."""

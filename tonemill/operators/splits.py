@@ -49,10 +49,11 @@ def shuffle_key(seed: int = SEED) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col("line_no").cast("string")))
 
 
-def with_shuffle_position(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``position``, each row's place from 0 in the shuffled order."""
+def with_shuffle_position(rows: DataFrame, seed: int = SEED, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``position``, each row's place from 0 in the shuffled order of all rows or of its group ``within``."""
     fraction = F.conv(F.substring("_key", 1, 8), 16, 10).cast("double") / 16**8
-    return with_position_by_hash(rows.withColumn("_key", shuffle_key(seed)), fraction, ["_key"], "position").drop("_key")
+    keyed = rows.withColumn("_key", shuffle_key(seed))
+    return with_position_by_hash(keyed, fraction, ["_key"], "position", within).drop("_key")
 
 
 def with_split(rows: DataFrame, plan: SplitPlan = SplitPlan()) -> DataFrame:

@@ -57,7 +57,7 @@ def distinct_tokens(cleaned: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str
 
 
 def each(values: Column) -> Column:
-    """One row for each element of an array that is never null or empty.
+    """One row for each element of an array; a null array gives one null.
 
     For a plain ``explode`` Spark adds a filter on the array's size and pushes it down to the scan, where it would
     run the whole cleaning a second time. The outer form gets no such filter.

@@ -36,5 +36,5 @@ def merge_vectors(stored: DataFrame, update: DataFrame) -> DataFrame:
     """Overwrite and extend ``stored`` with ``update``; ``action`` says what happened to each word."""
     new_vector = F.col("vector").cast(stored.schema["vector"].dataType).alias("new_vector")
     both = stored.select("word", "vector").join(update.select("word", new_vector), "word", "full")
-    action = F.when(F.col("new_vector").isNull(), "kept").when(F.col("vector").isNull(), "inserted").otherwise("updated")
+    action = F.when(F.isnull("new_vector"), "kept").when(F.isnull("vector"), "inserted").otherwise("updated")
     return both.select("word", action.alias("action"), F.coalesce("new_vector", "vector").alias("vector"))

@@ -50,11 +50,17 @@ def with_token_ids(words: DataFrame) -> DataFrame:
     return with_position(words, ["word"], "token_id")
 
 
+def with_has_vector(rows: DataFrame, vectors: DataFrame, word: str = "stem", name: str = "has_vector") -> DataFrame:
+    """Add whether the column ``word`` is among the distinct words of ``vectors``."""
+    known = vectors.select(F.col("word").alias(word), F.lit(True).alias(name))
+    return rows.join(known, word, "left").fillna(False, name)
+
+
 def stemming_effects(dictionary: DataFrame, vectors: DataFrame) -> DataFrame:
     """The rows of a :func:`stem_dictionary` for which stemming changes the vector: it is lost, gained or swapped."""
     changed = dictionary.where(F.col("stem") != F.col("token"))
     for side in ("token", "stem"):
-        changed = changed.join(vectors.select(F.col("word").alias(side), F.lit(True).alias(f"{side}_known")), side, "left")
+        changed = with_has_vector(changed, vectors, side, f"{side}_known")
     token_known, stem_known = F.col("token_known"), F.col("stem_known")
     effect = F.when(token_known & stem_known, "swapped").when(token_known, "lost").when(stem_known, "gained")
     return changed.where(effect.isNotNull()).select("token", "stem", effect.alias("effect"), "occurrences")
@@ -104,7 +110,9 @@ def estimated_sizes(cleaned: DataFrame, scopes: dict[str, Column]) -> DataFrame:
     occurrences = token_rows(cleaned.withColumn("scopes", names), key="scopes")
     # A sketch ignores the empty string, so it is given hashes.
     partial = occurrences.groupBy("scopes", _merger()).agg(
-        F.count("*").alias("n_tokens"), *(F.hll_sketch_agg(F.xxhash64(unit), 14).alias(unit) for unit in ("token", "stem"))
+        F.count("*").alias("n_tokens"),
+        F.hll_sketch_agg(F.xxhash64("token"), 14).alias("token"),
+        F.hll_sketch_agg(F.xxhash64("stem"), 14).alias("stem"),
     )
 
     def totals(scope: str) -> Column:

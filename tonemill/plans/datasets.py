@@ -22,7 +22,8 @@ def _labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 def binary_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The posts of both tables that are not neutral, with their label and whether a model can use them."""
-    corpus, held_out = (read_input(spark, folder, name).withColumn("source", F.lit(name)) for name in inputs.POST_TABLES)
+    corpus = read_input(spark, folder, "posts").withColumn("source", F.lit("posts"))
+    held_out = read_input(spark, folder, "test_posts").withColumn("source", F.lit("test_posts"))
     rows = splits.labelled(corpus.unionByName(held_out))
     return rows.select("source", "line_no", "label", "tweet", is_usable().alias("usable"))
 

@@ -10,7 +10,8 @@ _GROUP = ("run_id", "epoch", "split")
 
 def _scores(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Each logged score once. A score that was sent again is an exact copy."""
-    return read_input(spark, folder, "score_log").select("score_id", *_GROUP, *columns, "label", "probability").distinct()
+    log = read_input(spark, folder, "score_log")
+    return log.select("score_id", *_GROUP, *columns, "label", "probability").distinct()
 
 
 def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +36,7 @@ def training_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def learning_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's training and validation curves, beside its final test values, ready to plot."""
-    return evaluation.curves(training_history(spark, folder))
+    return evaluation.curves(training_history(spark, folder), ["run_id"])
 
 
 def model_report(spark: SparkSession, folder: str) -> DataFrame:

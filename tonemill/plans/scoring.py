@@ -1,25 +1,27 @@
 """Scores of the stored models, and reports on them."""
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.cluster import small_table
+from tonemill.cluster import materialize, small_table
 from tonemill.functions.labels import is_usable
 from tonemill.functions.metrics import prediction, sentiment_summary
 from tonemill.functions.normalization import token_count
 from tonemill.functions.times import posting_time, utc_day
 from tonemill.models.scoring import Scorer, score_with_all
-from tonemill.operators.evaluation import bootstrap_intervals, evaluate
+from tonemill.operators import evaluation
 from tonemill.operators.ranking import top_rows_per_group
+from tonemill.operators.splits import BATCH_SIZE, with_shuffle_position
 from tonemill.operators.text import with_cleaned
 from tonemill.plans import inputs
 from tonemill.plans.stored_models import both_scorers, cleaned_corpus, convnet_scorer, perceptron_scorer
 
 ERRORS_LISTED = 100
 LENGTH_BAND_ENDS = (5, 10, 20, 40)
+THRESHOLDS = tuple(step / 20 for step in range(1, 20))
 
 
 def _perceptron_scores(spark: SparkSession, folder: str, keep: Sequence[str]) -> DataFrame:
@@ -39,6 +41,14 @@ def _scores_by_model(cleaned: DataFrame, scorers: dict[str, Scorer], keep: Seque
     return score_with_all(cleaned, scorers, keep).unpivot(list(keep), list(scorers), "model_name", "probability")
 
 
+def _all_scores(spark: SparkSession, folder: str, keep: Sequence[str]) -> DataFrame:
+    """One row for each model and each usable post of either table."""
+    corpus = cleaned_corpus(spark, folder, keep)
+    held_out = _held_out_examples(spark, folder).select(corpus.columns)
+    examples = corpus.where(is_usable(content="cleaned")).unionByName(held_out)
+    return _scores_by_model(examples, both_scorers(spark, folder, corpus), keep)
+
+
 def mlp_score(spark: SparkSession, folder: str) -> DataFrame:
     """Every post's probability and prediction by the perceptron."""
     return _perceptron_scores(spark, folder, ["line_no"]).withColumn("prediction", prediction())
@@ -51,11 +61,26 @@ def cnn_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluate_stored_models(spark: SparkSession, folder: str) -> DataFrame:
     """The five metrics of both models on the corpus and on the held-out posts."""
-    corpus = cleaned_corpus(spark, folder, ["source", "label"])
-    held_out = _held_out_examples(spark, folder).select(corpus.columns)
-    examples = corpus.where(is_usable(content="cleaned")).unionByName(held_out)
-    scores = _scores_by_model(examples, both_scorers(spark, folder, corpus), ["source", "label"])
-    return evaluate(scores, ["model_name", "source"])
+    return evaluation.evaluate(_all_scores(spark, folder, ["source", "label"]), ["model_name", "source"])
+
+
+def batch_averaged_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The same metrics as means over shuffled batches of 128, to compare with figures that were measured that way."""
+    by = ["model_name", "source"]
+    scores = materialize(_all_scores(spark, folder, ["source", "line_no", "label"]))
+    batched = with_shuffle_position(scores, within=by).withColumn("batch_id", F.floor(F.col("position") / BATCH_SIZE))
+    return evaluation.mean_over_batches(batched, by)
+
+
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How both models trade precision for recall as the decision threshold moves away from one half."""
+    scores = _all_scores(spark, folder, ["source", "label"])
+    return evaluation.at_thresholds(scores, ["model_name", "source"], THRESHOLDS)
+
+
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether both models' probabilities can be taken at face value, as the mean sentiment figures assume."""
+    return evaluation.calibration(_all_scores(spark, folder, ["source", "label"]), ["model_name", "source"])
 
 
 def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,11 +113,11 @@ def accuracy_by_length(spark: SparkSession, folder: str) -> DataFrame:
     examples = corpus.where(is_usable(content="cleaned")).withColumn("tokens", token_count("cleaned"))
     banded = examples.withColumn("length_band", _length_band(F.col("tokens")))
     scores = _scores_by_model(banded, both_scorers(spark, folder, corpus), ["length_band", "label"])
-    return evaluate(scores, ["model_name", "length_band"]).select("model_name", "length_band", "n", "loss", "accuracy")
+    return evaluation.evaluate(scores, ["model_name", "length_band"]).drop("precision", "recall", "f1")
 
 
 def _length_band(tokens: Column) -> Column:
-    bands = [F.when(tokens <= end, f"{after + 1}-{end}") for after, end in zip((0, *LENGTH_BAND_ENDS), LENGTH_BAND_ENDS)]
+    bands = [F.when(tokens <= end, f"{after + 1}-{end}") for after, end in pairwise((0, *LENGTH_BAND_ENDS))]
     return F.coalesce(*bands, F.lit(f"{LENGTH_BAND_ENDS[-1] + 1}+"))
 
 
@@ -101,7 +126,8 @@ def worst_errors(spark: SparkSession, folder: str) -> DataFrame:
     examples = with_cleaned(inputs.posts(spark, folder).where(is_usable()))
     scores = perceptron_scorer(spark, folder).score(examples, ["label", "line_no", "tweet"])
     worst_first = [F.when(F.col("label") == 1, F.col("probability")).otherwise(-F.col("probability")), "line_no"]
-    ranked = top_rows_per_group(scores.where(prediction() != F.col("label")), ["label"], worst_first, ERRORS_LISTED, "rank_no")
+    mistakes = scores.where(prediction() != F.col("label"))
+    ranked = top_rows_per_group(mistakes, ["label"], worst_first, ERRORS_LISTED, "rank_no")
     return ranked.select("label", "rank_no", "line_no", "probability", "tweet")
 
 
@@ -120,4 +146,5 @@ def sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def held_out_metric_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Both models' accuracy and F1 on the held-out posts with 95% intervals, which show if their ranking is sure."""
     scorers = both_scorers(spark, folder, inputs.cleaned_texts(spark, folder))
-    return bootstrap_intervals(_scores_by_model(_held_out_examples(spark, folder), scorers, ["label"]), ["model_name"])
+    scores = _scores_by_model(_held_out_examples(spark, folder), scorers, ["label"])
+    return evaluation.bootstrap_intervals(scores, ["model_name"])

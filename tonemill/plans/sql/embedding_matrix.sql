@@ -1,4 +1,6 @@
-WITH words AS MATERIALIZED (SELECT token_id, word, vector FROM {{vocabulary_ids}} JOIN {{current_word_vectors}} USING (word)),
+WITH words AS MATERIALIZED (
+    SELECT token_id, word, vector FROM {{vocabulary_ids}} JOIN {{current_word_vectors}} USING (word)
+),
 means AS (
     SELECT i, avg(x)::FLOAT AS mean FROM (SELECT unnest(range(200)) AS i, unnest(vector) AS x FROM words) GROUP BY ALL
 )

@@ -1,8 +1,2 @@
-WITH scores AS (
-    SELECT model_name, 'posts' AS source, label, probability
-    FROM {{posts | steps/post_texts | steps/usable | steps/scored_by_both}}
-    UNION ALL
-    SELECT model_name, 'test_posts', label, probability
-    FROM {{test_posts | steps/post_texts | steps/usable | steps/scored_by_both}}
-)
+WITH scores AS (SELECT * EXCLUDE (line_no) FROM {{steps/all_scores}})
 SELECT * FROM {{scores | steps/metrics}}

@@ -8,7 +8,9 @@ units AS (
     WHERE model_name = 'cnn'
 ),
 products AS MATERIALIZED (
-    SELECT token_id, unit_no, width, k, list_dot_product(weights[k * 200 + 1 : k * 200 + 200], vector::DOUBLE[]) AS product
+    SELECT
+        token_id, unit_no, width, k,
+        list_dot_product(weights[k * 200 + 1 : k * 200 + 200], vector::DOUBLE[]) AS product
     FROM matrix JOIN (SELECT *, unnest(range(width)) AS k FROM units) ON layer_no = 1
 ),
 responses AS (
@@ -28,5 +30,9 @@ outputs AS (
     FROM filter_values JOIN (SELECT layer_no, bias, weights FROM units) ON layer_no = 2
     GROUP BY ALL
 )
-SELECT inputs.* EXCLUDE (token_ids, unknown_id), 'cnn' AS model_name, probability, (probability > 0.5)::INTEGER AS prediction
+SELECT
+    inputs.* EXCLUDE (token_ids, unknown_id),
+    'cnn' AS model_name,
+    probability,
+    (probability > 0.5)::INTEGER AS prediction
 FROM inputs LEFT JOIN outputs USING (line_no)

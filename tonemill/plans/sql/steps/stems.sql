@@ -59,7 +59,9 @@ step_3 AS (
     FROM (
         SELECT
             *,
-            MAP {'icate': 'ic', 'ative': '', 'alize': 'al', 'iciti': 'ic', 'ical': 'ic', 'ful': '', 'ness': ''} AS endings,
+            MAP {
+                'icate': 'ic', 'ative': '', 'alize': 'al', 'iciti': 'ic', 'ical': 'ic', 'ful': '', 'ness': ''
+            } AS endings,
             regexp_extract(w, '(' || array_to_string(map_keys(endings), '|') || ')$') AS ending
         FROM step_2
     )

@@ -1,7 +1,7 @@
 WITH split AS (SELECT line_no, regexp_extract_all(line_text, '[^ \t]+') AS fields FROM vector_lines),
 typed AS (
     SELECT line_no, len(fields) AS n_fields, fields[1] AS word, list_transform(fields[2:], lambda field: CASE
-        WHEN regexp_full_match(field, '[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?') THEN try_cast(field AS DOUBLE)
+        WHEN regexp_full_match(field, '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?') THEN try_cast(field AS DOUBLE)
     END) AS vector
     FROM split
 )

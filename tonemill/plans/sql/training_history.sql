@@ -1,11 +1 @@
-SELECT
-    run_id, epoch, split,
-    count(*) AS n_batches,
-    sum(n)::BIGINT AS n,
-    avg(loss) AS loss,
-    avg(accuracy) AS accuracy,
-    avg("precision") AS "precision",
-    avg(recall) AS recall,
-    avg(f1) AS f1
-FROM {{batch_metrics}}
-GROUP BY run_id, epoch, split
+SELECT * FROM {{batch_metrics | steps/batch_means}}

@@ -1,6 +1,7 @@
 """The two models in the table ``model_weights``."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,5 +49,6 @@ def convnet_scorer(spark: SparkSession, folder: str, corpus: DataFrame) -> Score
 
 def both_scorers(spark: SparkSession, folder: str, corpus: DataFrame) -> dict[str, Scorer]:
     """Both models by name."""
-    scorers = concurrently(spark, lambda: perceptron_scorer(spark, folder), lambda: convnet_scorer(spark, folder, corpus))
+    builders = [partial(perceptron_scorer, spark, folder), partial(convnet_scorer, spark, folder, corpus)]
+    scorers = concurrently(spark, *builders)
     return dict(zip(MODEL_NAMES, scorers))

@@ -14,7 +14,9 @@ from tonemill.streaming import ingestion, metrics, scoring, vocabulary
 from tonemill.streaming.sources import backfill
 
 
-def _caught_up(spark: SparkSession, folder: str, source: str, job: Callable[..., StreamingQuery], result: str) -> DataFrame:
+def _caught_up(
+    spark: SparkSession, folder: str, source: str, job: Callable[..., StreamingQuery], result: str
+) -> DataFrame:
     output = fresh_folder(spark, result)
     job(backfill(spark, table_path(folder, source), source), output=output).awaitTermination()
     return Table(spark, f"{output}/{result}").read()

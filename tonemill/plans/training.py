@@ -21,7 +21,10 @@ STOP_AFTER_EPOCH = 5
 def _split_corpus(spark: SparkSession, folder: str, with_test: bool = False) -> Corpus:
     """The usable posts, cut into training and validation rows."""
     posts = inputs.posts(spark, folder)
-    splits = three_way_split(posts, inputs.posts(spark, folder, "test_posts")) if with_test else with_split(labelled(posts))
+    if with_test:
+        splits = three_way_split(posts, inputs.posts(spark, folder, "test_posts"))
+    else:
+        splits = with_split(labelled(posts))
     return Corpus(splits.where(is_usable()), inputs.vectors(spark, folder))
 
 
@@ -79,7 +82,8 @@ def finetune_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         run = corpus.train(QUICK["cnn_finetune"], output)
     accuracy = run.history.where(F.col("split") == "val").orderBy(F.desc("epoch")).first().accuracy
     matrix = run.classifier.embedding.matrix_with_shift(corpus.embedding)
-    return Table(spark, f"{output}/tuned_matrix").replace(matrix.withColumn("val_accuracy", F.lit(accuracy).cast("double")))
+    published = matrix.withColumn("val_accuracy", F.lit(accuracy).cast("double"))
+    return Table(spark, f"{output}/tuned_matrix").replace(published)
 
 
 def activation_search(spark: SparkSession, folder: str) -> DataFrame:

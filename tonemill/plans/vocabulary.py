@@ -41,9 +41,9 @@ def vector_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_missing_stems(spark: SparkSession, folder: str) -> DataFrame:
     """The commonest stems that lack a pretrained vector: where better vectors would help most."""
-    known = inputs.vectors(spark, folder).select(F.col("word").alias("stem"))
-    missing = build_vocabulary(spark, folder).join(known.withColumn("known", F.lit(True)), "stem", "left")
-    ranked = top_rows(missing.where(F.isnull("known")), [F.desc("occurrences"), "stem"], MISSING_STEMS_LISTED, "rank_no")
+    stems = vocabulary.with_has_vector(build_vocabulary(spark, folder), inputs.vectors(spark, folder))
+    missing = stems.where(~F.col("has_vector"))
+    ranked = top_rows(missing, [F.desc("occurrences"), "stem"], MISSING_STEMS_LISTED, "rank_no")
     return ranked.select("stem", "rank_no", "occurrences", "n_posts")
 
 
@@ -61,6 +61,5 @@ def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_frequent_stems(spark: SparkSession, folder: str) -> DataFrame:
     """The stems that each make up about a thousandth of the corpus or more, and whether they have a vector."""
-    known = inputs.vectors(spark, folder).select(F.col("word").alias("stem"), F.lit(True).alias("has_vector"))
     frequent = vocabulary.frequent_stems(inputs.cleaned_texts(spark, folder))
-    return frequent.join(known, "stem", "left").fillna(False, "has_vector")
+    return vocabulary.with_has_vector(frequent, inputs.vectors(spark, folder))

@@ -12,7 +12,8 @@ from tonemill.cluster import materialize
 
 def refusal(line: Column, well_formed: Column, numbers_valid: Column) -> Column:
     """The first reason to refuse a line: ``blank``, ``bad_fields`` or ``bad_number``. Null for a good line."""
-    return F.when(line.rlike(r"\A[ \t]*+\z"), "blank").when(~well_formed, "bad_fields").when(~numbers_valid, "bad_number")
+    blank = line.rlike(r"\A[ \t]*+\z")
+    return F.when(blank, "blank").when(~well_formed, "bad_fields").when(~numbers_valid, "bad_number")
 
 
 @dataclass(frozen=True)

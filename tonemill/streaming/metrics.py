@@ -25,7 +25,11 @@ def follow_metrics(score_log: DataFrame, output: str, interval: str | None = Non
     metrics = Table(score_log.sparkSession, f"{output}/metrics")
     valid = score_log.where(is_valid_score()).select("score_id", *_GROUP, "label", "probability")
     scores = valid.mapInArrow(_without_nearby_copies, valid.schema).dropDuplicates(["score_id"])
-    return start(evaluate(scores, _GROUP), output, lambda rows, batch_no: metrics.upsert(rows, batch_no, _GROUP), interval)
+
+    def write_batch(changed: DataFrame, batch_no: int) -> None:
+        metrics.upsert(changed, batch_no, _GROUP)
+
+    return start(evaluate(scores, _GROUP), output, write_batch, interval)
 
 
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,8 +12,10 @@ from tonemill.sources.outputs import Table
 from tonemill.streaming.runner import start
 
 
-def score_posts(posts: DataFrame, scorers: dict[str, Scorer], output: str, interval: str | None = None) -> StreamingQuery:
-    """Append each post's ``<name>_probability`` and ``<name>_prediction``, for every scorer, to the table ``scores``."""
+def score_posts(
+    posts: DataFrame, scorers: dict[str, Scorer], output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append each post's probability and prediction, under each scorer's name, to the table ``scores``."""
     scores = Table(posts.sparkSession, f"{output}/scores")
     columns = [F.col("line_no")]
     for name in scorers:

@@ -24,7 +24,8 @@ def backfill(spark: SparkSession, path: str, table: str, batches: int = 3) -> Da
     stored = spark.read.schema(SCHEMAS[table]).parquet(path)
     files = len(stored.inputFiles())
     if files < batches:
-        tasks = min(spark.sparkContext.defaultParallelism, Folder(spark, path).size() // batches // _BYTES_WORTH_A_TASK + 1)
+        batch_bytes = Folder(spark, path).size() // batches
+        tasks = min(spark.sparkContext.defaultParallelism, batch_bytes // _BYTES_WORTH_A_TASK + 1)
         path, files = fresh_folder(spark, table), batches * tasks
         stored.repartition(files).write.parquet(path)
     return follow(spark, path, table, math.ceil(files / batches))

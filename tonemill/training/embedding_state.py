@@ -2,29 +2,35 @@
 
 The dense weights have a fixed size, but the embedding grows with the vocabulary. While it fits
 ``spark.tonemill.broadcastBytes`` it is broadcast. Beyond that it stays a table: a join sends each shard the rows that
-it uses, and an aggregation by ``token_id`` gathers their changes. The work on a shard is the same in both cases.
+it uses, and their changes are added up and applied range by range. The work on a shard is the same in both cases.
 
 The state of an embedding is an array of slots by rows by dimensions: one slot if it is frozen, else those of Adam.
 """
 
+import pickle
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tonemill.arrays import to_arrow, to_numpy
-from tonemill.cluster import BROADCAST_BYTES, limit, materialize
-from tonemill.files import Folder
+from tonemill.cluster import BROADCAST_BYTES, ScratchTable, limit, materialize
 from tonemill.operators.embedding import Embedding
 from tonemill.training.adam import SLOTS, VALUES, initial_state
-from tonemill.training.shards import MESSAGE_SCHEMA, Shard, Shards, Sums, add_up, unpack
+from tonemill.training.shards import Shard, Shards, unpack
+from tonemill.training.sums import MESSAGE_SCHEMA, Sums, condensed, total_of
+
+Totals = dict[str, np.ndarray]
+Measure = Callable[[np.ndarray, np.ndarray], list[float]]
+
+_IDS_PER_PART = 1024
 
 
 @dataclass(frozen=True)
@@ -44,8 +50,35 @@ class Sweep:
     update: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
     row_width: int = 0
 
+    def next_state(self, token_ids: np.ndarray, state: np.ndarray, sums: Sums) -> np.ndarray:
+        return self.update(state, sums.rows_for(token_ids, self.row_width, state.dtype))
+
+
+class EmbeddingState(ABC):
+    """An embedding at one point of its training."""
 
-def start_state(spark: SparkSession, embedding: Embedding | None, tuned: bool, dtype: type) -> "EmbeddingState":
+    @abstractmethod
+    def run(self, shards: Shards, sweep: Sweep) -> tuple[Totals, "EmbeddingState"]:
+        """Make a pass. Returns the added totals and the next state; if that is a new one, this one is released."""
+
+    @abstractmethod
+    def total(self, measure: Measure) -> list[float]:
+        """Add up the figures that ``measure`` gives for any set of rows, from their ids and their state."""
+
+    @abstractmethod
+    def vectors(self) -> DataFrame:
+        """``token_id`` and ``vector`` of every row."""
+
+    @abstractmethod
+    def release(self) -> None:
+        """Free what this state holds on the cluster."""
+
+    def as_embedding(self, start: Embedding) -> Embedding:
+        """The starting vocabulary with the vectors of this state. The result outlives the state's release."""
+        return Embedding.from_matrix(materialize(start.matrix.drop("vector").join(self.vectors(), "token_id")))
+
+
+def start_state(spark: SparkSession, embedding: Embedding | None, tuned: bool, dtype: type) -> EmbeddingState:
     """The state of an embedding before training, in the form that its size allows."""
     if embedding is None:
         return BroadcastState(spark, np.empty((1, 0, 0), dtype))
@@ -54,103 +87,83 @@ def start_state(spark: SparkSession, embedding: Embedding | None, tuned: bool, d
         rows = embedding.matrix.select("token_id", "vector").toArrow().sort_by("token_id")
         vectors = to_numpy(rows["vector"]).astype(dtype)
         return BroadcastState(spark, initial_state(vectors) if tuned else vectors[None])
-    slots = F.concat("vector", F.array_repeat(F.lit(0.0), 2 * embedding.dimension), "vector") if tuned else F.col("vector")
+    moments = F.array_repeat(F.lit(0.0), 2 * embedding.dimension)
+    slots = F.concat("vector", moments, "vector") if tuned else F.col("vector")
     state = slots.cast("array<float>" if dtype == np.float32 else "array<double>")
     return TableState(embedding.matrix.select("token_id", state.alias("state")), embedding.dimension)
 
 
-@dataclass(frozen=True, eq=False)
-class BroadcastState:
+class BroadcastState(EmbeddingState):
     """An embedding whose size has been checked against the limit."""
 
-    spark: SparkSession
-    state: np.ndarray
-
-    @cached_property
-    def _shared(self) -> Broadcast:
-        return self.spark.sparkContext.broadcast(self.state)
+    def __init__(self, spark: SparkSession, state: np.ndarray):
+        self.state = state
+        self._spark = spark
+        self._shared: Broadcast | None = None
 
-    def run(self, shards: Shards, sweep: Sweep) -> tuple[dict[str, np.ndarray], "BroadcastState"]:
-        """Make a pass. Returns the added totals and the embedding's next state."""
-        work, state = self.spark.sparkContext.broadcast(sweep.work), self._shared
+    def run(self, shards, sweep):
+        self._shared = state = self._shared or self._spark.sparkContext.broadcast(self.state)
+        work = self._spark.sparkContext.broadcast(sweep.work)
 
         def work_on_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = (shard for batch in batches for shard in unpack(batch["content"]))
+            own = (shard for batch in batches for shard in unpack(batch))
             sums = (work.value(shard, state.value.take(shard.token_ids, axis=1)) for shard in own)
             if first := next(sums, None):
-                yield reduce(Sums.__add__, sums, first).message(TaskContext.get().partitionId())
+                yield sum(sums, first).message(TaskContext.get().partitionId())
 
+        token_ids = np.arange(self.state.shape[1])
+        message_bytes = sweep.totals_bytes + len(token_ids) * sweep.row_width * self.state.itemsize
         messages = shards.table.mapInArrow(work_on_shards, MESSAGE_SCHEMA)
-        row_sums = np.zeros((self.state.shape[1], sweep.row_width), self.state.dtype)
-        sums = add_up(messages, shards.tasks, sweep.totals_bytes + row_sums.nbytes)
+        sums = total_of(condensed(messages, shards.tasks, message_bytes).toArrow())
         work.destroy()
         if sweep.update is None:
             return sums.totals, self
         self.release()
-        row_sums[sums.token_ids] = sums.rows
-        return sums.totals, BroadcastState(self.spark, sweep.update(self.state, row_sums))
-
-    def release(self) -> None:
-        """Free the executors' copies."""
-        if "_shared" in vars(self):
-            vars(self).pop("_shared").destroy()
+        return sums.totals, BroadcastState(self._spark, sweep.next_state(token_ids, self.state, sums))
 
-    def total(self, measure: Callable[[np.ndarray, np.ndarray], list[float]]) -> list[float]:
-        """Add up figures that ``measure`` gives for any part of the embedding, from its ids and its state."""
+    def total(self, measure):
         return measure(np.arange(self.state.shape[1]), self.state)
 
-    def vectors(self) -> DataFrame:
-        """``token_id`` and ``vector`` of every row."""
+    def vectors(self):
         vectors = self.state[VALUES].astype(np.float32)
-        return self.spark.createDataFrame(pa.table({"token_id": np.arange(len(vectors)), "vector": to_arrow(vectors)}))
-
-    def materialized(self) -> "BroadcastState":
-        return self
+        return self._spark.createDataFrame(pa.table({"token_id": np.arange(len(vectors)), "vector": to_arrow(vectors)}))
 
+    def release(self):
+        if self._shared is not None:
+            self._shared.destroy()
+            self._shared = None
 
-@dataclass(frozen=True, eq=False)
-class TableState:
-    """An embedding of any size, as a table of ``token_id`` and ``state``. Its methods are those of the other form."""
 
-    table: DataFrame
-    dimension: int
+class TableState(EmbeddingState):
+    """An embedding of any size, as a table of ``token_id`` and ``state``.
 
-    def run(self, shards: Shards, sweep: Sweep) -> tuple[dict[str, np.ndarray], "TableState"]:
-        dimension = self.dimension
-
-        def work_on_shard(packed: pa.Table, used: pa.Table) -> pa.Table:
-            (shard,) = unpack(packed["content"])
-            sums = sweep.work(shard, _state_of(used.sort_by("token_id"), dimension))
-            rows = {"token_id": pa.array([], pa.int64()), "row": pa.array([], pa.list_(pa.float64()))}
-            if sums.rows is not None:
-                rows = {"token_id": sums.token_ids, "row": to_arrow(sums.rows.astype(np.float64))}
-            message = pa.Table.from_batches([Sums(sums.totals).message(shard.number)])
-            return pa.concat_tables([message, pa.table(rows)], promote_options="default")
+    Each new state is written to the shared folder. That cuts the lineage, and lets the state before it be deleted.
+    """
 
-        def update_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                state = _state_of(batch, dimension)
-                updated = sweep.update(state, to_numpy(batch["row"]).astype(state.dtype))
-                yield pa.record_batch({"token_id": batch["token_id"], "state": to_arrow(np.hstack(updated))})
+    def __init__(self, table: DataFrame, dimension: int, scratch: ScratchTable | None = None):
+        self.table = table
+        self.dimension = dimension
+        self._scratch = scratch
 
-        # A shard asks for a row once, however often it uses it, so even padding is no hot key here.
+    def run(self, shards, sweep):
+        # A shard asks for a row once, however often it uses it, so even padding is no hot key in this join.
         wanted = shards.table.select(F.col("shard").alias("wanted_by"), F.explode("token_ids").alias("token_id"))
-        both = shards.table.groupBy("shard").cogroup(wanted.join(self.table, "token_id").groupBy("wanted_by"))
-        results = materialize(both.applyInArrow(work_on_shard, f"{MESSAGE_SCHEMA}, token_id bigint, row array<double>"))
-        is_row = F.col("token_id").isNotNull()
-        totals = add_up(results.where(~is_row).select("sender", "sums"), shards.count, sweep.totals_bytes).totals
+        supplied = shards.table.groupBy("shard").cogroup(wanted.join(self.table, "token_id").groupBy("wanted_by"))
+        messages = supplied.applyInArrow(partial(_work_on_shard, sweep, self.dimension, _IDS_PER_PART), MESSAGE_SCHEMA)
+        messages = condensed(messages, shards.count, max(sweep.totals_bytes, 8 * _IDS_PER_PART * sweep.row_width))
         if sweep.update is None:
-            return totals, self
-        added = vector_to_array(Summarizer.sum(array_to_vector(F.col("row"))))
-        row_sums = results.where(is_row).groupBy("token_id").agg(added.alias("row"))
-        zeros = F.array_repeat(F.lit(0.0), sweep.row_width)
-        rows = self.table.join(row_sums, "token_id", "left").withColumn("row", F.coalesce("row", zeros))
-        return totals, replace(self, table=rows.mapInArrow(update_rows, self.table.schema.toNullable()))
+            return total_of(messages.toArrow()).totals, self
 
-    def release(self) -> None:
-        """Nothing is held on the executors."""
+        parts = self.table.withColumn("range", F.floor(F.col("token_id") / _IDS_PER_PART)).groupBy("range")
+        schema = self.table.schema.toNullable().add("totals", "binary")
+        update_part = partial(_update_part, sweep, self.dimension, to_arrow_schema(schema))
+        scratch = ScratchTable(parts.cogroup(messages.groupBy("part")).applyInArrow(update_part, schema))
+        self.release()
+        totals = pickle.loads(scratch.rows.where(F.col("token_id").isNull()).select("totals").first().totals)
+        table = scratch.rows.where(F.col("token_id").isNotNull()).drop("totals")
+        return totals, TableState(table, self.dimension, scratch)
 
-    def total(self, measure: Callable[[np.ndarray, np.ndarray], list[float]]) -> list[float]:
+    def total(self, measure):
         dimension = self.dimension
 
         def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,20 +174,28 @@ class TableState:
         added = self.table.mapInArrow(measure_batches, "place bigint, figure double").groupBy("place").sum("figure")
         return [figure for _, figure in sorted(added.collect())]
 
-    def vectors(self) -> DataFrame:
+    def vectors(self):
         return self.table.select("token_id", F.slice("state", 1, self.dimension).cast("array<float>").alias("vector"))
 
-    def materialized(self) -> "TableState":
-        return replace(self, table=materialize(self.table))
-
-
-EmbeddingState = BroadcastState | TableState
+    def release(self):
+        if self._scratch is not None:
+            self._scratch.remove()
 
 
 def _state_of(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
     return to_numpy(rows["state"]).reshape(len(rows), -1, dimension).swapaxes(0, 1).copy()
 
 
-def tuned_embedding(start: Embedding, state: EmbeddingState) -> Embedding:
-    """The starting vocabulary with the vectors that training has reached."""
-    return Embedding.from_matrix(materialize(start.matrix.drop("vector").join(state.vectors(), "token_id")))
+def _work_on_shard(sweep: Sweep, dimension: int, ids_per_part: int, packed: pa.Table, used: pa.Table) -> pa.Table:
+    (shard,) = unpack(packed)
+    sums = sweep.work(shard, _state_of(used.sort_by("token_id"), dimension))
+    return pa.Table.from_batches(sums.messages_in_parts(shard.number, ids_per_part))
+
+
+def _update_part(sweep: Sweep, dimension: int, schema: pa.Schema, rows: pa.Table, messages: pa.Table) -> pa.Table:
+    """The next state of a range of rows or, for the one part that has no rows, the totals."""
+    if not len(rows):
+        return pa.Table.from_pylist([{"totals": pickle.dumps(total_of(messages).totals)}], schema)
+    rows = rows.sort_by("token_id")
+    state = sweep.next_state(to_numpy(rows["token_id"]), _state_of(rows, dimension), total_of(messages))
+    return pa.table([rows["token_id"], to_arrow(np.hstack(state)), pa.nulls(len(rows))], schema=schema)

@@ -21,15 +21,17 @@ from tonemill.functions.metrics import METRICS
 from tonemill.models.classifier import Classifier
 from tonemill.models.networks import Dropout, Network, no_dropout, sigmoid
 from tonemill.operators.splits import BATCH_SIZE, SEED
-from tonemill.training.adam import EARLIER, VALUES, Adam, initial_state
-from tonemill.training.embedding_state import Sweep, start_state, tuned_embedding
+from tonemill.training.adam import EARLIER, SQUARE, VALUES, Adam, initial_state
+from tonemill.training.embedding_state import Sweep, start_state
 from tonemill.training.progress import Progress, Saves
-from tonemill.training.shards import Shard, Shards, Sums
+from tonemill.training.shards import Shard, Shards
+from tonemill.training.sums import Sums
 from tonemill.training.tallies import metrics_of, tally
 
 HISTORY_SCHEMA = "split string, epoch int, n bigint, " + ", ".join(f"{metric} double" for metric in METRICS)
 
 _MAX_MOMENTUM = 0.9
+_NEGLIGIBLE = 1e-10
 
 _log = logging.getLogger(__name__)
 
@@ -88,15 +90,16 @@ def fit(start: Classifier, shards: Shards, settings: Settings, saves_path: str)
         progress = saves.latest(progress, settings.epochs)
         restored_epochs = progress.epoch
         while progress.epoch < settings.epochs:
-            progress = saves.save(_run_epoch(start.network, shards, settings, progress))
+            progress = _run_epoch(start.network, shards, settings, progress)
+            saves.save(progress)
             _log.info("Epoch %d of %d: training loss %s", progress.epoch, settings.epochs, progress.history[-1][3])
 
     last = _Epoch.after(progress, start.network, shards, settings)
     totals, _ = progress.embedding.run(shards, Sweep(last.validate, progress.state.nbytes))
-    progress.embedding.release()
     trained = replace(start, weights=progress.state[VALUES])
     if settings.tune_embedding:
-        trained = replace(trained, embedding=tuned_embedding(start.embedding, progress.embedding))
+        trained = replace(trained, embedding=progress.embedding.as_embedding(start.embedding))
+    progress.embedding.release()
     return Fitted(trained, [*progress.history, _validation_row(progress.epoch, totals)], restored_epochs)
 
 
@@ -202,6 +205,8 @@ class _Epoch:
         """A copy of values and moments, with the values moved further along their last change."""
         ahead = state[:EARLIER].copy()
         ahead[VALUES] += self.momentum * (state[VALUES] - state[EARLIER])
+        # Values that only the penalty acts on dwindle into subnormal numbers, which make arithmetic many times slower.
+        ahead[:SQUARE] *= (np.abs(ahead[:SQUARE]) > _NEGLIGIBLE).any(axis=0)
         return ahead
 
 

@@ -5,7 +5,7 @@ import json
 import uuid
 import zipfile
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -67,20 +67,18 @@ class Saves:
                     continue
         return start
 
-    def save(self, progress: Progress) -> Progress:
-        """Start saving, and return the same progress with no dependence on earlier epochs' plans."""
+    def save(self, progress: Progress) -> None:
+        """Start saving. Of the saves that this object writes, all but the last two are removed again."""
         name = f"epoch-{progress.epoch:06d}-{uuid.uuid4().hex[:8]}"
         arrays = {"state": progress.state, "history": json.dumps(progress.history).encode()}
         embedding = progress.embedding
         if self._with_embedding and isinstance(embedding, TableState):
             embedding.table.write.parquet(self._folder / name)
-            embedding = replace(embedding, table=self._spark.read.parquet(self._folder / name))
             arrays["table_dimension"] = embedding.dimension
         elif self._with_embedding:
             arrays["embedding"] = embedding.state
         self._writing.result()
         self._writing = self._writer.submit(self._write, name, arrays)
-        return replace(progress, embedding=embedding)
 
     def _write(self, name: str, arrays: dict) -> None:
         content = io.BytesIO()

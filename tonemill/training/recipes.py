@@ -1,7 +1,7 @@
 """Networks paired with the settings to train them with."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
 from tonemill.models.networks import ConvNet, Network, Perceptron
@@ -24,10 +24,13 @@ class Recipe:
         chosen, network = {name: value for name, value in options.items() if value is not None}, self.network
         if isinstance(network, ConvNet):
             widths = set(network.widths)
-            network = ConvNet.of(chosen.get("widths", widths), chosen.get("filters", len(network.widths) // len(widths)))
+            filters = len(network.widths) // len(widths)
+            network = ConvNet.of(chosen.get("widths", widths), chosen.get("filters", filters))
         else:
-            network = Perceptron(tuple(chosen.get("hidden", network.hidden)), chosen.get("activation", network.activation))
-        return Recipe(network, replace(self.settings, **{name: chosen[name] for name in chosen.keys() & vars(self.settings)}))
+            hidden = tuple(chosen.get("hidden", network.hidden))
+            network = Perceptron(hidden, chosen.get("activation", network.activation))
+        settings = {name: chosen.get(name, value) for name, value in vars(self.settings).items()}
+        return Recipe(network, Settings(**settings))
 
 
 # Ten quick epochs: a good start for a large corpus.

@@ -1,10 +1,9 @@
-"""Training examples packed into shards of bounded size, and the sums that a pass over them yields."""
+"""Training examples packed into shards of bounded size."""
 
 import math
 import pickle
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -13,9 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.arrays import to_numpy
-from tonemill.cluster import BROADCAST_BYTES, SHARD_ROWS, limit, materialize, ship_package, shuffle_tasks
-
-_MAX_FAN_IN = 64
+from tonemill.cluster import SHARD_ROWS, limit, materialize, ship_package, shuffle_tasks
 
 
 class Shard(NamedTuple):
@@ -113,59 +110,6 @@ def _pack(examples: pa.Table) -> pa.Table:
     )
 
 
-def unpack(column: pa.Array | pa.ChunkedArray) -> Iterable:
-    """The shards or sums in a binary column, one at a time."""
-    return (pickle.loads(value.as_buffer()) for value in column)
-
-
-@dataclass(frozen=True)
-class Sums:
-    """What a pass yields for a shard. The sums of all shards are added up.
-
-    Attributes:
-        totals: arrays whose size does not depend on the data.
-        rows: one row for each of ``token_ids``, if the pass trains the embedding.
-    """
-
-    totals: dict[str, np.ndarray]
-    token_ids: np.ndarray | None = None
-    rows: np.ndarray | None = None
-
-    def __add__(self, other: "Sums") -> "Sums":
-        totals = {name: values + other.totals[name] for name, values in self.totals.items()}
-        if self.rows is None:
-            return Sums(totals)
-        token_ids = np.union1d(self.token_ids, other.token_ids)
-        rows = np.zeros((len(token_ids), self.rows.shape[1]), self.rows.dtype)
-        rows[np.searchsorted(token_ids, self.token_ids)] = self.rows
-        rows[np.searchsorted(token_ids, other.token_ids)] += other.rows
-        return Sums(totals, token_ids, rows)
-
-    def message(self, sender: int) -> pa.RecordBatch:
-        return pa.record_batch({"sender": [sender], "sums": [pickle.dumps(self)]})
-
-
-MESSAGE_SCHEMA = "sender bigint, sums binary"
-
-
-def add_up(messages: DataFrame, senders: int, message_bytes: int) -> Sums:
-    """Add the sums of senders numbered from 0, in a tree, so that no process receives more than a few of them.
-
-    They are always added in the senders' order, which makes the result repeatable to the last bit.
-    """
-    fan_in = min(max(2 * limit(messages.sparkSession, BROADCAST_BYTES) // message_bytes, 2), _MAX_FAN_IN)
-    while senders > fan_in:
-        groups = messages.withColumn("group", F.floor(F.col("sender") / fan_in)).groupBy("group")
-        messages = groups.applyInArrow(_forward_total, MESSAGE_SCHEMA)
-        senders = math.ceil(senders / fan_in)
-    received = messages.toArrow()
-    return _total(received) if len(received) else Sums({})
-
-
-def _total(messages: pa.Table) -> Sums:
-    column = messages["sums"]
-    return reduce(Sums.__add__, unpack([column[int(place)] for place in np.argsort(to_numpy(messages["sender"]))]))
-
-
-def _forward_total(messages: pa.Table) -> pa.Table:
-    return pa.Table.from_batches([_total(messages).message(messages["group"][0].as_py())])
+def unpack(rows: pa.Table | pa.RecordBatch) -> Iterator[Shard]:
+    """The shards in some rows of :attr:`Shards.table`, one at a time."""
+    return (pickle.loads(content.as_buffer()) for content in rows["content"])
