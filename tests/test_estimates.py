@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import handmade
 from tests.support import rows, run_sql
+from tonemill.operators.vocabulary import estimated_sizes, frequent_stems
 from tonemill.plans import scoring, vocabulary
 from tonemill.plans.sql import statement
 
@@ -35,6 +37,16 @@ def test_frequent_stems(spark, folder):
     assert (found.n_tokens == exact.sum()).all() and (found.has_vector == found.index.isin(words)).all()
 
 
+def test_sketches_keep_their_bounds_on_more_stems_than_they_can_track(spark):
+    rare = F.translate(F.col("id").cast("string"), "0123456789", "bcdfghjkmn")
+    place = F.col("id") % 10_000
+    text = F.when(place < 3_300, "hot").when(place < 3_310, "warm").when(place < 3_314, "cool").otherwise(rare)
+    cleaned = spark.range(1_000_000, numPartitions=12).select(text.alias("cleaned"))
+    found = dict(rows(frequent_stems(cleaned).drop("n_tokens")))
+    assert found == pytest.approx({"hot": 330_000, "warm": 1_000}, abs=250)
+    assert estimated_sizes(cleaned, {"all": F.lit(True)}).first().distinct_stems == pytest.approx(668_603, rel=0.03)
+
+
 def test_estimates_of_an_empty_corpus(spark, tmp_path):
     empty = handmade.write_tables(tmp_path, {})
     zeros = [(scope, 0, 0, 0) for scope in ("all", "negative", "positive")]

@@ -62,3 +62,15 @@ def test_an_order_column_outranks_the_order_of_arrival(spark, tmp_path):
     table.upsert(pairs(spark, ("a", 9), ("b", 1)), 0, ["key"], "value")
     table.upsert(pairs(spark, ("a", 2), ("b", 3)), 1, ["key"], "value")
     assert rows(table.read()) == [("a", 9), ("b", 3)]
+
+
+def test_batch_jobs_and_streams_cannot_hide_each_others_rows(spark, tmp_path):
+    replaced, streamed = Table(spark, tmp_path / "replaced"), Table(spark, tmp_path / "streamed")
+    replaced.replace(pairs(spark, ("a", 1)))
+    for batch_no in (0, 0, 1):
+        streamed.append(pairs(spark, ("a", 1)), batch_no)
+    for table in (replaced, streamed):
+        with pytest.raises(ValueError, match="needs a new table"):
+            table.append(pairs(spark, ("b", 2)), 0)
+    with pytest.raises(ValueError, match="kept by a stream"):
+        streamed.replace(pairs(spark, ("b", 2)))

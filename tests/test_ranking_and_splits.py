@@ -59,10 +59,12 @@ def test_the_cut_is_found_when_it_takes_several_passes(spark, monkeypatch):
     assert {row.line_no for row in held_out.collect()} == set(plain.shuffled(range(1, 9_001))[:4_321])
 
 
-def test_batches_fill_every_slot_in_an_unrelated_order(spark, medium_tables):
-    batches = datasets.assign_batches(spark, medium_tables).toPandas()
+@pytest.mark.parametrize("tables", ["awkward_tables", "medium_tables"])
+def test_batches_fill_every_slot_in_an_unrelated_order(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    batches = datasets.assign_batches(spark, folder).toPandas()
     assert batches.slot.between(0, 127).all()
-    expected = dict(rows(datasets.shuffle_and_split(spark, medium_tables).select("line_no", "split")))
+    expected = dict(rows(datasets.shuffle_and_split(spark, folder).select("line_no", "split")))
     assert len(batches) == 3 * len(expected) and (batches.line_no.map(expected) == batches.split).all()
     for _, split in batches.assign(place=128 * batches.batch_no + batches.slot).groupby("split"):
         orders = split.pivot(index="line_no", columns="epoch", values="place")

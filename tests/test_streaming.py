@@ -12,7 +12,7 @@ from tonemill.plans import inputs, stored_models
 from tonemill.plans.sql import statement
 from tonemill.sources.outputs import Table
 from tonemill.streaming import ingestion, metrics, scoring, vocabulary
-from tonemill.streaming.sources import follow
+from tonemill.streaming.sources import backfill, follow
 
 
 @pytest.fixture
@@ -68,8 +68,15 @@ def test_ingestion(spark, awkward_tables, run_unsteadily, job, source, result, e
     assert_same_table(refused.toArrow(), run_sql(sql, awkward_tables))
 
 
-def test_vocabulary(spark, run_unsteadily):
+def test_vocabulary(run_unsteadily):
     run_unsteadily(vocabulary.maintain_vocabulary, "posts", "vocabulary", "vocabulary_with_first_lines")
+
+
+def test_a_backfill_runs_in_several_batches_with_its_state_on_disk(spark, awkward_tables, tmp_path):
+    query = vocabulary.maintain_vocabulary(backfill(spark, f"{awkward_tables}/posts.parquet", "posts"), str(tmp_path))
+    query.awaitTermination()
+    assert len(query.recentProgress) == 3
+    assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 

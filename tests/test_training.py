@@ -164,11 +164,11 @@ def test_a_stopped_run_goes_on_from_its_last_complete_save(spark, tmp_path, monk
                 corpus.train(TUNED, tmp_path / "stopped")
         # Damage the newest save on purpose, as if the stop had cut it off.
         (newest,) = tmp_path.glob("stopped/saves/*/epoch-000003-*.npz")
-        newest.write_bytes(newest.read_bytes()[:1024])
+        newest.write_bytes(newest.read_bytes()[:1000])
         with corpus_of(spark, POSTS[::-1]) as corpus:
             resumed = corpus.train(TUNED, tmp_path / "stopped")
             corpus.train(TUNED, tmp_path / "stopped")
-    assert epochs_run == [1, 2, 3, 4, 3, 4]
+    assert epochs_run == [1, 2, 3, 4, 3, 4] and resumed.restored_epochs == 2
     assert rows(resumed.history) == rows(unbroken.history)
     np.testing.assert_array_equal(all_values(resumed.classifier), all_values(unbroken.classifier))
 

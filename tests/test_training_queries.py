@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tests import handmade
 from tests.support import rows, run_sql
 from tonemill.plans import training
 from tonemill.plans.sql import statement
@@ -72,11 +73,25 @@ def test_the_whole_study(spark, data_dir):
     assert accuracy["mlp"] >= 0.68 and accuracy["cnn"] >= 0.69 and accuracy["cnn_finetune"] >= 0.69
 
 
-def test_an_experiment_on_awkward_rows_reports_every_epoch(spark, awkward_tables):
-    history = training.mlp_experiment(spark, awkward_tables).toPandas().set_index(["split", "epoch"]).sort_index()
-    every_epoch = [(split, epoch) for split in ("train", "val") for epoch in range(1, 51)]
-    assert history.index.tolist() == [("test", 50), *every_epoch]
-    assert history.loss["train", 50] < history.loss["train", 1]
+@pytest.mark.parametrize("query", [training.mlp_fit, training.cnn_fit])
+def test_fitting_awkward_rows_scores_each_usable_one_and_equal_texts_alike(spark, awkward_tables, query):
+    scores, sizes, tables = query(spark, awkward_tables).collect(), usable_rows(awkward_tables), handmade.awkward_rows()
+    sources = {"val": "posts", "test": "test_posts"}
+    texts = {(split, post[0]): post[-1] for split, table in sources.items() for post in tables[table]}
+    outcomes = {(texts[row.split, row.line_no], row.probability) for row in scores}
+    assert len(scores) == sizes["val"] + sizes["test"]
+    assert len(outcomes) == len(dict(outcomes)) and all(0 < probability < 1 for _, probability in outcomes)
+
+
+@pytest.mark.parametrize(
+    ("query", "epochs"),
+    [(training.mlp_experiment, 50), (training.cnn_experiment, 150), (training.cnn_finetune_experiment, 200)],
+)
+def test_an_experiment_on_awkward_rows_reports_every_epoch(spark, awkward_tables, query, epochs):
+    history = query(spark, awkward_tables).toPandas().set_index(["split", "epoch"]).sort_index()
+    every_epoch = [(split, epoch) for split in ("train", "val") for epoch in range(1, epochs + 1)]
+    assert history.index.tolist() == [("test", epochs), *every_epoch]
+    assert history.loss["train", epochs] < history.loss["train", 1]
     sql = f"""
         SELECT split, count(*) FROM ({statement("load_datasets")})
         WHERE label IN (0, 1) AND tweet IS NOT NULL GROUP BY ALL

@@ -2,6 +2,7 @@
 
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +38,8 @@ class Folder:
         stream = self._file_system.open(self._hadoop_path(self / name))
         try:
             return bytes(stream.readAllBytes())
+        except Py4JJavaError as failure:
+            raise OSError(f"Could not read {self / name}") from failure
         finally:
             stream.close()
 

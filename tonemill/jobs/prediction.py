@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.functions.metrics import prediction
-from tonemill.jobs.ingestion import accepted_posts, accepted_vectors
+from tonemill.jobs.ingestion import accepted_vectors, ingest_posts
 from tonemill.models.classifier import Classifier
 from tonemill.models.scoring import Scorer
 from tonemill.operators.features import vector_lookup
@@ -28,5 +28,5 @@ def predict_posts(
 ) -> DataFrame:
     """Write every post's probability and prediction as the table ``predictions``, and return that."""
     scorer = load_scorer(spark, model, vectors, output)
-    scores = scorer.score(with_cleaned(accepted_posts(spark, posts, output)), ["line_no", "file_name", "post_id"])
+    scores = scorer.score(with_cleaned(ingest_posts(spark, posts, output)), ["line_no", "file_name", "post_id"])
     return Table(spark, f"{output}/predictions").replace(scores.withColumn("prediction", prediction()))

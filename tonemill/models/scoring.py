@@ -4,9 +4,13 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tonemill.arrays import to_arrow, to_numpy
+from tonemill.cluster import ship_package
 from tonemill.models.classifier import Classifier
 from tonemill.models.networks import Network
 from tonemill.operators.features import mean_vectors, padded_entries
@@ -46,6 +50,21 @@ def score_with_all(cleaned: DataFrame, scorers: dict[str, Scorer], keep: Sequenc
     return cleaned
 
 
+def score_features(rows: DataFrame, perceptron: Classifier, features: str = "features") -> DataFrame:
+    """Add ``probability`` to rows whose pooled features have been prepared already. It is null where they are."""
+    ship_package(rows.sparkSession)
+    network, weights = perceptron.network, perceptron.weights.astype(np.float64)
+
+    @F.arrow_udf(DoubleType())
+    def probability(vectors: pa.Array) -> pa.Array:
+        scores, present = np.zeros(len(vectors)), vectors.drop_null()
+        inputs = to_numpy(present).reshape(len(present), network.dimension)
+        scores[to_numpy(vectors.is_valid())] = network.probabilities(weights, inputs)
+        return to_arrow(scores, vectors.is_null())
+
+    return rows.withColumn("probability", probability(features))
+
+
 def _score_pooled(network: Network, weights: np.ndarray, matches: Matches) -> np.ndarray:
     return network.probabilities(weights, mean_vectors(matches, network.dimension))
 

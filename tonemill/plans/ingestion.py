@@ -10,7 +10,7 @@ from tonemill.sources.outputs import Table
 
 def ingest_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed records of the post delivery, typed."""
-    return ingestion.ingest_posts(spark, inputs.delivered_posts(folder), fresh_folder(spark, "posts"))
+    return ingestion.ingest_posts(spark, inputs.delivered_posts(folder), fresh_folder(spark, "posts")).drop("held_out")
 
 
 def ingest_word_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Plain Parquet can only be replaced by deleting it first. Here every write goes to a new sub-folder and counts only
 once a small JSON file beside that folder says so. A stop leaves the table as it was, a repeated write is harmless,
-and nothing is ever deleted. A table has one writer at a time.
+and nothing is ever deleted. A table has one writer at a time: either a batch job or one stream.
 """
 
 import json
@@ -33,7 +33,7 @@ class Table:
 
     def last_number(self) -> int:
         """The number of the last completed version or batch; -1 for a table that has not been written."""
-        return max(map(_number, self._current_parts()), default=-1)
+        return max(map(_number, self._completed()), default=-1)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned DataFrame."""
@@ -41,6 +41,8 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return it as stored."""
+        if any(_BATCH in name for name in self._completed()):
+            raise ValueError(f"{self._folder.path} is kept by a stream, and cannot be replaced.")
         return self._read_parts([self._write(rows, self.last_number() + 1, _WHOLE, partition_by=partition_by)])
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
@@ -61,19 +63,25 @@ class Table:
     def _write(
         self, rows: DataFrame, number: int, kind: str, merge: dict | None = None, partition_by: Sequence[str] = ()
     ) -> str:
+        if kind == _BATCH and number == 0 and any(_WHOLE in name or _number(name) for name in self._completed()):
+            raise ValueError(f"A new stream needs a new table, but {self._folder.path} has been written before.")
         part = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*partition_by).parquet(self._folder / part)
         self._folder.create(f"{part}.json", json.dumps({"schema": rows.schema.jsonValue(), "merge": merge}).encode())
         return part
 
+    def _completed(self) -> list[str]:
+        """The sub-folders of all completed writes, newest first."""
+        names = filter(_COMPLETION_FILE.fullmatch, reversed(self._folder.names()))
+        return [name.removesuffix(".json") for name in names]
+
     def _current_parts(self) -> list[str]:
-        """The sub-folders that make up the table, newest first, with one attempt for each number."""
+        """Those that make up the table, with one attempt for each number."""
         parts = {}
-        for name in reversed(self._folder.names()):
-            if _COMPLETION_FILE.fullmatch(name):
-                parts.setdefault(_number(name), name.removesuffix(".json"))
-                if _WHOLE in name:
-                    break
+        for part in self._completed():
+            parts.setdefault(_number(part), part)
+            if _WHOLE in part:
+                break
         return list(parts.values())
 
     def _read_parts(self, parts: list[str]) -> DataFrame:

@@ -27,12 +27,16 @@ class Parsed:
     @property
     def accepted(self) -> DataFrame:
         """The typed rows of the good lines."""
-        return self.rows.where(F.col("reason").isNull()).select(*self.accepted_columns)
+        return self._where(F.col("reason").isNull(), self.accepted_columns)
 
     @property
     def refused(self) -> DataFrame:
         """The other lines, with their raw content and the reason."""
-        return self.rows.where(F.col("reason").isNotNull()).select(*self.refused_columns)
+        return self._where(F.col("reason").isNotNull(), self.refused_columns)
+
+    def _where(self, condition: Column, columns: tuple[str, ...]) -> DataFrame:
+        # Spark would push a filter below the parsing steps and repeat each of them in it. It leaves a generator alone.
+        return self.rows.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
 
     def materialized(self) -> "Parsed":
         """Parse now and keep the result, so that using both outcomes does not parse the input again."""

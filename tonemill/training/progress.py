@@ -2,6 +2,7 @@
 
 import io
 import json
+import logging
 import uuid
 import zipfile
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -15,6 +16,8 @@ from tonemill.training.embedding_state import BroadcastState, EmbeddingState, Ta
 
 _SAVES_KEPT = 2
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, eq=False)
 class Progress:
@@ -63,8 +66,8 @@ class Saves:
             if name.endswith(".npz") and (epoch := int(name.split("-")[1])) <= last_epoch:
                 try:
                     return self._load(name.removesuffix(".npz"), epoch, start.embedding)
-                except (zipfile.BadZipFile, EOFError):
-                    continue
+                except (zipfile.BadZipFile, EOFError, OSError, ValueError):
+                    _log.warning("Ignoring the unreadable save %s", self._folder / name)
         return start
 
     def save(self, progress: Progress) -> None:
