@@ -4,7 +4,6 @@ import hashlib
 import math
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from tonemill.functions.stemming import FIXED_STEMS, STEP_2_SUFFIXES, STEP_3_SUFFIXES, STEP_4_SUFFIXES
 
@@ -66,15 +65,15 @@ def stem(word: str) -> str:
     return word[:-1] if word.endswith("ll") and _measure(word) > 1 else word
 
 
-def convnet_logit(network, weights: np.ndarray, sequence: np.ndarray) -> float:
-    """The logit of one sequence of vectors, window by window."""
+def convnet_logits(network, weights: np.ndarray, sequences: np.ndarray) -> np.ndarray:
+    """The logits of sequences of vectors, filter by filter and window by window."""
     taps, bias, output, output_bias = network.tensors(weights)
-    filters = np.split(taps, np.cumsum(network.widths)[:-1])
-    values = [
-        max(0, (sliding_window_view(sequence, own.shape) * own).sum(axis=(1, 2, 3)).max() + own_bias)
-        for own, own_bias in zip(filters, bias)
-    ]
-    return float(output[0] @ values + output_bias[0])
+    values = np.zeros((len(sequences), len(network.widths)))
+    for place, own in enumerate(np.split(taps, np.cumsum(network.widths)[:-1])):
+        for start in range(sequences.shape[1] - len(own) + 1):
+            responses = (sequences[:, start : start + len(own)] * own).sum(axis=(1, 2)) + bias[place]
+            values[:, place] = np.maximum(values[:, place], responses)
+    return values @ output[0] + output_bias
 
 
 def numeric_gradient(function, values: np.ndarray) -> np.ndarray:

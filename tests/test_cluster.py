@@ -11,8 +11,9 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = Path(urlparse(shared_folder(spark)).path)
     assert folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("rdd-*"))
-    assert materialize(spark.range(5)).count() == 5
+    numbers = materialize(spark.range(5))
     assert len(set(folder.glob("rdd-*")) - before) == 1
+    assert numbers.count() == 5
     assert fresh_folder(spark, "a") != fresh_folder(spark, "a")
 
 

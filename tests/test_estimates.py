@@ -19,7 +19,7 @@ def folder(request):
 def test_vocabulary_sizes(spark, folder):
     sql = f"SELECT token, stem, polarity FROM ({statement('tokenize_posts')}) JOIN posts USING (line_no)"
     tokens = run_sql(sql, folder).to_pandas()
-    label = tokens.polarity // 4
+    label = tokens.polarity.where(tokens.polarity != 2) // 4
     scopes = {"all": tokens, "negative": tokens[label == 0], "positive": tokens[label == 1]}
     estimates = rows(vocabulary.approx_vocabulary_size(spark, folder))
     for (scope, n_tokens, *distinct), (name, exact) in zip(estimates, scopes.items(), strict=True):

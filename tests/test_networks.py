@@ -28,7 +28,7 @@ def test_initial_weights_fill_the_range_that_the_fan_in_allows():
 def test_convolution_equals_looking_at_every_window():
     network, vectors = ConvNet((1, 1, 2, 3, 6), 4), np.random.default_rng(0).normal(size=(7, 4))
     weights = network.initial_weights(0)
-    expected = [plain.convnet_logit(network, weights, vectors[sequence]) for sequence in SEQUENCES]
+    expected = plain.convnet_logits(network, weights, vectors[SEQUENCES])
     np.testing.assert_allclose(network.forward(weights, SEQUENCES, vectors, no_dropout).logits, expected)
 
 

@@ -73,7 +73,7 @@ def plain_loss(network, values: np.ndarray) -> float:
         means = np.array([known[post].mean(axis=0) for post in ids], np.float32)
         return plain.cross_entropy(network.forward(weights, means, None, no_dropout).logits, LABELS)
     padded = [(post + [len(WORDS) + 1] * LENGTH)[:LENGTH] for post in ids]
-    return plain.cross_entropy([plain.convnet_logit(network, weights, matrix[post]) for post in padded], LABELS)
+    return plain.cross_entropy(plain.convnet_logits(network, weights, matrix[padded]), LABELS)
 
 
 def plain_descent(network, steps: int, learning_rate: float, l2: float) -> list[np.ndarray]:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonemill.cluster import session_builder
 from tonemill.jobs import datasets, experiments, ingestion, prediction
 from tonemill.models.networks import ACTIVATIONS
 from tonemill.operators.features import SEQUENCE_LENGTH
@@ -176,12 +177,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tonemill").setLevel(logging.INFO)
-    spark = (
-        SparkSession.builder.appName("tonemill")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
-    result = options.run(spark, options)
+    result = options.run(session_builder().getOrCreate(), options)
     if result is not None:
         result.show(30, truncate=40)

@@ -35,6 +35,19 @@ _setup_lock = threading.RLock()
 _contexts_with_package = weakref.WeakSet()
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder with settings that suit this library's many short jobs. Any other session works too."""
+    return SparkSession.builder.appName("tonemill").config(
+        map={
+            "spark.ui.enabled": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+        }
+    )
+
+
 def limit(spark: SparkSession, name: str) -> int:
     """One of the library's size limits, as set on the session or by default."""
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))

@@ -62,12 +62,13 @@ def sequences(
     ``vocabulary`` is a stored or materialized table of V rows of ``word`` and ``token_id``. Other stems get the id V,
     and padding is V+1.
     """
-    size = vocabulary.count()
+    ids = WordLookup(vocabulary, "token_id", stem)
+    special_ids = [ids.size, ids.size + 1]
 
     def encode(matches: Matches) -> np.ndarray:
-        return np.append(matches.values.astype(np.int64), [size, size + 1])[padded_entries(matches, length)]
+        return np.append(matches.values.astype(np.int64), special_ids)[padded_entries(matches, length)]
 
-    return WordLookup(vocabulary, "token_id", stem).apply(cleaned, encode, "token_ids", ArrayType(LongType()), keep)
+    return ids.apply(cleaned, encode, "token_ids", ArrayType(LongType()), keep)
 
 
 def padded_entries(matches: Matches, length: int) -> np.ndarray:

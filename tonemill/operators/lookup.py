@@ -58,6 +58,10 @@ class WordLookup:
         table: it is read several times, so it should be stored or materialized.
         value: the column to look up: numbers, or arrays of one length.
         stem: whether tokens are stemmed first. The table's words never are.
+
+    Attributes:
+        size: the number of words.
+        width: the length of the arrays, if there are any.
     """
 
     def __init__(self, table: DataFrame, value: str, stem: bool = True):
@@ -66,7 +70,7 @@ class WordLookup:
         self._table = table.select("word", F.col(value).alias("value"))
         is_array = isinstance(table.schema[value].dataType, ArrayType)
         width = F.max(F.array_size("value")) if is_array else F.lit(None)
-        self._bytes, self.width = self._table.agg(F.sum(_row_bytes(self._table)), width).first()
+        self.size, self.width, self._bytes = self._table.agg(F.count("*"), width, _bytes_of(self._table)).first()
 
     def apply(self, posts: DataFrame, kernel: Kernel, name: str, data_type: DataType, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` and a column ``name`` with the kernel's value for each post.
@@ -77,10 +81,11 @@ class WordLookup:
         posts = posts.select(*dict.fromkeys([*keep, "cleaned"]))
         schema = StructType([posts.schema[column] for column in keep]).add(name, data_type)
         task = _Task(kernel, name, tuple(keep), self._stem)
-        if (self._bytes or 0) <= limit(self._spark, BROADCAST_BYTES):
+        if self._bytes <= limit(self._spark, BROADCAST_BYTES):
             return task.in_place(posts, self._whole_table, schema)
 
         blocks, requests = self._blocks_and_requests(posts)
+        # Demand is counted in logarithmic levels, so that only a short histogram of it has to be collected.
         demand = requests.groupBy("word").agg(F.floor(4 * F.log2(F.count("*"))).alias("demand"))
         used = materialize(self._table.join(demand, "word"))
         highest_left_out = self._highest_demand_beyond_limit(used)
@@ -112,7 +117,7 @@ class WordLookup:
     def _highest_demand_beyond_limit(self, used: DataFrame) -> int | None:
         """Fill the broadcast with the most wanted words, and return the first level of demand that does not fit."""
         room = limit(self._spark, BROADCAST_BYTES)
-        for demand, size in sorted(used.groupBy("demand").agg(F.sum(_row_bytes(self._table))).collect(), reverse=True):
+        for demand, size in sorted(used.groupBy("demand").agg(_bytes_of(self._table)).collect(), reverse=True):
             room -= size
             if room < 0:
                 return demand
@@ -175,19 +180,19 @@ def join_entries(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequenc
     ``spread_by``, and each entry is copied only to the salts under which its key occurs.
     """
     spark = rows.sparkSession
-    if (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= limit(spark, BROADCAST_BYTES):
+    if table.agg(_bytes_of(table)).first()[0] <= limit(spark, BROADCAST_BYTES):
         return rows.join(F.broadcast(table), key, "left")
     salted = materialize(rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_tasks(spark)))))
     copies = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(copies.hint("shuffle_merge"), [key, "_salt"], "left").drop("_salt")
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    """An upper estimate of the memory that a row of strings, numbers and arrays of numbers takes when broadcast."""
+def _bytes_of(table: DataFrame) -> Column:
+    """An aggregate of the memory that rows of strings, numbers and arrays of numbers take when broadcast."""
     size = F.lit(_ENTRY_OVERHEAD_BYTES)
     for field in table.schema:
         if isinstance(field.dataType, ArrayType):
             size += F.array_size(field.name) * (4 if field.dataType.elementType == FloatType() else 8)
         elif field.dataType.typeName() == "string":
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return size
+    return F.coalesce(F.sum(size), F.lit(0))

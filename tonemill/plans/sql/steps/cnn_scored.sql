@@ -26,7 +26,7 @@ filter_values AS (
     GROUP BY ALL
 ),
 outputs AS (
-    SELECT line_no, 1 / (1 + exp(-any_value(bias) - sum(weights[unit_no + 1] * value))) AS probability
+    SELECT line_no, 1 / (1 + exp(-round(any_value(bias) + sum(weights[unit_no + 1] * value), 10))) AS probability
     FROM filter_values JOIN (SELECT layer_no, bias, weights FROM units) ON layer_no = 2
     GROUP BY ALL
 )

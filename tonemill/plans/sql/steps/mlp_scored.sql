@@ -14,7 +14,7 @@ layer_2 AS (
     GROUP BY line_no
 ),
 layer_3 AS (
-    SELECT line_no, 1 / (1 + exp(-bias - list_dot_product(weights, outputs))) AS probability
+    SELECT line_no, 1 / (1 + exp(-round(bias + list_dot_product(weights, outputs), 10))) AS probability
     FROM layer_2 JOIN units ON layer_no = 3
 )
 SELECT inputs.* EXCLUDE (features), 'mlp' AS model_name, probability, (probability > 0.5)::INTEGER AS prediction

@@ -1,8 +1,6 @@
 SELECT
     label,
-    row_number() OVER (
-        PARTITION BY label ORDER BY round(abs(label - probability), 12) DESC, line_no
-    )::INTEGER AS rank_no,
+    row_number() OVER (PARTITION BY label ORDER BY (2 * label - 1) * probability, line_no)::INTEGER AS rank_no,
     line_no,
     probability,
     tweet

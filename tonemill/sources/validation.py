@@ -34,6 +34,11 @@ class Parsed:
         """The other lines, with their raw content and the reason."""
         return self._where(F.col("reason").isNotNull(), self.refused_columns)
 
+    def all_or_fail(self) -> DataFrame:
+        """The typed rows of all lines. Reading them fails at the first line that is refused."""
+        failure = F.raise_error(F.format_string("Line %d is broken: %s", "line_no", "reason"))
+        return self._where(F.when(F.col("reason").isNull(), True).otherwise(failure), self.accepted_columns)
+
     def _where(self, condition: Column, columns: tuple[str, ...]) -> DataFrame:
         # Spark would push a filter below the parsing steps and repeat each of them in it. It leaves a generator alone.
         return self.rows.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
