@@ -97,6 +97,7 @@ class ScratchTable:
         self.rows = spark.read.schema(rows.schema).parquet(self._parent / self._name)
 
     def remove(self) -> None:
+        """Delete the files. ``rows`` cannot be read after that."""
         self._parent.remove(self._name)
 
 

@@ -5,6 +5,9 @@ from urllib.parse import unquote
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Bytes cross into the JVM as text, several times their size, so they go in pieces.
+_PIECE_BYTES = 1024 * 1024
+
 
 class Folder:
     """A folder addressed by a path or URI. It need not exist until something is written to it."""
@@ -35,9 +38,10 @@ class Folder:
         return self._file_system.getContentSummary(self._hadoop_path(self.path)).getLength()
 
     def read(self, name: str) -> bytes:
+        """The content of one file."""
         stream = self._file_system.open(self._hadoop_path(self / name))
         try:
-            return bytes(stream.readAllBytes())
+            return b"".join(iter(lambda: stream.readNBytes(_PIECE_BYTES), b""))
         except Py4JJavaError as failure:
             raise OSError(f"Could not read {self / name}") from failure
         finally:
@@ -48,7 +52,8 @@ class Folder:
         partial = self._hadoop_path(self / f"{name}.partial")
         stream = self._file_system.create(partial, False)
         try:
-            stream.write(content)
+            for start in range(0, len(content), _PIECE_BYTES):
+                stream.write(content[start : start + _PIECE_BYTES])
         finally:
             stream.close()
         if not self._file_system.rename(partial, self._hadoop_path(self / name)):

@@ -35,6 +35,7 @@ Dropout = Callable[[tuple[int, ...]], np.ndarray | int]
 
 
 def no_dropout(shape: tuple[int, ...]) -> int:
+    """Keep every value, as in scoring."""
     return 1
 
 
@@ -95,6 +96,7 @@ class Network(ABC):
 
 
 def flatten(tensors: Sequence[np.ndarray]) -> np.ndarray:
+    """Join tensors into one flat vector."""
     return np.concatenate([np.ravel(tensor) for tensor in tensors])
 
 

@@ -48,6 +48,7 @@ class Embedding:
 
     @property
     def dimension(self) -> int:
+        """The length of a vector."""
         return self.special.shape[1]
 
     @cached_property

@@ -10,7 +10,8 @@ from pyspark.sql.types import ArrayType, FloatType, LongType
 
 from tonemill.cluster import materialize
 from tonemill.operators.embedding import Embedding
-from tonemill.operators.lookup import Matches, WordLookup, join_entries
+from tonemill.operators.joins import join_entries
+from tonemill.operators.lookup import Matches, WordLookup
 from tonemill.operators.text import token_rows
 from tonemill.operators.vectors import DIMENSION
 
@@ -50,7 +51,7 @@ def mean_vectors(matches: Matches, dimension: int) -> np.ndarray:
 def token_vectors(cleaned: DataFrame, vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """Every token of texts that are not null with the ``vector`` of its stem, or zeros, for pooling of another kind."""
     table = materialize(vectors.select(F.col("word").alias("stem"), "vector"))
-    joined = join_entries(token_rows(cleaned), table, "stem", ["line_no", "position"])
+    joined = join_entries(token_rows(cleaned), table, ["stem"], ["line_no", "position"])
     return joined.withColumn("vector", F.coalesce("vector", F.array_repeat(F.lit(0).cast("float"), dimension)))
 
 
@@ -83,5 +84,5 @@ def padded_entries(matches: Matches, length: int) -> np.ndarray:
 def embedded(encoded: DataFrame, embedding: Embedding, key: str = "line_no") -> DataFrame:
     """``key``, ``position``, ``token_id`` and ``vector`` for every position of every sequence in ``token_ids``."""
     positions = encoded.select(key, F.posexplode("token_ids").alias("position", "token_id"))
-    joined = join_entries(positions, embedding.matrix.select("token_id", "vector"), "token_id", [key, "position"])
+    joined = join_entries(positions, embedding.matrix.select("token_id", "vector"), ["token_id"], [key, "position"])
     return joined.select(key, "position", "token_id", "vector")

@@ -19,18 +19,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, FloatType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tonemill.arrays import to_arrow, to_numpy
-from tonemill.cluster import BLOCK_TOKENS, BROADCAST_BYTES, limit, materialize, ship_package, shuffle_tasks
+from tonemill.cluster import BLOCK_TOKENS, BROADCAST_BYTES, limit, materialize, ship_package
 from tonemill.functions.normalization import token_count, tokens
 from tonemill.functions.stemming import stem_tokens
+from tonemill.operators.joins import broadcast_size
 from tonemill.operators.text import distinct_tokens, each, with_stems
 
-_ENTRY_OVERHEAD_BYTES = 128
 _BATCH_ROWS = 10_000
 
 
@@ -70,7 +70,8 @@ class WordLookup:
         self._table = table.select("word", F.col(value).alias("value"))
         is_array = isinstance(table.schema[value].dataType, ArrayType)
         width = F.max(F.array_size("value")) if is_array else F.lit(None)
-        self.size, self.width, self._bytes = self._table.agg(F.count("*"), width, _bytes_of(self._table)).first()
+        measures = self._table.agg(F.count("*"), width, broadcast_size(self._table))
+        self.size, self.width, self._bytes = measures.first()
 
     def apply(self, posts: DataFrame, kernel: Kernel, name: str, data_type: DataType, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` and a column ``name`` with the kernel's value for each post.
@@ -117,7 +118,8 @@ class WordLookup:
     def _highest_demand_beyond_limit(self, used: DataFrame) -> int | None:
         """Fill the broadcast with the most wanted words, and return the first level of demand that does not fit."""
         room = limit(self._spark, BROADCAST_BYTES)
-        for demand, size in sorted(used.groupBy("demand").agg(_bytes_of(self._table)).collect(), reverse=True):
+        sizes = used.groupBy("demand").agg(broadcast_size(self._table))
+        for demand, size in sorted(sizes.collect(), reverse=True):
             room -= size
             if room < 0:
                 return demand
@@ -171,28 +173,3 @@ class _Task:
                 found += len(hits)
         entry_of[entry_of < 0] = found
         return Matches(starts, entry_of[codes], np.concatenate(values or [np.empty(0)]))
-
-
-def join_entries(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-    """Left-join a table with distinct keys to rows in which a few keys are very common.
-
-    A table that is measured to fit the limit is broadcast. Otherwise the rows are salted by the columns
-    ``spread_by``, and each entry is copied only to the salts under which its key occurs.
-    """
-    spark = rows.sparkSession
-    if table.agg(_bytes_of(table)).first()[0] <= limit(spark, BROADCAST_BYTES):
-        return rows.join(F.broadcast(table), key, "left")
-    salted = materialize(rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_tasks(spark)))))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies.hint("shuffle_merge"), [key, "_salt"], "left").drop("_salt")
-
-
-def _bytes_of(table: DataFrame) -> Column:
-    """An aggregate of the memory that rows of strings, numbers and arrays of numbers take when broadcast."""
-    size = F.lit(_ENTRY_OVERHEAD_BYTES)
-    for field in table.schema:
-        if isinstance(field.dataType, ArrayType):
-            size += F.array_size(field.name) * (4 if field.dataType.elementType == FloatType() else 8)
-        elif field.dataType.typeName() == "string":
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return F.coalesce(F.sum(size), F.lit(0))

@@ -12,8 +12,9 @@ DIMENSION = 200
 
 def is_finite(vector: str) -> Column:
     """Whether a vector has elements and none of them is null, NaN or infinite."""
+    infinity = F.lit(math.inf).cast("float")
     # NaN sorts above infinity, and array_contains gives null when it meets a null element.
-    return F.coalesce((F.array_max(vector) < math.inf) & ~F.array_contains(vector, -math.inf), F.lit(False))
+    return F.coalesce((F.array_max(vector) < infinity) & ~F.array_contains(vector, -infinity), F.lit(False))
 
 
 def valid_vectors(rows: DataFrame, dimension: int = DIMENSION) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.cluster import materialize
+from tonemill.operators.joins import join_entries
 from tonemill.operators.ranking import with_running_total
 
 
@@ -25,9 +26,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     split = ["file_name", "split_start"]
     sizes = lines.groupBy(split).agg(F.count("*").alias("size"), F.min("scan_no").alias("first_scan_no"))
-    offsets = with_running_total(sizes, split, "size", "lines_before")
-    line_no = F.col("lines_before") + F.col("scan_no") - F.col("first_scan_no")
-    return lines.join(offsets, split).select(line_no.alias("line_no"), "file_name", "line_bytes")
+    starts = with_running_total(sizes, split, "size", "lines_before")
+    offsets = materialize(starts.select(*split, (F.col("lines_before") - F.col("first_scan_no")).alias("offset")))
+    line_no = (F.col("scan_no") + F.col("offset")).alias("line_no")
+    return join_entries(lines, offsets, split, ["scan_no"]).select(line_no, "file_name", "line_bytes")
 
 
 def is_table(path: str) -> bool:

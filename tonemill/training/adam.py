@@ -19,11 +19,14 @@ _ROWS_IN_CACHE = 128
 
 
 def initial_state(values: np.ndarray) -> np.ndarray:
+    """The state before the first update."""
     return np.stack([values, np.zeros_like(values), np.zeros_like(values), values])
 
 
 @dataclass(frozen=True)
 class Adam:
+    """The optimizer's settings. Its methods change a state that the caller owns."""
+
     learning_rate: float = 1e-3
     l2: float = 1e-4
 

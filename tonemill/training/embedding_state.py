@@ -43,14 +43,17 @@ class Sweep:
         update: gives the next state of embedding rows from their state and their added sums, which are zeros for a row
             that no shard uses. Without it the embedding stays as it is.
         row_width: the length of a row of sums.
+        slots: how many slots of the state ``work`` needs, so that no more are sent. The first holds the vectors.
     """
 
     work: Callable[[Shard, np.ndarray], Sums]
     totals_bytes: int
     update: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
     row_width: int = 0
+    slots: int = 1
 
     def next_state(self, token_ids: np.ndarray, state: np.ndarray, sums: Sums) -> np.ndarray:
+        """Apply ``update`` to the state of the ascending ``token_ids``."""
         return self.update(state, sums.rows_for(token_ids, self.row_width, state.dtype))
 
 
@@ -99,11 +102,13 @@ class BroadcastState(EmbeddingState):
     def __init__(self, spark: SparkSession, state: np.ndarray):
         self.state = state
         self._spark = spark
-        self._shared: Broadcast | None = None
+        self._shared: dict[int, Broadcast] = {}
 
     def run(self, shards, sweep):
-        self._shared = state = self._shared or self._spark.sparkContext.broadcast(self.state)
-        work = self._spark.sparkContext.broadcast(sweep.work)
+        context = self._spark.sparkContext
+        if sweep.slots not in self._shared:
+            self._shared[sweep.slots] = context.broadcast(self.state[: sweep.slots])
+        state, work = self._shared[sweep.slots], context.broadcast(sweep.work)
 
         def work_on_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = (shard for batch in batches for shard in unpack(batch))
@@ -129,9 +134,8 @@ class BroadcastState(EmbeddingState):
         return self._spark.createDataFrame(pa.table({"token_id": np.arange(len(vectors)), "vector": to_arrow(vectors)}))
 
     def release(self):
-        if self._shared is not None:
-            self._shared.destroy()
-            self._shared = None
+        while self._shared:
+            self._shared.popitem()[1].destroy()
 
 
 class TableState(EmbeddingState):
@@ -148,7 +152,8 @@ class TableState(EmbeddingState):
     def run(self, shards, sweep):
         # A shard asks for a row once, however often it uses it, so even padding is no hot key in this join.
         wanted = shards.table.select(F.col("shard").alias("wanted_by"), F.explode("token_ids").alias("token_id"))
-        supplied = shards.table.groupBy("shard").cogroup(wanted.join(self.table, "token_id").groupBy("wanted_by"))
+        needed = self.table.withColumn("state", F.slice("state", 1, sweep.slots * self.dimension))
+        supplied = shards.table.groupBy("shard").cogroup(wanted.join(needed, "token_id").groupBy("wanted_by"))
         messages = supplied.applyInArrow(partial(_work_on_shard, sweep, self.dimension, _IDS_PER_PART), MESSAGE_SCHEMA)
         messages = condensed(messages, shards.count, max(sweep.totals_bytes, 8 * _IDS_PER_PART * sweep.row_width))
         if sweep.update is None:

@@ -21,7 +21,7 @@ from tonemill.functions.metrics import METRICS
 from tonemill.models.classifier import Classifier
 from tonemill.models.networks import Dropout, Network, no_dropout, sigmoid
 from tonemill.operators.splits import BATCH_SIZE, SEED
-from tonemill.training.adam import EARLIER, SQUARE, VALUES, Adam, initial_state
+from tonemill.training.adam import EARLIER, SLOTS, SQUARE, VALUES, Adam, initial_state
 from tonemill.training.embedding_state import Sweep, start_state
 from tonemill.training.progress import Progress, Saves
 from tonemill.training.shards import Shard, Shards
@@ -114,7 +114,7 @@ def _run_epoch(network: Network, shards: Shards, settings: Settings, progress: P
     epoch = _Epoch.after(progress, network, shards, settings)
     sweep = Sweep(epoch.train if shards.train_rows else epoch.validate, progress.state.nbytes)
     if settings.tune_embedding and shards.train_rows:
-        sweep = replace(sweep, update=epoch.merge_rows, row_width=EARLIER * network.dimension + 1)
+        sweep = replace(sweep, update=epoch.merge_rows, row_width=EARLIER * network.dimension + 1, slots=SLOTS)
     totals, embedding = progress.embedding.run(shards, sweep)
 
     state, metrics = progress.state, [None] * len(METRICS)

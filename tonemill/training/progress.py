@@ -3,6 +3,7 @@
 import io
 import json
 import logging
+import re
 import uuid
 import zipfile
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -14,6 +15,7 @@ from pyspark.sql import SparkSession
 from tonemill.files import Folder
 from tonemill.training.embedding_state import BroadcastState, EmbeddingState, TableState
 
+_SAVE_FILE = re.compile(r"(?P<name>epoch-(?P<epoch>\d+)-\w+)\.npz")
 _SAVES_KEPT = 2
 
 _log = logging.getLogger(__name__)
@@ -63,9 +65,10 @@ class Saves:
     def latest(self, start: Progress, last_epoch: int) -> Progress:
         """The newest readable save that is not beyond ``last_epoch``, or else ``start``."""
         for name in reversed(self._folder.names()):
-            if name.endswith(".npz") and (epoch := int(name.split("-")[1])) <= last_epoch:
+            save = _SAVE_FILE.fullmatch(name)
+            if save and int(save["epoch"]) <= last_epoch:
                 try:
-                    return self._load(name.removesuffix(".npz"), epoch, start.embedding)
+                    return self._load(save["name"], int(save["epoch"]), start.embedding)
                 except (zipfile.BadZipFile, EOFError, OSError, ValueError):
                     _log.warning("Ignoring the unreadable save %s", self._folder / name)
         return start
