@@ -1,13 +1,22 @@
-"""The training queries on the generated tables, judged by their held-out results."""
+"""The training queries on generated and handmade tables, judged by their held-out results."""
+
+from functools import partial
 
 import numpy as np
 import pytest
 
 from tests import handmade
 from tests.support import rows, run_sql
+from tonemill.cluster import concurrently
 from tonemill.plans import training
 from tonemill.plans.sql import statement
 
+EXPERIMENTS = [
+    (training.mlp_experiment, "mlp", 50),
+    (training.cnn_experiment, "cnn", 150),
+    (training.cnn_finetune_experiment, "cnn_finetune", 200),
+]
+
 
 def usable_rows(folder: str) -> dict[str, int]:
     sql = f"""
@@ -60,19 +69,6 @@ def test_continued_training_starts_at_the_stored_model_and_improves_it(spark, aw
     assert set(steps[0][3:]) == {0} and min(steps[-1][3:]) > 0
 
 
-def test_the_whole_study(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
-    results = training.compare_models(spark, folder).toPandas()
-    matrix_rows = run_sql(f"SELECT max(list_max(token_ids)) + 1 FROM ({statement('prepare_sequence_dataset')})", folder)
-    parameters = {"mlp": 29_889, "cnn": 33_681, "cnn_finetune": 33_681 + 200 * matrix_rows[0][0].as_py()}
-    assert len(results) == 30 and (results.model.map(parameters) == results.parameters).all()
-    for (_, metric), rivals in results.groupby(["split", "metric"]):
-        best = rivals.value.min() if metric == "loss" else rivals.value.max()
-        assert (rivals.is_best == (rivals.value == best)).all() and rivals.n.nunique() == 1
-    accuracy = results.query("split == 'val' and metric == 'accuracy'").set_index("model").value
-    assert accuracy["mlp"] >= 0.68 and accuracy["cnn"] >= 0.69 and accuracy["cnn_finetune"] >= 0.69
-
-
 @pytest.mark.parametrize("query", [training.mlp_fit, training.cnn_fit])
 def test_fitting_awkward_rows_scores_each_usable_one_and_equal_texts_alike(spark, awkward_tables, query):
     scores, sizes, tables = query(spark, awkward_tables).collect(), usable_rows(awkward_tables), handmade.awkward_rows()
@@ -83,17 +79,47 @@ def test_fitting_awkward_rows_scores_each_usable_one_and_equal_texts_alike(spark
     assert len(outcomes) == len(dict(outcomes)) and all(0 < probability < 1 for _, probability in outcomes)
 
 
-@pytest.mark.parametrize(
-    ("query", "epochs"),
-    [(training.mlp_experiment, 50), (training.cnn_experiment, 150), (training.cnn_finetune_experiment, 200)],
-)
-def test_an_experiment_on_awkward_rows_reports_every_epoch(spark, awkward_tables, query, epochs):
-    history = query(spark, awkward_tables).toPandas().set_index(["split", "epoch"]).sort_index()
+@pytest.fixture(scope="module")
+def delivery(tmp_path_factory) -> str:
+    """The awkward tables, with more delivered records whose labels can be learned."""
+    tables = handmade.awkward_rows()
+    for n in range(600):
+        text = " ".join([["bad", "good"][n % 2], ["day", "run", "rain"][n % 3], *["sky"] * (n % 7 == 0)])
+        record = f"{4 * (n % 2)},{n},,none,ann,{text}".encode()
+        tables["post_lines"].append((1000 + n, "train.csv" if n % 5 else "test.csv", record))
+    return handmade.write_tables(tmp_path_factory.mktemp("delivery"), tables)
+
+
+@pytest.fixture(scope="module")
+def experiments(spark, delivery) -> dict:
+    """The results of the study and of each of its experiments alone, by query."""
+    queries = [training.compare_models, *(query for query, _, _ in EXPERIMENTS)]
+    results = concurrently(spark, *(partial(query, spark, delivery) for query in queries))
+    return {query: result.toPandas() for query, result in zip(queries, results)}
+
+
+@pytest.mark.parametrize(("query", "model", "epochs"), EXPERIMENTS)
+def test_an_experiment_learns_and_reports_every_epoch(delivery, experiments, query, model, epochs):
+    history = experiments[query].set_index(["split", "epoch"]).sort_index()
     every_epoch = [(split, epoch) for split in ("train", "val") for epoch in range(1, epochs + 1)]
     assert history.index.tolist() == [("test", epochs), *every_epoch]
     assert history.loss["train", epochs] < history.loss["train", 1]
+    assert history.accuracy["val", epochs] > 0.9 and history.accuracy["test", epochs] > 0.9
     sql = f"""
         SELECT split, count(*) FROM ({statement("load_datasets")})
         WHERE label IN (0, 1) AND tweet IS NOT NULL GROUP BY ALL
     """
-    assert history.n.groupby("split").max().to_dict() == dict(zip(*run_sql(sql, awkward_tables).to_pydict().values()))
+    assert history.n.groupby("split").max().to_dict() == dict(zip(*run_sql(sql, delivery).to_pydict().values()))
+    in_study = experiments[training.compare_models].query("model == @model")
+    alone = [history[row.metric][row.split, epochs] for row in in_study.itertuples()]
+    assert in_study.value.tolist() == pytest.approx(alone)
+
+
+def test_the_study_counts_parameters_and_marks_the_best(delivery, experiments):
+    results = experiments[training.compare_models]
+    sql = f"SELECT max(list_max(token_ids)) + 1 FROM ({statement('prepare_sequence_dataset')})"
+    parameters = {"mlp": 29_889, "cnn": 33_681, "cnn_finetune": 33_681 + 200 * run_sql(sql, delivery)[0][0].as_py()}
+    assert len(results) == 30 and (results.model.map(parameters) == results.parameters).all()
+    for (_, metric), rivals in results.groupby(["split", "metric"]):
+        best = rivals.value.min() if metric == "loss" else rivals.value.max()
+        assert (rivals.is_best == (rivals.value == best)).all() and rivals.n.nunique() == 1
