@@ -20,7 +20,10 @@ _SALTS = 512
 
 
 def with_position(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
-    """Add each row's place, from 0, in the order of columns that together are unique. The rows move only once."""
+    """Add each row's place, from 0, in the order of columns that together are unique.
+
+    ``rows`` is read twice, first for a sample, but moved only once.
+    """
     # The generated id holds the partition in its upper bits and the row's place in it in the lower 33.
     place_in_range = F.monotonically_increasing_id() % 2**33
     ranged = _fixed(rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumn(name, place_in_range))

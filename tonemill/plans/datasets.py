@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.cluster import fresh_folder
+from tonemill.cluster import fresh_folder, materialize
 from tonemill.functions.labels import is_usable
 from tonemill.jobs import datasets
 from tonemill.operators import splits
@@ -39,7 +39,8 @@ def sample_train_val(spark: SparkSession, folder: str) -> DataFrame:
     """A random sample of exactly 8,000 validation and 25,000 training posts: the start of the seeded shuffle."""
     plan = splits.SplitPlan(val_rows=splits.SAMPLE_VAL_ROWS, train_rows=splits.SAMPLE_TRAIN_ROWS)
     sample = splits.with_split(_labelled(spark, folder), plan).withColumn("key", splits.shuffle_key())
-    return with_position(sample, ["key"], "position").select("line_no", "position", "split", "label", "tweet")
+    numbered = with_position(materialize(sample.hint("rebalance")), ["key"], "position")
+    return numbered.select("line_no", "position", "split", "label", "tweet")
 
 
 def assign_batches(spark: SparkSession, folder: str) -> DataFrame:

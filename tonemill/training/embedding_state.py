@@ -118,7 +118,7 @@ class BroadcastState(EmbeddingState):
 
         token_ids = np.arange(self.state.shape[1])
         message_bytes = sweep.totals_bytes + len(token_ids) * sweep.row_width * self.state.itemsize
-        messages = shards.table.mapInArrow(work_on_shards, MESSAGE_SCHEMA)
+        messages = shards.contents.mapInArrow(work_on_shards, MESSAGE_SCHEMA)
         sums = total_of(condensed(messages, shards.tasks, message_bytes).toArrow())
         work.destroy()
         if sweep.update is None:

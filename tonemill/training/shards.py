@@ -4,6 +4,7 @@ import math
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -75,6 +76,11 @@ class Shards:
         train_rows, fingerprint = table.agg(F.sum("train_rows"), F.bit_xor(F.xxhash64("content"))).first()
         return cls(table, count, tasks, train_rows or 0, fingerprint or 0)
 
+    @cached_property
+    def contents(self) -> DataFrame:
+        """Only the column that :func:`unpack` reads."""
+        return self.table.select("content")
+
     def __enter__(self) -> "Shards":
         return self
 

@@ -11,11 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonemill.arrays import to_numpy
 from tonemill.cluster import BROADCAST_BYTES, limit
 
-MESSAGE_SCHEMA = "part bigint, sender bigint, sums binary"
+MESSAGE_SCHEMA = StructType().add("part", "long").add("sender", "long").add("sums", "binary")
 TOTALS_PART = -1
 
 _MAX_FAN_IN = 64
