@@ -42,8 +42,8 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores by ``line_no``, ahead of costly work on each row.
+def spread(scan: DataFrame, key: str = "line_no") -> DataFrame:
+    """Deal a small scan out to all cores by ``key``, ahead of costly work on each row.
 
     A file is split only between row groups, so a few small files would leave most cores idle. An input that is large
     enough to occupy every core is not shuffled.
@@ -53,4 +53,4 @@ def spread(scan: DataFrame) -> DataFrame:
     files = scan.inputFiles()
     if len(files) >= cores or sum(Folder.at_uri(spark, file).size() for file in files) >= cores * _ROW_GROUP_BYTES:
         return scan
-    return scan.repartition(cores, "line_no")
+    return scan.repartition(cores, key)
