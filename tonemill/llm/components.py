@@ -48,4 +48,5 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    return rows.join(names.toDF(column, "new"), column, "left").withColumn(column, F.coalesce("new", column)).drop("new")
+    joined = rows.join(names.toDF(column, "new"), column, "left")
+    return joined.withColumn(column, F.coalesce("new", column)).select(rows.columns)

@@ -179,14 +179,10 @@ class _Shingled(NamedTuple):
             if has_text:
                 row_with_text[wording] = row
         words = Words.of(pc.ascii_lower(block["text"].take([row_with_text[wording] for wording in copies])))
-        shingles = hashes = words.hashes()
-        words_left = np.cumsum(words.counts)[words.owners] - np.arange(len(hashes))
-        for step in range(1, width):
-            shingles = np.where(words_left > step, extended(shingles, np.roll(hashes, -step)), shingles)
-        whole = words_left >= np.minimum(words.counts, width)[words.owners]
-        keys, places = np.unique(shingles[whole], return_inverse=True)
-        pairs = np.sort(words.owners[whole] * len(keys) + places)
-        return cls(list(copies), list(copies.values()), keys, *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(keys)))
+        shingles, owners = words.shingles(width)
+        keys, places = np.unique(shingles, return_inverse=True)
+        pairs = tasks.distinct(owners << 32 | places)
+        return cls(list(copies), list(copies.values()), keys, pairs >> 32, pairs & (2**32 - 1))
 
 
 def _send_shingles(width: int, buckets: int, block: pa.Table) -> tasks.Columns:

@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from tonemill.llm.tasks import distinct
+
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts of all suffixes, sorted by their first ``depth`` tokens, and the rank of each suffix by these.
@@ -31,9 +33,8 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
     order, ranks = suffix_array(tokens, length)
     intervals = ranks[order]
     repeated = np.bincount(intervals)[intervals] > 1
-    pairs = np.sort(intervals[repeated] << 32 | pages[order[repeated]])
-    distinct = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] >> 32, minlength=len(tokens))
-    starting_here = np.maximum(distinct, 1)[ranks]
+    pairs = distinct(intervals[repeated] << 32 | pages[order[repeated]])
+    starting_here = np.maximum(np.bincount(pairs >> 32, minlength=len(tokens)), 1)[ranks]
     covering = starting_here.copy()
     for shift in range(1, length):
         np.maximum(covering[shift:], starting_here[:-shift], out=covering[shift:])

@@ -90,6 +90,12 @@ def runs(values: np.ndarray) -> list[slice]:
     return [slice(start, end) for start, end in zip(edges, edges[1:]) if end > start]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending. Sorting finds them faster than the hash table of a plain ``np.unique``."""
+    ordered = np.sort(values)
+    return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
+
+
 def offsets_of(lengths: Sequence[int]) -> np.ndarray:
     """Where each of several stretches starts when they are laid end to end, followed by their total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -13,11 +13,13 @@ from tonemill.llm.labelled import fit_logistic, labelled_sample
 from tonemill.llm.tasks import slices
 from tonemill.llm.toxicity_grammar import ABUSE_GRAMMAR
 from tonemill.llm.toxicity_lexicon import Lexicon
+from tonemill.llm.words import Words
 
 _EVIDENCE = ["total", "strongest", "tokens"]
 # The intercept and the weights of the features before any label is seen.
 _PRIOR = (-4.0, 3.0, 1.0, 1.0)
 _TRUST_IN_PRIOR = 1.0
+_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -34,11 +36,13 @@ class ToxicityClassifier:
     def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> "ToxicityClassifier":
         """Learn insults, in any language, and the weights from ``labels.toxic`` on at most ``max_examples`` documents.
 
-        Copies of a text count once. Without any example, the result is the unfitted classifier.
+        Near copies mostly count once, or their rare words would pass for insults.
+        Without any example, the result is the unfitted classifier.
         """
         ship_package(docs.sparkSession)
         sample = labelled_sample(docs, labels, "toxic", max_examples)
-        examples = materialize(sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
+        alike = sample.withColumn("minhash", F.arrow_udf(_least_shingles, "bigint")("text")).groupBy("minhash", "label")
+        examples = materialize(alike.agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text")))
         lexicon = Lexicon.learn(examples)
         matched = examples.select("doc_id", "label", clause_evidence("text", lexicon).alias("evidence"))
         rows = matched.select("doc_id", "label", *_features(F.col("evidence"))).toArrow().sort_by("doc_id")
@@ -75,6 +79,15 @@ def clause_evidence(text: Column | str, lexicon: Lexicon) -> Column:
     return match_clauses(text)
 
 
+def _least_shingles(texts: pa.Array) -> pa.Array:
+    """A MinHash, on which two texts agree as often as their Jaccard similarity says."""
+    least = np.full(len(texts), np.iinfo(np.int64).max)
+    for part in slices(texts):
+        shingles, owners = Words.of(texts[part]).shingles(_SHINGLE_WORDS)
+        np.minimum.at(least[part], owners, shingles.view(np.int64))
+    return pa.array(least)
+
+
 def _features(evidence: Column) -> list[Column]:
     """How much abuse there is, how bad the worst clause is, and how much there is for the length of the text."""
     density = 200 * evidence["total"] / (evidence["tokens"] + 200)

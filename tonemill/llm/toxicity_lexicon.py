@@ -27,7 +27,7 @@ _BUILT_IN = {
     Symbol.QUOTE: '" “ ” „ « »',
     Symbol.CLAUSE_END: ". ! ? ; but",
 }
-_LINE_MARK = " "
+_LINE_MARK = "\N{LINE SEPARATOR}"
 _SYMBOLS = {word: symbol for symbol, words in _BUILT_IN.items() for word in words.split()} | {_LINE_MARK: Symbol.LINE_END}
 
 _STEM_LENGTHS = range(3, 9)
@@ -103,8 +103,7 @@ def _looked_up(words: pa.Array, table: dict[str, float]) -> np.ndarray:
 def _distinct_words(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The vocabulary, and each pair of a text and a word in it once."""
     tokens = _tokens(batch["text"])
-    pairs = np.sort(tokens.owners << 32 | tokens.codes)
-    return tokens.vocabulary, *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
+    return tokens.vocabulary, *np.divmod(tasks.distinct(tokens.owners << 32 | tokens.codes), 2**32)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:

@@ -45,6 +45,15 @@ class Words(NamedTuple):
         distinct = to_numpy(self.vocabulary.cast(pa.large_binary()))
         return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
 
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every run of ``width`` words, and its text. A text with fewer words has them as its one run."""
+        shingles = hashes = self.hashes()
+        words_left = np.cumsum(self.counts)[self.owners] - np.arange(len(hashes))
+        for step in range(1, width):
+            shingles = np.where(words_left > step, extended(shingles, np.roll(hashes, -step)), shingles)
+        whole = words_left >= np.minimum(self.counts, width)[self.owners]
+        return shingles[whole], self.owners[whole]
+
 
 def scrambled(keys: np.ndarray, seed: int = 0) -> np.ndarray:
     """A one-to-one mixing of 64-bit keys, with the constants of SplitMix64 (Steele, Lea and Flood, 2014)."""
