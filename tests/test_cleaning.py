@@ -56,7 +56,7 @@ CLEANED = {
 }
 
 PIECES = [
-    *"aAbdDlpnst38 \t\n\r\x1c\xa0:;=-'`()/|*.,!@#<>[]+_éÉß٣\U0001f600",
+    *"aAbdDlpnst38 \t\n\r\x1c\xa0:;=-'`()/|*.,!@#<>[]+_éÉß٣\U0001f600\U00020bb7\U0001d430",
     *["www.", "http://", "[[User", "n't", "'s", "'ll", "won't", "ooo", "   ", "..."],
 ]
 
@@ -65,6 +65,13 @@ def test_cleaning_examples(spark):
     assert dict(zip(CLEANED, evaluated(spark, normalization.clean_text, CLEANED))) == CLEANED
 
 
+def test_endings_expand_after_any_letter_or_digit_but_not_after_a_symbol_or_another_ending(spark):
+    endings = {"'ll": "will", "n't": "not", "'ve": "have", "'s": "is", "'re": "are", "'d": "would"}
+    expanded = {f"{last}{short}": f"{last} {long}" for last in "\U00020bb7\U0001d430\U0001d7d8é_" for short, long in endings.items()}
+    expanded |= {"Jo's's": "jo is's", "\U0001f600's": "\U0001f600's"}
+    assert evaluated(spark, normalization.expand_contractions, expanded) == list(expanded.values())
+
+
 @pytest.mark.parametrize(
     ("rule", "text", "expected"),
     [

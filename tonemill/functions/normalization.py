@@ -10,11 +10,10 @@ from tonemill.functions.tagging import tag_text
 CONTRACTED_FORMS = {"won't": "will not", "can't": "can not", "i'm": "i am", "ain't": "is not"}
 CONTRACTED_ENDINGS = {"'ll": "will", "n't": "not", "'ve": "have", "'s": "is", "'re": "are", "'d": "would"}
 
-# An ending counts only behind a word character that is not the end of the same pass's previous match.
-_FREE_WORD_CHARACTER = r"[\p{L}\p{N}_](?!\G)"
+# An ending counts only behind a word character. That is captured, since a lookbehind would miss one above U+FFFF.
 _CONTRACTION_PASSES = (
     *CONTRACTED_FORMS.items(),
-    *((f"{ending}(?<={_FREE_WORD_CHARACTER}{ending})", f" {word}") for ending, word in CONTRACTED_ENDINGS.items()),
+    *((rf"([\p{{L}}\p{{N}}_]){ending}", f"$1 {word}") for ending, word in CONTRACTED_ENDINGS.items()),
 )
 
 
