@@ -46,6 +46,18 @@ def test_a_repeated_batch_counts_once(spark, tmp_path):
     assert rows(table.read()) == [("a", 0), ("a", 1)]
 
 
+def test_appended_batches_are_folded_and_a_writer_removes_only_its_own_old_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "_BATCHES_BETWEEN_COMPACTIONS", 2)
+    Table(spark, tmp_path).append(pairs(spark, ("a", 0)), 0)
+    table = Table(spark, tmp_path)
+    for batch_no in (1, 2, 3, 3, 4, 5, 6):
+        earlier = table.read()
+        table.append(pairs(spark, ("a", batch_no)), batch_no)
+        assert rows(table.read()) == [("a", value) for value in range(batch_no + 1)] and earlier.count() >= batch_no
+    assert len(table.read().inputFiles()) == 3
+    assert sorted(int(part.name[:10]) for part in tmp_path.glob("*-batch-*.json")) == [0, 4, 5, 6]
+
+
 def test_upserts_hold_across_compactions_and_repeats(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(outputs, "_BATCHES_BETWEEN_COMPACTIONS", 3)
     table, expected = Table(spark, tmp_path), {}

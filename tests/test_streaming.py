@@ -7,11 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import handmade
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, session_settings
+from tonemill.cluster import BATCH_BYTES
 from tonemill.plans import inputs, stored_models
 from tonemill.plans.sql import statement
 from tonemill.sources.outputs import Table
 from tonemill.streaming import ingestion, metrics, scoring, vocabulary
+from tonemill.streaming.runner import start
 from tonemill.streaming.sources import backfill, follow
 
 
@@ -80,6 +82,18 @@ def test_a_backfill_runs_in_several_batches_with_its_state_on_disk(spark, awkwar
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+@pytest.mark.parametrize("files", [8, 16])
+def test_a_larger_table_gives_more_batches_not_larger_ones(spark, tmp_path, files):
+    (tmp_path / "posts").mkdir()
+    for part in range(files):
+        handmade.write_table(tmp_path / f"posts/{part}.parquet", "posts", handmade.awkward_rows()["posts"][:10])
+    sizes = []
+    with session_settings(spark, {BATCH_BYTES: 2 * (tmp_path / "posts/0.parquet").stat().st_size}):
+        stream = backfill(spark, f"{tmp_path}/posts", "posts")
+    start(stream, f"{tmp_path}/out", lambda batch, _: sizes.append(batch.count()), None).awaitTermination()
+    assert sizes == [20] * (files // 2)
+
+
 def test_metrics(run_unsteadily):
     run_unsteadily(metrics.follow_metrics, "score_log", "metrics", "dataset_metrics")
 

@@ -2,6 +2,7 @@
 
 import atexit
 import io
+import logging
 import shutil
 import tempfile
 import threading
@@ -24,13 +25,17 @@ from tonemill.files import Folder
 BROADCAST_BYTES = "spark.tonemill.broadcastBytes"
 BLOCK_TOKENS = "spark.tonemill.blockTokens"
 SHARD_ROWS = "spark.tonemill.shardRows"
+BATCH_BYTES = "spark.tonemill.batchBytes"
+OUTPUT_DIR = "spark.tonemill.outputDir"
 
 _DEFAULT_LIMITS = {
     BROADCAST_BYTES: 128 * 1024 * 1024,
     BLOCK_TOKENS: 500_000,
     SHARD_ROWS: 32_768,
+    BATCH_BYTES: 1024 * 1024 * 1024,
 }
 
+_log = logging.getLogger(__name__)
 _setup_lock = threading.RLock()
 _contexts_with_package = weakref.WeakSet()
 
@@ -81,6 +86,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, query: str) -> str:
+    """Where a named query leaves its models and tables: under ``spark.tonemill.outputDir``, or else in a fresh folder."""
+    chosen = spark.conf.get(OUTPUT_DIR, None)
+    folder = f"{chosen}/{query}" if chosen else fresh_folder(spark, query)
+    _log.info("%s writes to %s", query, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
     shared_folder(rows.sparkSession)
@@ -90,10 +103,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 class ScratchTable:
     """Like :func:`materialize`, for a loop that has to free each result once the next is written."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, *partition_by: str):
         spark = rows.sparkSession
         self._parent, self._name = Folder(spark, shared_folder(spark)), f"scratch-{uuid.uuid4().hex}"
-        rows.write.parquet(self._parent / self._name)
+        rows.write.partitionBy(*partition_by).parquet(self._parent / self._name)
         self.rows = spark.read.schema(rows.schema).parquet(self._parent / self._name)
 
     def remove(self) -> None:

@@ -4,28 +4,37 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonemill.cluster import fresh_folder
+from tonemill.cluster import BATCH_BYTES, fresh_folder, limit
 from tonemill.files import Folder
 from tonemill.sources.inputs import SCHEMAS
 
 _BYTES_WORTH_A_TASK = 128 * 1024
 
 
-def follow(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The rows of all Parquet files that lie in a folder or arrive there, with the schema of the input ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def follow(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, batch_bytes: int | None = None
+) -> DataFrame:
+    """The rows of all Parquet files that lie in a folder or arrive there, with the schema of the input ``table``.
+
+    A batch is ``files_per_batch`` files or, by default, as many as fit ``spark.tonemill.batchBytes``, and one at least.
+    """
+    by_bytes = "maxBytesPerTrigger", batch_bytes or limit(spark, BATCH_BYTES)
+    bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else by_bytes
+    return spark.readStream.schema(SCHEMAS[table]).option(*bound).parquet(folder)
 
 
-def backfill(spark: SparkSession, path: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, so that a streaming job can catch up on it.
+def backfill(spark: SparkSession, path: str, table: str, least_batches: int = 3) -> DataFrame:
+    """A stored table as a stream, so that a streaming job can catch up on it.
 
-    A batch is a set of files. A table with too few files for that is first copied into more, in the shared folder.
+    No batch exceeds ``spark.tonemill.batchBytes`` by much, so a larger table gives more batches, not larger ones. A
+    batch is a set of files, and a table with too few files for its batches is first copied into more.
     """
-    stored = spark.read.schema(SCHEMAS[table]).parquet(path)
-    files = len(stored.inputFiles())
+    stored, most = spark.read.schema(SCHEMAS[table]).parquet(path), limit(spark, BATCH_BYTES)
+    size, files = Folder(spark, path).size(), len(stored.inputFiles())
+    batches = max(least_batches, math.ceil(size / most))
     if files < batches:
-        batch_bytes = Folder(spark, path).size() // batches
-        tasks = min(spark.sparkContext.defaultParallelism, batch_bytes // _BYTES_WORTH_A_TASK + 1)
-        path, files = fresh_folder(spark, table), batches * tasks
-        stored.repartition(files).write.parquet(path)
-    return follow(spark, path, table, math.ceil(files / batches))
+        tasks = min(spark.sparkContext.defaultParallelism, size // batches // _BYTES_WORTH_A_TASK + 1)
+        path = fresh_folder(spark, table)
+        stored.repartition(batches * tasks).write.parquet(path)
+        return follow(spark, path, table, files_per_batch=tasks)
+    return follow(spark, path, table, batch_bytes=math.ceil(size / batches))
