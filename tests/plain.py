@@ -5,7 +5,22 @@ import math
 
 import numpy as np
 
-from tonemill.functions.stemming import FIXED_STEMS, STEP_2_SUFFIXES, STEP_3_SUFFIXES, STEP_4_SUFFIXES
+
+def _pairs(text: str) -> dict[str, str]:
+    return dict(pair.split(">") for pair in text.split())
+
+
+# The stemmer's exceptions and the suffixes of Porter's steps 2 to 4, written out apart from the library's own tables.
+FIXED_STEMS = _pairs(
+    """sky>sky skies>sky dying>die lying>lie tying>tie news>news inning>inning innings>inning outing>outing
+    outings>outing canning>canning cannings>canning howe>howe proceed>proceed exceed>exceed succeed>succeed"""
+)
+STEP_2_SUFFIXES = _pairs(
+    """ational>ate tional>tion enci>ence anci>ance izer>ize bli>ble entli>ent eli>e ousli>ous ization>ize ation>ate
+    ator>ate alism>al iveness>ive fulness>ful ousness>ous aliti>al iviti>ive biliti>ble fulli>ful"""
+)
+STEP_3_SUFFIXES = _pairs("icate>ic ative> alize>al iciti>ic ical>ic ful> ness>")
+STEP_4_SUFFIXES = "al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize".split()
 
 
 def shuffled(line_numbers, seed: int = 42) -> list[int]:

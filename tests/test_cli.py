@@ -55,6 +55,33 @@ def test_compare_then_predict_in_a_batch_and_on_a_stream(files, table, tmp_path,
     assert rows(table("scores").select("line_no", "model_prediction")) == [(0, 0), (1, 1)]
 
 
+def test_train_on_prepared_features_then_evaluate_and_refit(files, table, tmp_path):
+    output, posts, model = files[-2:], files[:4], ["--model", f"{tmp_path}/out/model"]
+    settings = "--kind cnn --epochs 3 --learning-rate 0.05 --batch-size 4 --widths 1 2".split()
+    main(["encode", *files, "--sequence-length", "4"])
+    with pytest.raises(ValueError, match="are not 40 ids from 0 to 4"):
+        main(["fit-prepared", "--prepared", output[1], *settings, *output])
+    main(["fit-prepared", "--prepared", output[1], "--sequence-length", "4", *settings, *output])
+    main(["score-prepared", "--prepared", output[1], *model, *output])
+    from_features = rows(table("predictions").select("line_no", "probability"))
+
+    main(["evaluate", *posts, *model, *output])
+    assert rows(table("predictions").select("line_no", "probability")) == from_features
+    assert rows(table("metrics").select("n_rejected", "n_skipped", "n", "accuracy")) == [(0, 0, 6, 1), (1, 0, 66, 1)]
+
+    main(["refit", *posts, *model, *settings, "--output", f"{tmp_path}/out/again"])
+    assert rows(table("again/course").where("split = 'val'").select("updates", "accuracy")) == [(n, 1) for n in (12, 16, 20, 24)]
+    with pytest.raises(ValueError, match="another folder"):
+        main(["refit", *posts, *model, *settings, *output])
+
+
+def test_fit_then_refine_on_typed_tables(awkward_tables, table, tmp_path):
+    main(["fit", "--tables", awkward_tables, "--epochs", "1", "--hidden", "3", "--output", f"{tmp_path}/out"])
+    main(["refine", "--tables", awkward_tables, "--model", f"{tmp_path}/out/model", "--steps", "2", "--output", f"{tmp_path}/out/next"])
+    losses = [loss for _, loss in rows(table("next/steps").select("step", "loss"))]
+    assert losses == sorted(set(losses), reverse=True) and len(losses) == 3
+
+
 def test_a_named_query_can_be_written_and_shown(spark, awkward_tables, tmp_path, capsys):
     main(["query", "padding_tradeoff", "--tables", awkward_tables, "--output", str(tmp_path)])
     capsys.readouterr()

@@ -25,11 +25,12 @@ def options(spark, tmp_path) -> dict:
 @pytest.mark.parametrize("kind", ["mlp", "cnn_finetune"])
 def test_a_pipeline_fits_saves_and_scores(posts, options, tmp_path, kind):
     classifier = SentimentClassifier(kind=kind, learningRate=0.02, validationIndicatorCol="held_out", **options)
+    classifier.set(classifier.sequenceLength, 6)
     model = Pipeline(stages=[PostCleaner(inputCol="text", outputCol="tidy"), classifier]).fit(posts)
     assert rows(model.stages[1].history.select("split", "n").distinct()) == [("train", 71), ("val", 9)]
     model.save(f"{tmp_path}/pipeline")
     scores = PipelineModel.load(f"{tmp_path}/pipeline").transform(posts)
-    assert rows(scores) == rows(model.transform(posts))
+    assert rows(scores) == rows(model.transform(posts)) and model.stages[1].classifier.sequence_length == 6
     assert rows(scores.select("tidy", "prediction").distinct()) == [("a bad <allcaps> day", 0), ("a good day", 1)]
 
 

@@ -45,7 +45,14 @@ def test_on_generated_and_awkward_rows(spark, mixed_tables, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["pooled_features", "embed_sequences", "vector_coverage", "evaluate_stored_models", "stream_hourly_sentiment"],
+    [
+        "pooled_features",
+        "embed_sequences",
+        "vector_coverage",
+        "evaluate_stored_models",
+        "filter_top_phrases",
+        "stream_hourly_sentiment",
+    ],
 )
 def test_with_vectors_too_large_to_broadcast(spark, awkward_tables, tiny_limits, name):
     check(spark, name, awkward_tables)

@@ -24,7 +24,7 @@ STEMS = dict(
 
 def _many_words() -> list[str]:
     generator = random.Random(1)
-    suffixes = [*stemming.STEP_2_SUFFIXES, *stemming.STEP_3_SUFFIXES, *stemming.STEP_4_SUFFIXES, *stemming.FIXED_STEMS]
+    suffixes = [*plain.STEP_2_SUFFIXES, *plain.STEP_3_SUFFIXES, *plain.STEP_4_SUFFIXES, *plain.FIXED_STEMS]
     suffixes += "s es ies sses ed ied eed ing y ly ally logy ity e ll sion tion".split() * 4
     short = ["".join(letters) for length in range(1, 6) for letters in product("aeyisdl", repeat=length)]
     bases = ("".join(generator.choices("aeiouybtlszwxn<", k=generator.randrange(6))) for _ in range(40_000))

@@ -13,9 +13,12 @@ from tonemill.models.classifier import Classifier
 from tonemill.models.networks import ConvNet, Perceptron, no_dropout
 from tonemill.operators.evaluation import evaluate
 from tonemill.training import embedding_state, minibatch
+from tonemill.training.adam import Adam
 from tonemill.training.corpus import Corpus
 from tonemill.training.minibatch import Settings
+from tonemill.training.progress import Optimizer
 from tonemill.training.recipes import Recipe
+from tonemill.training.shards import Examples, unpack
 
 WORDS = ["bad", "day", "good", "not", "rain", "sun", "tail"]
 VECTORS = np.random.default_rng(5).normal(size=(len(WORDS), 3)).astype(np.float32)
@@ -111,8 +114,8 @@ def test_full_batch_updates_are_exact_however_the_work_is_divided(spark, tmp_pat
 
 
 @pytest.mark.parametrize("network", [PERCEPTRON, CONVNET])
-def test_one_shard_is_sequential_adam(spark, tmp_path, network):
-    settings = Settings(4, 0.01, 0.02, dropout=0, batch_size=1000, tune_embedding=network == CONVNET)
+def test_one_worker_is_sequential_adam(spark, tmp_path, network):
+    settings = Settings(4, 0.01, 0.02, dropout=0, batch_size=1000, tune_embedding=network == CONVNET, workers=1)
     with corpus_of(spark) as corpus:
         run = corpus.train(Recipe(network, settings), tmp_path)
     course = plain_descent(network, 4, 0.01, 0.02)
@@ -122,7 +125,7 @@ def test_one_shard_is_sequential_adam(spark, tmp_path, network):
 
 
 @pytest.mark.parametrize("recipe", [Recipe(PERCEPTRON, FAST), Recipe(CONVNET, FAST), TUNED])
-def test_several_shards_learn_and_the_saved_model_gives_the_reported_metrics(spark, tmp_path, recipe):
+def test_several_workers_learn_and_the_saved_model_gives_the_reported_metrics(spark, tmp_path, recipe):
     with session_settings(spark, {SHARD_ROWS: 40}), corpus_of(spark) as corpus:
         run = corpus.train(replace(recipe, settings=replace(recipe.settings, epochs=12)), tmp_path, test=True)
         saved = Classifier.load(spark, tmp_path / "model")
@@ -150,11 +153,11 @@ def test_an_embedding_held_as_a_table_trains_like_a_broadcast_one(spark, tmp_pat
 def test_a_stopped_run_goes_on_from_its_last_complete_save(spark, tmp_path, monkeypatch):
     run_epoch, epochs_run = minibatch._run_epoch, []
 
-    def failing_once(network, shards, settings, progress):
+    def failing_once(network, examples, settings, progress):
         epochs_run.append(progress.epoch + 1)
         if epochs_run == [1, 2, 3, 4]:
             raise InterruptedError
-        return run_epoch(network, shards, settings, progress)
+        return run_epoch(network, examples, settings, progress)
 
     with session_settings(spark, {SHARD_ROWS: 40}):
         with corpus_of(spark) as corpus:
@@ -173,12 +176,12 @@ def test_a_stopped_run_goes_on_from_its_last_complete_save(spark, tmp_path, monk
     np.testing.assert_array_equal(all_values(resumed.classifier), all_values(unbroken.classifier))
 
 
-def test_losing_the_cached_shards_changes_nothing(spark, tmp_path, monkeypatch):
+def test_losing_the_cached_examples_changes_nothing(spark, tmp_path, monkeypatch):
     run_epoch = minibatch._run_epoch
 
-    def after_losing_the_cache(network, shards, settings, progress):
-        shards.table.unpersist(blocking=True)
-        return run_epoch(network, shards, settings, progress)
+    def after_losing_the_cache(network, examples, settings, progress):
+        spark.catalog.clearCache()
+        return run_epoch(network, examples, settings, progress)
 
     with session_settings(spark, {SHARD_ROWS: 40}), corpus_of(spark) as corpus:
         undisturbed = corpus.train(Recipe(PERCEPTRON, FAST), tmp_path / "undisturbed")
@@ -187,15 +190,67 @@ def test_losing_the_cached_shards_changes_nothing(spark, tmp_path, monkeypatch):
     assert rows(disturbed.history) == rows(undisturbed.history)
 
 
-def test_held_out_rows_never_reach_the_model_but_changed_training_rows_restart_it(spark, tmp_path):
-    def trained(changed_splits: set[str]) -> np.ndarray:
-        posts = [(*post[:2], 1, "bad tail") if post[1] in changed_splits and post[0] < 50 else post for post in POSTS]
-        with corpus_of(spark, posts) as corpus:
-            return all_values(corpus.train(TUNED, tmp_path).classifier)
+@pytest.mark.parametrize("recipe", [Recipe(PERCEPTRON, FAST), Recipe(CONVNET, FAST), TUNED])
+def test_held_out_rows_never_reach_the_model_but_changed_training_rows_restart_it(spark, tmp_path, recipe):
+    # With batches this small, the workers differ in how many they have.
+    recipe = recipe.adjusted({"epochs": 2, "batch_size": 3, "widths": [1, 2]})
+
+    def trained(posts: list[tuple]) -> np.ndarray:
+        with session_settings(spark, {SHARD_ROWS: 40}), corpus_of(spark, posts) as corpus:
+            return all_values(corpus.train(recipe, tmp_path).classifier)
+
+    original, training = trained(POSTS), [post for post in POSTS if post[1] == "train"]
+    others = [(line_no, ["val", "test"][line_no % 2], 1, "bad tail") for line_no in range(300, 700)]
+    np.testing.assert_array_equal(trained(training), original)
+    np.testing.assert_array_equal(trained(training + others), original)
+    assert not np.allclose(trained(POSTS[30:]), original, atol=1e-3)
+
+
+def test_an_epoch_deals_each_row_once_and_more_rows_make_more_cycles(spark):
+    settings = Settings(batch_size=5, workers=2, local_steps=10)
+    assert [settings.layout(count) for count in (0, 1, 100, 400, 10**9)] == [(0, 0), (1, 1), (1, 10), (4, 10), (10**7, 10)]
+    table = spark.range(500).selectExpr("id AS line_no", "if(id < 400, 'train', 'val') AS split", "1 AS label")
+
+    def dealt(seed: int, epoch: int) -> list[list]:
+        cycles = (unpack(shards.contents.toArrow()) for shards in examples.dealt(seed, epoch, 4, settings.workers))
+        return [shard.inputs.ravel().tolist() for cycle in cycles for shard in cycle]
+
+    with Examples(table.withColumn("features", F.array(F.col("line_no").cast("float"))), "features") as examples:
+        first, next_epoch, other_seed = dealt(1, 1), dealt(1, 2), dealt(2, 1)
+    for shards in (first, next_epoch, other_seed):
+        assert len(shards) == 8 and sorted(sum(shards, [])) == list(range(400)) and max(map(len, shards)) < 80
+    assert all(len(set(first[0]) & set(shard)) < 20 for shard in next_epoch + other_seed)
+
+
+def test_the_weights_depend_neither_on_partitioning_nor_on_size_limits(spark, tmp_path, monkeypatch):
+    # Tasks have their own copy of the class, so this only makes sure that no row is decayed outside of them.
+    monkeypatch.delattr(Adam, "decay")
+    recipe, results = replace(TUNED, settings=replace(TUNED.settings, epochs=1, local_steps=2)), []
+    for posts, limits in [(POSTS, {}), (POSTS[::-1], {SHARD_ROWS: 7, BROADCAST_BYTES: 100, "spark.sql.adaptive.enabled": False})]:
+        with session_settings(spark, limits), corpus_of(spark, posts) as corpus:
+            run = corpus.train(recipe, tmp_path / str(len(limits)))
+        results.append(all_values(run.classifier))
+        assert rows(run.course.select("epoch", "updates")) == [(0, 0), (1, 4)]
+        assert run.history.where("split = 'train'").first().n == len(EXAMPLES)
+    np.testing.assert_array_equal(*results)
+
+
+@pytest.mark.parametrize("network", [PERCEPTRON, CONVNET])
+def test_a_second_fit_goes_on_with_the_saved_moments_and_step_count(spark, tmp_path, network):
+    settings = Settings(2, 0.01, 0.02, dropout=0, batch_size=1000, tune_embedding=network == CONVNET, workers=1)
+    with corpus_of(spark) as corpus:
+        first = corpus.train(Recipe(network, settings), tmp_path / "first").classifier
+        optimizer = Optimizer.load(spark, tmp_path / "first/model", first)
+        second = corpus.train_from(first, settings, tmp_path / "second", optimizer=optimizer).classifier
+    np.testing.assert_allclose(all_values(second), plain_descent(network, 4, 0.01, 0.02)[-1], atol=1e-5)
+    with pytest.raises(ValueError, match="not that of the model"):
+        Optimizer.load(spark, tmp_path / "first/model", second)
+
 
-    original = trained(set())
-    np.testing.assert_allclose(trained({"val", "test"}), original, atol=1e-6)
-    assert not np.allclose(trained({"train"}), original, atol=1e-3)
+def test_a_network_too_wide_to_load_is_refused_before_training(spark, tmp_path):
+    with corpus_of(spark) as corpus, pytest.raises(ValueError, match="from 1 to 20000 units"):
+        corpus.train(Recipe(Perceptron((20_000,))), tmp_path)
+    assert not list(tmp_path.iterdir())
 
 
 @pytest.mark.parametrize("present", ["train", "val", "none"])
@@ -206,7 +261,7 @@ def test_an_empty_split_has_null_metrics(spark, tmp_path, present):
     assert all((row.n > 0) == (row.loss is not None) == (row.split == present) for row in history)
 
 
-@pytest.mark.parametrize("wrong", [{"epochs": 0}, {"dropout": 1}, {"learning_rate": 0}, {"l2": -1}])
+@pytest.mark.parametrize("wrong", [{"epochs": 0}, {"dropout": 1}, {"learning_rate": 0}, {"l2": -1}, {"workers": 0}])
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         Settings(**wrong)

@@ -6,10 +6,16 @@ import numpy as np
 import pytest
 
 from tests import handmade
-from tests.support import rows, run_sql
-from tonemill.cluster import concurrently
-from tonemill.plans import training
+from tests.support import rows, run_sql, session_settings
+from tonemill.cluster import OUTPUT_DIR, concurrently
+from tonemill.jobs.fitting import usable_splits
+from tonemill.models.classifier import Classifier
+from tonemill.models.scoring import Scorer
+from tonemill.operators.evaluation import evaluate
+from tonemill.operators.text import with_cleaned
+from tonemill.plans import inputs, training
 from tonemill.plans.sql import statement
+from tonemill.sources.outputs import Table
 
 EXPERIMENTS = [
     (training.mlp_experiment, "mlp", 50),
@@ -27,6 +33,19 @@ def usable_rows(folder: str) -> dict[str, int]:
     return dict(zip(*run_sql(sql, folder).to_pydict().values()))
 
 
+@pytest.fixture
+def outputs(spark, tmp_path):
+    """The folder in which the queries keep their models."""
+    with session_settings(spark, {OUTPUT_DIR: str(tmp_path)}):
+        yield tmp_path
+
+
+def validation_metrics(spark, model, folder: str):
+    """Those of a saved model, which is given nothing but the posts."""
+    posts = with_cleaned(usable_splits(inputs.posts(spark, folder)).where("split = 'val'"))
+    return evaluate(Scorer(Classifier.load(spark, model)).score(posts, ["label"]), []).first()
+
+
 @pytest.mark.parametrize(("query", "accuracy"), [(training.mlp_fit, 0.68), (training.cnn_fit, 0.72)])
 def test_fitted_models_predict_held_out_posts(spark, medium_tables, query, accuracy):
     scores, sizes = query(spark, medium_tables).toPandas(), usable_rows(medium_tables)
@@ -35,21 +54,56 @@ def test_fitted_models_predict_held_out_posts(spark, medium_tables, query, accur
     assert (scores.label == scores.prediction)[scores.split == "val"].mean() >= accuracy
 
 
-def test_fine_tuning_moves_the_matrix(spark, medium_tables):
+def test_fine_tuning_moves_the_matrix(spark, medium_tables, outputs):
     matrix = training.finetune_embeddings(spark, medium_tables).toPandas().sort_values("token_id")
     assert matrix.token_id.tolist() == list(range(len(matrix)))
     assert matrix.kind.tolist()[-3:] == ["word", "unk", "pad"]
     assert np.isfinite(np.stack(matrix.vector)).all() and (matrix["shift"] > 0).all()
     assert matrix["shift"].iloc[-1] == pytest.approx(np.linalg.norm(matrix.vector.iloc[-1]))
     assert matrix.val_accuracy.min() >= 0.72
+    model, published = outputs / "finetune_embeddings/model", Table(spark, outputs / "finetune_embeddings/tuned_matrix")
+    assert rows(published.read().drop("shift", "val_accuracy")) == rows(Classifier.load(spark, model).embedding.matrix)
+    assert validation_metrics(spark, model, medium_tables).accuracy == pytest.approx(matrix.val_accuracy.min())
 
 
-def test_the_search_chooses_the_lowest_loss(spark, medium_tables):
+def test_the_search_chooses_the_lowest_loss(spark, medium_tables, outputs):
     results = training.activation_search(spark, medium_tables).orderBy("val_loss").collect()
     sizes = usable_rows(medium_tables)
     assert [row.chosen for row in results] == [True, False, False]
     assert {(row.n_train, row.n_val) for row in results} == {(sizes["train"], sizes["val"])}
     assert results[0].val_accuracy >= 0.68
+    saved = validation_metrics(spark, outputs / "activation_search/chosen", medium_tables)
+    assert (saved.loss, saved.accuracy) == pytest.approx((results[0].val_loss, results[0].val_accuracy))
+
+
+def test_both_ways_of_looking_up_words_learn_and_the_better_is_saved(spark, medium_tables, outputs):
+    results = training.stemming_ablation(spark, medium_tables).orderBy("variant").collect()
+    sql = f"""
+        WITH known AS (SELECT word FROM ({statement("current_word_vectors")}))
+        SELECT count(*), count(*) FILTER (stem IN (FROM known)), count(*) FILTER (token IN (FROM known))
+        FROM ({statement("tokenize_posts")}) JOIN ({statement("binary_labels")}) USING (line_no)
+        WHERE usable AND source = 'posts'
+    """
+    total, stems, tokens = run_sql(sql, medium_tables).to_pylist()[0].values()
+    assert [(row.n_tokens, row.tokens_with_vector) for row in results] == [(total, stems), (total, tokens)]
+    assert all(row.val_loss < 0.62 and row.val_accuracy >= 0.68 for row in results)
+    (chosen,) = (row for row in results if row.chosen)
+    assert chosen.val_loss < max(row.val_loss for row in results)
+    saved = validation_metrics(spark, outputs / "stemming_ablation/chosen", medium_tables)
+    assert (saved.n, saved.loss) == pytest.approx((chosen.n_val, chosen.val_loss))
+
+
+def test_cross_validation_scores_every_post_by_the_other_folds(spark, medium_tables, outputs):
+    scores = training.cross_validate(spark, medium_tables).toPandas()
+    sql = f"""
+        SELECT line_no, position % 5 FROM ({statement("shuffle_and_split")})
+        WHERE line_no IN (SELECT line_no FROM ({statement("binary_labels")}) WHERE usable AND source = 'posts')
+    """
+    assert dict(zip(scores.line_no, scores.fold)) == dict(zip(*run_sql(sql, medium_tables).to_pydict().values()))
+    assert (scores.n_train == len(scores) - scores.groupby("fold").fold.transform("size")).all()
+    accuracy = (scores.label == scores.prediction).groupby(scores.fold).mean()
+    summary = Table(spark, outputs / "cross_validate/summary").read().where("metric = 'accuracy'").first()
+    assert accuracy.min() >= 0.68 and (summary["mean"], summary["std"]) == pytest.approx((accuracy.mean(), accuracy.std()))
 
 
 def test_a_resumed_run_ends_where_an_unbroken_one_does(spark, medium_tables):
@@ -90,6 +144,27 @@ def delivery(tmp_path_factory) -> str:
     return handmade.write_tables(tmp_path_factory.mktemp("delivery"), tables)
 
 
+def test_models_learn_from_prepared_features_alone(spark, delivery):
+    scores = training.fit_prepared_features(spark, delivery).toPandas()
+    sql = f"FROM ({statement('load_datasets')}) WHERE split <> 'train' AND label IN (0, 1) AND tweet IS NOT NULL"
+    assert sorted(scores.line_no) == sorted(2 * run_sql(sql, delivery)["line_no"].to_pylist())
+    assert scores.columns.tolist() == ["model_name", "line_no", "split", "label", "probability", "prediction"]
+    assert (scores.label == scores.prediction).groupby(scores.model_name).mean().min() > 0.85
+
+
+def test_a_refit_starts_where_the_first_fit_ended(spark, delivery, outputs):
+    course = training.refit_on_new_posts(spark, delivery).toPandas().sort_values(["fit_no", "epoch"])
+    for name, own in course.groupby("model_name"):
+        assert list(zip(own.fit_no, own.epoch)) == [(fit_no, epoch) for fit_no in (1, 2) for epoch in range(11)]
+        assert own.updates.tolist() == [*range(11), *range(10, 21)]
+        end, start, last = own.iloc[10], own.iloc[11], own.iloc[-1]
+        assert (start.old_val_accuracy, start.new_val_accuracy) == (end.old_val_accuracy, end.new_val_accuracy)
+        assert end.n_train == usable_rows(delivery)["train"] < start.n_train and last.train_loss < start.train_loss
+        for fit, row in (("first", end), ("second", last)):
+            saved = validation_metrics(spark, outputs / f"refit_on_new_posts/{name}/{fit}/model", delivery)
+            assert saved.accuracy == pytest.approx(row.old_val_accuracy)
+
+
 @pytest.fixture(scope="module")
 def experiments(spark, delivery) -> dict:
     """The results of the study and of each of its experiments alone, by query."""

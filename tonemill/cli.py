@@ -3,15 +3,17 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonemill.cluster import session_builder
-from tonemill.jobs import datasets, experiments, ingestion, prediction
+from tonemill.cluster import OUTPUT_DIR, session_builder
+from tonemill.jobs import datasets, experiments, fitting, ingestion, prediction, prepared, refitting
 from tonemill.models.networks import ACTIVATIONS
 from tonemill.operators.features import SEQUENCE_LENGTH
 from tonemill.operators.splits import SEED, SplitPlan
 from tonemill.operators.vectors import DIMENSION
+from tonemill.plans import inputs
 from tonemill.plans.catalog import named_queries
 from tonemill.sources.outputs import Table
 from tonemill.sources.posts import PostFiles
@@ -59,13 +61,15 @@ def _length_options(parser: Parser) -> Callable[[Options], dict]:
     return lambda options: {"sequence_length": options.sequence_length}
 
 
-def _recipes_options(parser: Parser) -> Callable[[Options], dict]:
-    parser.add_argument("--preset", choices=_PRESETS, default="study", help="the recipe that the options below adjust")
+def _recipes_options(parser: Parser, preset: str = "study") -> Callable[[Options], dict]:
+    parser.add_argument("--preset", choices=_PRESETS, default=preset, help="the recipe that the options below adjust")
     parser.add_argument("--epochs", type=int)
     parser.add_argument("--batch-size", type=int)
     parser.add_argument("--learning-rate", type=float)
     parser.add_argument("--l2", type=float)
     parser.add_argument("--dropout", type=float)
+    parser.add_argument("--workers", type=int, help="the tasks that train side by side")
+    parser.add_argument("--local-steps", type=int, help="the batches that a worker takes between averagings")
     parser.add_argument("--hidden", type=int, nargs="+", help="the sizes of a perceptron's hidden layers")
     parser.add_argument("--activation", choices=ACTIVATIONS, help="a perceptron's hidden activation")
     parser.add_argument("--widths", type=int, nargs="+", help="the widths of convolutional filters")
@@ -75,19 +79,55 @@ def _recipes_options(parser: Parser) -> Callable[[Options], dict]:
     }
 
 
-def _recipe_options(parser: Parser) -> Callable[[Options], dict]:
-    parser.add_argument("--kind", choices=STUDY, default="mlp", help="the model to train")
-    recipes = _recipes_options(parser)
+def _recipe_options(
+    parser: Parser, preset: str = "study", kinds: Sequence[str] = tuple(STUDY)
+) -> Callable[[Options], dict]:
+    parser.add_argument("--kind", choices=kinds, default=kinds[0], help="the model to train")
+    recipes = _recipes_options(parser, preset)
     return lambda options: {"recipe": recipes(options)["recipes"][options.kind]}
 
 
+def _settings_options(parser: Parser) -> Callable[[Options], dict]:
+    recipe = _recipe_options(parser, "quick")
+    return lambda options: {"settings": recipe(options)["recipe"].settings}
+
+
+def _tables_options(parser: Parser, post_tables: Sequence[str] = ("posts",)) -> Callable[[Options], dict]:
+    parser.add_argument("--tables", required=True, help="the folder with posts.parquet and word_vectors.parquet")
+
+    def read(options: Options) -> dict:
+        spark = SparkSession.active()
+        posts = {table: inputs.posts(spark, options.tables, table) for table in post_tables}
+        return posts | {"vectors": inputs.vectors(spark, options.tables)}
+
+    return read
+
+
+def _option(name: str, passed_on: bool = True, **details) -> Callable[[Parser], Callable[[Options], dict]]:
+    """A group of one option, which the job gets as it is."""
+
+    def add(parser: Parser) -> Callable[[Options], dict]:
+        parser.add_argument(f"--{name}", **details)
+        return lambda options: {name: getattr(options, name)} if passed_on else {}
+
+    return add
+
+
 def _model_options(parser: Parser) -> Callable[[Options], dict]:
-    parser.add_argument("--model", required=True, help="a saved model; a perceptron also needs --vectors")
+    parser.add_argument("--model", required=True, help="a saved model; --vectors replaces those of a perceptron")
     vectors = _vectors_options(parser, required=False)
     return lambda options: {"model": options.model, **vectors(options)}
 
 
 _FEATURE_OPTIONS = (_posts_options, _vectors_options, _split_options, _stem_options)
+_ENCODING_OPTIONS = (_stem_options, _length_options)
+_QUICK = partial(_recipe_options, preset="quick")
+_QUICK_PERCEPTRON, _QUICK_TUNING = partial(_QUICK, kinds=["mlp"]), partial(_QUICK, kinds=["cnn_finetune"])
+_ALL_TABLES = partial(_tables_options, post_tables=inputs.POST_TABLES)
+_SAVED_MODEL = _option("model", required=True, help="a saved model")
+_PREPARED = _option("prepared", required=True, help="the output folder of pool or encode")
+_SEED = _option("seed", passed_on=False, type=int, default=SEED, help="fixes all randomness")
+_FOLDS, _STEPS = _option("folds", type=int, default=5), _option("steps", type=int, default=10)
 
 # Each batch job, with the groups of options that make its arguments.
 _JOBS = {
@@ -101,6 +141,16 @@ _JOBS = {
     "train": (experiments.run_experiment, *_FEATURE_OPTIONS, _length_options, _recipe_options),
     "compare": (experiments.compare_models, *_FEATURE_OPTIONS, _length_options, _recipes_options),
     "predict": (prediction.predict_posts, _posts_options, _model_options),
+    "evaluate": (prediction.evaluate_model, _posts_options, _model_options),
+    "refit": (refitting.refit_model, _posts_options, _SAVED_MODEL, _split_options, _settings_options),
+    "fit-prepared": (prepared.fit_prepared, _PREPARED, _SEED, *_ENCODING_OPTIONS, _QUICK),
+    "score-prepared": (prepared.score_prepared, _PREPARED, _SAVED_MODEL),
+    "fit": (fitting.fit_model, _ALL_TABLES, _split_options, *_ENCODING_OPTIONS, _QUICK),
+    "tune-embeddings": (fitting.tune_embeddings, _tables_options, _split_options, *_ENCODING_OPTIONS, _QUICK_TUNING),
+    "search": (fitting.search_activations, _tables_options, _split_options, _stem_options, _QUICK_PERCEPTRON),
+    "compare-stemming": (fitting.compare_stemming, _tables_options, _split_options, _length_options, _QUICK),
+    "cross-validate": (fitting.cross_validate, _tables_options, _SEED, _FOLDS, *_ENCODING_OPTIONS, _QUICK),
+    "refine": (fitting.refine_model, _tables_options, _SAVED_MODEL, _STEPS),
 }
 
 # Each streaming job, with the input table whose schema its source has.
@@ -127,7 +177,7 @@ def _add_job(parser: Parser, job: Callable[..., DataFrame], *groups: Callable) -
 def _add_stream(parser: Parser, job: Callable, table: str) -> None:
     parser.add_argument("--source", required=True, help=f"a folder in which Parquet files of {table} arrive")
     parser.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
-    parser.add_argument("--files-per-batch", type=int, default=1000)
+    parser.add_argument("--files-per-batch", type=int, help="by default a batch is bounded by its bytes")
     model = _model_options(parser) if job in (score_posts, hourly_sentiment) else None
 
     def run(spark: SparkSession, options: Options) -> None:
@@ -141,6 +191,8 @@ def _add_stream(parser: Parser, job: Callable, table: str) -> None:
 
 
 def _run_query(spark: SparkSession, options: Options) -> DataFrame:
+    if options.models:
+        spark.conf.set(OUTPUT_DIR, options.models)
     result = named_queries()[options.name](spark, options.tables)
     return Table(spark, options.output).replace(result) if options.output else result
 
@@ -164,6 +216,7 @@ def _parser() -> Parser:
         command = names.add_parser(name, help=_summary(function))
         command.add_argument("--tables", required=True, help="the folder with posts.parquet and the other tables")
         command.add_argument("--output", help="a table to write the result to")
+        command.add_argument("--models", help="a folder in which to keep the models and tables made on the way")
     query.set_defaults(run=_run_query)
 
     show = commands.add_parser("show", help="Print the first rows of a table that a job has written.")

@@ -1,8 +1,10 @@
-"""Scoring a delivery of posts with a saved model."""
+"""Scoring a delivery of posts with a saved model, and judging the model by the delivery's labels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tonemill.functions.metrics import prediction
+from tonemill.functions.labels import binary_label, is_usable
+from tonemill.functions.metrics import METRICS, metrics_from_tallies, prediction, tallies
 from tonemill.jobs.ingestion import accepted_vectors, ingest_posts
 from tonemill.models.classifier import Classifier
 from tonemill.models.scoring import Scorer
@@ -15,7 +17,7 @@ from tonemill.sources.vectors import VectorFiles
 
 
 def load_scorer(spark: SparkSession, model: str, vectors: VectorFiles | None, output: str) -> Scorer:
-    """A scorer for a saved model. A perceptron also needs the vector release that it was trained with."""
+    """A scorer for a saved model. A perceptron that was saved without its vectors needs their release."""
     classifier = Classifier.load(spark, model)
     if classifier.embedding is not None or vectors is None:
         return Scorer(classifier)
@@ -30,3 +32,25 @@ def predict_posts(
     scorer = load_scorer(spark, model, vectors, output)
     scores = scorer.score(with_cleaned(ingest_posts(spark, posts, output)), ["line_no", "file_name", "post_id"])
     return Table(spark, f"{output}/predictions").replace(scores.withColumn("prediction", prediction()))
+
+
+def evaluate_model(
+    spark: SparkSession, posts: PostFiles, model: str, output: str, vectors: VectorFiles | None = None
+) -> DataFrame:
+    """Evaluate a saved model on labelled files. Writes ``predictions`` and, for each file, ``metrics``, and returns those.
+
+    Every record of a file is either rejected as broken, skipped for want of a binary label or a text, or scored.
+    """
+    scorer = load_scorer(spark, model, vectors, output)
+    records = ingest_posts(spark, posts, output).withColumn("label", binary_label())
+    scores = scorer.score(with_cleaned(records.where(is_usable())), ["line_no", "file_name", "label"])
+    scores = Table(spark, f"{output}/predictions").replace(scores.withColumn("prediction", prediction()))
+
+    rejected = Table(spark, f"{output}/quarantine/posts").read().select("file_name", F.lit(True).alias("rejected"))
+    unscored = rejected.union(records.where(~is_usable()).select("file_name", F.lit(False)))
+    counts = [F.count_if("rejected").alias("n_rejected"), F.count_if(~F.col("rejected")).alias("n_skipped"), *tallies()]
+    files = scores.unionByName(unscored, allowMissingColumns=True).groupBy("file_name").agg(*counts)
+    n, *metrics = metrics_from_tallies()
+    if_scored = (F.when(n > 0, metric).alias(name) for name, metric in zip(METRICS, metrics))
+    results = files.select("file_name", "n_rejected", "n_skipped", n, "tp", "fp", "fn", "tn", *if_scored)
+    return Table(spark, f"{output}/metrics").replace(results)

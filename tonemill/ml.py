@@ -13,7 +13,7 @@ from tonemill.functions.metrics import prediction
 from tonemill.functions.normalization import clean_text
 from tonemill.models.classifier import Classifier
 from tonemill.models.scoring import Scorer
-from tonemill.operators.features import vector_lookup
+from tonemill.operators.features import SEQUENCE_LENGTH
 from tonemill.operators.splits import SEED
 from tonemill.operators.text import with_cleaned
 from tonemill.sources.outputs import Table
@@ -61,14 +61,19 @@ class SentimentClassifier(_TextParams, Estimator, HasLabelCol, HasSeed, HasValid
     activation = _param("activation", "a perceptron's hidden activation", TypeConverters.toString)
     widths = _param("widths", "the widths of convolutional filters", TypeConverters.toListInt)
     filters = _param("filters", "the number of filters of each width", TypeConverters.toInt)
+    sequenceLength = _param("sequenceLength", "the tokens in a padded sequence", TypeConverters.toInt)
+    stem = _param("stem", "whether tokens are stemmed before they are looked up", TypeConverters.toBoolean)
+    workers = _param("workers", "the tasks that train side by side", TypeConverters.toInt)
+    localSteps = _param("localSteps", "the batches that a worker takes between averagings", TypeConverters.toInt)
 
     def __init__(self, **params):
         super().__init__(**params)
-        self._setDefault(idCol="line_no", kind="mlp", seed=SEED)
+        self._setDefault(idCol="line_no", kind="mlp", seed=SEED, sequenceLength=SEQUENCE_LENGTH, stem=True)
 
     def _fit(self, dataset: DataFrame) -> "SentimentModel":
         given = {param.name: value for param, value in self.extractParamMap().items()}
-        options = given | {"batch_size": given.get("batchSize"), "learning_rate": given.get("learningRate")}
+        renamed = {"batch_size": "batchSize", "learning_rate": "learningRate", "local_steps": "localSteps"}
+        options = given | {setting: given.get(param) for setting, param in renamed.items()}
         validates = F.col(given["validationIndicatorCol"]) if "validationIndicatorCol" in given else F.lit(False)
         splits = dataset.select(
             F.col(given["idCol"]).cast("bigint").alias("line_no"),
@@ -76,7 +81,7 @@ class SentimentClassifier(_TextParams, Estimator, HasLabelCol, HasSeed, HasValid
             F.col(self.getLabelCol()).cast("int").alias("label"),
             F.col(self.getInputCol()).alias("tweet"),
         )
-        with Corpus(splits, self._vectors(dataset)) as corpus:
+        with Corpus(splits, self._vectors(dataset), given["sequenceLength"], given["stem"]) as corpus:
             run = corpus.train(QUICK[given["kind"]].adjusted(options), fresh_folder(dataset.sparkSession, "fit"))
         return self._copyValues(SentimentModel(run.classifier, run.history))
 
@@ -94,9 +99,8 @@ class SentimentModel(_TextParams, Model):
         self.history = history
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        pretrained = None if self.classifier.embedding else vector_lookup(self._vectors(dataset), self.classifier.stem)
         cleaned = with_cleaned(dataset, self.getInputCol())
-        scores = Scorer(self.classifier, pretrained).score(cleaned, cleaned.columns)
+        scores = Scorer(self.classifier).score(cleaned, cleaned.columns)
         positive = F.col("probability")
         by_label = F.when(positive.isNotNull(), array_to_vector(F.array(1 - positive, positive)))
         return scores.withColumns({"prediction": prediction().cast("double"), "probability": by_label})

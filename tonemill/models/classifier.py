@@ -13,10 +13,12 @@ from tonemill.operators.embedding import Embedding
 from tonemill.operators.features import SEQUENCE_LENGTH
 from tonemill.sources.outputs import Table
 
+# The dense weights are held in every task and collected when a model is loaded, so their units are bounded.
 MAX_UNITS = 20_000
 
 _UNIT_SCHEMA = "layer_no int, unit_no bigint, filter_width int, weights array<double>, bias double"
 _EMBEDDING_LAYER = 0
+_PRETRAINED_LAYER = -1
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,6 +29,7 @@ class Classifier:
         embedding: the vocabulary and vectors of a convolutional network. A perceptron has none of its own.
         sequence_length: how many tokens of a post a convolutional network sees.
         stem: whether tokens are stemmed before their vectors are looked up.
+        pretrained: ``word`` and ``vector`` of the words that a perceptron pools. With them, a saved copy stands alone.
     """
 
     network: Network
@@ -34,8 +37,11 @@ class Classifier:
     embedding: Embedding | None = None
     sequence_length: int = SEQUENCE_LENGTH
     stem: bool = True
+    pretrained: DataFrame | None = None
 
     def __post_init__(self):
+        if sum(shape[0] for shape, _ in self.network.layout()[1::2]) > MAX_UNITS:
+            raise ValueError(f"A model must have from 1 to {MAX_UNITS} units.")
         if self.weights.shape != (self.network.parameters,) or not np.isfinite(self.weights).all():
             raise ValueError(f"The network needs {self.network.parameters} finite weights.")
         if isinstance(self.network, ConvNet):
@@ -50,6 +56,9 @@ class Classifier:
         if self.embedding is not None:
             matrix = self.embedding.matrix.withColumnsRenamed({"token_id": "unit_no"})
             rows = rows.unionByName(matrix.withColumn("layer_no", F.lit(_EMBEDDING_LAYER)), allowMissingColumns=True)
+        elif self.pretrained is not None:
+            words = self.pretrained.select("word", "vector", F.lit(_PRETRAINED_LAYER).alias("layer_no"))
+            rows = rows.unionByName(words, allowMissingColumns=True)
         activation = self.network.activation if isinstance(self.network, Perceptron) else "relu"
         options = {"activation": activation, "sequence_length": self.sequence_length, "stem": self.stem}
         Table(spark, path).replace(rows.withColumns({name: F.lit(value) for name, value in options.items()}))
@@ -58,10 +67,13 @@ class Classifier:
     def load(spark: SparkSession, path: str) -> "Classifier":
         """The classifier that :meth:`save` stored."""
         rows = Table(spark, path).read()
-        layers = _layers(rows.where(F.col("layer_no") != _EMBEDDING_LAYER))
+        layers = _layers(rows.where(F.col("layer_no") > _EMBEDDING_LAYER))
         options = layers[0][0]
-        if "vector" not in rows.columns:
-            return Classifier(*_perceptron(layers, options.activation), stem=options.stem)
+        if "kind" not in rows.columns:
+            words = rows.where(F.col("layer_no") == _PRETRAINED_LAYER)
+            pretrained = words.select("word", "vector") if "vector" in rows.columns else None
+            network, weights = _perceptron(layers, options.activation)
+            return Classifier(network, weights, None, options.sequence_length, options.stem, pretrained)
         matrix = rows.where(F.col("layer_no") == _EMBEDDING_LAYER).withColumnRenamed("unit_no", "token_id")
         embedding = Embedding.from_matrix(matrix)
         return Classifier(*_convnet(layers, embedding.dimension), embedding, options.sequence_length, options.stem)

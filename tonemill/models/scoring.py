@@ -1,6 +1,7 @@
 """Scoring cleaned posts. Features are built and consumed inside the same task, so only a probability comes back."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -13,7 +14,7 @@ from tonemill.arrays import to_arrow, to_numpy
 from tonemill.cluster import ship_package
 from tonemill.models.classifier import Classifier
 from tonemill.models.networks import Network
-from tonemill.operators.features import mean_vectors, padded_entries
+from tonemill.operators.features import mean_vectors, padded_entries, vector_lookup
 from tonemill.operators.lookup import Matches, WordLookup
 
 
@@ -21,33 +22,59 @@ class Scorer:
     """A classifier with its word vectors in place. Build it once and score any number of DataFrames or batches.
 
     Args:
-        pretrained: the vectors that a perceptron pools. A convolutional classifier brings its own.
+        pretrained: the vectors that a perceptron pools, unless it brings its own, as a convolutional classifier does.
     """
 
     def __init__(self, classifier: Classifier, pretrained: WordLookup | None = None):
         network, weights, embedding = classifier.network, classifier.weights.astype(np.float64), classifier.embedding
+        if pretrained is None and classifier.pretrained is not None:
+            pretrained = vector_lookup(classifier.pretrained, classifier.stem)
         if embedding is not None:
-            self._lookup = WordLookup(embedding.words, "vector", classifier.stem)
-            self._kernel = partial(_score_sequences, network, weights, embedding.special, classifier.sequence_length)
+            self.lookup = WordLookup(embedding.words, "vector", classifier.stem)
+            self.kernel = partial(_score_sequences, network, weights, embedding.special, classifier.sequence_length)
         elif pretrained is None or pretrained.width not in (None, network.dimension):
             raise ValueError(f"The perceptron needs pretrained vectors of width {network.dimension}.")
         else:
-            self._lookup = pretrained
-            self._kernel = partial(_score_pooled, network, weights)
+            self.lookup = pretrained
+            self.kernel = partial(_score_pooled, network, weights)
 
     def score(self, cleaned: DataFrame, keep: Sequence[str], name: str = "probability") -> DataFrame:
         """The columns ``keep`` and the probability of label 1, which is null where ``cleaned`` is."""
-        return self._lookup.apply(cleaned, self._kernel, name, DoubleType(), keep)
+        return self.lookup.apply(cleaned, self.kernel, name, DoubleType(), keep)
 
 
-def score_with_all(cleaned: DataFrame, scorers: dict[str, Scorer], keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep`` and a column of probabilities named after each scorer, from a single scan."""
-    carried = list(keep)
-    for place, (name, scorer) in enumerate(scorers.items(), 1):
-        still_needed = ["cleaned"] if place < len(scorers) and "cleaned" not in keep else []
-        cleaned = scorer.score(cleaned, carried + still_needed, name)
-        carried.append(name)
-    return cleaned
+class Panel:
+    """Several named scorers that work in one scan.
+
+    If the words of any are too many to broadcast, all share one lookup, so that a post is stored and moved at most once.
+    """
+
+    def __init__(self, scorers: dict[str, Scorer]):
+        lookups = [scorer.lookup for scorer in scorers.values()]
+        if all(lookup.fits for lookup in lookups) or len(lookups) == 1 or len({own.stem for own in lookups}) > 1:
+            self._steps = [(scorer.lookup, {name: scorer.kernel}) for name, scorer in scorers.items()]
+        else:
+            self._steps = [(WordLookup.joined(lookups), {name: scorer.kernel for name, scorer in scorers.items()})]
+
+    def score(self, cleaned: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` and a column of probabilities named after each scorer."""
+        carried = list(keep)
+        for place, (lookup, kernels) in enumerate(self._steps, 1):
+            still_needed = ["cleaned"] if place < len(self._steps) and "cleaned" not in keep else []
+            cleaned = lookup.apply_each(cleaned, kernels, DoubleType(), carried + still_needed)
+            carried += kernels
+        return cleaned
+
+
+def score_sequences(rows: DataFrame, convnet: Classifier, token_ids: str = "token_ids") -> DataFrame:
+    """Add ``probability`` to rows whose id sequences have been prepared already. It is null where they are.
+
+    The ids are looked up as if they were words, so a matrix of any size will do.
+    """
+    embedding = convnet.embedding
+    by_id = embedding.matrix.select(F.col("token_id").cast("string").alias("word"), "vector")
+    spelled = rows.withColumn("cleaned", F.array_join(F.col(token_ids).cast("array<string>"), " "))
+    return Scorer(replace(convnet, embedding=replace(embedding, words=by_id), stem=False)).score(spelled, rows.columns)
 
 
 def score_features(rows: DataFrame, perceptron: Classifier, features: str = "features") -> DataFrame:

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, LongType
 
 from tonemill.cluster import materialize
+from tonemill.functions.labels import is_usable
+from tonemill.functions.normalization import token_count
 from tonemill.operators.embedding import Embedding
 from tonemill.operators.joins import join_entries
 from tonemill.operators.lookup import Matches, WordLookup
 from tonemill.operators.text import token_rows
 from tonemill.operators.vectors import DIMENSION
+from tonemill.operators.vocabulary import used_vectors, with_token_ids
 
 SEQUENCE_LENGTH = 40
 
@@ -86,3 +89,30 @@ def embedded(encoded: DataFrame, embedding: Embedding, key: str = "line_no") ->
     positions = encoded.select(key, F.posexplode("token_ids").alias("position", "token_id"))
     joined = join_entries(positions, embedding.matrix.select("token_id", "vector"), ["token_id"], [key, "position"])
     return joined.select(key, "position", "token_id", "vector")
+
+
+def profile(cleaned: DataFrame, vectors: WordLookup, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Each ``split``'s size and label balance, and the largest arrays that its usable posts are turned into.
+
+    Both kinds of features are built for every usable post, so a fault in either shows in its size.
+
+    Args:
+        cleaned: stored or materialized rows of ``split``, ``label`` and ``cleaned``.
+    """
+    usable = is_usable(content="cleaned")
+    examples = cleaned.where(usable)
+    words = used_vectors(vectors.table.select("word"), examples.where(F.col("split") == "train"), vectors.stem)
+    widths = pooled(examples, vectors, ["split"]).select("split", F.array_size("features").alias("feature_width"))
+    encoded = sequences(examples, with_token_ids(words), ["split"], length, vectors.stem)
+    lengths = encoded.select("split", F.array_size("token_ids").alias("sequence_length"))
+    everything = cleaned.withColumn("post", F.lit(True))
+    for sizes in (widths, lengths):
+        everything = everything.unionByName(sizes, allowMissingColumns=True)
+    return everything.groupBy("split").agg(
+        F.count("post").alias("n_posts"),
+        F.count_if(usable).alias("n_usable"),
+        F.count_if(usable & (F.col("label") == 1)).alias("n_positive"),
+        F.sum(F.when(usable, token_count("cleaned")).otherwise(0)).alias("n_tokens"),
+        F.max("feature_width").alias("feature_width"),
+        F.max("sequence_length").alias("sequence_length"),
+    )

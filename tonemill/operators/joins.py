@@ -30,7 +30,8 @@ def broadcast_size(table: DataFrame) -> Column:
     size = F.lit(_ROW_OVERHEAD_BYTES)
     for field in table.schema:
         if isinstance(field.dataType, ArrayType):
-            size += F.array_size(field.name) * (4 if field.dataType.elementType == FloatType() else 8)
+            element_bytes = 4 if field.dataType.elementType == FloatType() else 8
+            size += F.coalesce(F.array_size(field.name), F.lit(0)) * element_bytes
         elif isinstance(field.dataType, StringType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
     return F.coalesce(F.sum(size), F.lit(0))

@@ -4,16 +4,16 @@ Joining each token to its 800-byte vector and grouping back would move some 150
 commonest words would swamp single tasks. So the words come to the posts instead:
 
 1. A table that is measured to fit ``spark.tonemill.broadcastBytes`` is broadcast, and no post moves.
-2. Of a larger table, the words in most demand are broadcast up to that limit. If that covers all words that the
-   posts use, again no post moves.
-3. Otherwise the posts are dealt into blocks of about ``spark.tonemill.blockTokens`` tokens, and a join sends each
-   block one copy of each remaining word that it uses. These words are the rare ones, so the join has no hot key.
+2. Of a larger table, the words that the first posts use most are broadcast up to that limit, once. A post that has no
+   other word is finished where it lies.
+3. Only the remaining posts are dealt into blocks of about ``spark.tonemill.blockTokens`` tokens, and a join sends each
+   block one copy of each word that it still lacks. These words are the rare ones, so the join has no hot key.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tonemill.arrays import to_arrow, to_numpy
 from tonemill.cluster import BLOCK_TOKENS, BROADCAST_BYTES, limit, materialize, ship_package
@@ -41,135 +41,186 @@ class Matches(NamedTuple):
         starts: where each post's tokens begin in ``entries``, and finally where the last post's end.
         entries: for each token the index of its value, or ``len(values)`` if the table lacks its word.
         values: the values of the words that this batch uses.
+        words: the word of each value.
     """
 
     starts: np.ndarray
     entries: np.ndarray
     values: np.ndarray
+    words: list[str]
 
 
 Kernel = Callable[[Matches], np.ndarray]
+# Gives any rows for a batch of posts, from the batch and its matches in each of the table's columns of values.
+Work = Callable[[pa.RecordBatch, list[Matches]], list[pa.Array]]
 
 
 class WordLookup:
-    """A column of a table with distinct ``word`` values, made ready for tasks that work on cleaned posts.
+    """Columns of a table with distinct ``word`` values, made ready for tasks that work on cleaned posts.
 
     Args:
         table: it is read several times, so it should be stored or materialized.
-        value: the column to look up: numbers, or arrays of one length.
+        values: the column, or columns, to look up: numbers, or arrays of one length. Null means that a word has none.
         stem: whether tokens are stemmed first. The table's words never are.
 
     Attributes:
         size: the number of words.
-        width: the length of the arrays, if there are any.
+        width: the length of the first column's arrays, if there are any.
     """
 
-    def __init__(self, table: DataFrame, value: str, stem: bool = True):
+    def __init__(self, table: DataFrame, values: str | Sequence[str], stem: bool = True):
+        values = [values] if isinstance(values, str) else list(values)
+        self.table, self.stem = table.select("word", *values), stem
         self._spark = table.sparkSession
-        self._stem = stem
-        self._table = table.select("word", F.col(value).alias("value"))
-        is_array = isinstance(table.schema[value].dataType, ArrayType)
-        width = F.max(F.array_size("value")) if is_array else F.lit(None)
-        measures = self._table.agg(F.count("*"), width, broadcast_size(self._table))
-        self.size, self.width, self._bytes = measures.first()
+        is_array = isinstance(table.schema[values[0]].dataType, ArrayType)
+        width = F.max(F.array_size(values[0])) if is_array else F.lit(None)
+        self.size, self.width, table_bytes = self.table.agg(F.count("*"), width, broadcast_size(self.table)).first()
+        self.fits = table_bytes <= limit(self._spark, BROADCAST_BYTES)
+        self._shared: Broadcast | None = None
+
+    @classmethod
+    def joined(cls, lookups: Sequence["WordLookup"]) -> "WordLookup":
+        """One lookup with a column for each of several that stem alike."""
+        tables = [lookup.table.toDF("word", f"value_{place}") for place, lookup in enumerate(lookups)]
+        table = materialize(reduce(partial(DataFrame.join, on="word", how="full"), tables))
+        return cls(table, table.columns[1:], lookups[0].stem)
 
     def apply(self, posts: DataFrame, kernel: Kernel, name: str, data_type: DataType, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` and a column ``name`` with the kernel's value for each post.
 
         ``posts`` has a column ``cleaned``. Where that is null, so is the result.
         """
-        ship_package(self._spark)
+        return self.apply_each(posts, {name: kernel}, data_type, keep)
+
+    def apply_each(
+        self, posts: DataFrame, kernels: dict[str, Kernel], data_type: DataType, keep: Sequence[str]
+    ) -> DataFrame:
+        """Like :meth:`apply`, with a named kernel for each column of values."""
         posts = posts.select(*dict.fromkeys([*keep, "cleaned"]))
-        schema = StructType([posts.schema[column] for column in keep]).add(name, data_type)
-        task = _Task(kernel, name, tuple(keep), self._stem)
-        if self._bytes <= limit(self._spark, BROADCAST_BYTES):
-            return task.in_place(posts, self._whole_table, schema)
+        schema = StructType([posts.schema[column] for column in keep])
+        for name in kernels:
+            schema.add(name, data_type)
+        return self.flat_map(posts, partial(_with_kernel_values, tuple(keep), tuple(kernels.values())), schema)
 
-        blocks, requests = self._blocks_and_requests(posts)
+    def flat_map(self, posts: DataFrame, work: Work, schema: StructType) -> DataFrame:
+        """The rows that ``work`` makes of the posts, batch by batch. Every post is in exactly one batch."""
+        ship_package(self._spark)
+        schema = schema.toNullable()
+        if self._shared is None or not (self.fits or self._shared.value.decided):
+            entries = self.table if self.fits else self._most_wanted(posts)
+            self._shared = self._spark.sparkContext.broadcast(_Entries(entries.toArrow()))
+        task = _Task(work, to_arrow_schema(schema), self.stem, self._shared)
+        if self.fits:
+            return posts.mapInArrow(task.finish_all, schema)
+
+        outcomes = StructType().add("done", schema).add("post", posts.schema.toNullable())
+        outcomes.add("lacking", ArrayType(StringType()))
+        tried = posts.mapInArrow(partial(task.finish_some, to_arrow_schema(outcomes)), outcomes)
+        tried = materialize(tried.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
+        done, waiting = tried.where(F.col("lacking").isNull()).select("done.*"), tried.where(F.col("lacking").isNotNull())
+        n_tokens = waiting.agg(F.sum(F.coalesce(token_count("post.cleaned"), F.lit(1)))).first()[0]
+        if not n_tokens:
+            return done
+        block = F.pmod("lot", F.lit(math.ceil(n_tokens / limit(self._spark, BLOCK_TOKENS))))
+        requests = waiting.select(block.alias("wanted_by"), F.explode("lacking").alias("word")).distinct()
+        rare = self.table.join(requests, "word").groupBy("wanted_by")
+        blocks = waiting.select("post", block.alias("block")).groupBy("block")
+        return done.union(blocks.cogroup(rare).applyInArrow(lambda own, words: task.finish_block(own, words), schema))
+
+    def _most_wanted(self, posts: DataFrame) -> DataFrame:
+        """The posts' commonest words that fit the limit, with null values for those that the table lacks."""
+        used = with_stems(posts).select(each(F.col("stems"))) if self.stem else posts.select(each(tokens("cleaned")))
         # Demand is counted in logarithmic levels, so that only a short histogram of it has to be collected.
-        demand = requests.groupBy("word").agg(F.floor(4 * F.log2(F.count("*"))).alias("demand"))
-        used = materialize(self._table.join(demand, "word"))
-        highest_left_out = self._highest_demand_beyond_limit(used)
-        if highest_left_out is None:
-            return task.in_place(blocks, self._broadcast(used), schema)
-        is_rare = F.col("demand") <= highest_left_out
-        rare = used.where(is_rare).join(requests, "word").select("wanted_by", "word", "value")
-        return task.by_block(blocks, self._broadcast(used.where(~is_rare)), rare, schema)
-
-    @cached_property
-    def _whole_table(self) -> Broadcast:
-        return self._broadcast(self._table)
-
-    def _broadcast(self, measured: DataFrame) -> Broadcast:
-        return self._spark.sparkContext.broadcast(_Entries(measured.select("word", "value").toArrow()))
-
-    def _blocks_and_requests(self, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The posts with a ``_block``, and the distinct words that each block wants."""
-        posts = materialize(posts.withColumn("_block", F.xxhash64(F.monotonically_increasing_id())))
-        n_tokens = posts.agg(F.sum(F.coalesce(token_count("cleaned"), F.lit(1)))).first()[0] or 1
-        n_blocks = math.ceil(n_tokens / limit(self._spark, BLOCK_TOKENS))
-        blocks = posts.withColumn("_block", F.pmod("_block", F.lit(n_blocks)))
-        if self._stem:
-            wanted = with_stems(blocks).select("_block", each(F.col("stems")))
-        else:
-            wanted = blocks.select("_block", each(tokens("cleaned")))
-        return blocks, materialize(wanted.toDF("wanted_by", "word").distinct())
-
-    def _highest_demand_beyond_limit(self, used: DataFrame) -> int | None:
-        """Fill the broadcast with the most wanted words, and return the first level of demand that does not fit."""
-        room = limit(self._spark, BROADCAST_BYTES)
-        sizes = used.groupBy("demand").agg(broadcast_size(self._table))
-        for demand, size in sorted(sizes.collect(), reverse=True):
-            room -= size
-            if room < 0:
-                return demand
-        return None
+        counts = used.toDF("word").fillna("").groupBy("word").agg(F.floor(4 * F.log2(F.count("*"))).alias("demand"))
+        wanted = materialize(counts.join(self.table, "word", "left"))
+        room, least = limit(self._spark, BROADCAST_BYTES), math.inf
+        for demand, size in sorted(wanted.groupBy("demand").agg(broadcast_size(self.table)).collect(), reverse=True):
+            if (room := room - size) >= 0:
+                least = demand
+        return wanted.where(F.col("demand") >= least).select(self.table.columns)
 
 
 class _Entries:
-    """Words and their values in the memory of one process."""
-
-    def __init__(self, table: pa.Table):
-        self.row_of = {word: row for row, word in enumerate(table["word"].to_pylist())}
-        self.values = to_numpy(table["value"])
-
-
-@dataclass(frozen=True)
-class _Task:
-    kernel: Kernel
-    name: str
-    keep: tuple[str, ...]
-    stem: bool
+    """Words and their values in the memory of one process.
 
-    def in_place(self, posts: DataFrame, entries: Broadcast, schema: StructType) -> DataFrame:
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (self._run(batch, [entries.value]) for batch in batches)
+    Attributes:
+        decided: all words that need not be asked for again, whether or not they have a value.
+    """
 
-        return posts.mapInArrow(look_up, schema)
+    def __init__(self, table: pa.Table):
+        self.decided = set(table["word"].to_pylist())
+        self.columns = []
+        for name in table.column_names[1:]:
+            words, values = table.select(["word", name]).drop_null().columns
+            self.columns.append(({word: row for row, word in enumerate(words.to_pylist())}, to_numpy(values)))
 
-    def by_block(self, blocks: DataFrame, common: Broadcast, rare: DataFrame, schema: StructType) -> DataFrame:
-        def look_up(posts: pa.Table, own_words: pa.Table) -> pa.Table:
-            sources = [common.value, _Entries(own_words)]
-            results = [self._run(batch, sources) for batch in posts.to_batches(_BATCH_ROWS)]
-            return pa.Table.from_batches(results).cast(to_arrow_schema(schema))
 
-        return blocks.groupBy("_block").cogroup(rare.groupBy("wanted_by")).applyInArrow(look_up, schema)
+class _Tokens(NamedTuple):
+    starts: np.ndarray
+    codes: np.ndarray
+    words: list[str]
 
-    def _run(self, batch: pa.RecordBatch, sources: Sequence[_Entries]) -> pa.RecordBatch:
-        result = to_arrow(self.kernel(self._match(batch["cleaned"], sources)), batch["cleaned"].is_null())
-        return pa.record_batch({**{column: batch[column] for column in self.keep}, self.name: result})
+    def of_posts(self, chosen: np.ndarray) -> "_Tokens":
+        lengths = np.diff(self.starts)
+        return _Tokens(np.append(0, np.cumsum(lengths[chosen])), self.codes[np.repeat(chosen, lengths)], self.words)
 
-    def _match(self, cleaned: pa.Array, sources: Sequence[_Entries]) -> Matches:
-        starts, codes, words = distinct_tokens(cleaned)
-        if self.stem:
-            words = stem_tokens(words)
-        entry_of, values, found = np.full(len(words), -1), [], 0
-        for source in sources:
-            rows = np.array([source.row_of.get(word, -1) for word in words])
+    def matches(self, sources: Sequence[tuple[dict[str, int], np.ndarray]]) -> Matches:
+        entry_of, values, found = np.full(len(self.words), -1), [], []
+        for row_of, source_values in sources:
+            rows = np.array([row_of.get(word, -1) for word in self.words])
             hits = np.flatnonzero(rows >= 0)
             if len(hits):
-                entry_of[hits] = found + np.arange(len(hits))
-                values.append(source.values[rows[hits]])
-                found += len(hits)
-        entry_of[entry_of < 0] = found
-        return Matches(starts, entry_of[codes], np.concatenate(values or [np.empty(0)]))
+                entry_of[hits] = len(found) + np.arange(len(hits))
+                values.append(source_values[rows[hits]])
+                found += [self.words[hit] for hit in hits.tolist()]
+        entry_of[entry_of < 0] = len(found)
+        return Matches(self.starts, entry_of[self.codes], np.concatenate(values or [np.empty(0)]), found)
+
+
+@dataclass(frozen=True)
+class _Task:
+    work: Work
+    schema: pa.Schema
+    stem: bool
+    shared: Broadcast
+
+    def finish_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (self._finish(batch, self._tokens(batch)) for batch in batches)
+
+    def finish_some(self, outcomes: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The results of the posts whose words are all decided, and the other posts with the words that they lack."""
+
+        def outcome(count: int, **given: pa.Array) -> pa.RecordBatch:
+            return pa.record_batch([given.get(field.name, pa.nulls(count)).cast(field.type) for field in outcomes], outcomes)
+
+        for batch in batches:
+            own, decided = self._tokens(batch), self.shared.value.decided
+            is_open = np.array([word not in decided for word in own.words])[own.codes]
+            open_tokens = np.add.reduceat(is_open, own.starts[:-1])
+            waits = open_tokens > 0
+            if not waits.all():
+                done = self._finish(batch.filter(~waits), own.of_posts(~waits))
+                yield outcome(len(done), done=done.to_struct_array())
+            words = pa.array(own.words, pa.string()).take(own.codes[is_open])
+            lacking = pa.ListArray.from_arrays(np.append(0, np.cumsum(open_tokens[waits])), words)
+            yield outcome(len(lacking), post=batch.filter(waits).to_struct_array(), lacking=lacking)
+
+    def finish_block(self, posts: pa.Table, own_words: pa.Table) -> pa.Table:
+        rare = _Entries(own_words.drop_columns("wanted_by"))
+        batches = pa.Table.from_struct_array(posts["post"]).to_batches(_BATCH_ROWS)
+        return pa.Table.from_batches([self._finish(batch, self._tokens(batch), rare) for batch in batches])
+
+    def _tokens(self, batch: pa.RecordBatch) -> _Tokens:
+        starts, codes, words = distinct_tokens(batch["cleaned"])
+        return _Tokens(starts, codes, stem_tokens(words) if self.stem else words)
+
+    def _finish(self, batch: pa.RecordBatch, own: _Tokens, *rare: _Entries) -> pa.RecordBatch:
+        by_column = zip(*(entries.columns for entries in (self.shared.value, *rare)))
+        return pa.record_batch(self.work(batch, list(map(own.matches, by_column))), self.schema.names).cast(self.schema)
+
+
+def _with_kernel_values(
+    keep: Sequence[str], kernels: Sequence[Kernel], batch: pa.RecordBatch, matches: list[Matches]
+) -> list[pa.Array]:
+    is_null = batch["cleaned"].is_null()
+    return [*map(batch.column, keep), *(to_arrow(kernel(own), is_null) for kernel, own in zip(kernels, matches))]

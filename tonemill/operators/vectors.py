@@ -30,7 +30,8 @@ def current_vectors(valid: DataFrame) -> DataFrame:
 def numbered_vectors(valid: DataFrame) -> DataFrame:
     """Each word's last vector and its ``word_id``: the place of that line among all valid lines."""
     ids = with_position(valid.select("line_no"), ["line_no"], "word_id")
-    return last_per_key(valid, ["word"], "line_no").join(ids, "line_no").select("word", "word_id", "vector")
+    winners = valid.groupBy("word").agg(F.max("line_no").alias("line_no")).join(ids, "line_no").drop("word")
+    return valid.join(winners, "line_no").select("word", "word_id", "vector")
 
 
 def merge_vectors(stored: DataFrame, update: DataFrame) -> DataFrame:

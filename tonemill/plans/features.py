@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.cluster import fresh_folder, materialize
-from tonemill.functions.labels import is_usable
-from tonemill.functions.normalization import token_count
+from tonemill.cluster import materialize, output_folder
 from tonemill.jobs import datasets
 from tonemill.operators import features
 from tonemill.operators.embedding import Embedding
 from tonemill.operators.splits import three_way_split
 from tonemill.operators.text import with_cleaned
-from tonemill.operators.vectors import DIMENSION
 from tonemill.operators.vocabulary import used_vectors, with_token_ids
 from tonemill.plans import inputs
 
@@ -37,35 +34,27 @@ def embed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return features.embedded(features.sequences(held_out, embedding.numbered_words, ["line_no"]), embedding)
 
 
-def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Each split's size and label balance, and the shapes of the features that its usable posts yield.
+def token_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token of the held-out posts with the pretrained vector of its stem, or zeros: what pooling averages."""
+    held_out = inputs.posts(spark, folder, "test_posts").where(F.col("tweet").isNotNull())
+    tokens = features.token_vectors(with_cleaned(held_out), inputs.vectors(spark, folder))
+    return tokens.select("line_no", "position", "token", "stem", "vector")
+
 
-    Pooled features are as wide as the word vectors and sequences are padded to one length, so neither is built here.
-    """
-    width = inputs.vectors(spark, folder).agg(F.max(F.array_size("vector"))).first()[0] or DIMENSION
+def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each split's size and label balance, and the measured shapes of the features that its usable posts yield."""
     splits = three_way_split(inputs.posts(spark, folder), inputs.posts(spark, folder, "test_posts"))
-    usable = is_usable()
-    return (
-        with_cleaned(splits)
-        .groupBy("split")
-        .agg(
-            F.count("*").alias("n_posts"),
-            F.count_if(usable).alias("n_usable"),
-            F.count_if(usable & (F.col("label") == 1)).alias("n_positive"),
-            F.sum(F.when(usable, token_count("cleaned")).otherwise(0)).alias("n_tokens"),
-            F.max(F.when(usable, width)).alias("feature_width"),
-            F.max(F.when(usable, features.SEQUENCE_LENGTH)).alias("sequence_length"),
-        )
-    )
+    cleaned = materialize(with_cleaned(splits).select("split", "label", "cleaned"))
+    return features.profile(cleaned, features.vector_lookup(inputs.vectors(spark, folder)))
 
 
 def prepare_pooled_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The raw deliveries turned into labelled mean vectors for all three splits."""
     posts, vectors = inputs.delivered_posts(folder), inputs.delivered_vectors(folder)
-    return datasets.prepare_pooled_dataset(spark, posts, vectors, fresh_folder(spark, "pooled"))
+    return datasets.prepare_pooled_dataset(spark, posts, vectors, output_folder(spark, "prepare_pooled_dataset"))
 
 
 def prepare_sequence_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The raw deliveries turned into labelled id sequences for all three splits."""
     posts, vectors = inputs.delivered_posts(folder), inputs.delivered_vectors(folder)
-    return datasets.prepare_sequence_dataset(spark, posts, vectors, fresh_folder(spark, "sequences"))
+    return datasets.prepare_sequence_dataset(spark, posts, vectors, output_folder(spark, "prepare_sequence_dataset"))

@@ -1,22 +1,26 @@
 """Scores of the stored models, and reports on them."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.cluster import materialize, small_table
+from tonemill.cluster import concurrently, materialize, output_folder, small_table
 from tonemill.functions.labels import is_usable
 from tonemill.functions.metrics import prediction, sentiment_summary
 from tonemill.functions.normalization import token_count
 from tonemill.functions.times import posting_time, utc_day
-from tonemill.models.scoring import Scorer, score_with_all
+from tonemill.jobs.prediction import evaluate_model
+from tonemill.models.inspection import strongest_phrases
+from tonemill.models.scoring import Panel, Scorer
 from tonemill.operators import evaluation
+from tonemill.operators.embedding import Embedding
 from tonemill.operators.ranking import top_rows_per_group
 from tonemill.operators.splits import BATCH_SIZE, with_shuffle_position
 from tonemill.operators.text import with_cleaned
-from tonemill.plans import inputs
+from tonemill.plans import inputs, stored_models
 from tonemill.plans.stored_models import both_scorers, cleaned_corpus, convnet_scorer, perceptron_scorer
 
 ERRORS_LISTED = 100
@@ -38,7 +42,7 @@ def _held_out_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scores_by_model(cleaned: DataFrame, scorers: dict[str, Scorer], keep: Sequence[str]) -> DataFrame:
-    return score_with_all(cleaned, scorers, keep).unpivot(list(keep), list(scorers), "model_name", "probability")
+    return Panel(scorers).score(cleaned, keep).unpivot(list(keep), list(scorers), "model_name", "probability")
 
 
 def _all_scores(spark: SparkSession, folder: str, keep: Sequence[str]) -> DataFrame:
@@ -64,6 +68,28 @@ def evaluate_stored_models(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.evaluate(_all_scores(spark, folder, ["source", "label"]), ["model_name", "source"])
 
 
+def evaluate_labelled_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved copies of both models evaluated on each file of the raw delivery, with every record accounted for."""
+    root = output_folder(spark, "evaluate_labelled_files")
+    embedding = Embedding.for_corpus(inputs.vectors(spark, folder), inputs.cleaned_texts(spark, folder))
+    models = {"mlp": stored_models.perceptron(spark, folder), "cnn": stored_models.convnet(spark, folder, embedding)}
+
+    def evaluated(name: str) -> DataFrame:
+        models[name].save(spark, f"{root}/{name}/model")
+        metrics = evaluate_model(spark, inputs.delivered_posts(folder), f"{root}/{name}/model", f"{root}/{name}")
+        return metrics.select(F.lit(name).alias("model_name"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(evaluated, name) for name in models)))
+
+
+def filter_top_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten phrases of the corpus to which each filter of the convolutional classifier responds most."""
+    corpus = cleaned_corpus(spark, folder, [])
+    convnet = stored_models.convnet(spark, folder, Embedding.for_corpus(inputs.vectors(spark, folder), corpus))
+    unit_no = F.get(F.lit(stored_models.filter_units(spark, folder)), "filter_no").alias("unit_no")
+    return strongest_phrases(corpus, convnet).select(unit_no, "*").drop("filter_no")
+
+
 def batch_averaged_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The same metrics as means over shuffled batches of 128, to compare with figures that were measured that way."""
     by = ["model_name", "source"]
@@ -86,7 +112,7 @@ def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
 def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """All eight combinations of label and the two predictions, with how far apart the probabilities lie."""
     corpus = cleaned_corpus(spark, folder, ["label"])
-    scores = score_with_all(corpus.where(is_usable(content="cleaned")), both_scorers(spark, folder, corpus), ["label"])
+    scores = Panel(both_scorers(spark, folder, corpus)).score(corpus.where(is_usable(content="cleaned")), ["label"])
     predictions = [prediction(name).alias(f"{name}_prediction") for name in ("mlp", "cnn")]
     observed = scores.groupBy("label", *predictions).agg(
         F.count("*").alias("n_posts"), F.avg(F.abs(F.col("mlp") - F.col("cnn"))).alias("mean_gap")

@@ -1,16 +1,16 @@
 """The two models in the table ``model_weights``."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.cluster import concurrently, materialize
-from tonemill.models.classifier import Classifier, convnet_from_units, perceptron_from_units
+from tonemill.models.classifier import MAX_UNITS, Classifier, convnet_from_units, perceptron_from_units
 from tonemill.models.scoring import Scorer
 from tonemill.operators.embedding import Embedding
-from tonemill.operators.features import vector_lookup
 from tonemill.operators.text import with_cleaned
 from tonemill.plans import inputs
 from tonemill.sources.inputs import read_input
@@ -23,8 +23,8 @@ def _units(spark: SparkSession, folder: str, model_name: str) -> DataFrame:
 
 
 def perceptron(spark: SparkSession, folder: str) -> Classifier:
-    """The model ``mlp``, whose hidden layers use tanh."""
-    return perceptron_from_units(_units(spark, folder, "mlp"), "tanh")
+    """The model ``mlp``, whose hidden layers use tanh, with all pretrained vectors."""
+    return replace(perceptron_from_units(_units(spark, folder, "mlp"), "tanh"), pretrained=inputs.vectors(spark, folder))
 
 
 def convnet(spark: SparkSession, folder: str, embedding: Embedding) -> Classifier:
@@ -32,6 +32,12 @@ def convnet(spark: SparkSession, folder: str, embedding: Embedding) -> Classifie
     return convnet_from_units(_units(spark, folder, "cnn"), embedding)
 
 
+def filter_units(spark: SparkSession, folder: str) -> list[int]:
+    """The ``unit_no`` of each filter of the model ``cnn``, in the network's own order, which is by width."""
+    filters = _units(spark, folder, "cnn").where(F.col("layer_no") == 1).orderBy(F.array_size("weights"), "unit_no")
+    return [unit.unit_no for unit in filters.select("unit_no").limit(MAX_UNITS).collect()]
+
+
 def cleaned_corpus(spark: SparkSession, folder: str, keep: Sequence[str]) -> DataFrame:
     """The corpus cleaned once, for a query that first builds the embedding from it and then scores it."""
     return materialize(with_cleaned(inputs.posts(spark, folder)).select(*keep, "cleaned"))
@@ -39,7 +45,7 @@ def cleaned_corpus(spark: SparkSession, folder: str, keep: Sequence[str]) -> Dat
 
 def perceptron_scorer(spark: SparkSession, folder: str) -> Scorer:
     """The model ``mlp`` with all pretrained vectors."""
-    return Scorer(perceptron(spark, folder), vector_lookup(inputs.vectors(spark, folder)))
+    return Scorer(perceptron(spark, folder))
 
 
 def convnet_scorer(spark: SparkSession, folder: str, corpus: DataFrame) -> Scorer:

@@ -1,31 +1,25 @@
-"""Training runs. Models, histories and saves go to a new place in the shared folder."""
+"""Training runs. Their models, histories and saves go to :func:`tonemill.cluster.output_folder`."""
 
 from dataclasses import replace
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.cluster import concurrently, fresh_folder
+from tonemill.cluster import concurrently, materialize, output_folder
 from tonemill.functions.labels import is_usable
-from tonemill.jobs import experiments
-from tonemill.models.networks import ACTIVATIONS, Perceptron
-from tonemill.operators.splits import labelled, three_way_split, with_split
+from tonemill.jobs import datasets, experiments, fitting, prepared, refitting
 from tonemill.plans import inputs, stored_models
-from tonemill.sources.outputs import Table
-from tonemill.training.corpus import Corpus, Run
-from tonemill.training.recipes import QUICK, STUDY, Recipe
+from tonemill.plans.stored_models import MODEL_NAMES
+from tonemill.training.corpus import Corpus
+from tonemill.training.recipes import QUICK, STUDY
+from tonemill.training.runs import Run
 
 STOP_AFTER_EPOCH = 5
 
 
-def _split_corpus(spark: SparkSession, folder: str, with_test: bool = False) -> Corpus:
-    """The usable posts, cut into training and validation rows."""
-    posts = inputs.posts(spark, folder)
-    if with_test:
-        splits = three_way_split(posts, inputs.posts(spark, folder, "test_posts"))
-    else:
-        splits = with_split(labelled(posts))
-    return Corpus(splits.where(is_usable()), inputs.vectors(spark, folder))
+def _corpus_and_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return inputs.posts(spark, folder), inputs.vectors(spark, folder)
 
 
 def _whole_corpus(spark: SparkSession, folder: str) -> Corpus:
@@ -35,13 +29,12 @@ def _whole_corpus(spark: SparkSession, folder: str) -> Corpus:
 
 def _experiment(spark: SparkSession, folder: str, name: str) -> DataFrame:
     posts, vectors = inputs.delivered_posts(folder), inputs.delivered_vectors(folder)
-    return experiments.run_experiment(spark, posts, vectors, fresh_folder(spark, name), STUDY[name])
+    return experiments.run_experiment(spark, posts, vectors, output_folder(spark, f"{name}_experiment"), STUDY[name])
 
 
 def _fit_and_predict(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    with _split_corpus(spark, folder, with_test=True) as corpus:
-        run = corpus.train(QUICK[name], fresh_folder(spark, name))
-        return corpus.predict(run.classifier, ["val", "test"])
+    output, test_posts = output_folder(spark, f"{name}_fit"), inputs.posts(spark, folder, "test_posts")
+    return fitting.fit_model(spark, *_corpus_and_vectors(spark, folder), output, QUICK[name], test_posts=test_posts)
 
 
 def mlp_experiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +55,7 @@ def cnn_finetune_experiment(spark: SparkSession, folder: str) -> DataFrame:
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """The final metrics of the study's three models on one split, with the best values marked."""
     posts, vectors = inputs.delivered_posts(folder), inputs.delivered_vectors(folder)
-    return experiments.compare_models(spark, posts, vectors, fresh_folder(spark, "study"))
+    return experiments.compare_models(spark, posts, vectors, output_folder(spark, "compare_models"))
 
 
 def mlp_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,26 +70,30 @@ def cnn_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def finetune_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The embedding matrix after training it on the sentiment labels, with how far each row has moved."""
-    output = fresh_folder(spark, "finetune")
-    with _split_corpus(spark, folder) as corpus:
-        run = corpus.train(QUICK["cnn_finetune"], output)
-    accuracy = run.history.where(F.col("split") == "val").orderBy(F.desc("epoch")).first().accuracy
-    matrix = run.classifier.embedding.matrix_with_shift(corpus.embedding)
-    published = matrix.withColumn("val_accuracy", F.lit(accuracy).cast("double"))
-    return Table(spark, f"{output}/tuned_matrix").replace(published)
+    output = output_folder(spark, "finetune_embeddings")
+    return fitting.tune_embeddings(spark, *_corpus_and_vectors(spark, folder), output)
 
 
 def activation_search(spark: SparkSession, folder: str) -> DataFrame:
     """A perceptron for each hidden activation. The one with the lowest validation loss is chosen and saved."""
-    output = fresh_folder(spark, "search")
-    with _split_corpus(spark, folder) as corpus:
-        runs = corpus.train_all({name: Recipe(Perceptron(activation=name)) for name in ACTIVATIONS}, output)
-    return experiments.choose_best(runs, "activation", f"{output}/chosen")
+    output = output_folder(spark, "activation_search")
+    return fitting.search_activations(spark, *_corpus_and_vectors(spark, folder), output)
+
+
+def stemming_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """The perceptron with and without stemming, which matters because the vectors' words are not stemmed."""
+    output = output_folder(spark, "stemming_ablation")
+    return fitting.compare_stemming(spark, *_corpus_and_vectors(spark, folder), output)
+
+
+def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every labelled post's score by the one of five perceptrons that has not seen it."""
+    return fitting.cross_validate(spark, *_corpus_and_vectors(spark, folder), output_folder(spark, "cross_validate"))
 
 
 def resume_training(spark: SparkSession, folder: str) -> DataFrame:
     """Validation losses of a run that is stopped halfway and restarted from its saves, beside an unbroken run's."""
-    output, recipe = fresh_folder(spark, "resume"), QUICK["mlp"]
+    output, recipe = output_folder(spark, "resume_training"), QUICK["mlp"]
     first_half = replace(recipe, settings=replace(recipe.settings, epochs=STOP_AFTER_EPOCH))
 
     def stop_and_restart() -> Run:
@@ -106,7 +103,8 @@ def resume_training(spark: SparkSession, folder: str) -> DataFrame:
     def by_epoch(run: Run, split: str, column: str, name: str) -> DataFrame:
         return run.history.where(F.col("split") == split).select("epoch", F.col(column).alias(name))
 
-    with _split_corpus(spark, folder) as corpus:
+    posts, vectors = _corpus_and_vectors(spark, folder)
+    with Corpus(fitting.usable_splits(posts), vectors) as corpus:
         resumed, unbroken = concurrently(spark, stop_and_restart, lambda: corpus.train(recipe, f"{output}/unbroken"))
     return (
         by_epoch(resumed, "train", "n", "n_train")
@@ -119,11 +117,59 @@ def resume_training(spark: SparkSession, folder: str) -> DataFrame:
 def mlp_continue_training(spark: SparkSession, folder: str) -> DataFrame:
     """Loss and distance moved over ten full-batch updates of the stored perceptron."""
     with _whole_corpus(spark, folder) as corpus:
-        steps = corpus.refine(stored_models.perceptron(spark, folder), fresh_folder(spark, "mlp"))
+        steps = corpus.refine(stored_models.perceptron(spark, folder), output_folder(spark, "mlp_continue_training"))
     return steps.drop("embedding_shift", "pad_norm")
 
 
 def cnn_continue_training(spark: SparkSession, folder: str) -> DataFrame:
     """Loss and distances moved over ten full-batch updates of the stored convolutional classifier and its matrix."""
     with _whole_corpus(spark, folder) as corpus:
-        return corpus.refine(stored_models.convnet(spark, folder, corpus.embedding), fresh_folder(spark, "cnn"))
+        start = stored_models.convnet(spark, folder, corpus.embedding)
+        return corpus.refine(start, output_folder(spark, "cnn_continue_training"))
+
+
+def fit_prepared_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation and test predictions of both classifiers, trained and scored on stored feature tables alone."""
+    posts, vectors = inputs.delivered_posts(folder), inputs.delivered_vectors(folder)
+    preparations = {"mlp": datasets.prepare_pooled_dataset, "cnn": datasets.prepare_sequence_dataset}
+    root = output_folder(spark, "fit_prepared_features")
+
+    def held_out_scores(name: str) -> DataFrame:
+        output, tables = f"{root}/{name}", f"{root}/{name}/prepared"
+        preparations[name](spark, posts, vectors, tables)
+        prepared.fit_prepared(spark, tables, output, QUICK[name])
+        scores = prepared.score_prepared(spark, tables, f"{output}/model", output)
+        held_out = scores.where((F.col("split") != "train") & is_usable(content="probability"))
+        return held_out.select(F.lit(name).alias("model_name"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(held_out_scores, name) for name in MODEL_NAMES)))
+
+
+def refit_on_new_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Both classifiers fitted to the corpus and then to the delivery, with old and new validation accuracy by epoch."""
+    root, delivery = output_folder(spark, "refit_on_new_posts"), inputs.delivered_posts(folder)
+    posts, vectors = _corpus_and_vectors(spark, folder)
+    old, is_val = materialize(fitting.usable_splits(posts)), F.col("split") == "val"
+    new_val = datasets.load_datasets(spark, delivery, root).where(is_val)
+
+    def by_epoch(course: DataFrame, name: str, fit_no: int, old_split: str, new_split: str) -> DataFrame:
+        def of(split: str, column: str) -> Column:
+            return F.max(F.when(F.col("split") == split, F.col(column)))
+
+        return course.groupBy(F.lit(name).alias("model_name"), F.lit(fit_no).alias("fit_no"), "epoch").agg(
+            of("train", "n").alias("n_train"),
+            of("train", "updates").alias("updates"),
+            of("train", "loss").alias("train_loss"),
+            of(old_split, "accuracy").alias("old_val_accuracy"),
+            of(new_split, "accuracy").alias("new_val_accuracy"),
+        )
+
+    def both_fits(name: str) -> DataFrame:
+        recipe, first, second = QUICK[name], f"{root}/{name}/first", f"{root}/{name}/second"
+        before = corpus.train(recipe, first).course
+        model, old_val = f"{first}/model", old.where(is_val)
+        after = refitting.refit_model(spark, delivery, model, second, recipe.settings, earlier_val=old_val)
+        return by_epoch(before, name, 1, "val", "other_val").union(by_epoch(after, name, 2, "other_val", "val"))
+
+    with Corpus(refitting.with_other_validation(old, new_val), vectors, watch=refitting.WATCHED) as corpus:
+        return reduce(DataFrame.union, concurrently(spark, *(partial(both_fits, name) for name in MODEL_NAMES)))

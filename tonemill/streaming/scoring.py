@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonemill.functions.metrics import prediction, sentiment_summary
 from tonemill.functions.times import posting_time, utc_hour
-from tonemill.models.scoring import Scorer, score_with_all
+from tonemill.models.scoring import Panel, Scorer
 from tonemill.operators.text import with_cleaned
 from tonemill.sources.outputs import Table
 from tonemill.streaming.runner import start
@@ -17,12 +17,12 @@ def score_posts(
 ) -> StreamingQuery:
     """Append each post's probability and prediction, under each scorer's name, to the table ``scores``."""
     scores = Table(posts.sparkSession, f"{output}/scores")
-    columns = [F.col("line_no")]
+    panel, columns = Panel(scorers), [F.col("line_no")]
     for name in scorers:
         columns += [F.col(name).alias(f"{name}_probability"), prediction(name).alias(f"{name}_prediction")]
 
     def write_batch(cleaned: DataFrame, batch_no: int) -> None:
-        scores.append(score_with_all(cleaned, scorers, ["line_no"]).select(columns), batch_no)
+        scores.append(panel.score(cleaned, ["line_no"]).select(columns), batch_no)
 
     return start(with_cleaned(posts).select("line_no", "cleaned"), output, write_batch, interval)
 

@@ -1,7 +1,6 @@
 """Adam (Kingma and Ba, 2015) with an L2 penalty that is added to the gradient.
 
-The state of trained values is an array with four slots along its first axis: the values, the two moments, and an
-earlier copy of the values.
+The state of trained values is an array with three slots along its first axis: the values and the two moments.
 """
 
 import math
@@ -9,8 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-VALUES, MEAN, SQUARE, EARLIER = range(4)
-SLOTS = 4
+VALUES, MEAN, SQUARE = range(3)
+SLOTS = 3
 
 _BETA_1 = 0.9
 _BETA_2 = 0.999
@@ -20,7 +19,7 @@ _ROWS_IN_CACHE = 128
 
 def initial_state(values: np.ndarray) -> np.ndarray:
     """The state before the first update."""
-    return np.stack([values, np.zeros_like(values), np.zeros_like(values), values])
+    return np.stack([values, np.zeros_like(values), np.zeros_like(values)])
 
 
 @dataclass(frozen=True)

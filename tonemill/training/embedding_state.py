@@ -2,11 +2,14 @@
 
 The dense weights have a fixed size, but the embedding grows with the vocabulary. While it fits
 ``spark.tonemill.broadcastBytes`` it is broadcast. Beyond that it stays a table: a join sends each shard the rows that
-it uses, and their changes are added up and applied range by range. The work on a shard is the same in both cases.
+it uses. The work on a shard is the same in both cases, and in both the executors add up and apply the changes, range
+by range.
 
-The state of an embedding is an array of slots by rows by dimensions: one slot if it is frozen, else those of Adam.
+The state of an embedding is an array of slots by rows by dimensions: one slot if it is frozen, else those of Adam and,
+if asked for, a last one with the starting vectors.
 """
 
+import math
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
@@ -21,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tonemill.arrays import to_arrow, to_numpy
-from tonemill.cluster import BROADCAST_BYTES, ScratchTable, limit, materialize
+from tonemill.cluster import BROADCAST_BYTES, ScratchTable, limit, materialize, shuffle_tasks
 from tonemill.operators.embedding import Embedding
-from tonemill.training.adam import SLOTS, VALUES, initial_state
+from tonemill.training.adam import SLOTS
 from tonemill.training.shards import Shard, Shards, unpack
-from tonemill.training.sums import MESSAGE_SCHEMA, Sums, condensed, total_of
+from tonemill.training.sums import MESSAGE_SCHEMA, TOTALS_PART, Sums, condensed, total_of
 
 Totals = dict[str, np.ndarray]
 Measure = Callable[[np.ndarray, np.ndarray], list[float]]
@@ -52,9 +55,14 @@ class Sweep:
     row_width: int = 0
     slots: int = 1
 
+    @property
+    def part_bytes(self) -> int:
+        """The most that one shard sends for the totals or for one range of rows."""
+        return max(self.totals_bytes, 8 * _IDS_PER_PART * self.row_width)
+
     def next_state(self, token_ids: np.ndarray, state: np.ndarray, sums: Sums) -> np.ndarray:
         """Apply ``update`` to the state of the ascending ``token_ids``."""
-        return self.update(state, sums.rows_for(token_ids, self.row_width, state.dtype))
+        return self.update(state, sums.rows_for(token_ids, self.row_width))
 
 
 class EmbeddingState(ABC):
@@ -69,8 +77,8 @@ class EmbeddingState(ABC):
         """Add up the figures that ``measure`` gives for any set of rows, from their ids and their state."""
 
     @abstractmethod
-    def vectors(self) -> DataFrame:
-        """``token_id`` and ``vector`` of every row."""
+    def as_table(self) -> DataFrame:
+        """``token_id`` and ``state``, all slots end to end, of every row."""
 
     @abstractmethod
     def release(self) -> None:
@@ -78,22 +86,34 @@ class EmbeddingState(ABC):
 
     def as_embedding(self, start: Embedding) -> Embedding:
         """The starting vocabulary with the vectors of this state. The result outlives the state's release."""
-        return Embedding.from_matrix(materialize(start.matrix.drop("vector").join(self.vectors(), "token_id")))
-
-
-def start_state(spark: SparkSession, embedding: Embedding | None, tuned: bool, dtype: type) -> EmbeddingState:
-    """The state of an embedding before training, in the form that its size allows."""
+        vectors = self.as_table().select("token_id", F.slice("state", 1, start.dimension).cast("array<float>"))
+        matrix = start.matrix.drop("vector").join(vectors.toDF("token_id", "vector"), "token_id")
+        return Embedding.from_matrix(materialize(matrix))
+
+
+def start_state(
+    spark: SparkSession,
+    embedding: Embedding | None,
+    tuned: bool,
+    dtype: type,
+    earlier: DataFrame | None = None,
+    with_start: bool = False,
+) -> EmbeddingState:
+    """The state of an embedding before training, in the form that its size allows.
+
+    Args:
+        earlier: the state, as a table, in which an earlier fit has left the embedding.
+        with_start: whether a tuned embedding keeps its starting vectors in one more slot.
+    """
     if embedding is None:
         return BroadcastState(spark, np.empty((1, 0, 0), dtype))
-    size = (SLOTS if tuned else 1) * (embedding.size + 2) * embedding.dimension * np.dtype(dtype).itemsize
-    if size <= limit(spark, BROADCAST_BYTES):
-        rows = embedding.matrix.select("token_id", "vector").toArrow().sort_by("token_id")
-        vectors = to_numpy(rows["vector"]).astype(dtype)
-        return BroadcastState(spark, initial_state(vectors) if tuned else vectors[None])
-    moments = F.array_repeat(F.lit(0.0), 2 * embedding.dimension)
-    slots = F.concat("vector", moments, "vector") if tuned else F.col("vector")
-    state = slots.cast("array<float>" if dtype == np.float32 else "array<double>")
-    return TableState(embedding.matrix.select("token_id", state.alias("state")), embedding.dimension)
+    slots, moments = SLOTS + with_start if tuned else 1, F.array_repeat(F.lit(0.0), 2 * embedding.dimension)
+    values = F.concat("vector", moments, *["vector"] * with_start) if tuned else F.col("vector")
+    state = values.cast("array<float>" if dtype == np.float32 else "array<double>").alias("state")
+    table = earlier if tuned and earlier is not None else embedding.matrix.select("token_id", state)
+    if slots * (embedding.size + 2) * embedding.dimension * np.dtype(dtype).itemsize <= limit(spark, BROADCAST_BYTES):
+        return BroadcastState(spark, _state_of(table.toArrow().sort_by("token_id"), embedding.dimension))
+    return TableState(table, embedding.dimension)
 
 
 class BroadcastState(EmbeddingState):
@@ -102,40 +122,69 @@ class BroadcastState(EmbeddingState):
     def __init__(self, spark: SparkSession, state: np.ndarray):
         self.state = state
         self._spark = spark
-        self._shared: dict[int, Broadcast] = {}
+        self._shared: Broadcast | None = None
 
     def run(self, shards, sweep):
         context = self._spark.sparkContext
-        if sweep.slots not in self._shared:
-            self._shared[sweep.slots] = context.broadcast(self.state[: sweep.slots])
-        state, work = self._shared[sweep.slots], context.broadcast(sweep.work)
-
-        def work_on_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = (shard for batch in batches for shard in unpack(batch))
-            sums = (work.value(shard, state.value.take(shard.token_ids, axis=1)) for shard in own)
-            if first := next(sums, None):
-                yield sum(sums, first).message(TaskContext.get().partitionId())
-
-        token_ids = np.arange(self.state.shape[1])
-        message_bytes = sweep.totals_bytes + len(token_ids) * sweep.row_width * self.state.itemsize
-        messages = shards.contents.mapInArrow(work_on_shards, MESSAGE_SCHEMA)
-        sums = total_of(condensed(messages, shards.tasks, message_bytes).toArrow())
-        work.destroy()
+        self._shared = self._shared or context.broadcast(self.state)
+        task = _BroadcastTask(self._shared, context.broadcast(sweep), _IDS_PER_PART)
         if sweep.update is None:
-            return sums.totals, self
+            messages = shards.contents.mapInArrow(task.totals, MESSAGE_SCHEMA)
+            totals = total_of(condensed(messages, shards.tasks, sweep.totals_bytes).toArrow()).totals
+            task.sweep.destroy()
+            return totals, self
+
+        parts = math.ceil(self.state.shape[1] / _IDS_PER_PART)
+        messages = condensed(shards.contents.mapInArrow(task.parts, MESSAGE_SCHEMA), shards.count, sweep.part_bytes)
+        # An empty message to each range, because even one that no shard uses has to be updated.
+        reminders = self._spark.range(0, parts, 1, 1).select("id", F.lit(-1), F.lit(pickle.dumps(Sums())))
+        addressed = messages.union(reminders).withColumn("task", (F.col("part") + 1).cast("int"))
+        by_part = addressed.repartitionById(min(parts + 1, shuffle_tasks(self._spark)), "task").groupBy("task")
+        results = by_part.applyInArrow(lambda own: task.update(own), MESSAGE_SCHEMA).toArrow().sort_by("part")
+        task.sweep.destroy()
         self.release()
-        return sums.totals, BroadcastState(self._spark, sweep.next_state(token_ids, self.state, sums))
+        updated = list(map(pickle.loads, results["sums"].to_pylist()))
+        return updated[0].totals, BroadcastState(self._spark, np.hstack([part.rows for part in updated[-parts:]]))
 
     def total(self, measure):
         return measure(np.arange(self.state.shape[1]), self.state)
 
-    def vectors(self):
-        vectors = self.state[VALUES].astype(np.float32)
-        return self._spark.createDataFrame(pa.table({"token_id": np.arange(len(vectors)), "vector": to_arrow(vectors)}))
+    def as_table(self):
+        rows = pa.table({"token_id": np.arange(self.state.shape[1]), "state": to_arrow(np.hstack(self.state))})
+        return self._spark.createDataFrame(rows)
 
     def release(self):
-        while self._shared:
-            self._shared.popitem()[1].destroy()
+        if self._shared is not None:
+            self._shared.destroy()
+            self._shared = None
+
+
+@dataclass(frozen=True)
+class _BroadcastTask:
+    state: Broadcast
+    sweep: Broadcast
+    ids_per_part: int
+
+    def totals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield sum((sums for _, sums in self._work(batches)), Sums()).message(TaskContext.get().partitionId())
+
+    def parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, sums in self._work(batches):
+            yield from sums.messages_in_parts(number, self.ids_per_part)
+
+    def update(self, messages: pa.Table) -> pa.Table:
+        part, sums = messages["part"][0].as_py(), total_of(messages)
+        if part != TOTALS_PART:
+            first = part * self.ids_per_part
+            state = self.state.value[:, first : first + self.ids_per_part]
+            token_ids = first + np.arange(state.shape[1])
+            sums = Sums({}, token_ids, self.sweep.value.next_state(token_ids, state, sums))
+        return pa.table(sums.message(0, part))
+
+    def _work(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Sums]]:
+        sweep = self.sweep.value
+        for shard in (shard for batch in batches for shard in unpack(batch)):
+            yield shard.number, sweep.work(shard, self.state.value[: sweep.slots].take(shard.token_ids, axis=1))
 
 
 class TableState(EmbeddingState):
@@ -155,7 +204,7 @@ class TableState(EmbeddingState):
         needed = self.table.withColumn("state", F.slice("state", 1, sweep.slots * self.dimension))
         supplied = shards.table.groupBy("shard").cogroup(wanted.join(needed, "token_id").groupBy("wanted_by"))
         messages = supplied.applyInArrow(partial(_work_on_shard, sweep, self.dimension, _IDS_PER_PART), MESSAGE_SCHEMA)
-        messages = condensed(messages, shards.count, max(sweep.totals_bytes, 8 * _IDS_PER_PART * sweep.row_width))
+        messages = condensed(messages, shards.count, sweep.part_bytes)
         if sweep.update is None:
             return total_of(messages.toArrow()).totals, self
 
@@ -179,8 +228,8 @@ class TableState(EmbeddingState):
         added = self.table.mapInArrow(measure_batches, "place bigint, figure double").groupBy("place").sum("figure")
         return [figure for _, figure in sorted(added.collect())]
 
-    def vectors(self):
-        return self.table.select("token_id", F.slice("state", 1, self.dimension).cast("array<float>").alias("vector"))
+    def as_table(self):
+        return self.table
 
     def release(self):
         if self._scratch is not None:

@@ -1,11 +1,11 @@
-"""Mini-batch training with one Spark job for each epoch.
+"""Mini-batch training by several workers that are averaged at fixed intervals (local Adam; Stich, 2019).
 
-A job for each batch of 128 rows would be all overhead. Instead every shard starts an epoch from the same weights, runs
-Adam through its own reshuffled batches, and the results are averaged (McDonald, Hall and Mann, 2010). An average of K
-shards advances only as far as one of them, so the next epoch starts a little further along the last change (block
-momentum; Chen and Huo, 2016). With a single shard this is plain sequential Adam.
+A Spark job for each batch of 128 rows would be all overhead. So a job is one *cycle*: each of ``Settings.workers``
+starts from the same weights and runs Adam through about ``Settings.local_steps`` batches, and the results are averaged.
+Every epoch deals the training rows afresh to as many cycles as they need. The rule is the same at every size: the
+updates of an epoch grow in proportion to the rows, and neither the cluster nor any size limit has a say in the result.
 
-The same job scores the validation rows with the weights of the epoch before, so validating costs no extra pass.
+The first job of an epoch also measures the watched splits with the weights of the epoch before.
 """
 
 import hashlib
@@ -17,20 +17,20 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import functions as F
 
+from tonemill.cluster import materialize
 from tonemill.functions.metrics import METRICS
 from tonemill.models.classifier import Classifier
 from tonemill.models.networks import Dropout, Network, no_dropout, sigmoid
 from tonemill.operators.splits import BATCH_SIZE, SEED
-from tonemill.training.adam import EARLIER, SLOTS, SQUARE, VALUES, Adam, initial_state
-from tonemill.training.embedding_state import Sweep, start_state
-from tonemill.training.progress import Progress, Saves
-from tonemill.training.shards import Shard, Shards
+from tonemill.training.adam import SLOTS, SQUARE, VALUES, Adam, initial_state
+from tonemill.training.embedding_state import Sweep, Totals, start_state
+from tonemill.training.progress import Optimizer, Progress, Saves
+from tonemill.training.shards import Examples, Shard
 from tonemill.training.sums import Sums
 from tonemill.training.tallies import metrics_of, tally
 
-HISTORY_SCHEMA = "split string, epoch int, n bigint, " + ", ".join(f"{metric} double" for metric in METRICS)
+HISTORY_SCHEMA = "split string, epoch int, updates bigint, n bigint, " + ", ".join(f"{name} double" for name in METRICS)
 
-_MAX_MOMENTUM = 0.9
 _NEGLIGIBLE = 1e-10
 
 _log = logging.getLogger(__name__)
@@ -43,7 +43,10 @@ class Settings:
     Attributes:
         l2: this multiple of each trained value, biases included, is added to its gradient.
         tune_embedding: whether the word vectors of a convolutional classifier are trained too.
-        seed: fixes the order of the batches and the dropout.
+        seed: fixes which rows share a batch, the order of the batches and the dropout.
+        workers: how many tasks train side by side. An epoch makes as many successive updates as one worker has batches,
+            so more workers finish it sooner and get less far in it. One worker is plain sequential Adam.
+        local_steps: about the most batches that a worker takes before all are averaged. It also bounds a task's rows.
     """
 
     epochs: int = 10
@@ -53,120 +56,144 @@ class Settings:
     batch_size: int = BATCH_SIZE
     tune_embedding: bool = False
     seed: int = SEED
+    workers: int = 4
+    local_steps: int = 256
 
     def __post_init__(self):
-        if self.epochs < 1 or self.batch_size < 1 or self.learning_rate <= 0:
-            raise ValueError("The epochs, the batch size and the learning rate must be positive.")
+        if min(self.epochs, self.batch_size, self.workers, self.local_steps) < 1 or self.learning_rate <= 0:
+            raise ValueError("The epochs, batch size, workers, local steps and learning rate must be positive.")
         if self.l2 < 0 or not 0 <= self.dropout < 1:
             raise ValueError("The L2 factor must not be negative, and dropout must be at least 0 and below 1.")
 
+    def layout(self, train_rows: int) -> tuple[int, int]:
+        """The cycles of an epoch, and the updates that an average worker makes in each."""
+        cycles = math.ceil(train_rows / (self.workers * self.local_steps * self.batch_size))
+        return cycles, math.ceil(train_rows / (max(cycles, 1) * self.workers * self.batch_size))
+
 
 class Fitted(NamedTuple):
     """The outcome of training.
 
     Attributes:
-        history: rows of ``HISTORY_SCHEMA``. Training metrics are means over the batches, each measured before its
-            update. Validation metrics cover the whole split after the epoch, without dropout.
+        history: a row of ``HISTORY_SCHEMA`` for each epoch: the means over its batches, each measured before its update.
+        course: such rows for each watched split, whole and without dropout, after each epoch and at the start, epoch 0.
         restored_epochs: how many epochs came from a save instead of being run.
     """
 
     classifier: Classifier
+    optimizer: Optimizer
     history: list[tuple]
+    course: list[tuple]
     restored_epochs: int
 
 
-def fit(start: Classifier, shards: Shards, settings: Settings, saves_path: str) -> Fitted:
-    """Train from ``start`` for all epochs, without stopping early.
+def fit(
+    start: Classifier, examples: Examples, settings: Settings, saves_path: str, optimizer: Optimizer | None = None
+) -> Fitted:
+    """Train from ``start`` for all epochs, without stopping early. ``optimizer`` is the state of an earlier fit.
 
     Every epoch is saved under ``saves_path``. A later call with the same start, examples and settings goes on from
     the last save, also if it asks for more epochs; any other call starts afresh.
     """
-    if settings.tune_embedding and start.embedding is None:
+    spark, tuned = examples.spark, settings.tune_embedding
+    if tuned and start.embedding is None:
         raise ValueError("Only a convolutional classifier has an embedding to tune.")
-    spark = shards.table.sparkSession
-    embedding = start_state(spark, start.embedding, settings.tune_embedding, np.float32)
-    progress = Progress(0, initial_state(start.weights.astype(np.float32)), embedding)
-    with Saves(spark, f"{saves_path}/{_run_name(start, shards, settings)}", settings.tune_embedding) as saves:
+    optimizer = optimizer or Optimizer(initial_state(start.weights.astype(np.float32)))
+    embedding = start_state(spark, start.embedding, tuned, np.float32, optimizer.embedding)
+    progress = Progress(0, optimizer.updates, optimizer.state, embedding)
+    with Saves(spark, f"{saves_path}/{_run_name(start, optimizer, examples, settings)}", tuned) as saves:
         progress = saves.latest(progress, settings.epochs)
         restored_epochs = progress.epoch
         while progress.epoch < settings.epochs:
-            progress = _run_epoch(start.network, shards, settings, progress)
+            progress = _run_epoch(start.network, examples, settings, progress)
             saves.save(progress)
-            _log.info("Epoch %d of %d: training loss %s", progress.epoch, settings.epochs, progress.history[-1][3])
+            _log.info("Epoch %d of %d: training loss %s", progress.epoch, settings.epochs, progress.history[-1][4])
 
-    last = _Epoch.after(progress, start.network, shards, settings)
-    totals, _ = progress.embedding.run(shards, Sweep(last.validate, progress.state.nbytes))
-    trained = replace(start, weights=progress.state[VALUES])
-    if settings.tune_embedding:
+    course = [*progress.course, *_measured(start.network, examples, settings, progress)]
+    trained, optimizer = replace(start, weights=progress.state[VALUES]), Optimizer(progress.state, progress.updates)
+    if tuned:
+        optimizer = replace(optimizer, embedding=materialize(progress.embedding.as_table()))
         trained = replace(trained, embedding=progress.embedding.as_embedding(start.embedding))
     progress.embedding.release()
-    return Fitted(trained, [*progress.history, _validation_row(progress.epoch, totals)], restored_epochs)
+    return Fitted(trained, optimizer, list(progress.history), course, restored_epochs)
 
 
-def _run_name(start: Classifier, shards: Shards, settings: Settings) -> str:
+def _run_name(start: Classifier, optimizer: Optimizer, examples: Examples, settings: Settings) -> str:
     """A name for everything that decides the course of a run, which its length does not."""
     vectors = start.embedding and start.embedding.matrix.agg(F.bit_xor(F.xxhash64("token_id", "vector"))).first()[0]
-    description = repr((start.network, replace(settings, epochs=1), shards.fingerprint, shards.count, vectors))
-    return hashlib.sha256(description.encode() + start.weights.tobytes()).hexdigest()[:16]
-
-
-def _run_epoch(network: Network, shards: Shards, settings: Settings, progress: Progress) -> Progress:
-    epoch = _Epoch.after(progress, network, shards, settings)
-    sweep = Sweep(epoch.train if shards.train_rows else epoch.validate, progress.state.nbytes)
-    if settings.tune_embedding and shards.train_rows:
-        sweep = replace(sweep, update=epoch.merge_rows, row_width=EARLIER * network.dimension + 1, slots=SLOTS)
-    totals, embedding = progress.embedding.run(shards, sweep)
-
-    state, metrics = progress.state, [None] * len(METRICS)
-    if shards.train_rows:
-        state = np.concatenate([totals["state"], progress.state[[VALUES]]])
-        metrics = (totals["batch_metrics"] / totals["batches"]).tolist()
-    validation = [_validation_row(progress.epoch, totals)] if progress.epoch else []
-    history = (*progress.history, *validation, ("train", epoch.number, shards.train_rows, *metrics))
-    return Progress(epoch.number, state, embedding, history)
-
-
-def _validation_row(epoch: int, totals: dict[str, np.ndarray]) -> tuple:
-    n = int(totals["val"][:4].sum()) if totals else 0
-    return ("val", epoch, n, *(metrics_of(totals["val"]).tolist() if n else [None] * len(METRICS)))
+    facts = start.network, replace(settings, epochs=1), examples.fingerprint, examples.watch, optimizer.updates, vectors
+    return hashlib.sha256(repr(facts).encode() + optimizer.state.tobytes()).hexdigest()[:16]
+
+
+def _run_epoch(network: Network, examples: Examples, settings: Settings, before: Progress) -> Progress:
+    epoch, (cycles, steps) = before.epoch + 1, settings.layout(examples.train_rows)
+    state, embedding, updates = before.state, before.embedding, before.updates
+    course = [] if cycles else _measured(network, examples, settings, before)
+    sums = {"rows": 0, "batches": 0, "batch_metrics": 0}
+    for number, shards in enumerate(examples.dealt(settings.seed, epoch, cycles, settings.workers) if cycles else ()):
+        cycle = _Cycle(network, settings, state, updates, steps)
+        sweep = Sweep(cycle.work, 2 * state.nbytes)
+        if settings.tune_embedding:
+            sweep = replace(sweep, update=cycle.merge_rows, row_width=SLOTS * network.dimension + 1, slots=SLOTS)
+        if number == 0 and examples.watched:
+            shards = shards.followed_by(examples.watched)
+        totals, embedding = embedding.run(shards, sweep)
+        if number == 0:
+            course = _course_rows(examples, before, totals)
+        if "rows" in totals:
+            state = (totals["state"] / totals["rows"]).astype(state.dtype)
+            sums = {name: total + totals[name] for name, total in sums.items()}
+        updates += steps
+    metrics = (sums["batch_metrics"] / sums["batches"]).tolist() if cycles else [None] * len(METRICS)
+    row = ("train", epoch, updates, int(sums["rows"]), *metrics)
+    return Progress(epoch, updates, state, embedding, (*before.history, row), (*before.course, *course))
+
+
+def _measured(network: Network, examples: Examples, settings: Settings, progress: Progress) -> list[tuple]:
+    sweep = Sweep(_Cycle(network, settings, progress.state, progress.updates, 0).work, progress.state.nbytes)
+    return _course_rows(examples, progress, progress.embedding.run(examples.watched, sweep)[0] if examples.watched else {})
+
+
+def _course_rows(examples: Examples, progress: Progress, totals: Totals) -> list[tuple]:
+    rows = []
+    for split in examples.watch:
+        tallied = totals.get(f"tally of {split}", np.zeros(5))
+        n = int(tallied[:4].sum())
+        metrics = metrics_of(tallied).tolist() if n else [None] * len(METRICS)
+        rows.append((split, progress.epoch, progress.updates, n, *metrics))
+    return rows
 
 
 @dataclass(frozen=True, eq=False)
-class _Epoch:
-    """What every task is sent for one epoch.
+class _Cycle:
+    """What every task is sent for one cycle.
 
     Attributes:
-        steps: the number of updates that a shard of average size makes in an epoch.
+        updates: Adam's step count before it.
+        steps: by how much that count advances.
     """
 
     network: Network
     settings: Settings
-    number: int
     state: np.ndarray
-    train_rows: int
+    updates: int
     steps: int
-    momentum: float
-
-    @classmethod
-    def after(cls, progress: Progress, network: Network, shards: Shards, settings: Settings) -> "_Epoch":
-        steps = math.ceil(shards.train_rows / shards.count / settings.batch_size)
-        # Nesterov's schedule, up to the momentum at which K shards together advance K times as far as one.
-        momentum = min(max(progress.epoch - 1, 0) / (progress.epoch + 2), 1 - 1 / shards.count, _MAX_MOMENTUM)
-        return cls(network, settings, progress.epoch + 1, progress.state, shards.train_rows, steps, momentum)
-
-    def validate(self, shard: Shard, embedding: np.ndarray) -> Sums:
-        inputs, labels = shard.inputs[shard.train_rows :], shard.labels[shard.train_rows :]
-        return Sums({"val": tally(self.network.probabilities(self.state[VALUES], inputs, embedding[VALUES]), labels)})
-
-    def train(self, shard: Shard, embedding: np.ndarray) -> Sums:
-        """Run through the shard's batches, and return where that leads, weighted by the shard's share of the rows."""
-        settings, tuned = self.settings, self.settings.tune_embedding
+
+    def work(self, shard: Shard, embedding: np.ndarray) -> Sums:
+        if shard.split is None:
+            return self._train(shard, embedding)
+        probabilities = self.network.probabilities(self.state[VALUES], shard.inputs, embedding[VALUES])
+        return Sums({f"tally of {shard.split}": tally(probabilities, shard.labels)})
+
+    def _train(self, shard: Shard, embedding: np.ndarray) -> Sums:
+        """Run through the shard's batches, and return where that leads, weighted by the number of its rows."""
+        settings, tuned, size = self.settings, self.settings.tune_embedding, len(shard.labels)
         adam = Adam(settings.learning_rate, settings.l2)
-        random = np.random.default_rng([settings.seed, self.number, shard.number])
+        random = np.random.default_rng([settings.seed, self.updates, shard.number])
         dropout = _dropout(settings.dropout, random)
-        state, rows = self._ahead(self.state), self._ahead(embedding) if tuned else embedding
-        order, tallies = random.permutation(shard.train_rows), []
-        for step, first in enumerate(range(0, shard.train_rows, settings.batch_size), self._first_step):
+        state, rows = _working_copy(self.state), _working_copy(embedding) if tuned else embedding
+        order, tallies = random.permutation(size), []
+        for step, first in enumerate(range(0, size, settings.batch_size), self.updates + 1):
             batch = order[first : first + settings.batch_size]
             labels = shard.labels[batch]
             logits, backward = self.network.forward(state[VALUES], shard.inputs[batch], rows[VALUES], dropout)
@@ -177,37 +204,35 @@ class _Epoch:
             if tuned:
                 adam.update_rows(rows, step, gradient.vectors, gradient.rows)
 
-        share = shard.train_rows / self.train_rows
-        totals = self.validate(shard, embedding).totals | {
-            "state": share * state,
+        # In double precision these products add up exactly, so that the order of adding them makes no difference.
+        weight = np.float64(size)
+        totals = {
+            "state": weight * state,
+            "rows": weight,
             "batches": np.array(len(tallies)),
-            "batch_metrics": metrics_of(np.reshape(tallies, (-1, 5))).sum(axis=0),
+            "batch_metrics": metrics_of(np.array(tallies)).sum(axis=0),
         }
         if not tuned:
             return Sums(totals)
-        return Sums(totals, shard.token_ids, share * np.hstack([*rows, np.ones((rows.shape[1], 1), rows.dtype)]))
+        return Sums(totals, shard.token_ids, weight * np.hstack([*rows, np.ones((rows.shape[1], 1), rows.dtype)]))
 
     def merge_rows(self, embedding: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """Complete the average of embedding rows for the shards that do not use them.
-
-        In such a shard a row would have felt only the L2 penalty, which is worked out here once instead.
-        """
-        adam, unused = Adam(self.settings.learning_rate, self.settings.l2), self._ahead(embedding)
-        adam.decay(unused, range(self._first_step, self._first_step + self.steps))
-        used, share_used = np.stack(np.hsplit(sums[:, :-1], EARLIER)), sums[:, -1:]
-        return np.concatenate([used + np.maximum(1 - share_used, 0) * unused, embedding[[VALUES]]])
-
-    @property
-    def _first_step(self) -> int:
-        return (self.number - 1) * self.steps + 1
-
-    def _ahead(self, state: np.ndarray) -> np.ndarray:
-        """A copy of values and moments, with the values moved further along their last change."""
-        ahead = state[:EARLIER].copy()
-        ahead[VALUES] += self.momentum * (state[VALUES] - state[EARLIER])
-        # Values that only the penalty acts on dwindle into subnormal numbers, which make arithmetic many times slower.
-        ahead[:SQUARE] *= (np.abs(ahead[:SQUARE]) > _NEGLIGIBLE).any(axis=0)
-        return ahead
+        """Average each embedding row over the workers that used it. A row that none used feels only the L2 penalty."""
+        weights = sums[:, -1:]
+        merged = np.stack(np.hsplit(sums[:, :-1] / np.maximum(weights, 1), SLOTS)).astype(embedding.dtype)
+        unused = np.flatnonzero(weights == 0)
+        decayed = _working_copy(embedding.take(unused, axis=1))
+        first = self.updates + 1
+        Adam(self.settings.learning_rate, self.settings.l2).decay(decayed, range(first, first + self.steps))
+        merged[:, unused] = decayed
+        return merged
+
+
+def _working_copy(state: np.ndarray) -> np.ndarray:
+    """Values that only the penalty acts on dwindle into subnormal numbers, which make arithmetic many times slower."""
+    copy = state.copy()
+    copy[:SQUARE] *= (np.abs(copy[:SQUARE]) > _NEGLIGIBLE).any(axis=0)
+    return copy
 
 
 def _dropout(rate: float, random: np.random.Generator) -> Dropout:

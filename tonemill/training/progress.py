@@ -10,9 +10,14 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tonemill.cluster import small_table
 from tonemill.files import Folder
+from tonemill.models.classifier import Classifier
+from tonemill.sources.outputs import Table
+from tonemill.training.adam import SLOTS, VALUES
 from tonemill.training.embedding_state import BroadcastState, EmbeddingState, TableState
 
 _SAVE_FILE = re.compile(r"(?P<name>epoch-(?P<epoch>\d+)-\w+)\.npz")
@@ -21,20 +26,57 @@ _SAVES_KEPT = 2
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True, eq=False)
+class Optimizer:
+    """Where Adam stands after a fit, so that a later one can go on from there with other rows.
+
+    Attributes:
+        state: the dense weights with their moments.
+        updates: the step count.
+        embedding: ``token_id`` and ``state`` of every row of a tuned embedding.
+    """
+
+    state: np.ndarray
+    updates: int = 0
+    embedding: DataFrame | None = None
+
+    def save(self, spark: SparkSession, model: str) -> None:
+        """Store the state inside the folder of the saved model that it belongs to."""
+        rows = small_table(spark, [(self.updates, self.state.tobytes())], "updates bigint, dense binary")
+        if self.embedding is not None:
+            rows = rows.unionByName(self.embedding, allowMissingColumns=True)
+        Table(spark, f"{model}/optimizer").replace(rows)
+
+    @staticmethod
+    def load(spark: SparkSession, model: str, classifier: Classifier) -> "Optimizer":
+        """The state that was saved with ``classifier``."""
+        rows = Table(spark, f"{model}/optimizer").read()
+        updates, dense = rows.where(F.col("updates").isNotNull()).select("updates", "dense").first()
+        state = np.frombuffer(dense, np.float32).reshape(SLOTS, -1)
+        if not np.array_equal(state[VALUES], classifier.weights):
+            raise ValueError(f"The optimizer state in {model} is not that of the model there.")
+        tuned = rows.where(F.col("updates").isNull()).select("token_id", "state") if "state" in rows.columns else None
+        return Optimizer(state, updates, tuned)
+
+
 @dataclass(frozen=True, eq=False)
 class Progress:
     """All that the next epoch depends on.
 
     Attributes:
         epoch: how many epochs are finished.
+        updates: Adam's step count.
         state: the dense weights with their optimizer state.
-        history: rows of split, epoch, number of examples and the five metrics.
+        history: a row of the training batches' metrics for each finished epoch.
+        course: a row for each watched split and each epoch before the last, from 0.
     """
 
     epoch: int
+    updates: int
     state: np.ndarray
     embedding: EmbeddingState
     history: tuple[tuple, ...] = ()
+    course: tuple[tuple, ...] = ()
 
 
 class Saves:
@@ -76,7 +118,8 @@ class Saves:
     def save(self, progress: Progress) -> None:
         """Start saving. Of the saves that this object writes, all but the last two are removed again."""
         name = f"epoch-{progress.epoch:06d}-{uuid.uuid4().hex[:8]}"
-        arrays = {"state": progress.state, "history": json.dumps(progress.history).encode()}
+        record = json.dumps([progress.updates, progress.history, progress.course]).encode()
+        arrays = {"state": progress.state, "record": record}
         embedding = progress.embedding
         if self._with_embedding and isinstance(embedding, TableState):
             embedding.table.write.parquet(self._folder / name)
@@ -103,4 +146,5 @@ class Saves:
             embedding = BroadcastState(self._spark, arrays["embedding"])
         elif "table_dimension" in arrays:
             embedding = TableState(self._spark.read.parquet(self._folder / name), int(arrays["table_dimension"]))
-        return Progress(epoch, arrays["state"], embedding, tuple(map(tuple, json.loads(arrays["history"].item()))))
+        updates, *tables = json.loads(arrays["record"].item())
+        return Progress(epoch, updates, arrays["state"], embedding, *(tuple(map(tuple, rows)) for rows in tables))

@@ -1,9 +1,11 @@
 """Networks paired with the settings to train them with."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
+import numpy as np
+
 from tonemill.models.networks import ConvNet, Network, Perceptron
 from tonemill.training.minibatch import Settings
 
@@ -15,6 +17,11 @@ class Recipe:
     network: Network
     settings: Settings = Settings()
 
+    def untrained(self, dimension: int | None) -> tuple[Network, np.ndarray]:
+        """The network for word vectors of that width, if it is known, and its seeded random weights."""
+        network = replace(self.network, dimension=dimension or self.network.dimension)
+        return network, network.initial_weights(self.settings.seed)
+
     def adjusted(self, options: Mapping[str, Any]) -> "Recipe":
         """A copy with a user's choices. Options that are None, or do not apply to the network, are ignored.
 

@@ -1,121 +1,161 @@
-"""Training examples packed into shards of bounded size."""
+"""Examples, and the bounded shards in which tasks get them."""
 
 import math
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.arrays import to_numpy
-from tonemill.cluster import SHARD_ROWS, limit, materialize, ship_package, shuffle_tasks
+from tonemill.cluster import SHARD_ROWS, ScratchTable, limit, materialize, ship_package, shuffle_tasks
+
+_PACKED = "shard int, token_ids array<bigint>, content binary"
+_ROWS_WORTH_A_TASK = 8192
 
 
 class Shard(NamedTuple):
-    """The examples that one task works on, training rows first and validation rows after them.
+    """Examples of one split, in the order of their ``line_no``.
 
     Attributes:
         inputs: pooled features, or sequences of places in ``token_ids``.
         token_ids: the embedding rows that the shard uses, ascending. Empty for pooled features.
+        split: the split that the shard stands for in measurements, or None if it is a worker's share of an epoch.
     """
 
     number: int
     inputs: np.ndarray
     labels: np.ndarray
-    train_rows: int
     token_ids: np.ndarray
+    split: str | None
 
 
 @dataclass(frozen=True)
 class Shards:
-    """All shards, one to a row. Use it in a ``with`` block, which releases the cache at its end.
-
-    Attributes:
-        fingerprint: a hash of the examples, by which a saved run knows that its data is unchanged.
-    """
+    """Shards, one to a row, with ``shard`` numbers below ``count``, in ``tasks`` partitions."""
 
     table: DataFrame
     count: int
     tasks: int
-    train_rows: int
-    fingerprint: int
-
-    @classmethod
-    def pack(cls, examples: DataFrame, inputs: str, rows: int) -> "Shards":
-        """Shuffle examples into shards once, so that no later pass has to move or convert them.
-
-        Which rows share a shard depends on the data alone, not on the cluster. The shards are cached on the
-        executors and backed by the shared folder, from which a lost executor's share is read again.
-
-        Args:
-            examples: ``line_no``, ``split`` (``train`` or ``val``), ``label`` and the column ``inputs``.
-            rows: how many examples there are.
-        """
-        spark = examples.sparkSession
-        ship_package(spark)
-        count = _shard_count(rows, limit(spark, SHARD_ROWS))
-        tasks = min(count, shuffle_tasks(spark))
-        dealt = examples.select(
-            F.pmod(F.xxhash64("line_no"), F.lit(count)).cast("int").alias("shard"),
-            (F.col("split") != "train").alias("held_out"),
-            "line_no",
-            "label",
-            F.col(inputs).alias("inputs"),
-        )
-        packed = (
-            dealt.repartitionById(tasks, "shard")
-            .groupBy("shard")
-            .applyInArrow(_pack, "shard int, train_rows bigint, token_ids array<bigint>, content binary")
-        )
-        table = materialize(packed).persist()
-        train_rows, fingerprint = table.agg(F.sum("train_rows"), F.bit_xor(F.xxhash64("content"))).first()
-        return cls(table, count, tasks, train_rows or 0, fingerprint or 0)
 
     @cached_property
     def contents(self) -> DataFrame:
-        """Only the column that :func:`unpack` reads."""
-        return self.table.select("content")
+        """Only the columns that :func:`unpack` reads."""
+        return self.table.select("shard", "content")
 
-    def __enter__(self) -> "Shards":
-        return self
+    def followed_by(self, others: "Shards") -> "Shards":
+        """Both sets, for one pass."""
+        renumbered = others.table.withColumn("shard", F.col("shard") + self.count)
+        return Shards(self.table.union(renumbered), self.count + others.count, self.tasks + others.tasks)
 
-    def __exit__(self, *failure) -> None:
-        self.table.unpersist()
 
+class Examples:
+    """Encoded examples, stored once in the shared folder and cached. Use it in a ``with`` block, which frees the cache.
 
-def _shard_count(rows: int, shard_rows: int) -> int:
-    """Enough shards to keep each within ``shard_rows``.
+    Training rows are counted, dealt and packed apart from all others, so that no other row can affect a model.
 
-    A smaller set is still dealt to up to eight. More shards shorten a task but lengthen the adding up, and the two
-    balance at a count that grows with the square root of the rows.
+    Args:
+        rows: ``line_no``, ``split``, ``label`` and the column ``inputs``, of arrays of floats or of ids.
+        watch: the splits that are measured, whole and without dropout, around every epoch. ``train`` may be one.
+
+    Attributes:
+        fingerprint: a hash of the examples, by which a saved run knows that its data is unchanged.
     """
-    return max(1, min(8, math.ceil(math.sqrt(rows) / 36)), math.ceil(rows / shard_rows))
 
+    def __init__(self, rows: DataFrame, inputs: str, watch: Sequence[str] = ("val",)):
+        self.spark, self.watch = rows.sparkSession, tuple(watch)
+        ship_package(self.spark)
+        are_ids = rows.schema[inputs].dataType.elementType.typeName() in ("integer", "long")
+        self._dtype = np.int32 if are_ids else np.float32
+        as_bytes = F.arrow_udf(_bytes_encoder(self._dtype), "binary")(inputs).alias("inputs")
+        used = rows.where(F.col("split").isin("train", *watch))
+        self._rows = materialize(used.select("line_no", "split", "label", as_bytes))
+        figures = self._rows.groupBy("split").agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).collect()
+        self._sizes = {split: size for split, size, _ in figures}
+        self.fingerprint = sorted(map(tuple, figures))
+        self.train_rows = self._sizes.get("train", 0)
+        self._training = self._rows.where(F.col("split") == "train").drop("split").persist()
+        self._cached = [self._training]
+        self.watched = self.in_fixed_shards(watch)
+
+    def __enter__(self) -> "Examples":
+        return self
 
-def _pack(examples: pa.Table) -> pa.Table:
-    held_out = to_numpy(examples["held_out"])
-    order = np.lexsort([to_numpy(examples["line_no"]), held_out])
-    inputs, token_ids = to_numpy(examples["inputs"])[order], np.empty(0, np.int64)
-    if inputs.dtype.kind == "i":
-        token_ids, places = np.unique(inputs.astype(np.int64), return_inverse=True)
-        inputs = places.reshape(inputs.shape).astype(np.int32)
-    labels = to_numpy(examples["label"])[order].astype(np.int8)
-    shard = Shard(examples["shard"][0].as_py(), inputs, labels, int((~held_out).sum()), token_ids)
-    return pa.table(
-        {
-            "shard": examples["shard"][:1],
-            "train_rows": [shard.train_rows],
-            "token_ids": [token_ids],
-            "content": [pickle.dumps(shard)],
-        }
-    )
+    def __exit__(self, *failure) -> None:
+        for table in self._cached:
+            table.unpersist()
+
+    def in_fixed_shards(self, splits: Sequence[str]) -> Shards | None:
+        """Some splits packed once, for passes that only add up and so do not depend on the layout. None without rows."""
+        number, count, cores = F.lit(None), 0, self.spark.sparkContext.defaultParallelism
+        for split in filter(self._sizes.get, splits):
+            size = self._sizes[split]
+            own = max(math.ceil(size / limit(self.spark, SHARD_ROWS)), min(cores, math.ceil(size / _ROWS_WORTH_A_TASK)))
+            number = F.when(F.col("split") == split, count + _lot(own)).otherwise(number)
+            count += own
+        if not count:
+            return None
+        tasks = min(count, shuffle_tasks(self.spark))
+        dealt = self._rows.where(F.col("split").isin(*splits)).withColumn("shard", number)
+        self._cached.append(materialize(self._packed(dealt, tasks)).persist())
+        return Shards(self._cached[-1], count, tasks)
+
+    def dealt(self, seed: int, epoch: int, cycles: int, workers: int) -> Iterator[Shards]:
+        """One epoch: for each cycle, a shard for each worker. Every training row is in exactly one of them.
+
+        Which one follows from the seed, the epoch and ``line_no``. The rows of several cycles are first written out
+        cycle by cycle, so that each reads only its own.
+        """
+        lot = _lot(cycles * workers, seed, epoch)
+        rows = self._training.withColumn("shard", lot % workers)
+        if cycles == 1:
+            yield Shards(self._packed(rows, workers), workers, workers)
+            return
+        rows = rows.withColumn("cycle", (lot / workers).cast("int"))
+        staged = ScratchTable(rows.repartitionById(min(cycles * workers, shuffle_tasks(self.spark)), lot), "cycle")
+        try:
+            for cycle in range(cycles):
+                yield Shards(self._packed(staged.rows.where(F.col("cycle") == cycle), workers), workers, workers)
+        finally:
+            staged.remove()
+
+    def _packed(self, rows: DataFrame, tasks: int) -> DataFrame:
+        shards, dtype = rows.repartitionById(tasks, "shard").groupBy("shard"), self._dtype
+        return shards.applyInArrow(lambda examples: _pack(dtype, examples), _PACKED)
 
 
 def unpack(rows: pa.Table | pa.RecordBatch) -> Iterator[Shard]:
     """The shards in some rows of :attr:`Shards.table`, one at a time."""
-    return (pickle.loads(content.as_buffer()) for content in rows["content"])
+    for number, content in zip(rows["shard"].to_pylist(), rows["content"]):
+        yield Shard(number, *pickle.loads(content.as_buffer()))
+
+
+def _lot(count: int, *salts: int) -> Column:
+    return F.pmod(F.xxhash64(*map(F.lit, salts), "line_no"), F.lit(count)).cast("int")
+
+
+def _bytes_encoder(dtype: type):
+    """As plain bytes, an array is moved whole instead of element by element."""
+
+    def encode(arrays: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for row in to_numpy(arrays).astype(dtype)], pa.binary())
+
+    return encode
+
+
+def _pack(dtype: type, examples: pa.Table) -> pa.Table:
+    examples = examples.sort_by("line_no")
+    inputs = np.frombuffer(b"".join(to_numpy(examples["inputs"])), dtype).reshape(len(examples), -1)
+    token_ids = np.empty(0, np.int64)
+    if inputs.dtype.kind == "i":
+        token_ids, places = np.unique(inputs, return_inverse=True)
+        token_ids, inputs = token_ids.astype(np.int64), places.astype(np.int32)
+    split = examples["split"][0].as_py() if "split" in examples.column_names else None
+    content = pickle.dumps((inputs, to_numpy(examples["label"]).astype(np.int8), token_ids, split))
+    ids = pa.ListArray.from_arrays([0, len(token_ids)], token_ids)
+    return pa.table({"shard": examples["shard"][:1], "token_ids": ids, "content": [content]})

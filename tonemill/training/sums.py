@@ -3,7 +3,7 @@
 import math
 import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import add
 
@@ -36,17 +36,17 @@ class Sums:
     rows: np.ndarray | None = None
 
     def __add__(self, other: "Sums") -> "Sums":
-        totals = {name: values + other.totals[name] for name, values in self.totals.items()}
-        if self.rows is None:
-            return Sums(totals)
+        totals = {name: self.totals.get(name, 0) + other.totals.get(name, 0) for name in self.totals | other.totals}
+        if self.rows is None or other.rows is None:
+            return replace(other if self.rows is None else self, totals=totals)
         token_ids = np.union1d(self.token_ids, other.token_ids)
-        rows = self.rows_for(token_ids, self.rows.shape[1], self.rows.dtype)
+        rows = self.rows_for(token_ids, self.rows.shape[1])
         rows[token_ids.searchsorted(other.token_ids)] += other.rows
         return Sums(totals, token_ids, rows)
 
-    def rows_for(self, token_ids: np.ndarray, width: int, dtype: np.dtype) -> np.ndarray:
+    def rows_for(self, token_ids: np.ndarray, width: int) -> np.ndarray:
         """A row for each of more ascending ids, with zeros for those that no shard has used."""
-        rows = np.zeros((len(token_ids), width), dtype)
+        rows = np.zeros((len(token_ids), width))
         if self.rows is not None:
             rows[token_ids.searchsorted(self.token_ids)] = self.rows
         return rows
