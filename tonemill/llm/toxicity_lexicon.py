@@ -33,8 +33,9 @@ _SYMBOLS = {word: symbol for symbol, words in _BUILT_IN.items() for word in word
 _STEM_LENGTHS = range(3, 9)
 _CANDIDATES = 4000
 _LEAST_PRECISION = 0.5
-_LEAST_GAIN = 9.0
-_NEED_AFTER_A_WORD = 0.6
+_LEAST_GAIN = 8.0
+_NEARLY = 0.9
+_NEED_AFTER_A_WORD = 0.9
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,7 @@ class Lexicon:
         toxic_bytes, all_bytes = examples.agg(*(F.sum(F.octet_length("text") * by) for by in (F.col("label"), 1))).first()
         if not len(found):
             return cls()
-        chosen = _explain(found, to_numpy(candidates["clean"]), (toxic_bytes + 1) / (all_bytes + 2))
-        return cls({terms[term].as_py(): strength for term, strength in chosen.items()})
+        return cls(_explain(found, candidates, (toxic_bytes + 1) / (all_bytes + 2)))
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -124,21 +124,25 @@ def _find_terms(candidates: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iter
             yield batch["doc_id"].take(owners[places >= 0]), words[places >= 0], places[places >= 0]
 
 
-def _explain(found: pa.Table, clean: np.ndarray, toxic_share: float) -> dict[int, float]:
+def _explain(found: pa.Table, candidates: pa.Table, toxic_share: float) -> dict[str, float]:
     """Greedily choose terms by their log-likelihood ratio on the toxic documents that still need explaining."""
+    names, clean = candidates["term"].to_pylist(), to_numpy(candidates["clean"])
     documents = np.unique(to_numpy(found["doc_id"]), return_inverse=True)[1]
     uses = np.unique(documents << 32 | to_numpy(found["word"]), return_inverse=True)[1]
     terms, need, chosen = to_numpy(found["term"]), np.ones(documents.max() + 1), {}
-    while len(terms):
+    while True:
         toxic = np.bincount(terms, need[documents], len(clean))
         precision = (toxic + toxic_share) / (toxic + clean + 1)
         gains = toxic * np.log(precision / toxic_share) + clean * np.log((1 - precision) / (1 - toxic_share))
-        best = int(np.argmax(np.round(gains, 6) * (precision > _LEAST_PRECISION)))
-        if precision[best] <= _LEAST_PRECISION or gains[best] < _LEAST_GAIN:
-            break
+        gains = np.round(gains, 6) * (precision > _LEAST_PRECISION)
+        if gains.max() < _LEAST_GAIN:
+            return chosen
+        # A short stem would also match words that the sample lacks, so a narrower term that does nearly as well wins.
+        stem = names[gains.argmax()].removesuffix("*")
+        rivals = (term for term in np.flatnonzero(gains >= _NEARLY * gains.max()) if names[term].startswith(stem))
+        best = max(rivals, key=lambda term: (not names[term].endswith("*"), len(names[term])))
         matched = terms == best
-        chosen[best] = float(matched.sum() / (matched.sum() + clean[best] + 1))
+        chosen[names[best]] = float(matched.sum() / (matched.sum() + clean[best] + 1))
         need *= _NEED_AFTER_A_WORD ** np.bincount(documents[matched], minlength=len(need))
         rest = ~np.isin(uses, uses[matched])
         documents, uses, terms = documents[rest], uses[rest], terms[rest]
-    return chosen
