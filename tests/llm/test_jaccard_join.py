@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 from tests.support import assert_same_table, rows, run_sql
 from tonemill.cluster import small_table
-from tonemill.llm import queries, sql
+from tonemill.llm import queries, set_blocks, sql
 from tonemill.llm.components import connected_components, local_components
 from tonemill.llm.jaccard_join import JaccardJoin
 from tonemill.llm.set_trie import OrderedSets, SetTrie
@@ -91,6 +91,23 @@ def test_groups_and_link_counts_are_those_of_all_pairs(spark, join):
     assert Counter(rows(join.groups(documents(spark, corpus)))) == Counter(all_pairs(corpus, join.width, join.threshold))
 
 
+@pytest.mark.parametrize("join", [JaccardJoin(3, 0.9, 4), JaccardJoin(2, 0.7, 9)], ids=str)
+def test_the_short_way_through_crowds_gives_the_same_groups(spark, join, monkeypatch):
+    corpus, visit, visits = tangled_corpus(), set_blocks._visit, []
+    monkeypatch.setattr(set_blocks, "_FULL_BLOCKS_IN_A_CROWD", 1)
+    monkeypatch.setattr(set_blocks, "_visit", lambda *given: visits.append(given[1].count()) or visit(*given))
+    found = rows(join.groups(documents(spark, corpus), count_links=False))
+    assert Counter(found) == Counter(row[:3] for row in all_pairs(corpus, join.width, join.threshold))
+    assert len(visits) == 2
+
+
+def test_the_visits_that_connect_a_crowd_grow_in_proportion_to_it(spark, monkeypatch):
+    crowd, visit, visits = [(n, f"{prose(1)} {n}", None) for n in range(400)], set_blocks._visit, []
+    monkeypatch.setattr(set_blocks, "_visit", lambda *given: visits.append(given[1].count()) or visit(*given))
+    found = JaccardJoin(block_sets=4).groups(documents(spark, crowd), count_links=False)
+    assert rows(found.groupBy("component_id").count()) == [(0, 400)] and sum(visits) < 120
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     corpus = tangled_corpus()
     docs, groups = documents(spark, corpus), all_pairs(corpus, 5, 0.8)

@@ -3,44 +3,33 @@
 1. Texts with the same words are one *wording* from the start, so a flood of copies costs no more than one.
 2. Every shingle is counted over all wordings, and each set is ordered from its rarest shingle to its commonest.
    Shingles that occur once are only counted. A set with too many of them can be similar to none and stops here.
-3. The other sets are cut into bounded blocks, similar ones together, and each block is joined with itself through a
-   prefix tree.
-4. A set visits another block's tree only if their prefixes share a shingle, which every similar pair does.
-5. Trees report counts and links between their own groups, never pairs of documents, and the links are contracted.
+3. The other sets are joined through prefix trees, block by block; see :mod:`tonemill.llm.set_blocks`.
 
-A group of near copies of any size is thus spread over many blocks, and no bucket or list of partners is ever cut
-short. Shingles are compared by 56 bits of a hash, and wordings by 128.
+No bucket or list of partners is ever cut short. Shingles are compared by 56 bits of a hash, and wordings by 128.
 """
 
-import pickle
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
-from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tonemill.arrays import to_numpy
-from tonemill.cluster import materialize, shuffle_tasks
+from tonemill.cluster import materialize
 from tonemill.llm import counting, tasks
-from tonemill.llm.components import connected_components, local_components
-from tonemill.llm.set_trie import OrderedSets, SetTrie, prefix_lengths
-from tonemill.llm.words import Words, extended, scrambled
+from tonemill.llm.set_blocks import join_sets
+from tonemill.llm.set_trie import prefix_lengths
+from tonemill.llm.words import WORD, Words, scrambled
 
 _TEXT_BYTES_PER_BUCKET = 16 * 1024 * 1024
-_BLOCK_SHINGLES = 2**18
 _SETS = "wording binary, copies bigint, n_shingles bigint, anchor bigint, shared binary"
-_BLOCKS = "block bigint, content binary, prefixes array<bigint>, members array<struct<wording binary, node bigint, links bigint>>"
-_FINDINGS = "edges array<struct<left bigint, right bigint>>, gains array<struct<wording binary, links bigint>>"
 
 
 @dataclass(frozen=True)
@@ -63,49 +52,44 @@ class JaccardJoin:
         if self.width < 1 or self.block_sets < 1 or not 0 < self.threshold <= 1:
             raise ValueError("The width and the block size must be positive, and the threshold above 0 and at most 1.")
 
-    def groups(self, docs: DataFrame) -> DataFrame:
+    def groups(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
         """For each row ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the other rows it is linked with.
 
         ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own included. Repeated rows are each
         returned and are linked with each other. A row with a null id takes part but does not name its component.
+
+        Args:
+            count_links: whether ``n_links`` is wanted. Its cost grows with the square of a crowd of near copies.
         """
         rows = _identified(docs)
-        wordings = self._wordings(docs, rows)
+        wordings = self._wordings(docs, rows, count_links)
         names = wordings.groupBy("root").agg(F.min("first_id").alias("component_id"))
         worded = rows.join(wordings.join(names, "root"), "wording")
         none = F.lit(0).cast("bigint")
         wordless = rows.where(F.col("wording").isNull()).select("doc_id", none, "doc_id", none)
-        return worded.select("doc_id", "n_shingles", "component_id", "n_links").union(wordless)
+        result = worded.select("doc_id", "n_shingles", "component_id", "n_links").union(wordless)
+        return result if count_links else result.drop("n_links")
 
     def keep_one_of_each_group(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, with all their columns, that have the smallest id in their group.
 
         Exactly one row of a group stays, also if that id is repeated or all ids are null. Rows without words all stay.
         """
-        wordings = self._wordings(docs, _identified(docs))
-        first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "wording")).alias("first")
-        wording, first_id = tasks.unused_name(docs, "wording"), tasks.unused_name(docs, "first_id")
-        winners = wordings.groupBy("root").agg(first).select("first.first_id", "first.wording").toDF(first_id, wording)
-        marked = docs.withColumn(wording, _wording_column())
-        chosen = (marked[wording] == winners[wording]) & F.col("doc_id").eqNullSafe(winners[first_id])
-        kept = marked.join(winners, chosen, "left_semi").dropDuplicates([wording])
-        return kept.drop(wording).union(docs.where(~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")))
-
-    def _wordings(self, docs: DataFrame, rows: DataFrame) -> DataFrame:
+        wordings, key = self._wordings(docs, _identified(docs), count_links=False), tasks.unused_name(docs, "key")
+        first = F.min(F.struct(F.col("first_id").isNull(), F.col("first_id").alias("doc_id"), "wording"))
+        winners = wordings.groupBy("root").agg(first.alias("first"))
+        own = F.arrow_udf(_wordings_of, "binary")("text").alias("wording")
+        marked = docs.withColumn(key, F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), own))
+        kept = marked.join(winners.select(F.struct("first.doc_id", "first.wording").alias(key)), key, "left_semi")
+        return kept.dropDuplicates([key]).drop(key).union(docs.where(~F.coalesce("text", F.lit("")).rlike(WORD)))
+
+    def _wordings(self, docs: DataFrame, rows: DataFrame, count_links: bool) -> DataFrame:
         """Each ``wording`` with its ``first_id``, ``n_shingles``, ``n_links`` and the ``root`` of its group."""
         threshold = Fraction(self.threshold).limit_denominator(10**6)
         sets = materialize(self._ordered_sets(docs, threshold))
-        hopeful, order = sets.where(F.col("anchor").isNotNull()), ["anchor", "wording"]
-        ranged = hopeful.repartitionByRange(shuffle_tasks(docs.sparkSession), *order).sortWithinPartitions(*order)
-        blocks = materialize(tasks.map_batches(ranged, partial(_join_within, threshold, self.block_sets), _BLOCKS))
-        findings = materialize(_join_between(blocks, threshold))
-
-        roots = connected_components(findings.select(F.inline("edges")))
-        members = blocks.select(F.inline("members")).join(roots, "node", "left")
         parts = [
             sets.select("wording", "n_shingles", (F.col("copies") - 1).alias("links")),
-            members.select("wording", "links", F.coalesce("root", "node").alias("root")),
-            findings.select(F.inline("gains")),
+            join_sets(sets.where(F.col("anchor").isNotNull()), threshold, self.block_sets, count_links),
             rows.where(F.col("wording").isNotNull()),
         ]
         facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("wording")
@@ -137,10 +121,6 @@ def _wordings_of(texts: pa.Array) -> pa.Array:
     return pa.array([xxh3_128_digest(words) if words else None for words in wordings], pa.binary())
 
 
-def _wording_column() -> Column:
-    return F.arrow_udf(_wordings_of, "binary")("text")
-
-
 def _identified(docs: DataFrame) -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         return ((batch["doc_id"], _wordings_of(batch["text"])) for batch in batches)
@@ -205,88 +185,3 @@ def _order_shingles(width: int, threshold: Fraction, block: pa.Table, answers: p
         middle = own[len(own) // 8 : len(own) // 2 + 1]
         anchors[place], shared[place] = int(scrambled(middle).min() >> 1), own.tobytes()
     return sets.wordings, sets.copies, sizes, anchors, shared
-
-
-class _Block(NamedTuple):
-    """Sets with their wordings and copies. Sets that are connected within their block have the same node."""
-
-    sets: OrderedSets
-    wordings: np.ndarray
-    copies: np.ndarray
-    nodes: np.ndarray
-
-    def take(self, places: np.ndarray) -> "_Block":
-        return _Block(*(field.take(places) for field in self))
-
-
-def _join_within(threshold: Fraction, block_sets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-    first_node = TaskContext.get().partitionId() << 33
-    for rows in _cut_into_blocks(block_sets, tasks.each_row(batches)):
-        wordings, copies, sizes, _, shared = zip(*(row.values() for row in rows))
-        sets = OrderedSets([np.frombuffer(elements, np.uint64) for elements in shared], np.array(sizes))
-        linked = SetTrie(sets).similar(sets, threshold)
-        np.fill_diagonal(linked, False)
-        nodes = first_node + local_components(len(rows), *np.nonzero(linked))
-        block = _Block(sets, np.array(wordings, object), np.array(copies), nodes)
-        members = list(zip(wordings, nodes.tolist(), (linked @ block.copies).tolist()))
-        yield [first_node], [pickle.dumps(block)], [np.unique(sets.prefixes(threshold)[0]).view(np.int64)], [members]
-        first_node += len(rows)
-
-
-def _cut_into_blocks(block_sets: int, rows: Iterator[dict]) -> Iterator[list[dict]]:
-    block, shingles = [], 0
-    for row in rows:
-        if block and (len(block) == block_sets or shingles + row["n_shingles"] > _BLOCK_SHINGLES):
-            yield block
-            block, shingles = [], 0
-        block.append(row)
-        shingles += row["n_shingles"]
-    if block:
-        yield block
-
-
-def _join_between(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    postings = blocks.select("block", F.explode("prefixes").alias("shingle"))
-    meetings = postings.join(postings.withColumnRenamed("block", "host"), "shingle").where("block != host")
-    # Of two blocks a hash picks the one that visits, so that all blocks of a large group host equally many.
-    upwards = tasks.hashed_group(2, F.least("block", "host"), F.greatest("block", "host")) == 0
-    visits = meetings.where((F.col("block") < F.col("host")) == upwards).groupBy("block", "host")
-    calls = visits.agg(F.collect_list("shingle").alias("shingles"))
-    visitors = _at_blocks(blocks, calls, partial(_send_visitors, threshold), "block bigint, visitors binary")
-    return _at_blocks(blocks, visitors, partial(_host_visitors, threshold), _FINDINGS)
-
-
-def _at_blocks(
-    blocks: DataFrame, messages: DataFrame, work: Callable[[_Block, Iterator[dict]], Iterator[tasks.Columns]], schema: str
-) -> DataFrame:
-    """Stream the messages for each block past it, however many they are."""
-    both = blocks.select("block", "content").unionByName(messages, allowMissingColumns=True)
-    ordered = both.repartition(shuffle_tasks(blocks.sparkSession), "block")
-
-    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        for _, rows in groupby(tasks.each_row(batches), key=lambda row: row["block"]):
-            content = next(rows)["content"]
-            if first := next(rows, None):
-                yield from work(pickle.loads(content), chain([first], rows))
-
-    return tasks.map_batches(ordered.sortWithinPartitions("block", F.col("content").isNull()), deliver, schema)
-
-
-def _send_visitors(threshold: Fraction, block: _Block, calls: Iterator[dict]) -> Iterator[tasks.Columns]:
-    elements, owners = block.sets.prefixes(threshold)
-    for call in calls:
-        called = np.unique(owners[np.isin(elements.view(np.int64), call["shingles"])])
-        yield [call["host"]], [pickle.dumps(block.take(called))]
-
-
-def _host_visitors(threshold: Fraction, host: _Block, visits: Iterator[dict]) -> Iterator[tasks.Columns]:
-    trie = SetTrie(host.sets)
-    for visit in visits:
-        guest = pickle.loads(visit["visitors"])
-        linked = trie.similar(guest.sets, threshold)
-        own, other = np.nonzero(linked)
-        if len(own):
-            pairs = pa.table({"left": host.nodes[own], "right": guest.nodes[other]})
-            edges = pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_pylist()
-            gains = chain(zip(host.wordings, linked @ guest.copies), zip(guest.wordings, host.copies @ linked))
-            yield [edges], [[(wording, int(links)) for wording, links in gains if links]]

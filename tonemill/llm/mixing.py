@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from tonemill.cluster import materialize, small_table
 from tonemill.llm.tasks import offsets_of, unused_name
+from tonemill.llm.words import WORD
 from tonemill.operators.ranking import with_position, with_running_total
 
 MAX_SOURCES = 1_000_000
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _SOURCES = (
     "name string, source_no int, source_size bigint, target double, quota bigint, passes int, "
     "words_before bigint, blocks_before bigint"
@@ -86,7 +86,7 @@ def mix_sources(
             F.monotonically_increasing_id().alias("row_no"),
             F.col("doc_id").cast("bigint"),
             F.col("source").cast("string"),
-            F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint").alias("size"),
+            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
             _content().alias("content"),
         )
     )

@@ -82,7 +82,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group under a similarity of 0.9 on three-word shingles."""
-    return JaccardJoin(width=3, threshold=0.9).groups(read_table(spark, folder, "documents"))
+    return JaccardJoin(width=3, threshold=0.9).groups(read_table(spark, folder, "documents"), count_links=False)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

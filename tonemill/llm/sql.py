@@ -42,8 +42,7 @@ reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.own = reached.other
 )
-SELECT doc_id, any_value(n) AS n_shingles, min(other) AS component_id,
-       (SELECT count(*) FROM links WHERE own = doc_id) AS n_links
+SELECT doc_id, any_value(n) AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id
 """
 

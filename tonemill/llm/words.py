@@ -9,6 +9,8 @@ from xxhash import xxh3_64_intdigest
 
 from tonemill.arrays import to_numpy
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 class Words(NamedTuple):
     """Every word of some texts, in order. A word is a run of anything but ASCII white space.
