@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import rows
@@ -128,6 +129,13 @@ def test_only_pages_of_one_host_share_a_template(spark):
     assert [text.startswith("Welcome") for *_, text in found] == [False] * 10 + [True] * 16
 
 
+def test_a_flood_of_one_repeated_row_is_split(spark):
+    flood = small_table(spark, [(1, "http://a.example", "<p>again")] * 400, "page_id bigint, url string, html string")
+    texts = MainTextExtractor(group_pages=10).extract(flood)
+    sizes = rows(texts.groupBy("text", F.spark_partition_id()).count())
+    assert {text for text, *_ in sizes} == {"again"} and sum(n for *_, n in sizes) == 400 > 3 * max(n for *_, n in sizes)
+
+
 def test_odd_pages(spark):
     long, url = line(1, 60_000), "http://odd.example"
     cases = [(1, url, None, ""), (2, url, "", ""), (None, None, "bare", "bare"), (4, url, f"<p>{long}", long)]

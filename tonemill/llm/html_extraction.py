@@ -61,9 +61,10 @@ class MainTextExtractor:
         needed = F.greatest(F.count("*") / self.group_pages, F.sum(F.octet_length("html")) / self.group_bytes)
         large = materialize(hosted.groupBy("host").agg(F.ceil(needed).alias("groups")).where("groups > 1"))
 
-        read = tasks.map_batches(hosted, _read_pages, "page_id bigint, url string, host string, page binary")
-        sized = join_entries(read, large, ["host"], ["page_id", "url"])
-        group = tasks.hashed_group(F.coalesce("groups", F.lit(1)), "page_id", "url")
+        hashed = hosted.withColumn("hash", F.xxhash64("page_id", "url", "html"))
+        read = tasks.map_batches(hashed, _read_pages, "page_id bigint, url string, host string, page binary, lot bigint")
+        sized = join_entries(read, large, ["host"], ["lot"])
+        group = tasks.hashed_group(F.coalesce("groups", F.lit(1)), "lot")
         grouped = sized.withColumn("group", group).repartition(shuffle_tasks(pages.sparkSession), "host", "group")
         schema = "page_id bigint, url string, text string, n_template_blocks int"
         return tasks.map_groups(grouped, ["host", "group"], self._extract_group, schema)
@@ -111,5 +112,7 @@ class MainTextExtractor:
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    lots = tasks.Lots()
     for batch in tasks.bounded(batches, "html"):
-        yield *batch.columns[:3], [pickle.dumps(Outline.of(html)) for html in batch["html"].to_pylist()]
+        outlines = [pickle.dumps(Outline.of(html)) for html in batch["html"].to_pylist()]
+        yield *batch.columns[:3], outlines, lots.of(batch["hash"])

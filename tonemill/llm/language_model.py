@@ -174,7 +174,9 @@ def _by_blocks(
     key = tasks.unused_name(docs, "block")
     count = tasks.group_count(_text_bytes(docs), tasks.BATCH_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
     identity = [name for name in ("doc_id", "text") if name in docs.columns]
-    blocks = tasks.dealt(docs.withColumn(key, tasks.hashed_group(count, *identity)), key, count)
+    hashed = docs.withColumn(key, F.xxhash64(*identity))
+    drawn = tasks.map_batches(hashed, _draw_lots, hashed.schema)
+    blocks = tasks.dealt(drawn.withColumn(key, tasks.hashed_group(count, key)), key, count)
     sent = tasks.map_groups(blocks, key, lambda block: ask(block[key][0].as_py(), block), counting.PARCELS)
     answers = tasks.dealt(answer(sent).withColumnRenamed("block", key), key, count)
     return tasks.map_cogroups(
@@ -182,6 +184,11 @@ def _by_blocks(
     )
 
 
+def _draw_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    lots = tasks.Lots()
+    return ((*batch.columns[:-1], lots.of(batch.columns[-1])) for batch in batches)
+
+
 def _key_type(width: int) -> type:
     """Words keep their whole hash, so that the vocabulary is counted exactly. The filter needs only the lower half."""
     return np.uint64 if width == 1 else np.uint32

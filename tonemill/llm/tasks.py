@@ -1,11 +1,13 @@
 """Running NumPy and Arrow code on bounded pieces of a table."""
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,6 +21,8 @@ Columns = Sequence[Sequence]
 # The text that a task works on at once. Its arrays of words and hashes take some thirty times as much memory.
 BATCH_BYTES = 4 * 1024 * 1024
 
+_GROUPS_PER_TASK = 8
+
 
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
@@ -29,8 +33,27 @@ def map_batches(
 
 
 def dealt(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Spread the groups that the integer ``key`` numbers from 0 to ``count`` evenly over the tasks."""
-    return rows.repartitionById(min(count, shuffle_tasks(rows.sparkSession)), key)
+    """Spread the groups that the integer ``key`` numbers from 0 to ``count`` evenly, a few to a task."""
+    partitions = max(shuffle_tasks(rows.sparkSession), group_count(count, _GROUPS_PER_TASK))
+    return rows.repartitionById(min(count, partitions), key)
+
+
+class Lots:
+    """Makes the hashes of a task's rows differ between repeats of a row, so that a flood of them can be split.
+
+    The first of its kind keeps the plain hash. The repeats are interchangeable, so a retried task deals the same rows the
+    same way, in whatever order it gets them.
+    """
+
+    def __init__(self):
+        self._seen, self._origin = Counter(), TaskContext.get().partitionId() << 32
+
+    def of(self, hashes: pa.Array) -> list[int]:
+        lots = []
+        for own in hashes.to_pylist():
+            lots.append(own ^ (self._origin + self._seen[own]) if own in self._seen else own)
+            self._seen[own] += 1
+        return lots
 
 
 def map_groups(
