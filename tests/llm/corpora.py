@@ -15,8 +15,8 @@ DOCUMENTS = "doc_id bigint, text string, source string"
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "anchor block bucket content copies count epoch first_id group groups host label length lot name node number offset "
-    "origin piece rank root row_no score size start target tie training wording"
+    "anchor block bucket content copies count epoch first_id group groups host label length lot name node number "
+    "offset origin piece rank root row_no score size start target tie training wording"
 ).split()
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zé".split()

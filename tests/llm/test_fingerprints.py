@@ -36,14 +36,18 @@ def test_an_insertion_leaves_the_other_sections_alone():
 
 def test_odd_documents(spark):
     corpus, result = odd_rows(), fingerprint_documents(documents(spark, odd_rows()))
-    found = [(row.doc_id, row.fingerprint, sum(p.length for s in row.sections for p in s.paragraphs)) for row in result.collect()]
-    assert Counter(found) == Counter((n, merkle_tree(text or "").digest.hex(), len(text or "")) for n, text, _ in corpus)
+    found = Counter(
+        (row.doc_id, row.fingerprint, sum(part.length for section in row.sections for part in section.paragraphs))
+        for row in result.collect()
+    )
+    assert found == Counter((n, merkle_tree(text or "").digest.hex(), len(text or "")) for n, text, _ in corpus)
     assert "Exchange" not in physical_plan(result)
     assert rows(fingerprint_documents(documents(spark, []))) == []
 
 
 def test_versions_are_compared_within_their_row(spark):
-    pairs = [(1, "Same. ", "Same. "), (2, None, ""), (3, "Gone.", None), (4, "Ab. Cd. ", "Ab. Ef. "), (None, "a\nb\n", "b\na\n")]
+    pairs = [(1, "Same. ", "Same. "), (2, None, ""), (3, "Gone.", None), (4, "Ab. Cd. ", "Ab. Ef. ")]
+    pairs.append((None, "a\nb\n", "b\na\n"))
     table = with_clashing_columns(small_table(spark, pairs, "n int, text string, draft string"))
     result = compare_versions(table, "text", ["draft"], ["n"])
     assert rows(result.selectExpr("n", "fingerprint = draft.fingerprint", "draft.likeness", "draft.removed.start")) == [

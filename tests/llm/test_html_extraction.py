@@ -18,6 +18,8 @@ from tonemill.llm.html_extraction import MainTextExtractor
 from tonemill.llm.html_outline import Outline
 from tonemill.llm.suffix_array import pages_sharing, suffix_array
 
+TAGS = [f"<{slash}{name}>" for slash in ("", "/") for name in "a b p li td div h1 nav form article script".split()]
+
 # Layouts whose markup gives ever less away.
 LAYOUTS = {
     "semantic": (
@@ -80,10 +82,13 @@ def test_the_suffix_array_finds_what_comparing_all_substrings_does(pages, length
 @pytest.mark.parametrize(
     ("source", "text"),
     [
-        ("<P>a &amp;lt; b&nbsp;&#233;\n\t&#x1F600; <B>un</B>broken<p>next<br>line", "a &lt; b é \U0001f600 unbroken\nnext\nline"),
+        (
+            "<P>a &amp;lt; b&nbsp;&#233;\n\t&#x1F600; <B>un</B>broken<p>next<br>line",
+            "a &lt; b é \U0001f600 unbroken\nnext\nline",
+        ),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>no</p> -->1 < 2', "1 < 2"),
         ("<p title='a>b' class=\"c>d\">text</p><p hidden>no</p><p style='display: none'>no</p>", "text"),
-        ("<article><ul><li>one<li>two</ul><p>See <a href=x>this</a> too</p></article><p>outside</p>", "one\ntwo\nSee this too"),
+        ("<article><ul><li>one<li>two</ul><p>See <a href=x>it</a> too</p></article><p>no</p>", "one\ntwo\nSee it too"),
         ("<form><div class=sidebar-left><h1>Title</h1><p>Body</p><div class=ad>no</div></div></form>", "Title\nBody"),
         ("<h1>Title</h1><article><p>Body of it</p></article>", "Title\nBody of it"),
         ("<nav>only</nav><div class=ad>furniture</div><article></article>", ""),
@@ -97,7 +102,7 @@ def test_reading_one_page(source, text):
     assert alone(source) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/='\" x&;", "<!--", *(f"<{s}{t}>" for s in ("", "/") for t in "a b p li td div h1 nav form article script".split())])))
+@given(st.lists(st.sampled_from([*"<>/='\" x&;", "<!--", *TAGS])))
 def test_any_markup_gives_tidy_lines(pieces):
     text = alone("".join(pieces))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))
@@ -133,7 +138,8 @@ def test_a_flood_of_one_repeated_row_is_split(spark):
     flood = small_table(spark, [(1, "http://a.example", "<p>again")] * 400, "page_id bigint, url string, html string")
     texts = MainTextExtractor(group_pages=10).extract(flood)
     sizes = rows(texts.groupBy("text", F.spark_partition_id()).count())
-    assert {text for text, *_ in sizes} == {"again"} and sum(n for *_, n in sizes) == 400 > 3 * max(n for *_, n in sizes)
+    assert {text for text, *_ in sizes} == {"again"}
+    assert sum(n for *_, n in sizes) == 400 > 3 * max(n for *_, n in sizes)
 
 
 def test_odd_pages(spark):

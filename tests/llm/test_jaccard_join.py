@@ -43,7 +43,8 @@ def all_pairs(corpus: list[tuple], width: int, threshold: float) -> list[tuple]:
 
     links = [[m for m, other in enumerate(sets) if m != n and similar(own, other)] for n, own in enumerate(sets)]
     labels = smallest_reachable(links)
-    names = [min((n for n, other in zip(ids, labels) if other == own and n is not None), default=None) for own in labels]
+    named = [(doc_id, label) for doc_id, label in zip(ids, labels) if doc_id is not None]
+    names = [min((doc_id for doc_id, label in named if label == own), default=None) for own in labels]
     return list(zip(ids, map(len, sets), names, map(len, links)))
 
 
@@ -58,7 +59,8 @@ def tangled_corpus() -> list[tuple]:
         texts.append(" ".join(edited))
     texts += [prose(3), prose(3).upper().replace("É", "é").replace(" ", "\t ")] * 45
     texts += [f"{prose(4, 60)} {prose(seed, 30)}" for seed in range(10, 30)]
-    texts += [" ".join(f"{tag}{n}" for n in range(size)) for tag, size in zip("aabbccdd", [12, 11, 11, 10, 14, 12, 13, 11])]
+    sizes = zip("aabbccdd", [12, 11, 11, 10, 14, 12, 13, 11])
+    texts += [" ".join(f"{tag}{n}" for n in range(size)) for tag, size in sizes]
     texts += ["to and fro " * 5, "to and fro " * 9, "two words", "two words more"]
     return odd_rows() + [(n, text, "web") for n, text in zip(chance.sample(range(500), len(texts)), texts)]
 
@@ -88,7 +90,8 @@ def test_components_of_a_long_path_a_star_and_scattered_edges(spark):
 @pytest.mark.parametrize("join", [JaccardJoin(3, 0.9, 7), JaccardJoin(), JaccardJoin(1, 0.5, 20)], ids=str)
 def test_groups_and_link_counts_are_those_of_all_pairs(spark, join):
     corpus = tangled_corpus()
-    assert Counter(rows(join.groups(documents(spark, corpus)))) == Counter(all_pairs(corpus, join.width, join.threshold))
+    found = rows(join.groups(documents(spark, corpus)))
+    assert Counter(found) == Counter(all_pairs(corpus, join.width, join.threshold))
 
 
 @pytest.mark.parametrize("join", [JaccardJoin(3, 0.9, 4), JaccardJoin(2, 0.7, 9)], ids=str)

@@ -51,7 +51,8 @@ def test_every_source_meets_its_target(mixture):
 
 
 def test_slots_hold_equal_blocks_and_every_stretch_of_them_is_well_mixed(mixture):
-    slots = [list(parts) for _, parts in groupby(mixture.schedule.orderBy("slot", "offset").collect(), lambda row: row.slot)]
+    schedule = mixture.schedule.orderBy("slot", "offset").collect()
+    slots = [list(parts) for _, parts in groupby(schedule, lambda row: row.slot)]
     short = Counter()
     for parts in slots:
         *offsets, total = accumulate((part.words for part in parts), initial=0)

@@ -37,12 +37,12 @@ def sequence_count(placed: list, capacity: int) -> int:
 
 
 @settings(deadline=None)
-@given(st.integers(1, 30).flatmap(lambda most: st.tuples(st.just(most), st.lists(st.integers(1, most), min_size=1, max_size=8))))
-def test_the_optimum_lies_between_the_bound_and_best_fit(case):
-    capacity, lengths = case[0], np.sort(case[1])[::-1]
-    bins = best_fit(lengths, capacity)
+@given(st.integers(1, 30), st.lists(st.integers(0, 1000), min_size=1, max_size=8))
+def test_the_optimum_lies_between_the_bound_and_best_fit(capacity, numbers):
+    lengths = np.sort(np.array(numbers) % capacity + 1)[::-1]
+    bins, optimum = best_fit(lengths, capacity), fewest_bins(tuple(lengths), capacity)
     assert np.bincount(bins, lengths).max() <= capacity
-    assert lengths.sum() / capacity <= lower_bound(lengths, capacity) <= fewest_bins(tuple(lengths), capacity) <= bins.max() + 1
+    assert lengths.sum() / capacity <= lower_bound(lengths, capacity) <= optimum <= bins.max() + 1
 
 
 @pytest.mark.parametrize(("lengths", "bound"), [([51] * 10, 10), ([34] * 10, 5), ([70] * 4 + [35] * 4, 6)])
@@ -55,7 +55,8 @@ def test_a_piece_goes_to_the_fullest_bin_with_room():
 
 
 def test_only_long_documents_are_cut_and_the_short_piece_comes_first(spark, tokenizer_path, plain_ids):
-    corpus = odd_rows() + [(n, " a" * n, "web") for n in (62, 63, 64, 127)] + [(n, prose(n, n), "web") for n in range(30)]
+    corpus = odd_rows() + [(n, " a" * n, "web") for n in (62, 63, 64, 127)]
+    corpus += [(n, prose(n, n), "web") for n in range(30)]
     expected = []
     for doc_id, text, _ in corpus:
         ids = np.array([*plain_ids(text), 0], "<u4")
@@ -70,10 +71,10 @@ def test_exchanges_close_gaps_whatever_the_order_of_the_input(spark):
     lengths = np.random.default_rng(1).integers(15, 70, 900).tolist()
     pieces = [(n, 0, 0, length, 0) for n, length in enumerate(lengths)] + [(1, 0, 0, 23, 0)] * 450
     apart = pack_pieces(small_table(spark, pieces, PIECES), 100, 40, exchanges=0).collect()
-    exchanged, reversed_input = (pack_pieces(small_table(spark, own, PIECES), 100, 40) for own in (pieces, pieces[::-1]))
+    exchanged, backwards = (pack_pieces(small_table(spark, own, PIECES), 100, 40) for own in (pieces, pieces[::-1]))
     assert not all(row.certified for row in apart)
     assert sequence_count(exchanged.collect(), 100) < sequence_count(apart, 100)
-    assert rows(exchanged) == rows(reversed_input) and [row[:5] for row in rows(exchanged)] == sorted(pieces)
+    assert rows(exchanged) == rows(backwards) and [row[:5] for row in rows(exchanged)] == sorted(pieces)
 
 
 def test_no_documents_give_no_pieces(spark):

@@ -63,7 +63,8 @@ def test_the_sample_is_bounded_and_leaves_out_unusable_labels(spark):
 
 def test_unseen_and_odd_documents_are_scored(spark):
     docs = documents(spark, CORPUS + odd_rows())
-    scores = QualityClassifier.fit(docs, small_table(spark, [(n, min(n % 4, 1)) for n in range(120)], LABELS)).score(docs)
+    labels = small_table(spark, [(n, min(n % 4, 1)) for n in range(120)], LABELS)
+    scores = QualityClassifier.fit(docs, labels).score(docs)
     found = scores.collect()
     assert scores.columns == docs.columns and Counter(row[:3] for row in found) == Counter(CORPUS + odd_rows())
     assert all(0 < row.score < 1 for row in found) and "Exchange" not in physical_plan(scores)
@@ -86,7 +87,8 @@ def test_held_out_labels_do_not_reach_a_score(spark, tmp_path_factory, query, fo
         return rows(query(spark, write_corpus(tmp_path_factory.mktemp("corpus"), CORPUS, np.array(labels).tolist())))
 
     honest = scores(False)
-    assert honest == scores(True) and [row[1] for row in honest] == [crc32(b"%d" % n) % folds == fold for n in range(200)]
+    assert honest == scores(True)
+    assert [row[1] for row in honest] == [crc32(b"%d" % n) % folds == fold for n in range(200)]
 
 
 def test_held_out_accuracy_on_generated_documents(spark, medium_tables):

@@ -45,7 +45,7 @@ def test_clauses_are_scored_by_their_grammar(text, clauses):
 
 
 def test_without_labels_the_built_in_words_tell_abuse_from_talk_about_it(spark):
-    texts = ["You idiot!", "I will kill you.", "You are not an idiot.", "He called him a moron.", "Kill the process.", ""]
+    texts = ["You idiot!", "I will kill you.", "You are not an idiot.", "He called him a moron.", "Kill the job.", ""]
     docs = documents(spark, [(n, text, None) for n, text in enumerate(texts)])
     classifier = ToxicityClassifier.fit(docs, small_table(spark, [], LABELS))
     assert classifier == ToxicityClassifier()
@@ -56,7 +56,8 @@ def test_without_labels_the_built_in_words_tell_abuse_from_talk_about_it(spark):
 def insulting(seed: int, words: int = 80) -> str:
     chance, text = random.Random(seed), prose(seed, words).split(" ")
     for _ in range(4):
-        text.insert(chance.randrange(len(text)), chance.choice(["grelb", "zorbl" + chance.choice("aeiouy") + chance.choice("nrst")]))
+        inflected = "zorbl" + chance.choice("aeiouy") + chance.choice("nrst")
+        text.insert(chance.randrange(len(text)), chance.choice(["grelb", inflected]))
     return " ".join(text)
 
 
@@ -68,7 +69,8 @@ def test_invented_insults_are_learned_but_not_the_other_words_of_a_much_copied_t
     docs = documents(spark, corpus + copies + unseen + odd_rows())
     scores = ToxicityClassifier.fit(docs, small_table(spark, labels, LABELS)).score(docs)
     found = scores.collect()
-    assert scores.columns == docs.columns and Counter(row[:3] for row in found) == Counter(row[:3] for row in rows(docs))
+    assert scores.columns == docs.columns
+    assert Counter(row[:3] for row in found) == Counter(row[:3] for row in rows(docs))
     assert {row.doc_id for row in found if row.score >= 0.3} == {*range(0, 300, 5), *range(400, 440), 505}
     assert all(0 < row.score <= 1 for row in found) and "Exchange" not in physical_plan(scores)
 

@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for turn in count():
         if edges.isEmpty():
             return roots
-        lower = F.least(*(F.struct(F.xxhash64(end, F.lit(turn)).alias("lot"), F.col(end).alias("name")) for end in _ENDS))
+        draws = (F.struct(F.xxhash64(end, F.lit(turn)).alias("lot"), F.col(end).alias("name")) for end in _ENDS)
+        lower = F.least(*draws)
         offers = edges.select(F.explode(F.array(*_ENDS)).alias("old"), lower.alias("offer"))
         names = materialize(offers.groupBy("old").agg(F.min_by("offer.name", "offer.lot").alias("new")))
         edges = _simplified(_renamed(_renamed(edges, "left", names), "right", names))

@@ -30,9 +30,9 @@ _ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS, HEADINGS)
 _FURNITURE_WORDS = {
     *"ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment".split(),
     *"comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus".split(),
-    *"foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup".split(),
-    *"promo recommended related replies reply respond search share sharing side sidebar signup social sponsor".split(),
-    *"sponsored subscribe toolbar topbar widget".split(),
+    *"foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination".split(),
+    *"popup promo recommended related replies reply respond search share sharing side sidebar signup social".split(),
+    *"sponsor sponsored subscribe toolbar topbar widget".split(),
 }
 _HEADER_WORDS = {"head", "header"}
 # Words by which a class tells of the layout around an element, as in "has-sidebar", and not of the element itself.
@@ -97,7 +97,8 @@ def read_blocks(html: str) -> list[Block]:
         return strict.blocks
     lenient = _Reader(html, strict.wrappers)
     without, within = (sum(len(block.text) for block in reader.blocks) for reader in (strict, lenient))
-    return lenient.blocks if within > 2 * without and not any(block.element.main for block in strict.blocks) else strict.blocks
+    has_main_content = any(block.element.main for block in strict.blocks)
+    return lenient.blocks if within > 2 * without and not has_main_content else strict.blocks
 
 
 class _Traits(NamedTuple):

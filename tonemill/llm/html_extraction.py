@@ -26,6 +26,7 @@ from tonemill.operators.joins import join_entries
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _COVERED_SHARE = 0.8
+_OUTLINES = "page_id bigint, url string, host string, page binary, lot bigint"
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class MainTextExtractor:
         large = materialize(hosted.groupBy("host").agg(F.ceil(needed).alias("groups")).where("groups > 1"))
 
         hashed = hosted.withColumn("hash", F.xxhash64("page_id", "url", "html"))
-        read = tasks.map_batches(hashed, _read_pages, "page_id bigint, url string, host string, page binary, lot bigint")
+        read = tasks.map_batches(hashed, _read_pages, _OUTLINES)
         sized = join_entries(read, large, ["host"], ["lot"])
         group = tasks.hashed_group(F.coalesce("groups", F.lit(1)), "lot")
         grouped = sized.withColumn("group", group).repartition(shuffle_tasks(pages.sparkSession), "host", "group")

@@ -68,7 +68,8 @@ class Outline(NamedTuple):
         to be a body. A later one is kept if it goes on in the same kind of container, which reader comments do not.
         """
         weights = [
-            len(text) * (kind == _PROSE and not template) for text, kind, template in zip(self.texts, self.kinds, is_template)
+            len(text) * (kind == _PROSE and not template)
+            for text, kind, template in zip(self.texts, self.kinds, is_template)
         ]
         enough = min(_BODY_LENGTH, sum(weights) / 5)
         kept, body = [], None

@@ -123,7 +123,9 @@ def van_der_corput(slots: Column, bits: int) -> Column:
 
 
 def _content() -> Column:
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("source", F.lit(0), "text").alias("hash"))
+    """What identifies a row apart from its place. The constant keeps a null source from passing for a null text."""
+    digest = F.xxhash64("source", F.lit(0), "text")
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), digest.alias("digest"))
 
 
 def _source_sizes(sized: DataFrame) -> tuple[list[str | None], list[int]]:

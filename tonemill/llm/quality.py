@@ -28,7 +28,8 @@ class QualityClassifier:
         sample = labelled_sample(docs, labels, "quality", max_examples)
         measured = sample.select("doc_id", "label", text_statistics("text").alias("statistics"))
         examples = measured.select("doc_id", "label", "statistics.*").toArrow().sort_by("doc_id")
-        return cls(RuleEnsemble.fit({name: to_numpy(examples[name]) for name in STATISTICS}, to_numpy(examples["label"])))
+        statistics = {name: to_numpy(examples[name]) for name in STATISTICS}
+        return cls(RuleEnsemble.fit(statistics, to_numpy(examples["label"])))
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add, or replace, the column ``name``: the probability that ``text`` is good. Nothing is shuffled.

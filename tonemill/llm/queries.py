@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.cluster import fresh_folder
+from tonemill.cluster import output_folder
+from tonemill.llm.fingerprints import fingerprint_documents
 from tonemill.llm.html_extraction import MainTextExtractor
 from tonemill.llm.jaccard_join import JaccardJoin
 from tonemill.llm.labelled import in_fold
@@ -63,7 +64,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, each ended by id 2, and list what the files hold when they are read back."""
-    files = fresh_folder(spark, "tokens")
+    files = output_folder(spark, "token_file_index")
     write_token_files(read_table(spark, folder, "documents"), files, tokenizer_file(TOKENIZER), end_id=2)
     return read_token_files(spark, files, with_ids=False)
 
@@ -80,6 +81,11 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle tree of each document."""
+    return fingerprint_documents(_documents(spark, folder))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group under a similarity of 0.9 on three-word shingles."""
     return JaccardJoin(width=3, threshold=0.9).groups(read_table(spark, folder, "documents"), count_links=False)

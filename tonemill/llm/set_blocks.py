@@ -39,8 +39,8 @@ _FINDINGS = "edges array<struct<left bigint, right bigint>>, gains array<struct<
 def join_sets(sets: DataFrame, threshold: Fraction, block_sets: int, count_links: bool) -> DataFrame:
     """Rows of ``wording``, ``root`` and ``links``, at least one for each set.
 
-    One of a set's rows has the ``root`` that names its group. With ``count_links``, their ``links`` add up to the copies
-    of all other sets that it is similar to.
+    One of a set's rows has the ``root`` that names its group. With ``count_links``, their ``links`` add up to the
+    copies of all other sets that it is similar to.
 
     Args:
         sets: ``wording``, ``copies``, ``n_shingles``, ``anchor``, on which similar sets tend to agree, and ``shared``,
@@ -138,13 +138,16 @@ def _cut_into_blocks(block_sets: int, rows: Iterator[dict]) -> Iterator[list[dic
 
 
 def _visit(blocks: DataFrame, calls: DataFrame, threshold: Fraction) -> DataFrame:
-    """Send to each call's ``host`` the sets of its ``block``, or of its ``nodes``, that have one of its ``shingles``."""
+    """Send to each call's ``host`` the sets of its ``block``, or of its ``nodes``, with one of its ``shingles``."""
     visitors = _at_blocks(blocks, calls, partial(_send_visitors, threshold), "block bigint, visitors binary")
     return materialize(_at_blocks(blocks, visitors, partial(_host_visitors, threshold), _FINDINGS))
 
 
 def _at_blocks(
-    blocks: DataFrame, messages: DataFrame, work: Callable[[_Block, Iterator[dict]], Iterator[tasks.Columns]], schema: str
+    blocks: DataFrame,
+    messages: DataFrame,
+    work: Callable[[_Block, Iterator[dict]], Iterator[tasks.Columns]],
+    schema: str,
 ) -> DataFrame:
     """Stream the messages for each block past it, however many they are."""
     both = blocks.select("block", "content").unionByName(messages, allowMissingColumns=True)

@@ -80,7 +80,7 @@ class SetTrie:
         self._nodes = [_Node(*node, after) for node, after in zip(nodes, following)]
 
     def similar(self, probes: OrderedSets, threshold: Fraction) -> np.ndarray:
-        """A matrix that says for each stored set and each probe whether their Jaccard similarity reaches the threshold."""
+        """For each stored set and each probe, whether their Jaccard similarity reaches the threshold."""
         linked = np.zeros((len(self._sizes), len(probes.sizes)), bool)
         for place, matches in self._walk(probes, threshold):
             linked[self._order[place], matches] = True

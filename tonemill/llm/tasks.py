@@ -41,8 +41,8 @@ def dealt(rows: DataFrame, key: str, count: int) -> DataFrame:
 class Lots:
     """Makes the hashes of a task's rows differ between repeats of a row, so that a flood of them can be split.
 
-    The first of its kind keeps the plain hash. The repeats are interchangeable, so a retried task deals the same rows the
-    same way, in whatever order it gets them.
+    The first of its kind keeps the plain hash. The repeats are interchangeable, so a retried task deals the same rows
+    the same way, in whatever order it gets them.
     """
 
     def __init__(self):

@@ -28,7 +28,8 @@ _BUILT_IN = {
     Symbol.CLAUSE_END: ". ! ? ; but",
 }
 _LINE_MARK = "\N{LINE SEPARATOR}"
-_SYMBOLS = {word: symbol for symbol, words in _BUILT_IN.items() for word in words.split()} | {_LINE_MARK: Symbol.LINE_END}
+_SYMBOLS = {word: symbol for symbol, words in _BUILT_IN.items() for word in words.split()}
+_SYMBOLS[_LINE_MARK] = Symbol.LINE_END
 
 _STEM_LENGTHS = range(3, 9)
 _CANDIDATES = 4000
@@ -69,7 +70,8 @@ class Lexicon:
         terms = candidates["term"].combine_chunks()
         toxic = examples.where("label = 1").select("doc_id", "text")
         found = tasks.map_batches(toxic, partial(_find_terms, terms), "doc_id bigint, word int, term int").toArrow()
-        toxic_bytes, all_bytes = examples.agg(*(F.sum(F.octet_length("text") * by) for by in (F.col("label"), 1))).first()
+        size = F.octet_length("text")
+        toxic_bytes, all_bytes = examples.agg(F.sum(size * F.col("label")), F.sum(size)).first()
         if not len(found):
             return cls()
         return cls(_explain(found, candidates, (toxic_bytes + 1) / (all_bytes + 2)))
