@@ -11,7 +11,7 @@ context (Jelinek and Mercer, 1980), down to an add-one unigram.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ from tonemill.llm.words import Words, extended, scrambled
 _END = scrambled(np.zeros(1, np.uint64))[0]
 _TEXT_BYTES_PER_BUCKET = 16 * 1024 * 1024
 _LEAST_BUCKETS = 8
+_BASELINE = "n_tokens bigint, n_known bigint, base_score double"
+_COUNTS, _LEVELS = "counts", "levels"
 _LOWER_HALF = np.uint64(2**32 - 1)
 
 
@@ -52,8 +54,8 @@ class Estimator:
         return (counts + 1) / (self.tokens + self.vocabulary + 1)
 
     def log_probabilities(self, grams: "_Grams", levels: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text, from the filter's levels for ``grams.keys``."""
-        counts, *longer = bloom.typical_counts(levels)[grams.places]
+        """The log10 probability of each text, from the filter's levels for ``grams.hashes``."""
+        counts, *longer = bloom.typical_counts(levels)
         probabilities = self.unigram(counts)
         for width, read in enumerate(longer, 2):
             # An n-gram is no more frequent than its parts, which undoes most false positives.
@@ -94,34 +96,38 @@ class BloomLanguageModel:
         tokens, vocabulary, filter_bytes = (total or 0 for total in totals)
         return cls(Estimator(order, context_weight, buckets, tokens, vocabulary), shards, filter_bytes)
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the model's log10 probability of each text."""
-        docs, estimator, spark = docs.drop("score"), self.estimator, docs.sparkSession
-        if self.filter_bytes <= limit(spark, BROADCAST_BYTES):
-            shards = self.shards.select("bucket", "bits").toLocalIterator(prefetchPartitions=True)
-            shared = spark.sparkContext.broadcast({bucket: bytes(bits) for bucket, bits in shards})
-            return tasks.map_batches(docs, partial(_score_in_place, estimator, shared), _with(docs, "score double"))
+    def score(self, docs: DataFrame, is_training: Column | None = None) -> DataFrame:
+        """Add ``score``, the model's log10 probability of each text.
 
-        def probe(sent: DataFrame) -> DataFrame:
-            sides = (tasks.dealt(side, "bucket", estimator.buckets) for side in (sent, self.shards))
-            return tasks.map_cogroups(*sides, "bucket", _probe_shard, counting.ANSWERS)
-
-        return _by_blocks(docs, partial(_ask_levels, estimator), probe, partial(_score_block, estimator), "score double")
-
-    def unigram_baseline(self, docs: DataFrame, is_training: Column) -> DataFrame:
-        """Add what the model is measured against: ``n_tokens``, ``n_known`` and the add-one ``base_score``.
-
-        These rest on exact counts, not on the filter. ``is_training`` must pick the rows that the model was fitted on.
+        Args:
+            is_training: picks the rows that the model was fitted on. If given, what the model is measured against is
+                added too: ``n_tokens``, ``n_known`` and the add-one unigram ``base_score``, all from exact counts.
         """
-        docs = docs.drop("n_tokens", "n_known", "base_score")
+        estimator, shared, questions = self.estimator, self._broadcast_filter(), {}
+        added = StructType.fromDDL("score double" if is_training is None else f"{_BASELINE}, score double")
         flag = tasks.unused_name(docs, "training")
-        return _by_blocks(
-            docs.withColumn(flag, is_training.eqNullSafe(True)),
-            partial(_ask_word_counts, self.estimator, flag),
-            lambda sent: counting.total_counts(sent, self.estimator.buckets, np.uint64, np.int64),
-            partial(_score_words, self.estimator),
-            "n_tokens bigint, n_known bigint, base_score double",
-        ).drop(flag)
+        if is_training is not None:
+            docs = docs.withColumn(flag, is_training.eqNullSafe(True))
+            add_up = partial(counting.total_counts, buckets=estimator.buckets, key_type=np.uint64, count_type=np.int64)
+            questions[_COUNTS] = partial(_ask_word_counts, estimator, flag), add_up
+        if shared is None:
+            questions[_LEVELS] = partial(_ask_levels, estimator), self._probe
+        docs = docs.drop(*added.names)
+        schema, finish = StructType([*docs.schema, *added]), partial(_scores, estimator, shared)
+        if questions:
+            return _by_blocks(docs, questions, finish, schema).drop(flag)
+        return tasks.map_batches(docs, lambda batches: (finish(batch, {}) for batch in tasks.bounded(batches)), schema)
+
+    def _broadcast_filter(self) -> Broadcast | None:
+        spark = self.shards.sparkSession
+        if self.filter_bytes > limit(spark, BROADCAST_BYTES):
+            return None
+        shards = self.shards.select("bucket", "bits").toLocalIterator(prefetchPartitions=True)
+        return spark.sparkContext.broadcast({bucket: bytes(bits) for bucket, bits in shards})
+
+    def _probe(self, sent: DataFrame) -> DataFrame:
+        sides = (tasks.dealt(side, "bucket", self.estimator.buckets) for side in (sent, self.shards))
+        return tasks.map_cogroups(*sides, "bucket", _probe_shard, counting.ANSWERS)
 
 
 class _Grams:
@@ -142,10 +148,9 @@ class _Grams:
         for _ in range(order - 1):
             self.hashes.append(extended(np.roll(self.hashes[-1], 1), tokens))
 
-    def indexed(self) -> "_Grams":
-        """Set ``keys`` to the distinct hashes, ascending, and ``places`` to where each of ``hashes`` is among them."""
-        self.keys, self.places = np.unique(np.stack(self.hashes), return_inverse=True)
-        return self
+    def distinct(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes of all widths up to ``order``, ascending, and where each of ``hashes`` is among them."""
+        return np.unique(np.stack(self.hashes[:order]), return_inverse=True)
 
     def fits(self, width: int) -> np.ndarray:
         """Whether each token's n-gram of that width reaches back no further than the start of its text."""
@@ -159,29 +164,31 @@ def _text_bytes(docs: DataFrame) -> int | None:
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0]
 
 
-def _with(docs: DataFrame, added: str) -> StructType:
-    return StructType([*docs.schema, *StructType.fromDDL(added)])
-
-
 def _by_blocks(
     docs: DataFrame,
-    ask: Callable[[int, pa.Table], tasks.Columns],
-    answer: Callable[[DataFrame], DataFrame],
-    finish: Callable[[pa.Table, pa.Table], tasks.Columns],
-    added: str,
+    questions: dict[str, tuple[Callable[[int, pa.Table], tasks.Columns], Callable[[DataFrame], DataFrame]]],
+    finish: Callable[[pa.Table, dict[str, pa.Table]], tasks.Columns],
+    schema: StructType,
 ) -> DataFrame:
-    """Deal the rows into blocks, once. Each block asks its questions and, with the answers, adds some columns."""
-    key = tasks.unused_name(docs, "block")
+    """Deal the rows into blocks, once. Each block asks every kind of question and is finished with all the answers."""
+    key, kinds = tasks.unused_name(docs, "block"), list(questions)
     count = tasks.group_count(_text_bytes(docs), tasks.BATCH_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
     identity = [name for name in ("doc_id", "text") if name in docs.columns]
     hashed = docs.withColumn(key, F.xxhash64(*identity))
     drawn = tasks.map_batches(hashed, _draw_lots, hashed.schema)
     blocks = tasks.dealt(drawn.withColumn(key, tasks.hashed_group(count, key)), key, count)
-    sent = tasks.map_groups(blocks, key, lambda block: ask(block[key][0].as_py(), block), counting.PARCELS)
-    answers = tasks.dealt(answer(sent).withColumnRenamed("block", key), key, count)
-    return tasks.map_cogroups(
-        blocks, answers, key, lambda block, got: (*block.columns[:-1], *finish(block, got)), _with(docs, added)
-    )
+
+    def answered(kind: str) -> DataFrame:
+        ask, answer = questions[kind]
+        sent = tasks.map_groups(blocks, key, lambda block: ask(block[key][0].as_py(), block), counting.PARCELS)
+        return answer(sent).withColumnRenamed("block", key).withColumn("kind", F.lit(kind))
+
+    def finished(block: pa.Table, answers: pa.Table) -> tasks.Columns:
+        by_kind = {kind: answers.filter(pc.equal(answers["kind"], kind)) for kind in kinds}
+        return finish(block.drop_columns(key), by_kind)
+
+    answers = tasks.dealt(reduce(DataFrame.union, map(answered, kinds)), key, count)
+    return tasks.map_cogroups(blocks, answers, key, finished, schema)
 
 
 def _draw_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
@@ -205,7 +212,8 @@ def _count_grams(order: int, buckets: int, batches: Iterator[pa.RecordBatch]) ->
 def _build_shard(bits_per_entry: int, bucket: pa.Table) -> tasks.Columns:
     keys, counts = {}, {}
     for width in pc.unique(bucket["width"]).to_pylist():
-        keys[width], counts[width], _ = counting.summed(bucket.filter(pc.equal(bucket["width"], width)), _key_type(width))
+        of_width = bucket.filter(pc.equal(bucket["width"], width))
+        keys[width], counts[width], _ = counting.summed(of_width, _key_type(width))
     halves = np.concatenate([own.astype(np.uint64) & _LOWER_HALF for own in keys.values()])
     bits = bloom.build_filter(halves, np.concatenate(list(counts.values())), bits_per_entry)
     words = counts.get(1, np.zeros(0, np.int64))
@@ -216,16 +224,8 @@ def _levels(shard: bytes | None, keys: np.ndarray) -> np.ndarray:
     return bloom.probe_levels(np.frombuffer(shard or bytes(8), np.uint64), keys.astype(np.uint64) & _LOWER_HALF)
 
 
-def _score_in_place(estimator: Estimator, shards: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-    for batch in tasks.bounded(batches):
-        grams = _Grams(batch["text"], estimator.order).indexed()
-        buckets = counting.bucket_of(grams.keys, estimator.buckets)
-        levels = [_levels(shards.value.get(buckets[part.start]), grams.keys[part]) for part in tasks.runs(buckets)]
-        yield *batch.columns, estimator.log_probabilities(grams, np.concatenate(levels))
-
-
 def _ask_levels(estimator: Estimator, number: int, block: pa.Table) -> tasks.Columns:
-    keys = _Grams(block["text"], estimator.order).indexed().keys
+    keys = tasks.distinct(np.concatenate(_Grams(block["text"], estimator.order).hashes))
     return counting.parcels(number, keys, np.zeros(0), estimator.buckets, np.uint32)
 
 
@@ -234,18 +234,25 @@ def _probe_shard(sent: pa.Table, shard: pa.Table) -> tasks.Columns:
     return counting.answers_to(sent, np.uint32, _levels(bits, counting.unpacked(sent["keys"], np.uint32)))
 
 
-def _score_block(estimator: Estimator, block: pa.Table, answers: pa.Table) -> tasks.Columns:
-    grams = _Grams(block["text"], estimator.order).indexed()
-    return [estimator.log_probabilities(grams, counting.received(answers, np.uint8))]
-
-
 def _ask_word_counts(estimator: Estimator, flag: str, number: int, block: pa.Table) -> tasks.Columns:
-    grams = _Grams(block["text"], 1).indexed()
-    counts = np.bincount(grams.places[0], np.repeat(to_numpy(block[flag]), grams.lengths))
-    return counting.parcels(number, grams.keys, counts, estimator.buckets, np.uint64)
-
-
-def _score_words(estimator: Estimator, block: pa.Table, answers: pa.Table) -> tasks.Columns:
-    grams = _Grams(block["text"], 1).indexed()
-    counts = counting.received(answers, np.int64)[grams.places[0]]
-    return grams.lengths, grams.sum_by_text(np.sign(counts)), grams.sum_by_text(np.log10(estimator.unigram(counts)))
+    grams = _Grams(block["text"], 1)
+    keys, (places,) = grams.distinct(1)
+    counts = np.bincount(places, np.repeat(to_numpy(block[flag]), grams.lengths))
+    return counting.parcels(number, keys, counts, estimator.buckets, np.uint64)
+
+
+def _scores(
+    estimator: Estimator, shards: Broadcast | None, rows: pa.Table | pa.RecordBatch, answers: dict[str, pa.Table]
+) -> tasks.Columns:
+    grams, baseline = _Grams(rows["text"], estimator.order), []
+    if _COUNTS in answers:
+        (counts,) = counting.received(answers[_COUNTS], np.int64)[grams.distinct(1)[1]]
+        baseline = grams.lengths, *map(grams.sum_by_text, [np.sign(counts), np.log10(estimator.unigram(counts))])
+    keys, places = grams.distinct(estimator.order)
+    if _LEVELS in answers:
+        levels = counting.received(answers[_LEVELS], np.uint8)
+    else:
+        buckets = counting.bucket_of(keys, estimator.buckets)
+        parts = [_levels(shards.value.get(buckets[part.start]), keys[part]) for part in tasks.runs(buckets)]
+        levels = np.concatenate(parts)
+    return *rows.columns, *baseline, estimator.log_probabilities(grams, levels[places])

@@ -96,7 +96,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", in_fold(*_LANGUAGE_FOLD).alias("held_out"), "text")
     is_training = ~F.col("held_out")
     model = BloomLanguageModel.fit(spread(docs, "doc_id").where(is_training))
-    scored = model.score(model.unigram_baseline(docs, is_training))
+    scored = model.score(docs, is_training)
     train_tokens = F.lit(model.estimator.tokens).cast("bigint").alias("train_tokens")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
