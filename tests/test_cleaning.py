@@ -67,7 +67,8 @@ def test_cleaning_examples(spark):
 
 def test_endings_expand_after_any_letter_or_digit_but_not_after_a_symbol_or_another_ending(spark):
     endings = {"'ll": "will", "n't": "not", "'ve": "have", "'s": "is", "'re": "are", "'d": "would"}
-    expanded = {f"{last}{short}": f"{last} {long}" for last in "\U00020bb7\U0001d430\U0001d7d8é_" for short, long in endings.items()}
+    lasts = "\U00020bb7\U0001d430\U0001d7d8é_"
+    expanded = {f"{last}{short}": f"{last} {long}" for last in lasts for short, long in endings.items()}
     expanded |= {"Jo's's": "jo is's", "\U0001f600's": "\U0001f600's"}
     assert evaluated(spark, normalization.expand_contractions, expanded) == list(expanded.values())
 

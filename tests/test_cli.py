@@ -70,14 +70,16 @@ def test_train_on_prepared_features_then_evaluate_and_refit(files, table, tmp_pa
     assert rows(table("metrics").select("n_rejected", "n_skipped", "n", "accuracy")) == [(0, 0, 6, 1), (1, 0, 66, 1)]
 
     main(["refit", *posts, *model, *settings, "--output", f"{tmp_path}/out/again"])
-    assert rows(table("again/course").where("split = 'val'").select("updates", "accuracy")) == [(n, 1) for n in (12, 16, 20, 24)]
+    course = table("again/course").where("split = 'val'").select("updates", "accuracy")
+    assert rows(course) == [(updates, 1) for updates in (12, 16, 20, 24)]
     with pytest.raises(ValueError, match="another folder"):
         main(["refit", *posts, *model, *settings, *output])
 
 
 def test_fit_then_refine_on_typed_tables(awkward_tables, table, tmp_path):
     main(["fit", "--tables", awkward_tables, "--epochs", "1", "--hidden", "3", "--output", f"{tmp_path}/out"])
-    main(["refine", "--tables", awkward_tables, "--model", f"{tmp_path}/out/model", "--steps", "2", "--output", f"{tmp_path}/out/next"])
+    paths = ["--model", f"{tmp_path}/out/model", "--output", f"{tmp_path}/out/next"]
+    main(["refine", "--tables", awkward_tables, "--steps", "2", *paths])
     losses = [loss for _, loss in rows(table("next/steps").select("step", "loss"))]
     assert losses == sorted(set(losses), reverse=True) and len(losses) == 3
 

@@ -35,7 +35,7 @@ def test_a_pipeline_fits_saves_and_scores(posts, options, tmp_path, kind):
 
 
 def test_spark_can_tune_the_settings(posts, options):
-    classifier = SentimentClassifier(hidden=[1], activation="sigmoid", **options)
+    classifier = SentimentClassifier(hidden=[1], activation="sigmoid", workers=1, **options)
     grid = ParamGridBuilder().addGrid(classifier.learningRate, [1e-9, 0.2]).build()
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
     search = TrainValidationSplit(estimator=classifier, estimatorParamMaps=grid, evaluator=evaluator, seed=1).fit(posts)

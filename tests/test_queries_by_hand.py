@@ -17,6 +17,7 @@ SCORES = [(0, 1, 0.9), (0, 0, 0.6), (1, 1, 0.5), (1, 0, 0.2), (2, 1, 0.8)]
 MEAN_OF_BATCHES = {"accuracy": 2 / 3, "f1": 5 / 9, "loss": 0.397372, "precision": 0.5, "recall": 2 / 3}
 OF_THE_LAST_BATCH = {"accuracy": 1, "f1": 1, "loss": 0.223144, "precision": 1, "recall": 1}
 
+SENTIMENTS = {"good": 1, "bad": -1, "happy": 1, "sun": 0}
 MONDAY, TUESDAY = "Mon Apr 01 23:59:59 UTC 2024", "Tue Apr 02 00:00:00 UTC 2024"
 # The perceptron gives these 0.9, 0.1, 0.5, 0.5 and nothing; the other model 0.75, 0.25, 0.75, 0.25 and nothing.
 POSTS = [
@@ -42,7 +43,7 @@ def result(spark, tmp_path_factory):
     tables = {
         "posts": POSTS,
         "test_posts": POSTS[1:4] + [(9, 2, None, None, "z", None, "sun")],
-        "word_vectors": [(n, *word) for n, word in enumerate(zip(["good", "bad", "happy", "sun"], map(first_axis, [1, -1, 1, 0])))],
+        "word_vectors": [(n, word, first_axis(value)) for n, (word, value) in enumerate(SENTIMENTS.items())],
         "model_weights": [
             (0, "mlp", 1, 0, None, first_axis(50), 0),
             (1, "mlp", 2, 0, None, [math.log(9) + 1e-6], 0),
@@ -60,7 +61,10 @@ def result(spark, tmp_path_factory):
 
 
 EXPECTED = {
-    ("confusion_counts", "split = 'train' OR run_id = 2"): [(1, 1, "train", 2, 1, 1, 1, 0), (2, 1, "val", 0, 0, 1, 0, 1)],
+    ("confusion_counts", "split = 'train' OR run_id = 2"): [
+        (1, 1, "train", 2, 1, 1, 1, 0),
+        (2, 1, "val", 0, 0, 1, 0, 1),
+    ],
     ("dataset_metrics", "split = 'train' OR run_id = 2"): [
         (1, 1, "train", 5, 0.432217, 0.6, 2 / 3, 2 / 3, 2 / 3),
         (2, 1, "val", 1, 100, 0, 0, 0, 0),
@@ -72,7 +76,8 @@ EXPECTED = {
     ],
     ("training_history", "split = 'train'"): [(1, 1, "train", 3, 5, 0.397372, 2 / 3, 0.5, 2 / 3, 5 / 9)],
     ("learning_curves", "run_id = 1"): [
-        (1, metric, 1, mean, OF_THE_LAST_BATCH[metric], OF_THE_LAST_BATCH[metric]) for metric, mean in MEAN_OF_BATCHES.items()
+        (1, metric, 1, mean, OF_THE_LAST_BATCH[metric], OF_THE_LAST_BATCH[metric])
+        for metric, mean in MEAN_OF_BATCHES.items()
     ],
     ("model_report", "metric = 'loss'"): [
         (1, "test", "loss", "mlp", 11, 0.223144, True),
@@ -86,7 +91,12 @@ EXPECTED = {
     ("vector_coverage", "true"): [("posts", 12, 6, 6, 6, 2, 1), ("test_posts", 12, 6, 5, 7, 3, 1)],
     ("top_missing_stems", "true"): [("<elong>", 3, 1, 1), ("<user>", 1, 2, 1), ("cat", 2, 2, 1), ("happi", 4, 1, 1)],
     ("stemming_lookup_changes", "true"): [("goods", "good", "gained", 1), ("happy", "happi", "lost", 1)],
-    ("model_agreement", "n_posts > 0"): [(0, 0, 0, 1, 0.25), (0, 0, 1, 1, 0.25), (1, 0, 0, 1, 0.15), (1, 1, 1, 1, 0.15)],
+    ("model_agreement", "n_posts > 0"): [
+        (0, 0, 0, 1, 0.25),
+        (0, 0, 1, 1, 0.25),
+        (1, 0, 0, 1, 0.15),
+        (1, 1, 1, 1, 0.15),
+    ],
     ("accuracy_by_search_term", "true"): [("x", 1, 1, 0, 0), ("y", 2, 0, 1, 0.5)],
     ("accuracy_by_length", "true"): [
         ("cnn", "1-5", 3, (sum(CNN_LOSSES) - CNN_LOSSES[2]) / 3, 2 / 3),
@@ -95,7 +105,11 @@ EXPECTED = {
         ("mlp", "6-10", 1, MLP_LOSSES[2], 1),
     ],
     ("sentiment_by_user", "true"): [("ann", 2, 2, 1, 0.5), ("bo", 3, 2, 0, 0.5)],
-    ("sentiment_by_day", "true"): [(None, 1, 1, 0, 0.25), (date(2024, 4, 1), 2, 2, 1, 0.5), (date(2024, 4, 2), 2, 1, 1, 0.75)],
+    ("sentiment_by_day", "true"): [
+        (None, 1, 1, 0, 0.25),
+        (date(2024, 4, 1), 2, 2, 1, 0.5),
+        (date(2024, 4, 2), 2, 1, 1, 0.75),
+    ],
     ("threshold_sweep", "model_name = 'mlp' AND source = 'posts' AND threshold IN (0.05, 0.45, 0.5, 0.95)"): [
         ("mlp", "posts", 0.05, 4, 0.5, 0.5, 1, 2 / 3),
         ("mlp", "posts", 0.45, 4, 0.25, 1 / 3, 0.5, 0.4),

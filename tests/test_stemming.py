@@ -3,7 +3,6 @@ from itertools import product
 
 from tests import plain
 from tests.support import evaluated
-from tonemill.functions import stemming
 from tonemill.functions.stemming import stem_tokens, stem_words
 
 # Examples from Porter's paper, followed through all steps, and then those of the amendments.

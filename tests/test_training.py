@@ -208,7 +208,7 @@ def test_held_out_rows_never_reach_the_model_but_changed_training_rows_restart_i
 
 def test_an_epoch_deals_each_row_once_and_more_rows_make_more_cycles(spark):
     settings = Settings(batch_size=5, workers=2, local_steps=10)
-    assert [settings.layout(count) for count in (0, 1, 100, 400, 10**9)] == [(0, 0), (1, 1), (1, 10), (4, 10), (10**7, 10)]
+    assert list(map(settings.layout, (0, 1, 100, 400, 10**9))) == [(0, 0), (1, 1), (1, 10), (4, 10), (10**7, 10)]
     table = spark.range(500).selectExpr("id AS line_no", "if(id < 400, 'train', 'val') AS split", "1 AS label")
 
     def dealt(seed: int, epoch: int) -> list[list]:
@@ -226,7 +226,8 @@ def test_the_weights_depend_neither_on_partitioning_nor_on_size_limits(spark, tm
     # Tasks have their own copy of the class, so this only makes sure that no row is decayed outside of them.
     monkeypatch.delattr(Adam, "decay")
     recipe, results = replace(TUNED, settings=replace(TUNED.settings, epochs=1, local_steps=2)), []
-    for posts, limits in [(POSTS, {}), (POSTS[::-1], {SHARD_ROWS: 7, BROADCAST_BYTES: 100, "spark.sql.adaptive.enabled": False})]:
+    tight = {SHARD_ROWS: 7, BROADCAST_BYTES: 100, "spark.sql.adaptive.enabled": False}
+    for posts, limits in [(POSTS, {}), (POSTS[::-1], tight)]:
         with session_settings(spark, limits), corpus_of(spark, posts) as corpus:
             run = corpus.train(recipe, tmp_path / str(len(limits)))
         results.append(all_values(run.classifier))

@@ -103,7 +103,8 @@ def test_cross_validation_scores_every_post_by_the_other_folds(spark, medium_tab
     assert (scores.n_train == len(scores) - scores.groupby("fold").fold.transform("size")).all()
     accuracy = (scores.label == scores.prediction).groupby(scores.fold).mean()
     summary = Table(spark, outputs / "cross_validate/summary").read().where("metric = 'accuracy'").first()
-    assert accuracy.min() >= 0.68 and (summary["mean"], summary["std"]) == pytest.approx((accuracy.mean(), accuracy.std()))
+    assert accuracy.min() >= 0.68
+    assert (summary["mean"], summary["std"]) == pytest.approx((accuracy.mean(), accuracy.std()))
 
 
 def test_a_resumed_run_ends_where_an_unbroken_one_does(spark, medium_tables):

@@ -87,7 +87,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def output_folder(spark: SparkSession, query: str) -> str:
-    """Where a named query leaves its models and tables: under ``spark.tonemill.outputDir``, or else in a fresh folder."""
+    """Where a named query leaves its models and tables: under ``spark.tonemill.outputDir``, or in a fresh folder."""
     chosen = spark.conf.get(OUTPUT_DIR, None)
     folder = f"{chosen}/{query}" if chosen else fresh_folder(spark, query)
     _log.info("%s writes to %s", query, folder)

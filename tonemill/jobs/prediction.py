@@ -37,7 +37,7 @@ def predict_posts(
 def evaluate_model(
     spark: SparkSession, posts: PostFiles, model: str, output: str, vectors: VectorFiles | None = None
 ) -> DataFrame:
-    """Evaluate a saved model on labelled files. Writes ``predictions`` and, for each file, ``metrics``, and returns those.
+    """Evaluate a saved model on labelled files. Writes ``predictions``, and each file's ``metrics``, which it returns.
 
     Every record of a file is either rejected as broken, skipped for want of a binary label or a text, or scored.
     """

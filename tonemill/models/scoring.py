@@ -46,7 +46,7 @@ class Scorer:
 class Panel:
     """Several named scorers that work in one scan.
 
-    If the words of any are too many to broadcast, all share one lookup, so that a post is stored and moved at most once.
+    If the words of any are too many to broadcast, all share one lookup, so that no post is stored or moved twice.
     """
 
     def __init__(self, scorers: dict[str, Scorer]):

@@ -117,7 +117,8 @@ class WordLookup:
         outcomes.add("lacking", ArrayType(StringType()))
         tried = posts.mapInArrow(partial(task.finish_some, to_arrow_schema(outcomes)), outcomes)
         tried = materialize(tried.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
-        done, waiting = tried.where(F.col("lacking").isNull()).select("done.*"), tried.where(F.col("lacking").isNotNull())
+        is_done = F.col("lacking").isNull()
+        done, waiting = tried.where(is_done).select("done.*"), tried.where(~is_done)
         n_tokens = waiting.agg(F.sum(F.coalesce(token_count("post.cleaned"), F.lit(1)))).first()[0]
         if not n_tokens:
             return done
@@ -191,7 +192,8 @@ class _Task:
         """The results of the posts whose words are all decided, and the other posts with the words that they lack."""
 
         def outcome(count: int, **given: pa.Array) -> pa.RecordBatch:
-            return pa.record_batch([given.get(field.name, pa.nulls(count)).cast(field.type) for field in outcomes], outcomes)
+            columns = [given.get(field.name, pa.nulls(count)).cast(field.type) for field in outcomes]
+            return pa.record_batch(columns, outcomes)
 
         for batch in batches:
             own, decided = self._tokens(batch), self.shared.value.decided

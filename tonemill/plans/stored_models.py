@@ -24,7 +24,8 @@ def _units(spark: SparkSession, folder: str, model_name: str) -> DataFrame:
 
 def perceptron(spark: SparkSession, folder: str) -> Classifier:
     """The model ``mlp``, whose hidden layers use tanh, with all pretrained vectors."""
-    return replace(perceptron_from_units(_units(spark, folder, "mlp"), "tanh"), pretrained=inputs.vectors(spark, folder))
+    classifier = perceptron_from_units(_units(spark, folder, "mlp"), "tanh")
+    return replace(classifier, pretrained=inputs.vectors(spark, folder))
 
 
 def convnet(spark: SparkSession, folder: str, embedding: Embedding) -> Classifier:

@@ -75,7 +75,7 @@ class Fitted(NamedTuple):
     """The outcome of training.
 
     Attributes:
-        history: a row of ``HISTORY_SCHEMA`` for each epoch: the means over its batches, each measured before its update.
+        history: a row of ``HISTORY_SCHEMA`` for each epoch: the means over its batches, each taken before its update.
         course: such rows for each watched split, whole and without dropout, after each epoch and at the start, epoch 0.
         restored_epochs: how many epochs came from a save instead of being run.
     """
@@ -151,7 +151,8 @@ def _run_epoch(network: Network, examples: Examples, settings: Settings, before:
 
 def _measured(network: Network, examples: Examples, settings: Settings, progress: Progress) -> list[tuple]:
     sweep = Sweep(_Cycle(network, settings, progress.state, progress.updates, 0).work, progress.state.nbytes)
-    return _course_rows(examples, progress, progress.embedding.run(examples.watched, sweep)[0] if examples.watched else {})
+    totals = progress.embedding.run(examples.watched, sweep)[0] if examples.watched else {}
+    return _course_rows(examples, progress, totals)
 
 
 def _course_rows(examples: Examples, progress: Progress, totals: Totals) -> list[tuple]:

@@ -45,7 +45,7 @@ def train_and_save(
     Progress is kept in ``saves``, so a second call repeats no finished epoch.
 
     Args:
-        test: gives a classifier's scores of the test rows. The history then ends with the saved model's metrics on them.
+        test: gives a classifier's scores of the test rows. The history then ends with the saved model's metrics.
     """
     spark, model = examples.spark, f"{output}/model"
     fitted = fit(start, examples, settings, f"{output}/saves", optimizer)

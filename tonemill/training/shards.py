@@ -91,7 +91,7 @@ class Examples:
             table.unpersist()
 
     def in_fixed_shards(self, splits: Sequence[str]) -> Shards | None:
-        """Some splits packed once, for passes that only add up and so do not depend on the layout. None without rows."""
+        """Some splits packed once, for passes that only add up, whatever the layout. None if they have no rows."""
         number, count, cores = F.lit(None), 0, self.spark.sparkContext.defaultParallelism
         for split in filter(self._sizes.get, splits):
             size = self._sizes[split]
