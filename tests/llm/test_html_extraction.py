@@ -18,7 +18,8 @@ from tonemill.llm.html_extraction import MainTextExtractor
 from tonemill.llm.html_outline import Outline
 from tonemill.llm.suffix_array import pages_sharing, suffix_array
 
-TAGS = [f"<{slash}{name}>" for slash in ("", "/") for name in "a b p li td div h1 nav form article script".split()]
+NAMES = "a b p li td div h1 nav form header main section article script title".split()
+TAGS = [f"<{slash}{name}>" for slash in ("", "/") for name in NAMES]
 
 # Layouts whose markup gives ever less away.
 LAYOUTS = {
@@ -91,12 +92,16 @@ def test_the_suffix_array_finds_what_comparing_all_substrings_does(pages, length
         ("<article><ul><li>one<li>two</ul><p>See <a href=x>it</a> too</p></article><p>no</p>", "one\ntwo\nSee it too"),
         ("<form><div class=sidebar-left><h1>Title</h1><p>Body</p><div class=ad>no</div></div></form>", "Title\nBody"),
         ("<h1>Title</h1><article><p>Body of it</p></article>", "Title\nBody of it"),
+        ("<title>News | Site</title><div><header><h1>News</h1>By Ann</header><p>Body</p></div>", "News\nBody"),
+        ("<title>Site: News</title><header><h1>Site</h1></header><div><h1>News</h1><p>Body</div>", "News\nBody"),
+        ("<section><h1>Title</h1><p>One</section><section><p>Two</section><div><p>no</p></div>", "Title\nOne\nTwo"),
+        ("<article><h1>Title</h1><p>Body</p><article><p>A reader's long reply</p></article></article>", "Title\nBody"),
         ("<nav>only</nav><div class=ad>furniture</div><article></article>", ""),
         ("</div></p>cut <b>off<a href='", "cut off"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(10),
+    ids=lambda text: text[:20],
 )
 def test_reading_one_page(source, text):
     assert alone(source) == text

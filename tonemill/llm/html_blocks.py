@@ -17,7 +17,7 @@ _BLOCKS = HEADINGS | {
     *"figure footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody".split(),
     *"td tfoot th thead tr ul".split(),
 }
-CONTAINERS = {*"article center div form html main td".split()}
+CONTAINERS = {*"article center div form html main section td".split()}
 _FORMATTING = {*"b big code em font i small span strong u".split()}
 _FURNITURE = {
     *"aside audio button canvas datalist dialog footer menu nav noscript object select svg template video".split()
@@ -58,9 +58,9 @@ class Element:
     Attributes:
         container: the nearest element around it that can hold an article.
         place: a hash of the containers and classes that lead to it, which is the same on every page. A plain paragraph,
-            heading or list has the place of its container.
+            heading, list or section has the place of its container.
         furniture: whether the markup says that this is no part of an article.
-        header: whether it is in a header, of which only the headings inside the main content count.
+        header: whether it is in a header, of which only the page's title and the main content's headings count.
         first: the number of its first block.
         last: the number of the first block after it.
     """
@@ -126,6 +126,10 @@ def _traits(source: str) -> _Traits:
     )
 
 
+def _decoded(source: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
+
+
 class _Reader:
     """One pass over a page.
 
@@ -140,7 +144,7 @@ class _Reader:
         self._open = [Element("html")]
         self._open_blocks = self._open[:]
         self._open_tags = Counter()
-        self._elements = 0
+        self._elements, self._title = 0, ""
         self._pieces, self._link_length = [], 0
 
         position = 0
@@ -151,6 +155,8 @@ class _Reader:
                 self._end(name)
             elif name in _RAW_TEXT:
                 position = _RAW_TEXT_ENDS[name].search(html, position).start()
+                if name == "title" and not self._title:
+                    self._title = " ".join(_decoded(html[tag.end() : position]).split())
             elif name:
                 self._start(name, tag[3])
         self._text(html[position:])
@@ -160,7 +166,7 @@ class _Reader:
 
     def _text(self, source: str) -> None:
         if source and not self._open[-1].furniture:
-            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source)))
+            self._pieces.append(_decoded(source))
             self._link_length += self._open[-1].link and len(self._pieces[-1].strip())
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -199,17 +205,20 @@ class _Reader:
         if not self._pieces:
             return
         text, element = " ".join("".join(self._pieces).split()), self._open_blocks[-1]
-        if text and (not element.header or (element.main and element.tag in HEADINGS)):
+        is_title = element.tag == "h1" and self._title.startswith(text)
+        if text and (not element.header or is_title or (element.main and element.tag in HEADINGS)):
             self.blocks.append(Block(text, element, 2 * self._link_length > len(text)))
         self._pieces, self._link_length = [], 0
 
     def _element(self, tag: str, traits: _Traits) -> Element:
         outer, parent = self._open[-1], self._open_blocks[-1]
         self._elements += 1
-        is_suspect = (traits.named_furniture or tag == "form") and self._elements not in self._known_wrappers
+        # An article inside another is, by the HTML standard, something like a comment on it.
+        looks_like_furniture = traits.named_furniture or tag == "form" or (tag == "article" and bool(outer.article))
+        is_suspect = looks_like_furniture and self._elements not in self._known_wrappers
         if is_suspect:
             self._suspects.add(self._elements)
-        has_own_place = tag in CONTAINERS or traits.classes
+        has_own_place = (tag in CONTAINERS and tag != "section") or traits.classes
         element = Element(
             tag,
             self._elements,

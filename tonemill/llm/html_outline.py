@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from tonemill.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, read_blocks
 
-_PROSE, _LINKED_PARAGRAPH, _LINK, _HEADING, _TITLE = range(5)
+_PROSE, _LINKED_PARAGRAPH, _NAVIGATION, _HEADING, _TITLE = range(5)
 # So many characters of prose are an article's body, and no longer a byline.
 _BODY_LENGTH = 200
 
@@ -19,6 +19,7 @@ class Container(NamedTuple):
     place: int
     parent: int
     article: int
+    is_section: bool
 
 
 class Outline(NamedTuple):
@@ -40,6 +41,7 @@ class Outline(NamedTuple):
     @classmethod
     def of(cls, html: str) -> "Outline":
         blocks = read_blocks(html)
+        has_own_title = any(own.tag == "h1" and not _heads_site(own) for _, own, _ in blocks)
         holders, used, lengths = list(map(_holder, blocks)), set(), Counter()
         for block in blocks:
             lengths[block.element.place] += len(block.text) if block.element.article else 0
@@ -51,14 +53,11 @@ class Outline(NamedTuple):
         body = max(lengths, key=lengths.get, default=None)
         return cls(
             tuple(block.text for block in blocks),
-            list(map(_kind, blocks)),
+            [_NAVIGATION if has_own_title and _heads_site(block.element) else _kind(block) for block in blocks],
             [block.element.place for block in blocks],
             [numbers[holder] for holder in holders],
             [bool(own.article) and own.place in (own.article.place, body) for _, own, _ in blocks],
-            [
-                Container(own.first, own.last, own.place, numbers.get(own.container, 0), numbers.get(own.article, 0))
-                for own in numbers
-            ],
+            [_container(element, numbers) for element in numbers],
         )
 
     def main_text(self, is_template: list[bool]) -> str:
@@ -81,11 +80,15 @@ class Outline(NamedTuple):
                 kept += run
                 if body is None and places.total() >= max(enough, 1):
                     body = max(places, key=places.get)
-        with_prose = {self.holders[block] for block in kept if self.kinds[block] not in (_LINK, _LINKED_PARAGRAPH)}
-        return "\n".join(self.texts[at] for at in kept if self.kinds[at] != _LINK and self.holders[at] in with_prose)
+        kept = [block for block in kept if self.kinds[block] != _NAVIGATION]
+        with_prose = {self.holders[block] for block in kept if self.kinds[block] != _LINKED_PARAGRAPH}
+        return "\n".join(self.texts[block] for block in kept if self.holders[block] in with_prose)
 
     def _scope(self, is_template: list[bool], weights: list[int], enough: float) -> list[int]:
-        """The blocks of the best ``article`` element, or else of the smallest container with the title and a body."""
+        """The blocks of the best ``article`` element, or else of the smallest container with the title and a body.
+
+        A section goes on in the sections of its kind that follow it.
+        """
         if not self.texts:
             return []
         totals = list(accumulate(weights, initial=0))
@@ -104,11 +107,25 @@ class Outline(NamedTuple):
             best = self.holders[titles[0]] if titles else max(held, key=held.get)
             while best and weight(best) < enough:
                 best = self.containers[best].parent
-        inside = range(self.containers[best].first, self.containers[best].last)
+        chosen = self.containers[best]
+        for other in self.containers[best + 1 :] if chosen.is_section else ():
+            if other.first == chosen.last and other[2:] == chosen[2:]:
+                chosen = chosen._replace(last=other.last)
+        inside = range(chosen.first, chosen.last)
         has_title = any(title in inside for title in titles)
         return [*([] if has_title else [title for title in titles if title < inside.start][-1:]), *inside]
 
 
+def _heads_site(element: Element) -> bool:
+    """A title in a header outside the main content is the site's name, unless the page has no other."""
+    return element.header and not element.main
+
+
+def _container(element: Element, numbers: dict[Element, int]) -> Container:
+    parent, article = numbers.get(element.container, 0), numbers.get(element.article, 0)
+    return Container(element.first, element.last, element.place, parent, article, element.tag == "section")
+
+
 def _holder(block: Block) -> Element:
     """A ``div`` or cell with a single block is itself a paragraph."""
     element = block.element
@@ -120,5 +137,5 @@ def _kind(block: Block) -> int:
     if block.element.tag in HEADINGS:
         return _TITLE if block.element.tag == "h1" else _HEADING
     if block.is_link:
-        return _LINKED_PARAGRAPH if block.element.tag == "p" else _LINK
+        return _LINKED_PARAGRAPH if block.element.tag == "p" else _NAVIGATION
     return _PROSE

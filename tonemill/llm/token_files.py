@@ -11,6 +11,7 @@ writes under names of its own and only the manifest makes a shard count, so a lo
 """
 
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -73,7 +74,7 @@ def mapped(location: str, dtype: str) -> np.ndarray:
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     if urlparse(location).scheme in ("", "file"):
         return fs.LocalFileSystem(), os.path.abspath(location.removeprefix("file:"))
-    return fs.FileSystem.from_uri(location)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
 
 
 def _write_shards(
