@@ -1,8 +1,8 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded only once.
 
-A byte-level BPE never merges across the space that opens a word, so a text's ids are those of its words laid end to
-end. Words repeat a great deal, and looking them up is many times cheaper than encoding them again. A tokenizer of any
-other kind is given whole texts.
+A byte-level BPE never merges across the space or line break before a word, nor a letter with the mark after it. So a
+text's ids are those of its words and marks laid end to end. These repeat a great deal, and looking them up is many
+times cheaper than encoding them again. A tokenizer of any other kind is given whole texts.
 """
 
 import json
@@ -21,10 +21,12 @@ from tokenizers import Tokenizer
 from tonemill.arrays import to_numpy
 from tonemill.llm.tasks import offsets_of
 
-_REMEMBERED_BYTES = 64 * 1024 * 1024
+_REMEMBERED_BYTES = 96 * 1024 * 1024
 _WORDS_PER_CALL = 64
 # The first bytes, in UTF-8, of all white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_LATIN_LEAD = 0xC3
+_IS_LETTER = np.array([chr(code).isalpha() for code in range(256)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -69,10 +71,12 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[_WIDE_SPACE_LEADS] = False
+        self._marks = set(b".,")
         for added in settings["added_tokens"]:
             content = added["content"].encode()
             self._token_bytes[added["id"]], self._opens_word[content[0]] = len(content), False
-        self._forget()
+            self._marks -= set(content)
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the texts' offsets in them. Null counts as empty."""
@@ -87,22 +91,28 @@ class Encoder:
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_edges = _bytes_of(texts)
-        is_edge = self._word_starts(content)
-        is_edge[text_edges] = True
+        is_edge = np.zeros(len(content) + 1, bool)
+        line_breaks = self._before_words(content, "\n")
+        for cuts in (text_edges, self._before_words(content, " "), line_breaks, line_breaks + 1):
+            is_edge[cuts] = True
+        for mark in self._marks:
+            is_edge[_after_letters(content, mark)] = True
         edges = np.flatnonzero(is_edge)
         words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(content))
         encoded = words.dictionary_encode()
         lists = self._ids_of(encoded.dictionary).take(encoded.indices)
         return to_numpy(lists.values), to_numpy(lists.offsets)[edges.searchsorted(text_edges)]
 
-    def _word_starts(self, content: np.ndarray) -> np.ndarray:
-        starts = np.zeros(len(content) + 1, bool)
-        starts[:-2] = (content[:-1] == ord(" ")) & self._opens_word[content[1:]]
-        return starts
+    def _before_words(self, content: np.ndarray, space: str) -> np.ndarray:
+        """Where ``space`` stands right before something that is surely no white space."""
+        places = np.flatnonzero(content[:-1] == ord(space))
+        return places[self._opens_word[content[1:][places]]]
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+            # The words that were met first are the common ones.
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         places = to_numpy(pc.index_in(words, self._words).fill_null(-1)).copy()
         is_new = places < 0
         if is_new.any():
@@ -117,15 +127,19 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words in each call, and tell their ids apart again by the bytes that the tokens stand for."""
         content, edges = _bytes_of(words)
-        opens_call = ~self._word_starts(content)[edges]
+        opens_call = ~np.isin(edges, self._before_words(content, " "), kind="table")
         opens_call[:-1] |= np.diff(edges) == 1
         opens_call[::_WORDS_PER_CALL] = True
         cuts, joined = edges[opens_call].tolist(), content.tobytes()
         ids, _ = self._whole([joined[start:end].decode() for start, end in zip(cuts, cuts[1:])])
         return pa.LargeListArray.from_arrays(offsets_of(self._token_bytes[ids]).searchsorted(edges), ids)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+
+def _after_letters(content: np.ndarray, mark: int) -> np.ndarray:
+    """Where ``mark`` follows a letter of ASCII or Latin-1."""
+    places = np.flatnonzero(content[2:] == mark) + 2
+    last, is_latin = content[places - 1], content[places - 2] == _LATIN_LEAD
+    return places[_IS_LETTER[np.where(is_latin, last + 64, last)] & (is_latin | (last < 128))]
 
 
 def _bytes_of(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,6 +158,7 @@ def _keeps_words_apart(settings: dict) -> bool:
         and "merges" in model
         and not any(map(model.get, ["dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"]))
         and not any(
-            added["lstrip"] or added["rstrip"] or " " in added["content"] for added in settings["added_tokens"]
+            added["lstrip"] or added["rstrip"] or added["content"].split() != [added["content"]]
+            for added in settings["added_tokens"]
         )
     )
