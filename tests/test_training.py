@@ -153,11 +153,11 @@ def test_an_embedding_held_as_a_table_trains_like_a_broadcast_one(spark, tmp_pat
 def test_a_stopped_run_goes_on_from_its_last_complete_save(spark, tmp_path, monkeypatch):
     run_epoch, epochs_run = minibatch._run_epoch, []
 
-    def failing_once(network, examples, settings, progress):
+    def failing_once(network, examples, settings, progress, deal):
         epochs_run.append(progress.epoch + 1)
         if epochs_run == [1, 2, 3, 4]:
             raise InterruptedError
-        return run_epoch(network, examples, settings, progress)
+        return run_epoch(network, examples, settings, progress, deal)
 
     with session_settings(spark, {SHARD_ROWS: 40}):
         with corpus_of(spark) as corpus:
@@ -179,9 +179,9 @@ def test_a_stopped_run_goes_on_from_its_last_complete_save(spark, tmp_path, monk
 def test_losing_the_cached_examples_changes_nothing(spark, tmp_path, monkeypatch):
     run_epoch = minibatch._run_epoch
 
-    def after_losing_the_cache(network, examples, settings, progress):
+    def after_losing_the_cache(network, examples, settings, progress, deal):
         spark.catalog.clearCache()
-        return run_epoch(network, examples, settings, progress)
+        return run_epoch(network, examples, settings, progress, deal)
 
     with session_settings(spark, {SHARD_ROWS: 40}), corpus_of(spark) as corpus:
         undisturbed = corpus.train(Recipe(PERCEPTRON, FAST), tmp_path / "undisturbed")
@@ -211,12 +211,14 @@ def test_an_epoch_deals_each_row_once_and_more_rows_make_more_cycles(spark):
     assert list(map(settings.layout, (0, 1, 100, 400, 10**9))) == [(0, 0), (1, 1), (1, 10), (4, 10), (10**7, 10)]
     table = spark.range(500).selectExpr("id AS line_no", "if(id < 400, 'train', 'val') AS split", "1 AS label")
 
-    def dealt(seed: int, epoch: int) -> list[list]:
-        cycles = (unpack(shards.contents.toArrow()) for shards in examples.dealt(seed, epoch, 4, settings.workers))
-        return [shard.inputs.ravel().tolist() for cycle in cycles for shard in cycle]
+    def dealt(seed: int, epochs: range) -> list[list]:
+        return [
+            [shard.inputs.ravel().tolist() for cycle in cycles for shard in unpack(cycle.contents.toArrow())]
+            for cycles in examples.dealt(seed, epochs, 4, settings.workers)
+        ]
 
     with Examples(table.withColumn("features", F.array(F.col("line_no").cast("float"))), "features") as examples:
-        first, next_epoch, other_seed = dealt(1, 1), dealt(1, 2), dealt(2, 1)
+        first, next_epoch, other_seed = dealt(1, range(1, 3)) + dealt(2, range(1, 2))
     for shards in (first, next_epoch, other_seed):
         assert len(shards) == 8 and sorted(sum(shards, [])) == list(range(400)) and max(map(len, shards)) < 80
     assert all(len(set(first[0]) & set(shard)) < 20 for shard in next_epoch + other_seed)

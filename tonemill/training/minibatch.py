@@ -11,6 +11,8 @@ The first job of an epoch also measures the watched splits with the weights of t
 import hashlib
 import logging
 import math
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -25,7 +27,7 @@ from tonemill.operators.splits import BATCH_SIZE, SEED
 from tonemill.training.adam import SLOTS, SQUARE, VALUES, Adam, initial_state
 from tonemill.training.embedding_state import Sweep, Totals, start_state
 from tonemill.training.progress import Optimizer, Progress, Saves
-from tonemill.training.shards import Examples, Shard
+from tonemill.training.shards import Examples, Shard, Shards
 from tonemill.training.sums import Sums
 from tonemill.training.tallies import metrics_of, tally
 
@@ -103,11 +105,13 @@ def fit(
     progress = Progress(0, optimizer.updates, optimizer.state, embedding)
     with Saves(spark, f"{saves_path}/{_run_name(start, optimizer, examples, settings)}", tuned) as saves:
         progress = saves.latest(progress, settings.epochs)
-        restored_epochs = progress.epoch
-        while progress.epoch < settings.epochs:
-            progress = _run_epoch(start.network, examples, settings, progress)
-            saves.save(progress)
-            _log.info("Epoch %d of %d: training loss %s", progress.epoch, settings.epochs, progress.history[-1][4])
+        restored_epochs, (cycles, _) = progress.epoch, settings.layout(examples.train_rows)
+        epochs = range(progress.epoch + 1, settings.epochs + 1)
+        with closing(examples.dealt(settings.seed, epochs, cycles, settings.workers)) as deals:
+            for deal in deals:
+                progress = _run_epoch(start.network, examples, settings, progress, deal)
+                saves.save(progress)
+                _log.info("Epoch %d of %d: training loss %s", progress.epoch, settings.epochs, progress.history[-1][4])
 
     course = [*progress.course, *_measured(start.network, examples, settings, progress)]
     trained, optimizer = replace(start, weights=progress.state[VALUES]), Optimizer(progress.state, progress.updates)
@@ -125,12 +129,14 @@ def _run_name(start: Classifier, optimizer: Optimizer, examples: Examples, setti
     return hashlib.sha256(repr(facts).encode() + optimizer.state.tobytes()).hexdigest()[:16]
 
 
-def _run_epoch(network: Network, examples: Examples, settings: Settings, before: Progress) -> Progress:
+def _run_epoch(
+    network: Network, examples: Examples, settings: Settings, before: Progress, deal: Iterator[Shards]
+) -> Progress:
     epoch, (cycles, steps) = before.epoch + 1, settings.layout(examples.train_rows)
     state, embedding, updates = before.state, before.embedding, before.updates
     course = [] if cycles else _measured(network, examples, settings, before)
     sums = {"rows": 0, "batches": 0, "batch_metrics": 0}
-    for number, shards in enumerate(examples.dealt(settings.seed, epoch, cycles, settings.workers) if cycles else ()):
+    for number, shards in enumerate(deal):
         cycle = _Cycle(network, settings, state, updates, steps)
         sweep = Sweep(cycle.work, 2 * state.nbytes)
         if settings.tune_embedding:

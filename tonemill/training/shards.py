@@ -2,13 +2,15 @@
 
 import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,30 +107,49 @@ class Examples:
         self._cached.append(materialize(self._packed(dealt, tasks)).persist())
         return Shards(self._cached[-1], count, tasks)
 
-    def dealt(self, seed: int, epoch: int, cycles: int, workers: int) -> Iterator[Shards]:
-        """One epoch: for each cycle, a shard for each worker. Every training row is in exactly one of them.
+    def dealt(self, seed: int, epochs: range, cycles: int, workers: int) -> Iterator[Iterator[Shards]]:
+        """For each epoch its cycles, and for each cycle a shard for each worker. An epoch has every training row once.
 
-        Which one follows from the seed, the epoch and ``line_no``. The rows of several cycles are first written out
-        cycle by cycle, so that each reads only its own.
+        A row's place follows from the seed, the epoch and its ``line_no``. While the caller works on one epoch, the
+        next is dealt in the background. Close the iterator to free both.
         """
+        deal = inheritable_thread_target(self.spark)(partial(self._deal, seed, cycles, workers))
+        with ThreadPoolExecutor(1) as dealer:
+            pending = [dealer.submit(deal, epoch) for epoch in epochs[:1]]
+            try:
+                for place in range(1, len(epochs) + 1):
+                    pending += [dealer.submit(deal, epoch) for epoch in epochs[place : place + 1]]
+                    yield pending[0].result().cycles
+                    pending.pop(0).result().release()
+            finally:
+                for future in pending:
+                    future.result().release()
+
+    def _deal(self, seed: int, cycles: int, workers: int, epoch: int) -> "_Deal":
+        """A single cycle is cached. The rows of several are written out by cycle, so that each reads only its own."""
+        if not cycles:
+            return _Deal(iter(()), lambda: None)
         lot = _lot(cycles * workers, seed, epoch)
         rows = self._training.withColumn("shard", lot % workers)
         if cycles == 1:
-            yield Shards(self._packed(rows, workers), workers, workers)
-            return
+            packed = self._packed(rows, workers).persist()
+            packed.select().write.format("noop").mode("append").save()
+            return _Deal(iter([Shards(packed, workers, workers)]), packed.unpersist)
         rows = rows.withColumn("cycle", (lot / workers).cast("int"))
         staged = ScratchTable(rows.repartitionById(min(cycles * workers, shuffle_tasks(self.spark)), lot), "cycle")
-        try:
-            for cycle in range(cycles):
-                yield Shards(self._packed(staged.rows.where(F.col("cycle") == cycle), workers), workers, workers)
-        finally:
-            staged.remove()
+        parts = (self._packed(staged.rows.where(F.col("cycle") == cycle), workers) for cycle in range(cycles))
+        return _Deal((Shards(part, workers, workers) for part in parts), staged.remove)
 
     def _packed(self, rows: DataFrame, tasks: int) -> DataFrame:
         shards, dtype = rows.repartitionById(tasks, "shard").groupBy("shard"), self._dtype
         return shards.applyInArrow(lambda examples: _pack(dtype, examples), _PACKED)
 
 
+class _Deal(NamedTuple):
+    cycles: Iterator[Shards]
+    release: Callable[[], object]
+
+
 def unpack(rows: pa.Table | pa.RecordBatch) -> Iterator[Shard]:
     """The shards in some rows of :attr:`Shards.table`, one at a time."""
     for number, content in zip(rows["shard"].to_pylist(), rows["content"]):
@@ -136,7 +157,8 @@ def unpack(rows: pa.Table | pa.RecordBatch) -> Iterator[Shard]:
 
 
 def _lot(count: int, *salts: int) -> Column:
-    return F.pmod(F.xxhash64(*map(F.lit, salts), "line_no"), F.lit(count)).cast("int")
+    """As text the salts stay out of the generated code, which then need not be compiled again for every epoch."""
+    return F.pmod(F.xxhash64(F.lit(str(salts)), "line_no"), F.lit(count)).cast("int")
 
 
 def _bytes_encoder(dtype: type):
