@@ -37,10 +37,11 @@ def prefix_lengths(shared: np.ndarray, sizes: np.ndarray, threshold: Fraction) -
 
 
 class _Node(NamedTuple):
-    """The sets from ``first`` to ``last`` in sorted order, which agree on their elements up to ``depth``.
+    """The sets, from number ``first`` on in sorted order, that begin with the same elements.
 
     Attributes:
         edge: the elements that lead here from the parent, as places in the trie's alphabet.
+        level: how many nodes are above it.
         ending: how many of the sets, the first ones, have no further element.
         after: the number of the next node outside this subtree. Nodes are numbered depth first.
     """
@@ -82,8 +83,11 @@ class SetTrie:
     def similar(self, probes: OrderedSets, threshold: Fraction) -> np.ndarray:
         """For each stored set and each probe, whether their Jaccard similarity reaches the threshold."""
         linked = np.zeros((len(self._sizes), len(probes.sizes)), bool)
-        for place, matches in self._walk(probes, threshold):
-            linked[self._order[place], matches] = True
+        closest = np.clip(probes.sizes, self._sizes.min(), self._sizes.max())
+        smaller, larger = np.minimum(probes.sizes, closest), np.maximum(probes.sizes, closest)
+        fitting = np.flatnonzero(smaller * threshold.denominator >= larger * threshold.numerator)
+        for place, matches in self._walk(probes.take(fitting), threshold) if len(fitting) else ():
+            linked[self._order[place], fitting[matches]] = True
         return linked
 
     def _walk(self, probes: OrderedSets, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
