@@ -106,7 +106,7 @@ class JaccardJoin:
         texts = docs.select("text")
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        count = tasks.group_count(text_bytes, tasks.BATCH_BYTES, cores)
+        count = tasks.group_count(text_bytes, tasks.BLOCK_BYTES, cores)
         buckets = tasks.group_count(text_bytes, _TEXT_BYTES_PER_BUCKET, cores)
         distinct = tasks.map_batches(texts, _without_copies, "wording binary, copies bigint, text string")
         blocks = tasks.dealt(distinct.withColumn("block", tasks.hashed_group(count, "wording")), "block", count)

@@ -172,7 +172,7 @@ def _by_blocks(
 ) -> DataFrame:
     """Deal the rows into blocks, once. Each block asks every kind of question and is finished with all the answers."""
     key, kinds = tasks.unused_name(docs, "block"), list(questions)
-    count = tasks.group_count(_text_bytes(docs), tasks.BATCH_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
+    count = tasks.group_count(_text_bytes(docs), tasks.BLOCK_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
     identity = [name for name in ("doc_id", "text") if name in docs.columns]
     hashed = docs.withColumn(key, F.xxhash64(*identity))
     drawn = tasks.map_batches(hashed, _draw_lots, hashed.schema)
@@ -202,7 +202,7 @@ def _key_type(width: int) -> type:
 
 
 def _count_grams(order: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-    for batch in tasks.bounded(batches):
+    for batch in tasks.bounded(batches, size=tasks.BLOCK_BYTES):
         grams = _Grams(batch["text"], order)
         for width, hashes in enumerate(grams.hashes, 1):
             keys, counts = np.unique(hashes[grams.fits(width)], return_counts=True)

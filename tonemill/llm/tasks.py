@@ -19,7 +19,9 @@ from tonemill.cluster import ship_package, shuffle_tasks
 Columns = Sequence[Sequence]
 
 # The text that a task works on at once. Its arrays of words and hashes take some thirty times as much memory.
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
+# The text of a block whose keys are counted before they are shuffled. The larger it is, the less is sent.
+BLOCK_BYTES = 4 * 1024 * 1024
 
 _GROUPS_PER_TASK = 8
 
@@ -29,7 +31,13 @@ def map_batches(
 ) -> DataFrame:
     """Stream each partition through ``work``, which yields columns in the order of ``schema``."""
     schema, as_batch = _prepare(rows, schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, work(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(as_batch, work(batches))
+        # The worker process lives on, and its next task may need the memory for NumPy rather than for Arrow.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def dealt(rows: DataFrame, key: str, count: int) -> DataFrame:
@@ -91,15 +99,17 @@ def _as_array(column: Sequence, kind: pa.DataType) -> pa.Array:
     return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
 
 
-def slices(texts: pa.Array | pa.ChunkedArray) -> list[slice]:
-    """Cut a column into runs of about ``BATCH_BYTES``. No text is cut, so a run can be longer by one text."""
+def slices(texts: pa.Array | pa.ChunkedArray, size: int = BATCH_BYTES) -> list[slice]:
+    """Cut a column into runs of about ``size`` bytes. No text is cut, so a run can be longer by one text."""
     sizes = to_numpy(pc.binary_length(texts).fill_null(0)).astype(np.int64)
-    return runs((np.cumsum(sizes) - sizes) // BATCH_BYTES)
+    return runs((np.cumsum(sizes) - sizes) // size)
 
 
-def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``BATCH_BYTES`` of ``column``."""
-    return (batch[part] for batch in batches for part in slices(batch[column]))
+def bounded(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``size`` bytes of ``column``."""
+    return (batch[part] for batch in batches for part in slices(batch[column], size))
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

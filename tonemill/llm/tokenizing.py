@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from tonemill.arrays import to_numpy
 from tonemill.llm.tasks import offsets_of
 
-_REMEMBERED_BYTES = 96 * 1024 * 1024
+_REMEMBERED_BYTES = 32 * 1024 * 1024
 _WORDS_PER_CALL = 64
 # The first bytes, in UTF-8, of all white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
