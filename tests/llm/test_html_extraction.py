@@ -125,6 +125,7 @@ def test_quotations_and_copies_within_a_host_stay(spark):
         "quoting": [page("obscure", n, **{"second": line(7, 60)} if n % 3 == 0 else {}) for n in range(30)],
         "mirror": [page("semantic", 1)] * 10,
         "revisions": [page("semantic", 1, title=f"Version {n}") for n in range(10)],
+        "reprint": [page("nested", n, first=line(7, 60), second=line(8, 60)) for n in range(3)],
         "pair": [page("semantic", n, title="One title", first=line(7, 60)) for n in range(2)],
     }
     pages = [(f"http://{host}.example", *own) for host, owned in made.items() for own in owned]

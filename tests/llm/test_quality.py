@@ -72,11 +72,11 @@ def test_unseen_and_odd_documents_are_scored(spark):
     assert all((row.score >= 0.5) == (row.doc_id % 4 > 0) for row in found if row.doc_id in range(120, 200))
 
 
-@pytest.mark.parametrize(("labels", "verdict"), [([], 0), ([(1, 1), (2, 1)], 1), ([(1, 0)], -1)])
-def test_with_no_labels_or_one_kind_all_documents_score_alike(spark, labels, verdict):
+@pytest.mark.parametrize(("labels", "side"), [([], 0), ([(1, 1), (2, 1)], 1), ([(1, 0)], -1)])
+def test_with_no_labels_or_one_kind_all_documents_score_alike(spark, labels, side):
     docs = documents(spark, CORPUS[:5])
     classifier = QualityClassifier.fit(docs, small_table(spark, labels, LABELS))
-    assert rows(classifier.score(docs).select(F.sign(F.col("score") - 0.5)).distinct()) == [(verdict,)]
+    assert rows(classifier.score(docs).select(F.sign(F.col("score") - 0.5)).distinct()) == [(side,)]
     assert rows(classifier.score(documents(spark, []))) == []
 
 

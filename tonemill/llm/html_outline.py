@@ -28,7 +28,7 @@ class Outline(NamedTuple):
     Attributes:
         places: for each block, its place in the markup.
         holders: for each block, the container of which it is a paragraph.
-        in_body: for each block, whether it is in the place of an ``article`` element or of most of that one's text.
+        in_body: for each block, whether it is in the place of an ``article`` element, or in that with the most text.
     """
 
     texts: tuple[str, ...]
@@ -44,19 +44,19 @@ class Outline(NamedTuple):
         has_own_title = any(own.tag == "h1" and not _heads_site(own) for _, own, _ in blocks)
         holders, used, lengths = list(map(_holder, blocks)), set(), Counter()
         for block in blocks:
-            lengths[block.element.place] += len(block.text) if block.element.article else 0
+            lengths[bool(block.element.article), block.element.place] += len(block.text) * (not block.is_link)
             element = block.element if block.element.tag in CONTAINERS else block.element.container
             while element and element not in used:
                 used.add(element)
                 element = element.container
         numbers = {element: number for number, element in enumerate(sorted(used, key=lambda element: element.number))}
-        body = max(lengths, key=lengths.get, default=None)
+        _, body = max(lengths, key=lambda place: (place[0], lengths[place]), default=(False, None))
         return cls(
             tuple(block.text for block in blocks),
             [_NAVIGATION if has_own_title and _heads_site(block.element) else _kind(block) for block in blocks],
             [block.element.place for block in blocks],
             [numbers[holder] for holder in holders],
-            [bool(own.article) and own.place in (own.article.place, body) for _, own, _ in blocks],
+            [own.place in (body, own.article and own.article.place) for _, own, _ in blocks],
             [_container(element, numbers) for element in numbers],
         )
 

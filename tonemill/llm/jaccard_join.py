@@ -109,7 +109,10 @@ class JaccardJoin:
         count = tasks.group_count(text_bytes, tasks.BLOCK_BYTES, cores)
         buckets = tasks.group_count(text_bytes, _TEXT_BYTES_PER_BUCKET, cores)
         distinct = tasks.map_batches(texts, _without_copies, "wording binary, copies bigint, text string")
-        blocks = tasks.dealt(distinct.withColumn("block", tasks.hashed_group(count, "wording")), "block", count)
+        dealt = tasks.dealt(distinct.withColumn("block", tasks.hashed_group(count, "wording")), "block", count)
+        # Any text of a wording gives the same set.
+        merged = [F.sum("copies").alias("copies"), F.first("text", ignorenulls=True).alias("text")]
+        blocks = dealt.groupBy("block", "wording").agg(*merged)
         sent = tasks.map_groups(blocks, "block", partial(_send_shingles, self.width, buckets), counting.PARCELS)
         answers = tasks.dealt(counting.total_counts(sent, buckets, np.uint32, np.uint32), "block", count)
         return tasks.map_cogroups(blocks, answers, "block", partial(_order_shingles, self.width, threshold), _SETS)
@@ -141,47 +144,31 @@ def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns
     yield list(repeated), list(repeated.values()), [None] * len(repeated)
 
 
-class _Shingled(NamedTuple):
-    """The sets of a block's wordings: set ``owners[i]`` holds the shingle ``keys[places[i]]``."""
-
-    wordings: list[bytes]
-    copies: list[int]
-    keys: np.ndarray
-    owners: np.ndarray
-    places: np.ndarray
-
-    @classmethod
-    def of(cls, block: pa.Table, width: int) -> "_Shingled":
-        copies, row_with_text = Counter(), {}
-        columns = block["wording"], block["copies"], block["text"].is_valid()
-        for row, (wording, count, has_text) in enumerate(zip(*(column.to_pylist() for column in columns))):
-            copies[wording] += count
-            if has_text:
-                row_with_text[wording] = row
-        words = Words.of(pc.ascii_lower(block["text"].take([row_with_text[wording] for wording in copies])))
-        shingles, owners = words.shingles(width)
-        keys, places = np.unique(shingles, return_inverse=True)
-        pairs = tasks.distinct(owners << 32 | places)
-        return cls(list(copies), list(copies.values()), keys, pairs >> 32, pairs & (2**32 - 1))
+def _sets_of(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct shingles, ascending, and each pair of a row and the place of one of its shingles once."""
+    shingles, owners = Words.of(pc.ascii_lower(block["text"])).shingles(width)
+    keys, places = np.unique(shingles, return_inverse=True)
+    pairs = tasks.distinct(owners << 32 | places)
+    return keys, pairs >> 32, pairs & (2**32 - 1)
 
 
 def _send_shingles(width: int, buckets: int, block: pa.Table) -> tasks.Columns:
     """Half a hash is enough here: a collision makes a shingle look commoner, which can cost time but no link."""
-    sets = _Shingled.of(block, width)
-    return counting.parcels(block["block"][0].as_py(), sets.keys, np.bincount(sets.places), buckets, np.uint32)
+    keys, _, places = _sets_of(block, width)
+    return counting.parcels(block["block"][0].as_py(), keys, np.bincount(places), buckets, np.uint32)
 
 
 def _order_shingles(width: int, threshold: Fraction, block: pa.Table, answers: pa.Table) -> tasks.Columns:
-    sets, frequencies = _Shingled.of(block, width), counting.received(answers, np.uint32)
+    (keys, owners, places), frequencies = _sets_of(block, width), counting.received(answers, np.uint32)
     # With the logarithm of its frequency in the top byte, a shingle's number is its place in the common order.
-    ranked = (7 * np.log2(frequencies)).astype(np.uint64) << 56 | sets.keys >> 8
-    is_shared = frequencies[sets.places] > 1
-    sizes, counts = np.bincount(sets.owners), np.bincount(sets.owners[is_shared], minlength=len(sets.wordings))
-    elements, edges = ranked[sets.places[is_shared]], tasks.offsets_of(counts)
+    ranked = (7 * np.log2(frequencies)).astype(np.uint64) << 56 | keys >> 8
+    is_shared = frequencies[places] > 1
+    sizes, counts = np.bincount(owners), np.bincount(owners[is_shared], minlength=len(block))
+    elements, edges = ranked[places[is_shared]], tasks.offsets_of(counts)
     anchors, shared = [None] * len(sizes), [None] * len(sizes)
     for place in np.flatnonzero(prefix_lengths(counts, sizes, threshold)):
         own = np.sort(elements[edges[place] : edges[place + 1]])
         # Near copies mostly agree on the least hash among the shingles that are neither their rarest nor commonest.
         middle = own[len(own) // 8 : len(own) // 2 + 1]
         anchors[place], shared[place] = int(scrambled(middle).min() >> 1), own.tobytes()
-    return sets.wordings, sets.copies, sizes, anchors, shared
+    return block["wording"], block["copies"], sizes, anchors, shared

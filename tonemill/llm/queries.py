@@ -72,7 +72,7 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be toxic."""
     scored = toxicity_classifier(spark, folder).score(_documents(spark, folder))
-    return _verdicts(scored, in_fold(*_TOXICITY_FOLD), TOXIC_FROM)
+    return _decisions(scored, in_fold(*_TOXICITY_FOLD), TOXIC_FROM)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +109,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be good prose."""
     scored = quality_classifier(spark, folder).score(_documents(spark, folder))
-    return _verdicts(scored, in_fold(*_QUALITY_FOLD), GOOD_FROM)
+    return _decisions(scored, in_fold(*_QUALITY_FOLD), GOOD_FROM)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +121,6 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
 
 
-def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _decisions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
