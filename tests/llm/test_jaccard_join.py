@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, odd_rows, prose, words_of
-from tests.support import assert_same_table, rows, run_sql
+from tests.support import assert_same_table, physical_plan, rows, run_sql
 from tonemill.cluster import small_table
 from tonemill.llm import queries, set_blocks, sql
 from tonemill.llm.components import connected_components, local_components
@@ -119,6 +119,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert kept.columns == docs.columns and Counter(row[:3] for row in rows(kept)) == Counter(expected)
 
 
+def test_the_texts_are_shuffled_once(spark):
+    sets = JaccardJoin()._ordered_sets(documents(spark, odd_rows()), Fraction(4, 5))
+    sets.collect()
+    plan = physical_plan(sets).partition("Initial Plan")[0]
+    assert (plan.count("- Exchange"), plan.count("- ReusedExchange")) == (3, 1)
+
+
 @pytest.mark.parametrize("corpus", [[], [(1, None, None), (2, " ", None)]])
 def test_without_words_nothing_is_linked(spark, corpus):
     assert rows(JaccardJoin().groups(documents(spark, corpus))) == [(n, 0, n, 0) for n, _, _ in corpus]

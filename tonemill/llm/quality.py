@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.arrays import to_numpy
-from tonemill.cluster import ship_package
 from tonemill.llm.labelled import labelled_sample
 from tonemill.llm.rule_ensemble import RuleEnsemble
+from tonemill.llm.tasks import prepare_workers
 from tonemill.llm.text_statistics import STATISTICS, text_statistics
 
 
@@ -24,7 +24,7 @@ class QualityClassifier:
 
         Only their statistics are collected. Without any example, every score is one half.
         """
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         sample = labelled_sample(docs, labels, "quality", max_examples)
         measured = sample.select("doc_id", "label", text_statistics("text").alias("statistics"))
         examples = measured.select("doc_id", "label", "statistics.*").toArrow().sort_by("doc_id")
@@ -37,5 +37,5 @@ class QualityClassifier:
         The score depends on the whole text and on nothing else, so equal texts tie. Null counts as empty and is scored
         like any other. All rows stay, repeated ones too, and an empty table gives an empty one.
         """
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return docs.withColumn(name, text_statistics("text")).withColumn(name, self.rules.probability(F.col(name)))

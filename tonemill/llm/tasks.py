@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,14 @@ BATCH_BYTES = 2 * 1024 * 1024
 BLOCK_BYTES = 4 * 1024 * 1024
 
 _GROUPS_PER_TASK = 8
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package and, unless the session sets a bound of its own, keep Arrow batches of long texts small."""
+    ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 2 * BLOCK_BYTES)
 
 
 def map_batches(
@@ -82,7 +90,7 @@ def map_cogroups(
 
 
 def _prepare(rows: DataFrame, schema: StructType | str) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.arrays import to_numpy
-from tonemill.cluster import materialize, ship_package
+from tonemill.cluster import materialize
 from tonemill.llm.labelled import fit_logistic, labelled_sample
-from tonemill.llm.tasks import slices
+from tonemill.llm.tasks import prepare_workers, slices
 from tonemill.llm.toxicity_grammar import ABUSE_GRAMMAR
 from tonemill.llm.toxicity_lexicon import Lexicon
 from tonemill.llm.words import Words
@@ -39,7 +39,7 @@ class ToxicityClassifier:
         Near copies mostly count once, or their rare words would pass for insults.
         Without any example, the result is the unfitted classifier.
         """
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         sample = labelled_sample(docs, labels, "toxic", max_examples)
         alike = sample.withColumn("minhash", F.arrow_udf(_least_shingles, "bigint")("text")).groupBy("minhash", "label")
         examples = materialize(alike.agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text")))
@@ -56,7 +56,7 @@ class ToxicityClassifier:
         The score depends on the whole text and on nothing else, so equal texts tie. A null or empty text scores like
         any other without an abusive clause. All rows stay, repeated ones too, and an empty table gives an empty one.
         """
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         intercept, *weights = self.weights
         logit = sum((weight * feature for weight, feature in zip(weights, _features(F.col(name)))), F.lit(intercept))
         return docs.withColumn(name, clause_evidence("text", self.lexicon)).withColumn(name, 1 / (1 + F.exp(-logit)))
