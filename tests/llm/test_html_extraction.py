@@ -96,6 +96,7 @@ def test_the_suffix_array_finds_what_comparing_all_substrings_does(pages, length
         ("<title>Site: News</title><header><h1>Site</h1></header><div><h1>News</h1><p>Body</div>", "News\nBody"),
         ("<section><h1>Title</h1><p>One</section><section><p>Two</section><div><p>no</p></div>", "Title\nOne\nTwo"),
         ("<article><h1>Title</h1><p>Body</p><article><p>A reader's long reply</p></article></article>", "Title\nBody"),
+        ("<p class=css-3ad9f>one<p class=lead>two<p class=ad-300x250>no<p id=topAd2>no", "one\ntwo"),
         ("<nav>only</nav><div class=ad>furniture</div><article></article>", ""),
         ("</div></p>cut <b>off<a href='", "cut off"),
         ("<div>" * 20_000 + "deep", "deep"),

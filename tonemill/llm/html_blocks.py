@@ -44,6 +44,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Letters after a digit mark a generated name, in which a word like "ad" is an accident.
+_GENERATED_NAME = re.compile(r"\d[A-Za-z]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
@@ -114,7 +116,8 @@ def _traits(source: str) -> _Traits:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     words = set()
     for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-        parts = {part.lower() for part in _NAME_PART.findall(name)}
+        chosen = " ".join(piece for piece in re.split("[-_]", name) if not _GENERATED_NAME.search(piece))
+        parts = {part.lower() for part in _NAME_PART.findall(chosen)}
         if not parts & _LAYOUT_WORDS:
             words |= parts
     return _Traits(
