@@ -2,8 +2,10 @@
 
 A row for every word or shingle would cost many times the corpus in shuffle. Instead a block of documents reduces its
 keys to distinct ones and sends them in *parcels*, one packed row for each bucket of the hash space. A bucket adds up
-its parcels and answers each in the order in which it came. A hot key thus travels once for each block, and both blocks
-and buckets stay bounded, because their numbers grow with the corpus.
+its parcels and answers each in the order in which it came. The numbers of blocks and buckets grow with the corpus, and
+even the hottest key adds only one entry for each block to its bucket.
+
+The larger the corpus, the smaller the parcels, so they are cut from and read as flat buffers, never one by one.
 """
 
 from functools import partial
@@ -26,20 +28,25 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def parcels(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int, key_type: type) -> tasks.Columns:
-    """Rows of ``PARCELS`` for ascending keys. With ``np.uint32`` as ``key_type`` only their lower halves are sent."""
+    """Rows of ``PARCELS`` for ascending keys, with a count for each or for none.
+
+    With ``np.uint32`` as ``key_type`` only the keys' lower halves are sent.
+    """
     numbers = bucket_of(keys, buckets)
-    parts = tasks.runs(numbers)
+    firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    edges = np.append(firsts, len(keys))
     return (
-        [block] * len(parts),
-        [numbers[part.start] for part in parts],
-        [keys[part].astype(key_type).tobytes() for part in parts],
-        [counts[part].astype(np.uint32).tobytes() for part in parts],
+        np.full(len(firsts), block, np.int32),
+        numbers[firsts],
+        _packed(keys.astype(key_type), edges),
+        _packed(counts.astype(np.uint32), np.minimum(edges, len(counts))),
     )
 
 
 def unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The values of all packed rows, end to end."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+    chunks = [tasks.bytes_of(chunk)[0] for chunk in column.cast(pa.large_binary()).chunks if len(chunk)]
+    return np.frombuffer(b"".join(chunks), dtype)
 
 
 def summed(bucket: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,7 +58,7 @@ def summed(bucket: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray, np
 def answers_to(bucket: pa.Table, key_type: type, values: np.ndarray) -> tasks.Columns:
     """Rows of ``ANSWERS`` that return one of ``values`` for each key in some parcels."""
     edges = tasks.offsets_of(to_numpy(pc.binary_length(bucket["keys"])) // np.dtype(key_type).itemsize)
-    return bucket["block"], bucket["bucket"], [values[start:end].tobytes() for start, end in zip(edges, edges[1:])]
+    return bucket["block"], bucket["bucket"], _packed(values, edges)
 
 
 def total_counts(sent: DataFrame, buckets: int, key_type: type, count_type: type) -> DataFrame:
@@ -65,6 +72,11 @@ def received(answers: pa.Table, dtype: type) -> np.ndarray:
     return unpacked(answers.sort_by("bucket")["answers"], dtype)
 
 
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(edges * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+
+
 def _answer(key_type: type, count_type: type, bucket: pa.Table) -> tasks.Columns:
     _, totals, places = summed(bucket, key_type)
     return answers_to(bucket, key_type, np.minimum(totals, np.iinfo(count_type).max).astype(count_type)[places])

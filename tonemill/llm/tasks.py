@@ -24,6 +24,8 @@ BATCH_BYTES = 2 * 1024 * 1024
 BLOCK_BYTES = 4 * 1024 * 1024
 
 _GROUPS_PER_TASK = 8
+# Spark tracks every pair of a map and a reduce task, so beyond this many it is cheaper to give each more groups.
+_MOST_TASKS = 2**17
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -49,8 +51,8 @@ def map_batches(
 
 
 def dealt(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Spread the groups that the integer ``key`` numbers from 0 to ``count`` evenly, a few to a task."""
-    partitions = max(shuffle_tasks(rows.sparkSession), group_count(count, _GROUPS_PER_TASK))
+    """Spread the groups that the integer ``key`` numbers from 0 to ``count`` evenly. A task takes its own in turn."""
+    partitions = max(shuffle_tasks(rows.sparkSession), min(group_count(count, _GROUPS_PER_TASK), _MOST_TASKS))
     return rows.repartitionById(min(count, partitions), key)
 
 
@@ -125,6 +127,13 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
 
 
+def bytes_of(values: pa.LargeStringArray | pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some values end to end, without a copy, and the values' offsets in them."""
+    _, offsets, content = values.buffers()
+    edges = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(content or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
 def runs(values: np.ndarray) -> list[slice]:
     """The stretches of equal neighbours."""
     edges = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]

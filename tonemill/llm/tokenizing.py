@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tonemill.arrays import to_numpy
-from tonemill.llm.tasks import offsets_of
+from tonemill.llm.tasks import bytes_of, offsets_of
 
 _REMEMBERED_BYTES = 32 * 1024 * 1024
 _WORDS_PER_CALL = 64
@@ -90,7 +90,7 @@ class Encoder:
         return to_numpy(lists.values), to_numpy(lists.offsets)
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        content, text_edges = _bytes_of(texts)
+        content, text_edges = bytes_of(texts)
         is_edge = np.zeros(len(content) + 1, bool)
         line_breaks = self._before_words(content, "\n")
         for cuts in (text_edges, self._before_words(content, " "), line_breaks, line_breaks + 1):
@@ -126,7 +126,7 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words in each call, and tell their ids apart again by the bytes that the tokens stand for."""
-        content, edges = _bytes_of(words)
+        content, edges = bytes_of(words)
         opens_call = ~np.isin(edges, self._before_words(content, " "), kind="table")
         opens_call[:-1] |= np.diff(edges) == 1
         opens_call[::_WORDS_PER_CALL] = True
@@ -142,12 +142,6 @@ def _after_letters(content: np.ndarray, mark: int) -> np.ndarray:
     return places[_IS_LETTER[np.where(is_latin, last + 64, last)] & (is_latin | (last < 128))]
 
 
-def _bytes_of(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-    _, offsets, content = texts.buffers()
-    edges = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(content or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
-
-
 def _keeps_words_apart(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
