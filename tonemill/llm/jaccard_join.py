@@ -24,6 +24,7 @@ from xxhash import xxh3_128_digest
 
 from tonemill.cluster import materialize
 from tonemill.llm import counting, tasks
+from tonemill.llm.hot_keys import join_in_parts
 from tonemill.llm.set_blocks import join_sets
 from tonemill.llm.set_trie import prefix_lengths
 from tonemill.llm.words import WORD, Words, scrambled
@@ -62,9 +63,9 @@ class JaccardJoin:
             count_links: whether ``n_links`` is wanted. Its cost grows with the square of a crowd of near copies.
         """
         rows = _identified(docs)
-        wordings = self._wordings(docs, rows, count_links)
-        names = wordings.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        worded = rows.join(wordings.join(names, "root"), "wording")
+        wordings, total = self._wordings(docs, rows, count_links), rows.count()
+        names = wordings.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("n_rows").alias("n_rows"))
+        worded = join_in_parts(join_in_parts(rows, wordings.drop("first_id"), "wording", total), names, "root", total)
         none = F.lit(0).cast("bigint")
         wordless = rows.where(F.col("wording").isNull()).select("doc_id", none, "doc_id", none)
         result = worded.select("doc_id", "n_shingles", "component_id", "n_links").union(wordless)
@@ -84,7 +85,7 @@ class JaccardJoin:
         return kept.dropDuplicates([key]).drop(key).union(docs.where(~F.coalesce("text", F.lit("")).rlike(WORD)))
 
     def _wordings(self, docs: DataFrame, rows: DataFrame, count_links: bool) -> DataFrame:
-        """Each ``wording`` with its ``first_id``, ``n_shingles``, ``n_links`` and the ``root`` of its group."""
+        """Each ``wording`` with its ``first_id``, ``n_rows``, ``n_shingles``, ``n_links`` and its group's ``root``."""
         threshold = Fraction(self.threshold).limit_denominator(10**6)
         sets = materialize(self._ordered_sets(docs, threshold))
         parts = [
@@ -96,6 +97,7 @@ class JaccardJoin:
         return materialize(
             facts.agg(
                 F.min("doc_id").alias("first_id"),
+                F.count("row_no").alias("n_rows"),
                 F.max("n_shingles").alias("n_shingles"),
                 F.sum("links").alias("n_links"),
                 F.coalesce(F.max("root").cast("string").cast("binary"), "wording").alias("root"),
@@ -128,7 +130,8 @@ def _identified(docs: DataFrame) -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         return ((batch["doc_id"], _wordings_of(batch["text"])) for batch in batches)
 
-    return materialize(tasks.map_batches(tasks.id_and_text(docs), identify, "doc_id bigint, wording binary"))
+    rows = tasks.map_batches(tasks.id_and_text(docs), identify, "doc_id bigint, wording binary")
+    return materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
 
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
