@@ -1,3 +1,4 @@
+from collections import Counter
 from functools import cache
 from itertools import accumulate, groupby
 from zlib import crc32
@@ -11,7 +12,7 @@ from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import rows
 from tonemill.cluster import small_table
 from tonemill.llm import queries
-from tonemill.llm.packing import best_fit, cut_documents, lower_bound, pack_pieces
+from tonemill.llm.packing import best_fit, cut_documents, lower_bound, pack_documents, pack_pieces
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -67,6 +68,18 @@ def test_only_long_documents_are_cut_and_the_short_piece_comes_first(spark, toke
     assert sequence_count(placed, 64) <= 1.01 * sum(row.length for row in placed) / 64
 
 
+def test_the_sequences_hold_every_token_of_every_document_once(spark, tokenizer_path, plain_ids):
+    corpus, expected, found = odd_rows() + [(n, prose(n, n), "web") for n in range(40)], Counter(), Counter()
+    for doc_id, text, _ in corpus:
+        expected.update((doc_id, *token) for token in enumerate([*plain_ids(text), 0]))
+    sequences = pack_documents(documents(spark, corpus), tokenizer_path, 256, 0).collect()
+    for _, ids, pieces in sequences:
+        assert sum(piece.length for piece in pieces) == len(ids) <= 256
+        for offset, length, doc_id, start in pieces:
+            found.update((doc_id, *token) for token in enumerate(ids[offset : offset + length], start))
+    assert found == expected and len(sequences) <= expected.total() // 256 + 2
+
+
 def test_exchanges_close_gaps_whatever_the_order_of_the_input(spark):
     lengths = np.random.default_rng(1).integers(15, 70, 900).tolist()
     pieces = [(n, 0, 0, length, 0) for n, length in enumerate(lengths)] + [(1, 0, 0, 23, 0)] * 450
@@ -77,8 +90,9 @@ def test_exchanges_close_gaps_whatever_the_order_of_the_input(spark):
     assert rows(exchanged) == rows(backwards) and [row[:5] for row in rows(exchanged)] == sorted(pieces)
 
 
-def test_no_documents_give_no_pieces(spark):
+def test_no_documents_give_no_pieces(spark, tokenizer_path):
     assert rows(queries.training_sequences(documents(spark, []))) == []
+    assert rows(pack_documents(documents(spark, []), tokenizer_path, 64, 0)) == []
 
 
 def test_a_piece_beyond_the_capacity_is_refused(spark):

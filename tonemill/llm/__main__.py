@@ -18,6 +18,7 @@ _QUERIES = (
     queries.source_mix,
     queries.token_file_index,
     queries.packed_sequences,
+    queries.packed_token_ids,
 )
 
 

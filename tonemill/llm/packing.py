@@ -1,6 +1,6 @@
 """Packing tokenized documents into few training sequences of a fixed capacity.
 
-Only the pieces' lengths and checksums are moved, never their tokens. Pieces are dealt, in the order of their lengths,
+Pieces are placed by their lengths alone, while their tokens stay behind. They are dealt, in the order of their lengths,
 to bounded partitions that thus all get the same mix. Each partition runs best-fit decreasing and compares its number
 of sequences with a lower bound from dual feasible functions (Fekete and Schepers, 2001). If the two agree, it is
 certified optimal and done. The others give up their sequences that still have room, which meet those of other
@@ -8,16 +8,17 @@ partitions and are packed again. A new packing is taken only if it is no worse,
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonemill.arrays import to_numpy
-from tonemill.cluster import materialize
+from tonemill.cluster import ScratchTable, materialize
 from tonemill.llm import tasks
 from tonemill.llm.tokenizing import Encoder, checksums, shipped_encoder
 from tonemill.operators.ranking import with_position
@@ -28,17 +29,39 @@ _PLACED = f"{_PIECES}, number bigint, sequence_id bigint, offset bigint, certifi
 _STAIRCASES = 20
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+    """The sequences as a trainer reads them: ``sequence_id``, the token ``ids`` without padding, and their ``pieces``.
+
+    Each of the pieces gives its ``offset`` and ``length`` in ``ids``, its ``doc_id`` and its ``start`` in the document,
+    which is what masking attention between documents takes. Texts are encoded once, and the largest group of rows is
+    one sequence. Odd rows are treated as in :func:`cut_documents`, and an empty table gives an empty one.
+    """
+    cut = cut_documents(docs, tokenizer_path, capacity, end_id, with_ids=True)
+    pieces = ScratchTable(cut.withColumn("row_no", F.monotonically_increasing_id())).rows
+    placed = pack_pieces(pieces, capacity, keep=["row_no"]).join(pieces.select("row_no", "ids"), "row_no")
+    part = F.struct(F.struct("offset", "length", "doc_id", "start").alias("piece"), "ids")
+    sequences = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    return sequences.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.piece").alias("pieces"))
+
+
+def cut_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, with_ids: bool = False
+) -> DataFrame:
     """The pieces of each ``text`` and its ``end_id``: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
 
     Only a document longer than ``capacity`` is cut, and then all pieces but its first are full. A null or empty text is
     the end id alone. Every row is a document, also a repeated one or one with a null id. Other columns are ignored.
+
+    Args:
+        with_ids: whether the tokens are returned too, as ``ids``.
     """
-    cut = partial(_cut, shipped_encoder(docs.sparkSession, tokenizer_path), capacity, end_id)
-    return tasks.map_batches(tasks.id_and_text(docs), cut, _PIECES)
+    cut = partial(_cut, shipped_encoder(docs.sparkSession, tokenizer_path), capacity, end_id, with_ids)
+    return tasks.map_batches(tasks.id_and_text(docs), cut, _PIECES + ", ids array<int>" * with_ids)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 32_768, exchanges: int = 2) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, partition_pieces: int = 32_768, exchanges: int = 2, keep: Sequence[str] = ()
+) -> DataFrame:
     """Give each piece of :func:`cut_documents` a ``sequence_id`` and its ``offset`` there, without gaps from 0.
 
     ``certified`` tells whether the partition that placed the piece last met its lower bound. Equal lengths go by
@@ -48,16 +71,19 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 32_768
     Args:
         partition_pieces: about how many pieces one task packs at a time.
         exchanges: how often at most the partitions with a gap exchange pieces.
+        keep: further narrow columns that go along with each piece.
     """
-    stored = materialize(pieces.select(*_PIECE_COLUMNS, F.spark_partition_id().alias("origin")))
+    schema = StructType([*StructType.fromDDL(_PLACED), *pieces.select(*keep).schema])
+    stored = materialize(pieces.select(*_PIECE_COLUMNS, *keep, F.spark_partition_id().alias("origin")))
     numbered = with_position(stored, ["length", "doc_id", "piece", "ids_crc32", "origin"], "number")
     waiting, count = numbered.withColumn("sequence_id", F.col("number")), stored.count()
     unsettled, settled = F.col("has_room") & ~F.col("certified"), []
     for turn in range(exchanges + 1):
         groups = tasks.group_count(count, partition_pieces)
         group = tasks.hashed_group(groups, "sequence_id", F.lit(turn)) if turn else F.col("number") % groups
-        grouped = waiting.select(*_PIECE_COLUMNS, "number", "sequence_id", group.cast("int").alias("group"))
-        placed = tasks.map_groups(tasks.dealt(grouped, "group", groups), "group", partial(_repack, capacity), _PLACED)
+        grouped = waiting.select(*_PIECE_COLUMNS, *keep, "number", "sequence_id", group.cast("int").alias("group"))
+        dealt = tasks.dealt(grouped, "group", groups)
+        placed = tasks.map_groups(dealt, "group", partial(_repack, capacity, keep), schema)
         if turn == exchanges or groups == 1:
             break
         placed = materialize(placed)
@@ -111,7 +137,7 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
 
 
 def _cut(
-    get_encoder: Callable[[], Encoder], capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    get_encoder: Callable[[], Encoder], capacity: int, end_id: int, with_ids: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tasks.Columns]:
     for batch in tasks.bounded(batches):
         ids, offsets = get_encoder().encode(batch["text"], end_id)
@@ -121,10 +147,12 @@ def _cut(
         piece = np.arange(len(owners)) - tasks.offsets_of(counts)[owners]
         end = sizes[owners] - (counts[owners] - 1 - piece) * capacity
         start = np.maximum(end - capacity, 0)
-        yield batch["doc_id"].take(owners), piece, start, end - start, checksums(ids, tasks.offsets_of(end - start))
+        edges = tasks.offsets_of(end - start)
+        columns = [batch["doc_id"].take(owners), piece, start, end - start, checksums(ids, edges)]
+        yield [*columns, pa.ListArray.from_arrays(edges, ids.astype(np.int32))] if with_ids else columns
 
 
-def _repack(capacity: int, pieces: pa.Table) -> tasks.Columns:
+def _repack(capacity: int, keep: Sequence[str], pieces: pa.Table) -> tasks.Columns:
     """Pack whole sequences again. A sequence is named after its first piece, whose number is unique in the corpus."""
     pieces = pieces.sort_by([("number", "descending")])
     lengths, numbers = to_numpy(pieces["length"]), to_numpy(pieces["number"])
@@ -137,4 +165,5 @@ def _repack(capacity: int, pieces: pa.Table) -> tasks.Columns:
     offsets[order] = tasks.offsets_of(lengths[order])[:-1] - tasks.offsets_of(loads)[bins[order]]
     names = numbers[np.unique(bins, return_index=True)[1]]
     certified = np.full(len(bins), len(loads) == lower_bound(lengths, capacity))
-    return *pieces.select(_PIECE_COLUMNS).columns, numbers, names[bins], offsets, certified, loads[bins] < capacity
+    places = numbers, names[bins], offsets, certified, loads[bins] < capacity
+    return *pieces.select(_PIECE_COLUMNS).columns, *places, *pieces.select(keep).columns

@@ -11,7 +11,7 @@ from tonemill.llm.labelled import in_fold
 from tonemill.llm.language_model import BloomLanguageModel
 from tonemill.llm.mixing import Mixture, mix_sources
 from tonemill.llm.neighbours import nearest_neighbours
-from tonemill.llm.packing import cut_documents, pack_pieces
+from tonemill.llm.packing import cut_documents, pack_documents, pack_pieces
 from tonemill.llm.quality import QualityClassifier
 from tonemill.llm.token_files import read_token_files, write_token_files
 from tonemill.llm.tokenizing import tokenizer_file
@@ -117,6 +117,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return training_sequences(_documents(spark, folder))
 
 
+def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Those training sequences themselves, each with its token ids and the bounds of its documents."""
+    return pack_documents(_documents(spark, folder), tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, end_id=0)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
 
