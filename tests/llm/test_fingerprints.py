@@ -6,7 +6,13 @@ from hypothesis import strategies as st
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.support import physical_plan, rows
 from tonemill.cluster import small_table
-from tonemill.llm.fingerprints import compare_versions, differences, fingerprint_documents, merkle_tree
+from tonemill.llm.fingerprints import (
+    compare_snapshots,
+    compare_versions,
+    differences,
+    fingerprint_documents,
+    merkle_tree,
+)
 
 TEXTS = st.text("ab .!\n\r\U0001f600", max_size=30)
 
@@ -45,6 +51,22 @@ def test_odd_documents(spark):
     assert rows(fingerprint_documents(documents(spark, []))) == []
 
 
+def test_stored_trees_show_which_paragraphs_of_which_documents_changed(spark):
+    head, tail = prose(1, 2000) + "\n", prose(2, 2000)
+    before = [(1, f"{head}It was red.\n{tail}", "web"), (2, "Gone.", "web"), (4, "a\nb\n", "web"), (None, "old", None)]
+    after = [(1, f"{head}Blue. Yes.\n{tail}", "web"), (3, None, "web"), (4, "b\na\n", "web"), (None, "new", None)]
+    old, new = (fingerprint_documents(documents(spark, own)) for own in (odd_rows() + before, after + odd_rows()[::-1]))
+    changes, edit = compare_snapshots(with_clashing_columns(old), new), len(head)
+    assert rows(changes.drop("fingerprint", "likeness")) == [
+        (1, "edited", [(edit, edit + 12)], [(edit, edit + 11)]),
+        (2, "deleted", [(0, 5)], []),
+        (3, "created", [], []),
+        (4, "edited", [], []),
+    ]
+    assert changes.where("doc_id = 1").first().fingerprint == merkle_tree(after[0][1]).digest.hex()
+    assert rows(compare_snapshots(old.where("false"), new.where("false"))) == []
+
+
 def test_versions_are_compared_within_their_row(spark):
     pairs = [(1, "Same. ", "Same. "), (2, None, ""), (3, "Gone.", None), (4, "Ab. Cd. ", "Ab. Ef. ")]
     pairs.append((None, "a\nb\n", "b\na\n"))

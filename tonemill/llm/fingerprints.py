@@ -2,7 +2,7 @@
 
 The levels are the document, its sections, their paragraphs and their sentences. A paragraph is a line. A section ends
 at a blank line, or else after a paragraph whose own hash says so, so that an insertion moves no other section's
-bounds. The leaves cover every byte, white space included. Nothing is shuffled: each row is worked on where it lies.
+bounds. The leaves cover every byte, white space included. No text is shuffled: each is worked on where it lies.
 """
 
 import re
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from tonemill.llm import tasks
+from tonemill.operators.ranking import last_per_key
 
 # Text without sentence marks is cut every 200 characters, so that an edit in it can still be placed.
 _SENTENCE = re.compile(r"[^.!?]{1,200}[.!?]*\s?|[.!?]+\s?")
@@ -66,6 +67,25 @@ def compare_versions(rows: DataFrame, text: str, versions: Sequence[str], keep:
     return tasks.map_batches(narrow, partial(_comparisons, len(keep)), schema)
 
 
+def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The documents that differ between two stored results of :func:`fingerprint_documents`. No text is needed.
+
+    Equal roots are ruled out by the join, and only the other trees are opened. Each row has the ``doc_id``, the
+    ``change``, which is ``created``, ``deleted`` or ``edited``, and the fields that :func:`compare_versions` gives a
+    version, with spans of whole paragraphs. A missing document is compared as an empty one. Rows without an id take no
+    part, a repeated id counts with its greatest fingerprint, and other columns are ignored.
+    """
+
+    def trees(snapshot: DataFrame, name: str) -> DataFrame:
+        named = snapshot.select("doc_id", "fingerprint", "sections").where(F.col("doc_id").isNotNull())
+        tree = F.struct("fingerprint", "sections").alias(name)
+        return last_per_key(named, ["doc_id"], "fingerprint").select("doc_id", tree)
+
+    both = trees(old, "old").join(trees(new, "new"), "doc_id", "full")
+    changed = both.where(~F.col("old.fingerprint").eqNullSafe(F.col("new.fingerprint")))
+    return tasks.map_batches(changed, _changes, f"doc_id bigint, change string, {_COMPARISON}")
+
+
 def merkle_tree(text: str) -> Node:
     """The root of a text's tree."""
     sections, paragraphs = [], []
@@ -139,6 +159,24 @@ def _comparisons(kept: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks
         yield *batch.columns[:kept], *zip(*results)
 
 
+def _changes(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    for batch in filter(len, batches):
+        results = []
+        for row in tasks.each_row([batch]):
+            change = "created" if not row["old"] else "edited" if row["new"] else "deleted"
+            results.append((change, *_comparison(_restored(row["old"]), _restored(row["new"]))))
+        yield batch["doc_id"], *zip(*results)
+
+
+def _restored(stored: dict | None) -> Node:
+    """A tree from its stored form. That has no sentences, so each paragraph stands in as its own only leaf."""
+    sections = []
+    for section in stored["sections"] if stored else ():
+        paragraphs = [Node(**paragraph, children=[Node(**paragraph)]) for paragraph in section["paragraphs"]]
+        sections.append(Node(section["digest"], section["length"], paragraphs))
+    return _parent(sections, _ROOT_LEVEL)
+
+
 def _comparison(old: Node, new: Node) -> tuple:
     removed, added = differences(old, new)
     changed = sum(stop - start for start, stop in removed + added)
