@@ -21,7 +21,7 @@ from tonemill.llm.suffix_array import pages_sharing, suffix_array
 NAMES = "a b p li td div h1 nav form header main section article script title".split()
 TAGS = [f"<{slash}{name}>" for slash in ("", "/") for name in NAMES]
 
-# Layouts whose markup gives ever less away.
+# Layouts whose markup gives ever less away, and in the end misleads.
 LAYOUTS = {
     "semantic": (
         "<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1>By Ann</header>"
@@ -43,6 +43,11 @@ LAYOUTS = {
     ),
     "tables": "<table><tr><td>{menu}<td><h1>{title}</h1><p>{first}<p>{second}<td>{advert}<tr><td>{notice}</table>",
     "flat": "<p>Welcome</p><h1>{title}</h1><p>{first}</p><p>Tell a friend</p><p>{second}</p><p>{notice} {number}</p>",
+    "widgets": (
+        "<div class='widget a'>{menu}</div><div class='widget b'><h3>{title}</h3><p>{first}<p>{second}"
+        "<div class=comments>{comment}</div></div><div class='widget c'>{advert}</div><p>{notice}"
+    ),
+    "unclosed": "<nav><div>{menu}</div><div><h1>{title}</h1><p>{first}<p>{second}</div><footer>{notice}</footer>",
 }
 
 
@@ -134,6 +139,13 @@ def test_quotations_and_copies_within_a_host_stay(spark):
     assert [text for *_, text in found] == [text for *_, text in pages]
 
 
+def test_a_long_sidebar_does_not_replace_a_short_article_or_a_rare_empty_one(spark):
+    texts = {"short": [line(n, 6) for n in range(20)], "gaps": [line(n, 60) * (n > 7) for n in range(20)]}
+    pages = [(f"http://{host}.example", text) for host, own in texts.items() for text in own]
+    sources = [(n, url, f"<p>{text}<aside>{line(100 + n, 90)}</aside>") for n, (url, text) in enumerate(pages)]
+    assert [text for *_, text in extracted(spark, sources)] == [text for _, text in pages]
+
+
 def test_only_pages_of_one_host_share_a_template(spark):
     spellings = ["http://A.example/x", "https://a.example:8080", "a.example?q", "//u@a.example#f", "HTTP://a.example"]
     urls = spellings * 2 + [f"http://{n}.example" for n in range(8)] + [None, ""] * 4
@@ -164,3 +176,13 @@ def test_generated_pages_give_their_article_elements(spark, medium_tables):
         text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
         expected.append((page_id, url, text, len(text)))
     assert [row[:4] for row in rows(queries.page_texts(spark, medium_tables))] == expected
+
+
+def test_generated_pages_need_no_telling_tags_or_classes(spark, data_dir):
+    pages, extractor = queries.read_table(spark, str(data_dir / "sf0.1"), "pages"), MainTextExtractor()
+    anonymous = F.regexp_replace("html", "</?a( [^>]*)?>", "")
+    for number, tag in enumerate(["nav", "article", "footer", 'div class="ad"']):
+        anonymous = F.regexp_replace(anonymous, f"<{tag}>", f"<div class=q{number}>")
+    anonymous = F.regexp_replace(anonymous, "</(nav|article|footer)>", "</div>")
+    expected, found = (rows(extractor.extract(own)) for own in (pages, pages.withColumn("html", anonymous)))
+    assert sum(own[:3] == other[:3] for own, other in zip(found, expected, strict=True)) >= 0.99 * len(expected)

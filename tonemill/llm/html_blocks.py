@@ -19,20 +19,20 @@ _BLOCKS = HEADINGS | {
 }
 CONTAINERS = {*"article center div form html main section td".split()}
 _FORMATTING = {*"b big code em font i small span strong u".split()}
-_FURNITURE = {
-    *"aside audio button canvas datalist dialog footer menu nav noscript object select svg template video".split()
-}
+_CONTROLS = {*"audio button canvas datalist dialog noscript object select svg template video".split()}
+_FURNITURE = {"aside", "footer", "menu", "nav"}
 # For a start tag, the open elements that it ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS, HEADINGS)
 
-# Words in a class, id or role that mark what surrounds an article.
+# Words in a class, id or role that mark readers' comments, and what else surrounds an article.
+_COMMENT_WORDS = {*"comment comments discussion disqus replies reply respond".split()}
 _FURNITURE_WORDS = {
-    *"ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment".split(),
-    *"comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus".split(),
-    *"foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination".split(),
-    *"popup promo recommended related replies reply respond search share sharing side sidebar signup social".split(),
-    *"sponsor sponsored subscribe toolbar topbar widget".split(),
+    *"ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs".split(),
+    *"complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr login".split(),
+    *"masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended".split(),
+    *"related search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar".split(),
+    "widget",
 }
 _HEADER_WORDS = {"head", "header"}
 # Words by which a class tells of the layout around an element, as in "has-sidebar", and not of the element itself.
@@ -88,12 +88,17 @@ class Block(NamedTuple):
     is_link: bool
 
 
-def read_blocks(html: str) -> list[Block]:
+def read_blocks(html: str, with_furniture: bool = False) -> list[Block]:
     """The blocks of a page in order, without those that the markup declares to be furniture.
 
     Character references are decoded, white space becomes single spaces, and a ``br`` ends a block. A form, or an
     element named like furniture, is taken for a mere wrapper if it holds the page's title and most of its text.
+
+    Args:
+        with_furniture: leave out only what is hidden, a control or a reader's comment.
     """
+    if with_furniture:
+        return _Reader(html, set(), with_furniture).blocks
     strict = _Reader(html, set())
     if not strict.wrappers:
         return strict.blocks
@@ -106,6 +111,7 @@ def read_blocks(html: str) -> list[Block]:
 class _Traits(NamedTuple):
     classes: str
     hidden: bool
+    named_comment: bool
     named_furniture: bool
     named_header: bool
     is_main: bool
@@ -123,6 +129,7 @@ def _traits(source: str) -> _Traits:
     return _Traits(
         _SERIAL_NUMBER.sub("", attributes.get("class") or attributes.get("id", "")),
         "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", ""))),
+        bool(words & _COMMENT_WORDS),
         bool(words & _FURNITURE_WORDS),
         bool(words & _HEADER_WORDS),
         attributes.get("role") == "main",
@@ -140,10 +147,11 @@ class _Reader:
         wrappers: the numbers of the elements around the first title or main content that only look like furniture.
     """
 
-    def __init__(self, html: str, known_wrappers: set[int]):
+    def __init__(self, html: str, known_wrappers: set[int], with_furniture: bool = False):
         self.blocks: list[Block] = []
         self.wrappers: set[int] | None = None
         self._known_wrappers, self._suspects = known_wrappers, set()
+        self._drops_furniture = not with_furniture
         self._open = [Element("html")]
         self._open_blocks = self._open[:]
         self._open_tags = Counter()
@@ -217,10 +225,13 @@ class _Reader:
         outer, parent = self._open[-1], self._open_blocks[-1]
         self._elements += 1
         # An article inside another is, by the HTML standard, something like a comment on it.
-        looks_like_furniture = traits.named_furniture or tag == "form" or (tag == "article" and bool(outer.article))
+        is_comment = traits.named_comment or (tag == "article" and bool(outer.article))
+        looks_like_furniture = is_comment or (self._drops_furniture and (traits.named_furniture or tag == "form"))
         is_suspect = looks_like_furniture and self._elements not in self._known_wrappers
         if is_suspect:
             self._suspects.add(self._elements)
+        is_furniture = is_suspect or traits.hidden or tag in _CONTROLS or (self._drops_furniture and tag in _FURNITURE)
+        is_header = self._drops_furniture and (tag == "header" or (traits.named_header and tag not in HEADINGS))
         has_own_place = (tag in CONTAINERS and tag != "section") or traits.classes
         element = Element(
             tag,
@@ -228,8 +239,8 @@ class _Reader:
             container=parent if parent.tag in CONTAINERS else parent.container,
             article=outer.article,
             place=crc32(f"{tag} {traits.classes}>".encode(), parent.place) if has_own_place else parent.place,
-            furniture=outer.furniture or is_suspect or traits.hidden or tag in _FURNITURE,
-            header=outer.header or tag == "header" or (traits.named_header and tag not in HEADINGS),
+            furniture=outer.furniture or is_furniture,
+            header=outer.header or is_header,
             link=outer.link or tag == "a",
             main=outer.main or traits.is_main or tag in ("article", "main"),
             first=len(self.blocks),

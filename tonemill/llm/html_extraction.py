@@ -4,13 +4,17 @@ Each page is read into blocks where it lies, without what its markup declares to
 then laid end to end as one stream of tokens. Its suffix array shows which substrings recur on distinct pages, blocks
 covered by them are removed as the host's template, and of the unique runs that remain the main one is kept.
 
+Markup can mislead: some sites put every article in a "widget", or never close their menu. So a page that is left
+without a body is also read with all its furniture, and the host's repeats alone then tell its article from the rest.
+
 A host beyond the bounds of one task is dealt by a hash into several groups. A template takes the same share of each,
 so each finds it on its own, and every page is in exactly one.
 """
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tonemill.cluster import materialize, shuffle_tasks
 from tonemill.llm import tasks
-from tonemill.llm.html_outline import Outline
+from tonemill.llm.html_outline import BODY_LENGTH, Outline
 from tonemill.llm.suffix_array import pages_sharing
 from tonemill.llm.words import Words
 from tonemill.operators.joins import join_entries
@@ -71,14 +75,33 @@ class MainTextExtractor:
         return tasks.map_groups(grouped, ["host", "group"], self._extract_group, schema)
 
     def _extract_group(self, group: pa.Table) -> tasks.Columns:
-        pages = [pickle.loads(page) for page in group["page"].to_pylist()]
-        distinct = list({page.texts: page for page in sorted(pages) if page.texts}.values())
-        if group["host"][0].as_py() and len(distinct) > 1:
-            templates = dict(zip((page.texts for page in distinct), self._templates(distinct)))
+        pages, furnished = zip(*map(pickle.loads, group["page"].to_pylist()))
+        if group["host"][0].as_py():
+            marks, recovered = self._marks(pages), self._articles_in_furniture(pages, furnished)
         else:
-            templates = {}
-        marks = [templates.get(page.texts, [False] * len(page.texts)) for page in pages]
-        return group["page_id"], group["url"], list(map(Outline.main_text, pages, marks)), list(map(sum, marks))
+            marks, recovered = [[False] * len(page.texts) for page in pages], {}
+        articles = {at: (page.main_text(own), sum(own)) for at, (page, own) in enumerate(zip(pages, marks))}
+        return group["page_id"], group["url"], *zip(*(articles | recovered).values())
+
+    def _articles_in_furniture(
+        self, pages: Sequence[Outline], furnished: Sequence[Outline | None]
+    ) -> dict[int, tuple[str, int]]:
+        """By page number, the text and the count of template blocks of pages whose unique prose is all in furniture.
+
+        An empty page beside a long advert looks the same, so this counts only if it finds a body on most of the pages.
+        """
+        bodiless, found = [at for at, page in enumerate(furnished) if page], {}
+        for at, marks in zip(bodiless, self._marks([furnished[at] for at in bodiless])):
+            if set(pages[at].prose()) <= set(compress(furnished[at].texts, marks)):
+                found[at] = furnished[at].main_text(marks), sum(marks)
+        bodies = {text for text, _ in found.values() if len(text) >= BODY_LENGTH}
+        return found if len(bodies) >= max(self.body_pages, len(pages) / 2) else {}
+
+    def _marks(self, pages: Sequence[Outline]) -> list[list[bool]]:
+        """For each block of some pages of one host, whether it is template. Copies of a page count as one."""
+        distinct = {page.texts: page for page in sorted(pages) if page.texts}
+        templates = dict(zip(distinct, self._templates(list(distinct.values())))) if len(distinct) > 1 else {}
+        return [templates.get(page.texts, [False] * len(page.texts)) for page in pages]
 
     def _templates(self, pages: list[Outline]) -> list[list[bool]]:
         """For each block of some distinct pages, whether it belongs to their template."""
@@ -115,5 +138,11 @@ class MainTextExtractor:
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
     lots = tasks.Lots()
     for batch in tasks.bounded(batches, "html"):
-        outlines = [pickle.dumps(Outline.of(html)) for html in batch["html"].to_pylist()]
+        outlines = [pickle.dumps(_outlines(html)) for html in batch["html"].to_pylist()]
         yield *batch.columns[:3], outlines, lots.of(batch["hash"])
+
+
+def _outlines(html: str) -> tuple[Outline, Outline | None]:
+    """A page without its furniture and, if that leaves no body, with it."""
+    bare = Outline.of(html)
+    return bare, Outline.of(html, with_furniture=True) if sum(map(len, bare.prose())) < BODY_LENGTH else None

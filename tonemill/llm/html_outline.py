@@ -8,7 +8,7 @@ from tonemill.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, read_
 
 _PROSE, _LINKED_PARAGRAPH, _NAVIGATION, _HEADING, _TITLE = range(5)
 # So many characters of prose are an article's body, and no longer a byline.
-_BODY_LENGTH = 200
+BODY_LENGTH = 200
 
 
 class Container(NamedTuple):
@@ -39,8 +39,8 @@ class Outline(NamedTuple):
     containers: list[Container]
 
     @classmethod
-    def of(cls, html: str) -> "Outline":
-        blocks = read_blocks(html)
+    def of(cls, html: str, with_furniture: bool = False) -> "Outline":
+        blocks = read_blocks(html, with_furniture)
         has_own_title = any(own.tag == "h1" and not _heads_site(own) for _, own, _ in blocks)
         holders, used, lengths = list(map(_holder, blocks)), set(), Counter()
         for block in blocks:
@@ -60,6 +60,10 @@ class Outline(NamedTuple):
             [_container(element, numbers) for element in numbers],
         )
 
+    def prose(self) -> list[str]:
+        """The blocks that are neither headings nor mostly links."""
+        return [text for text, kind in zip(self.texts, self.kinds) if kind == _PROSE]
+
     def main_text(self, is_template: list[bool]) -> str:
         """The article among the blocks that are not template.
 
@@ -70,7 +74,7 @@ class Outline(NamedTuple):
             len(text) * (kind == _PROSE and not template)
             for text, kind, template in zip(self.texts, self.kinds, is_template)
         ]
-        enough = min(_BODY_LENGTH, sum(weights) / 5)
+        enough = min(BODY_LENGTH, sum(weights) / 5)
         kept, body = [], None
         for template, blocks in groupby(self._scope(is_template, weights, enough), key=is_template.__getitem__):
             run, places = list(blocks), Counter()
