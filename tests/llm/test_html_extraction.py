@@ -126,6 +126,24 @@ def test_every_layout_gives_its_article_also_if_its_host_is_split(spark, group_p
     assert found == [(n, url, text) for n, (url, _, text) in enumerate(made)]
 
 
+@pytest.mark.parametrize("group_pages", [1000, 256, 30])
+def test_hundreds_of_rotating_adverts_go_however_their_host_is_split(spark, group_pages):
+    made = [page("obscure", n) for n in range(600)]
+    sources = [own.replace(line(3000 + n % 3, 12), line(6000 + n % 300, 12)) for n, (own, _) in enumerate(made)]
+    found = extracted(spark, [(n, "http://a.example", own) for n, own in enumerate(sources)], group_pages=group_pages)
+    assert [text for *_, text in found] == [text for _, text in made]
+
+
+def test_copies_and_articles_in_furniture_are_counted_over_the_whole_host(spark):
+    made = {layout: [page(layout, n)[0] for n in range(12)] for layout in LAYOUTS}
+    made["copies"] = [page("obscure", n % 8)[0].replace("q2", f"r{n % 3}") for n in range(24)]
+    made["copies"] += made["obscure"][:1] * 40
+    made["blank"] = ["", None, "<nav>only</nav>"] * 4
+    pages = [(f"http://{host}.example", source) for host, own in made.items() for source in own]
+    table = small_table(spark, [(n, *own) for n, own in enumerate(pages)], "page_id bigint, url string, html string")
+    assert rows(MainTextExtractor(group_pages=2).extract(table)) == rows(MainTextExtractor().extract(table))
+
+
 def test_quotations_and_copies_within_a_host_stay(spark):
     made = {
         "quoting": [page("obscure", n, **{"second": line(7, 60)} if n % 3 == 0 else {}) for n in range(30)],

@@ -27,7 +27,9 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
 
 
-def parcels(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int, key_type: type) -> tasks.Columns:
+def parcels(
+    block: int, keys: np.ndarray, counts: np.ndarray, buckets: int, key_type: type, count_type: type = np.uint32
+) -> tasks.Columns:
     """Rows of ``PARCELS`` for ascending keys, with a count for each or for none.
 
     With ``np.uint32`` as ``key_type`` only the keys' lower halves are sent.
@@ -39,7 +41,7 @@ def parcels(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int, key_
         np.full(len(firsts), block, np.int32),
         numbers[firsts],
         _packed(keys.astype(key_type), edges),
-        _packed(counts.astype(np.uint32), np.minimum(edges, len(counts))),
+        _packed(counts.astype(count_type), np.minimum(edges, len(counts))),
     )
 
 

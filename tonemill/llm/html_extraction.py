@@ -7,30 +7,36 @@ covered by them are removed as the host's template, and of the unique runs that
 Markup can mislead: some sites put every article in a "widget", or never close their menu. So a page that is left
 without a body is also read with all its furniture, and the host's repeats alone then tell its article from the rest.
 
-A host beyond the bounds of one task is dealt by a hash into several groups. A template takes the same share of each,
-so each finds it on its own, and every page is in exactly one.
+A host beyond the bounds of one task is dealt by a hash into several groups, each with its own suffix array. Their
+counts of runs, places and pages are added up over the host before anything is decided, so the texts do not depend on
+the groups. Between groups, runs and pages are told apart by 64-bit hashes.
 """
 
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tonemill.cluster import materialize, shuffle_tasks
 from tonemill.llm import tasks
+from tonemill.llm.host_totals import Report, Step, combined, in_steps
 from tonemill.llm.html_outline import BODY_LENGTH, Outline
-from tonemill.llm.suffix_array import pages_sharing
-from tonemill.llm.words import Words
+from tonemill.llm.suffix_array import distinct_runs, most_around, pages_sharing
+from tonemill.llm.words import Words, extended, scrambled
 from tonemill.operators.joins import join_entries
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _COVERED_SHARE = 0.8
-_OUTLINES = "page_id bigint, url string, host string, page binary, lot bigint"
+_OUTLINES = "page_id bigint, url string, host string, groups int, page binary, lot bigint"
+_TEXTS = "page_id bigint, url string, text string, n_template_blocks int"
 
 
 @dataclass(frozen=True)
@@ -66,83 +72,207 @@ class MainTextExtractor:
         needed = F.greatest(F.count("*") / self.group_pages, F.sum(F.octet_length("html")) / self.group_bytes)
         large = materialize(hosted.groupBy("host").agg(F.ceil(needed).alias("groups")).where("groups > 1"))
 
-        hashed = hosted.withColumn("hash", F.xxhash64("page_id", "url", "html"))
-        read = tasks.map_batches(hashed, _read_pages, _OUTLINES)
-        sized = join_entries(read, large, ["host"], ["lot"])
-        group = tasks.hashed_group(F.coalesce("groups", F.lit(1)), "lot")
-        grouped = sized.withColumn("group", group).repartition(shuffle_tasks(pages.sparkSession), "host", "group")
-        schema = "page_id bigint, url string, text string, n_template_blocks int"
-        return tasks.map_groups(grouped, ["host", "group"], self._extract_group, schema)
-
-    def _extract_group(self, group: pa.Table) -> tasks.Columns:
-        pages, furnished = zip(*map(pickle.loads, group["page"].to_pylist()))
-        if group["host"][0].as_py():
-            marks, recovered = self._marks(pages), self._articles_in_furniture(pages, furnished)
-        else:
-            marks, recovered = [[False] * len(page.texts) for page in pages], {}
-        articles = {at: (page.main_text(own), sum(own)) for at, (page, own) in enumerate(zip(pages, marks))}
-        return group["page_id"], group["url"], *zip(*(articles | recovered).values())
-
-    def _articles_in_furniture(
-        self, pages: Sequence[Outline], furnished: Sequence[Outline | None]
-    ) -> dict[int, tuple[str, int]]:
-        """By page number, the text and the count of template blocks of pages whose unique prose is all in furniture.
-
-        An empty page beside a long advert looks the same, so this counts only if it finds a body on most of the pages.
-        """
-        bodiless, found = [at for at, page in enumerate(furnished) if page], {}
-        for at, marks in zip(bodiless, self._marks([furnished[at] for at in bodiless])):
-            if set(pages[at].prose()) <= set(compress(furnished[at].texts, marks)):
-                found[at] = furnished[at].main_text(marks), sum(marks)
-        bodies = {text for text, _ in found.values() if len(text) >= BODY_LENGTH}
-        return found if len(bodies) >= max(self.body_pages, len(pages) / 2) else {}
-
-    def _marks(self, pages: Sequence[Outline]) -> list[list[bool]]:
-        """For each block of some pages of one host, whether it is template. Copies of a page count as one."""
-        distinct = {page.texts: page for page in sorted(pages) if page.texts}
-        templates = dict(zip(distinct, self._templates(list(distinct.values())))) if len(distinct) > 1 else {}
-        return [templates.get(page.texts, [False] * len(page.texts)) for page in pages]
-
-    def _templates(self, pages: list[Outline]) -> list[list[bool]]:
-        """For each block of some distinct pages, whether it belongs to their template."""
-        edges = tasks.offsets_of([len(page.texts) for page in pages])
-        owners = np.repeat(np.arange(len(pages)), np.diff(edges))
-        words = Words.of(pa.array([text for page in pages for text in page.texts], pa.large_string()))
-        on_two, on_most = self._covered(words, owners, [2, max(self.body_pages, self.body_share * len(pages))])
+        hashed = hosted.withColumns({"hash": F.xxhash64("page_id", "url", "html"), "task": F.spark_partition_id()})
+        sized = join_entries(hashed, large, ["host"], ["hash", "task"]).fillna({"groups": 1})
+        is_split = (F.col("groups") > 1) & (F.col("host") != "")
+        whole = _dealt(sized.where(~is_split)).repartition(shuffle_tasks(pages.sparkSession), "host", "group")
+        texts = tasks.map_groups(whole, ["host", "group"], lambda rows: _Group(self, rows).texts_alone(), _TEXTS)
+        most_groups = large.where(is_split).agg(F.max("groups")).first()[0]
+        if most_groups is None:
+            return texts
+        steps = [
+            Step(_Group.claim_pages, np.minimum, np.int64),
+            # No run is on more pages than the largest host has.
+            Step(_Group.count_runs, np.add, np.min_scalar_type(most_groups * self.group_pages).type),
+            Step(_Group.count_places, np.add, np.int64),
+            Step(_Group.claim_bodies, np.minimum, np.int64),
+            Step(_Group.count_bodies, np.add, np.int64),
+        ]
+        return texts.union(in_steps(_dealt(sized.where(is_split)), partial(_Group, self), steps, _Group.texts, _TEXTS))
+
+
+class _Reading(NamedTuple):
+    """A page read with or without its furniture. Copies share the hash ``wording``, but may differ in ``markup``."""
+
+    wording: int
+    markup: int
+    furnished: bool
+    outline: Outline
+
+    @classmethod
+    def of(cls, html: str, furnished: bool) -> "_Reading":
+        outline = Outline.of(html, furnished)
+        wording = xxh3_64_intdigest("\n".join(outline.texts).encode(), int(furnished))
+        markup = xxh3_64_intdigest(repr((wording, outline.places, outline.in_body)).encode())
+        return cls(wording, markup, furnished, outline)
+
+
+class _Stream(NamedTuple):
+    """Pages end to end as ``tokens``, the page of each token, and where each of their ``words`` stands."""
+
+    tokens: np.ndarray
+    pages: np.ndarray
+    words: Words
+    word_places: np.ndarray
+
+
+class _Group:
+    """Some pages of one host, and the steps from them to their texts.
+
+    Readings with furniture are compared only with one another, and so are those without. The arrays go over the
+    distinct readings and their blocks in an order that does not depend on that of the rows.
+    """
+
+    def __init__(self, settings: MainTextExtractor, rows: pa.Table):
+        self._settings, self._rows, self._number = settings, rows, rows["group"][0].as_py()
+        self._pages = list(map(pickle.loads, rows["page"].to_pylist()))
+        distinct = {own.markup: own for page in self._pages for own in page if own and own.outline.texts}
+        self._readings = sorted(distinct.values())
+        self._wordings = np.array([own.wording for own in self._readings], np.uint64)
+        self._claims = np.array([own.markup >> 32 << 31 | self._number for own in self._readings], np.int64)
+        self._furnished = np.array([own.furnished for own in self._readings], np.int64)
+        self._edges = tasks.offsets_of([len(own.outline.texts) for own in self._readings])
+        self._owners = np.repeat(np.arange(len(self._readings)), np.diff(self._edges))
+
+    def texts_alone(self) -> tasks.Columns:
+        """The texts of a whole host, whose own figures are the totals, or of pages without a host."""
+        if len(self._readings) < 2 or not self._rows["host"][0].as_py():
+            return self._columns(np.zeros(len(self._owners), bool), from_furniture=False)
+        counted = self._claims == combined(np.minimum, self._wordings, self._claims)
+        wordings = np.unique(self._wordings, return_inverse=True)[1]
+        sharing = pages_sharing(self._stream.tokens, wordings[self._stream.pages], self._settings.run_tokens)
+        report = self._place_report(counted, sharing, np.bincount(self._furnished[counted], minlength=2))
+        for step in (self.claim_bodies, self.count_bodies):
+            report = step(report.notes, report.values)
+        return self.texts(report.notes, report.values)
+
+    def claim_pages(self) -> Report:
+        """Of the copies of a page, in whichever groups they are, only that with the lowest claim is counted."""
+        return Report(self._wordings, self._claims, None)
+
+    def count_runs(self, _: None, lowest_claims: np.ndarray) -> Report:
+        """How many counted readings there are of either kind, and then how many hold each run."""
+        counted, (hashes, runs), pages = self._claims == lowest_claims, self._runs(), self._stream.pages
+        pairs = tasks.distinct((runs << 32 | pages)[counted[pages] & (runs >= 0)])
+        counts = np.bincount(self._furnished[counted], minlength=2), np.bincount(pairs >> 32, minlength=len(hashes))
+        return Report(np.append(np.arange(2, dtype=np.uint64), hashes), np.concatenate(counts), counted)
+
+    def count_places(self, counted: np.ndarray, totals: np.ndarray) -> Report:
+        """The figures of each place, given the host's counts of readings and runs."""
+        host_pages, holders = np.split(totals.astype(np.int64), [2])
+        sharing = most_around(np.append(holders, 1)[self._runs()[1]], self._settings.run_tokens)
+        return self._place_report(counted, sharing, host_pages)
+
+    def claim_bodies(self, notes: tuple, totals: np.ndarray) -> Report:
+        """Decide the template. Each body that it uncovers in furniture is counted by the first group that has it."""
+        host_pages, on_two, on_most = notes
+        unique, seen, originals = np.split(totals[self._place_keys()[1]], [len(on_two), 2 * len(on_two)])
+        in_body = (4 * unique >= seen) | np.array([at for own in self._readings for at in own.outline.in_body], bool)
+        template = np.where(in_body, on_most & (2 * originals > host_pages[self._furnished])[self._owners], on_two)
+        bodies = [text for text, _ in self._articles_in_furniture(template).values() if len(text) >= BODY_LENGTH]
+        hashes = tasks.distinct(np.array([xxh3_64_intdigest(text.encode()) for text in bodies], np.uint64))
+        return Report(hashes, np.full(len(hashes), self._number), template)
+
+    def count_bodies(self, template: np.ndarray, first_groups: np.ndarray) -> Report:
+        """How many distinct bodies were found in furniture, and among how many pages."""
+        counts = np.count_nonzero(first_groups == self._number), len(self._pages)
+        return Report(np.arange(2, dtype=np.uint64), np.array(counts), template)
+
+    def texts(self, template: np.ndarray, totals: np.ndarray) -> tasks.Columns:
+        """An empty page beside a long advert looks like an article in furniture, so most pages have to show one."""
+        bodies, pages = totals
+        return self._columns(template, from_furniture=bodies >= max(self._settings.body_pages, pages / 2))
+
+    def _columns(self, template: np.ndarray, from_furniture: bool) -> tasks.Columns:
+        marks = self._marks(template)
+        marked = ((bare.outline, marks.get(bare.markup, [])) for bare, _ in self._pages)
+        articles = {at: (page.main_text(own), sum(own)) for at, (page, own) in enumerate(marked)}
+        recovered = self._articles_in_furniture(template) if from_furniture else {}
+        return self._rows["page_id"], self._rows["url"], *zip(*(articles | recovered).values())
+
+    def _articles_in_furniture(self, template: np.ndarray) -> dict[int, tuple[str, int]]:
+        """By row, the text and the count of template blocks of pages whose unique prose is all in furniture."""
+        marks, found = self._marks(template), {}
+        for at, (bare, furnished) in enumerate(self._pages):
+            if furnished:
+                own = marks.get(furnished.markup, [])
+                if set(bare.outline.prose()) <= set(compress(furnished.outline.texts, own)):
+                    found[at] = furnished.outline.main_text(own), sum(own)
+        return found
+
+    def _marks(self, template: np.ndarray) -> dict[int, list[bool]]:
+        """By a reading's markup, whether each of its blocks is template."""
+        return {own.markup: part.tolist() for own, part in zip(self._readings, np.split(template, self._edges[1:-1]))}
+
+    def _place_report(self, counted: np.ndarray, sharing: np.ndarray, host_pages: np.ndarray) -> Report:
+        """How many pages are original, how many of their blocks each place holds, and how many of these are unique."""
+        settings, owners, words = self._settings, self._owners, self._stream.words
+        sharing, pages = sharing[self._stream.word_places], host_pages[self._furnished][owners]
+
+        def covered(least_pages: np.ndarray) -> np.ndarray:
+            return np.bincount(words.owners, sharing >= least_pages[words.owners]) >= _COVERED_SHARE * words.counts
+
+        on_two = covered(np.full(len(owners), 2))
+        on_most = covered(np.maximum(settings.body_pages, settings.body_share * pages))
 
         # A page with hardly a word of its own is a near copy of another, and says nothing about the template.
-        own_words = np.bincount(owners, words.counts * ~on_two)
-        is_original = own_words >= np.minimum(2 * self.run_tokens, 0.2 * np.bincount(owners, words.counts))
-        places = np.unique([place for page in pages for place in page.places], return_inverse=True)[1]
-        unique, seen = np.bincount(places, is_original[owners] & ~on_two), np.bincount(places, is_original[owners])
-        in_body = (4 * unique >= seen)[places] | np.concatenate([page.in_body for page in pages])
-        template = np.where(in_body, on_most & (is_original.mean() > 0.5), on_two)
-        return [part.tolist() for part in np.split(template, edges[1:-1])]
-
-    def _covered(self, words: Words, owners: np.ndarray, least_pages: list[float]) -> list[np.ndarray]:
-        """For each number of pages, the blocks that lie almost wholly in substrings which that many pages share."""
+        own_words, all_words = np.bincount(owners, words.counts * ~on_two), np.bincount(owners, words.counts)
+        is_original = counted & (own_words >= np.minimum(2 * settings.run_tokens, 0.2 * all_words))
+        keys, entries = self._place_keys()
+        figures = np.concatenate([is_original[owners] & ~on_two, is_original[owners], is_original])
+        return Report(keys, np.bincount(entries[figures], minlength=len(keys)), (host_pages, on_two, on_most))
+
+    def _place_keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of those figures, and the one for each block if unique, for each block and for each reading."""
+        places = np.array([place for own in self._readings for place in own.outline.places], np.int64)
+        places = places << 3 | self._furnished[self._owners]
+        keys = np.concatenate([places | 2, places | 4, self._furnished])
+        return np.unique(scrambled(keys.astype(np.uint64)), return_inverse=True)
+
+    def _runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending hashes of the distinct runs, and which starts at each token: -1 if it would leave the page."""
+        (tokens, pages, words, word_places), length = self._stream, self._settings.run_tokens
+        starts, ranks = distinct_runs(tokens, length)
+        inside = np.flatnonzero(np.append(pages, [-1] * length)[starts + length] == pages[starts])
+        token_hashes = np.zeros(len(tokens), np.uint64)
+        token_hashes[word_places] = words.hashes() + self._furnished[pages[word_places]].astype(np.uint64)
+        hashes = token_hashes
+        for step in range(1, length):
+            hashes = extended(hashes[:-1], token_hashes[step:])
+        hashes, places = np.unique(hashes[starts[inside]], return_inverse=True)
+        numbers = np.full(len(starts), -1)
+        numbers[inside] = places
+        return hashes, numbers[ranks]
+
+    @cached_property
+    def _stream(self) -> _Stream:
+        owners, numbers = self._owners, np.arange(len(self._readings))
+        words = Words.of(pa.array([text for own in self._readings for text in own.outline.texts], pa.large_string()))
         # Each block is followed by at least one filler, and by as many as make a short block a run of its own.
-        lengths = np.maximum(words.counts + 1, self.run_tokens - 1)
-        starts, filler = tasks.offsets_of(lengths) + 1, len(words.vocabulary)
-        starts[:-1] += 2 * owners
-        tokens = np.full(starts[-1] + 2 * owners[-1] + 1, filler)
-        word_places = np.arange(len(words.codes)) + (starts[:-1] - tasks.offsets_of(words.counts)[:-1])[words.owners]
-        tokens[word_places] = words.codes
+        lengths = np.maximum(words.counts + 1, self._settings.run_tokens - 1)
+        starts, filler = tasks.offsets_of(lengths)[:-1] + 1 + 2 * owners, 2 * len(words.vocabulary)
         page_lengths = np.bincount(owners, lengths).astype(np.int64) + 2
-        numbers = np.arange(len(page_lengths))
+        tokens = np.full(page_lengths.sum(), filler)
+        word_places = np.arange(len(words.codes)) + (starts - tasks.offsets_of(words.counts)[:-1])[words.owners]
+        tokens[word_places] = 2 * words.codes + self._furnished[owners][words.owners]
         tokens[np.cumsum(page_lengths) - 1] = filler + 1 + numbers
-        sharing = pages_sharing(tokens, np.repeat(numbers, page_lengths), self.run_tokens)[word_places]
-        return [np.bincount(words.owners, sharing >= least) >= _COVERED_SHARE * words.counts for least in least_pages]
+        return _Stream(tokens, np.repeat(numbers, page_lengths), words, word_places)
+
+
+def _dealt(pages: DataFrame) -> DataFrame:
+    """The pages read, each with the number of its group."""
+    read = tasks.map_batches(pages.select("page_id", "url", "host", "groups", "html", "hash"), _read_pages, _OUTLINES)
+    return read.withColumn("group", tasks.hashed_group(F.col("groups"), "lot")).drop("lot")
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
     lots = tasks.Lots()
     for batch in tasks.bounded(batches, "html"):
-        outlines = [pickle.dumps(_outlines(html)) for html in batch["html"].to_pylist()]
-        yield *batch.columns[:3], outlines, lots.of(batch["hash"])
+        readings = [pickle.dumps(_readings(html)) for html in batch["html"].to_pylist()]
+        yield *batch.columns[:4], readings, lots.of(batch["hash"])
 
 
-def _outlines(html: str) -> tuple[Outline, Outline | None]:
+def _readings(html: str) -> tuple[_Reading, _Reading | None]:
     """A page without its furniture and, if that leaves no body, with it."""
-    bare = Outline.of(html)
-    return bare, Outline.of(html, with_furniture=True) if sum(map(len, bare.prose())) < BODY_LENGTH else None
+    bare = _Reading.of(html, furnished=False)
+    return bare, _Reading.of(html, furnished=True) if sum(map(len, bare.outline.prose())) < BODY_LENGTH else None

@@ -34,7 +34,17 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
     intervals = ranks[order]
     repeated = np.bincount(intervals)[intervals] > 1
     pairs = distinct(intervals[repeated] << 32 | pages[order[repeated]])
-    starting_here = np.maximum(np.bincount(pairs >> 32, minlength=len(tokens)), 1)[ranks]
+    return most_around(np.maximum(np.bincount(pairs >> 32, minlength=len(tokens)), 1)[ranks], length)
+
+
+def distinct_runs(tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each distinct substring of ``length`` tokens, and for each token which of these starts there."""
+    order, ranks = suffix_array(tokens, length)
+    return order[np.diff(ranks[order], prepend=-1) > 0], ranks
+
+
+def most_around(starting_here: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the highest figure of the substrings of ``length`` tokens that hold it."""
     covering = starting_here.copy()
     for shift in range(1, length):
         np.maximum(covering[shift:], starting_here[:-shift], out=covering[shift:])

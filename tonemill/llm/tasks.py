@@ -83,7 +83,11 @@ def map_groups(
 
 
 def map_cogroups(
-    left: DataFrame, right: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], Columns], schema: StructType | str
+    left: DataFrame,
+    right: DataFrame,
+    key: str | list[str],
+    work: Callable[[pa.Table, pa.Table], Columns],
+    schema: StructType | str,
 ) -> DataFrame:
     """Like :func:`map_groups`, for the rows of two tables that share a key."""
     schema, as_batch = _prepare(left, schema)
