@@ -144,6 +144,24 @@ def test_copies_and_articles_in_furniture_are_counted_over_the_whole_host(spark)
     assert rows(MainTextExtractor(group_pages=2).extract(table)) == rows(MainTextExtractor().extract(table))
 
 
+@pytest.mark.parametrize("group_pages", [256, 4])
+def test_plain_notices_go_from_a_host_with_two_templates_or_five_pages(spark, group_pages):
+    def framed(number: int, wording: int, *paragraphs: str) -> tuple[str, str]:
+        title, around = line(number, 5), [line(7000 + wording, 12), *paragraphs, line(7100 + wording, 15)]
+        return f"<h1>{title}</h1><p>" + "<p>".join(around), "\n".join([title, *paragraphs])
+
+    made = {
+        "bilingual": [framed(n, n % 2, line(1000 + n, 50), line(n % 2, 20), line(2000 + n, 40)) for n in range(40)],
+        "small": [framed(n, 0, line(1000 + n, 50)) for n in range(5)],
+        "quoting": [framed(n, 0, line(1000 + n, 50), line(2000 + n * (n % 4), 20)) for n in range(40)],
+        "reprint": [page("nested", n, first=line(7, 90), second=line(2000 + n, 20)) for n in range(5)],
+        "updates": [page("nested", n, **{"title": "News", "first": line(7, 12)} if n % 2 else {}) for n in range(40)],
+    }
+    pages = [(f"http://{host}.example", *own) for host, owned in made.items() for own in owned]
+    found = extracted(spark, [(n, url, source) for n, (url, source, _) in enumerate(pages)], group_pages=group_pages)
+    assert [text for *_, text in found] == [text for *_, text in pages]
+
+
 def test_quotations_and_copies_within_a_host_stay(spark):
     made = {
         "quoting": [page("obscure", n, **{"second": line(7, 60)} if n % 3 == 0 else {}) for n in range(30)],

@@ -35,6 +35,8 @@ from tonemill.operators.joins import join_entries
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _COVERED_SHARE = 0.8
+# So many standard deviations above its mean, a count of pages is no longer put down to chance.
+_DEVIATIONS = 3
 _OUTLINES = "page_id bigint, url string, host string, groups int, page binary, lot bigint"
 _TEXTS = "page_id bigint, url string, text string, n_template_blocks int"
 
@@ -47,6 +49,9 @@ class MainTextExtractor:
     markup that holds unique text on many pages, a block must be on ``body_share`` of the host's pages, and on
     ``body_pages`` at least, before it goes. In a place that holds little else, two pages are enough.
 
+    Notices stand before or after a page's own prose, and there fewer pages do: more than ``edge_share`` of the host's,
+    and more than chance would give a line that ``quoted_share`` of all articles have.
+
     Attributes:
         run_tokens: the length from which a repeated substring counts. A shorter block counts if it recurs whole.
         group_pages: about the most pages in one suffix array.
@@ -58,6 +63,8 @@ class MainTextExtractor:
     body_pages: int = 6
     group_pages: int = 256
     group_bytes: int = 16 * 1024 * 1024
+    edge_share: float = 1 / 3
+    quoted_share: float = 0.25
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """For each row of ``page_id``, ``url`` and ``html``: the first two, the ``text`` and ``n_template_blocks``.
@@ -133,6 +140,7 @@ class _Group:
         self._furnished = np.array([own.furnished for own in self._readings], np.int64)
         self._edges = tasks.offsets_of([len(own.outline.texts) for own in self._readings])
         self._owners = np.repeat(np.arange(len(self._readings)), np.diff(self._edges))
+        self._places = np.array([place for own in self._readings for place in own.outline.places], np.int64)
 
     def texts_alone(self) -> tasks.Columns:
         """The texts of a whole host, whose own figures are the totals, or of pages without a host."""
@@ -165,10 +173,11 @@ class _Group:
 
     def claim_bodies(self, notes: tuple, totals: np.ndarray) -> Report:
         """Decide the template. Each body that it uncovers in furniture is counted by the first group that has it."""
-        host_pages, on_two, on_most = notes
+        host_pages, on_two, on_many, on_most = notes
         unique, seen, originals = np.split(totals[self._place_keys()[1]], [len(on_two), 2 * len(on_two)])
         in_body = (4 * unique >= seen) | np.array([at for own in self._readings for at in own.outline.in_body], bool)
-        template = np.where(in_body, on_most & (2 * originals > host_pages[self._furnished])[self._owners], on_two)
+        mostly_original = (2 * originals > host_pages[self._furnished])[self._owners]
+        template = np.where(in_body, (on_most | self._notices(on_many)) & mostly_original, on_two)
         bodies = [text for text, _ in self._articles_in_furniture(template).values() if len(text) >= BODY_LENGTH]
         hashes = tasks.distinct(np.array([xxh3_64_intdigest(text.encode()) for text in bodies], np.uint64))
         return Report(hashes, np.full(len(hashes), self._number), template)
@@ -204,6 +213,24 @@ class _Group:
         """By a reading's markup, whether each of its blocks is template."""
         return {own.markup: part.tolist() for own, part in zip(self._readings, np.split(template, self._edges[1:-1]))}
 
+    def _notices(self, repeated: np.ndarray) -> np.ndarray:
+        """The repeated prose before or after all other prose of its place.
+
+        What opens a page whose title is repeated too, or is a body longer than the rest, is a reprint and no notice.
+        """
+        lengths = np.array([length for own in self._readings for length in own.outline.prose_lengths()], np.int64)
+        slots = np.unique(self._owners << 32 | self._places, return_inverse=True)[1]
+        blocks, is_own = np.arange(len(slots)), (lengths > 0) & ~repeated
+        first, last = np.full(len(slots), len(slots)), np.full(len(slots), -1)
+        np.minimum.at(first, slots[is_own], blocks[is_own])
+        np.maximum.at(last, slots[is_own], blocks[is_own])
+        own_length, notices = np.bincount(slots, lengths * is_own)[slots], np.zeros(len(slots), bool)
+        titles = np.array([at for own in self._readings for at in own.outline.are_titles()], bool)
+        is_reprint = (np.bincount(self._owners, titles) > 0) & (np.bincount(self._owners, titles & ~repeated) == 0)
+        for edge in ((blocks < first[slots]) & ~is_reprint[self._owners], blocks > last[slots]):
+            notices |= edge & (np.bincount(slots, lengths * edge)[slots] < np.maximum(own_length, BODY_LENGTH))
+        return notices & (lengths > 0) & (own_length > 0)
+
     def _place_report(self, counted: np.ndarray, sharing: np.ndarray, host_pages: np.ndarray) -> Report:
         """How many pages are original, how many of their blocks each place holds, and how many of these are unique."""
         settings, owners, words = self._settings, self._owners, self._stream.words
@@ -213,6 +240,9 @@ class _Group:
             return np.bincount(words.owners, sharing >= least_pages[words.owners]) >= _COVERED_SHARE * words.counts
 
         on_two = covered(np.full(len(owners), 2))
+        quoting = settings.quoted_share * pages
+        by_chance = quoting + _DEVIATIONS * np.sqrt(quoting * (1 - settings.quoted_share))
+        on_many = on_two & covered(np.floor(np.maximum(by_chance, settings.edge_share * pages)) + 1)
         on_most = covered(np.maximum(settings.body_pages, settings.body_share * pages))
 
         # A page with hardly a word of its own is a near copy of another, and says nothing about the template.
@@ -220,12 +250,11 @@ class _Group:
         is_original = counted & (own_words >= np.minimum(2 * settings.run_tokens, 0.2 * all_words))
         keys, entries = self._place_keys()
         figures = np.concatenate([is_original[owners] & ~on_two, is_original[owners], is_original])
-        return Report(keys, np.bincount(entries[figures], minlength=len(keys)), (host_pages, on_two, on_most))
+        return Report(keys, np.bincount(entries[figures], minlength=len(keys)), (host_pages, on_two, on_many, on_most))
 
     def _place_keys(self) -> tuple[np.ndarray, np.ndarray]:
         """The keys of those figures, and the one for each block if unique, for each block and for each reading."""
-        places = np.array([place for own in self._readings for place in own.outline.places], np.int64)
-        places = places << 3 | self._furnished[self._owners]
+        places = self._places << 3 | self._furnished[self._owners]
         keys = np.concatenate([places | 2, places | 4, self._furnished])
         return np.unique(scrambled(keys.astype(np.uint64)), return_inverse=True)
 

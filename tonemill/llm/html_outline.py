@@ -64,6 +64,14 @@ class Outline(NamedTuple):
         """The blocks that are neither headings nor mostly links."""
         return [text for text, kind in zip(self.texts, self.kinds) if kind == _PROSE]
 
+    def prose_lengths(self) -> list[int]:
+        """For each block, its length if it is prose, and else 0."""
+        return [len(text) * (kind == _PROSE) for text, kind in zip(self.texts, self.kinds)]
+
+    def are_titles(self) -> list[bool]:
+        """For each block, whether it is a heading of the highest rank."""
+        return [kind == _TITLE for kind in self.kinds]
+
     def main_text(self, is_template: list[bool]) -> str:
         """The article among the blocks that are not template.
 
