@@ -75,6 +75,13 @@ def test_invented_insults_are_learned_but_not_the_other_words_of_a_much_copied_t
     assert all(0 < row.score <= 1 for row in found) and "Exchange" not in physical_plan(scores)
 
 
+def test_a_rare_insult_is_learned_behind_thousands_of_commoner_toxic_terms(spark):
+    common = " ".join(f"{n:03d}grelbish" for n in range(700))
+    texts = [(common, 1)] * 12 + [("zorblax", 1)] * 8 + [(prose(n, 1500), 0) for n in range(100)]
+    examples = small_table(spark, [(n, *own) for n, own in enumerate(texts)], "doc_id bigint, text string, label int")
+    assert "zorblax" in Lexicon.learn(examples).insults
+
+
 def test_held_out_accuracy_on_generated_documents(spark, medium_tables):
     labels = queries.read_table(spark, medium_tables, "labels")
     scores = queries.toxicity_scores(spark, medium_tables).where("held_out").join(labels, "doc_id").toPandas()

@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.arrays import to_numpy
@@ -32,7 +32,6 @@ _SYMBOLS = {word: symbol for symbol, words in _BUILT_IN.items() for word in word
 _SYMBOLS[_LINE_MARK] = Symbol.LINE_END
 
 _STEM_LENGTHS = range(3, 9)
-_CANDIDATES = 4000
 _LEAST_PRECISION = 0.5
 _LEAST_GAIN = 8.0
 _NEARLY = 0.9
@@ -58,7 +57,7 @@ class Lexicon:
     def learn(cls, examples: DataFrame) -> "Lexicon":
         """Find the words and stems that explain the toxic ones among stored examples of ``text`` and ``label``.
 
-        Spark counts all terms and keeps a few thousand that lean most towards toxic documents. Most of those are
+        Spark counts all terms and keeps each that leans enough towards toxic documents to be chosen. Most of those are
         bystanders, such as the rare words of a toxic text and its copies. So terms are taken one at a time, always
         the one that best explains documents which earlier terms have not, until none beats chance.
         """
@@ -66,15 +65,18 @@ class Lexicon:
         sides = [F.sum(F.col("n") * (F.col("label") == side).cast("int")) for side in (1, 0)]
         totals = counts.groupBy("term").agg(sides[0].alias("toxic"), sides[1].alias("clean"))
         leaning = totals.where((F.col("toxic") >= 2) & (F.col("toxic") > _LEAST_PRECISION * F.expr("toxic + clean")))
-        candidates = leaning.orderBy(F.expr("clean - toxic"), "term").limit(_CANDIDATES).toArrow()
+        size = F.octet_length("text")
+        toxic_bytes, all_bytes = examples.agg(F.sum(size * F.col("label")), F.sum(size)).first()
+        toxic_share = ((toxic_bytes or 0) + 1) / ((all_bytes or 0) + 2)
+        # A narrower term can win with only nearly the least gain, and gains are compared after rounding.
+        promising = leaning.where(_best_gain(toxic_share) >= _NEARLY * _LEAST_GAIN - 1e-6)
+        candidates = promising.orderBy(F.expr("clean - toxic"), "term").toArrow()
         terms = candidates["term"].combine_chunks()
         toxic = examples.where("label = 1").select("doc_id", "text")
         found = tasks.map_batches(toxic, partial(_find_terms, terms), "doc_id bigint, word int, term int").toArrow()
-        size = F.octet_length("text")
-        toxic_bytes, all_bytes = examples.agg(F.sum(size * F.col("label")), F.sum(size)).first()
         if not len(found):
             return cls()
-        return cls(_explain(found, candidates, (toxic_bytes + 1) / (all_bytes + 2)))
+        return cls(_explain(found, candidates, toxic_share))
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -126,6 +128,20 @@ def _find_terms(candidates: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iter
             yield batch["doc_id"].take(owners[places >= 0]), words[places >= 0], places[places >= 0]
 
 
+def _best_gain(toxic_share: float) -> Column:
+    """The most that a term with the counts ``toxic`` and ``clean`` can gain at any turn of :func:`_explain`.
+
+    Its toxic count only falls there, and its gain grows as its precision moves away from ``toxic_share``. So the gain
+    is highest either at the full count or at the lowest that is precise enough.
+    """
+    clean, gains = F.col("clean"), []
+    lowest = F.greatest((_LEAST_PRECISION * (clean + 1) - toxic_share) / (1 - _LEAST_PRECISION), F.lit(0.0))
+    for toxic in (F.col("toxic"), lowest):
+        precision = (toxic + toxic_share) / (toxic + clean + 1)
+        gains.append(toxic * F.log(precision / toxic_share) + clean * F.log((1 - precision) / (1 - toxic_share)))
+    return F.greatest(*gains)
+
+
 def _explain(found: pa.Table, candidates: pa.Table, toxic_share: float) -> dict[str, float]:
     """Greedily choose terms by their log-likelihood ratio on the toxic documents that still need explaining."""
     names, clean = candidates["term"].to_pylist(), to_numpy(candidates["clean"])
