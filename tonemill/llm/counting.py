@@ -40,8 +40,8 @@ def parcels(
     return (
         np.full(len(firsts), block, np.int32),
         numbers[firsts],
-        _packed(keys.astype(key_type), edges),
-        _packed(counts.astype(count_type), np.minimum(edges, len(counts))),
+        packed(keys.astype(key_type), edges),
+        packed(counts.astype(count_type), np.minimum(edges, len(counts))),
     )
 
 
@@ -60,7 +60,7 @@ def summed(bucket: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray, np
 def answers_to(bucket: pa.Table, key_type: type, values: np.ndarray) -> tasks.Columns:
     """Rows of ``ANSWERS`` that return one of ``values`` for each key in some parcels."""
     edges = tasks.offsets_of(to_numpy(pc.binary_length(bucket["keys"])) // np.dtype(key_type).itemsize)
-    return bucket["block"], bucket["bucket"], _packed(values, edges)
+    return bucket["block"], bucket["bucket"], packed(values, edges)
 
 
 def total_counts(sent: DataFrame, buckets: int, key_type: type, count_type: type) -> DataFrame:
@@ -74,7 +74,8 @@ def received(answers: pa.Table, dtype: type) -> np.ndarray:
     return unpacked(answers.sort_by("bucket")["answers"], dtype)
 
 
-def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+def packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The stretches of ``values`` between ``edges``, each as the bytes of one row."""
     buffers = [None, pa.py_buffer(edges * values.itemsize), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
 
