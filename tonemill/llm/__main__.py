@@ -12,6 +12,9 @@ _QUERIES = (
     queries.quality_scores,
     queries.toxicity_scores,
     queries.language_model_scores,
+    queries.license_report,
+    queries.collapsed_texts,
+    queries.spelling_variants,
     queries.document_fingerprints,
     queries.near_duplicate_groups,
     queries.embedding_neighbours,

@@ -9,10 +9,13 @@ from tonemill.llm.html_extraction import MainTextExtractor
 from tonemill.llm.jaccard_join import JaccardJoin
 from tonemill.llm.labelled import in_fold
 from tonemill.llm.language_model import BloomLanguageModel
+from tonemill.llm.licenses import scan_licenses
 from tonemill.llm.mixing import Mixture, mix_sources
 from tonemill.llm.neighbours import nearest_neighbours
 from tonemill.llm.packing import cut_documents, pack_documents, pack_pieces
+from tonemill.llm.periodic_runs import RunFinder
 from tonemill.llm.quality import QualityClassifier
+from tonemill.llm.spelling import SpellingGrouper, letter_runs
 from tonemill.llm.token_files import read_token_files, write_token_files
 from tonemill.llm.tokenizing import tokenizer_file
 from tonemill.llm.toxicity import ToxicityClassifier
@@ -22,6 +25,8 @@ TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 GOOD_FROM = 0.5
 TOXIC_FROM = 0.3
+# The notices that the licence report counts on their own.
+BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
 _QUALITY_FOLD = 3, 1
 _TOXICITY_FOLD = 4, 2
@@ -122,6 +127,38 @@ def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(_documents(spark, folder), tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, end_id=0)
 
 
+def collapsed_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's runs of twelve or more repeating words, and its text without the repeats."""
+    return RunFinder().collapse(_documents(spark, folder)).drop("text")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each longer word of the documents, with the much commoner word of which it seems to be a misspelling."""
+    return SpellingGrouper().group(letter_runs(_documents(spark, folder)))
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names and how restrictive they are, and where its base notices stand."""
+    scanned = scan_licenses(_documents(spark, folder)).select("doc_id", "license.*")
+    based = scanned.withColumn("base", F.filter("findings", lambda finding: finding["phrase"].isin(*BASE_PHRASES)))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return based.select(
+        "doc_id",
+        "n_words",
+        F.array_size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        listed(F.flatten("base.labels")).alias("base_labels"),
+        listed(F.concat(F.flatten("base.labels"), "labels")).alias("labels"),
+        "score",
+        "terms",
+        "expression",
+    )
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
 

@@ -55,3 +55,70 @@ SELECT doc_id, count(*) AS n_tokens, count(c) AS n_known, any_value(n) AS train_
        sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
 FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id
 """
+
+BASE_NOTICES = r"""
+WITH worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words FROM documents
+),
+places AS (SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM worded),
+windows AS (
+    SELECT doc_id, place, concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward) AS three,
+           three || ' ' || lead(word, 3) OVER onward AS four
+    FROM places WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+),
+notices AS (
+    SELECT doc_id, place, CASE
+        WHEN four = 'under the mit license' THEN 'mit'
+        WHEN four = 'apache license version 2' THEN 'apache-2'
+        WHEN three = 'cc by nc' THEN 'cc-by-nc'
+    END AS label FROM windows WHERE label IS NOT NULL
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(label) AS n_base, min(place) AS first_word,
+       max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM worded LEFT JOIN notices USING (doc_id) GROUP BY doc_id
+"""
+
+
+def spelling_variants_of(occurrences: str) -> str:
+    """The variants among the rows of ``word`` that a query gives. Near words meet by what a deletion leaves of them."""
+    return f"""
+    WITH RECURSIVE words AS (
+        SELECT word, count(*) AS n FROM ({occurrences}) WHERE length(word) >= 7 GROUP BY word HAVING n >= 2
+    ),
+    cuts AS (
+        SELECT word, n, unnest(
+            list_transform(range(length(word) + 1), lambda i: left(word, i) || substr(word, i + 2))
+        ) AS rest FROM words
+    ),
+    near AS (
+        SELECT DISTINCT a.word, b.word AS other, b.n FROM cuts a JOIN cuts b USING (rest)
+        WHERE length(a.word) <> length(b.word)
+           OR len(list_filter(range(1, length(a.word) + 1), lambda i: a.word[i] <> b.word[i])) = 1
+    ),
+    best AS (
+        SELECT word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS other, max(n) AS other_n
+        FROM near GROUP BY word
+    ),
+    forms AS (
+        SELECT word, if(other_n >= 10 * n, other, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+               if(other_n >= 10 * n, other_n, NULL) AS form_n
+        FROM words LEFT JOIN best USING (word)
+    ),
+    families(word, root) AS (
+        SELECT word, word FROM forms WHERE form IS NULL
+        UNION ALL SELECT forms.word, root FROM forms JOIN families ON families.word = form
+    )
+    SELECT word, form, root, n, n_near, form_n FROM forms JOIN families USING (word)
+    """
+
+
+LETTER_RUNS = r"""
+SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[a-z\x{C0}-\x{FF}]+'
+)) AS word FROM documents
+"""
+
+SPELLING_VARIANTS = spelling_variants_of(LETTER_RUNS)
