@@ -1,8 +1,12 @@
+import math
+import pickle
+
 import numpy as np
 import pytest
 
 from tests import plain
-from tonemill.models.networks import ACTIVATIONS, ConvNet, Perceptron, no_dropout, sigmoid
+from tonemill.models.activations import ACTIVATIONS, Activation, sigmoid
+from tonemill.models.networks import ConvNet, Perceptron, no_dropout
 from tonemill.training.adam import VALUES, Adam, initial_state
 from tonemill.training.recipes import STUDY
 from tonemill.training.tallies import metrics_of, tally
@@ -79,3 +83,26 @@ def test_metrics_in_tasks_use_a_strict_threshold_and_a_capped_loss():
 def test_impossible_networks_are_refused(build):
     with pytest.raises(ValueError):
         build()
+
+
+@pytest.mark.parametrize(
+    ("function", "derivative"),
+    [
+        (lambda x: x / (1 + abs(x)), lambda x: (1 + abs(x)) ** -2),
+        (lambda x: x * sigmoid(x), lambda x: sigmoid(x) * (1 + x * sigmoid(-x))),
+        (lambda x: x if x > 0 else math.expm1(x), lambda x: 1 if x > 0 else math.exp(x)),
+    ],
+)
+def test_the_slope_of_a_function_is_its_derivative_whether_or_not_that_is_given(function, derivative):
+    values = np.array([[-300, -2, -1e-3], [0, 0.5, 4000]], np.float32)
+    exact, estimated = (pickle.loads(pickle.dumps(Activation("own", function, own))) for own in (derivative, None))
+    assert estimated(values).dtype == estimated.slope(values, None).dtype == np.float32
+    np.testing.assert_allclose(estimated.slope(values, None), exact.slope(values, None), rtol=1e-5, atol=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("name", "function"), [("relu", abs), ("sum", np.sum), ("centred", lambda x: x - x.mean()), ("", abs)]
+)
+def test_a_taken_name_or_a_function_that_is_not_element_wise_is_refused(name, function):
+    with pytest.raises(ValueError, match="activation"):
+        Activation(name, function)

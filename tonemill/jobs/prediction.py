@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tonemill.functions.labels import binary_label, is_usable
 from tonemill.functions.metrics import METRICS, metrics_from_tallies, prediction, tallies
 from tonemill.jobs.ingestion import accepted_vectors, ingest_posts
+from tonemill.models.activations import Activation
 from tonemill.models.classifier import Classifier
 from tonemill.models.scoring import Scorer
 from tonemill.operators.features import vector_lookup
@@ -16,9 +17,11 @@ from tonemill.sources.posts import PostFiles
 from tonemill.sources.vectors import VectorFiles
 
 
-def load_scorer(spark: SparkSession, model: str, vectors: VectorFiles | None, output: str) -> Scorer:
+def load_scorer(
+    spark: SparkSession, model: str, vectors: VectorFiles | None, output: str, activation: Activation | None = None
+) -> Scorer:
     """A scorer for a saved model. A perceptron that was saved without its vectors needs their release."""
-    classifier = Classifier.load(spark, model)
+    classifier = Classifier.load(spark, model, activation)
     if classifier.embedding is not None or vectors is None:
         return Scorer(classifier)
     words = current_vectors(accepted_vectors(spark, vectors, output))
@@ -26,22 +29,32 @@ def load_scorer(spark: SparkSession, model: str, vectors: VectorFiles | None, ou
 
 
 def predict_posts(
-    spark: SparkSession, posts: PostFiles, model: str, output: str, vectors: VectorFiles | None = None
+    spark: SparkSession,
+    posts: PostFiles,
+    model: str,
+    output: str,
+    vectors: VectorFiles | None = None,
+    activation: Activation | None = None,
 ) -> DataFrame:
     """Write every post's probability and prediction as the table ``predictions``, and return that."""
-    scorer = load_scorer(spark, model, vectors, output)
+    scorer = load_scorer(spark, model, vectors, output, activation)
     scores = scorer.score(with_cleaned(ingest_posts(spark, posts, output)), ["line_no", "file_name", "post_id"])
     return Table(spark, f"{output}/predictions").replace(scores.withColumn("prediction", prediction()))
 
 
 def evaluate_model(
-    spark: SparkSession, posts: PostFiles, model: str, output: str, vectors: VectorFiles | None = None
+    spark: SparkSession,
+    posts: PostFiles,
+    model: str,
+    output: str,
+    vectors: VectorFiles | None = None,
+    activation: Activation | None = None,
 ) -> DataFrame:
     """Evaluate a saved model on labelled files. Writes ``predictions``, and each file's ``metrics``, which it returns.
 
     Every record of a file is either rejected as broken, skipped for want of a binary label or a text, or scored.
     """
-    scorer = load_scorer(spark, model, vectors, output)
+    scorer = load_scorer(spark, model, vectors, output, activation)
     records = ingest_posts(spark, posts, output).withColumn("label", binary_label())
     scores = scorer.score(with_cleaned(records.where(is_usable())), ["line_no", "file_name", "label"])
     scores = Table(spark, f"{output}/predictions").replace(scores.withColumn("prediction", prediction()))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.labels import is_usable
 from tonemill.functions.metrics import prediction
+from tonemill.models.activations import Activation
 from tonemill.models.classifier import Classifier
 from tonemill.models.networks import ConvNet
 from tonemill.models.scoring import score_features, score_sequences
@@ -43,9 +44,11 @@ def fit_prepared(
         return train_and_save(start, examples, recipe.settings, output).history
 
 
-def score_prepared(spark: SparkSession, prepared: str, model: str, output: str) -> DataFrame:
+def score_prepared(
+    spark: SparkSession, prepared: str, model: str, output: str, activation: Activation | None = None
+) -> DataFrame:
     """Score prepared features with a saved model, and write them as ``predictions``. A null array gets a null score."""
-    classifier = Classifier.load(spark, model)
+    classifier = Classifier.load(spark, model, activation)
     table, score = ("sequences", score_sequences) if classifier.embedding else ("pooled", score_features)
     rows = Table(spark, f"{prepared}/{table}").read()
     inputs = _checked_inputs(rows, classifier)

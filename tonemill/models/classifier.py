@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.cluster import small_table
+from tonemill.models.activations import ACTIVATIONS, Activation
 from tonemill.models.networks import ConvNet, Network, Perceptron, flatten
 from tonemill.operators.embedding import Embedding
 from tonemill.operators.features import SEQUENCE_LENGTH
@@ -61,18 +62,20 @@ class Classifier:
             rows = rows.unionByName(words, allowMissingColumns=True)
         activation = self.network.activation if isinstance(self.network, Perceptron) else "relu"
         options = {"activation": activation, "sequence_length": self.sequence_length, "stem": self.stem}
+        if own := self.network.own_activation:
+            options |= {"activation": own.name, "activation_signature": own.signature}
         Table(spark, path).replace(rows.withColumns({name: F.lit(value) for name, value in options.items()}))
 
     @staticmethod
-    def load(spark: SparkSession, path: str) -> "Classifier":
-        """The classifier that :meth:`save` stored."""
+    def load(spark: SparkSession, path: str, activation: Activation | None = None) -> "Classifier":
+        """The classifier that :meth:`save` stored. One with an ``activation`` of a caller's own needs that again."""
         rows = Table(spark, path).read()
         layers = _layers(rows.where(F.col("layer_no") > _EMBEDDING_LAYER))
         options = layers[0][0]
         if "kind" not in rows.columns:
             words = rows.where(F.col("layer_no") == _PRETRAINED_LAYER)
             pretrained = words.select("word", "vector") if "vector" in rows.columns else None
-            network, weights = _perceptron(layers, options.activation)
+            network, weights = _perceptron(layers, _recorded_activation(options, activation))
             return Classifier(network, weights, None, options.sequence_length, options.stem, pretrained)
         matrix = rows.where(F.col("layer_no") == _EMBEDDING_LAYER).withColumnRenamed("unit_no", "token_id")
         embedding = Embedding.from_matrix(matrix)
@@ -90,7 +93,7 @@ class Classifier:
         ]
 
 
-def perceptron_from_units(units: DataFrame, activation: str) -> Classifier:
+def perceptron_from_units(units: DataFrame, activation: str | Activation) -> Classifier:
     """A perceptron from rows of ``layer_no``, ``unit_no``, ``weights`` and ``bias``. Fails if the shapes do not fit."""
     return Classifier(*_perceptron(_layers(units), activation))
 
@@ -100,6 +103,16 @@ def convnet_from_units(units: DataFrame, embedding: Embedding) -> Classifier:
     return Classifier(*_convnet(_layers(units), embedding.dimension), embedding)
 
 
+def _recorded_activation(options: Row, given: Activation | None) -> str | Activation:
+    if options.activation in ACTIVATIONS and given is None:
+        return options.activation
+    if given is None:
+        raise ValueError(f"The model needs the activation {options.activation}, which has to be passed in.")
+    if options.activation in ACTIVATIONS or not np.allclose(given.signature, options.activation_signature):
+        raise ValueError(f"The model needs the activation {options.activation}, and {given.name} is another function.")
+    return given
+
+
 def _layers(units: DataFrame) -> list[list[Row]]:
     rows = units.orderBy("layer_no", "unit_no").limit(MAX_UNITS + 1).collect()
     if not 0 < len(rows) <= MAX_UNITS:
@@ -121,7 +134,7 @@ def _matrix(layer: list[Row], inputs: int) -> np.ndarray:
     return np.array([unit.weights for unit in layer], np.float64)
 
 
-def _perceptron(layers: list[list[Row]], activation: str) -> tuple[Network, np.ndarray]:
+def _perceptron(layers: list[list[Row]], activation: str | Activation) -> tuple[Network, np.ndarray]:
     sizes = [len(layers[0][0].weights), *map(len, layers)]
     tensors = []
     for layer, inputs in zip(layers, sizes):

@@ -14,21 +14,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-CHUNK_ROWS = 1024
-
-
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    """The logistic function, without overflow at either end."""
-    small = np.exp(-np.abs(values))
-    return np.where(values >= 0, 1, small) / (1 + small)
-
+from tonemill.models.activations import ACTIVATIONS, Activation, sigmoid
 
-# Each hidden activation, and its derivative in terms of its output.
-ACTIVATIONS = {
-    "relu": (lambda value: np.maximum(value, 0), lambda output: output > 0),
-    "tanh": (np.tanh, lambda output: 1 - output * output),
-    "sigmoid": (sigmoid, lambda output: output * (1 - output)),
-}
+CHUNK_ROWS = 1024
 
 # Gives the factors by which to multiply an array of the given shape.
 Dropout = Callable[[tuple[int, ...]], np.ndarray | int]
@@ -67,6 +55,11 @@ class Network(ABC):
     def forward(self, weights: np.ndarray, inputs: np.ndarray, vectors: np.ndarray | None, dropout: Dropout) -> Pass:
         """Run one batch, in the precision of the weights."""
 
+    @property
+    def own_activation(self) -> Activation | None:
+        """The function of a caller's own that the network needs, if any."""
+        return None
+
     @cached_property
     def parameters(self) -> int:
         """The number of weights and biases."""
@@ -105,34 +98,41 @@ class Perceptron(Network):
     """Fully connected layers on pooled features. Dropout precedes each hidden layer, but not the output unit."""
 
     hidden: tuple[int, ...] = (128, 32)
-    activation: str = "relu"
+    activation: str | Activation = "relu"
     dimension: int = 200
 
     def __post_init__(self):
         if not self.hidden or min(self.hidden) < 1:
             raise ValueError("A perceptron needs at least one hidden layer, and each needs a unit.")
-        if self.activation not in ACTIVATIONS:
-            raise ValueError(f"The activation must be one of {', '.join(ACTIVATIONS)}, not {self.activation!r}.")
+        if not self.own_activation and self.activation not in ACTIVATIONS:
+            names = ", ".join(ACTIVATIONS)
+            raise ValueError(f"The activation must be one of {names} or an Activation, not {self.activation!r}.")
+
+    @property
+    def own_activation(self):
+        return self.activation if isinstance(self.activation, Activation) else None
 
     def layout(self):
         sizes = pairwise([self.dimension, *self.hidden, 1])
         return [(shape, inputs) for inputs, units in sizes for shape in ((units, inputs), (units,))]
 
     def forward(self, weights, inputs, vectors, dropout):
-        activate, slope = ACTIVATIONS[self.activation]
+        own = self.own_activation
+        activate, slope = (own, own.slope) if own else ACTIVATIONS[self.activation]
         *hidden, output_matrix, output_bias = self.tensors(weights)
         values, layers = inputs.astype(weights.dtype, copy=False), []
         for matrix, bias in zip(hidden[::2], hidden[1::2]):
             kept = dropout(values.shape)
             seen = values * kept
-            values = activate(seen @ matrix.T + bias)
-            layers.append((matrix, kept, seen, values))
+            sums = seen @ matrix.T + bias
+            values = activate(sums)
+            layers.append((matrix, kept, seen, sums, values))
 
         def backward(d_logits, tune_vectors):
             gradients = [d_logits @ values, d_logits.sum()]
             d_outputs = d_logits[:, None] * output_matrix
-            for depth, (matrix, kept, seen, outputs) in reversed(list(enumerate(layers))):
-                d_units = d_outputs * slope(outputs)
+            for depth, (matrix, kept, seen, sums, outputs) in reversed(list(enumerate(layers))):
+                d_units = d_outputs * slope(sums, outputs)
                 gradients[:0] = [d_units.T @ seen, d_units.sum(axis=0)]
                 if depth:
                     d_outputs = d_units @ matrix * kept

@@ -50,7 +50,7 @@ def train_and_save(
     spark, model = examples.spark, f"{output}/model"
     fitted = fit(start, examples, settings, f"{output}/saves", optimizer)
     concurrently(spark, lambda: fitted.classifier.save(spark, model), lambda: fitted.optimizer.save(spark, model))
-    saved = Classifier.load(spark, model)
+    saved = Classifier.load(spark, model, start.network.own_activation)
     history = fitted.history + [row for row in fitted.course if row[0] == "val" and row[1] > 0]
     if test:
         n, *metrics = evaluate(test(saved), []).first()
