@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.support import rows, session_settings
-from tonemill.cluster import BROADCAST_BYTES, SHARD_ROWS, small_table
+from tonemill.cluster import BROADCAST_BYTES, SHARD_ROWS, WORKERS, small_table
+from tonemill.models.activations import Activation
 from tonemill.models.classifier import Classifier
 from tonemill.models.networks import ConvNet, Perceptron, no_dropout
 from tonemill.operators.evaluation import evaluate
 from tonemill.training import embedding_state, minibatch
-from tonemill.training.adam import Adam
+from tonemill.training.adam import Adam, initial_state
 from tonemill.training.corpus import Corpus
 from tonemill.training.minibatch import Settings
 from tonemill.training.progress import Optimizer
 from tonemill.training.recipes import Recipe
-from tonemill.training.shards import Examples, unpack
+from tonemill.training.shards import Examples
 
 WORDS = ["bad", "day", "good", "not", "rain", "sun", "tail"]
 VECTORS = np.random.default_rng(5).normal(size=(len(WORDS), 3)).astype(np.float32)
@@ -53,8 +54,9 @@ MATRIX = np.vstack([VECTORS, VECTORS.mean(axis=0, dtype=np.float64).astype(np.fl
 
 @pytest.fixture(autouse=True)
 def several_parts(monkeypatch):
-    """Have even this small embedding updated in several ranges when it is held as a table."""
+    """Have even this small embedding held in several parts, which are checkpointed within a short run."""
     monkeypatch.setattr(embedding_state, "_IDS_PER_PART", 2)
+    monkeypatch.setattr(embedding_state, "_UPDATES_BETWEEN_CHECKPOINTS", 3)
 
 
 def corpus_of(spark, posts=POSTS) -> Corpus:
@@ -141,9 +143,10 @@ def test_several_workers_learn_and_the_saved_model_gives_the_reported_metrics(sp
 
 
 @pytest.mark.parametrize("recipe", [Recipe(CONVNET, FAST), TUNED])
-def test_an_embedding_held_as_a_table_trains_like_a_broadcast_one(spark, tmp_path, recipe):
+def test_an_embedding_in_several_parts_trains_like_a_whole_one(spark, tmp_path, monkeypatch, recipe):
     results = []
     for limit in (10**6, 100):
+        monkeypatch.setattr(embedding_state, "_IDS_PER_PART", limit // 50)
         with session_settings(spark, {SHARD_ROWS: 40, BROADCAST_BYTES: limit}), corpus_of(spark) as corpus:
             corpus.train(replace(recipe, settings=replace(recipe.settings, epochs=1)), tmp_path / str(limit))
             results.append(all_values(corpus.train(recipe, tmp_path / str(limit)).classifier))
@@ -176,17 +179,20 @@ def test_a_stopped_run_goes_on_from_its_last_complete_save(spark, tmp_path, monk
     np.testing.assert_array_equal(all_values(resumed.classifier), all_values(unbroken.classifier))
 
 
-def test_losing_the_cached_examples_changes_nothing(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("recipe", [Recipe(PERCEPTRON, FAST), TUNED])
+def test_losing_all_that_the_executors_have_cached_changes_nothing(spark, tmp_path, monkeypatch, recipe):
     run_epoch = minibatch._run_epoch
 
     def after_losing_the_cache(network, examples, settings, progress, deal):
         spark.catalog.clearCache()
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
         return run_epoch(network, examples, settings, progress, deal)
 
     with session_settings(spark, {SHARD_ROWS: 40}), corpus_of(spark) as corpus:
-        undisturbed = corpus.train(Recipe(PERCEPTRON, FAST), tmp_path / "undisturbed")
+        undisturbed = corpus.train(recipe, tmp_path / "undisturbed")
         monkeypatch.setattr(minibatch, "_run_epoch", after_losing_the_cache)
-        disturbed = corpus.train(Recipe(PERCEPTRON, FAST), tmp_path / "disturbed")
+        disturbed = corpus.train(recipe, tmp_path / "disturbed")
     assert rows(disturbed.history) == rows(undisturbed.history)
 
 
@@ -211,14 +217,12 @@ def test_an_epoch_deals_each_row_once_and_more_rows_make_more_cycles(spark):
     assert list(map(settings.layout, (0, 1, 100, 400, 10**9))) == [(0, 0), (1, 1), (1, 10), (4, 10), (10**7, 10)]
     table = spark.range(500).selectExpr("id AS line_no", "if(id < 400, 'train', 'val') AS split", "1 AS label")
 
-    def dealt(seed: int, epochs: range) -> list[list]:
-        return [
-            [shard.inputs.ravel().tolist() for cycle in cycles for shard in unpack(cycle.contents.toArrow())]
-            for cycles in examples.dealt(seed, epochs, 4, settings.workers)
-        ]
+    def dealt(seed: int, epoch: int) -> list[list]:
+        cycles = examples.dealt(seed, epoch, 4, settings.workers)
+        return [cycle.read(worker).inputs.ravel().tolist() for cycle in cycles for worker in range(len(cycle))]
 
     with Examples(table.withColumn("features", F.array(F.col("line_no").cast("float"))), "features") as examples:
-        first, next_epoch, other_seed = dealt(1, range(1, 3)) + dealt(2, range(1, 2))
+        first, next_epoch, other_seed = dealt(1, 1), dealt(1, 2), dealt(2, 1)
     for shards in (first, next_epoch, other_seed):
         assert len(shards) == 8 and sorted(sum(shards, [])) == list(range(400)) and max(map(len, shards)) < 80
     assert all(len(set(first[0]) & set(shard)) < 20 for shard in next_epoch + other_seed)
@@ -250,6 +254,44 @@ def test_a_second_fit_goes_on_with_the_saved_moments_and_step_count(spark, tmp_p
         Optimizer.load(spark, tmp_path / "first/model", second)
 
 
+def test_the_rate_warms_up_to_a_multiple_that_follows_the_workers_alone():
+    def rates(**options) -> list[float]:
+        return [Settings(learning_rate=1, **options).adam.rate(step) for step in (1, 2, 5, 13, 29, 10**9)]
+
+    assert rates(workers=32) == rates(workers=4, scale_rate=True) == rates(workers=1, scale_rate=True) == [1] * 6
+    assert rates(workers=16, scale_rate=True) == [1, 1.25, 2, 4, 4, 4]
+    assert rates(workers=32, scale_rate=True) == rates(workers=4000, scale_rate=True) == [1, 1.25, 2, 4, 8, 8]
+
+
+def test_updates_follow_the_warming_rate():
+    adam, state, expected = Adam(0.01, 0.1, growth=2), initial_state(np.ones(3)), plain.Adam(np.ones(3), 0, 0.1)
+    for step, rate in enumerate([0.01, 0.0125, 0.015, 0.0175, 0.02, 0.02], 1):
+        gradient, expected.learning_rate = np.sin(step * np.arange(3)), rate
+        adam.update(state, step, gradient)
+        expected.update(gradient)
+    np.testing.assert_allclose(state[0], expected.values)
+
+
+def test_a_recipe_takes_its_workers_from_the_session_only_if_that_asks(spark):
+    assert TUNED.for_session(spark) == TUNED
+    for wanted, workers in [(32, 32), ("cores", spark.sparkContext.defaultParallelism)]:
+        with session_settings(spark, {WORKERS: wanted}):
+            assert TUNED.for_session(spark).settings == replace(TUNED.settings, workers=workers, scale_rate=True)
+
+
+def test_a_function_trains_like_the_named_activation_and_is_needed_to_load_the_model(spark, tmp_path):
+    own = Activation("own_tanh", lambda x: 2 / (1 + np.exp(-2 * x)) - 1)
+    recipes = {"named": Recipe(PERCEPTRON, FAST), "own": Recipe(replace(PERCEPTRON, activation=own), FAST)}
+    with corpus_of(spark) as corpus:
+        named, trained = (run.classifier for run in corpus.train_all(recipes, tmp_path).values())
+        scores = [rows(corpus.predict(each, ["test"]).select("line_no", "probability")) for each in (named, trained)]
+    np.testing.assert_allclose(*scores, atol=1e-4)
+    np.testing.assert_array_equal(Classifier.load(spark, tmp_path / "own/model", own).weights, trained.weights)
+    for model, given in [("own", None), ("own", Activation("own_tanh", np.sin)), ("named", own)]:
+        with pytest.raises(ValueError, match="needs the activation (own_)?tanh"):
+            Classifier.load(spark, tmp_path / model / "model", given)
+
+
 def test_a_network_too_wide_to_load_is_refused_before_training(spark, tmp_path):
     with corpus_of(spark) as corpus, pytest.raises(ValueError, match="from 1 to 20000 units"):
         corpus.train(Recipe(Perceptron((20_000,))), tmp_path)

@@ -9,8 +9,9 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from importlib import resources
 from typing import Any
 
@@ -27,6 +28,7 @@ BLOCK_TOKENS = "spark.tonemill.blockTokens"
 SHARD_ROWS = "spark.tonemill.shardRows"
 BATCH_BYTES = "spark.tonemill.batchBytes"
 OUTPUT_DIR = "spark.tonemill.outputDir"
+WORKERS = "spark.tonemill.workers"
 
 _DEFAULT_LIMITS = {
     BROADCAST_BYTES: 128 * 1024 * 1024,
@@ -103,11 +105,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 class ScratchTable:
     """Like :func:`materialize`, for a loop that has to free each result once the next is written."""
 
-    def __init__(self, rows: DataFrame, *partition_by: str):
-        spark = rows.sparkSession
-        self._parent, self._name = Folder(spark, shared_folder(spark)), f"scratch-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(self._parent / self._name)
-        self.rows = spark.read.schema(rows.schema).parquet(self._parent / self._name)
+    def __init__(self, rows: DataFrame, *partition_by: str, options: Mapping[str, str] | None = None):
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        self._parent, self._name = Folder(self._spark, shared_folder(self._spark)), f"scratch-{uuid.uuid4().hex}"
+        self.path = self._parent / self._name
+        rows.write.options(**options or {}).partitionBy(*partition_by).parquet(self.path)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows as stored."""
+        return self._spark.read.schema(self._schema).parquet(self.path)
 
     def remove(self) -> None:
         """Delete the files. ``rows`` cannot be read after that."""

@@ -63,6 +63,11 @@ class Embedding:
         words = self.numbered_words.select("token_id", F.lit("word").alias("kind"), "word", "vector")
         return words.unionByName(small_table(words.sparkSession, rows, MATRIX_SCHEMA))
 
+    def with_vectors(self, states: DataFrame) -> "Embedding":
+        """The same vocabulary with new vectors: the start of the array ``state`` that each ``token_id`` has."""
+        vectors = states.select("token_id", F.slice("state", 1, self.dimension).cast("array<float>").alias("vector"))
+        return Embedding.from_matrix(materialize(self.matrix.drop("vector").join(vectors, "token_id")))
+
     def matrix_with_shift(self, start: "Embedding") -> DataFrame:
         """The matrix with ``shift``, each row's Euclidean distance from the same row of an earlier embedding."""
         both = self.matrix.join(start.matrix.select("token_id", F.col("vector").alias("start")), "token_id")

@@ -15,6 +15,8 @@ _BETA_1 = 0.9
 _BETA_2 = 0.999
 _EPSILON = 1e-8
 _ROWS_IN_CACHE = 128
+# During a warm-up, each update adds this share of the starting rate.
+_WARM_UP_SLOPE = 0.25
 
 
 def initial_state(values: np.ndarray) -> np.ndarray:
@@ -24,10 +26,19 @@ def initial_state(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Adam:
-    """The optimizer's settings. Its methods change a state that the caller owns."""
+    """The optimizer's settings. Its methods change a state that the caller owns.
+
+    Attributes:
+        growth: the multiple of ``learning_rate`` to which the rate warms up, linearly, over the first updates.
+    """
 
     learning_rate: float = 1e-3
     l2: float = 1e-4
+    growth: float = 1
+
+    def rate(self, step: int) -> float:
+        """The learning rate of update number ``step``, from 1."""
+        return self.learning_rate * min(self.growth, 1 + _WARM_UP_SLOPE * (step - 1))
 
     def update(self, state: np.ndarray, step: int, gradient: np.ndarray) -> None:
         """Make update number ``step``, from 1, in place."""
@@ -64,5 +75,5 @@ class Adam:
         np.sqrt(square, out=work)
         work += _EPSILON * spread_correction
         np.divide(mean, work, out=work)
-        work *= self.learning_rate * spread_correction / (1 - _BETA_1**step)
+        work *= self.rate(step) * spread_correction / (1 - _BETA_1**step)
         values -= work

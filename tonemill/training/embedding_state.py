@@ -1,39 +1,57 @@
 """Where the embedding lives during training, and how a pass over the shards gets at it.
 
-The dense weights have a fixed size, but the embedding grows with the vocabulary. While it fits
-``spark.tonemill.broadcastBytes`` it is broadcast. Beyond that it stays a table: a join sends each shard the rows that
-it uses. The work on a shard is the same in both cases, and in both the executors add up and apply the changes, range
-by range.
+The dense weights have a fixed size, but the embedding grows with the vocabulary. A frozen one that fits
+``spark.tonemill.broadcastBytes`` is broadcast once. Any other is dealt by id into parts that stay on the executors. A
+shard asks each part for the rows that it uses and sends back what it makes of them, and each part updates itself where
+it lies. Rows that no shard uses never move, and no row reaches the driver.
+
+The parts are an RDD, because a DataFrame forgets its partitioning in a Python step or a checkpoint, and would be
+shuffled whole for every join.
 
 The state of an embedding is an array of slots by rows by dimensions: one slot if it is frozen, else those of Adam and,
 if asked for, a last one with the starting vectors.
 """
 
+import io
 import math
-import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Executor, Future, wait
 from dataclasses import dataclass
 from functools import partial
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tonemill.arrays import to_arrow, to_numpy
-from tonemill.cluster import BROADCAST_BYTES, ScratchTable, limit, materialize, shuffle_tasks
+from tonemill.cluster import BROADCAST_BYTES, limit, materialize, shared_folder
+from tonemill.files import Folder
 from tonemill.operators.embedding import Embedding
 from tonemill.training.adam import SLOTS
-from tonemill.training.shards import Shard, Shards, unpack
-from tonemill.training.sums import MESSAGE_SCHEMA, TOTALS_PART, Sums, condensed, total_of
+from tonemill.training.shards import Shard, Shards
+from tonemill.training.sums import Totals, added, total_over
 
-Totals = dict[str, np.ndarray]
-Measure = Callable[[np.ndarray, np.ndarray], list[float]]
+# Its key is the number of the part or shard that it goes to, and then that of its sender.
+Message = tuple[tuple[int, int], Any]
 
+_PACKED = "token_ids binary, state binary"
 _IDS_PER_PART = 1024
+_PART_BYTES = 32 * 1024 * 1024
+_UPDATES_BETWEEN_CHECKPOINTS = 10
+# The totals of so many shards in a row go to one part, and only so many parts pass totals on to the driver.
+_SHARDS_PER_COLLECTOR = 64
+_COLLECTORS = 16
+
+
+class Sums(NamedTuple):
+    """What a shard contributes: its totals and, if the embedding is trained, a row for each of its ``token_ids``."""
+
+    totals: Totals
+    rows: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -46,7 +64,7 @@ class Sweep:
         update: gives the next state of embedding rows from their state and their added sums, which are zeros for a row
             that no shard uses. Without it the embedding stays as it is.
         row_width: the length of a row of sums.
-        slots: how many slots of the state ``work`` needs, so that no more are sent. The first holds the vectors.
+        slots: how many slots of the state a worker's shard needs. One of a split gets only the first, the vectors.
     """
 
     work: Callable[[Shard, np.ndarray], Sums]
@@ -55,41 +73,18 @@ class Sweep:
     row_width: int = 0
     slots: int = 1
 
-    @property
-    def part_bytes(self) -> int:
-        """The most that one shard sends for the totals or for one range of rows."""
-        return max(self.totals_bytes, 8 * _IDS_PER_PART * self.row_width)
-
-    def next_state(self, token_ids: np.ndarray, state: np.ndarray, sums: Sums) -> np.ndarray:
-        """Apply ``update`` to the state of the ascending ``token_ids``."""
-        return self.update(state, sums.rows_for(token_ids, self.row_width))
-
 
 class EmbeddingState(ABC):
     """An embedding at one point of its training."""
 
     @abstractmethod
     def run(self, shards: Shards, sweep: Sweep) -> tuple[Totals, "EmbeddingState"]:
-        """Make a pass. Returns the added totals and the next state; if that is a new one, this one is released."""
-
-    @abstractmethod
-    def total(self, measure: Measure) -> list[float]:
-        """Add up the figures that ``measure`` gives for any set of rows, from their ids and their state."""
-
-    @abstractmethod
-    def as_table(self) -> DataFrame:
-        """``token_id`` and ``state``, all slots end to end, of every row."""
+        """Make a pass. Returns the added totals and the next state; if that is a new one, this one is given up."""
 
     @abstractmethod
     def release(self) -> None:
         """Free what this state holds on the cluster."""
 
-    def as_embedding(self, start: Embedding) -> Embedding:
-        """The starting vocabulary with the vectors of this state. The result outlives the state's release."""
-        vectors = self.as_table().select("token_id", F.slice("state", 1, start.dimension).cast("array<float>"))
-        matrix = start.matrix.drop("vector").join(vectors.toDF("token_id", "vector"), "token_id")
-        return Embedding.from_matrix(materialize(matrix))
-
 
 def start_state(
     spark: SparkSession,
@@ -99,7 +94,7 @@ def start_state(
     earlier: DataFrame | None = None,
     with_start: bool = False,
 ) -> EmbeddingState:
-    """The state of an embedding before training, in the form that its size allows.
+    """The state of an embedding before training. That of a tuned one is always a :class:`PartitionedState`.
 
     Args:
         earlier: the state, as a table, in which an earlier fit has left the embedding.
@@ -109,147 +104,224 @@ def start_state(
         return BroadcastState(spark, np.empty((1, 0, 0), dtype))
     slots, moments = SLOTS + with_start if tuned else 1, F.array_repeat(F.lit(0.0), 2 * embedding.dimension)
     values = F.concat("vector", moments, *["vector"] * with_start) if tuned else F.col("vector")
-    state = values.cast("array<float>" if dtype == np.float32 else "array<double>").alias("state")
-    table = earlier if tuned and earlier is not None else embedding.matrix.select("token_id", state)
-    if slots * (embedding.size + 2) * embedding.dimension * np.dtype(dtype).itemsize <= limit(spark, BROADCAST_BYTES):
-        return BroadcastState(spark, _state_of(table.toArrow().sort_by("token_id"), embedding.dimension))
-    return TableState(table, embedding.dimension)
+    kind, rows = "array<float>" if dtype == np.float32 else "array<double>", embedding.size + 2
+    fresh = embedding.matrix.select("token_id", values.cast(kind).alias("state"))
+    size = slots * rows * embedding.dimension * np.dtype(dtype).itemsize
+    if not tuned and size <= limit(spark, BROADCAST_BYTES):
+        return BroadcastState(spark, _state_of(fresh.toArrow().sort_by("token_id"), embedding.dimension))
+    table = earlier if tuned and earlier is not None else fresh
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _IDS_PER_PART))
+    layout = _Layout(max(busy, math.ceil(size / _PART_BYTES)), kind)
+    return PartitionedState.dealt(table.mapInArrow(partial(_pack_rows, embedding.dimension), _PACKED), layout)
 
 
 class BroadcastState(EmbeddingState):
-    """An embedding whose size has been checked against the limit."""
+    """A frozen embedding whose size has been checked against the limit."""
 
     def __init__(self, spark: SparkSession, state: np.ndarray):
-        self.state = state
         self._spark = spark
-        self._shared: Broadcast | None = None
+        self._shared = spark.sparkContext.broadcast(state)
 
     def run(self, shards, sweep):
-        context = self._spark.sparkContext
-        self._shared = self._shared or context.broadcast(self.state)
-        task = _BroadcastTask(self._shared, context.broadcast(sweep), _IDS_PER_PART)
+        shared = self._spark.sparkContext.broadcast(sweep)
+        numbers, work = self._spark.range(0, len(shards), 1, len(shards)), partial(_work, shards, shared, self._shared)
+        totals = total_over(numbers, len(shards), work, sweep.totals_bytes)
+        shared.destroy()
+        return totals, self
+
+    def release(self):
+        self._shared.destroy()
+
+
+def _work(shards: Shards, sweep: Broadcast, state: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Totals]:
+    for shard in filter(None, (shards.read(number) for batch in batches for number in batch["id"].to_pylist())):
+        yield sweep.value.work(shard, state.value.take(shard.token_ids, axis=1)).totals
+
+
+class _Layout(NamedTuple):
+    """How many parts there are, and the SQL type of a row's state. A row is in the part of its id modulo ``parts``."""
+
+    parts: int
+    kind: str
+
+
+class _Rows(NamedTuple):
+    """The state of some rows. A whole part has them by ascending id, and the ``totals`` of the last pass."""
+
+    token_ids: np.ndarray
+    state: np.ndarray
+    totals: Totals | None = None
+
+
+class PartitionedState(EmbeddingState):
+    """An embedding of any size, with one part in each partition of an RDD that is cached on the executors.
+
+    A lost part is computed again from the messages that it has had. Every few updates all parts are checkpointed to
+    the shared folder, which bounds that work and frees the messages.
+
+    Args:
+        lineage: for each thing from which the parts can be computed again, a function that frees it.
+        updates: how many there have been since the parts were dealt or checkpointed.
+    """
+
+    def __init__(self, spark: SparkSession, parts: RDD, layout: _Layout, lineage: list[Callable], updates: int = 0):
+        self._spark, self._parts, self._layout, self._lineage, self._updates = spark, parts, layout, lineage, updates
+        self._readers: list[Future] = []
+
+    @classmethod
+    def dealt(cls, packed: DataFrame, layout: _Layout) -> "PartitionedState":
+        """Send packed rows to their parts. This is the only time that all of them move."""
+        shared_folder(packed.sparkSession)
+        sent = packed.rdd.flatMap(partial(_deal_rows, layout.parts)).partitionBy(layout.parts, _addressee)
+        parts = sent.mapPartitions(lambda messages: [_in_order(messages)], preservesPartitioning=True)
+        return cls(packed.sparkSession, parts.persist(StorageLevel.MEMORY_AND_DISK), layout, [])
+
+    def run(self, shards, sweep):
+        context, count = self._spark.sparkContext, self._layout.parts
+        task = _Exchange(shards, context.broadcast(sweep), count)
+        requests = context.parallelize(range(len(shards)), len(shards)).flatMap(task.request)
+        # Both sides of these unions have one partitioner, so a task gets a part, where it lies, and then its messages.
+        supplies = self._parts.union(requests.partitionBy(count, _addressee)).mapPartitions(task.supply)
+        sums = supplies.partitionBy(len(shards), _addressee).mapPartitionsWithIndex(task.work)
         if sweep.update is None:
-            messages = shards.contents.mapInArrow(task.totals, MESSAGE_SCHEMA)
-            totals = total_of(condensed(messages, shards.tasks, sweep.totals_bytes).toArrow()).totals
+            collectors = task.collector(min(len(shards), _SHARDS_PER_COLLECTOR * min(count, _COLLECTORS)) - 1) + 1
+            collected = sums.repartitionAndSortWithinPartitions(collectors, _addressee)
+            totals = added(collected.mapPartitions(lambda messages: [added(own[0] for _, own in messages)]).collect())
             task.sweep.destroy()
             return totals, self
 
-        parts = math.ceil(self.state.shape[1] / _IDS_PER_PART)
-        messages = condensed(shards.contents.mapInArrow(task.parts, MESSAGE_SCHEMA), shards.count, sweep.part_bytes)
-        # An empty message to each range, because even one that no shard uses has to be updated.
-        reminders = self._spark.range(0, parts, 1, 1).select("id", F.lit(-1), F.lit(pickle.dumps(Sums())))
-        addressed = messages.union(reminders).withColumn("task", (F.col("part") + 1).cast("int"))
-        by_part = addressed.repartitionById(min(parts + 1, shuffle_tasks(self._spark)), "task").groupBy("task")
-        results = by_part.applyInArrow(lambda own: task.update(own), MESSAGE_SCHEMA).toArrow().sort_by("part")
-        task.sweep.destroy()
-        self.release()
-        updated = list(map(pickle.loads, results["sums"].to_pylist()))
-        return updated[0].totals, BroadcastState(self._spark, np.hstack([part.rows for part in updated[-parts:]]))
-
-    def total(self, measure):
-        return measure(np.arange(self.state.shape[1]), self.state)
-
-    def as_table(self):
-        rows = pa.table({"token_id": np.arange(self.state.shape[1]), "state": to_arrow(np.hstack(self.state))})
-        return self._spark.createDataFrame(rows)
+        received = sums.repartitionAndSortWithinPartitions(count, _addressee)
+        parts = self._parts.union(received).mapPartitions(task.update, preservesPartitioning=True)
+        parts.persist(StorageLevel.MEMORY_AND_DISK)
+        updates = (self._updates + 1) % _UPDATES_BETWEEN_CHECKPOINTS
+        if not updates:
+            parts.checkpoint()
+        totals = added(parts.map(lambda part: part.totals).filter(bool).collect())
+        if updates:
+            self._uncache()
+            lineage = self._lineage
+        else:
+            self.release()
+            folder, _, name = parts.getCheckpointFile().rpartition("/")
+            lineage = [partial(Folder(self._spark, folder).remove, name)]
+        return totals, PartitionedState(self._spark, parts, self._layout, [*lineage, task.sweep.destroy], updates)
+
+    def total(self, measure: Callable[[np.ndarray, np.ndarray], list[float]]) -> list[float]:
+        """Add up the figures that ``measure`` gives for any set of rows, from their ids and their state."""
+        return self._parts.map(lambda part: np.array(measure(part.token_ids, part.state))).sum().tolist()
+
+    def as_table(self) -> DataFrame:
+        """``token_id`` and ``state``, all slots end to end, of every row. The result outlives the state's release."""
+        return materialize(self._packed().mapInArrow(_unpack_rows, f"token_id bigint, state {self._layout.kind}"))
+
+    def write(self, path: str, writer: Executor) -> Future:
+        """Have the executors store the parts, beside other work. They stay cached until that is done."""
+        self._readers.append(writer.submit(lambda: self._packed().write.parquet(path, compression="none")))
+        return self._readers[-1]
+
+    def read(self, path: str) -> "PartitionedState":
+        """The state that :meth:`write` has stored for the same embedding, perhaps on a cluster of another size."""
+        return self.dealt(self._spark.read.schema(_PACKED).parquet(path), self._layout)
 
     def release(self):
-        if self._shared is not None:
-            self._shared.destroy()
-            self._shared = None
+        self._uncache()
+        self._parts.cleanShuffleDependencies()
+        for free in self._lineage:
+            free()
 
+    def _uncache(self) -> None:
+        wait(self._readers)
+        self._parts.unpersist()
 
-@dataclass(frozen=True)
-class _BroadcastTask:
-    state: Broadcast
-    sweep: Broadcast
-    ids_per_part: int
+    def _packed(self) -> DataFrame:
+        return self._spark.createDataFrame(self._parts.map(lambda part: list(map(_to_bytes, part[:2]))), _PACKED)
 
-    def totals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield sum((sums for _, sums in self._work(batches)), Sums()).message(TaskContext.get().partitionId())
 
-    def parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, sums in self._work(batches):
-            yield from sums.messages_in_parts(number, self.ids_per_part)
+@dataclass(frozen=True)
+class _Exchange:
+    """The four steps of a pass over a partitioned embedding, which shards and parts take in turn."""
 
-    def update(self, messages: pa.Table) -> pa.Table:
-        part, sums = messages["part"][0].as_py(), total_of(messages)
-        if part != TOTALS_PART:
-            first = part * self.ids_per_part
-            state = self.state.value[:, first : first + self.ids_per_part]
-            token_ids = first + np.arange(state.shape[1])
-            sums = Sums({}, token_ids, self.sweep.value.next_state(token_ids, state, sums))
-        return pa.table(sums.message(0, part))
+    shards: Shards
+    sweep: Broadcast
+    parts: int
 
-    def _work(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Sums]]:
-        sweep = self.sweep.value
-        for shard in (shard for batch in batches for shard in unpack(batch)):
-            yield shard.number, sweep.work(shard, self.state.value[: sweep.slots].take(shard.token_ids, axis=1))
+    def collector(self, shard: int) -> int:
+        """The part that adds up a shard's totals."""
+        return shard // _SHARDS_PER_COLLECTOR % min(self.parts, _COLLECTORS)
 
+    def request(self, number: int) -> Iterator[Message]:
+        """A shard asks for a row once, however often it uses it, so even padding is no hot key."""
+        if shard := self.shards.read(number):
+            for part, places in _by_part(shard.token_ids, self.parts):
+                yield (part, number), (shard.token_ids[places], 1 if shard.split else self.sweep.value.slots)
 
-class TableState(EmbeddingState):
-    """An embedding of any size, as a table of ``token_id`` and ``state``.
+    def supply(self, part_and_requests: Iterable) -> Iterator[Message]:
+        part = next(requests := iter(part_and_requests))
+        for (own, shard), (token_ids, slots) in requests:
+            yield (shard, own), _Rows(token_ids, part.state[:slots].take(token_ids // self.parts, axis=1))
 
-    Each new state is written to the shared folder. That cuts the lineage, and lets the state before it be deleted.
-    """
+    def work(self, number: int, supplies: Iterable[Message]) -> Iterator[Message]:
+        if shard := self.shards.read(number):
+            totals, rows = self.sweep.value.work(shard, _in_order(supplies).state)
+            yield (self.collector(number), number), (totals, None, None)
+            for part, places in () if rows is None else _by_part(shard.token_ids, self.parts):
+                yield (part, number), ({}, shard.token_ids[places], rows[places])
 
-    def __init__(self, table: DataFrame, dimension: int, scratch: ScratchTable | None = None):
-        self.table = table
-        self.dimension = dimension
-        self._scratch = scratch
+    def update(self, part_and_sums: Iterable) -> Iterator[_Rows]:
+        part, sweep = next(messages := iter(part_and_sums)), self.sweep.value
+        totals, sums = {}, np.zeros((len(part.token_ids), sweep.row_width))
+        for _, (own, token_ids, rows) in messages:
+            if rows is None:
+                totals = added([totals, own])
+            else:
+                sums[token_ids // self.parts] += rows
+        yield _Rows(part.token_ids, sweep.update(part.state, sums), totals)
 
-    def run(self, shards, sweep):
-        # A shard asks for a row once, however often it uses it, so even padding is no hot key in this join.
-        wanted = shards.table.select(F.col("shard").alias("wanted_by"), F.explode("token_ids").alias("token_id"))
-        needed = self.table.withColumn("state", F.slice("state", 1, sweep.slots * self.dimension))
-        supplied = shards.table.groupBy("shard").cogroup(wanted.join(needed, "token_id").groupBy("wanted_by"))
-        messages = supplied.applyInArrow(partial(_work_on_shard, sweep, self.dimension, _IDS_PER_PART), MESSAGE_SCHEMA)
-        messages = condensed(messages, shards.count, sweep.part_bytes)
-        if sweep.update is None:
-            return total_of(messages.toArrow()).totals, self
 
-        parts = self.table.withColumn("range", F.floor(F.col("token_id") / _IDS_PER_PART)).groupBy("range")
-        schema = self.table.schema.toNullable().add("totals", "binary")
-        update_part = partial(_update_part, sweep, self.dimension, to_arrow_schema(schema))
-        scratch = ScratchTable(parts.cogroup(messages.groupBy("part")).applyInArrow(update_part, schema))
-        self.release()
-        totals = pickle.loads(scratch.rows.where(F.col("token_id").isNull()).select("totals").first().totals)
-        table = scratch.rows.where(F.col("token_id").isNotNull()).drop("totals")
-        return totals, TableState(table, self.dimension, scratch)
+def _addressee(key: tuple[int, int]) -> int:
+    return key[0]
 
-    def total(self, measure):
-        dimension = self.dimension
 
-        def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                figures = measure(to_numpy(batch["token_id"]), _state_of(batch, dimension))
-                yield pa.record_batch({"place": np.arange(len(figures)), "figure": np.array(figures, np.float64)})
+def _by_part(token_ids: np.ndarray, parts: int) -> Iterable[tuple[int, np.ndarray]]:
+    """Each part that has some of the ids, with their places."""
+    order = np.argsort(token_ids % parts, kind="stable")
+    numbers, firsts = np.unique(token_ids[order] % parts, return_index=True)
+    return zip(numbers.tolist(), np.split(order, firsts[1:]))
 
-        added = self.table.mapInArrow(measure_batches, "place bigint, figure double").groupBy("place").sum("figure")
-        return [figure for _, figure in sorted(added.collect())]
 
-    def as_table(self):
-        return self.table
+def _deal_rows(parts: int, packed: tuple[bytes, bytes]) -> Iterator[Message]:
+    token_ids, state = map(_from_bytes, packed)
+    return (((part, 0), _Rows(token_ids[places], state[:, places])) for part, places in _by_part(token_ids, parts))
 
-    def release(self):
-        if self._scratch is not None:
-            self._scratch.remove()
+
+def _in_order(messages: Iterable[Message]) -> _Rows:
+    pieces = [rows for _, rows in messages]
+    token_ids = np.concatenate([own.token_ids for own in pieces])
+    order = np.argsort(token_ids)
+    return _Rows(token_ids[order], np.hstack([own.state for own in pieces]).take(order, axis=1))
 
 
 def _state_of(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
     return to_numpy(rows["state"]).reshape(len(rows), -1, dimension).swapaxes(0, 1).copy()
 
 
-def _work_on_shard(sweep: Sweep, dimension: int, ids_per_part: int, packed: pa.Table, used: pa.Table) -> pa.Table:
-    (shard,) = unpack(packed)
-    sums = sweep.work(shard, _state_of(used.sort_by("token_id"), dimension))
-    return pa.Table.from_batches(sums.messages_in_parts(shard.number, ids_per_part))
+def _pack_rows(dimension: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        token_ids, state = _to_bytes(to_numpy(batch["token_id"])), _to_bytes(_state_of(batch, dimension))
+        yield pa.record_batch({"token_ids": [token_ids], "state": [state]})
+
+
+def _unpack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for packed in (row for batch in batches for row in batch.to_pylist()):
+        token_ids, state = map(_from_bytes, packed.values())
+        yield pa.record_batch({"token_id": token_ids, "state": to_arrow(np.hstack(state))})
+
+
+def _to_bytes(values: np.ndarray) -> bytes:
+    content = io.BytesIO()
+    np.save(content, values)
+    return content.getvalue()
 
 
-def _update_part(sweep: Sweep, dimension: int, schema: pa.Schema, rows: pa.Table, messages: pa.Table) -> pa.Table:
-    """The next state of a range of rows or, for the one part that has no rows, the totals."""
-    if not len(rows):
-        return pa.Table.from_pylist([{"totals": pickle.dumps(total_of(messages).totals)}], schema)
-    rows = rows.sort_by("token_id")
-    state = sweep.next_state(to_numpy(rows["token_id"]), _state_of(rows, dimension), total_of(messages))
-    return pa.table([rows["token_id"], to_arrow(np.hstack(state)), pa.nulls(len(rows))], schema=schema)
+def _from_bytes(content: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(content))

@@ -2,9 +2,12 @@
 
 A Spark job for each batch of 128 rows would be all overhead. So a job is one *cycle*: each of ``Settings.workers``
 starts from the same weights and runs Adam through about ``Settings.local_steps`` batches, and the results are averaged.
-Every epoch deals the training rows afresh to as many cycles as they need. The rule is the same at every size: the
+Every epoch deals the blocks of rows afresh to as many cycles as they need. The rule is the same at every size: the
 updates of an epoch grow in proportion to the rows, and neither the cluster nor any size limit has a say in the result.
 
+Many workers make fewer successive updates, but their average is less noisy and so bears longer steps. With
+``Settings.scale_rate`` the learning rate warms up to a multiple that is linear in the workers (Goyal et al., 2017).
+
 The first job of an epoch also measures the watched splits with the weights of the epoch before.
 """
 
@@ -12,27 +15,31 @@ import hashlib
 import logging
 import math
 from collections.abc import Iterator
-from contextlib import closing
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from tonemill.cluster import materialize
 from tonemill.functions.metrics import METRICS
+from tonemill.models.activations import sigmoid
 from tonemill.models.classifier import Classifier
-from tonemill.models.networks import Dropout, Network, no_dropout, sigmoid
+from tonemill.models.networks import Dropout, Network, no_dropout
 from tonemill.operators.splits import BATCH_SIZE, SEED
 from tonemill.training.adam import SLOTS, SQUARE, VALUES, Adam, initial_state
-from tonemill.training.embedding_state import Sweep, Totals, start_state
+from tonemill.training.embedding_state import Sums, Sweep, start_state
 from tonemill.training.progress import Optimizer, Progress, Saves
 from tonemill.training.shards import Examples, Shard, Shards
-from tonemill.training.sums import Sums
+from tonemill.training.sums import Totals
 from tonemill.training.tallies import metrics_of, tally
 
 HISTORY_SCHEMA = "split string, epoch int, updates bigint, n bigint, " + ", ".join(f"{name} double" for name in METRICS)
 
+# The workers for which a learning rate is meant, and the most by which more of them raise it. Each worker still takes
+# its steps alone, and longer ones would throw it off.
+BASE_WORKERS = 4
+MOST_GROWTH = 8
+
 _NEGLIGIBLE = 1e-10
 
 _log = logging.getLogger(__name__)
@@ -49,6 +56,7 @@ class Settings:
         workers: how many tasks train side by side. An epoch makes as many successive updates as one worker has batches,
             so more workers finish it sooner and get less far in it. One worker is plain sequential Adam.
         local_steps: about the most batches that a worker takes before all are averaged. It also bounds a task's rows.
+        scale_rate: whether the learning rate makes up for more than ``BASE_WORKERS`` workers.
     """
 
     epochs: int = 10
@@ -58,8 +66,9 @@ class Settings:
     batch_size: int = BATCH_SIZE
     tune_embedding: bool = False
     seed: int = SEED
-    workers: int = 4
+    workers: int = BASE_WORKERS
     local_steps: int = 256
+    scale_rate: bool = False
 
     def __post_init__(self):
         if min(self.epochs, self.batch_size, self.workers, self.local_steps) < 1 or self.learning_rate <= 0:
@@ -67,6 +76,12 @@ class Settings:
         if self.l2 < 0 or not 0 <= self.dropout < 1:
             raise ValueError("The L2 factor must not be negative, and dropout must be at least 0 and below 1.")
 
+    @property
+    def adam(self) -> Adam:
+        """The optimizer. Its rate at each update follows from these settings alone, and not from the rows."""
+        growth = min(max(self.workers / BASE_WORKERS, 1), MOST_GROWTH) if self.scale_rate else 1
+        return Adam(self.learning_rate, self.l2, growth)
+
     def layout(self, train_rows: int) -> tuple[int, int]:
         """The cycles of an epoch, and the updates that an average worker makes in each."""
         cycles = math.ceil(train_rows / (self.workers * self.local_steps * self.batch_size))
@@ -106,18 +121,19 @@ def fit(
     with Saves(spark, f"{saves_path}/{_run_name(start, optimizer, examples, settings)}", tuned) as saves:
         progress = saves.latest(progress, settings.epochs)
         restored_epochs, (cycles, _) = progress.epoch, settings.layout(examples.train_rows)
-        epochs = range(progress.epoch + 1, settings.epochs + 1)
-        with closing(examples.dealt(settings.seed, epochs, cycles, settings.workers)) as deals:
-            for deal in deals:
-                progress = _run_epoch(start.network, examples, settings, progress, deal)
-                saves.save(progress)
-                _log.info("Epoch %d of %d: training loss %s", progress.epoch, settings.epochs, progress.history[-1][4])
+        if restored_epochs < settings.epochs:
+            examples.prepare(settings.seed, cycles, settings.workers)
+        for epoch in range(progress.epoch + 1, settings.epochs + 1):
+            deal = examples.dealt(settings.seed, epoch, cycles, settings.workers)
+            progress = _run_epoch(start.network, examples, settings, progress, deal)
+            saves.save(progress)
+            _log.info("Epoch %d of %d: training loss %s", epoch, settings.epochs, progress.history[-1][4])
 
     course = [*progress.course, *_measured(start.network, examples, settings, progress)]
     trained, optimizer = replace(start, weights=progress.state[VALUES]), Optimizer(progress.state, progress.updates)
     if tuned:
-        optimizer = replace(optimizer, embedding=materialize(progress.embedding.as_table()))
-        trained = replace(trained, embedding=progress.embedding.as_embedding(start.embedding))
+        optimizer = replace(optimizer, embedding=progress.embedding.as_table())
+        trained = replace(trained, embedding=start.embedding.with_vectors(optimizer.embedding))
     progress.embedding.release()
     return Fitted(trained, optimizer, list(progress.history), course, restored_epochs)
 
@@ -141,7 +157,7 @@ def _run_epoch(
         sweep = Sweep(cycle.work, 2 * state.nbytes)
         if settings.tune_embedding:
             sweep = replace(sweep, update=cycle.merge_rows, row_width=SLOTS * network.dimension + 1, slots=SLOTS)
-        if number == 0 and examples.watched:
+        if number == 0:
             shards = shards.followed_by(examples.watched)
         totals, embedding = embedding.run(shards, sweep)
         if number == 0:
@@ -150,6 +166,8 @@ def _run_epoch(
             state = (totals["state"] / totals["rows"]).astype(state.dtype)
             sums = {name: total + totals[name] for name, total in sums.items()}
         updates += steps
+    if sums["rows"] != examples.train_rows:
+        raise OSError(f"The workers found {sums['rows']:.0f} of {examples.train_rows} rows in the shared folder.")
     metrics = (sums["batch_metrics"] / sums["batches"]).tolist() if cycles else [None] * len(METRICS)
     row = ("train", epoch, updates, int(sums["rows"]), *metrics)
     return Progress(epoch, updates, state, embedding, (*before.history, row), (*before.course, *course))
@@ -195,8 +213,7 @@ class _Cycle:
     def _train(self, shard: Shard, embedding: np.ndarray) -> Sums:
         """Run through the shard's batches, and return where that leads, weighted by the number of its rows."""
         settings, tuned, size = self.settings, self.settings.tune_embedding, len(shard.labels)
-        adam = Adam(settings.learning_rate, settings.l2)
-        random = np.random.default_rng([settings.seed, self.updates, shard.number])
+        adam, random = settings.adam, np.random.default_rng([settings.seed, self.updates, shard.number])
         dropout = _dropout(settings.dropout, random)
         state, rows = _working_copy(self.state), _working_copy(embedding) if tuned else embedding
         order, tallies = random.permutation(size), []
@@ -221,7 +238,7 @@ class _Cycle:
         }
         if not tuned:
             return Sums(totals)
-        return Sums(totals, shard.token_ids, weight * np.hstack([*rows, np.ones((rows.shape[1], 1), rows.dtype)]))
+        return Sums(totals, weight * np.hstack([*rows, np.ones((rows.shape[1], 1), rows.dtype)]))
 
     def merge_rows(self, embedding: np.ndarray, sums: np.ndarray) -> np.ndarray:
         """Average each embedding row over the workers that used it. A row that none used feels only the L2 penalty."""
@@ -230,7 +247,7 @@ class _Cycle:
         unused = np.flatnonzero(weights == 0)
         decayed = _working_copy(embedding.take(unused, axis=1))
         first = self.updates + 1
-        Adam(self.settings.learning_rate, self.settings.l2).decay(decayed, range(first, first + self.steps))
+        self.settings.adam.decay(decayed, range(first, first + self.steps))
         merged[:, unused] = decayed
         return merged
 

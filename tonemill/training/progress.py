@@ -18,7 +18,7 @@ from tonemill.files import Folder
 from tonemill.models.classifier import Classifier
 from tonemill.sources.outputs import Table
 from tonemill.training.adam import SLOTS, VALUES
-from tonemill.training.embedding_state import BroadcastState, EmbeddingState, TableState
+from tonemill.training.embedding_state import EmbeddingState
 
 _SAVE_FILE = re.compile(r"(?P<name>epoch-(?P<epoch>\d+)-\w+)\.npz")
 _SAVES_KEPT = 2
@@ -82,8 +82,8 @@ class Progress:
 class Saves:
     """The saves of one run. Use it in a ``with`` block, which waits for the last save at its end.
 
-    A save is a single file that appears only when complete. It is written while the next epoch runs. An embedding
-    that is held as a table is written beside it first.
+    A save is a single file that appears only when complete. It is written while the next epoch runs. The executors
+    write a tuned embedding beside it first.
 
     Args:
         with_embedding: whether the embedding changes and so has to be saved.
@@ -119,17 +119,13 @@ class Saves:
         """Start saving. Of the saves that this object writes, all but the last two are removed again."""
         name = f"epoch-{progress.epoch:06d}-{uuid.uuid4().hex[:8]}"
         record = json.dumps([progress.updates, progress.history, progress.course]).encode()
-        arrays = {"state": progress.state, "record": record}
-        embedding = progress.embedding
-        if self._with_embedding and isinstance(embedding, TableState):
-            embedding.table.write.parquet(self._folder / name)
-            arrays["table_dimension"] = embedding.dimension
-        elif self._with_embedding:
-            arrays["embedding"] = embedding.state
         self._writing.result()
-        self._writing = self._writer.submit(self._write, name, arrays)
+        embedding = progress.embedding.write(self._folder / name, self._writer) if self._with_embedding else None
+        self._writing = self._writer.submit(self._write, name, {"state": progress.state, "record": record}, embedding)
 
-    def _write(self, name: str, arrays: dict) -> None:
+    def _write(self, name: str, arrays: dict, embedding: Future | None) -> None:
+        if embedding:
+            embedding.result()
         content = io.BytesIO()
         np.savez(content, **arrays)
         self._folder.create(f"{name}.npz", content.getvalue())
@@ -137,14 +133,12 @@ class Saves:
         if len(self._own_saves) > _SAVES_KEPT:
             outdated = self._own_saves.pop(0)
             self._folder.remove(f"{outdated}.npz")
-            if "table_dimension" in arrays:
+            if embedding:
                 self._folder.remove(outdated)
 
     def _load(self, name: str, epoch: int, embedding: EmbeddingState) -> Progress:
         arrays = dict(np.load(io.BytesIO(self._folder.read(f"{name}.npz"))))
-        if "embedding" in arrays:
-            embedding = BroadcastState(self._spark, arrays["embedding"])
-        elif "table_dimension" in arrays:
-            embedding = TableState(self._spark.read.parquet(self._folder / name), int(arrays["table_dimension"]))
+        if self._with_embedding:
+            embedding = embedding.read(self._folder / name)
         updates, *tables = json.loads(arrays["record"].item())
         return Progress(epoch, updates, arrays["state"], embedding, *(tuple(map(tuple, rows)) for rows in tables))

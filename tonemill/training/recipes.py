@@ -5,7 +5,9 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
+from pyspark.sql import SparkSession
 
+from tonemill.cluster import WORKERS
 from tonemill.models.networks import ConvNet, Network, Perceptron
 from tonemill.training.minibatch import Settings
 
@@ -39,6 +41,14 @@ class Recipe:
         settings = {name: chosen.get(name, value) for name, value in vars(self.settings).items()}
         return Recipe(network, Settings(**settings))
 
+    def for_session(self, spark: SparkSession) -> "Recipe":
+        """A copy for the workers of ``spark.tonemill.workers``, a number or ``cores``, with a rate to match."""
+        wanted = spark.conf.get(WORKERS, None)
+        if wanted is None:
+            return self
+        workers = spark.sparkContext.defaultParallelism if wanted == "cores" else int(wanted)
+        return replace(self, settings=replace(self.settings, workers=workers, scale_rate=True))
+
 
 # Ten quick epochs: a good start for a large corpus.
 QUICK = {

@@ -1,28 +1,27 @@
 """Examples, and the bounded shards in which tasks get them."""
 
 import math
-import pickle
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+import threading
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.arrays import to_numpy
-from tonemill.cluster import SHARD_ROWS, ScratchTable, limit, materialize, ship_package, shuffle_tasks
+from tonemill.cluster import SHARD_ROWS, ScratchTable, concurrently, limit, materialize, ship_package
+from tonemill.training.blocks import LANES, Permutations, read_hand, store_blocks
 
-_PACKED = "shard int, token_ids array<bigint>, content binary"
 _ROWS_WORTH_A_TASK = 8192
 
 
 class Shard(NamedTuple):
-    """Examples of one split, in the order of their ``line_no``.
+    """Examples of one split.
 
     Attributes:
         inputs: pooled features, or sequences of places in ``token_ids``.
@@ -37,27 +36,49 @@ class Shard(NamedTuple):
     split: str | None
 
 
+class _Hands(NamedTuple):
+    """Some hands of the blocks in one folder."""
+
+    folder: str
+    dtype: type
+    split: str | None
+    permutations: Permutations
+    numbers: range
+
+
 @dataclass(frozen=True)
 class Shards:
-    """Shards, one to a row, with ``shard`` numbers below ``count``, in ``tasks`` partitions."""
+    """The shards of one pass, numbered from 0. This says only where they are, so it can be sent to every task."""
 
-    table: DataFrame
-    count: int
-    tasks: int
+    hands: tuple[_Hands, ...]
 
-    @cached_property
-    def contents(self) -> DataFrame:
-        """Only the columns that :func:`unpack` reads."""
-        return self.table.select("shard", "content")
+    def __len__(self) -> int:
+        return sum(len(own.numbers) for own in self.hands)
 
     def followed_by(self, others: "Shards") -> "Shards":
         """Both sets, for one pass."""
-        renumbered = others.table.withColumn("shard", F.col("shard") + self.count)
-        return Shards(self.table.union(renumbered), self.count + others.count, self.tasks + others.tasks)
+        return Shards(self.hands + others.hands)
+
+    def read(self, number: int) -> Shard | None:
+        """One shard, or None if it happens to have no rows."""
+        place = number
+        for own in self.hands:
+            if place < len(own.numbers):
+                break
+            place -= len(own.numbers)
+        inputs, labels = read_hand(own.folder, own.permutations.hand(own.numbers[place]))
+        if not labels:
+            return None
+        inputs, token_ids = np.frombuffer(inputs, own.dtype), np.empty(0, np.int64)
+        if inputs.dtype.kind == "i":
+            encoded = pa.array(inputs).dictionary_encode()
+            token_ids, places = np.unique(to_numpy(encoded.dictionary).astype(np.int64), return_inverse=True)
+            inputs = places.astype(np.int32)[to_numpy(encoded.indices)]
+        return Shard(number, inputs.reshape(len(labels), -1), np.frombuffer(labels, np.int8), token_ids, own.split)
 
 
 class Examples:
-    """Encoded examples, stored once in the shared folder and cached. Use it in a ``with`` block, which frees the cache.
+    """Encoded examples in the shared folder. Use it in a ``with`` block, which deletes their blocks at its end.
 
     Training rows are counted, dealt and packed apart from all others, so that no other row can affect a model.
 
@@ -81,84 +102,57 @@ class Examples:
         self._sizes = {split: size for split, size, _ in figures}
         self.fingerprint = sorted(map(tuple, figures))
         self.train_rows = self._sizes.get("train", 0)
-        self._training = self._rows.where(F.col("split") == "train").drop("split").persist()
-        self._cached = [self._training]
-        self.watched = self.in_fixed_shards(watch)
+        self._stored: dict[tuple, ScratchTable] = {}
+        self._locks = defaultdict(threading.Lock)
 
     def __enter__(self) -> "Examples":
         return self
 
     def __exit__(self, *failure) -> None:
-        for table in self._cached:
-            table.unpersist()
+        for blocks in self._stored.values():
+            blocks.remove()
+
+    @cached_property
+    def watched(self) -> Shards:
+        """The splits that are measured."""
+        return self.in_fixed_shards(self.watch)
 
-    def in_fixed_shards(self, splits: Sequence[str]) -> Shards | None:
-        """Some splits packed once, for passes that only add up, whatever the layout. None if they have no rows."""
-        number, count, cores = F.lit(None), 0, self.spark.sparkContext.defaultParallelism
+    def prepare(self, seed: int, cycles: int, workers: int) -> None:
+        """Store the blocks for training and for measuring side by side, instead of each when it is first needed."""
+        concurrently(self.spark, lambda: self.watched, lambda: next(self.dealt(seed, 0, cycles, workers), None))
+
+    def in_fixed_shards(self, splits: Sequence[str]) -> Shards:
+        """Some splits with a single block for each shard, for passes that only add up, whatever the layout."""
+        hands, cores, most_rows = [], self.spark.sparkContext.defaultParallelism, limit(self.spark, SHARD_ROWS)
         for split in filter(self._sizes.get, splits):
             size = self._sizes[split]
-            own = max(math.ceil(size / limit(self.spark, SHARD_ROWS)), min(cores, math.ceil(size / _ROWS_WORTH_A_TASK)))
-            number = F.when(F.col("split") == split, count + _lot(own)).otherwise(number)
-            count += own
-        if not count:
-            return None
-        tasks = min(count, shuffle_tasks(self.spark))
-        dealt = self._rows.where(F.col("split").isin(*splits)).withColumn("shard", number)
-        self._cached.append(materialize(self._packed(dealt, tasks)).persist())
-        return Shards(self._cached[-1], count, tasks)
+            count = max(math.ceil(size / most_rows), min(cores, math.ceil(size / _ROWS_WORTH_A_TASK)))
+            folder = self._blocks(split, count, lanes=1, seed=0)
+            hands.append(_Hands(folder, self._dtype, split, Permutations(count), range(count)))
+        return Shards(tuple(hands))
 
-    def dealt(self, seed: int, epochs: range, cycles: int, workers: int) -> Iterator[Iterator[Shards]]:
-        """For each epoch its cycles, and for each cycle a shard for each worker. An epoch has every training row once.
+    def dealt(self, seed: int, epoch: int, cycles: int, workers: int) -> Iterator[Shards]:
+        """For each cycle of an epoch, a shard for each worker. Together they have every training row once.
 
-        A row's place follows from the seed, the epoch and its ``line_no``. While the caller works on one epoch, the
-        next is dealt in the background. Close the iterator to free both.
+        A row's block follows from the seed and its ``line_no``, and a block's shard from the seed and the epoch.
         """
-        deal = inheritable_thread_target(self.spark)(partial(self._deal, seed, cycles, workers))
-        with ThreadPoolExecutor(1) as dealer:
-            pending = [dealer.submit(deal, epoch) for epoch in epochs[:1]]
-            try:
-                for place in range(1, len(epochs) + 1):
-                    pending += [dealer.submit(deal, epoch) for epoch in epochs[place : place + 1]]
-                    yield pending[0].result().cycles
-                    pending.pop(0).result().release()
-            finally:
-                for future in pending:
-                    future.result().release()
-
-    def _deal(self, seed: int, cycles: int, workers: int, epoch: int) -> "_Deal":
-        """A single cycle is cached. The rows of several are written out by cycle, so that each reads only its own."""
-        if not cycles:
-            return _Deal(iter(()), lambda: None)
-        lot = _lot(cycles * workers, seed, epoch)
-        rows = self._training.withColumn("shard", lot % workers)
-        if cycles == 1:
-            packed = self._packed(rows, workers).persist()
-            packed.select().write.format("noop").mode("append").save()
-            return _Deal(iter([Shards(packed, workers, workers)]), packed.unpersist)
-        rows = rows.withColumn("cycle", (lot / workers).cast("int"))
-        staged = ScratchTable(rows.repartitionById(min(cycles * workers, shuffle_tasks(self.spark)), lot), "cycle")
-        parts = (self._packed(staged.rows.where(F.col("cycle") == cycle), workers) for cycle in range(cycles))
-        return _Deal((Shards(part, workers, workers) for part in parts), staged.remove)
-
-    def _packed(self, rows: DataFrame, tasks: int) -> DataFrame:
-        shards, dtype = rows.repartitionById(tasks, "shard").groupBy("shard"), self._dtype
-        return shards.applyInArrow(lambda examples: _pack(dtype, examples), _PACKED)
-
-
-class _Deal(NamedTuple):
-    cycles: Iterator[Shards]
-    release: Callable[[], object]
-
-
-def unpack(rows: pa.Table | pa.RecordBatch) -> Iterator[Shard]:
-    """The shards in some rows of :attr:`Shards.table`, one at a time."""
-    for number, content in zip(rows["shard"].to_pylist(), rows["content"]):
-        yield Shard(number, *pickle.loads(content.as_buffer()))
-
-
-def _lot(count: int, *salts: int) -> Column:
-    """As text the salts stay out of the generated code, which then need not be compiled again for every epoch."""
-    return F.pmod(F.xxhash64(F.lit(str(salts)), "line_no"), F.lit(count)).cast("int")
+        if bundles := cycles * workers:
+            folder, permutations = self._blocks("train", bundles, LANES, seed), Permutations.drawn(bundles, seed, epoch)
+            for first in range(0, bundles, workers):
+                yield Shards((_Hands(folder, self._dtype, None, permutations, range(first, first + workers)),))
+
+    def _blocks(self, split: str, bundles: int, lanes: int, seed: int) -> str:
+        """The folder with a split's blocks. They are written when first needed, and then serve every epoch and run."""
+        layout, lot = (split, bundles, lanes, seed), _lot(bundles * lanes, seed)
+        with self._locks[layout]:
+            if layout not in self._stored:
+                rows = self._rows.where(F.col("split") == split)
+                self._stored[layout] = store_blocks(rows, (lot / lanes).cast("int"), (lot % lanes).cast("int"), bundles)
+            return self._stored[layout].path
+
+
+def _lot(count: int, seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(str(seed)), "line_no"), F.lit(count))
 
 
 def _bytes_encoder(dtype: type):
@@ -168,16 +162,3 @@ def _bytes_encoder(dtype: type):
         return pa.array([row.tobytes() for row in to_numpy(arrays).astype(dtype)], pa.binary())
 
     return encode
-
-
-def _pack(dtype: type, examples: pa.Table) -> pa.Table:
-    examples = examples.sort_by("line_no")
-    inputs = np.frombuffer(b"".join(to_numpy(examples["inputs"])), dtype).reshape(len(examples), -1)
-    token_ids = np.empty(0, np.int64)
-    if inputs.dtype.kind == "i":
-        token_ids, places = np.unique(inputs, return_inverse=True)
-        token_ids, inputs = token_ids.astype(np.int64), places.astype(np.int32)
-    split = examples["split"][0].as_py() if "split" in examples.column_names else None
-    content = pickle.dumps((inputs, to_numpy(examples["label"]).astype(np.int8), token_ids, split))
-    ids = pa.ListArray.from_arrays([0, len(token_ids)], token_ids)
-    return pa.table({"shard": examples["shard"][:1], "token_ids": ids, "content": [content]})

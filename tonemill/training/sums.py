@@ -1,14 +1,12 @@
-"""What a pass over the shards yields, and adding it up without any process receiving it all."""
+"""Named totals of a fixed size, and adding up those of many tasks without any process receiving them all."""
 
 import math
 import pickle
-from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
-from functools import reduce
-from operator import add
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,72 +14,44 @@ from pyspark.sql.types import StructType
 from tonemill.arrays import to_numpy
 from tonemill.cluster import BROADCAST_BYTES, limit
 
-MESSAGE_SCHEMA = StructType().add("part", "long").add("sender", "long").add("sums", "binary")
-TOTALS_PART = -1
+Totals = dict[str, np.ndarray]
 
+_MESSAGES = StructType().add("sender", "long").add("totals", "binary")
 _MAX_FAN_IN = 64
 
 
-@dataclass(frozen=True)
-class Sums:
-    """The contribution of one or more shards.
-
-    Attributes:
-        totals: arrays whose size does not depend on the data.
-        rows: one row for each of the ascending ``token_ids``, if the pass trains the embedding.
-    """
-
-    totals: dict[str, np.ndarray] = field(default_factory=dict)
-    token_ids: np.ndarray | None = None
-    rows: np.ndarray | None = None
-
-    def __add__(self, other: "Sums") -> "Sums":
-        totals = {name: self.totals.get(name, 0) + other.totals.get(name, 0) for name in self.totals | other.totals}
-        if self.rows is None or other.rows is None:
-            return replace(other if self.rows is None else self, totals=totals)
-        token_ids = np.union1d(self.token_ids, other.token_ids)
-        rows = self.rows_for(token_ids, self.rows.shape[1])
-        rows[token_ids.searchsorted(other.token_ids)] += other.rows
-        return Sums(totals, token_ids, rows)
-
-    def rows_for(self, token_ids: np.ndarray, width: int) -> np.ndarray:
-        """A row for each of more ascending ids, with zeros for those that no shard has used."""
-        rows = np.zeros((len(token_ids), width))
-        if self.rows is not None:
-            rows[token_ids.searchsorted(self.token_ids)] = self.rows
-        return rows
-
-    def message(self, sender: int, part: int = TOTALS_PART) -> pa.RecordBatch:
-        """These sums as one row of ``MESSAGE_SCHEMA``."""
-        return pa.record_batch({"part": [part], "sender": [sender], "sums": [pickle.dumps(self)]})
-
-    def messages_in_parts(self, sender: int, ids_per_part: int) -> Iterator[pa.RecordBatch]:
-        """One message for the totals and one for each range of ids, so that different tasks can add them up."""
-        yield Sums(self.totals).message(sender)
-        if self.rows is not None:
-            parts, firsts = np.unique(self.token_ids // ids_per_part, return_index=True)
-            for part, own in zip(parts.tolist(), map(slice, firsts, [*firsts[1:], None])):
-                yield Sums({}, self.token_ids[own], self.rows[own]).message(sender, part)
-
-
-def condensed(messages: DataFrame, senders: int, message_bytes: int) -> DataFrame:
-    """Add up the messages of senders numbered from 0 in a tree, until one process can take what is left of a part."""
-    fan_in = min(max(2 * limit(messages.sparkSession, BROADCAST_BYTES) // message_bytes, 2), _MAX_FAN_IN)
-    while senders > fan_in:
-        groups = messages.withColumn("group", F.floor(F.col("sender") / fan_in)).groupBy("part", "group")
-        messages = groups.applyInArrow(_forward_total, MESSAGE_SCHEMA)
-        senders = math.ceil(senders / fan_in)
-    return messages
-
-
-def total_of(messages: pa.Table) -> Sums:
-    """Add messages in the order of their senders, which makes the result repeatable to the last bit."""
-    if not len(messages):
-        return Sums()
+def added(contributions: Iterable[Totals]) -> Totals:
+    """The sum for each name. The same contributions in the same order give the same sums to the last bit."""
+    totals = {}
+    for own in contributions:
+        totals |= {name: totals.get(name, 0) + value for name, value in own.items()}
+    return totals
+
+
+def total_over(
+    rows: DataFrame, tasks: int, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Totals]], totals_bytes: int
+) -> Totals:
+    """Add up, in a tree, all that ``work`` yields for the ``tasks`` partitions of ``rows``."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _message(TaskContext.get().partitionId(), added(work(batches)))
+
+    messages = rows.mapInArrow(send, _MESSAGES)
+    fan_in = min(max(2 * limit(rows.sparkSession, BROADCAST_BYTES) // totals_bytes, 2), _MAX_FAN_IN)
+    while tasks > fan_in:
+        groups = messages.withColumn("group", F.floor(F.col("sender") / fan_in)).groupBy("group")
+        messages, tasks = groups.applyInArrow(_forward_total, _MESSAGES), math.ceil(tasks / fan_in)
+    return _total_of(messages.toArrow())
+
+
+def _message(sender: int, totals: Totals) -> pa.RecordBatch:
+    return pa.record_batch({"sender": [sender], "totals": [pickle.dumps(totals)]})
+
+
+def _total_of(messages: pa.Table) -> Totals:
     in_order = np.argsort(to_numpy(messages["sender"])).tolist()
-    return reduce(add, (pickle.loads(messages["sums"][place].as_buffer()) for place in in_order))
+    return added(pickle.loads(messages["totals"][place].as_buffer()) for place in in_order)
 
 
 def _forward_total(messages: pa.Table) -> pa.Table:
-    sender, part = messages["group"][0].as_py(), messages["part"][0].as_py()
-    return pa.Table.from_batches([total_of(messages).message(sender, part)])
+    return pa.table(_message(messages["group"][0].as_py(), _total_of(messages)))
