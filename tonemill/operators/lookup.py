@@ -4,8 +4,8 @@ Joining each token to its 800-byte vector and grouping back would move some 150
 commonest words would swamp single tasks. So the words come to the posts instead:
 
 1. A table that is measured to fit ``spark.tonemill.broadcastBytes`` is broadcast, and no post moves.
-2. Of a larger table, the words that the first posts use most are broadcast up to that limit, once. A post that has no
-   other word is finished where it lies.
+2. Of a larger table, a filter of all words and the values of those that the first posts use most are broadcast up to
+   that limit, once. A post whose other words are all ruled out by the filter is finished where it lies.
 3. Only the remaining posts are dealt into blocks of about ``spark.tonemill.blockTokens`` tokens, and a join sends each
    block one copy of each word that it still lacks. These words are the rare ones, so the join has no hot key.
 """
@@ -29,6 +29,7 @@ from tonemill.cluster import BLOCK_TOKENS, BROADCAST_BYTES, limit, materialize,
 from tonemill.functions.normalization import token_count, tokens
 from tonemill.functions.stemming import stem_tokens
 from tonemill.operators.joins import broadcast_size
+from tonemill.operators.membership import WordFilter
 from tonemill.operators.text import distinct_tokens, each, with_stems
 
 _BATCH_ROWS = 10_000
@@ -107,8 +108,8 @@ class WordLookup:
         ship_package(self._spark)
         schema = schema.toNullable()
         if self._shared is None or not (self.fits or self._shared.value.decided):
-            entries = self.table if self.fits else self._most_wanted(posts)
-            self._shared = self._spark.sparkContext.broadcast(_Entries(entries.toArrow()))
+            entries = _Entries(self.table.toArrow()) if self.fits else self._most_wanted(posts)
+            self._shared = self._spark.sparkContext.broadcast(entries)
         task = _Task(work, to_arrow_schema(schema), self.stem, self._shared)
         if self.fits:
             return posts.mapInArrow(task.finish_all, schema)
@@ -128,33 +129,41 @@ class WordLookup:
         blocks = waiting.select("post", block.alias("block")).groupBy("block")
         return done.union(blocks.cogroup(rare).applyInArrow(lambda own, words: task.finish_block(own, words), schema))
 
-    def _most_wanted(self, posts: DataFrame) -> DataFrame:
-        """The posts' commonest words that fit the limit, with null values for those that the table lacks."""
+    def _most_wanted(self, posts: DataFrame) -> "_Entries":
+        """The filter, and the posts' commonest words that fit beside it, with nulls for those that the table lacks."""
+        held = WordFilter.of(self.table, self.size, limit(self._spark, BROADCAST_BYTES) // 2)
         used = with_stems(posts).select(each(F.col("stems"))) if self.stem else posts.select(each(tokens("cleaned")))
         # Demand is counted in logarithmic levels, so that only a short histogram of it has to be collected.
         counts = used.toDF("word").fillna("").groupBy("word").agg(F.floor(4 * F.log2(F.count("*"))).alias("demand"))
         wanted = materialize(counts.join(self.table, "word", "left"))
-        room, least = limit(self._spark, BROADCAST_BYTES), math.inf
+        room, least = limit(self._spark, BROADCAST_BYTES) - held.cells.nbytes, math.inf
         for demand, size in sorted(wanted.groupBy("demand").agg(broadcast_size(self.table)).collect(), reverse=True):
             if (room := room - size) >= 0:
                 least = demand
-        return wanted.where(F.col("demand") >= least).select(self.table.columns)
+        return _Entries(wanted.where(F.col("demand") >= least).select(self.table.columns).toArrow(), held)
 
 
 class _Entries:
     """Words and their values in the memory of one process.
 
+    Args:
+        held: if these are only some of a table's words, the filter of them all.
+
     Attributes:
-        decided: all words that need not be asked for again, whether or not they have a value.
+        decided: the words that are here, whether or not they have a value.
     """
 
-    def __init__(self, table: pa.Table):
-        self.decided = set(table["word"].to_pylist())
+    def __init__(self, table: pa.Table, held: WordFilter | None = None):
+        self.decided, self._held = set(table["word"].to_pylist()), held
         self.columns = []
         for name in table.column_names[1:]:
             words, values = table.select(["word", name]).drop_null().columns
             self.columns.append(({word: row for row, word in enumerate(words.to_pylist())}, to_numpy(values)))
 
+    def lacks(self, words: list[str]) -> np.ndarray:
+        """For each word, whether it has to be asked for."""
+        return np.array([word not in self.decided for word in words]) & self._held.passes(words)
+
 
 class _Tokens(NamedTuple):
     starts: np.ndarray
@@ -196,8 +205,8 @@ class _Task:
             return pa.record_batch(columns, outcomes)
 
         for batch in batches:
-            own, decided = self._tokens(batch), self.shared.value.decided
-            is_open = np.array([word not in decided for word in own.words])[own.codes]
+            own = self._tokens(batch)
+            is_open = self.shared.value.lacks(own.words)[own.codes]
             open_tokens = np.add.reduceat(is_open, own.starts[:-1])
             waits = open_tokens > 0
             if not waits.all():
