@@ -1,35 +1,67 @@
-"""Text files as numbered lines."""
+"""Text files as numbered lines.
 
-from pyspark.sql import DataFrame, SparkSession
+No line is sorted or stored for this. A first scan counts the lines of each file split, and a running total over these
+counts is the *index* of where each split starts. Every later scan adds that to a line's place in its split.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.cluster import materialize
 from tonemill.operators.joins import join_entries
 from tonemill.operators.ranking import with_running_total
 
+SPLIT = ["file_name", "split_start"]
+
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """Read a file, folder or glob as ``line_no``, ``file_name`` and the undecoded ``line_bytes``.
 
-    ``line_no`` counts from 0 without gaps, through the files in the order of their paths. The lines are not sorted
-    for this: each knows its place in its file split, and only the splits' sizes are added up.
+    ``line_no`` counts from 0 through the files in the order of their paths. With ``header``, each file's first line is
+    counted but left out. The files must stay as they are for as long as the result is used.
+    """
+    lines = scan_lines(spark, path)
+    placed = with_index(lines, with_running_total(split_sizes(lines), SPLIT, "n_lines", "lines_before"))
+    if header:
+        placed = placed.where(~F.col("opens_file"))
+    return placed.select("line_no", "file_name", without_carriage_return(F.col("line_bytes")).alias("line_bytes"))
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line_bytes`` between line feeds, with their split and a ``scan_no`` that counts up through it.
+
+    Spark divides files anew for each action, by the settings and the cores that it has at that moment. Going through
+    the scan's RDD, inside the JVM, fixes one division for good, and keeps filters from changing what is counted.
     """
-    text = spark.read.text(path, lineSep="\n")
-    raw = F.col("value").cast("binary")
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("scan_no"),
-            F.substring(raw, 1, F.length(raw) - F.endswith(raw, F.lit(b"\r")).cast("int")).alias("line_bytes"),
-        )
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("scan_no"),
+        F.col("value").cast("binary").alias("line_bytes"),
     )
-    split = ["file_name", "split_start"]
-    sizes = lines.groupBy(split).agg(F.count("*").alias("size"), F.min("scan_no").alias("first_scan_no"))
-    starts = with_running_total(sizes, split, "size", "lines_before")
-    offsets = materialize(starts.select(*split, (F.col("lines_before") - F.col("first_scan_no")).alias("offset")))
-    line_no = (F.col("scan_no") + F.col("offset")).alias("line_no")
-    return join_entries(lines, offsets, split, ["scan_no"]).select(line_no, "file_name", "line_bytes")
+    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+
+
+def split_sizes(lines: DataFrame, *figures: Column) -> DataFrame:
+    """The counting scan: ``n_lines``, ``first_scan_no`` and any other aggregates of each split."""
+    counts = F.count("*").alias("n_lines"), F.min("scan_no").alias("first_scan_no")
+    return materialize(lines.groupBy(SPLIT).agg(*counts, *figures))
+
+
+def with_index(lines: DataFrame, index: DataFrame) -> DataFrame:
+    """Give each line its split's entry, which has ``lines_before``, its own ``line_no`` and if it ``opens_file``."""
+    # A hash in place of the path lets the entries of a million splits be broadcast.
+    key = F.xxhash64(*SPLIT)
+    entries = materialize(index.withColumn("split", key).drop(*SPLIT))
+    joined = join_entries(lines.withColumn("split", key), entries, ["split"], ["scan_no"])
+    place = F.col("scan_no") - F.col("first_scan_no")
+    opens_file = (F.col("split_start") == 0) & (place == 0)
+    return joined.withColumns({"line_no": F.col("lines_before") + place, "opens_file": opens_file})
+
+
+def without_carriage_return(content: Column) -> Column:
+    """Bytes without the first half of a CRLF line end."""
+    return F.substring(content, 1, F.length(content) - F.endswith(content, F.lit(b"\r")).cast("int"))
 
 
 def is_table(path: str) -> bool:
