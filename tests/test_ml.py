@@ -1,11 +1,14 @@
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
-from tests.support import rows
-from tonemill.cluster import small_table
-from tonemill.ml import PostCleaner, SentimentClassifier
+from tests.support import rows, session_settings
+from tonemill.cluster import BROADCAST_BYTES, small_table
+from tonemill.ml import PooledFeatures, PostCleaner, SentimentClassifier, SequenceFeatures
 from tonemill.sources.outputs import Table
 
 
@@ -40,3 +43,30 @@ def test_spark_can_tune_the_settings(posts, options):
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
     search = TrainValidationSplit(estimator=classifier, estimatorParamMaps=grid, evaluator=evaluator, seed=1).fit(posts)
     assert search.validationMetrics[0] < search.validationMetrics[1] == 1
+
+
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES: 200}])
+def test_feature_stages_give_vectors_worked_out_by_hand(spark, posts, options, limits):
+    words, texts = {"vectorsPath": options["vectorsPath"], "inputCol": "text"}, ["good days, good bad", "bad", None]
+    others = small_table(spark, list(enumerate(texts)), "id int, text string").selectExpr("*", "'mine' AS cleaned")
+    stages = [PooledFeatures(outputCol="mean", **words), SequenceFeatures(sequenceLength=3, **words)]
+    with session_settings(spark, limits):
+        model = Pipeline(stages=stages).fit(posts.where("label = 1"))
+        assert rows(model.transform(others).drop("text")) == [
+            (0, "mine", DenseVector([0.25, 0.25]), [1, 0, 1], SparseVector(3, {0: 1, 1: 2})),
+            (1, "mine", DenseVector([-1, 0]), [2, 3, 3], SparseVector(3, {2: 1})),
+            (2, "mine", DenseVector([0, 0]), [2, 3, 3], SparseVector(3, {2: 1})),
+        ]
+    with pytest.raises(ValueError, match="mean already exists"):
+        model.transform(others.withColumnRenamed("id", "mean"))
+
+
+def test_any_estimator_can_follow_the_features_and_the_saved_pipeline_stands_alone(spark, posts, options, tmp_path):
+    words = {"vectorsPath": options["vectorsPath"], "inputCol": "text"}
+    features = [PooledFeatures(outputCol="mean", **words), SequenceFeatures(outputCol="counts", **words)]
+    both = VectorAssembler(inputCols=["mean", "counts"], outputCol="features")
+    model = Pipeline(stages=[*features, both, DecisionTreeClassifier(maxDepth=1)]).fit(posts)
+    model.save(f"{tmp_path}/pipeline")
+    Table(spark, tmp_path / "vectors").replace(small_table(spark, [], "word string, vector array<float>"))
+    scores = rows(PipelineModel.load(f"{tmp_path}/pipeline").transform(posts))
+    assert scores == rows(model.transform(posts)) and all(row[1] == row[-1] for row in scores)

@@ -67,12 +67,13 @@ def sequences(
     and padding is V+1.
     """
     ids = WordLookup(vocabulary, "token_id", stem)
-    special_ids = [ids.size, ids.size + 1]
+    encode = partial(padded_ids, size=ids.size, length=length)
+    return ids.apply(cleaned, encode, "token_ids", ArrayType(LongType()), keep)
 
-    def encode(matches: Matches) -> np.ndarray:
-        return np.append(matches.values.astype(np.int64), special_ids)[padded_entries(matches, length)]
 
-    return ids.apply(cleaned, encode, "token_ids", ArrayType(LongType()), keep)
+def padded_ids(matches: Matches, size: int, length: int) -> np.ndarray:
+    """The sequences of a batch, from its matches in a vocabulary of ``size`` words."""
+    return np.append(matches.values.astype(np.int64), [size, size + 1])[padded_entries(matches, length)]
 
 
 def padded_entries(matches: Matches, length: int) -> np.ndarray:
