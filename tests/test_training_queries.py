@@ -7,8 +7,10 @@ import pytest
 
 from tests import handmade
 from tests.support import rows, run_sql, session_settings
-from tonemill.cluster import OUTPUT_DIR, concurrently
+from tonemill.cluster import OUTPUT_DIR, WORKERS, concurrently
+from tonemill.functions.labels import is_usable
 from tonemill.jobs.fitting import usable_splits
+from tonemill.models.activations import Activation
 from tonemill.models.classifier import Classifier
 from tonemill.models.scoring import Scorer
 from tonemill.operators.evaluation import evaluate
@@ -16,6 +18,7 @@ from tonemill.operators.text import with_cleaned
 from tonemill.plans import inputs, training
 from tonemill.plans.sql import statement
 from tonemill.sources.outputs import Table
+from tonemill.training.progress import Optimizer
 
 EXPERIMENTS = [
     (training.mlp_experiment, "mlp", 50),
@@ -54,6 +57,14 @@ def test_fitted_models_predict_held_out_posts(spark, medium_tables, query, accur
     assert (scores.label == scores.prediction)[scores.split == "val"].mean() >= accuracy
 
 
+def test_a_query_trains_with_the_workers_of_the_session(spark, medium_tables, outputs):
+    with session_settings(spark, {WORKERS: 16}):
+        scores = training.mlp_fit(spark, medium_tables).where("split = 'val'").toPandas()
+    model, batches = outputs / "mlp_fit/model", -(-usable_rows(medium_tables)["train"] // (16 * 128))
+    assert Optimizer.load(spark, model, Classifier.load(spark, model)).updates == 10 * batches
+    assert (scores.label == scores.prediction).mean() >= 0.68
+
+
 def test_fine_tuning_moves_the_matrix(spark, medium_tables, outputs):
     matrix = training.finetune_embeddings(spark, medium_tables).toPandas().sort_values("token_id")
     assert matrix.token_id.tolist() == list(range(len(matrix)))
@@ -124,6 +135,19 @@ def test_continued_training_starts_at_the_stored_model_and_improves_it(spark, aw
     assert set(steps[0][3:]) == {0} and min(steps[-1][3:]) > 0
 
 
+def test_each_model_with_a_function_as_its_activation_gives_its_last_loss_again(spark, awkward_tables, outputs):
+    functions = {"silu": lambda x: x / (1 + np.exp(-x)), "softsign": lambda x: x / (1 + np.abs(x))}
+    course = training.mlp_custom_activation(spark, awkward_tables)
+    assert course.columns == ["activation", "step", "n", "loss", "weight_shift"]
+    posts, steps = with_cleaned(inputs.posts(spark, awkward_tables).where(is_usable())), rows(course)
+    assert [row[:2] for row in steps] == [(name, step) for name in functions for step in range(11)]
+    for (name, _, n, loss, shift), first in zip(steps[10::11], steps[::11]):
+        activation = Activation(name, functions[name])
+        saved = Classifier.load(spark, outputs / f"mlp_custom_activation/{name}/model", activation)
+        measured = evaluate(Scorer(saved).score(posts, ["label"]), []).first()
+        assert (measured.n, measured.loss) == pytest.approx((n, loss)) and loss < first[3] and shift > first[4] == 0
+
+
 @pytest.mark.parametrize("query", [training.mlp_fit, training.cnn_fit])
 def test_fitting_awkward_rows_scores_each_usable_one_and_equal_texts_alike(spark, awkward_tables, query):
     scores, sizes, tables = query(spark, awkward_tables).collect(), usable_rows(awkward_tables), handmade.awkward_rows()

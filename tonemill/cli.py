@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.cluster import OUTPUT_DIR, session_builder
-from tonemill.jobs import datasets, experiments, fitting, ingestion, prediction, prepared, refitting
-from tonemill.models.networks import ACTIVATIONS
+from tonemill.jobs import baselines, datasets, experiments, fitting, ingestion, prediction, prepared, refitting
+from tonemill.jobs.word_vectors import learn_from_delivery
+from tonemill.models.activations import ACTIVATIONS, Activation
 from tonemill.operators.features import SEQUENCE_LENGTH
 from tonemill.operators.splits import SEED, SplitPlan
 from tonemill.operators.vectors import DIMENSION
@@ -24,6 +25,7 @@ from tonemill.streaming.scoring import hourly_sentiment, score_posts
 from tonemill.streaming.sources import follow
 from tonemill.streaming.vocabulary import maintain_vocabulary
 from tonemill.training.recipes import QUICK, STUDY
+from tonemill.training.word_vectors import VectorSettings
 
 Parser = argparse.ArgumentParser
 Options = argparse.Namespace
@@ -35,7 +37,8 @@ def _posts_options(parser: Parser) -> Callable[[Options], dict]:
     parser.add_argument("--posts", required=True, help="Latin-1 CSV files, or a .parquet table of their lines")
     parser.add_argument("--test-posts", help="held-out posts; by default any file named test.csv among --posts")
     parser.add_argument("--header", action="store_true", help="discard the first record of each file")
-    return lambda options: {"posts": PostFiles(options.posts, options.test_posts, options.header)}
+    parser.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+    return lambda options: {"posts": PostFiles(options.posts, options.test_posts, options.header, options.multiline)}
 
 
 def _vectors_options(parser: Parser, required: bool = True) -> Callable[[Options], dict]:
@@ -61,6 +64,17 @@ def _length_options(parser: Parser) -> Callable[[Options], dict]:
     return lambda options: {"sequence_length": options.sequence_length}
 
 
+def _activation(name: str) -> str | Activation:
+    return name if name in ACTIVATIONS else _own_activation(name)
+
+
+def _own_activation(name: str) -> Activation:
+    try:
+        return Activation.imported(name)
+    except (ImportError, AttributeError) as failure:
+        raise argparse.ArgumentTypeError(f"there is no function {name}: {failure}") from failure
+
+
 def _recipes_options(parser: Parser, preset: str = "study") -> Callable[[Options], dict]:
     parser.add_argument("--preset", choices=_PRESETS, default=preset, help="the recipe that the options below adjust")
     parser.add_argument("--epochs", type=int)
@@ -70,8 +84,9 @@ def _recipes_options(parser: Parser, preset: str = "study") -> Callable[[Options
     parser.add_argument("--dropout", type=float)
     parser.add_argument("--workers", type=int, help="the tasks that train side by side")
     parser.add_argument("--local-steps", type=int, help="the batches that a worker takes between averagings")
+    parser.add_argument("--scale-rate", action="store_true", help="raise the learning rate to suit many workers")
     parser.add_argument("--hidden", type=int, nargs="+", help="the sizes of a perceptron's hidden layers")
-    parser.add_argument("--activation", choices=ACTIVATIONS, help="a perceptron's hidden activation")
+    parser.add_argument("--activation", type=_activation, help=f"{', '.join(ACTIVATIONS)} or module:function")
     parser.add_argument("--widths", type=int, nargs="+", help="the widths of convolutional filters")
     parser.add_argument("--filters", type=int, help="the number of filters of each width")
     return lambda options: {
@@ -113,10 +128,29 @@ def _option(name: str, passed_on: bool = True, **details) -> Callable[[Parser],
     return add
 
 
+def _saved_model_options(parser: Parser) -> Callable[[Options], dict]:
+    parser.add_argument("--model", required=True, help="a saved model")
+    parser.add_argument("--model-activation", type=_own_activation, help="module:function, if the model needs one")
+    return lambda options: {"model": options.model, "activation": options.model_activation}
+
+
 def _model_options(parser: Parser) -> Callable[[Options], dict]:
-    parser.add_argument("--model", required=True, help="a saved model; --vectors replaces those of a perceptron")
-    vectors = _vectors_options(parser, required=False)
-    return lambda options: {"model": options.model, **vectors(options)}
+    """A saved model, and vectors that may replace those of a perceptron."""
+    model, vectors = _saved_model_options(parser), _vectors_options(parser, required=False)
+    return lambda options: model(options) | vectors(options)
+
+
+def _vector_settings_options(parser: Parser) -> Callable[[Options], dict]:
+    meanings = {
+        "dimension": "the length of a word vector",
+        "window": "the tokens on either side of one that are near it",
+        "own_contexts": "how many of the commonest stems are contexts of their own",
+        "shared_contexts": "how many contexts all other stems share",
+        "seed": "fixes which stems share a context",
+    }
+    for name, meaning in meanings.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", type=int, default=vars(VectorSettings)[name], help=meaning)
+    return lambda options: {"settings": VectorSettings(**{name: vars(options)[name] for name in meanings})}
 
 
 _FEATURE_OPTIONS = (_posts_options, _vectors_options, _split_options, _stem_options)
@@ -124,7 +158,6 @@ _ENCODING_OPTIONS = (_stem_options, _length_options)
 _QUICK = partial(_recipe_options, preset="quick")
 _QUICK_PERCEPTRON, _QUICK_TUNING = partial(_QUICK, kinds=["mlp"]), partial(_QUICK, kinds=["cnn_finetune"])
 _ALL_TABLES = partial(_tables_options, post_tables=inputs.POST_TABLES)
-_SAVED_MODEL = _option("model", required=True, help="a saved model")
 _PREPARED = _option("prepared", required=True, help="the output folder of pool or encode")
 _SEED = _option("seed", passed_on=False, type=int, default=SEED, help="fixes all randomness")
 _FOLDS, _STEPS = _option("folds", type=int, default=5), _option("steps", type=int, default=10)
@@ -134,6 +167,7 @@ _JOBS = {
     "ingest-posts": (ingestion.ingest_posts, _posts_options),
     "ingest-vectors": (ingestion.ingest_word_vectors, _vectors_options),
     "upsert-vectors": (ingestion.upsert_word_vectors, _vectors_options),
+    "learn-vectors": (learn_from_delivery, _posts_options, _vector_settings_options),
     "audit": (ingestion.audit_delivery, _posts_options, _vectors_options),
     "split": (datasets.load_datasets, _posts_options, _split_options),
     "pool": (datasets.prepare_pooled_dataset, *_FEATURE_OPTIONS),
@@ -142,15 +176,16 @@ _JOBS = {
     "compare": (experiments.compare_models, *_FEATURE_OPTIONS, _length_options, _recipes_options),
     "predict": (prediction.predict_posts, _posts_options, _model_options),
     "evaluate": (prediction.evaluate_model, _posts_options, _model_options),
-    "refit": (refitting.refit_model, _posts_options, _SAVED_MODEL, _split_options, _settings_options),
+    "refit": (refitting.refit_model, _posts_options, _saved_model_options, _split_options, _settings_options),
     "fit-prepared": (prepared.fit_prepared, _PREPARED, _SEED, *_ENCODING_OPTIONS, _QUICK),
-    "score-prepared": (prepared.score_prepared, _PREPARED, _SAVED_MODEL),
+    "score-prepared": (prepared.score_prepared, _PREPARED, _saved_model_options),
     "fit": (fitting.fit_model, _ALL_TABLES, _split_options, *_ENCODING_OPTIONS, _QUICK),
+    "baselines": (baselines.fit_baselines, _ALL_TABLES, _split_options, *_ENCODING_OPTIONS),
     "tune-embeddings": (fitting.tune_embeddings, _tables_options, _split_options, *_ENCODING_OPTIONS, _QUICK_TUNING),
     "search": (fitting.search_activations, _tables_options, _split_options, _stem_options, _QUICK_PERCEPTRON),
     "compare-stemming": (fitting.compare_stemming, _tables_options, _split_options, _length_options, _QUICK),
     "cross-validate": (fitting.cross_validate, _tables_options, _SEED, _FOLDS, *_ENCODING_OPTIONS, _QUICK),
-    "refine": (fitting.refine_model, _tables_options, _SAVED_MODEL, _STEPS),
+    "refine": (fitting.refine_model, _tables_options, _saved_model_options, _STEPS),
 }
 
 # Each streaming job, with the input table whose schema its source has.

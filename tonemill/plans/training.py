@@ -1,4 +1,7 @@
-"""Training runs. Their models, histories and saves go to :func:`tonemill.cluster.output_folder`."""
+"""Training runs. Their models, histories and saves go to :func:`tonemill.cluster.output_folder`.
+
+Those in mini-batches use as many workers as ``spark.tonemill.workers`` asks for.
+"""
 
 from dataclasses import replace
 from functools import partial, reduce
@@ -8,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tonemill.cluster import concurrently, materialize, output_folder
 from tonemill.functions.labels import is_usable
-from tonemill.jobs import datasets, experiments, fitting, prepared, refitting
+from tonemill.jobs import baselines, datasets, experiments, fitting, prepared, refitting, word_vectors
+from tonemill.models.activations import Activation, sigmoid
 from tonemill.plans import inputs, stored_models
 from tonemill.plans.stored_models import MODEL_NAMES
 from tonemill.training.corpus import Corpus
@@ -29,12 +33,14 @@ def _whole_corpus(spark: SparkSession, folder: str) -> Corpus:
 
 def _experiment(spark: SparkSession, folder: str, name: str) -> DataFrame:
     posts, vectors = inputs.delivered_posts(folder), inputs.delivered_vectors(folder)
-    return experiments.run_experiment(spark, posts, vectors, output_folder(spark, f"{name}_experiment"), STUDY[name])
+    output = output_folder(spark, f"{name}_experiment")
+    return experiments.run_experiment(spark, posts, vectors, output, STUDY[name].for_session(spark))
 
 
 def _fit_and_predict(spark: SparkSession, folder: str, name: str) -> DataFrame:
     output, test_posts = output_folder(spark, f"{name}_fit"), inputs.posts(spark, folder, "test_posts")
-    return fitting.fit_model(spark, *_corpus_and_vectors(spark, folder), output, QUICK[name], test_posts=test_posts)
+    recipe = QUICK[name].for_session(spark)
+    return fitting.fit_model(spark, *_corpus_and_vectors(spark, folder), output, recipe, test_posts=test_posts)
 
 
 def mlp_experiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +61,8 @@ def cnn_finetune_experiment(spark: SparkSession, folder: str) -> DataFrame:
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """The final metrics of the study's three models on one split, with the best values marked."""
     posts, vectors = inputs.delivered_posts(folder), inputs.delivered_vectors(folder)
-    return experiments.compare_models(spark, posts, vectors, output_folder(spark, "compare_models"))
+    recipes = {name: recipe.for_session(spark) for name, recipe in STUDY.items()}
+    return experiments.compare_models(spark, posts, vectors, output_folder(spark, "compare_models"), recipes)
 
 
 def mlp_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,30 +77,42 @@ def cnn_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def finetune_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The embedding matrix after training it on the sentiment labels, with how far each row has moved."""
-    output = output_folder(spark, "finetune_embeddings")
-    return fitting.tune_embeddings(spark, *_corpus_and_vectors(spark, folder), output)
+    output, recipe = output_folder(spark, "finetune_embeddings"), QUICK["cnn_finetune"].for_session(spark)
+    return fitting.tune_embeddings(spark, *_corpus_and_vectors(spark, folder), output, recipe)
+
+
+def baseline_classifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """The validation and test predictions of logistic regression and naive Bayes on the networks' features."""
+    output, test_posts = output_folder(spark, "baseline_classifiers"), inputs.posts(spark, folder, "test_posts")
+    return baselines.fit_baselines(spark, *_corpus_and_vectors(spark, folder), output, test_posts=test_posts)
+
+
+def learn_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A vector for every stem of the corpus, learned without labels from the stems that occur near it."""
+    return word_vectors.publish_vectors(spark, inputs.posts(spark, folder), output_folder(spark, "learn_word_vectors"))
 
 
 def activation_search(spark: SparkSession, folder: str) -> DataFrame:
     """A perceptron for each hidden activation. The one with the lowest validation loss is chosen and saved."""
-    output = output_folder(spark, "activation_search")
-    return fitting.search_activations(spark, *_corpus_and_vectors(spark, folder), output)
+    output, recipe = output_folder(spark, "activation_search"), QUICK["mlp"].for_session(spark)
+    return fitting.search_activations(spark, *_corpus_and_vectors(spark, folder), output, recipe)
 
 
 def stemming_ablation(spark: SparkSession, folder: str) -> DataFrame:
     """The perceptron with and without stemming, which matters because the vectors' words are not stemmed."""
-    output = output_folder(spark, "stemming_ablation")
-    return fitting.compare_stemming(spark, *_corpus_and_vectors(spark, folder), output)
+    output, recipe = output_folder(spark, "stemming_ablation"), QUICK["mlp"].for_session(spark)
+    return fitting.compare_stemming(spark, *_corpus_and_vectors(spark, folder), output, recipe)
 
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled post's score by the one of five perceptrons that has not seen it."""
-    return fitting.cross_validate(spark, *_corpus_and_vectors(spark, folder), output_folder(spark, "cross_validate"))
+    output, recipe = output_folder(spark, "cross_validate"), QUICK["mlp"].for_session(spark)
+    return fitting.cross_validate(spark, *_corpus_and_vectors(spark, folder), output, recipe)
 
 
 def resume_training(spark: SparkSession, folder: str) -> DataFrame:
     """Validation losses of a run that is stopped halfway and restarted from its saves, beside an unbroken run's."""
-    output, recipe = output_folder(spark, "resume_training"), QUICK["mlp"]
+    output, recipe = output_folder(spark, "resume_training"), QUICK["mlp"].for_session(spark)
     first_half = replace(recipe, settings=replace(recipe.settings, epochs=STOP_AFTER_EPOCH))
 
     def stop_and_restart() -> Run:
@@ -121,6 +140,13 @@ def mlp_continue_training(spark: SparkSession, folder: str) -> DataFrame:
     return steps.drop("embedding_shift", "pad_norm")
 
 
+def mlp_custom_activation(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for that perceptron with softsign and with SiLU in its hidden layers, both passed in as functions."""
+    activations = [Activation("softsign", lambda x: x / (1 + abs(x))), Activation("silu", lambda x: x * sigmoid(x))]
+    start, output = stored_models.perceptron(spark, folder), output_folder(spark, "mlp_custom_activation")
+    return fitting.try_activations(spark, inputs.posts(spark, folder), start, activations, output)
+
+
 def cnn_continue_training(spark: SparkSession, folder: str) -> DataFrame:
     """Loss and distances moved over ten full-batch updates of the stored convolutional classifier and its matrix."""
     with _whole_corpus(spark, folder) as corpus:
@@ -137,7 +163,7 @@ def fit_prepared_features(spark: SparkSession, folder: str) -> DataFrame:
     def held_out_scores(name: str) -> DataFrame:
         output, tables = f"{root}/{name}", f"{root}/{name}/prepared"
         preparations[name](spark, posts, vectors, tables)
-        prepared.fit_prepared(spark, tables, output, QUICK[name])
+        prepared.fit_prepared(spark, tables, output, QUICK[name].for_session(spark))
         scores = prepared.score_prepared(spark, tables, f"{output}/model", output)
         held_out = scores.where((F.col("split") != "train") & is_usable(content="probability"))
         return held_out.select(F.lit(name).alias("model_name"), "*")
@@ -165,7 +191,7 @@ def refit_on_new_posts(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     def both_fits(name: str) -> DataFrame:
-        recipe, first, second = QUICK[name], f"{root}/{name}/first", f"{root}/{name}/second"
+        recipe, first, second = QUICK[name].for_session(spark), f"{root}/{name}/first", f"{root}/{name}/second"
         before = corpus.train(recipe, first).course
         model, old_val = f"{first}/model", old.where(is_val)
         after = refitting.refit_model(spark, delivery, model, second, recipe.settings, earlier_val=old_val)
