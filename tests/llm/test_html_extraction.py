@@ -162,6 +162,34 @@ def test_plain_notices_go_from_a_host_with_two_templates_or_five_pages(spark, gr
     assert [text for *_, text in found] == [text for *_, text in pages]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><div class=intro><h1>{}</h1><p>{}</p></div><div class=body><p>{}<p>{}</div></main>",
+        "<nav>x</nav><div class=p><div class=i><h1>{}</h1><p>{}</div><div class=b><p>{}<p>{}</div></div><p>no</p>",
+        "<article><h1>{}</h1><p>{}<section id=side-effects><p>{}</section><div id=related-work><p>{}</div></article>",
+        "<article><h1>{}</h1><p>{}<section id=discussion>{}</section><p class=binary-search>{}<p class=search-box>no",
+        "<div><h1>{}</h1><p>{}<h2 id=side-effects>{}</h2><section id=ad-hoc-methods>{}</section><p id=search>no</div>",
+        "<article><article><h2>{}</h2><p>{}<p>{}<p>{}</article><article><p>no</article></article>",
+    ],
+)
+def test_neither_a_lead_of_any_length_nor_a_topic_in_a_name_costs_an_article_its_body(layout):
+    for lead in (1, 20, 40, 400, 4000):
+        blocks = [line(1, 5), line(2, lead), line(3, 200), line(4, 100)]
+        assert alone(layout.format(*blocks)) == "\n".join(blocks)
+
+
+def test_a_body_follows_its_lead_across_the_template_and_keeps_the_links_that_its_host_does_not_repeat(spark):
+    layouts = [
+        "<div class=i><h1>{}</h1><p>{}</div><div>Share it</div><div class=b><p>{}<ul><li><a>{}</a></ul><p>{}</div>",
+        "<article><h1>{}</h1><p>{}<p>{}<table><tr><td><a>{}</a><td>{}</table><ul><li><a>Back to top</a></ul></article>",
+    ]
+    blocks = [[line(n, 5), line(100 + n, 40), line(200 + n, 90), f"Town {n}", line(300 + n, 9)] for n in range(30)]
+    pages = [(f"http://{host}.example", layout.format(*own)) for host, layout in enumerate(layouts) for own in blocks]
+    found = extracted(spark, [(n, *own) for n, own in enumerate(pages)])
+    assert [text for *_, text in found] == ["\n".join(own) for own in blocks] * 2
+
+
 def test_quotations_and_copies_within_a_host_stay(spark):
     made = {
         "quoting": [page("obscure", n, **{"second": line(7, 60)} if n % 3 == 0 else {}) for n in range(30)],

@@ -37,6 +37,17 @@ _FURNITURE_WORDS = {
 _HEADER_WORDS = {"head", "header"}
 # Words by which a class tells of the layout around an element, as in "has-sidebar", and not of the element itself.
 _LAYOUT_WORDS = {*"category has no tag with without".split()}
+# Those of the words above that an article may be about, as in "side-effects" or "binary-search".
+_TOPIC_WORDS = {
+    *"advertising alert complementary consent cookie cookies copyright dialog discussion foot head menu modal".split(),
+    *"navigation notice recommended related replies reply respond search share sharing side social".split(),
+}
+# Words that only tell the position or shape of furniture, as in "related-posts" or "search-box".
+_SHAPE_WORDS = {
+    *"area articles bar block bottom box buttons container content form icons left links list media panel post".split(),
+    *"posts right section site slot stories this top user wrap wrapper".split(),
+}
+_MARKING_WORDS = _COMMENT_WORDS | _FURNITURE_WORDS | _HEADER_WORDS | _SHAPE_WORDS
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -63,6 +74,8 @@ class Element:
             heading, list or section has the place of its container.
         furniture: whether the markup says that this is no part of an article.
         header: whether it is in a header, of which only the page's title and the main content's headings count.
+        has_prose: for an article, whether a block other than a heading or link has been read in it.
+        has_furniture: for a container, whether there is furniture directly in it.
         first: the number of its first block.
         last: the number of the first block after it.
     """
@@ -76,6 +89,8 @@ class Element:
     header: bool = False
     link: bool = False
     main: bool = False
+    has_prose: bool = False
+    has_furniture: bool = False
     first: int = 0
     last: int = 0
 
@@ -118,14 +133,18 @@ class _Traits(NamedTuple):
 
 
 @lru_cache(maxsize=4096)
-def _traits(source: str) -> _Traits:
+def _traits(source: str, in_main: bool, is_part_of_text: bool) -> _Traits:
+    """What an element's attributes say. The id of a section or heading, a part of the text, usually names its topic."""
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     words = set()
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+    for key, name in ((key, name) for key in ("class", "id", "role") for name in attributes.get(key, "").split()):
         chosen = " ".join(piece for piece in re.split("[-_]", name) if not _GENERATED_NAME.search(piece))
         parts = {part.lower() for part in _NAME_PART.findall(chosen)}
-        if not parts & _LAYOUT_WORDS:
-            words |= parts
+        is_whole = parts <= _MARKING_WORDS
+        if parts & _LAYOUT_WORDS or (key == "id" and is_part_of_text and not is_whole and "comments" not in parts):
+            continue
+        may_be_topic = in_main and (not is_whole or (key == "id" and len(parts) == 1))
+        words |= parts - _TOPIC_WORDS if may_be_topic else parts
     return _Traits(
         _SERIAL_NUMBER.sub("", attributes.get("class") or attributes.get("id", "")),
         "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", ""))),
@@ -189,7 +208,7 @@ class _Reader:
             self._end(tag)
         if tag in _VOID or tag in ("html", "head", "body") or (tag == "svg" and attributes.endswith("/")):
             return
-        element = self._element(tag, _traits(attributes))
+        element = self._element(tag, _traits(attributes, self._open[-1].main, tag == "section" or tag in HEADINGS))
         self._open.append(element)
         self._open_tags[tag] += 1
         if tag in _BLOCKS:
@@ -219,13 +238,15 @@ class _Reader:
         is_title = element.tag == "h1" and self._title.startswith(text)
         if text and (not element.header or is_title or (element.main and element.tag in HEADINGS)):
             self.blocks.append(Block(text, element, 2 * self._link_length > len(text)))
+            if element.article and element.tag not in HEADINGS and not self.blocks[-1].is_link:
+                element.article.has_prose = True
         self._pieces, self._link_length = [], 0
 
     def _element(self, tag: str, traits: _Traits) -> Element:
         outer, parent = self._open[-1], self._open_blocks[-1]
         self._elements += 1
-        # An article inside another is, by the HTML standard, something like a comment on it.
-        is_comment = traits.named_comment or (tag == "article" and bool(outer.article))
+        # An article inside another is, by the HTML standard, something like a comment on what that has said.
+        is_comment = traits.named_comment or (tag == "article" and bool(outer.article) and outer.article.has_prose)
         looks_like_furniture = is_comment or (self._drops_furniture and (traits.named_furniture or tag == "form"))
         is_suspect = looks_like_furniture and self._elements not in self._known_wrappers
         if is_suspect:
@@ -247,4 +268,6 @@ class _Reader:
         )
         if tag == "article" and not outer.article:
             element.article = element
+        if is_furniture:
+            element.container.has_furniture = True
         return element

@@ -28,13 +28,15 @@ from xxhash import xxh3_64_intdigest
 from tonemill.cluster import materialize, shuffle_tasks
 from tonemill.llm import tasks
 from tonemill.llm.host_totals import Report, Step, combined, in_steps
-from tonemill.llm.html_outline import BODY_LENGTH, Outline
+from tonemill.llm.html_outline import Outline
 from tonemill.llm.suffix_array import distinct_runs, most_around, pages_sharing
 from tonemill.llm.words import Words, extended, scrambled
 from tonemill.operators.joins import join_entries
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _COVERED_SHARE = 0.8
+# A page with less prose is also read with its furniture, and repeated prose of less may be a notice on any page.
+BODY_LENGTH = 200
 # So many standard deviations above its mean, a count of pages is no longer put down to chance.
 _DEVIATIONS = 3
 _OUTLINES = "page_id bigint, url string, host string, groups int, page binary, lot bigint"

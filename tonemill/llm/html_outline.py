@@ -1,14 +1,14 @@
 """A page reduced to what is needed to pick its article, once it is known which blocks its host repeats."""
 
 from collections import Counter
+from collections.abc import Iterable
 from itertools import accumulate, groupby
 from typing import NamedTuple
 
 from tonemill.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, read_blocks
 
-_PROSE, _LINKED_PARAGRAPH, _NAVIGATION, _HEADING, _TITLE = range(5)
-# So many characters of prose are an article's body, and no longer a byline.
-BODY_LENGTH = 200
+_PROSE, _LINKED_PARAGRAPH, _LINKED_ITEM, _NAVIGATION, _HEADING, _TITLE = range(6)
+_ITEMS = {"dd", "dt", "li", "td", "th"}
 
 
 class Container(NamedTuple):
@@ -16,6 +16,8 @@ class Container(NamedTuple):
 
     first: int
     last: int
+    in_main: bool
+    has_furniture: bool
     place: int
     parent: int
     article: int
@@ -75,31 +77,49 @@ class Outline(NamedTuple):
     def main_text(self, is_template: list[bool]) -> str:
         """The article among the blocks that are not template.
 
-        The template cuts the article's container into unique runs. These are kept up to the first that is long enough
-        to be a body. A later one is kept if it goes on in the same kind of container, which reader comments do not.
+        The template cuts the article's container into unique runs. All are kept but those that follow a whole body in
+        containers of another kind, as reader comments do. Outside an ``article`` element, list items and table cells
+        that are links stay only between its paragraphs.
         """
         weights = [
             len(text) * (kind == _PROSE and not template)
             for text, kind, template in zip(self.texts, self.kinds, is_template)
         ]
-        enough = min(BODY_LENGTH, sum(weights) / 5)
-        kept, body = [], None
-        for template, blocks in groupby(self._scope(is_template, weights, enough), key=is_template.__getitem__):
-            run, places = list(blocks), Counter()
-            for block in run:
-                places[self.containers[self.holders[block]].place] += weights[block]
-            if not template and (body is None or places[body]):
+        kept, prose, places, length = [], [], set(), 0
+        for template, blocks in groupby(self._scope(is_template, weights), key=is_template.__getitem__):
+            if template:
+                continue
+            run = list(blocks)
+            own = [block for block in run if weights[block]]
+            held = self._held(own, weights)
+            own_places = {self.containers[holder].place for holder in held}
+            # A repeated heading opens something else, even after a single paragraph.
+            paragraphs = len(prose) + (bool(prose) and self.kinds[run[0] - 1] == _HEADING)
+            if places & own_places or not _is_body(paragraphs, length, max(held.values(), default=0)):
                 kept += run
-                if body is None and places.total() >= max(enough, 1):
-                    body = max(places, key=places.get)
+                prose += own
+                places |= own_places
+                length += held.total()
+        between = range(prose[0], prose[-1]) if prose else ()
         kept = [block for block in kept if self.kinds[block] != _NAVIGATION]
+        kept = [block for block in kept if self.kinds[block] != _LINKED_ITEM or block in between]
         with_prose = {self.holders[block] for block in kept if self.kinds[block] != _LINKED_PARAGRAPH}
-        return "\n".join(self.texts[block] for block in kept if self.holders[block] in with_prose)
+        in_article = (number for number, container in enumerate(self.containers) if container.article)
+        wanted = with_prose.union(in_article if with_prose else ())
+        return "\n".join(self.texts[block] for block in kept if self.holders[block] in wanted)
 
-    def _scope(self, is_template: list[bool], weights: list[int], enough: float) -> list[int]:
-        """The blocks of the best ``article`` element, or else of the smallest container with the title and a body.
+    def _held(self, blocks: Iterable[int], weights: list[int]) -> Counter:
+        """By container, the weight of those of ``blocks`` that are its own paragraphs."""
+        held = Counter()
+        for block in blocks:
+            held[self.holders[block]] += weights[block]
+        return held
+
+    def _scope(self, is_template: list[bool], weights: list[int]) -> list[int]:
+        """The blocks of the best ``article`` element, or else of a container around the title.
 
-        A section goes on in the sections of its kind that follow it.
+        That grows through the main content, through containers that add nothing but unique text, and for as long as it
+        holds only a lead and the page's heaviest prose lies outside. A section goes on in the next of its kind.
         """
         if not self.texts:
             return []
@@ -108,26 +128,42 @@ class Outline(NamedTuple):
         titled = {self.containers[self.holders[title]].article for title in titles}
 
         def weight(number: int) -> int:
-            return totals[self.containers[number].last] - totals[self.containers[number].first]
+            return _within(totals, self.containers[number])
+
+        def grows(number: int) -> bool:
+            own, outer = self.containers[number], self.containers[self.containers[number].parent]
+            adds_layout = outer.has_furniture or _within(layout, outer) > _within(layout, own)
+            is_lead = weight(number) < heaviest and not _is_body(_within(paragraphs, own), weight(number), heaviest)
+            return outer.in_main or (own.parent > 0 and not adds_layout) or is_lead
 
         articles = sorted({container.article for container in self.containers} - {0})
         best = max(articles, key=lambda article: (article in titled, weight(article)), default=0)
-        if not best or not (best in titled or weight(best) >= enough):
-            held = Counter()
-            for holder, own in zip(self.holders, weights):
-                held[holder] += own
+        if not best or not (best in titled or 5 * weight(best) >= totals[-1]):
+            held = self._held(range(len(weights)), weights)
+            heaviest, paragraphs = max(held.values()), list(accumulate(map(bool, weights), initial=0))
+            links = (kind in (_LINKED_ITEM, _NAVIGATION) for kind in self.kinds)
+            layout = list(accumulate(map(max, is_template, links), initial=0))
             best = self.holders[titles[0]] if titles else max(held, key=held.get)
-            while best and weight(best) < enough:
+            while best and grows(best):
                 best = self.containers[best].parent
         chosen = self.containers[best]
         for other in self.containers[best + 1 :] if chosen.is_section else ():
-            if other.first == chosen.last and other[2:] == chosen[2:]:
+            if other.first == chosen.last and other[4:] == chosen[4:]:
                 chosen = chosen._replace(last=other.last)
         inside = range(chosen.first, chosen.last)
         has_title = any(title in inside for title in titles)
         return [*([] if has_title else [title for title in titles if title < inside.start][-1:]), *inside]
 
 
+def _is_body(paragraphs: int, length: int, rival: int) -> bool:
+    """Whether some prose is more than a lead, beside another container with prose of the length ``rival``."""
+    return paragraphs > 1 and 2 * length >= rival
+
+
+def _within(running_totals: list[int], container: Container) -> int:
+    return running_totals[container.last] - running_totals[container.first]
+
+
 def _heads_site(element: Element) -> bool:
     """A title in a header outside the main content is the site's name, unless the page has no other."""
     return element.header and not element.main
@@ -135,7 +171,8 @@ def _heads_site(element: Element) -> bool:
 
 def _container(element: Element, numbers: dict[Element, int]) -> Container:
     parent, article = numbers.get(element.container, 0), numbers.get(element.article, 0)
-    return Container(element.first, element.last, element.place, parent, article, element.tag == "section")
+    content = element.first, element.last, element.main, element.has_furniture
+    return Container(*content, element.place, parent, article, element.tag == "section")
 
 
 def _holder(block: Block) -> Element:
@@ -148,6 +185,8 @@ def _holder(block: Block) -> Element:
 def _kind(block: Block) -> int:
     if block.element.tag in HEADINGS:
         return _TITLE if block.element.tag == "h1" else _HEADING
+    if block.is_link and block.element.tag in _ITEMS:
+        return _LINKED_PARAGRAPH if block.element.article else _LINKED_ITEM
     if block.is_link:
         return _LINKED_PARAGRAPH if block.element.tag == "p" else _NAVIGATION
     return _PROSE
