@@ -115,11 +115,17 @@ class Outline(NamedTuple):
             held[self.holders[block]] += weights[block]
         return held
 
+    def _heaviest_after(self, number: int, weights: list[int]) -> float:
+        """The most prose that one container holds behind another. A lone line in one around it may be a footer."""
+        later = [block for block in range(self.containers[number].last, len(weights)) if weights[block]]
+        lines, held = Counter(self.holders[block] for block in later), self._held(later, weights)
+        return max((held[own] / (5 if own < number and lines[own] == 1 else 1) for own in held), default=0)
+
     def _scope(self, is_template: list[bool], weights: list[int]) -> list[int]:
         """The blocks of the best ``article`` element, or else of a container around the title.
 
         That grows through the main content, through containers that add nothing but unique text, and for as long as it
-        holds only a lead and the page's heaviest prose lies outside. A section goes on in the next of its kind.
+        holds only a lead and heavier prose follows. A section goes on in the next of its kind.
         """
         if not self.texts:
             return []
@@ -140,10 +146,10 @@ class Outline(NamedTuple):
         best = max(articles, key=lambda article: (article in titled, weight(article)), default=0)
         if not best or not (best in titled or 5 * weight(best) >= totals[-1]):
             held = self._held(range(len(weights)), weights)
-            heaviest, paragraphs = max(held.values()), list(accumulate(map(bool, weights), initial=0))
+            best = self.holders[titles[0]] if titles else max(held, key=held.get)
+            heaviest, paragraphs = self._heaviest_after(best, weights), list(accumulate(map(bool, weights), initial=0))
             links = (kind in (_LINKED_ITEM, _NAVIGATION) for kind in self.kinds)
             layout = list(accumulate(map(max, is_template, links), initial=0))
-            best = self.holders[titles[0]] if titles else max(held, key=held.get)
             while best and grows(best):
                 best = self.containers[best].parent
         chosen = self.containers[best]
