@@ -5,9 +5,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import documents, odd_rows, prose, words_of
+from tests.llm.corpora import documents, odd_rows, prose, words_of, write_corpus
 from tests.support import evaluated, rows
-from tonemill.llm import mixing
+from tonemill.cluster import small_table
+from tonemill.llm import mixing, queries
 from tonemill.llm.mixing import capped_targets, mix_sources, van_der_corput
 
 CORPUS = odd_rows() + [(n, prose(n, 20 + n), ["web", "news", "web", "wiki", None][n % 5]) for n in range(150)]
@@ -80,6 +81,18 @@ def test_applying_a_mix_repeats_and_drops_whole_rows(spark):
     assert rows(mixed.groupBy("source").count()) == [("a", 44), ("b", 10)]
 
 
+def test_rows_that_differ_only_in_another_column_are_each_kept(spark):
+    table = [(None, "same words", "a", *extras) for extras in [("u1", None), ("u2", None), (None, "u1")]]
+    docs = small_table(spark, table, "doc_id bigint, text string, source string, url string, extras string")
+    assert Counter(rows(mix_sources(docs, [1], volume=2).apply(docs))) == Counter(2 * table)
+
+
+def test_the_query_reports_slots_in_which_the_sources_take_turns(spark, tmp_path):
+    folder = write_corpus(tmp_path, [(n, prose(n, 1024), "abc"[n % 3]) for n in range(48)], [])
+    reached = queries.source_mix(spark, folder).where("taken > 0").orderBy("first_slot").collect()
+    assert {row.source for row in reached[:8]} == set("abc")
+
+
 @pytest.mark.parametrize("corpus", [[], [(1, None, "a"), (2, " ", None)]])
 def test_without_words_nothing_is_taken(spark, corpus):
     shares = mix_sources(documents(spark, corpus), [1]).shares()

@@ -55,6 +55,14 @@ def test_a_piece_goes_to_the_fullest_bin_with_room():
     assert best_fit(np.array([6, 5, 4, 4, 1]), 10).tolist() == [0, 1, 0, 1, 1]
 
 
+def test_copies_can_be_kept_apart_also_across_exchanges(spark):
+    assert best_fit(np.array([5, 5, 4, 4, 1]), 10, "aabbc").tolist() == [0, 1, 1, 0, 0]
+    pieces = small_table(spark, [(n or None, 0, 0, 5 + n * 7 % 50, n) for n in range(90)] * 3, PIECES)
+    placed = pack_pieces(pieces, 100, partition_pieces=150, copies_apart=True).collect()
+    assert len({(row.sequence_id, row.doc_id) for row in placed}) == len(placed) == 270
+    assert sequence_count(placed, 100) <= 1.05 * sum(row.length for row in placed) / 100
+
+
 def test_only_long_documents_are_cut_and_the_short_piece_comes_first(spark, tokenizer_path, plain_ids):
     corpus = odd_rows() + [(n, " a" * n, "web") for n in (62, 63, 64, 127)]
     corpus += [(n, prose(n, n), "web") for n in range(30)]

@@ -44,19 +44,23 @@ class Mixture(NamedTuple):
     documents: DataFrame
     schedule: DataFrame
 
-    def shares(self) -> DataFrame:
-        """``doc_id``, ``size``, ``source_size``, the source's ``target``, the words ``taken`` and ``source``."""
-        taken = self.schedule.groupBy("row_no").agg(F.sum("words").alias("taken"))
+    def shares(self, with_slots: bool = False) -> DataFrame:
+        """``doc_id``, ``size``, ``source_size``, the source's ``target``, the words ``taken`` and ``source``.
+
+        Args:
+            with_slots: add ``first_slot``, where the schedule first reaches the document. Null if it never does.
+        """
+        taken = self.schedule.groupBy("row_no").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
         joined = self.documents.join(taken, "row_no", "left").fillna(0, "taken")
-        return joined.select("doc_id", "size", "source_size", "target", "taken", "source")
+        return joined.select("doc_id", "size", "source_size", "target", "taken", "source", *["first_slot"] * with_slots)
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed table's rows, whole and with all columns, once for each pass that takes at least half of them."""
         key = unused_name(docs, "content")
         passes = self.schedule.groupBy("row_no", "epoch").agg(F.sum("words").alias("words"))
         uses = passes.join(self.documents, "row_no").where(2 * F.col("words") >= F.col("size"))
-        distinct = docs.withColumn(key, _content()).dropDuplicates([key])
-        return distinct.join(uses.select(F.col("content").alias(key)), key).drop(key)
+        distinct = docs.withColumn(key, F.struct(_content().alias("content"), _extras(docs))).dropDuplicates([key])
+        return distinct.join(uses.select(F.struct("content", "extras").alias(key)), key).drop(key)
 
 
 def mix_sources(
@@ -74,7 +78,8 @@ def mix_sources(
 
     A null source is a source of its own. A null or empty text has size 0 and is never taken. Every row is a document,
     also a repeated one or one with a null id, and a long one simply spans many slots. An empty table gives an empty
-    mix. Only ``doc_id``, ``source`` and ``text`` are read. The result follows from the rows and ``seed`` alone.
+    mix. Rows that tie in ``doc_id``, ``source`` and ``text`` go by a hash of their other columns, so the result follows
+    from the rows and ``seed`` alone.
 
     Args:
         weights: by source name, where an unnamed source gets nothing; or a pattern that is repeated over the sources
@@ -88,6 +93,7 @@ def mix_sources(
             F.col("source").cast("string"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
             _content().alias("content"),
+            _extras(docs),
         )
     )
     names, sizes = _source_sizes(sized)
@@ -128,6 +134,12 @@ def _content() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), digest.alias("digest"))
 
 
+def _extras(docs: DataFrame) -> Column:
+    """A hash of all other columns. As JSON, a null cannot pass for its neighbour's value, and maps can be hashed."""
+    others = (f"`{name.replace('`', '``')}`" for name in docs.drop("doc_id", "source", "text").columns)
+    return F.xxhash64(F.to_json(F.struct(F.lit(0), *others))).alias("extras")
+
+
 def _source_sizes(sized: DataFrame) -> tuple[list[str | None], list[int]]:
     totals = sized.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
@@ -155,7 +167,7 @@ def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     used = documents.where((F.col("size") > 0) & (F.col("passes") > 0))
     passes = used.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("passes") - 1)))
     shuffled = passes.withColumn("lot", F.xxhash64("content", "epoch", F.lit(seed))).drop("content", "name", "target")
-    streams = with_running_total(shuffled, ["source_no", "epoch", "lot", "row_no"], "size", "place")
+    streams = with_running_total(shuffled, ["source_no", "epoch", "lot", "extras", "row_no"], "size", "place")
 
     start = F.col("place") - F.col("words_before")
     spans = streams.withColumns({"start": start, "stop": F.least(start + F.col("size"), "quota")}).where("start < stop")

@@ -10,6 +10,8 @@ partitions and are packed again. A new packing is taken only if it is no worse,
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +62,12 @@ def cut_documents(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, partition_pieces: int = 32_768, exchanges: int = 2, keep: Sequence[str] = ()
+    pieces: DataFrame,
+    capacity: int,
+    partition_pieces: int = 32_768,
+    exchanges: int = 2,
+    keep: Sequence[str] = (),
+    copies_apart: bool = False,
 ) -> DataFrame:
     """Give each piece of :func:`cut_documents` a ``sequence_id`` and its ``offset`` there, without gaps from 0.
 
@@ -72,6 +79,7 @@ def pack_pieces(
         partition_pieces: about how many pieces one task packs at a time.
         exchanges: how often at most the partitions with a gap exchange pieces.
         keep: further narrow columns that go along with each piece.
+        copies_apart: whether the repeats of a piece must go to different sequences, so that none can be copied from.
     """
     schema = StructType([*StructType.fromDDL(_PLACED), *pieces.select(*keep).schema])
     stored = materialize(pieces.select(*_PIECE_COLUMNS, *keep, F.spark_partition_id().alias("origin")))
@@ -83,7 +91,7 @@ def pack_pieces(
         group = tasks.hashed_group(groups, "sequence_id", F.lit(turn)) if turn else F.col("number") % groups
         grouped = waiting.select(*_PIECE_COLUMNS, *keep, "number", "sequence_id", group.cast("int").alias("group"))
         dealt = tasks.dealt(grouped, "group", groups)
-        placed = tasks.map_groups(dealt, "group", partial(_repack, capacity, keep), schema)
+        placed = tasks.map_groups(dealt, "group", partial(_repack, capacity, keep, copies_apart), schema)
         if turn == exchanges or groups == 1:
             break
         placed = materialize(placed)
@@ -94,20 +102,26 @@ def pack_pieces(
     return reduce(DataFrame.union, settled, placed).drop("number", "has_room")
 
 
-def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The bin of each length, when each in turn goes to the fullest bin that has room for it."""
+def best_fit(lengths: np.ndarray, capacity: int, kinds: Sequence | None = None) -> np.ndarray:
+    """The bin of each length, when each in turn goes to the fullest bin that has room for it.
+
+    Neighbours whose ``kinds`` are equal get different bins.
+    """
     rooms, bins_with_room, bins, opened = [], {}, [], 0
-    for length in lengths.tolist():
-        place = bisect_left(rooms, length)
-        if place == len(rooms):
-            chosen, room, opened = opened, capacity, opened + 1
-        else:
-            room = rooms[place]
-            chosen = bins_with_room[room].pop()
-            if not bins_with_room[room]:
-                del rooms[place], bins_with_room[room]
-        bins.append(chosen)
-        if left := room - length:
+    for _, alike in groupby(zip(kinds or range(len(lengths)), lengths.tolist()), itemgetter(0)):
+        taken = []
+        for _, length in alike:
+            place = bisect_left(rooms, length)
+            if place == len(rooms):
+                chosen, room, opened = opened, capacity, opened + 1
+            else:
+                room = rooms[place]
+                chosen = bins_with_room[room].pop()
+                if not bins_with_room[room]:
+                    del rooms[place], bins_with_room[room]
+            bins.append(chosen)
+            taken.append((room - length, chosen))
+        for left, chosen in filter(itemgetter(0), taken):
             if left not in bins_with_room:
                 insort(rooms, left)
             bins_with_room.setdefault(left, []).append(chosen)
@@ -152,14 +166,15 @@ def _cut(
         yield [*columns, pa.ListArray.from_arrays(edges, ids.astype(np.int32))] if with_ids else columns
 
 
-def _repack(capacity: int, keep: Sequence[str], pieces: pa.Table) -> tasks.Columns:
+def _repack(capacity: int, keep: Sequence[str], copies_apart: bool, pieces: pa.Table) -> tasks.Columns:
     """Pack whole sequences again. A sequence is named after its first piece, whose number is unique in the corpus."""
     pieces = pieces.sort_by([("number", "descending")])
     lengths, numbers = to_numpy(pieces["length"]), to_numpy(pieces["number"])
     if lengths[0] > capacity:
         raise ValueError(f"A piece of {lengths[0]} tokens does not fit a sequence of {capacity}.")
     as_they_came = np.unique(to_numpy(pieces["sequence_id"]), return_inverse=True)[1]
-    bins = min(best_fit(lengths, capacity), as_they_came, key=np.max)
+    alike = list(zip(*pieces.select(_PIECE_COLUMNS).to_pydict().values())) if copies_apart else None
+    bins = min(best_fit(lengths, capacity, alike), as_they_came, key=np.max)
     loads, order = np.bincount(bins, lengths).astype(np.int64), np.argsort(bins, kind="stable")
     offsets = np.empty_like(lengths)
     offsets[order] = tasks.offsets_of(lengths[order])[:-1] - tasks.offsets_of(loads)[bins[order]]

@@ -55,9 +55,10 @@ def training_mixture(docs: DataFrame) -> Mixture:
     return mix_sources(docs, weights=[3, 1, 2], volume=1.5, max_passes=2)
 
 
-def training_sequences(docs: DataFrame) -> DataFrame:
+def training_sequences(docs: DataFrame, copies_apart: bool = False) -> DataFrame:
     """The pieces of ``docs``, each document ended by id 0, placed in sequences of 2048 tokens."""
-    return pack_pieces(cut_documents(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, end_id=0), SEQUENCE_TOKENS)
+    pieces = cut_documents(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, end_id=0)
+    return pack_pieces(pieces, SEQUENCE_TOKENS, copies_apart=copies_apart)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,8 +108,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the training mixture takes from each document."""
-    return training_mixture(spread(read_table(spark, folder, "documents"), "doc_id")).shares()
+    """How many words the training mixture takes from each document, and in which slot it first does."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    return training_mixture(spread(docs, "doc_id")).shares(with_slots=True)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

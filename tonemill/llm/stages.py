@@ -3,7 +3,8 @@
 Each takes the session, the documents that the stage before kept, and the folder of input tables, from whose labelled
 documents the two classifiers learn. All but the last return rows of ``docs`` unchanged, with all their columns,
 whatever these are called. A null text counts as empty, a text of any length is read whole, null ids and repeated rows
-are documents like others, and no documents give no rows.
+are documents like others, and no documents give no rows. Equal texts tie in both classifiers, and so stay or go
+together; a score exactly at a threshold counts as good, and as toxic.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,5 +41,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the tokens of every row in training sequences, and return one row for each piece."""
-    return queries.training_sequences(spread(docs, "doc_id"))
+    """Place the tokens of every row in training sequences, and return one row for each piece.
+
+    No sequence gets a piece twice, though the mix repeats documents. Pieces of equal length are placed by ``doc_id``.
+    """
+    return queries.training_sequences(spread(docs, "doc_id"), copies_apart=True)
