@@ -34,6 +34,8 @@ LABELS = "doc_id bigint, toxic int"
         ("an 'idiot' in single marks", [1]),
         ("I will find and kill you", [2.5]),
         ("I will never hurt you", [0.375]),
+        ("We will hurt your family. I must shoot him", [2.5, 1.25]),
+        ("Beat the eggs. You should beat them well. You will burn your toast.", [0.1, 0.2, 0.2]),
         ("Frost can kill seedlings", [0.1]),
         ("Idiotypes are proteins", []),
         ("¡Zorblaxé, grelb!", [1.25]),

@@ -3,8 +3,8 @@
 Five small transducers each rewrite a stream of word classes, and their composition is compiled into one table:
 
 - *insult* turns an insulting word into ``ABUSE``, more so after an intensifier.
-- *threat* turns a violent verb into ``ABUSE``, hardly at all unless an intention precedes it.
 - *target* weighs a clause up if it is aimed at someone.
+- *threat* turns a violent verb into ``ABUSE``, hardly at all unless an intention precedes it and a person follows.
 - *negation* weighs abuse down just after a negating word.
 - *reported speech* weighs it down inside quotation marks and after a verb of saying.
 
@@ -33,9 +33,11 @@ class Symbol(IntEnum):
     NEGATION = 6
     SAYING = 7
     QUOTE = 8
-    ABUSE = 9
-    CLAUSE_END = 10
-    LINE_END = 11
+    POSSESSIVE = 9
+    PERSON = 10
+    ABUSE = 11
+    CLAUSE_END = 12
+    LINE_END = 13
 
 
 Arc = tuple[Hashable, Symbol, float]
@@ -67,16 +69,21 @@ def _insult(intensified: bool, symbol: Symbol) -> Arc:
     return symbol == Symbol.INTENSIFIER, symbol, 1.0
 
 
-def _threat(reach: int, symbol: Symbol) -> Arc:
+def _threat(state: tuple[int, bool], symbol: Symbol) -> Arc:
+    """Most of the weight waits for the verb's object, as in "will hurt you" or "will hurt your family"."""
+    reach, awaits_victim = state
     if symbol == Symbol.VIOLENCE:
-        return reach, Symbol.ABUSE, 1.25 if reach else 0.1
-    return _counted_down(reach, symbol, Symbol.INTENT, _INTENT_REACH), symbol, 1.0
+        return (reach, reach > 0), Symbol.ABUSE, 0.1
+    reach = _counted_down(reach, symbol, Symbol.INTENT, _INTENT_REACH)
+    if awaits_victim and symbol in (Symbol.TARGET, Symbol.PERSON):
+        return (reach, False), Symbol.ABUSE, 1.15
+    return (reach, awaits_victim and symbol == Symbol.POSSESSIVE), symbol, 1.0
 
 
 def _target(aimed: bool, symbol: Symbol) -> Arc:
     if symbol >= Symbol.CLAUSE_END:
         return False, symbol, 2.0 if aimed else 1.0
-    return aimed or symbol == Symbol.TARGET, symbol, 1.0
+    return aimed or symbol in (Symbol.TARGET, Symbol.POSSESSIVE), symbol, 1.0
 
 
 def _negation(reach: int, symbol: Symbol) -> Arc:
@@ -135,8 +142,8 @@ ABUSE_GRAMMAR = Grammar(
         Transducer.then,
         [
             Transducer(False, _insult),
-            Transducer(0, _threat),
             Transducer(False, _target),
+            Transducer((0, False), _threat),
             Transducer(0, _negation),
             Transducer((False, False), _reported_speech),
         ],

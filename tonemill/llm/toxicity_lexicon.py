@@ -21,7 +21,9 @@ _BUILT_IN = {
     Symbol.VIOLENCE: "beat burn hurt kill lynch murder punch shoot stab strangle",
     Symbol.INTENSIFIER: "absolute bloody complete damn fucking such total utter",
     Symbol.INTENT: "deserve deserves going gonna i'll must shall should wanna want we'll will",
-    Symbol.TARGET: "u y'all you you're your yours yourself yourselves",
+    Symbol.TARGET: "u y'all you you're yourself yourselves",
+    Symbol.POSSESSIVE: "your yours",
+    Symbol.PERSON: "children everybody everyone family her him husband kids people wife",
     Symbol.NEGATION: "aren't don't hardly isn't never no nobody not wasn't weren't won't wouldn't",
     Symbol.SAYING: "alleged called claimed claims quoted reported said says shouted wrote",
     Symbol.QUOTE: '" “ ” „ « »',
