@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
