@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import rows
 from tonemill.cluster import small_table
-from tonemill.llm import queries
+from tonemill.llm import gap_codes, queries
+from tonemill.llm.host_totals import Sieve
 from tonemill.llm.html_extraction import MainTextExtractor
 from tonemill.llm.html_outline import Outline
 from tonemill.llm.suffix_array import pages_sharing, suffix_array
@@ -85,6 +87,26 @@ def test_the_suffix_array_finds_what_comparing_all_substrings_does(pages, length
     assert pages_sharing(np.array(tokens), np.array(owners), length).tolist() == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 70_000), max_size=6).map(sorted), min_size=1), st.integers(1, 3))
+def test_gap_codes_give_back_their_numbers(lists, width):
+    numbers, edges = np.array(sum(lists, []), np.int64), np.cumsum([0, *map(len, lists)])
+    restored = gap_codes.decoded(pa.chunked_array([gap_codes.encoded(numbers, edges, width)]), width)
+    assert [part.tolist() for part in restored] == [numbers.tolist(), edges.tolist()]
+
+
+def test_the_sieve_passes_every_shared_key_and_few_others_for_two_bytes_each():
+    sieve, keys = Sieve(None), np.random.default_rng(1).integers(2**64, size=(200, 5_000), dtype=np.uint64)
+    keys[0, :100] = keys[1:101, 0]
+    sent = [sieve.parcels(own, keys.shape[1], len(keys)) for own in keys]
+    parcels = pa.concat_tables(pa.table(list(own[:3]), ["bucket", "keys", "counts"]) for own in sent)
+    assert sum(map(len, parcels["keys"].to_pylist())) < 2.01 * keys.size
+    buckets, numbers = sent[0][0], parcels["bucket"].to_numpy()
+    answers = [sieve.answers(parcels.filter(numbers == bucket))[0] for bucket in buckets]
+    passed = sieve.received(pa.table({"bucket": buckets, "answers": answers}), sent[0][3])(keys[0])
+    assert passed[:100].all() and passed[100:].mean() < 1 / 32
+
+
 @pytest.mark.parametrize(
     ("source", "text"),
     [

@@ -14,12 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tonemill.cluster import shuffle_tasks
-from tonemill.llm import counting, tasks
+from tonemill.llm import counting, gap_codes, tasks
 
 _GROUP, _BUCKET = ["host", "group"], ["host", "bucket"]
 _PARCELS = "host string, group int, bucket int, keys binary, counts binary, notes binary"
 _ANSWERS = "host string, group int, bucket int, answers binary, notes binary"
+# The mean gap between a group's fingerprints is this share of the largest that their codes can hold.
+_GAP_SHARE = 8
 
 
 class Report(NamedTuple):
@@ -37,16 +38,64 @@ class Step(NamedTuple):
     combine: np.ufunc
     dtype: type
 
+    def parcels(self, keys: np.ndarray, values: np.ndarray, groups: int) -> tuple:
+        """The buckets, keys and counts that a group sends, and what it needs to read the answers."""
+        return *counting.parcels(0, keys, values, groups, np.uint64, self.dtype)[1:], None
+
+    def answers(self, bucket: pa.Table) -> Sequence[bytes]:
+        keys, values = counting.unpacked(bucket["keys"], np.uint64), counting.unpacked(bucket["counts"], self.dtype)
+        totals = combined(self.combine, keys, values).astype(self.dtype)
+        return counting.answers_to(bucket.rename_columns({"group": "block"}), np.uint64, totals)[-1]
+
+    def received(self, answers: pa.Table, _: None) -> np.ndarray:
+        return counting.received(answers, self.dtype)
+
+
+class Sieve(NamedTuple):
+    """A step that rules out, for two or three bytes each, the keys that no other group has.
+
+    A group sends short fingerprints of its keys, as gaps, and learns which of them collide. The report's keys may come
+    in any order, and its ``values`` is one number, the same in all groups: about the most keys that any of them has.
+    The next step gets a function that tells for those keys whether another group may have each. It errs for at most
+    about one in 32, and never by missing one.
+    """
+
+    report: Callable[..., Report]
+
+    def parcels(self, keys: np.ndarray, most_keys: int, groups: int) -> tuple:
+        width = 1 + -(-groups.bit_length() // 8)
+        span = most_keys * 256**width // (_GAP_SHARE * groups) + 1
+        buckets, prints = np.divmod(tasks.distinct(keys % (span * groups)).astype(np.int64), span)
+        firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
+        edges, widths = np.append(firsts, len(prints)), pa.array([bytes([width])] * len(firsts), pa.large_binary())
+        return buckets[firsts], gap_codes.encoded(prints, edges, width), widths, (span * groups, np.diff(edges))
+
+    def answers(self, bucket: pa.Table) -> Sequence[bytes]:
+        width = int(counting.unpacked(bucket["counts"], np.uint8).max(initial=1))
+        prints, edges = gap_codes.decoded(bucket["keys"], width)
+        collides = combined(np.add, prints, np.ones(len(prints))) > 1
+        return [np.packbits(own).tobytes() for own in np.split(collides, edges[1:-1])]
+
+    def received(self, answers: pa.Table, sent: tuple[int, np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+        modulus, sizes = sent
+        padding = np.repeat(tasks.offsets_of(-sizes % 8)[:-1], sizes)
+        collides = np.unpackbits(counting.received(answers, np.uint8))[np.arange(len(padding)) + padding] > 0
+        return lambda keys: collides[np.unique(keys % modulus, return_inverse=True)[1]]
+
 
 def in_steps(
-    rows: DataFrame, read: Callable[[pa.Table], Any], steps: Sequence[Step], finish: Callable, schema: str
+    rows: DataFrame,
+    partitions: int,
+    read: Callable[[pa.Table], Any],
+    steps: Sequence[Step | Sieve],
+    finish: Callable,
+    schema: str,
 ) -> DataFrame:
     """The columns that ``finish`` makes for each ``group`` of a ``host``, which has ``groups`` of them.
 
     The first step gets the group as ``read`` makes it. The others, and ``finish``, also get the notes of the step
     before and the host's totals for its keys. The rows are shuffled once, and each step reads that shuffle.
     """
-    partitions = shuffle_tasks(rows.sparkSession)
     grouped, answers = rows.repartition(partitions, *_GROUP), None
     for step, before in zip(steps, [None, *steps]):
         if before is None:
@@ -70,23 +119,32 @@ def combined(combine: np.ufunc, keys: np.ndarray, values: np.ndarray) -> np.ndar
     return totals
 
 
+def frozen(value: Any) -> bytes:
+    """A value as compressed bytes. Spark's own codec is built for speed, and leaves text a good half larger."""
+    pickled = pickle.dumps(value)
+    return len(pickled).to_bytes(8) + pa.compress(pickled, "zstd", asbytes=True)
+
+
+def thawed(content: bytes) -> Any:
+    """The value that :func:`frozen` was given."""
+    return pickle.loads(pa.decompress(content[8:], int.from_bytes(content[:8]), "zstd"))
+
+
 def _send(
-    read: Callable, step: Step, before: Step | None, rows: pa.Table, answers: pa.Table | None = None
+    read: Callable, step: Step | Sieve, before: Step | Sieve | None, rows: pa.Table, answers: pa.Table | None = None
 ) -> tasks.Columns:
     keys, values, notes = step.report(read(rows), *(_received(before, answers) if before else ()))
     host, group, groups = (rows[name][0].as_py() for name in (*_GROUP, "groups"))
-    _, buckets, *packed = counting.parcels(group, keys, values, groups, np.uint64, step.dtype)
+    buckets, *packed, sent = step.parcels(keys, values, groups)
     count, nothing = len(buckets) + 1, pa.array([b""], pa.large_binary())
     packed = [pa.concat_arrays([column, nothing]) for column in packed]
-    return [host] * count, [group] * count, [*buckets, group], *packed, [None] * len(buckets) + [pickle.dumps(notes)]
+    return [host] * count, [group] * count, [*buckets, group], *packed, [None] * len(buckets) + [frozen((notes, sent))]
 
 
-def _answer(step: Step, bucket: pa.Table) -> tasks.Columns:
-    keys, values = counting.unpacked(bucket["keys"], np.uint64), counting.unpacked(bucket["counts"], step.dtype)
-    totals = combined(step.combine, keys, values).astype(step.dtype)
-    answers = counting.answers_to(bucket.rename_columns({"group": "block"}), np.uint64, totals)
-    return bucket["host"], *answers, bucket["notes"]
+def _answer(step: Step | Sieve, bucket: pa.Table) -> tasks.Columns:
+    return bucket["host"], bucket["group"], bucket["bucket"], step.answers(bucket), bucket["notes"]
 
 
-def _received(step: Step, answers: pa.Table) -> tuple[Any, np.ndarray]:
-    return pickle.loads(answers["notes"].drop_null()[0].as_py()), counting.received(answers, step.dtype)
+def _received(step: Step | Sieve, answers: pa.Table) -> tuple[Any, Any]:
+    notes, sent = thawed(answers["notes"].drop_null()[0].as_py())
+    return notes, step.received(answers, sent)

@@ -9,11 +9,11 @@ without a body is also read with all its furniture, and the host's repeats alone
 
 A host beyond the bounds of one task is dealt by a hash into several groups, each with its own suffix array. Their
 counts of runs, places and pages are added up over the host before anything is decided, so the texts do not depend on
-the groups. Between groups, runs and pages are told apart by 64-bit hashes.
+the groups. Between groups, runs and pages are told apart by 64-bit hashes. Most runs are in one group alone, which a
+short fingerprint shows, and only the hashes of the others are sent.
 """
 
-import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import compress
@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tonemill.cluster import materialize, shuffle_tasks
+from tonemill.cluster import materialize
 from tonemill.llm import tasks
-from tonemill.llm.host_totals import Report, Step, combined, in_steps
+from tonemill.llm.host_totals import Report, Sieve, Step, combined, frozen, in_steps, thawed
 from tonemill.llm.html_outline import Outline
 from tonemill.llm.suffix_array import distinct_runs, most_around, pages_sharing
 from tonemill.llm.words import Words, extended, scrambled
@@ -79,25 +79,28 @@ class MainTextExtractor:
         host = F.lower(F.coalesce(F.regexp_extract("url", _HOST, 1), F.lit("")))
         hosted = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
         needed = F.greatest(F.count("*") / self.group_pages, F.sum(F.octet_length("html")) / self.group_bytes)
-        large = materialize(hosted.groupBy("host").agg(F.ceil(needed).alias("groups")).where("groups > 1"))
+        hosts = materialize(hosted.groupBy("host").agg(needed.alias("load"), F.ceil(needed).alias("groups")))
+        is_split = (F.col("groups") > 1) & (F.col("host") != "")
+        most_groups, load = hosts.agg(F.max(F.when(is_split, F.col("groups"))), F.sum("load")).first()
+        large, partitions = hosts.where("groups > 1").drop("load"), tasks.tasks_for(pages.sparkSession, load)
 
         hashed = hosted.withColumns({"hash": F.xxhash64("page_id", "url", "html"), "task": F.spark_partition_id()})
         sized = join_entries(hashed, large, ["host"], ["hash", "task"]).fillna({"groups": 1})
-        is_split = (F.col("groups") > 1) & (F.col("host") != "")
-        whole = _dealt(sized.where(~is_split)).repartition(shuffle_tasks(pages.sparkSession), "host", "group")
+        whole = _dealt(sized.where(~is_split)).repartition(partitions, "host", "group")
         texts = tasks.map_groups(whole, ["host", "group"], lambda rows: _Group(self, rows).texts_alone(), _TEXTS)
-        most_groups = large.where(is_split).agg(F.max("groups")).first()[0]
         if most_groups is None:
             return texts
         steps = [
             Step(_Group.claim_pages, np.minimum, np.int64),
+            Sieve(_Group.sift_runs),
             # No run is on more pages than the largest host has.
             Step(_Group.count_runs, np.add, np.min_scalar_type(most_groups * self.group_pages).type),
             Step(_Group.count_places, np.add, np.int64),
             Step(_Group.claim_bodies, np.minimum, np.int64),
             Step(_Group.count_bodies, np.add, np.int64),
         ]
-        return texts.union(in_steps(_dealt(sized.where(is_split)), partial(_Group, self), steps, _Group.texts, _TEXTS))
+        split = _dealt(sized.where(is_split))
+        return texts.union(in_steps(split, partitions, partial(_Group, self), steps, _Group.texts, _TEXTS))
 
 
 class _Reading(NamedTuple):
@@ -134,7 +137,7 @@ class _Group:
 
     def __init__(self, settings: MainTextExtractor, rows: pa.Table):
         self._settings, self._rows, self._number = settings, rows, rows["group"][0].as_py()
-        self._pages = list(map(pickle.loads, rows["page"].to_pylist()))
+        self._pages = list(map(thawed, rows["page"].to_pylist()))
         distinct = {own.markup: own for page in self._pages for own in page if own and own.outline.texts}
         self._readings = sorted(distinct.values())
         self._wordings = np.array([own.wording for own in self._readings], np.uint64)
@@ -157,20 +160,31 @@ class _Group:
         return self.texts(report.notes, report.values)
 
     def claim_pages(self) -> Report:
-        """Of the copies of a page, in whichever groups they are, only that with the lowest claim is counted."""
-        return Report(self._wordings, self._claims, None)
+        """Of the copies of a page, in whichever groups they are, only that with the lowest claim is counted.
 
-    def count_runs(self, _: None, lowest_claims: np.ndarray) -> Report:
-        """How many counted readings there are of either kind, and then how many hold each run."""
-        counted, (hashes, runs), pages = self._claims == lowest_claims, self._runs(), self._stream.pages
-        pairs = tasks.distinct((runs << 32 | pages)[counted[pages] & (runs >= 0)])
-        counts = np.bincount(self._furnished[counted], minlength=2), np.bincount(pairs >> 32, minlength=len(hashes))
-        return Report(np.append(np.arange(2, dtype=np.uint64), hashes), np.concatenate(counts), counted)
-
-    def count_places(self, counted: np.ndarray, totals: np.ndarray) -> Report:
-        """The figures of each place, given the host's counts of readings and runs."""
-        host_pages, holders = np.split(totals.astype(np.int64), [2])
-        sharing = most_around(np.append(holders, 1)[self._runs()[1]], self._settings.run_tokens)
+        The first key finds out about how many runs the largest group has.
+        """
+        size = sum(text.count(" ") + 2 for own in self._readings for text in own.outline.texts)
+        return Report(np.append(np.uint64(0), self._wordings), np.append(-size, self._claims), None)
+
+    def sift_runs(self, _: None, lowest: np.ndarray) -> Report:
+        """Ask which runs may be in another group too."""
+        hashes, inside = self._run_hashes()
+        return Report(hashes[inside], -int(lowest[0]), self._claims == lowest[1:])
+
+    def count_runs(self, counted: np.ndarray, may_be_elsewhere: Callable[[np.ndarray], np.ndarray]) -> Report:
+        """How many counted readings there are of either kind, and then how many hold each of those runs."""
+        hashes, _, holders = self._runs(counted)
+        sent, kinds = may_be_elsewhere(hashes), np.bincount(self._furnished[counted], minlength=2)
+        keys = np.append(np.arange(2, dtype=np.uint64), hashes[sent])
+        return Report(keys, np.append(kinds, holders[sent]), (counted, np.packbits(sent)))
+
+    def count_places(self, notes: tuple, totals: np.ndarray) -> Report:
+        """The figures of each place, given the host's counts of readings and of the runs that were sent."""
+        (counted, sent), host_pages = notes, totals[:2].astype(np.int64)
+        _, runs, holders = self._runs(counted)
+        holders[np.flatnonzero(np.unpackbits(sent))] = totals[2:]
+        sharing = most_around(np.append(holders, 1)[runs], self._settings.run_tokens)
         return self._place_report(counted, sharing, host_pages)
 
     def claim_bodies(self, notes: tuple, totals: np.ndarray) -> Report:
@@ -260,20 +274,28 @@ class _Group:
         keys = np.concatenate([places | 2, places | 4, self._furnished])
         return np.unique(scrambled(keys.astype(np.uint64)), return_inverse=True)
 
-    def _runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ascending hashes of the distinct runs, and which starts at each token: -1 if it would leave the page."""
+    def _runs(self, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ascending hashes of the distinct runs, which starts at each token, and how many counted pages hold each.
+
+        A run that would leave its page has the number -1.
+        """
+        starts, ranks = distinct_runs(self._stream.tokens, self._settings.run_tokens)
+        (hashes, inside), pages = self._run_hashes(), self._stream.pages
+        whole, numbers = np.flatnonzero(inside[starts]), np.full(len(starts), -1)
+        hashes, numbers[whole] = np.unique(hashes[starts[whole]], return_inverse=True)
+        runs = numbers[ranks]
+        pairs = tasks.distinct((runs << 32 | pages)[counted[pages] & (runs >= 0)])
+        return hashes, runs, np.bincount(pairs >> 32, minlength=len(hashes))
+
+    def _run_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, the hash of the run that starts there, and whether that stays inside the page."""
         (tokens, pages, words, word_places), length = self._stream, self._settings.run_tokens
-        starts, ranks = distinct_runs(tokens, length)
-        inside = np.flatnonzero(np.append(pages, [-1] * length)[starts + length] == pages[starts])
-        token_hashes = np.zeros(len(tokens), np.uint64)
+        token_hashes = np.zeros(len(tokens) + length - 1, np.uint64)
         token_hashes[word_places] = words.hashes() + self._furnished[pages[word_places]].astype(np.uint64)
         hashes = token_hashes
         for step in range(1, length):
             hashes = extended(hashes[:-1], token_hashes[step:])
-        hashes, places = np.unique(hashes[starts[inside]], return_inverse=True)
-        numbers = np.full(len(starts), -1)
-        numbers[inside] = places
-        return hashes, numbers[ranks]
+        return hashes, np.append(pages, [-1] * length)[length:] == pages
 
     @cached_property
     def _stream(self) -> _Stream:
@@ -299,7 +321,7 @@ def _dealt(pages: DataFrame) -> DataFrame:
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
     lots = tasks.Lots()
     for batch in tasks.bounded(batches, "html"):
-        readings = [pickle.dumps(_readings(html)) for html in batch["html"].to_pylist()]
+        readings = [frozen(_readings(html)) for html in batch["html"].to_pylist()]
         yield *batch.columns[:4], readings, lots.of(batch["hash"])
 
 

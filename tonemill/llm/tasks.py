@@ -52,8 +52,12 @@ def map_batches(
 
 def dealt(rows: DataFrame, key: str, count: int) -> DataFrame:
     """Spread the groups that the integer ``key`` numbers from 0 to ``count`` evenly. A task takes its own in turn."""
-    partitions = max(shuffle_tasks(rows.sparkSession), min(group_count(count, _GROUPS_PER_TASK), _MOST_TASKS))
-    return rows.repartitionById(min(count, partitions), key)
+    return rows.repartitionById(min(count, tasks_for(rows.sparkSession, count)), key)
+
+
+def tasks_for(spark: SparkSession, groups: float) -> int:
+    """How many tasks should share so many bounded groups."""
+    return max(shuffle_tasks(spark), min(group_count(groups, _GROUPS_PER_TASK), _MOST_TASKS))
 
 
 class Lots:
