@@ -52,7 +52,9 @@ def test_work_on_each_post_moves_no_post(spark, well_split_tables, name):
     assert "Exchange" not in physical_plan(QUERIES[name](spark, well_split_tables))
 
 
-@pytest.mark.parametrize("name", ["tag_text", "clean_posts", "length_histogram", "stem_dictionary", "model_report"])
+@pytest.mark.parametrize(
+    "name", ["tag_text", "clean_posts", "tokenize_posts", "length_histogram", "stem_dictionary", "model_report"]
+)
 def test_text_rules_and_metrics_stay_in_the_jvm(all_plans, name):
     assert not re.search("Python|InArrow|InPandas", all_plans(name))
 

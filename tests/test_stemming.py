@@ -3,7 +3,7 @@ from itertools import product
 
 from tests import plain
 from tests.support import evaluated
-from tonemill.functions.stemming import stem_tokens, stem_words
+from tonemill.functions.stemming import stem_token, stem_tokens, stem_words
 
 # Examples from Porter's paper, followed through all steps, and then those of the amendments.
 STEMS = dict(
@@ -48,5 +48,12 @@ def test_stemming_inside_tasks_agrees_too():
     assert stem_tokens([]) == []
 
 
+def test_single_tokens_agree_too_whether_or_not_they_are_looked_up(spark):
+    words = ["", *STEMS, *_many_words()]
+    for frequent in ([], words[::20]):
+        stems = evaluated(spark, lambda _: stem_token("value", frequent), [*words, None])
+        assert stems == [*map(plain.stem, words), None]
+
+
 def test_null_stays_null(spark):
     assert evaluated(spark, stem_words, [None]) == [None]

@@ -7,13 +7,15 @@ behind a space and the condition on its stem is a lookahead, so a pass rejects m
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cache
 from os.path import commonprefix
 from typing import NamedTuple
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tonemill.functions.rewriting import replace_all
+from tonemill.functions.rewriting import let, replace_all
 
 # Words with a fixed stem, to which no rule applies.
 FIXED_STEMS = {
@@ -61,6 +63,8 @@ STEP_2_SUFFIXES = {
 STEP_3_SUFFIXES = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
 STEP_4_SUFFIXES = "al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize".split()
 
+_BUCKET_BYTES = 64
+
 # Marks that exist only between passes. A y that acts as a consonant is written "Y".
 _CONSONANT_Y = "([ aeiouy])y"
 _FINISHED = "!"
@@ -153,14 +157,45 @@ _PASSES = (
 
 def stem_words(cleaned: Column | str) -> Column:
     """Replace every word of a cleaned text, or a single token, by its stem. Angle brackets count as consonants."""
-    marked = F.regexp_replace(F.concat(F.lit(" "), cleaned, F.lit(" ")), _CONSONANT_Y, "$1Y")
-    stemmed = F.reverse(replace_all(F.reverse(marked), _PASSES))
+    stemmed = F.reverse(replace_all(_mirrored(cleaned), _PASSES))
     return F.trim(F.replace(F.replace(stemmed, F.lit(_FINISHED)), F.lit("Y"), F.lit("y")))
 
 
+def _mirrored(cleaned: Column | str) -> Column:
+    return F.reverse(F.regexp_replace(F.concat(F.lit(" "), cleaned, F.lit(" ")), _CONSONANT_Y, "$1Y"))
+
+
 def stem_tokens(tokens: Sequence[str]) -> list[str]:
     """The same passes for use inside a task, which needs to stem only the distinct tokens of its batch."""
     mirrored = re.sub(_CONSONANT_Y, r"\1Y", " ".join(["", *tokens, ""]))[::-1]
     for pattern, replacement in _PASSES:
         mirrored = re.sub(pattern, replacement, mirrored)
     return mirrored[::-1].replace(_FINISHED, "").replace("Y", "y").split(" ")[1:-1]
+
+
+def stem_token(token: str, frequent: Sequence[str]) -> Column:
+    """The stems of a column of single tokens. Those of ``frequent`` ones are looked up; only others take the passes.
+
+    Spark searches a map from its start, so the stems are one binary literal instead: a hash table whose buckets, of a
+    fixed width, read ``;token:stem;token:stem;``. The tokens that come last give way if a bucket is full.
+    """
+    buckets = [b";"] * (len(frequent) // 2 + 1)
+    for own, stem in zip(frequent, stem_tokens(frequent)):
+        place, entry = crc32(own.encode()) % len(buckets), f"{own}:{stem};".encode()
+        if len(buckets[place] + entry) <= _BUCKET_BYTES:
+            buckets[place] += entry
+    table = F.lit(b"".join(bucket.ljust(_BUCKET_BYTES) for bucket in buckets))
+    bucket = F.substring(table, (F.crc32(token) % len(buckets) * _BUCKET_BYTES + 1).cast("int"), _BUCKET_BYTES)
+    key = F.concat(F.lit(";"), token, F.lit(":"))
+    behind_token = F.call_function("substring_index", bucket.cast("string"), key, F.lit(-1))
+    return F.coalesce(F.nullif(F.substring_index(behind_token, ";", 1), F.lit("")), _stem_if_any_pass_applies(token))
+
+
+@cache
+def _stem_if_any_pass_applies(token: str) -> Column:
+    """Most tokens are their own stems, which a single pattern can tell.
+
+    The lambda keeps the passes out of the generated method, which would be too large for the JVM to compile.
+    """
+    any_pass = rf"\A(?:{'|'.join(pattern for pattern, _ in _PASSES if _ENDING_CUT not in pattern)})"
+    return let(token, lambda own: F.when(_mirrored(own).rlike(any_pass), stem_words(own)).otherwise(own))

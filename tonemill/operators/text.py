@@ -1,5 +1,7 @@
 """Cleaning posts, listing their tokens, and statistics of the cleaned text."""
 
+import re
+from collections import Counter
 from collections.abc import Sequence
 from functools import cache
 from itertools import product
@@ -13,9 +15,11 @@ from pyspark.sql.types import ArrayType, StringType
 
 from tonemill.cluster import ship_package, small_table
 from tonemill.functions.normalization import clean_text, token_count, tokens
-from tonemill.functions.stemming import stem_tokens
+from tonemill.functions.stemming import stem_token, stem_tokens
 from tonemill.functions.tagging import TAGS
 
+_SAMPLED_LENGTH = 280
+
 
 def with_cleaned(posts: DataFrame, text: str = "tweet") -> DataFrame:
     """Add ``cleaned``, the tagged and normalized text, on which all other text operators work."""
@@ -65,12 +69,25 @@ def each(values: Column) -> Column:
     return F.explode_outer(values)
 
 
-def token_rows(cleaned: DataFrame, key: str = "line_no") -> DataFrame:
-    """``key``, ``position``, ``token`` and ``stem`` for each token of texts that are not null."""
+def token_rows(cleaned: DataFrame, key: str = "line_no", frequent: Sequence[str] | None = None) -> DataFrame:
+    """``key``, ``position``, ``token`` and ``stem`` for each token of texts that are not null.
+
+    Given some :func:`frequent_tokens`, all work stays in the JVM. Which ones they are affects only the speed.
+    """
+    if frequent is not None:
+        occurrences = cleaned.select(key, F.posexplode_outer(tokens("cleaned")).alias("position", "token"))
+        return occurrences.withColumn("stem", stem_token("token", frequent))
     pairs = F.posexplode_outer(F.arrays_zip(tokens("cleaned").alias("token"), F.col("stems").alias("stem")))
     return with_stems(cleaned).select(key, pairs.alias("position", "pair")).select(key, "position", "pair.*")
 
 
+def frequent_tokens(posts: DataFrame, text: str = "tweet", count: int = 4096, sample_posts: int = 4096) -> list[str]:
+    """A cheap guess at the commonest tokens: the tags, and the ``count`` commonest words of the first raw posts."""
+    sample = posts.select(F.substring(text, 1, _SAMPLED_LENGTH)).take(sample_posts)
+    words = Counter(re.findall("[a-z]+", " ".join(own or "" for (own,) in sample).lower()))
+    return [*TAGS, *(word for word, _ in words.most_common(count))]
+
+
 def length_counts(cleaned: DataFrame) -> DataFrame:
     """``n_posts`` for each ``token_count`` of texts that are not null.
 

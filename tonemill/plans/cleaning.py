@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonemill.cluster import concurrently
 from tonemill.functions import normalization, tagging
 from tonemill.functions.labels import is_usable
 from tonemill.functions.rewriting import Rewrite
 from tonemill.operators import text
 from tonemill.plans import inputs
+from tonemill.sources.inputs import read_input
 
 PAD_LENGTHS = (10, 20, 30, 40, 60, 80, 120)
 QUANTILES_PER_MILLE = (500, 900, 950, 990, 999)
@@ -79,7 +81,12 @@ def clean_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Every token of every post, with its position and stem."""
-    return text.token_rows(inputs.cleaned_texts(spark, folder))
+    frequent, cleaned = concurrently(
+        spark,
+        lambda: text.frequent_tokens(read_input(spark, folder, "posts")),
+        lambda: inputs.cleaned_texts(spark, folder),
+    )
+    return text.token_rows(cleaned, frequent=frequent)
 
 
 def length_histogram(spark: SparkSession, folder: str) -> DataFrame:
