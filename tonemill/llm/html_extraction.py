@@ -15,7 +15,7 @@ short fingerprint shows, and only the hashes of the others are sent.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from itertools import compress
 from typing import NamedTuple
 
@@ -128,6 +128,20 @@ class _Stream(NamedTuple):
     word_places: np.ndarray
 
 
+class _Runs(NamedTuple):
+    """The distinct runs of a stream, by ascending ``hashes``, with their ``anchors``.
+
+    Attributes:
+        holders: how many counted pages have each.
+        starting: for each token the run that starts there, or -1 if that would leave the page.
+    """
+
+    hashes: np.ndarray
+    anchors: np.ndarray
+    holders: np.ndarray
+    starting: np.ndarray
+
+
 class _Group:
     """Some pages of one host, and the steps from them to their texts.
 
@@ -168,23 +182,23 @@ class _Group:
         return Report(np.append(np.uint64(0), self._wordings), np.append(-size, self._claims), None)
 
     def sift_runs(self, _: None, lowest: np.ndarray) -> Report:
-        """Ask which runs may be in another group too."""
-        hashes, inside = self._run_hashes()
-        return Report(hashes[inside], -int(lowest[0]), self._claims == lowest[1:])
+        """Ask which runs may be in another group too, by their anchors, of which there are about half as many."""
+        _, anchors, inside = self._run_hashes()
+        return Report(anchors[inside], -int(lowest[0]) // 2, self._claims == lowest[1:])
 
     def count_runs(self, counted: np.ndarray, may_be_elsewhere: Callable[[np.ndarray], np.ndarray]) -> Report:
         """How many counted readings there are of either kind, and then how many hold each of those runs."""
-        hashes, _, holders = self._runs(counted)
-        sent, kinds = may_be_elsewhere(hashes), np.bincount(self._furnished[counted], minlength=2)
-        keys = np.append(np.arange(2, dtype=np.uint64), hashes[sent])
-        return Report(keys, np.append(kinds, holders[sent]), (counted, np.packbits(sent)))
+        runs = self._runs(counted)
+        sent, kinds = may_be_elsewhere(runs.anchors), np.bincount(self._furnished[counted], minlength=2)
+        keys = np.append(np.arange(2, dtype=np.uint64), runs.hashes[sent])
+        return Report(keys, np.append(kinds, runs.holders[sent]), (counted, np.packbits(sent)))
 
     def count_places(self, notes: tuple, totals: np.ndarray) -> Report:
         """The figures of each place, given the host's counts of readings and of the runs that were sent."""
         (counted, sent), host_pages = notes, totals[:2].astype(np.int64)
-        _, runs, holders = self._runs(counted)
-        holders[np.flatnonzero(np.unpackbits(sent))] = totals[2:]
-        sharing = most_around(np.append(holders, 1)[runs], self._settings.run_tokens)
+        runs = self._runs(counted)
+        runs.holders[np.flatnonzero(np.unpackbits(sent))] = totals[2:]
+        sharing = most_around(np.append(runs.holders, 1)[runs.starting], self._settings.run_tokens)
         return self._place_report(counted, sharing, host_pages)
 
     def claim_bodies(self, notes: tuple, totals: np.ndarray) -> Report:
@@ -274,28 +288,30 @@ class _Group:
         keys = np.concatenate([places | 2, places | 4, self._furnished])
         return np.unique(scrambled(keys.astype(np.uint64)), return_inverse=True)
 
-    def _runs(self, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ascending hashes of the distinct runs, which starts at each token, and how many counted pages hold each.
-
-        A run that would leave its page has the number -1.
-        """
+    def _runs(self, counted: np.ndarray) -> _Runs:
         starts, ranks = distinct_runs(self._stream.tokens, self._settings.run_tokens)
-        (hashes, inside), pages = self._run_hashes(), self._stream.pages
+        (hashes, anchors, inside), pages = self._run_hashes(), self._stream.pages
         whole, numbers = np.flatnonzero(inside[starts]), np.full(len(starts), -1)
         hashes, numbers[whole] = np.unique(hashes[starts[whole]], return_inverse=True)
-        runs = numbers[ranks]
-        pairs = tasks.distinct((runs << 32 | pages)[counted[pages] & (runs >= 0)])
-        return hashes, runs, np.bincount(pairs >> 32, minlength=len(hashes))
+        starting, own_anchors = numbers[ranks], np.empty_like(hashes)
+        own_anchors[numbers[whole]] = anchors[starts[whole]]
+        pairs = tasks.distinct((starting << 32 | pages)[counted[pages] & (starting >= 0)])
+        return _Runs(hashes, own_anchors, np.bincount(pairs >> 32, minlength=len(hashes)), starting)
 
-    def _run_hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, the hash of the run that starts there, and whether that stays inside the page."""
+    def _run_hashes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token: the hash and the anchor of the run that starts there, and whether it stays inside the page.
+
+        The anchor is the lowest hash of the run's substrings that are two tokens shorter (Schleimer, Wilkerson and
+        Aiken, 2003). Equal runs have equal anchors, and so do many neighbours.
+        """
         (tokens, pages, words, word_places), length = self._stream, self._settings.run_tokens
         token_hashes = np.zeros(len(tokens) + length - 1, np.uint64)
         token_hashes[word_places] = words.hashes() + self._furnished[pages[word_places]].astype(np.uint64)
-        hashes = token_hashes
+        longest = [token_hashes]
         for step in range(1, length):
-            hashes = extended(hashes[:-1], token_hashes[step:])
-        return hashes, np.append(pages, [-1] * length)[length:] == pages
+            longest = [*longest[-2:], extended(longest[-1][:-1], token_hashes[step:])]
+        anchors = reduce(np.minimum, (longest[0][shift : shift + len(tokens)] for shift in range(len(longest))))
+        return longest[-1], anchors, np.append(pages, [-1] * length)[length:] == pages
 
     @cached_property
     def _stream(self) -> _Stream:
