@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
+from tonemill.cli import main
 from tonemill.cluster import small_table
-from tonemill.sources import outputs
+from tonemill.jobs.compaction import compact_table
 from tonemill.sources.outputs import Table
 
 
@@ -46,27 +47,24 @@ def test_a_repeated_batch_counts_once(spark, tmp_path):
     assert rows(table.read()) == [("a", 0), ("a", 1)]
 
 
-def test_appended_batches_are_folded_and_a_writer_removes_only_its_own_old_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "_BATCHES_BETWEEN_COMPACTIONS", 2)
-    Table(spark, tmp_path).append(pairs(spark, ("a", 0)), 0)
-    table = Table(spark, tmp_path)
-    for batch_no in (1, 2, 3, 3, 4, 5, 6):
-        earlier = table.read()
+def test_compaction_copies_all_batches_into_few_files_and_leaves_the_table_alone(spark, tmp_path):
+    table = Table(spark, tmp_path / "streamed")
+    for batch_no in (0, 1, 2, 3, 3, 4, 5, 6):
         table.append(pairs(spark, ("a", batch_no)), batch_no)
-        assert rows(table.read()) == [("a", value) for value in range(batch_no + 1)] and earlier.count() >= batch_no
-    assert len(table.read().inputFiles()) == 3
-    assert sorted(int(part.name[:10]) for part in tmp_path.glob("*-batch-*.json")) == [0, 4, 5, 6]
+        assert rows(table.read()) == [("a", value) for value in range(batch_no + 1)]
+    main(["compact", "--table", f"{tmp_path}/streamed", "--output", f"{tmp_path}/compact"])
+    copy = Table(spark, tmp_path / "compact").read()
+    assert rows(copy) == rows(table.read()) and (len(copy.inputFiles()), len(table.read().inputFiles())) == (1, 7)
 
 
-def test_upserts_hold_across_compactions_and_repeats(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "_BATCHES_BETWEEN_COMPACTIONS", 3)
+def test_upserts_hold_across_repeats_and_in_a_compacted_copy(spark, tmp_path):
     table, expected = Table(spark, tmp_path), {}
     for batch_no in (0, 1, 2, 2, 3, 4, 5, 6):
         changes = {"always": -batch_no, f"only {batch_no}": batch_no}
         table.upsert(pairs(spark, *changes.items()), batch_no, ["key"])
         expected |= changes
         assert dict(rows(table.read())) == expected
-    assert len(table.read().inputFiles()) == 2
+    assert rows(compact_table(spark, tmp_path, tmp_path / "compact")) == sorted(expected.items())
 
 
 def test_an_order_column_outranks_the_order_of_arrival(spark, tmp_path):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.cluster import OUTPUT_DIR, session_builder
 from tonemill.jobs import baselines, datasets, experiments, fitting, ingestion, prediction, prepared, refitting
+from tonemill.jobs.compaction import compact_table
 from tonemill.jobs.word_vectors import learn_from_delivery
 from tonemill.models.activations import ACTIVATIONS, Activation
 from tonemill.operators.features import SEQUENCE_LENGTH
@@ -186,6 +187,7 @@ _JOBS = {
     "compare-stemming": (fitting.compare_stemming, _tables_options, _split_options, _length_options, _QUICK),
     "cross-validate": (fitting.cross_validate, _tables_options, _SEED, _FOLDS, *_ENCODING_OPTIONS, _QUICK),
     "refine": (fitting.refine_model, _tables_options, _saved_model_options, _STEPS),
+    "compact": (compact_table, _option("table", required=True, help="a table that a stream or job has written")),
 }
 
 # Each streaming job, with the input table whose schema its source has.

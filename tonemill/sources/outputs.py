@@ -2,16 +2,14 @@
 
 Plain Parquet can only be replaced by deleting it first. Here every write goes to a new sub-folder and counts only
 once a small JSON file beside that folder says so. A stop leaves the table as it was, and a repeated write is
-harmless. A table has one writer at a time: either a batch job or one stream.
-
-A stream's batches are folded into larger parts now and then. Once a further fold has given readers time to finish, the
-writer deletes those of the folded parts that it wrote itself. Nothing else is ever deleted.
+harmless. A table has one writer at a time: either a batch job or one stream. Nothing is ever changed or deleted.
 """
 
 import json
 import re
 import uuid
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +20,16 @@ from tonemill.operators.ranking import last_per_key
 
 _WHOLE = "whole"
 _BATCH = "batch"
-_SINCE = "since"
-_COMPLETION_FILE = re.compile(rf"\d+-({_WHOLE}|{_BATCH}|{_SINCE}\d+)-\w+\.json")
+_COMPLETION_FILE = re.compile(rf"\d+-({_WHOLE}|{_BATCH})-\w+\.json")
 _BATCH_NO = "_batch_no"
-_BATCHES_BETWEEN_COMPACTIONS = 32
 
 
 class Table:
-    """A table in the folder ``path``: its last whole version and the batches added since."""
+    """A table in the folder ``path``: a job's last whole version, or all batches of a stream."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._own_parts: set[str] = set()
-        self._superseded: set[str] = set()
 
     def last_number(self) -> int:
         """The number of the last completed version or batch; -1 for a table that has not been written."""
@@ -52,38 +46,13 @@ class Table:
         return self._read_parts([self._write(rows, self.last_number() + 1, _WHOLE, partition_by=partition_by)])
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
-        """Add the rows of a numbered batch. A batch that is written twice counts once.
-
-        Every 32 batches are folded into one part, every 32 such parts into one, and so on. The parts to read and the
-        times that a row is rewritten thus grow only with the logarithm of the batches.
-        """
+        """Add the rows of a numbered batch. A batch that is written twice counts once."""
         self._write(rows, batch_no, _BATCH)
-        span = 1
-        while (batch_no + 1) % (span * _BATCHES_BETWEEN_COMPACTIONS) == 0:
-            span *= _BATCHES_BETWEEN_COMPACTIONS
-        if span > 1:
-            first = batch_no + 1 - span
-            self._fold([part for part in self._current_parts() if _number(part) >= first], f"{_SINCE}{first}")
 
     def upsert(self, rows: DataFrame, batch_no: int, key: Sequence[str], order: str = _BATCH_NO) -> None:
-        """Merge in a numbered batch with distinct keys. The highest ``order`` wins, by default the latest batch.
-
-        Only the batch is written, and readers pick the winner of each key. Now and then the batches are folded into a
-        whole version, so that reading stays cheap.
-        """
+        """Add a numbered batch with distinct keys. A key's row of the highest ``order`` counts, by default the last."""
         merge = {"key": list(key), "order": order}
         self._write(rows.withColumn(_BATCH_NO, F.lit(batch_no).cast("bigint")), batch_no, _BATCH, merge)
-        if (batch_no + 1) % _BATCHES_BETWEEN_COMPACTIONS == 0:
-            self._fold(self._current_parts(), _WHOLE, merge)
-
-    def _fold(self, parts: list[str], kind: str, merge: dict | None = None) -> None:
-        rows = self._read_parts(parts)
-        self._write(rows if merge else rows.hint("rebalance"), _number(parts[0]), kind, merge)
-        for part in self._superseded:
-            self._folder.remove(f"{part}.json")
-            self._folder.remove(part)
-        self._superseded = self._own_parts - set(self._current_parts())
-        self._own_parts -= self._superseded
 
     def _write(
         self, rows: DataFrame, number: int, kind: str, merge: dict | None = None, partition_by: Sequence[str] = ()
@@ -93,7 +62,6 @@ class Table:
         part = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*partition_by).parquet(self._folder / part)
         self._folder.create(f"{part}.json", json.dumps({"schema": rows.schema.jsonValue(), "merge": merge}).encode())
-        self._own_parts.add(part)
         return part
 
     def _completed(self) -> list[str]:
@@ -103,11 +71,8 @@ class Table:
 
     def _current_parts(self) -> list[str]:
         """Those that make up the table, with one attempt for each number."""
-        parts = []
-        for part in self._completed():
-            if not parts or _number(part) < _first_number(parts[-1]):
-                parts.append(part)
-        return parts
+        parts = [next(attempts) for _, attempts in groupby(self._completed(), _number)]
+        return parts[:1] if parts and _WHOLE in parts[0] else parts
 
     def _read_parts(self, parts: list[str]) -> DataFrame:
         if not parts:
@@ -122,9 +87,3 @@ class Table:
 
 def _number(part: str) -> int:
     return int(part.partition("-")[0])
-
-
-def _first_number(part: str) -> int:
-    """The first batch whose rows are in a part."""
-    number, kind, _ = part.split("-")
-    return int({_WHOLE: 0, _BATCH: number}.get(kind, kind.removeprefix(_SINCE)))
