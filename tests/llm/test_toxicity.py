@@ -3,15 +3,18 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import physical_plan, rows
 from tonemill.cluster import small_table
 from tonemill.llm import queries
 from tonemill.llm.toxicity import ToxicityClassifier
-from tonemill.llm.toxicity_grammar import ABUSE_GRAMMAR
+from tonemill.llm.toxicity_grammar import ABUSE_GRAMMAR, Symbol
 from tonemill.llm.toxicity_lexicon import Lexicon
 
 LABELS = "doc_id bigint, toxic int"
@@ -46,6 +49,33 @@ def test_clauses_are_scored_by_their_grammar(text, clauses):
     assert ABUSE_GRAMMAR.score_clauses(symbols, strengths)[1].tolist() == pytest.approx(clauses)
 
 
+def plain_clause_scores(line: list[Symbol]) -> list[float]:
+    """The rules of the grammar without any automaton: each word looks back at those before it in its clause."""
+    scores, clause, total = [], [], 0
+    for place, symbol in enumerate([*line, Symbol.CLAUSE_END]):
+        if symbol == Symbol.CLAUSE_END:
+            scores.append(total * (2 if {Symbol.TARGET, Symbol.POSSESSIVE} & set(clause) else 1))
+            clause, total = [], 0
+            continue
+        verb = max((at for at, own in enumerate(clause) if own != Symbol.POSSESSIVE), default=0)
+        intended = Symbol.INTENT in [own for own in clause[:verb] if own != Symbol.VIOLENCE][-4:]
+        is_victim = symbol in (Symbol.TARGET, Symbol.PERSON) and intended and clause[verb] == Symbol.VIOLENCE
+        insult = 1.5 if clause[-1:] == [Symbol.INTENSIFIER] else 1
+        weight = {Symbol.INSULT: insult, Symbol.VIOLENCE: 0.1}.get(symbol, 1.15 * is_victim)
+        is_reported = Symbol.SAYING in clause or line[:place].count(Symbol.QUOTE) % 2
+        total += weight * (0.15 if Symbol.NEGATION in clause[-3:] else 1) * (0.2 if is_reported else 1)
+        clause.append(symbol)
+    return [score for score in scores if score]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*list(Symbol)[: Symbol.ABUSE], Symbol.CLAUSE_END])), min_size=1, max_size=4))
+def test_the_composed_transducers_score_like_the_plain_rules(lines):
+    symbols = np.array([symbol for line in lines for symbol in [*line, Symbol.LINE_END]])
+    expected = [score for line in lines for score in plain_clause_scores(line)]
+    assert ABUSE_GRAMMAR.score_clauses(symbols, np.ones(len(symbols)))[1].tolist() == pytest.approx(expected)
+
+
 def test_without_labels_the_built_in_words_tell_abuse_from_talk_about_it(spark):
     texts = ["You idiot!", "I will kill you.", "You are not an idiot.", "He called him a moron.", "Kill the job.", ""]
     docs = documents(spark, [(n, text, None) for n, text in enumerate(texts)])
