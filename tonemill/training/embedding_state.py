@@ -48,10 +48,14 @@ _COLLECTORS = 16
 
 
 class Sums(NamedTuple):
-    """What a shard contributes: its totals and, if the embedding is trained, a row for each of its ``token_ids``."""
+    """What a shard contributes: its totals and, if the embedding is trained, a row for each of its ``token_ids``.
+
+    The rows travel in their own precision, and are multiplied by ``weight`` only where they are added up.
+    """
 
     totals: Totals
     rows: np.ndarray | None = None
+    weight: float = 1
 
 
 @dataclass(frozen=True)
@@ -186,7 +190,7 @@ class PartitionedState(EmbeddingState):
         if sweep.update is None:
             collectors = task.collector(min(len(shards), _SHARDS_PER_COLLECTOR * min(count, _COLLECTORS)) - 1) + 1
             collected = sums.repartitionAndSortWithinPartitions(collectors, _addressee)
-            totals = added(collected.mapPartitions(lambda messages: [added(own[0] for _, own in messages)]).collect())
+            totals = added(collected.mapPartitions(_collect_totals).collect())
             task.sweep.destroy()
             return totals, self
 
@@ -262,19 +266,19 @@ class _Exchange:
 
     def work(self, number: int, supplies: Iterable[Message]) -> Iterator[Message]:
         if shard := self.shards.read(number):
-            totals, rows = self.sweep.value.work(shard, _in_order(supplies).state)
-            yield (self.collector(number), number), (totals, None, None)
+            totals, rows, weight = self.sweep.value.work(shard, _in_order(supplies).state)
+            yield (self.collector(number), number), (None, Sums(totals))
             for part, places in () if rows is None else _by_part(shard.token_ids, self.parts):
-                yield (part, number), ({}, shard.token_ids[places], rows[places])
+                yield (part, number), (shard.token_ids[places], Sums({}, rows[places], weight))
 
     def update(self, part_and_sums: Iterable) -> Iterator[_Rows]:
         part, sweep = next(messages := iter(part_and_sums)), self.sweep.value
         totals, sums = {}, np.zeros((len(part.token_ids), sweep.row_width))
-        for _, (own, token_ids, rows) in messages:
+        for _, (token_ids, (own, rows, weight)) in messages:
             if rows is None:
                 totals = added([totals, own])
             else:
-                sums[token_ids // self.parts] += rows
+                sums[token_ids // self.parts] += np.float64(weight) * rows
         yield _Rows(part.token_ids, sweep.update(part.state, sums), totals)
 
 
@@ -282,6 +286,10 @@ def _addressee(key: tuple[int, int]) -> int:
     return key[0]
 
 
+def _collect_totals(messages: Iterable[Message]) -> Iterator[Totals]:
+    yield added(sums.totals for _, (_, sums) in messages)
+
+
 def _by_part(token_ids: np.ndarray, parts: int) -> Iterable[tuple[int, np.ndarray]]:
     """Each part that has some of the ids, with their places."""
     order = np.argsort(token_ids % parts, kind="stable")

@@ -238,7 +238,7 @@ class _Cycle:
         }
         if not tuned:
             return Sums(totals)
-        return Sums(totals, weight * np.hstack([*rows, np.ones((rows.shape[1], 1), rows.dtype)]))
+        return Sums(totals, np.hstack([*rows, np.ones((rows.shape[1], 1), rows.dtype)]), weight)
 
     def merge_rows(self, embedding: np.ndarray, sums: np.ndarray) -> np.ndarray:
         """Average each embedding row over the workers that used it. A row that none used feels only the L2 penalty."""
