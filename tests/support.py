@@ -1,6 +1,7 @@
 """Helpers that several test modules share."""
 
 import io
+import re
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -24,12 +25,20 @@ def evaluated(spark: SparkSession, expression, values, kind: str = "string") ->
     return frame.select(expression(frame.value)).toArrow().column(0).to_pylist()
 
 
-def physical_plan(frame: DataFrame) -> str:
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
+        frame.explain(mode)
     return printed.getvalue()
 
 
+def shuffled_bytes(frame: DataFrame) -> float:
+    """Run ``frame`` and add up the sizes, before compression, that its final plan gives for its shuffles."""
+    frame.collect()
+    units = {"B": 1, "KiB": 2**10, "MiB": 2**20, "GiB": 2**30}
+    sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w+)", physical_plan(frame, "formatted"))
+    return sum(float(size) * units[unit] for size, unit in sizes)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict):
     for name, value in settings.items():

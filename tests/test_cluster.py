@@ -4,7 +4,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tests.support import session_settings
 from tonemill.cluster import concurrently, fresh_folder, materialize, shared_folder
+from tonemill.files import Folder, task_file_system
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -23,6 +25,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_task_finds_the_files_that_the_session_wrote(spark, tmp_path):
+    folder = Folder(spark, tmp_path / "50% of #2 é")
+    folder.create("note", b"content")
+    files, path = task_file_system(f"{folder.qualified()}/note")
+    assert files.open_input_stream(path).read() == b"content"
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    mounted = {"fs.defaultFS": "viewfs://shared/", "fs.viewfs.mounttable.shared.link./out": tmp_path.as_uri()}
+    with session_settings(spark, mounted):
+        assert Folder(spark, "/out/tokens").qualified() == "viewfs://shared/out/tokens"
+
+
 def test_concurrent_actions_keep_their_order_and_their_failures(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):

@@ -1,12 +1,21 @@
-"""Small files on any file system that Spark can reach, with the session's own credentials."""
+"""Files on any file system that Spark can reach: small ones through the session, and large ones inside tasks."""
 
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 # Bytes cross into the JVM as text, several times their size, so they go in pieces.
 _PIECE_BYTES = 1024 * 1024
+# The names that PyArrow has for Hadoop's file systems, where they differ.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def task_file_system(location: str) -> tuple[FileSystem, str]:
+    """The file system and the path by which a task, which has no session, opens a qualified Hadoop path."""
+    scheme, _, place = location.partition(":")
+    return FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{quote(place, safe='/:@')}")
 
 
 class Folder:
@@ -26,6 +35,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def qualified(self) -> str:
+        """The path with its scheme. Without one, Spark means its default file system, but a task its own disk."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's direct children, sorted."""
         folder = self._hadoop_path(self.path)

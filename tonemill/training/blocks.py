@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 
 from tonemill.arrays import to_numpy
 from tonemill.cluster import ScratchTable, shuffle_tasks
+from tonemill.files import task_file_system
 
 LANES = 32
 
@@ -32,8 +32,6 @@ _BLOCKS = "bundle int, lane int, inputs binary, labels binary"
 _ROW_GROUP_EACH = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false"}
 _BUNDLES_PER_TASK = 8
 _READERS = 8
-# The names that PyArrow has for Hadoop's file systems, where they differ.
-_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 class Permutations(NamedTuple):
@@ -70,8 +68,7 @@ def store_blocks(rows: DataFrame, bundle: Column, lane: Column, bundles: int) ->
 
 def read_hand(folder: str, hand: dict[int, list[int]]) -> tuple[bytes, bytes]:
     """The inputs and the labels of some stored blocks, lane by lane. A block without rows was never written."""
-    scheme, _, place = folder.partition(":")
-    files, path = FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{quote(place, safe='/:@')}")
+    files, path = task_file_system(folder)
     with ThreadPoolExecutor(_READERS) as readers:
         blocks = sorted(chain.from_iterable(readers.map(partial(_read_lanes, files, path), hand, hand.values())))
     return b"".join(inputs for _, inputs, _ in blocks), b"".join(labels for *_, labels in blocks)
