@@ -1,6 +1,8 @@
 """All insults and threats here are made up for the tests, and aimed at nobody."""
 
+import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -18,6 +20,7 @@ from tonemill.llm.toxicity_grammar import ABUSE_GRAMMAR, Symbol
 from tonemill.llm.toxicity_lexicon import Lexicon
 
 LABELS = "doc_id bigint, toxic int"
+EXAMPLES = "doc_id bigint, text string, label int"
 
 
 @pytest.mark.parametrize(
@@ -110,10 +113,55 @@ def test_invented_insults_are_learned_but_not_the_other_words_of_a_much_copied_t
 def test_a_rare_insult_is_learned_behind_thousands_of_commoner_toxic_terms(spark):
     common = " ".join(f"{n:03d}grelbish" for n in range(700))
     texts = [(common, 1)] * 12 + [("zorblax", 1)] * 8 + [(prose(n, 1500), 0) for n in range(100)]
-    examples = small_table(spark, [(n, *own) for n, own in enumerate(texts)], "doc_id bigint, text string, label int")
+    examples = small_table(spark, [(n, *own) for n, own in enumerate(texts)], EXAMPLES)
     assert "zorblax" in Lexicon.learn(examples).insults
 
 
+def plain_insults(examples: list[tuple]) -> dict[str, float]:
+    """The greedy choice without shortlists or ceilings: every turn counts every term in every text again."""
+
+    def uses_in(text: str) -> list[set[str]]:
+        words = {word for word in re.findall(r"\w+", text.lower()) if len(word) > 1}
+        return [{word, *(f"{word[:n]}*" for n in range(3, min(9, len(word))))} for word in words]
+
+    sides = [[uses_in(text) for _, text, label in examples if label == side] for side in (0, 1)]
+    clean, toxic = (Counter(term for uses in side for use in uses for term in use) for side in sides)
+    sizes = [sum(len(text.encode()) for _, text, label in examples if label == side) for side in (0, 1)]
+    share, chosen = (sizes[1] + 1) / (sum(sizes) + 2), {}
+    leaning = (term for term in toxic if toxic[term] > max(1, clean[term]))
+    terms = sorted(leaning, key=lambda term: (clean[term] - toxic[term], term))
+    while True:
+        need, left, gains = Counter(), Counter(), {}
+        for uses in sides[1]:
+            unexplained = [use for use in uses if use.isdisjoint(chosen)]
+            for use in unexplained:
+                need.update(dict.fromkeys(use, 0.9 ** (len(uses) - len(unexplained))))
+                left.update(use)
+        for term in terms:
+            rate = (need[term] + share) / (need[term] + clean[term] + 1)
+            gain = need[term] * math.log(rate / share) + clean[term] * math.log((1 - rate) / (1 - share))
+            gains[term] = round(gain, 6) * (rate > 0.5)
+        leader = max(terms, key=gains.get)
+        if gains[leader] < 8:
+            return chosen
+        rivals = [term for term in terms if gains[term] >= 0.9 * gains[leader] and term.startswith(leader.rstrip("*"))]
+        best = max(rivals, key=lambda term: (not term.endswith("*"), len(term)))
+        chosen[best] = left[best] / (left[best] + clean[best] + 1)
+
+
+@pytest.mark.parametrize(("most_terms", "most_uses"), [(10_000, 100_000), (8, 100_000), (10_000, 150), (0, 0)])
+def test_bounds_on_what_is_collected_hold_and_do_not_change_the_lexicon(spark, monkeypatch, most_terms, most_uses):
+    extras = ["vrunk", "vrunked snarfle", "snarfle", "grelb ok"]
+    examples = [(n, f"{insulting(n, 20)} {extras[n % 4]}", 1) for n in range(40)] + [(40, "", 1), (41, "grelb", 1)]
+    examples += [(n, prose(n) + " snarfle" * (n % 50 == 0), 0) for n in range(100, 220)]
+    frame_class, collected = type(spark.range(0)), []
+    to_arrow = frame_class.toArrow
+    monkeypatch.setattr(frame_class, "toArrow", lambda frame: collected.append(to_arrow(frame)) or collected[-1])
+    learned = Lexicon.learn(small_table(spark, examples, EXAMPLES).coalesce(2), most_terms, most_uses).insults
+    assert list(learned.items()) == list(plain_insults(examples).items()) and len(learned) >= 4
+    assert all(len(table) <= (most_uses if "word" in table.column_names else most_terms + 1) for table in collected)
+
+
 def test_held_out_accuracy_on_generated_documents(spark, medium_tables):
     labels = queries.read_table(spark, medium_tables, "labels")
     scores = queries.toxicity_scores(spark, medium_tables).where("held_out").join(labels, "doc_id").toPandas()

@@ -1,6 +1,6 @@
 """The words that the grammar of abuse reads: a short English list, and insults learned from labelled documents."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.arrays import to_numpy
+from tonemill.cluster import materialize
 from tonemill.llm import tasks
 from tonemill.llm.toxicity_grammar import Symbol
 from tonemill.llm.words import Words
@@ -38,6 +39,10 @@ _LEAST_PRECISION = 0.5
 _LEAST_GAIN = 8.0
 _NEARLY = 0.9
 _NEED_AFTER_A_WORD = 0.9
+# Gains are rounded, so that the order of a sum breaks no tie.
+_DIGITS = 6
+_ROUNDING = 10.0**-_DIGITS
+_USES = "doc_id bigint, word int, term int, need double"
 
 
 @dataclass(frozen=True)
@@ -56,29 +61,33 @@ class Lexicon:
         return symbols[tokens.codes], np.where(is_learned, learned, 1.0)[tokens.codes], tokens.owners
 
     @classmethod
-    def learn(cls, examples: DataFrame) -> "Lexicon":
+    def learn(cls, examples: DataFrame, most_terms: int = 2**14, most_uses: int = 2**20) -> "Lexicon":
         """Find the words and stems that explain the toxic ones among stored examples of ``text`` and ``label``.
 
         Spark counts all terms and keeps each that leans enough towards toxic documents to be chosen. Most of those are
         bystanders, such as the rare words of a toxic text and its copies. So terms are taken one at a time, always
         the one that best explains documents which earlier terms have not, until none beats chance.
+
+        Each pass collects a shortlist of at most ``most_terms`` terms, with at most ``most_uses`` uses in toxic
+        documents, and chooses from it for as long as no other term could be preferred. Then Spark ranks all terms
+        anew. The two bounds thus decide the number of passes, and never the result.
         """
-        counts = tasks.map_batches(examples.select("text", "label"), _count_terms, "term string, label int, n bigint")
-        sides = [F.sum(F.col("n") * (F.col("label") == side).cast("int")) for side in (1, 0)]
-        totals = counts.groupBy("term").agg(sides[0].alias("toxic"), sides[1].alias("clean"))
-        leaning = totals.where((F.col("toxic") >= 2) & (F.col("toxic") > _LEAST_PRECISION * F.expr("toxic + clean")))
         size = F.octet_length("text")
         toxic_bytes, all_bytes = examples.agg(F.sum(size * F.col("label")), F.sum(size)).first()
         toxic_share = ((toxic_bytes or 0) + 1) / ((all_bytes or 0) + 2)
-        # A narrower term can win with only nearly the least gain, and gains are compared after rounding.
-        promising = leaning.where(_best_gain(toxic_share) >= _NEARLY * _LEAST_GAIN - 1e-6)
-        candidates = promising.orderBy(F.expr("clean - toxic"), "term").toArrow()
-        terms = candidates["term"].combine_chunks()
-        toxic = examples.where("label = 1").select("doc_id", "text")
-        found = tasks.map_batches(toxic, partial(_find_terms, terms), "doc_id bigint, word int, term int").toArrow()
-        if not len(found):
-            return cls()
-        return cls(_explain(found, candidates, toxic_share))
+        toxic, chosen = examples.where("label = 1").select("doc_id", "text"), {}
+        contenders = candidates = materialize(_promising(_leaning_terms(examples), toxic_share))
+        while True:
+            shortlist, best_of_rest = _shortlist(contenders, most_terms, most_uses)
+            find = partial(_find_uses, chosen, shortlist["term"].combine_chunks())
+            taken = _explain(tasks.map_batches(toxic, find, _USES).toArrow(), shortlist, toxic_share, best_of_rest)
+            if best_of_rest and not taken:
+                taken = _next_term(contenders, toxic_share)
+            chosen = chosen | taken
+            if not (best_of_rest and taken):
+                return cls(chosen)
+            recounted = candidates.drop("uses", "need").join(_open_uses(toxic, chosen), "term")
+            contenders = _promising(recounted, toxic_share)
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -122,47 +131,122 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
             yield rows.group_by(["term", "label"], use_threads=False).aggregate([("n", "sum")]).columns
 
 
-def _find_terms(candidates: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+def _leaning_terms(examples: DataFrame) -> DataFrame:
+    """The terms that mostly occur in toxic examples.
+
+    A use is a distinct word of a document that the term matches. ``uses`` counts those in toxic documents, ``clean``
+    the others, and ``lead`` is the difference. ``need`` weighs each use by how much its document needs explaining.
+    """
+    counts = tasks.map_batches(examples.select("text", "label"), _count_terms, "term string, label int, n bigint")
+    sides = [F.sum(F.col("n") * (F.col("label") == side).cast("int")) for side in (1, 0)]
+    totals = counts.groupBy("term").agg(sides[0].alias("uses"), sides[1].alias("clean"))
+    uses, clean = F.col("uses"), F.col("clean")
+    leaning = totals.where((uses >= 2) & (uses > _LEAST_PRECISION * (uses + clean)))
+    return leaning.withColumns({"lead": uses - clean, "need": uses.cast("double")})
+
+
+def _open_words(chosen: dict[str, float], batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`_distinct_words` without the words that a chosen term matches, and the need of each pair's text."""
+    vocabulary, owners, words = _distinct_words(batch)
+    explained = np.any([_looked_up(terms, chosen) for terms in _terms(vocabulary)], axis=0)[words]
+    need = _NEED_AFTER_A_WORD ** np.bincount(owners[explained], minlength=len(batch))
+    return vocabulary, owners[~explained], words[~explained], need[owners[~explained]]
+
+
+def _open_uses(toxic: DataFrame, chosen: dict[str, float]) -> DataFrame:
+    """The ``uses`` and ``need`` that the chosen terms leave to each term."""
+    counts = tasks.map_batches(toxic, partial(_count_open_uses, chosen), "term string, uses bigint, need double")
+    return counts.groupBy("term").agg(F.sum("uses").alias("uses"), F.sum("need").alias("need"))
+
+
+def _count_open_uses(chosen: dict[str, float], batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
     for batch in tasks.bounded(batches):
-        vocabulary, owners, words = _distinct_words(batch)
+        vocabulary, _, words, need = _open_words(chosen, batch)
+        word = tasks.distinct(words)
+        sums = {"uses": np.bincount(words)[word], "need": np.bincount(words, need)[word]}
+        for terms in _terms(vocabulary):
+            rows = pa.table({"term": terms.take(word), **sums}).drop_null()
+            yield rows.group_by("term", use_threads=False).aggregate([(name, "sum") for name in sums]).columns
+
+
+def _find_uses(
+    chosen: dict[str, float], wanted: pa.Array, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tasks.Columns]:
+    for batch in tasks.bounded(batches):
+        vocabulary, owners, words, need = _open_words(chosen, batch)
         for terms in _terms(vocabulary):
-            places = to_numpy(pc.index_in(terms, candidates).fill_null(-1))[words]
-            yield batch["doc_id"].take(owners[places >= 0]), words[places >= 0], places[places >= 0]
+            places = to_numpy(pc.index_in(terms, wanted).fill_null(-1))[words]
+            found = places >= 0
+            yield batch["doc_id"].take(owners[found]), words[found], places[found], need[found]
+
+
+def _precision(need, clean, toxic_share: float):
+    """For columns or for arrays alike."""
+    return (need + toxic_share) / (need + clean + 1)
+
+
+def _gain(need, clean, toxic_share: float, log: Callable):
+    """A term's log-likelihood ratio against chance, for columns or for arrays with the ``log`` of their kind."""
+    precision = _precision(need, clean, toxic_share)
+    return need * log(precision / toxic_share) + clean * log((1 - precision) / (1 - toxic_share))
 
 
-def _best_gain(toxic_share: float) -> Column:
-    """The most that a term with the counts ``toxic`` and ``clean`` can gain at any turn of :func:`_explain`.
+def _promising(terms: DataFrame, toxic_share: float) -> DataFrame:
+    """The terms that could still be chosen, each with its ``ceiling``: the most that it can gain from now on.
 
-    Its toxic count only falls there, and its gain grows as its precision moves away from ``toxic_share``. So the gain
-    is highest either at the full count or at the lowest that is precise enough.
+    Its need only falls, and its gain grows as its precision moves away from ``toxic_share``. So the gain is highest
+    either at the present need or at the lowest that is precise enough.
     """
-    clean, gains = F.col("clean"), []
+    clean = F.col("clean")
     lowest = F.greatest((_LEAST_PRECISION * (clean + 1) - toxic_share) / (1 - _LEAST_PRECISION), F.lit(0.0))
-    for toxic in (F.col("toxic"), lowest):
-        precision = (toxic + toxic_share) / (toxic + clean + 1)
-        gains.append(toxic * F.log(precision / toxic_share) + clean * F.log((1 - precision) / (1 - toxic_share)))
-    return F.greatest(*gains)
+    ceiling = F.greatest(*(_gain(need, clean, toxic_share, F.log) for need in (F.col("need"), lowest))) + _ROUNDING
+    # A narrower term can win with only nearly the least gain.
+    return terms.withColumn("ceiling", ceiling).where(F.col("ceiling") >= _NEARLY * _LEAST_GAIN)
 
 
-def _explain(found: pa.Table, candidates: pa.Table, toxic_share: float) -> dict[str, float]:
-    """Greedily choose terms by their log-likelihood ratio on the toxic documents that still need explaining."""
-    names, clean = candidates["term"].to_pylist(), to_numpy(candidates["clean"])
-    documents = np.unique(to_numpy(found["doc_id"]), return_inverse=True)[1]
+def _shortlist(contenders: DataFrame, most_terms: int, most_uses: int) -> tuple[pa.Table, float]:
+    """The terms of highest ceiling within both bounds, in the order that breaks ties, and the next ceiling or 0."""
+    leaders = contenders.orderBy(F.desc("ceiling"), "term").limit(most_terms + 1).toArrow()
+    count = min(most_terms, int(np.cumsum(to_numpy(leaders["uses"])).searchsorted(most_uses, "right")))
+    best_of_rest = leaders["ceiling"][count].as_py() if count < len(leaders) else 0.0
+    return leaders[:count].sort_by([("lead", "descending"), ("term", "ascending")]), best_of_rest
+
+
+def _explain(found: pa.Table, shortlist: pa.Table, toxic_share: float, best_of_rest: float) -> dict[str, float]:
+    """Greedily choose terms, with their strengths, until none beats chance or one off the shortlist might be next."""
+    names, clean, chosen = shortlist["term"].to_pylist(), to_numpy(shortlist["clean"]), {}
+    _, firsts, documents = np.unique(to_numpy(found["doc_id"]), return_index=True, return_inverse=True)
     uses = np.unique(documents << 32 | to_numpy(found["word"]), return_inverse=True)[1]
-    terms, need, chosen = to_numpy(found["term"]), np.ones(documents.max() + 1), {}
-    while True:
-        toxic = np.bincount(terms, need[documents], len(clean))
-        precision = (toxic + toxic_share) / (toxic + clean + 1)
-        gains = toxic * np.log(precision / toxic_share) + clean * np.log((1 - precision) / (1 - toxic_share))
-        gains = np.round(gains, 6) * (precision > _LEAST_PRECISION)
-        if gains.max() < _LEAST_GAIN:
-            return chosen
+    terms, need = to_numpy(found["term"]), to_numpy(found["need"])[firsts]
+    while len(terms):
+        counts = np.bincount(terms, need[documents], len(clean)), clean, toxic_share
+        gains = np.round(_gain(*counts, np.log), _DIGITS) * (_precision(*counts) > _LEAST_PRECISION)
+        if gains.max() < _LEAST_GAIN or _NEARLY * gains.max() <= best_of_rest:
+            break
         # A short stem would also match words that the sample lacks, so a narrower term that does nearly as well wins.
         stem = names[gains.argmax()].removesuffix("*")
         rivals = (term for term in np.flatnonzero(gains >= _NEARLY * gains.max()) if names[term].startswith(stem))
         best = max(rivals, key=lambda term: (not names[term].endswith("*"), len(names[term])))
         matched = terms == best
-        chosen[names[best]] = float(matched.sum() / (matched.sum() + clean[best] + 1))
+        chosen[names[best]] = _strength(matched.sum(), clean[best])
         need *= _NEED_AFTER_A_WORD ** np.bincount(documents[matched], minlength=len(need))
         rest = ~np.isin(uses, uses[matched])
         documents, uses, terms = documents[rest], uses[rest], terms[rest]
+    return chosen
+
+
+def _next_term(contenders: DataFrame, toxic_share: float) -> dict[str, float]:
+    """One turn of :func:`_explain` in Spark, for when the terms that compete for it are too many for a shortlist."""
+    counts, term, gain = (F.col("need"), F.col("clean"), toxic_share), F.col("term"), F.col("gain")
+    precise = contenders.where(_precision(*counts) > _LEAST_PRECISION)
+    rated = precise.withColumn("gain", F.round(_gain(*counts, F.log), _DIGITS))
+    leader = rated.where(gain >= _LEAST_GAIN).orderBy(gain.desc(), F.desc("lead"), term).first()
+    if leader is None:
+        return {}
+    rivals = rated.where((gain >= _NEARLY * leader.gain) & term.startswith(leader.term.removesuffix("*")))
+    best = rivals.orderBy(term.endswith("*"), F.length(term).desc(), F.desc("lead"), term).first()
+    return {best.term: _strength(best.uses, best.clean)}
+
+
+def _strength(uses: int, clean: int) -> float:
+    return float(uses / (uses + clean + 1))
