@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import rows
+from tests.support import rows, session_settings
 from tonemill.llm import tokenizing
 from tonemill.llm.token_files import read_token_files, write_token_files
 from tonemill.llm.tokenizing import Encoder, tokenizer_file
@@ -70,6 +70,15 @@ def test_only_the_manifest_makes_files_count(spark, tmp_path, tokenizer_path):
     assert rows(read_token_files(spark, str(tmp_path))) == []
 
 
+def test_shards_never_go_to_a_local_disk_in_place_of_the_default_file_system(spark, tmp_path, tokenizer_path):
+    local, mount = tmp_path / "local", tmp_path / "mount"
+    settings = {"fs.defaultFS": "viewfs://corpus/", f"fs.viewfs.mounttable.corpus.link.{local}": mount.as_uri()}
+    # PyArrow cannot open this made-up file system, so the job has to fail.
+    with session_settings(spark, settings), pytest.raises(Exception, match="task_file_system"):
+        write_token_files(documents(spark, [(1, "some words", None)]), str(local), tokenizer_path, 2)
+    assert not local.exists()
+
+
 def test_a_shortened_file_is_noticed(spark, tmp_path, tokenizer_path):
     write_token_files(documents(spark, [(1, "some words", None)]), tmp_path.as_uri(), tokenizer_path, 2)
     (tokens,) = tmp_path.glob("shards/*.tokens")

@@ -11,7 +11,6 @@ writes under names of its own and only the manifest makes a shard count, so a lo
 """
 
 import os
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tonemill.arrays import to_numpy
 from tonemill.cluster import materialize, shuffle_tasks
+from tonemill.files import Folder, task_file_system
 from tonemill.llm.tasks import BATCH_BYTES, Columns, bounded, each_row, id_and_text, map_batches, offsets_of, runs
 from tonemill.llm.tokenizing import Encoder, checksums, shipped_encoder
 from tonemill.operators.ranking import with_running_total
@@ -46,9 +46,10 @@ def write_token_files(
     null ids last. An empty table gives an empty manifest. Other columns are ignored.
 
     Args:
-        folder: a URI that both Spark and PyArrow can reach, or a path that all executors share.
+        folder: a place that both Spark and PyArrow can reach. Without a scheme, it is on Spark's default file system.
     """
     spark = docs.sparkSession
+    folder = Folder(spark, folder).qualified()
     rows = id_and_text(docs).withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
     order = [F.asc_nulls_last("doc_id"), "tie", "origin"]
     ranged = rows.repartitionByRange(shuffle_tasks(spark), *order).sortWithinPartitions(*order)
@@ -60,29 +61,24 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """Each stored document: ``doc_id``, ``start`` in the whole corpus, ``n_tokens``, ``ids_crc32`` and ``ids``."""
+    folder = Folder(spark, folder).qualified()
     manifest = Table(spark, f"{folder}/manifest").read().repartition(shuffle_tasks(spark), "name")
     return map_batches(manifest, partial(_read_shards, folder, with_ids), _DOCUMENTS + ", ids array<int>" * with_ids)
 
 
 def mapped(location: str, dtype: str) -> np.ndarray:
     """One file of a shard as an array: mapped into memory if it is on a mounted disk, and otherwise fetched."""
-    store, path = _resolve(location)
+    store, path = task_file_system(location if urlparse(location).scheme else f"file:{os.path.abspath(location)}")
     with pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path) as file:
         return np.frombuffer(file.read_buffer(), dtype)
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    if urlparse(location).scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.abspath(location.removeprefix("file:"))
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
-
-
 def _write_shards(
     folder: str, get_encoder: Callable[[], Encoder], end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     encoder, partition = get_encoder(), TaskContext.get().partitionId()
     id_bytes = 2 if max(encoder.id_count - 1, end_id) < 2**16 else 4
-    store, path = _resolve(f"{folder}/shards")
+    store, path = task_file_system(f"{folder}/shards")
     store.create_dir(path)
     pending = bounded(batches)
     for shard, first in enumerate(pending):
