@@ -16,8 +16,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is written to the shared folder, read again by the next stage, and freed once that stage is written.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = ScratchTable(stage(spark, docs, sf_dir)).rows
+        written = ScratchTable(stage(spark, docs, sf_dir))
+        if previous is not None:
+            previous.remove()
+        docs, previous = written.rows, written
     return docs
