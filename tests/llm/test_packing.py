@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, odd_rows, prose, write_corpus
 from tests.support import rows
 from tonemill.cluster import small_table
 from tonemill.llm import queries
@@ -63,16 +63,27 @@ def test_copies_can_be_kept_apart_also_across_exchanges(spark):
     assert sequence_count(placed, 100) <= 1.05 * sum(row.length for row in placed) / 100
 
 
+def plain_pieces(corpus: list[tuple], plain_ids, capacity: int) -> Counter:
+    pieces = Counter()
+    for doc_id, text, _ in corpus:
+        ids = np.array([*plain_ids(text), 0], "<u4")
+        edges = [0, *range(len(ids), 0, -capacity)[::-1]]
+        pieces.update((doc_id, n, a, b - a, crc32(ids[a:b])) for n, (a, b) in enumerate(zip(edges, edges[1:])))
+    return pieces
+
+
+def test_the_query_places_every_piece_within_one_sequence_of_the_bound(spark, tmp_path, plain_ids):
+    corpus = odd_rows() + [(n, prose(n, 9 * n), "web") for n in range(100)]
+    placed = queries.packed_sequences(spark, write_corpus(tmp_path, corpus, [])).collect()
+    assert Counter(row[:5] for row in placed) == plain_pieces(corpus, plain_ids, 2048)
+    assert sequence_count(placed, 2048) <= lower_bound(np.array([row.length for row in placed]), 2048) + 1
+
+
 def test_only_long_documents_are_cut_and_the_short_piece_comes_first(spark, tokenizer_path, plain_ids):
     corpus = odd_rows() + [(n, " a" * n, "web") for n in (62, 63, 64, 127)]
     corpus += [(n, prose(n, n), "web") for n in range(30)]
-    expected = []
-    for doc_id, text, _ in corpus:
-        ids = np.array([*plain_ids(text), 0], "<u4")
-        edges = [0, *range(len(ids), 0, -64)[::-1]]
-        expected += [(doc_id, n, a, b - a, crc32(ids[a:b])) for n, (a, b) in enumerate(zip(edges, edges[1:]))]
     placed = pack_pieces(cut_documents(documents(spark, corpus), tokenizer_path, 64, 0), 64, 500).collect()
-    assert sorted((row[:5] for row in placed), key=str) == sorted(expected, key=str)
+    assert Counter(row[:5] for row in placed) == plain_pieces(corpus, plain_ids, 64)
     assert sequence_count(placed, 64) <= 1.01 * sum(row.length for row in placed) / 64
 
 

@@ -1,4 +1,7 @@
+import math
+import re
 from collections import Counter
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -13,7 +16,7 @@ from tonemill.llm import queries
 from tonemill.llm.labelled import fit_logistic, labelled_sample
 from tonemill.llm.quality import QualityClassifier
 from tonemill.llm.rule_ensemble import RuleEnsemble
-from tonemill.llm.text_statistics import text_statistics
+from tonemill.llm.text_statistics import STATISTICS, text_statistics
 from tonemill.models.activations import sigmoid
 
 LABELS = "doc_id bigint, quality int"
@@ -72,6 +75,47 @@ def test_unseen_and_odd_documents_are_scored(spark):
     assert all((row.score >= 0.5) == (row.doc_id % 4 > 0) for row in found if row.doc_id in range(120, 200))
 
 
+def plain_statistics(text: str) -> dict[str, float]:
+    """The statistics of one text, word by word."""
+    words, lines = re.findall(r"[^ \t-\r]+", text), [line for line in text.split("\n") if line]
+    if not words:
+        return dict.fromkeys(STATISTICS, 0.0)
+    of_a_word = {
+        "word_length": len,
+        "short_words": lambda word: len(word) <= 3,
+        "upper_case_words": str.isupper,
+        "capitalized_words": lambda word: word[0].isupper(),
+        "letterless_words": lambda word: not any(map(str.isalpha, word)),
+        "words_with_digits": lambda word: any(map(str.isdecimal, word)),
+        "words_with_symbols": lambda word: not all(mark.isalnum() or mark in ".,;:'’\"()?-" for mark in word),
+        "sentence_ends": lambda word: word[-1] in ".?",
+    }
+    counts = {name: sum(map(measure, words)) for name, measure in of_a_word.items()} | {
+        "distinct_words": len(set(words)),
+        "commonest_word": max(Counter(words).values()),
+        "stutters": sum(first == second for first, second in pairwise(words)),
+        "distinct_pairs": len(set(pairwise(words))) + 1,
+    }
+    return {name: count / len(words) for name, count in counts.items()} | {
+        "words": len(words),
+        "vocabulary_growth": math.log1p(len(set(words))) / math.log1p(len(words)),
+        "words_per_line": len(words) / len(lines),
+        "distinct_lines": len(set(lines)) / len(lines),
+    }
+
+
+def test_the_compiled_rules_score_like_the_rules_applied_text_by_text(spark):
+    docs = documents(spark, CORPUS + odd_rows())
+    classifier = QualityClassifier.fit(docs, small_table(spark, [(n, min(n % 4, 1)) for n in range(120)], LABELS))
+    rules = classifier.rules
+    assert any(len(rule) > 1 for rule in rules.weights)
+    for row in classifier.score(docs).withColumn("statistics", text_statistics("text")).collect():
+        own = plain_statistics(row.text or "")
+        holding = [rule for rule in rules.weights if all((own[name] > cut) == above for name, above, cut in rule)]
+        assert row.statistics.asDict() == pytest.approx(own)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-rules.intercept - sum(map(rules.weights.get, holding)))))
+
+
 @pytest.mark.parametrize(("labels", "side"), [([], 0), ([(1, 1), (2, 1)], 1), ([(1, 0)], -1)])
 def test_with_no_labels_or_one_kind_all_documents_score_alike(spark, labels, side):
     docs = documents(spark, CORPUS[:5])
