@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests.llm.corpora import with_clashing_columns
-from tests.support import assert_same_table, rows, run_sql
+from tests.support import assert_same_table, rows, run_sql, shuffled_bytes
 from tonemill.cluster import small_table
 from tonemill.llm import queries, sql
 from tonemill.llm.neighbours import Quantized, nearest_neighbours
@@ -50,6 +50,14 @@ def test_recall_against_brute_force_is_complete(spark, blocks):
     assert found == expected
 
 
+def test_shuffles_grow_with_the_vectors_and_not_with_their_square(spark):
+    def shuffled(count: int) -> float:
+        table = vectors(spark, list(enumerate(np.random.default_rng(3).normal(size=(count, 32)).astype(np.float32))))
+        return shuffled_bytes(nearest_neighbours(table.where("vec_id % 5 = 0"), table, 3, query_block_rows=10))
+
+    assert 3.5 < shuffled(2000) / shuffled(500) < 4.5
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0, -0.0], [1, None], [math.nan, 1], [math.inf, 1], [-math.inf, 1]]
     usable = [(1, [1, 2]), (1, [1, 2]), (2, [3]), (2, [-5, 9]), (3, [-1, 0])]

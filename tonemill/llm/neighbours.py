@@ -4,6 +4,9 @@ Vectors are packed into blocks and rounded to int8. A task holds one block of qu
 blocks past it. The product of two tiles of codes gives every score to within a bound on the rounding error, so a pair
 whose upper bound is below what ``k`` others are sure to reach is out. The few pairs left are computed again in double
 precision, and the stripes' lists are merged by a heap. No true neighbour is ever pruned, so recall is 1.
+
+The candidate blocks are written once to the shared folder, where every task reads its stripe. So no shuffle holds a
+copy of them for each block of queries, and a task that is lost only reads its stripe again.
 """
 
 import heapq
@@ -15,14 +18,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.arrays import to_numpy
-from tonemill.cluster import concurrently, shuffle_tasks
+from tonemill.cluster import ScratchTable, concurrently, shuffle_tasks
+from tonemill.files import task_file_system
 from tonemill.llm import tasks
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
+_ROW_GROUP_EACH = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false"}
 _TILE_QUERIES = 256
 _MAX_STRIPES = 64
 _MERGED_QUERIES = 256
@@ -52,15 +59,14 @@ def nearest_neighbours(
     blocks = tasks.group_count(candidate_rows, block_rows)
     stripes = min(blocks, _MAX_STRIPES, tasks.group_count(shuffle_tasks(spark), query_blocks))
 
-    block, cells = F.col("block"), query_blocks * stripes
-    in_every_stripe = F.sequence(block * stripes, (block + 1) * stripes - 1)
-    past_every_query = F.sequence(block % stripes, F.lit(cells - 1), F.lit(stripes))
-    held = _packed(queries, query_blocks, width).select(F.explode(in_every_stripe), F.lit(False), "content")
-    streamed = _packed(candidates, blocks, width).select(F.explode(past_every_query), F.lit(True), "content")
-    grid = tasks.dealt(held.union(streamed).toDF("cell", "streamed", "content"), "cell", cells)
+    block = F.col("block")
+    striped = _packed(candidates, blocks, width).select((block % stripes).alias("stripe"), "content")
+    stored = ScratchTable(striped, "stripe", options=_ROW_GROUP_EACH)
+    in_every_stripe = F.explode(F.sequence(block * stripes, (block + 1) * stripes - 1)).alias("cell")
+    cells = _packed(queries, query_blocks, width).select(in_every_stripe, "content")
     lists = tasks.map_batches(
-        grid.sortWithinPartitions("cell", "streamed"),
-        partial(_search_cells, k),
+        tasks.dealt(cells, "cell", query_blocks * stripes),
+        partial(_search_cells, k, stored.path, stripes),
         "query_id bigint, vec_ids array<bigint>, scores array<double>",
     )
     groups = tasks.group_count(query_rows, _MERGED_QUERIES)
@@ -119,15 +125,21 @@ def _pack(width: int, rows: pa.Table) -> tasks.Columns:
     return rows["block"][:1], [pickle.dumps(Quantized.of(to_numpy(rows["vec_id"]), vectors))]
 
 
-def _search_cells(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-    for _, cell in groupby(tasks.each_row(batches), key=lambda row: row["cell"]):
-        first = next(cell)
-        if first["streamed"]:
-            continue
-        queries = pickle.loads(first["content"])
+def _stored_blocks(folder: str, stripe: int) -> Iterator[Quantized]:
+    """The blocks of one stripe, one in memory at a time. A stripe may be empty, but the folder must be there."""
+    files, path = task_file_system(folder)
+    for entry in files.get_file_info(FileSelector(path, recursive=True)):
+        if entry.path.startswith(f"{path}/stripe={stripe}/") and entry.extension == "parquet":
+            with pq.ParquetFile(entry.path, filesystem=files) as file:
+                for group in range(file.num_row_groups):
+                    yield from map(pickle.loads, file.read_row_group(group, use_threads=False)["content"].to_pylist())
+
+
+def _search_cells(k: int, folder: str, stripes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    for cell in tasks.each_row(batches):
+        queries = pickle.loads(cell["content"])
         scores, ids = np.full((len(queries.ids), k), -np.inf), np.zeros((len(queries.ids), k), np.int64)
-        for row in cell:
-            candidates = pickle.loads(row["content"])
+        for candidates in _stored_blocks(folder, cell["cell"] % stripes):
             for start in range(0, len(scores), _TILE_QUERIES):
                 tile = slice(start, start + _TILE_QUERIES)
                 scores[tile], ids[tile] = _improved(queries.rows(tile), candidates, scores[tile], ids[tile])
