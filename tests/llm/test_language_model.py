@@ -75,6 +75,16 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark):
     assert rows(joined) == rows(in_place)
 
 
+@pytest.mark.parametrize("order", [1, 2])
+def test_one_question_to_the_shards_gives_both_the_baseline_and_the_score(spark, order):
+    docs, is_training = documents(spark, CORPUS), F.col("source") == "web"
+    model = BloomLanguageModel.fit(docs.where(is_training), order, bits_per_entry=6)
+    with session_settings(spark, {BROADCAST_BYTES: model.filter_bytes - 1}):
+        joined = model.score(docs, is_training)
+    assert "Union" not in physical_plan(joined)
+    assert rows(joined) == rows(model.score(docs, is_training))
+
+
 def test_word_order_matters(spark):
     words = prose(5, 300).split()
     docs = documents(spark, [(1, " ".join(words), None), (2, " ".join(random.Random(0).sample(words, 300)), None)])

@@ -5,7 +5,6 @@ values of all the host's groups come to. Reports travel in parcels, and a host h
 bucket is about as large as the report of one group. What a group has to remember travels in a parcel without keys.
 """
 
-import pickle
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Any, NamedTuple
@@ -119,17 +118,6 @@ def combined(combine: np.ufunc, keys: np.ndarray, values: np.ndarray) -> np.ndar
     return totals
 
 
-def frozen(value: Any) -> bytes:
-    """A value as compressed bytes. Spark's own codec is built for speed, and leaves text a good half larger."""
-    pickled = pickle.dumps(value)
-    return len(pickled).to_bytes(8) + pa.compress(pickled, "zstd", asbytes=True)
-
-
-def thawed(content: bytes) -> Any:
-    """The value that :func:`frozen` was given."""
-    return pickle.loads(pa.decompress(content[8:], int.from_bytes(content[:8]), "zstd"))
-
-
 def _send(
     read: Callable, step: Step | Sieve, before: Step | Sieve | None, rows: pa.Table, answers: pa.Table | None = None
 ) -> tasks.Columns:
@@ -138,7 +126,8 @@ def _send(
     buckets, *packed, sent = step.parcels(keys, values, groups)
     count, nothing = len(buckets) + 1, pa.array([b""], pa.large_binary())
     packed = [pa.concat_arrays([column, nothing]) for column in packed]
-    return [host] * count, [group] * count, [*buckets, group], *packed, [None] * len(buckets) + [frozen((notes, sent))]
+    kept = [None] * len(buckets) + [tasks.frozen((notes, sent))]
+    return [host] * count, [group] * count, [*buckets, group], *packed, kept
 
 
 def _answer(step: Step | Sieve, bucket: pa.Table) -> tasks.Columns:
@@ -146,5 +135,5 @@ def _answer(step: Step | Sieve, bucket: pa.Table) -> tasks.Columns:
 
 
 def _received(step: Step | Sieve, answers: pa.Table) -> tuple[Any, Any]:
-    notes, sent = thawed(answers["notes"].drop_null()[0].as_py())
+    notes, sent = tasks.thawed(answers["notes"].drop_null()[0].as_py())
     return notes, step.received(answers, sent)

@@ -27,7 +27,7 @@ from xxhash import xxh3_64_intdigest
 
 from tonemill.cluster import materialize
 from tonemill.llm import tasks
-from tonemill.llm.host_totals import Report, Sieve, Step, combined, frozen, in_steps, thawed
+from tonemill.llm.host_totals import Report, Sieve, Step, combined, in_steps
 from tonemill.llm.html_outline import Outline
 from tonemill.llm.suffix_array import distinct_runs, most_around, pages_sharing
 from tonemill.llm.words import Words, extended, scrambled
@@ -151,7 +151,7 @@ class _Group:
 
     def __init__(self, settings: MainTextExtractor, rows: pa.Table):
         self._settings, self._rows, self._number = settings, rows, rows["group"][0].as_py()
-        self._pages = list(map(thawed, rows["page"].to_pylist()))
+        self._pages = list(map(tasks.thawed, rows["page"].to_pylist()))
         distinct = {own.markup: own for page in self._pages for own in page if own and own.outline.texts}
         self._readings = sorted(distinct.values())
         self._wordings = np.array([own.wording for own in self._readings], np.uint64)
@@ -337,7 +337,7 @@ def _dealt(pages: DataFrame) -> DataFrame:
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
     lots = tasks.Lots()
     for batch in tasks.bounded(batches, "html"):
-        readings = [frozen(_readings(html)) for html in batch["html"].to_pylist()]
+        readings = [tasks.frozen(_readings(html)) for html in batch["html"].to_pylist()]
         yield *batch.columns[:4], readings, lots.of(batch["hash"])
 
 

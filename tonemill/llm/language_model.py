@@ -3,7 +3,8 @@
 Tokens are the words of a text, with A-Z lower-cased, and one end mark. The n-grams of all training texts are counted
 bucket by bucket, none is pruned, and each bucket becomes one shard of the filter. A filter that is measured to fit the
 broadcast limit is sent to the workers, and scoring is a scan. A larger one stays a table, and each block of documents
-sends its distinct n-grams to the shards instead. Both ways probe the same bits and give the same scores.
+sends its distinct n-grams to the shards instead, each once: a word's bucket answers with its level and its exact count.
+Both ways probe the same bits and give the same scores.
 
 The probability of a token mixes its relative frequency after its context with its probability after the next shorter
 context (Jelinek and Mercer, 1980), down to an add-one unigram.
@@ -11,7 +12,7 @@ context (Jelinek and Mercer, 1980), down to an add-one unigram.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ _END = scrambled(np.zeros(1, np.uint64))[0]
 _TEXT_BYTES_PER_BUCKET = 16 * 1024 * 1024
 _LEAST_BUCKETS = 8
 _BASELINE = "n_tokens bigint, n_known bigint, base_score double"
-_COUNTS, _LEVELS = "counts", "levels"
+_ANSWERS = f"{counting.ANSWERS}, kind int"
+_WORD_COUNTS, _WORD_LEVELS, _LONGER_LEVELS = range(3)
 _LOWER_HALF = np.uint64(2**32 - 1)
 
 
@@ -103,20 +105,16 @@ class BloomLanguageModel:
             is_training: picks the rows that the model was fitted on. If given, what the model is measured against is
                 added too: ``n_tokens``, ``n_known`` and the add-one unigram ``base_score``, all from exact counts.
         """
-        estimator, shared, questions = self.estimator, self._broadcast_filter(), {}
-        added = StructType.fromDDL("score double" if is_training is None else f"{_BASELINE}, score double")
+        shared, with_baseline = self._broadcast_filter(), is_training is not None
+        added = StructType.fromDDL(f"{_BASELINE}, score double" if with_baseline else "score double")
         flag = tasks.unused_name(docs, "training")
-        if is_training is not None:
-            docs = docs.withColumn(flag, is_training.eqNullSafe(True))
-            add_up = partial(counting.total_counts, buckets=estimator.buckets, key_type=np.uint64, count_type=np.int64)
-            questions[_COUNTS] = partial(_ask_word_counts, estimator, flag), add_up
-        if shared is None:
-            questions[_LEVELS] = partial(_ask_levels, estimator), self._probe
-        docs = docs.drop(*added.names)
-        schema, finish = StructType([*docs.schema, *added]), partial(_scores, estimator, shared)
-        if questions:
-            return _by_blocks(docs, questions, finish, schema).drop(flag)
-        return tasks.map_batches(docs, lambda batches: (finish(batch, {}) for batch in tasks.bounded(batches)), schema)
+        docs = docs.withColumn(flag, is_training.eqNullSafe(True) if with_baseline else F.lit(False)).drop(*added.names)
+        schema, finish = StructType([*docs.schema, *added]), partial(_scores, self.estimator, shared, with_baseline)
+        if shared is not None and not with_baseline:
+            return tasks.map_batches(docs, lambda batches: map(finish, tasks.bounded(batches)), schema).drop(flag)
+        ask = partial(_ask, self.estimator.order if shared is None else 1, self.estimator.buckets, flag)
+        answer = self._count_and_probe if shared is None else self._count
+        return _by_blocks(docs, ask, answer, finish, schema).drop(flag)
 
     def _broadcast_filter(self) -> Broadcast | None:
         spark = self.shards.sparkSession
@@ -125,9 +123,12 @@ class BloomLanguageModel:
         shards = self.shards.select("bucket", "bits").toLocalIterator(prefetchPartitions=True)
         return spark.sparkContext.broadcast({bucket: bytes(bits) for bucket, bits in shards})
 
-    def _probe(self, sent: DataFrame) -> DataFrame:
+    def _count(self, sent: DataFrame) -> DataFrame:
+        return tasks.map_groups(tasks.dealt(sent, "bucket", self.estimator.buckets), "bucket", _answer, _ANSWERS)
+
+    def _count_and_probe(self, sent: DataFrame) -> DataFrame:
         sides = (tasks.dealt(side, "bucket", self.estimator.buckets) for side in (sent, self.shards))
-        return tasks.map_cogroups(*sides, "bucket", _probe_shard, counting.ANSWERS)
+        return tasks.map_cogroups(*sides, "bucket", _answer, _ANSWERS)
 
 
 class _Grams:
@@ -148,9 +149,13 @@ class _Grams:
         for _ in range(order - 1):
             self.hashes.append(extended(np.roll(self.hashes[-1], 1), tokens))
 
-    def distinct(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct hashes of all widths up to ``order``, ascending, and where each of ``hashes`` is among them."""
-        return np.unique(np.stack(self.hashes[:order]), return_inverse=True)
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes of single tokens, ascending, and where each token is among them."""
+        return np.unique(self.hashes[0], return_inverse=True)
+
+    def longer(self) -> np.ndarray:
+        """The rest of ``hashes``, with a row for each width from 2."""
+        return np.stack(self.hashes)[1:]
 
     def fits(self, width: int) -> np.ndarray:
         """Whether each token's n-gram of that width reaches back no further than the start of its text."""
@@ -166,34 +171,35 @@ def _text_bytes(docs: DataFrame) -> int | None:
 
 def _by_blocks(
     docs: DataFrame,
-    questions: dict[str, tuple[Callable[[int, pa.Table], tasks.Columns], Callable[[DataFrame], DataFrame]]],
-    finish: Callable[[pa.Table, dict[str, pa.Table]], tasks.Columns],
+    ask: Callable[[int, pa.Table], tasks.Columns],
+    answer: Callable[[DataFrame], DataFrame],
+    finish: Callable[[pa.Table, pa.Table], tasks.Columns],
     schema: StructType,
 ) -> DataFrame:
-    """Deal the rows into blocks, once. Each block asks every kind of question and is finished with all the answers."""
-    key, kinds = tasks.unused_name(docs, "block"), list(questions)
+    """Deal the rows into blocks, once and with their texts compressed. Each asks, and is finished with its answers."""
+    key = tasks.unused_name(docs, "block")
     count = tasks.group_count(_text_bytes(docs), tasks.BLOCK_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
     identity = [name for name in ("doc_id", "text") if name in docs.columns]
-    hashed = docs.withColumn(key, F.xxhash64(*identity))
-    drawn = tasks.map_batches(hashed, _draw_lots, hashed.schema)
+    hashed = docs.withColumns({key: F.xxhash64(*identity), "text": F.col("text").cast("binary")})
+    drawn = tasks.map_batches(hashed, _compress_and_draw_lots, hashed.schema.toNullable())
     blocks = tasks.dealt(drawn.withColumn(key, tasks.hashed_group(count, key)), key, count)
+    sent = tasks.map_groups(blocks, key, lambda block: ask(block[key][0].as_py(), _expanded(block)), counting.PARCELS)
+    answers = tasks.dealt(answer(sent).withColumnRenamed("block", key), key, count)
+    return tasks.map_cogroups(blocks, answers, key, lambda block, own: finish(_expanded(block), own), schema)
 
-    def answered(kind: str) -> DataFrame:
-        ask, answer = questions[kind]
-        sent = tasks.map_groups(blocks, key, lambda block: ask(block[key][0].as_py(), block), counting.PARCELS)
-        return answer(sent).withColumnRenamed("block", key).withColumn("kind", F.lit(kind))
-
-    def finished(block: pa.Table, answers: pa.Table) -> tasks.Columns:
-        by_kind = {kind: answers.filter(pc.equal(answers["kind"], kind)) for kind in kinds}
-        return finish(block.drop_columns(key), by_kind)
 
-    answers = tasks.dealt(reduce(DataFrame.union, map(answered, kinds)), key, count)
-    return tasks.map_cogroups(blocks, answers, key, finished, schema)
+def _compress_and_draw_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    lots = tasks.Lots()
+    for batch in tasks.bounded(batches):
+        *columns, hashes = batch.columns
+        columns[batch.schema.get_field_index("text")] = list(map(tasks.frozen, batch["text"].to_pylist()))
+        yield *columns, lots.of(hashes)
 
 
-def _draw_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-    lots = tasks.Lots()
-    return ((*batch.columns[:-1], lots.of(batch.columns[-1])) for batch in batches)
+def _expanded(block: pa.Table) -> pa.Table:
+    """A block's rows as they came: with their texts, and without the last column, the block's number."""
+    texts = pa.array(list(map(tasks.thawed, block["text"].to_pylist())), pa.large_binary()).view(pa.large_string())
+    return block.set_column(block.schema.get_field_index("text"), "text", texts).remove_column(block.num_columns - 1)
 
 
 def _key_type(width: int) -> type:
@@ -224,35 +230,60 @@ def _levels(shard: bytes | None, keys: np.ndarray) -> np.ndarray:
     return bloom.probe_levels(np.frombuffer(shard or bytes(8), np.uint64), keys.astype(np.uint64) & _LOWER_HALF)
 
 
-def _ask_levels(estimator: Estimator, number: int, block: pa.Table) -> tasks.Columns:
-    keys = tasks.distinct(np.concatenate(_Grams(block["text"], estimator.order).hashes))
-    return counting.parcels(number, keys, np.zeros(0), estimator.buckets, np.uint32)
+def _ask(order: int, buckets: int, flag: str, number: int, block: pa.Table) -> tasks.Columns:
+    """Parcels of a block's words, with their counts in training texts, and of its longer n-grams, without counts."""
+    grams = _Grams(block["text"], order)
+    words, places = grams.words()
+    counts = np.bincount(places, np.repeat(to_numpy(block[flag]), grams.lengths))
+    return _stacked(
+        counting.parcels(number, words, counts, buckets, np.uint64),
+        counting.parcels(number, tasks.distinct(grams.longer().ravel()), np.zeros(0), buckets, np.uint32),
+    )
 
 
-def _probe_shard(sent: pa.Table, shard: pa.Table) -> tasks.Columns:
-    bits = shard["bits"][0].as_py() if len(shard) else None
-    return counting.answers_to(sent, np.uint32, _levels(bits, counting.unpacked(sent["keys"], np.uint32)))
+def _answer(sent: pa.Table, shard: pa.Table | None = None) -> tasks.Columns:
+    """The exact counts of a bucket's words and, given its shard of the filter, the levels of all that was sent."""
+    has_counts = pc.greater(pc.binary_length(sent["counts"]), 0)
+    words, longer = sent.filter(has_counts), sent.filter(pc.invert(has_counts))
+    keys, totals, places = counting.summed(words, np.uint64)
+    answers = {_WORD_COUNTS: counting.answers_to(words, np.uint64, totals[places])}
+    if shard is not None:
+        probe = partial(_levels, shard["bits"][0].as_py() if len(shard) else None)
+        longer_levels = probe(counting.unpacked(longer["keys"], np.uint32))
+        answers[_WORD_LEVELS] = counting.answers_to(words, np.uint64, probe(keys)[places])
+        answers[_LONGER_LEVELS] = counting.answers_to(longer, np.uint32, longer_levels)
+    return _stacked(*((*own, np.full(len(own[0]), kind)) for kind, own in answers.items()))
 
 
-def _ask_word_counts(estimator: Estimator, flag: str, number: int, block: pa.Table) -> tasks.Columns:
-    grams = _Grams(block["text"], 1)
-    keys, (places,) = grams.distinct(1)
-    counts = np.bincount(places, np.repeat(to_numpy(block[flag]), grams.lengths))
-    return counting.parcels(number, keys, counts, estimator.buckets, np.uint64)
+def _stacked(*parts: tasks.Columns) -> tasks.Columns:
+    return pa.concat_tables(pa.table({str(at): own for at, own in enumerate(part)}) for part in parts).columns
+
+
+def _broadcast_levels(shards: dict[int, bytes], buckets: int, keys: np.ndarray) -> np.ndarray:
+    numbers, levels = counting.bucket_of(keys, buckets), np.empty(len(keys), np.uint8)
+    for part in tasks.runs(numbers):
+        levels[part] = _levels(shards.get(numbers[part.start]), keys[part])
+    return levels
 
 
 def _scores(
-    estimator: Estimator, shards: Broadcast | None, rows: pa.Table | pa.RecordBatch, answers: dict[str, pa.Table]
+    estimator: Estimator,
+    shards: Broadcast | None,
+    with_baseline: bool,
+    rows: pa.Table | pa.RecordBatch,
+    answers: pa.Table | None = None,
 ) -> tasks.Columns:
+    def received(kind: int, dtype: type) -> np.ndarray:
+        return counting.received(answers.filter(pc.equal(answers["kind"], kind)), dtype)
+
+    def levels(kind: int, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+        found = received(kind, np.uint8) if shards is None else _broadcast_levels(shards.value, estimator.buckets, keys)
+        return found[places]
+
     grams, baseline = _Grams(rows["text"], estimator.order), []
-    if _COUNTS in answers:
-        (counts,) = counting.received(answers[_COUNTS], np.int64)[grams.distinct(1)[1]]
+    (words, places), longer = grams.words(), np.unique(grams.longer(), return_inverse=True)
+    if with_baseline:
+        counts = received(_WORD_COUNTS, np.int64)[places]
         baseline = grams.lengths, *map(grams.sum_by_text, [np.sign(counts), np.log10(estimator.unigram(counts))])
-    keys, places = grams.distinct(estimator.order)
-    if _LEVELS in answers:
-        levels = counting.received(answers[_LEVELS], np.uint8)
-    else:
-        buckets = counting.bucket_of(keys, estimator.buckets)
-        parts = [_levels(shards.value.get(buckets[part.start]), keys[part]) for part in tasks.runs(buckets)]
-        levels = np.concatenate(parts)
-    return *rows.columns, *baseline, estimator.log_probabilities(grams, levels[places])
+    by_width = np.vstack([levels(_WORD_LEVELS, words, places), levels(_LONGER_LEVELS, *longer)])
+    return *rows.columns, *baseline, estimator.log_probabilities(grams, by_width)
