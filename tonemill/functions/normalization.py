@@ -1,21 +1,17 @@
 """Reduction of text to lower-case ASCII words and tags, and its division into tokens."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tonemill.functions.rewriting import if_contains, replace_all, without_ranges
+from tonemill.functions.rewriting import if_contains, without_ranges
 from tonemill.functions.tagging import tag_text
 
 # English contractions and their long forms, in the order in which they are replaced: whole forms, then endings.
 CONTRACTED_FORMS = {"won't": "will not", "can't": "can not", "i'm": "i am", "ain't": "is not"}
 CONTRACTED_ENDINGS = {"'ll": "will", "n't": "not", "'ve": "have", "'s": "is", "'re": "are", "'d": "would"}
 
-# An ending counts only behind a word character. That is captured, since a lookbehind would miss one above U+FFFF.
-_CONTRACTION_PASSES = (
-    *CONTRACTED_FORMS.items(),
-    *((rf"([\p{{L}}\p{{N}}_]){ending}", f"$1 {word}") for ending, word in CONTRACTED_ENDINGS.items()),
-)
-
 
 def fold_text(text: Column | str) -> Column:
     """Lower-case the text and turn line breaks, tabs and backspaces into spaces."""
@@ -23,7 +19,19 @@ def fold_text(text: Column | str) -> Column:
 
 
 def _write_out(lowered: Column) -> Column:
-    return if_contains(lowered, ["'"], lambda value: replace_all(value, _CONTRACTION_PASSES))
+    return if_contains(lowered, ["'"], _write_out_all)
+
+
+def _write_out_all(lowered: Column) -> Column:
+    for form, words in CONTRACTED_FORMS.items():
+        lowered = F.replace(lowered, F.lit(form), F.lit(words))
+    return reduce(_write_out_ending, CONTRACTED_ENDINGS, lowered)
+
+
+def _write_out_ending(lowered: Column, ending: str) -> Column:
+    # An ending counts only behind a word character. That is captured, since a lookbehind would miss one above U+FFFF.
+    pattern, replacement = rf"([\p{{L}}\p{{N}}_]){ending}", f"$1 {CONTRACTED_ENDINGS[ending]}"
+    return if_contains(lowered, [ending], lambda value: F.regexp_replace(value, pattern, replacement))
 
 
 def expand_contractions(text: Column | str) -> Column:
