@@ -3,7 +3,10 @@ from itertools import product
 
 from tests import plain
 from tests.support import evaluated
+from tonemill.cluster import small_table
 from tonemill.functions.stemming import stem_token, stem_tokens, stem_words
+from tonemill.functions.tagging import TAGS
+from tonemill.operators.text import frequent_tokens
 
 # Examples from Porter's paper, followed through all steps, and then those of the amendments.
 STEMS = dict(
@@ -55,5 +58,11 @@ def test_single_tokens_agree_too_whether_or_not_they_are_looked_up(spark):
         assert stems == [*map(plain.stem, words), None]
 
 
+def test_frequent_tokens_are_cut_where_the_cleaning_cuts_them(spark):
+    # Posts made up for the test.
+    posts = small_table(spark, [("Didn't #TravelDay",), (None,), ("didn't",)], "tweet string")
+    assert frequent_tokens(posts) == [*TAGS, "did", "travel", "day"]
+
+
 def test_null_stays_null(spark):
     assert evaluated(spark, stem_words, [None]) == [None]

@@ -6,7 +6,7 @@ behind a space and the condition on its stem is a lookahead, so a pass rejects m
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 from os.path import commonprefix
 from typing import NamedTuple
@@ -63,7 +63,8 @@ STEP_2_SUFFIXES = {
 STEP_3_SUFFIXES = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
 STEP_4_SUFFIXES = "al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize".split()
 
-_BUCKET_BYTES = 64
+_SLOTS_PER_TOKEN = 6
+_SHORTEST_STEMMED = 3
 
 # Marks that exist only between passes. A y that acts as a consonant is written "Y".
 _CONSONANT_Y = "([ aeiouy])y"
@@ -176,19 +177,23 @@ def stem_tokens(tokens: Sequence[str]) -> list[str]:
 def stem_token(token: str, frequent: Sequence[str]) -> Column:
     """The stems of a column of single tokens. Those of ``frequent`` ones are looked up; only others take the passes.
 
-    Spark searches a map from its start, so the stems are one binary literal instead: a hash table whose buckets, of a
-    fixed width, read ``;token:stem;token:stem;``. The tokens that come last give way if a bucket is full.
+    Spark searches a map from its start, so the hash table is two array literals instead, of tokens and of stems. Of the
+    tokens that share a slot, the first keeps it.
     """
-    buckets = [b";"] * (len(frequent) // 2 + 1)
-    for own, stem in zip(frequent, stem_tokens(frequent)):
-        place, entry = crc32(own.encode()) % len(buckets), f"{own}:{stem};".encode()
-        if len(buckets[place] + entry) <= _BUCKET_BYTES:
-            buckets[place] += entry
-    table = F.lit(b"".join(bucket.ljust(_BUCKET_BYTES) for bucket in buckets))
-    bucket = F.substring(table, (F.crc32(token) % len(buckets) * _BUCKET_BYTES + 1).cast("int"), _BUCKET_BYTES)
-    key = F.concat(F.lit(";"), token, F.lit(":"))
-    behind_token = F.call_function("substring_index", bucket.cast("string"), key, F.lit(-1))
-    return F.coalesce(F.nullif(F.substring_index(behind_token, ";", 1), F.lit("")), _stem_if_any_pass_applies(token))
+    slots = [""] * (_SLOTS_PER_TOKEN * len(frequent) + 1)
+    for own in reversed(frequent):
+        slots[crc32(own.encode()) % len(slots)] = own
+    stem_of = dict(zip(frequent, stem_tokens(frequent)))
+    slot = (F.crc32(token) % len(slots)).cast("int")
+
+    def entry(values: Iterable[str]) -> Column:
+        return F.get(F.split(F.lit(" ".join(values)), " "), slot)
+
+    return (
+        F.when(F.octet_length(token) < _SHORTEST_STEMMED, F.col(token))
+        .when(entry(slots) == F.col(token), entry(stem_of.get(own, "") for own in slots))
+        .otherwise(_stem_if_any_pass_applies(token))
+    )
 
 
 @cache

@@ -19,6 +19,8 @@ from tonemill.functions.stemming import stem_token, stem_tokens
 from tonemill.functions.tagging import TAGS
 
 _SAMPLED_LENGTH = 280
+# Where the cleaning cuts a run of letters: in a negation, and between the words of a hashtag.
+_WORD_BREAK = re.compile("n't|(?<=[a-z])(?=[A-Z])")
 
 
 def with_cleaned(posts: DataFrame, text: str = "tweet") -> DataFrame:
@@ -84,7 +86,8 @@ def token_rows(cleaned: DataFrame, key: str = "line_no", frequent: Sequence[str]
 def frequent_tokens(posts: DataFrame, text: str = "tweet", count: int = 4096, sample_posts: int = 4096) -> list[str]:
     """A cheap guess at the commonest tokens: the tags, and the ``count`` commonest words of the first raw posts."""
     sample = posts.select(F.substring(text, 1, _SAMPLED_LENGTH)).take(sample_posts)
-    words = Counter(re.findall("[a-z]+", " ".join(own or "" for (own,) in sample).lower()))
+    joined = _WORD_BREAK.sub(" ", " ".join(own or "" for (own,) in sample))
+    words = Counter(re.findall("[a-z]+", joined.lower()))
     return [*TAGS, *(word for word, _ in words.most_common(count))]
 
 
