@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.cluster import materialize
+from tonemill.cluster import ScratchTable, materialize
 
 _ENDS = ["left", "right"]
 
@@ -29,23 +29,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     name of whichever of itself and its neighbours drew the lowest, and nodes of one name become one (local contraction;
     Lacki, Mirrokni and Wlodarczyk, 2018). A constant share of the nodes goes each time, so the passes are logarithmic
     in the largest component. A hub is reduced by partial aggregation, and no task ever holds a component.
+
+    The passes are stored as files, whose sizes Spark knows. A checkpoint would keep the optimizer's estimate, a product
+    over all joins before it, whose digits would triple with every pass until that one number fills the driver.
     """
-    edges = _simplified(edges)
-    roots = edges.select(F.explode(F.array("left", "right")).alias("node")).distinct().withColumn("root", F.col("node"))
+    stored, renamings = _simplified(edges), []
+    roots = stored.rows.toDF("node", "root")
     for turn in count():
+        edges = stored.rows
         if edges.isEmpty():
-            return roots
+            break
         draws = (F.struct(F.xxhash64(end, F.lit(turn)).alias("lot"), F.col(end).alias("name")) for end in _ENDS)
         lower = F.least(*draws)
         offers = edges.select(F.explode(F.array(*_ENDS)).alias("old"), lower.alias("offer"))
-        names = materialize(offers.groupBy("old").agg(F.min_by("offer.name", "offer.lot").alias("new")))
-        edges = _simplified(_renamed(_renamed(edges, "left", names), "right", names))
+        renamings.append(ScratchTable(offers.groupBy("old").agg(F.min_by("offer.name", "offer.lot").alias("new"))))
+        names, previous = renamings[-1].rows, stored
+        stored = _simplified(_renamed(_renamed(edges, "left", names), "right", names))
+        previous.remove()
         roots = _renamed(roots, "root", names) if turn else names.toDF("node", "root")
+    roots = materialize(roots)
+    for table in (stored, *renamings):
+        table.remove()
+    return roots
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame) -> ScratchTable:
     proper = edges.where(F.col("left") != F.col("right"))
-    return materialize(proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct())
+    return ScratchTable(proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct())
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
