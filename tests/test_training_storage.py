@@ -4,13 +4,22 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows, session_settings
+from tests.test_training import FAST, PERCEPTRON, POSTS, WORDS
 from tests.test_training_traffic import UseCounter, examples_of
-from tonemill.cluster import SHARD_ROWS, shared_folder
+from tonemill.cluster import BROADCAST_BYTES, FEATURE_BYTES, SHARD_ROWS, shared_folder, small_table
 from tonemill.operators.embedding import Embedding
+from tonemill.training import vector_files
+from tonemill.training.corpus import Corpus
 from tonemill.training.embedding_state import Sweep, start_state
+from tonemill.training.recipes import Recipe
+from tonemill.training.vector_files import VectorFiles
+
+WIDTH = 1000
+SHORT = Recipe(PERCEPTRON, FAST).adjusted({"epochs": 2})
 
 
 def shared_paths(spark, pattern: str) -> set[Path]:
@@ -32,3 +41,37 @@ def test_a_gradient_over_many_shards_leaves_no_messages_on_disk(spark):
     assert left[2] <= left[0]
     assert rows(state.as_table().where("token_id < 50").select(F.col("state")[0]).distinct()) == [(6.5,)]
     state.release()
+
+
+def wide_vectors(spark, seed: int = 1):
+    vectors = np.random.default_rng(seed).normal(size=(len(WORDS), WIDTH)).astype(np.float32)
+    return small_table(spark, list(zip(WORDS, vectors)), "word string, vector array<float>")
+
+
+def toy_splits(spark):
+    return small_table(spark, POSTS, "line_no bigint, split string, label int, tweet string")
+
+
+def test_any_choice_of_stored_vectors_is_read_back(spark, monkeypatch):
+    monkeypatch.setattr(vector_files, "_PART_BYTES", 300_000)
+    table = spark.range(1000).selectExpr("id AS token_id", "array_repeat(float(id), 200) AS vector")
+    stored = VectorFiles.of(table, 1000, 200)
+    for count in (0, 1, 30, 300, 1000):
+        token_ids = np.sort(np.random.default_rng(count).permutation(1000)[:count])
+        np.testing.assert_array_equal(stored.take(token_ids), np.repeat(token_ids[:, None], 200, axis=1))
+    assert stored.parts == 3
+    stored.files.remove(spark)
+
+
+@pytest.mark.parametrize("more_limits", [{}, {BROADCAST_BYTES: 500}])
+def test_a_large_corpus_is_stored_as_ids_and_gives_the_same_perceptron(spark, tmp_path, more_limits):
+    runs, sizes = [], []
+    for limits in ({}, {FEATURE_BYTES: 1000, **more_limits}):
+        before = shared_paths(spark, "scratch-*/**/*.parquet") | shared_paths(spark, "vectors-*/*")
+        with session_settings(spark, limits), Corpus(toy_splits(spark), wide_vectors(spark)) as corpus:
+            runs.append(corpus.train(SHORT, tmp_path / str(len(limits))))
+            made = (shared_paths(spark, "scratch-*/**/*.parquet") | shared_paths(spark, "vectors-*/*")) - before
+            sizes.append(sum(path.stat().st_size for path in made))
+        assert not any(path.exists() for path in made)
+    np.testing.assert_array_equal(*(run.classifier.weights for run in runs))
+    assert rows(runs[0].history) == rows(runs[1].history) and sizes[1] < sizes[0] / 4
