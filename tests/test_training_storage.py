@@ -11,6 +11,7 @@ from tests.support import rows, session_settings
 from tests.test_training import FAST, PERCEPTRON, POSTS, WORDS
 from tests.test_training_traffic import UseCounter, examples_of
 from tonemill.cluster import BROADCAST_BYTES, FEATURE_BYTES, SHARD_ROWS, shared_folder, small_table
+from tonemill.models.classifier import Classifier
 from tonemill.operators.embedding import Embedding
 from tonemill.training import vector_files
 from tonemill.training.corpus import Corpus
@@ -75,3 +76,14 @@ def test_a_large_corpus_is_stored_as_ids_and_gives_the_same_perceptron(spark, tm
         assert not any(path.exists() for path in made)
     np.testing.assert_array_equal(*(run.classifier.weights for run in runs))
     assert rows(runs[0].history) == rows(runs[1].history) and sizes[1] < sizes[0] / 4
+
+
+def test_full_batch_updates_on_ids_are_those_on_stored_features(spark, tmp_path, monkeypatch):
+    def steps(name: str) -> list[tuple]:
+        with Corpus(toy_splits(spark), wide_vectors(spark)) as corpus:
+            return rows(corpus.refine(Classifier(*SHORT.untrained(WIDTH)), tmp_path / name, steps=2))
+
+    expected = steps("features")
+    monkeypatch.delattr("tonemill.training.corpus.pooled")
+    with session_settings(spark, {FEATURE_BYTES: 0}):
+        assert steps("ids") == expected
