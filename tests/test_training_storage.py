@@ -1,6 +1,7 @@
 """What training keeps on the disks and hands to Spark's driver."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import numpy as np
@@ -11,8 +12,11 @@ from tests.support import rows, session_settings
 from tests.test_training import FAST, PERCEPTRON, POSTS, WORDS
 from tests.test_training_traffic import UseCounter, examples_of
 from tonemill.cluster import BROADCAST_BYTES, FEATURE_BYTES, SHARD_ROWS, shared_folder, small_table
+from tonemill.jobs import fitting
+from tonemill.models.activations import Activation
 from tonemill.models.classifier import Classifier
 from tonemill.operators.embedding import Embedding
+from tonemill.training import corpus as corpus_module
 from tonemill.training import vector_files
 from tonemill.training.corpus import Corpus
 from tonemill.training.embedding_state import Sweep, start_state
@@ -87,3 +91,16 @@ def test_full_batch_updates_on_ids_are_those_on_stored_features(spark, tmp_path,
     monkeypatch.delattr("tonemill.training.corpus.pooled")
     with session_settings(spark, {FEATURE_BYTES: 0}):
         assert steps("ids") == expected
+
+
+def toy_posts(spark):
+    return toy_splits(spark).selectExpr("line_no", "4 * label AS polarity", "tweet")
+
+
+def test_activations_side_by_side_share_one_copy_of_the_vectors(spark, tmp_path, monkeypatch):
+    start, stored, store = Classifier(*SHORT.untrained(WIDTH), pretrained=wide_vectors(spark)), [], VectorFiles.of
+    monkeypatch.setattr(corpus_module, "VectorFiles", SimpleNamespace(of=lambda *own: stored.append(1) or store(*own)))
+    activations = [Activation("sine", np.sin), Activation("arctangent", np.arctan)]
+    with session_settings(spark, {FEATURE_BYTES: 0}):
+        steps = fitting.try_activations(spark, toy_posts(spark), start, activations, str(tmp_path), steps=1)
+    assert steps.count() == 4 and len(stored) == 1
