@@ -104,3 +104,11 @@ def test_activations_side_by_side_share_one_copy_of_the_vectors(spark, tmp_path,
     with session_settings(spark, {FEATURE_BYTES: 0}):
         steps = fitting.try_activations(spark, toy_posts(spark), start, activations, str(tmp_path), steps=1)
     assert steps.count() == 4 and len(stored) == 1
+
+
+def test_posts_without_any_known_word_are_pooled_from_ids_as_zeros(spark, tmp_path):
+    splits, histories = toy_splits(spark).withColumn("tweet", F.lit("unheard")), []
+    for limits in ({}, {FEATURE_BYTES: 0}):
+        with session_settings(spark, limits), Corpus(splits, wide_vectors(spark), stem=False) as corpus:
+            histories.append(rows(corpus.train(SHORT, tmp_path / str(len(limits))).history))
+    assert histories[0] == histories[1]
