@@ -112,3 +112,12 @@ def test_posts_without_any_known_word_are_pooled_from_ids_as_zeros(spark, tmp_pa
         with session_settings(spark, limits), Corpus(splits, wide_vectors(spark), stem=False) as corpus:
             histories.append(rows(corpus.train(SHORT, tmp_path / str(len(limits))).history))
     assert histories[0] == histories[1]
+
+
+def test_a_run_on_ids_is_resumed_unless_the_vectors_have_changed(spark, tmp_path):
+    def restored_epochs(seed: int) -> int:
+        with Corpus(toy_splits(spark), wide_vectors(spark, seed)) as corpus:
+            return corpus.train(SHORT, tmp_path).restored_epochs
+
+    with session_settings(spark, {FEATURE_BYTES: 0}):
+        assert list(map(restored_epochs, (1, 1, 2))) == [0, 2, 0]
