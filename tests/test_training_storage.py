@@ -121,3 +121,14 @@ def test_a_run_on_ids_is_resumed_unless_the_vectors_have_changed(spark, tmp_path
 
     with session_settings(spark, {FEATURE_BYTES: 0}):
         assert list(map(restored_epochs, (1, 1, 2))) == [0, 2, 0]
+
+
+def test_all_folds_share_one_copy_of_the_vectors(spark, tmp_path, monkeypatch):
+    def scores(name: str) -> list[tuple]:
+        return rows(fitting.cross_validate(spark, toy_posts(spark), wide_vectors(spark), tmp_path / name, SHORT, 2))
+
+    expected, stored, store, look_up = scores("features"), [], VectorFiles.of, corpus_module.vector_lookup
+    monkeypatch.setattr(corpus_module, "vector_lookup", lambda *own: stored.append(0) or look_up(*own))
+    monkeypatch.setattr(corpus_module, "VectorFiles", SimpleNamespace(of=lambda *own: stored.append(1) or store(*own)))
+    with session_settings(spark, {FEATURE_BYTES: 0}):
+        assert scores("ids") == expected and stored == [0, 1]
