@@ -6,10 +6,11 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tests.support import rows, session_settings
-from tests.test_training import FAST, PERCEPTRON, POSTS, WORDS
+from tests.test_training import CONVNET, FAST, PERCEPTRON, POSTS, WORDS, corpus_of
 from tests.test_training_traffic import UseCounter, examples_of
 from tonemill.cluster import BROADCAST_BYTES, FEATURE_BYTES, SHARD_ROWS, shared_folder, small_table
 from tonemill.jobs import fitting
@@ -132,3 +133,14 @@ def test_all_folds_share_one_copy_of_the_vectors(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_module, "VectorFiles", SimpleNamespace(of=lambda *own: stored.append(1) or store(*own)))
     with session_settings(spark, {FEATURE_BYTES: 0}):
         assert scores("ids") == expected and stored == [0, 1]
+
+
+def test_a_large_frozen_embedding_is_not_shuffled_to_the_workers(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(RDD, "partitionBy")
+    weights, before = [], shared_paths(spark, "vectors-*")
+    for limits in ({}, {BROADCAST_BYTES: 100}):
+        with session_settings(spark, limits), corpus_of(spark) as corpus:
+            run = corpus.train(Recipe(CONVNET, SHORT.settings), tmp_path / str(len(limits)))
+        weights.append(run.classifier.weights)
+    np.testing.assert_array_equal(*weights)
+    assert shared_paths(spark, "vectors-*") == before
