@@ -18,7 +18,7 @@ from tonemill.models.activations import Activation
 from tonemill.models.classifier import Classifier
 from tonemill.operators.embedding import Embedding
 from tonemill.training import corpus as corpus_module
-from tonemill.training import vector_files
+from tonemill.training import minibatch, vector_files
 from tonemill.training.corpus import Corpus
 from tonemill.training.embedding_state import Sweep, start_state
 from tonemill.training.recipes import Recipe
@@ -144,3 +144,16 @@ def test_a_large_frozen_embedding_is_not_shuffled_to_the_workers(spark, tmp_path
         weights.append(run.classifier.weights)
     np.testing.assert_array_equal(*weights)
     assert shared_paths(spark, "vectors-*") == before
+
+
+def test_the_weights_of_a_cycle_do_not_pass_the_driver_and_average_as_if_they_did(spark, tmp_path, monkeypatch):
+    recipe, frame_class, results = SHORT.adjusted({"local_steps": 1}), type(spark.range(0)), []
+    to_arrow, before = frame_class.toArrow, shared_paths(spark, "replicas-*")
+    with Corpus(toy_splits(spark), wide_vectors(spark)) as corpus:
+        with monkeypatch.context() as patch:
+            patch.setattr(minibatch, "MOST_REPLICAS", 0)
+            expected = corpus.train(recipe, tmp_path / "tree").classifier.weights
+        monkeypatch.setattr(frame_class, "toArrow", lambda frame: results.append(to_arrow(frame)) or results[-1])
+        np.testing.assert_array_equal(corpus.train(recipe, tmp_path / "files").classifier.weights, expected)
+    assert len(results) >= 8 and max(own.nbytes for own in results) < expected.nbytes / 8
+    assert shared_paths(spark, "replicas-*") == before
