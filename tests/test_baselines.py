@@ -2,9 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
-from tests.support import rows
-from tonemill.jobs.baselines import fit_baselines, load_baseline
+from tests.support import rows, session_settings
+from tonemill.cluster import FEATURE_BYTES
+from tonemill.jobs.baselines import baseline_pipelines, fit_baselines, load_baseline
 from tonemill.jobs.fitting import usable_splits
 from tonemill.models.activations import sigmoid
 from tonemill.operators.text import with_cleaned, with_stems
@@ -65,3 +69,26 @@ def test_posts_of_one_label_are_refused(spark, awkward_tables, tmp_path):
     posts, vectors = inputs.posts(spark, awkward_tables), inputs.vectors(spark, awkward_tables)
     with pytest.raises(ValueError, match="both labels"):
         fit_baselines(spark, posts.where("polarity = 4"), vectors, str(tmp_path))
+
+
+def test_bayes_is_fitted_on_two_rows_for_each_label_and_is_still_the_same_model(spark, monkeypatch):
+    counts = [(n % 2, Vectors.sparse(90, {n % 7: 1, 10 + n: 1 + n % 3})) for n in range(61)]
+    posts = spark.createDataFrame([*counts, (2, Vectors.sparse(90, {}))], ["label", "features"])
+    expected, seen, fit = NaiveBayes().fit(posts), [], NaiveBayes._fit
+    monkeypatch.setattr(NaiveBayes, "_fit", lambda self, own: seen.append(own.count()) or fit(self, own))
+    model = baseline_pipelines("unused")["bayes"].getStages()[-1].fit(posts)
+    assert seen == [6] and model.pi == expected.pi and model.theta == expected.theta
+
+
+def test_no_task_of_the_regression_gets_a_large_partition_whole(spark, tmp_path, monkeypatch):
+    posts = spark.range(0, 4000, 1, 1).selectExpr("id AS line_no", "int(id % 2 * 4) AS polarity", "'good day' AS tweet")
+    vectors, sizes, fit = spark.sql("SELECT 'good' AS word, array(1F, 2F) AS vector"), [], LogisticRegression._fit
+
+    def measuring(regression, examples):
+        sizes.extend(size for _, size in rows(examples.groupBy(F.spark_partition_id()).count()))
+        return fit(regression, examples)
+
+    monkeypatch.setattr(LogisticRegression, "_fit", measuring)
+    with session_settings(spark, {FEATURE_BYTES: 500 * 2 * 8}):
+        held_out = fit_baselines(spark, posts, vectors, str(tmp_path)).where("model_name = 'logistic'").count()
+    assert sum(sizes) == 4000 - held_out and max(sizes) < 600

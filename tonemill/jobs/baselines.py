@@ -1,21 +1,24 @@
 """Two of Spark's standard classifiers on the features of the networks, as baselines to judge those against."""
 
+import math
 import uuid
 from functools import partial, reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.cluster import concurrently, materialize, small_table
+from tonemill.cluster import FEATURE_BYTES, concurrently, limit, materialize, small_table
 from tonemill.functions.metrics import prediction
 from tonemill.jobs.fitting import usable_splits
 from tonemill.ml import PooledFeatures, SequenceFeatures
+from tonemill.ml.bayes import SparseNaiveBayes
 from tonemill.operators.evaluation import evaluate
 from tonemill.operators.features import SEQUENCE_LENGTH
 from tonemill.operators.splits import SplitPlan
+from tonemill.operators.vectors import DIMENSION
 from tonemill.sources.outputs import Table
 
 # The same penalty as the networks have: this multiple of each weight is added to its gradient.
@@ -27,9 +30,10 @@ def baseline_pipelines(vectors: str, stem: bool = True, sequence_length: int = S
     words = {"vectorsPath": vectors, "stem": stem}
     # So weak a penalty leaves flat directions, along which the default tolerance would stop well short of the optimum.
     logistic = LogisticRegression(regParam=L2, standardization=False, tol=1e-8, maxIter=1000)
+    bayes = SparseNaiveBayes(smoothing=1)
     return {
         "logistic": Pipeline(stages=[PooledFeatures(**words), logistic]),
-        "bayes": Pipeline(stages=[SequenceFeatures(sequenceLength=sequence_length, **words), NaiveBayes(smoothing=1)]),
+        "bayes": Pipeline(stages=[SequenceFeatures(sequenceLength=sequence_length, **words), bayes]),
     }
 
 
@@ -52,7 +56,8 @@ def fit_baselines(
     training, held_out = splits.where(F.col("split") == "train"), splits.where(F.col("split") != "train")
     if training.select("label").distinct().count() < 2:
         raise ValueError("The baselines need training posts of both labels.")
-    Table(spark, words).replace(vectors.select("word", "vector"))
+    stored = Table(spark, words).replace(vectors.select("word", "vector"))
+    training = _in_bounded_partitions(training, stored.agg(F.max(F.array_size("vector"))).first()[0] or DIMENSION)
     pipelines = baseline_pipelines(words, stem, sequence_length)
     folders = {name: f"models/{name}-{uuid.uuid4().hex[:8]}" for name in pipelines}
 
@@ -73,3 +78,13 @@ def load_baseline(spark: SparkSession, output: str, name: str) -> PipelineModel:
     """The pipeline that :func:`fit_baselines` last saved under that name. It scores any table with a ``tweet``."""
     paths = dict(Table(spark, f"{output}/pipelines").read().collect())
     return PipelineModel.load(f"{output}/{paths[name]}")
+
+
+def _in_bounded_partitions(posts: DataFrame, dimension: int) -> DataFrame:
+    """The regression caches a partition's dense features whole, and they take some thirty times its stored bytes."""
+    spark = posts.sparkSession
+    most_rows, cores = max(limit(spark, FEATURE_BYTES) // (8 * dimension), 1), spark.sparkContext.defaultParallelism
+    total, largest = posts.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    if largest <= most_rows:
+        return posts
+    return materialize(posts.repartition(math.ceil(total / most_rows / cores) * cores, "line_no"))

@@ -142,7 +142,7 @@ class _WordsReader(DefaultParamsReader):
 
 
 def _pool(dimension: int, matches: Matches) -> list[pa.Array]:
-    return [_mllib_vectors(to_arrow(mean_vectors(matches, dimension)))]
+    return [mllib_vectors(to_arrow(mean_vectors(matches, dimension)))]
 
 
 def _count_ids(size: int, length: int, matches: Matches) -> list[pa.Array]:
@@ -150,10 +150,10 @@ def _count_ids(size: int, length: int, matches: Matches) -> list[pa.Array]:
     bounds = np.arange(len(ids) + 1) * (size + 1)
     cells, counts = np.unique((ids + bounds[:-1, None])[ids <= size], return_counts=True)
     by_post = partial(pa.ListArray.from_arrays, cells.searchsorted(bounds))
-    return [to_arrow(ids), _mllib_vectors(by_post(counts), by_post(cells % (size + 1)), size + 1)]
+    return [to_arrow(ids), mllib_vectors(by_post(counts), by_post(cells % (size + 1)), size + 1)]
 
 
-def _mllib_vectors(values: pa.Array, indices: pa.Array | None = None, size: int | None = None) -> pa.Array:
+def mllib_vectors(values: pa.Array, indices: pa.Array | None = None, size: int | None = None) -> pa.Array:
     """The struct in which Spark holds a vector: dense or, with ``indices`` and ``size``, sparse."""
     fields, count, is_dense = list(to_arrow_type(VectorUDT())), len(values), indices is None
     parts = pa.repeat(int(is_dense), count), pa.repeat(size, count), pa.nulls(count) if is_dense else indices, values
