@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,7 +111,7 @@ class WordLookup:
         ship_package(self._spark)
         schema = schema.toNullable()
         with self._lock:
-            if self._shared is None or not (self.fits or self._shared.value.decided):
+            if self._shared is None or not (self.fits or len(self._shared.value.decided)):
                 entries = _Entries(self.table.toArrow()) if self.fits else self._most_wanted(posts)
                 self._shared = self._spark.sparkContext.broadcast(entries)
         task = _Task(work, to_arrow_schema(schema), self.stem, self._shared)
@@ -149,6 +150,8 @@ class WordLookup:
 class _Entries:
     """Words and their values in the memory of one process.
 
+    The words stay in Arrow's buffers. As Python strings in a dictionary they would take over ten times as much.
+
     Args:
         held: if these are only some of a table's words, the filter of them all.
 
@@ -157,15 +160,22 @@ class _Entries:
     """
 
     def __init__(self, table: pa.Table, held: WordFilter | None = None):
-        self.decided, self._held = set(table["word"].to_pylist()), held
+        self.decided, self._held = table["word"].combine_chunks(), held
         self.columns = []
         for name in table.column_names[1:]:
             words, values = table.select(["word", name]).drop_null().columns
-            self.columns.append(({word: row for row, word in enumerate(words.to_pylist())}, to_numpy(values)))
+            self.columns.append((words.combine_chunks(), to_numpy(values)))
 
     def lacks(self, words: list[str]) -> np.ndarray:
         """For each word, whether it has to be asked for."""
-        return np.array([word not in self.decided for word in words]) & self._held.passes(words)
+        return (_rows_in(self.decided, words) < 0) & self._held.passes(words)
+
+
+def _rows_in(known: pa.Array, words: list[str]) -> np.ndarray:
+    """The last row of each word among the known ones, or -1. Only the few words asked for go into a hash table."""
+    asked = pa.array(words, known.type)
+    hits = np.flatnonzero(to_numpy(pc.is_in(known, asked)))[::-1]
+    return np.append(hits, -1)[to_numpy(pc.index_in(asked, known.take(hits)).fill_null(-1))]
 
 
 class _Tokens(NamedTuple):
@@ -177,10 +187,10 @@ class _Tokens(NamedTuple):
         lengths = np.diff(self.starts)
         return _Tokens(np.append(0, np.cumsum(lengths[chosen])), self.codes[np.repeat(chosen, lengths)], self.words)
 
-    def matches(self, sources: Sequence[tuple[dict[str, int], np.ndarray]]) -> Matches:
+    def matches(self, sources: Sequence[tuple[pa.Array, np.ndarray]]) -> Matches:
         entry_of, values, found = np.full(len(self.words), -1), [], []
-        for row_of, source_values in sources:
-            rows = np.array([row_of.get(word, -1) for word in self.words])
+        for known, source_values in sources:
+            rows = _rows_in(known, self.words)
             hits = np.flatnonzero(rows >= 0)
             if len(hits):
                 entry_of[hits] = len(found) + np.arange(len(hits))
