@@ -8,6 +8,7 @@ commonest words would swamp single tasks. So the words come to the posts instead
    that limit, once. A post whose other words are all ruled out by the filter is finished where it lies.
 3. Only the remaining posts are dealt into blocks of about ``spark.tonemill.blockTokens`` tokens, and a join sends each
    block one copy of each word that it still lacks. These words are the rare ones, so the join has no hot key.
+   A filter of them keeps the rest of the table out of the shuffle, which a stream would repeat for every batch.
 """
 
 import math
@@ -124,12 +125,14 @@ class WordLookup:
         tried = materialize(tried.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
         is_done = F.col("lacking").isNull()
         done, waiting = tried.where(is_done).select("done.*"), tried.where(~is_done)
-        n_tokens = waiting.agg(F.sum(F.coalesce(token_count("post.cleaned"), F.lit(1)))).first()[0]
+        length = F.coalesce(token_count("post.cleaned"), F.lit(1))
+        n_tokens, n_lacking = waiting.agg(F.sum(length), F.sum(F.array_size("lacking"))).first()
         if not n_tokens:
             return done
         block = F.pmod("lot", F.lit(math.ceil(n_tokens / limit(self._spark, BLOCK_TOKENS))))
-        requests = waiting.select(block.alias("wanted_by"), F.explode("lacking").alias("word")).distinct()
-        rare = self.table.join(requests, "word").groupBy("wanted_by")
+        requests = waiting.select(block.alias("wanted_by"), F.explode("lacking").alias("word"))
+        asked = WordFilter.of(requests, min(n_lacking, self.size), limit(self._spark, BROADCAST_BYTES) // 2)
+        rare = asked.applied_to(self.table).join(requests.distinct(), "word").groupBy("wanted_by")
         blocks = waiting.select("post", block.alias("block")).groupBy("block")
         return done.union(blocks.cogroup(rare).applyInArrow(lambda own, words: task.finish_block(own, words), schema))
 

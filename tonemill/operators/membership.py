@@ -7,6 +7,7 @@ from hashlib import md5
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,15 @@ class WordFilter(NamedTuple):
         bits = reduce(np.bitwise_or, (np.uint64(1) << (back >> at) % 64 for at in _BIT_FIELDS))
         return self.cells[(front >> 4) % len(self.cells)] & bits == bits
 
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``word`` passes, chosen where they lie."""
+
+        @F.arrow_udf("boolean")
+        def passes(words: pa.Array) -> pa.Array:
+            return pa.array(self.passes(words.fill_null("").to_pylist()))
+
+        return rows.where(passes("word"))
+
 
 def _number(digits: Column) -> Column:
     return F.conv(digits, 16, 10).cast("bigint")
