@@ -14,6 +14,7 @@ commonest words would swamp single tasks. So the words come to the posts instead
 import math
 import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -111,18 +112,23 @@ class WordLookup:
         """The rows that ``work`` makes of the posts, batch by batch. Every post is in exactly one batch."""
         ship_package(self._spark)
         schema = schema.toNullable()
-        with self._lock:
-            if self._shared is None or not (self.fits or len(self._shared.value.decided)):
-                entries = _Entries(self.table.toArrow()) if self.fits else self._most_wanted(posts)
-                self._shared = self._spark.sparkContext.broadcast(entries)
-        task = _Task(work, to_arrow_schema(schema), self.stem, self._shared)
-        if self.fits:
-            return posts.mapInArrow(task.finish_all, schema)
-
-        outcomes = StructType().add("done", schema).add("post", posts.schema.toNullable())
-        outcomes.add("lacking", ArrayType(StringType()))
-        tried = posts.mapInArrow(partial(task.finish_some, to_arrow_schema(outcomes)), outcomes)
-        tried = materialize(tried.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
+        with ExitStack() as cached:
+            with self._lock:
+                if self.fits and self._shared is None:
+                    self._shared = self._spark.sparkContext.broadcast(_Entries(self.table.toArrow()))
+                elif not self.fits and (self._shared is None or not len(self._shared.value.decided)):
+                    # These posts are read twice, and cleaning them is the costliest step of all.
+                    if posts.storageLevel == StorageLevel.NONE:
+                        cached.callback(posts.persist(StorageLevel.DISK_ONLY).unpersist)
+                    self._shared = self._spark.sparkContext.broadcast(self._most_wanted(posts))
+            task = _Task(work, to_arrow_schema(schema), self.stem, self._shared)
+            if self.fits:
+                return posts.mapInArrow(task.finish_all, schema)
+
+            outcomes = StructType().add("done", schema).add("post", posts.schema.toNullable())
+            outcomes.add("lacking", ArrayType(StringType()))
+            tried = posts.mapInArrow(partial(task.finish_some, to_arrow_schema(outcomes)), outcomes)
+            tried = materialize(tried.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
         is_done = F.col("lacking").isNull()
         done, waiting = tried.where(is_done).select("done.*"), tried.where(~is_done)
         length = F.coalesce(token_count("post.cleaned"), F.lit(1))
