@@ -86,3 +86,8 @@ def test_a_shortened_file_is_noticed(spark, tmp_path, tokenizer_path):
     tokens.write_bytes(tokens.read_bytes()[:2])
     with pytest.raises(Exception, match="sizes that the manifest states"):
         read_token_files(spark, str(tmp_path)).collect()
+
+
+def test_white_space_at_the_end_of_a_text_is_encoded_apart_from_the_next_text(encoder, plain_ids):
+    texts = ["\n\n", "a  ", "b\n\n", "c"]
+    assert encoded(encoder, texts) == [[*plain_ids(text), 7] for text in texts]

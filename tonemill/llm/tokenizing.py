@@ -92,8 +92,10 @@ class Encoder:
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_edges = bytes_of(texts)
         is_edge = np.zeros(len(content) + 1, bool)
-        line_breaks = self._before_words(content, "\n")
-        for cuts in (text_edges, self._before_words(content, " "), line_breaks, line_breaks + 1):
+        is_edge[text_edges] = True
+        # White space at the end of a text does not stand before the first word of the next.
+        spaces, line_breaks = (own[~is_edge[own + 1]] for own in (self._before_words(content, gap) for gap in " \n"))
+        for cuts in (spaces, line_breaks, line_breaks + 1):
             is_edge[cuts] = True
         for mark in self._marks:
             is_edge[_after_letters(content, mark)] = True
