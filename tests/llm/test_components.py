@@ -1,8 +1,9 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
-from tests.support import rows
+from tests.support import physical_plan, rows
 from tonemill.cluster import shared_folder
+from tonemill.llm import components
 from tonemill.llm.components import connected_components
 
 
@@ -13,3 +14,12 @@ def test_a_long_chain_leaves_neither_a_huge_size_estimate_nor_its_passes_behind(
     assert rows(roots.groupBy("root").count().select("count")) == [(201,)]
     assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**100
     assert set(folder.glob("scratch-*")) == before
+
+
+def test_the_names_of_many_nodes_are_not_broadcast_however_small_their_files(spark, monkeypatch):
+    plans, simplified = [], components._simplified
+    monkeypatch.setattr(components, "_simplified", lambda own: plans.append(physical_plan(own)) or simplified(own))
+    roots = connected_components(spark.range(0, 40_000, 2).selectExpr("id AS left", "id + 1 AS right"))
+    plans.append(physical_plan(spark.range(10**9).toDF("node").join(roots, "node", "left")))
+    assert len(plans) == 3 and not any("Broadcast" in plan for plan in plans)
+    assert roots.where("node DIV 2 = root DIV 2").count() == 40_000 == 2 * roots.select("root").distinct().count()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tonemill.cluster import ScratchTable, materialize
 
 _ENDS = ["left", "right"]
+_MOST_BROADCAST_NAMES = 2**15
 
 
 def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -43,14 +44,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lower = F.least(*draws)
         offers = edges.select(F.explode(F.array(*_ENDS)).alias("old"), lower.alias("offer"))
         renamings.append(ScratchTable(offers.groupBy("old").agg(F.min_by("offer.name", "offer.lot").alias("new"))))
-        names, previous = renamings[-1].rows, stored
+        names, previous = _for_joins(renamings[-1].rows), stored
         stored = _simplified(_renamed(_renamed(edges, "left", names), "right", names))
         previous.remove()
         roots = _renamed(roots, "root", names) if turn else names.toDF("node", "root")
     roots = materialize(roots)
     for table in (stored, *renamings):
         table.remove()
-    return roots
+    return _for_joins(roots)
+
+
+def _for_joins(names: DataFrame) -> DataFrame:
+    """Spark broadcasts by the size of the files, but its driver builds a hash table of many times that for each."""
+    return names if names.count() <= _MOST_BROADCAST_NAMES else names.hint("shuffle_merge")
 
 
 def _simplified(edges: DataFrame) -> ScratchTable:
