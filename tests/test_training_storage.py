@@ -157,3 +157,12 @@ def test_the_weights_of_a_cycle_do_not_pass_the_driver_and_average_as_if_they_di
         np.testing.assert_array_equal(corpus.train(recipe, tmp_path / "files").classifier.weights, expected)
     assert len(results) >= 8 and max(own.nbytes for own in results) < expected.nbytes / 8
     assert shared_paths(spark, "replicas-*") == before
+
+
+def test_a_corpus_stores_its_texts_in_a_fraction_of_their_bytes(spark):
+    words = "transform(sequence(1, 12), n -> elt(pmod(hash(id, n), 4) + 1, 'good', 'bad', 'day', 'night'))"
+    splits = spark.range(20_000).selectExpr("id AS line_no", "'train' AS split", "1 AS label", f"{words} AS words")
+    splits, before = splits.withColumn("tweet", F.array_join("words", " ")), shared_paths(spark, "*/part-*")
+    with Corpus(splits, None):
+        stored = sum(path.stat().st_size for path in shared_paths(spark, "*/part-*") - before)
+    assert 0 < stored < splits.agg(F.sum(F.length("tweet"))).first()[0] / 4
