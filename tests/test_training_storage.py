@@ -166,3 +166,24 @@ def test_a_corpus_stores_its_texts_in_a_fraction_of_their_bytes(spark):
     with Corpus(splits, None):
         stored = sum(path.stat().st_size for path in shared_paths(spark, "*/part-*") - before)
     assert 0 < stored < splits.agg(F.sum(F.length("tweet"))).first()[0] / 4
+
+
+def bytes_in(paths: set[Path]) -> int:
+    return sum(path.stat().st_size for path in paths if path.exists())
+
+
+def many_vectors(spark, count: int = 2_000):
+    """Vectors of 800 bytes that do not compress, for made-up words that stemming leaves alone."""
+    word = "translate(string(id), '0123456789', 'bcdfghjkmn') AS word"
+    vector = "transform(sequence(1, 200), n -> float(hash(id, n) / 2e9)) AS vector"
+    return spark.range(count).selectExpr(word, vector, "id AS token_id")
+
+
+def test_trying_activations_keeps_no_vectors_in_checkpoints_or_shuffles(spark, tmp_path):
+    vectors = many_vectors(spark)
+    start = Classifier(*SHORT.untrained(200), pretrained=vectors.drop("token_id").repartition("word"))
+    posts = vectors.selectExpr("token_id AS line_no", "4 AS polarity", "word AS tweet")
+    before = shuffle_files(spark) | shared_paths(spark, "rdd-*/part-*")
+    with session_settings(spark, {FEATURE_BYTES: 0}):
+        fitting.try_activations(spark, posts, start, [Activation("sine", np.sin)], str(tmp_path), steps=0)
+    assert bytes_in((shuffle_files(spark) | shared_paths(spark, "rdd-*/part-*")) - before) < 2_000 * 800 / 2
