@@ -17,6 +17,7 @@ from tonemill.jobs import fitting
 from tonemill.models.activations import Activation
 from tonemill.models.classifier import Classifier
 from tonemill.operators.embedding import Embedding
+from tonemill.operators.features import pooled, vector_lookup
 from tonemill.training import corpus as corpus_module
 from tonemill.training import minibatch, vector_files
 from tonemill.training.corpus import Corpus
@@ -187,3 +188,18 @@ def test_trying_activations_keeps_no_vectors_in_checkpoints_or_shuffles(spark, t
     with session_settings(spark, {FEATURE_BYTES: 0}):
         fitting.try_activations(spark, posts, start, [Activation("sine", np.sin)], str(tmp_path), steps=0)
     assert bytes_in((shuffle_files(spark) | shared_paths(spark, "rdd-*/part-*")) - before) < 2_000 * 800 / 2
+
+
+def test_the_examples_are_deleted_before_the_fitted_model_predicts(spark, tmp_path, monkeypatch):
+    before, left, predict = shared_paths(spark, "scratch-*"), [], Corpus.predict
+    monkeypatch.setattr(Corpus, "predict", lambda *own: left.append(shared_paths(spark, "scratch-*")) or predict(*own))
+    assert fitting.fit_model(spark, toy_posts(spark), wide_vectors(spark), tmp_path, SHORT).count() > 0
+    assert left == [before]
+
+
+def test_choosing_the_commonest_words_leaves_no_shuffled_copy_of_the_vectors(spark):
+    cleaned = small_table(spark, [(1, "c d")], "line_no int, cleaned string")
+    with session_settings(spark, {BROADCAST_BYTES: 100_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        lookup, before = vector_lookup(many_vectors(spark)), shuffle_files(spark)
+        pooled(cleaned, lookup, ["line_no"])
+    assert bytes_in(shuffle_files(spark) - before) < 2_000 * 800 / 2
