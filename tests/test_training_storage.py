@@ -203,3 +203,11 @@ def test_choosing_the_commonest_words_leaves_no_shuffled_copy_of_the_vectors(spa
         lookup, before = vector_lookup(many_vectors(spark)), shuffle_files(spark)
         pooled(cleaned, lookup, ["line_no"])
     assert bytes_in(shuffle_files(spark) - before) < 2_000 * 800 / 2
+
+
+def test_no_shuffled_copy_of_the_examples_stays_through_the_epochs(spark):
+    with examples_of(spark, 1_000, "array(id % 50, 7)") as examples:
+        before = shuffle_files(spark)
+        (cycle,) = examples.dealt(seed=1, epoch=1, cycles=1, workers=2)
+        assert shuffle_files(spark) <= before
+        assert sum(len(cycle.read(number).labels) for number in range(2)) == 1_000
