@@ -1,10 +1,12 @@
 """What training keeps on the disks and hands to Spark's driver."""
 
+import tracemalloc
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
@@ -211,3 +213,19 @@ def test_no_shuffled_copy_of_the_examples_stays_through_the_epochs(spark):
         (cycle,) = examples.dealt(seed=1, epoch=1, cycles=1, workers=2)
         assert shuffle_files(spark) <= before
         assert sum(len(cycle.read(number).labels) for number in range(2)) == 1_000
+
+
+def test_a_worker_copies_only_its_own_vectors_from_a_mounted_folder(spark, monkeypatch):
+    vectors, token_ids = np.random.default_rng(1).random((8_000, 200), np.float32), np.r_[0:6_000:8, 7_999]
+    stored = VectorFiles.fresh(spark, 1, 200, np.float32)
+    stored.write_part(np.arange(8_000), vectors)
+    with monkeypatch.context() as unmapped:
+        unmapped.setattr(pa, "memory_map", pa.OSFile)
+        np.testing.assert_array_equal(stored.take(token_ids), vectors[token_ids])
+    tracemalloc.start()
+    taken = stored.take(token_ids)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    stored.files.remove(spark)
+    np.testing.assert_array_equal(taken, vectors[token_ids])
+    assert peak < 3 * taken.nbytes
