@@ -229,3 +229,21 @@ def test_a_worker_copies_only_its_own_vectors_from_a_mounted_folder(spark, monke
     stored.files.remove(spark)
     np.testing.assert_array_equal(taken, vectors[token_ids])
     assert peak < 3 * taken.nbytes
+
+
+@pytest.fixture
+def collected(spark, monkeypatch) -> list[pa.Table]:
+    """The tables that reach Spark's driver during a test."""
+    tables, frame_class = [], type(spark.range(0))
+    to_arrow = frame_class.toArrow
+    monkeypatch.setattr(frame_class, "toArrow", lambda frame: tables.append(to_arrow(frame)) or tables[-1])
+    return tables
+
+
+def test_a_frozen_embedding_near_the_broadcast_limit_does_not_pass_the_driver(spark, collected):
+    embedding = Embedding(many_vectors(spark), 2_000, np.zeros((2, 200), np.float32))
+    with session_settings(spark, {BROADCAST_BYTES: 2_000_000}), examples_of(spark, 100, "array(id)") as examples:
+        state = start_state(spark, embedding, False, np.float32)
+        assert state.run(examples.in_fixed_shards(["train"]), Sweep(UseCounter(), 8))[0] == {"rows": 100}
+    state.release()
+    assert sum(table.nbytes for table in collected) < 10_000
