@@ -247,3 +247,16 @@ def test_a_frozen_embedding_near_the_broadcast_limit_does_not_pass_the_driver(sp
         assert state.run(examples.in_fixed_shards(["train"]), Sweep(UseCounter(), 8))[0] == {"rows": 100}
     state.release()
     assert sum(table.nbytes for table in collected) < 10_000
+
+
+def assert_pooled_without_collecting_vectors(spark, collected: list[pa.Table], broadcast_bytes: int) -> None:
+    vectors = many_vectors(spark)
+    cleaned = vectors.selectExpr("token_id", "if(token_id < 900, concat(word, ' ', word), word) AS cleaned")
+    with session_settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        features = pooled(cleaned, vector_lookup(vectors, stem=False), ["token_id"])
+    assert rows(features) == rows(vectors.select("token_id", "vector"))
+    assert sum(table.nbytes for table in collected) < 2_000 * 40
+
+
+def test_a_lookup_near_the_broadcast_limit_sends_only_its_words_through_the_driver(spark, collected):
+    assert_pooled_without_collecting_vectors(spark, collected, 2_000_000)

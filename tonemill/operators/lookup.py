@@ -9,6 +9,8 @@ commonest words would swamp single tasks. So the words come to the posts instead
 3. Only the remaining posts are dealt into blocks of about ``spark.tonemill.blockTokens`` tokens, and a join sends each
    block one copy of each word that it still lacks. These words are the rare ones, so the join has no hot key.
    A filter of them keeps the rest of the table out of the shuffle, which a stream would repeat for every batch.
+
+Of many vectors, a broadcast has only the places. The executors store them, and a batch reads those that it uses.
 """
 
 import math
@@ -26,17 +28,19 @@ from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from tonemill.arrays import to_arrow, to_numpy
-from tonemill.cluster import BLOCK_TOKENS, BROADCAST_BYTES, limit, materialize, ship_package, shuffles_freed
+from tonemill.cluster import BLOCK_TOKENS, BROADCAST_BYTES, TaskFiles, limit, materialize, ship_package, shuffles_freed
 from tonemill.functions.normalization import token_count, tokens
 from tonemill.functions.stemming import stem_tokens
 from tonemill.operators.joins import broadcast_size
 from tonemill.operators.membership import WordFilter
 from tonemill.operators.text import distinct_tokens, each, with_stems
+from tonemill.training.vector_files import VectorFiles, worth_storing
 
 _BATCH_ROWS = 10_000
+_STORED_PARTS = 16
 
 
 class Matches(NamedTuple):
@@ -79,8 +83,8 @@ class WordLookup:
         self._spark = table.sparkSession
         is_array = isinstance(table.schema[values[0]].dataType, ArrayType)
         width = F.max(F.array_size(values[0])) if is_array else F.lit(None)
-        self.size, self.width, table_bytes = self.table.agg(F.count("*"), width, broadcast_size(self.table)).first()
-        self.fits = table_bytes <= limit(self._spark, BROADCAST_BYTES)
+        self.size, self.width, self._bytes = self.table.agg(F.count("*"), width, broadcast_size(self.table)).first()
+        self.fits = self._bytes <= limit(self._spark, BROADCAST_BYTES)
         self._shared: Broadcast | None = None
         self._lock = threading.Lock()
 
@@ -115,7 +119,7 @@ class WordLookup:
         with ExitStack() as cached:
             with self._lock:
                 if self.fits and self._shared is None:
-                    self._shared = self._spark.sparkContext.broadcast(_Entries(self.table.toArrow()))
+                    self._shared = self._spark.sparkContext.broadcast(_collected(self.table, self._bytes))
                 elif not self.fits and (self._shared is None or not len(self._shared.value.decided)):
                     # These posts are read twice, and cleaning them is the costliest step of all.
                     if posts.storageLevel == StorageLevel.NONE:
@@ -181,6 +185,51 @@ class _Entries:
         return (_rows_in(self.decided, words) < 0) & self._held.passes(words)
 
 
+@dataclass(frozen=True)
+class _StoredValues:
+    """Stands in for a matrix whose rows have these ``token_ids`` in the files."""
+
+    vectors: VectorFiles
+    token_ids: np.ndarray
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        token_ids, places = np.unique(self.token_ids[rows], return_inverse=True)
+        return self.vectors.take(token_ids)[places]
+
+
+def _collected(table: DataFrame, size: int, held: WordFilter | None = None) -> _Entries:
+    """A table of ``size`` bytes, ready to broadcast. If it is large, its vectors stay in the shared folder."""
+    spark, arrays = table.sparkSession, [field.name for field in table.schema if isinstance(field.dataType, ArrayType)]
+    if not arrays or not worth_storing(spark, size):
+        return _Entries(table.toArrow(), held)
+    files = {}
+    for name, width in zip(arrays, table.agg(*(F.max(F.array_size(name)) for name in arrays)).first()):
+        if width:
+            dtype = to_arrow_schema(table.schema).field(name).type.value_type.to_pandas_dtype()
+            files[name] = VectorFiles(TaskFiles.fresh(spark, "lookup"), _STORED_PARTS, width, dtype)
+
+    def store(part: pa.Table) -> pa.Table:
+        words = part.sort_by("word").drop_columns("_part")
+        for name, vectors in files.items():
+            has_value = to_numpy(words[name].is_valid())
+            token_ids = (np.cumsum(has_value) - 1) * vectors.parts + part["_part"][0].as_py()
+            if has_value.any():
+                vectors.write_part(token_ids[has_value], to_numpy(words[name].drop_null()))
+            words = words.set_column(words.column_names.index(name), name, pa.array(token_ids, mask=~has_value))
+        return words
+
+    schema = StructType([StructField(own.name, LongType()) if own.name in files else own for own in table.schema])
+    parts = table.withColumn("_part", F.pmod(F.hash("word"), F.lit(_STORED_PARTS)))
+    stored = parts.repartitionById(_STORED_PARTS, "_part").groupBy("_part").applyInArrow(store, schema.toNullable())
+    with shuffles_freed(stored) as places:
+        entries = _Entries(places.toArrow(), held)
+    entries.columns = [
+        (words, _StoredValues(files[name], values) if name in files else values)
+        for name, (words, values) in zip(table.columns[1:], entries.columns)
+    ]
+    return entries
+
+
 def _rows_in(known: pa.Array, words: list[str]) -> np.ndarray:
     """The last row of each word among the known ones, or -1. Only the few words asked for go into a hash table."""
     asked = pa.array(words, known.type)
