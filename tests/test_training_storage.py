@@ -260,3 +260,7 @@ def assert_pooled_without_collecting_vectors(spark, collected: list[pa.Table], b
 
 def test_a_lookup_near_the_broadcast_limit_sends_only_its_words_through_the_driver(spark, collected):
     assert_pooled_without_collecting_vectors(spark, collected, 2_000_000)
+
+
+def test_nor_do_the_commonest_vectors_of_a_larger_table_pass_the_driver(spark, collected):
+    assert_pooled_without_collecting_vectors(spark, collected, 1_000_000)

@@ -154,11 +154,11 @@ class WordLookup:
         counts = used.toDF("word").fillna("").groupBy("word").agg(F.floor(4 * F.log2(F.count("*"))).alias("demand"))
         with shuffles_freed(counts.join(self.table, "word", "left")) as joined:
             wanted = materialize(joined)
-        room, least = limit(self._spark, BROADCAST_BYTES) - held.cells.nbytes, math.inf
+        room, least, taken = limit(self._spark, BROADCAST_BYTES) - held.cells.nbytes, math.inf, 0
         for demand, size in sorted(wanted.groupBy("demand").agg(broadcast_size(self.table)).collect(), reverse=True):
             if (room := room - size) >= 0:
-                least = demand
-        return _Entries(wanted.where(F.col("demand") >= least).select(self.table.columns).toArrow(), held)
+                least, taken = demand, taken + size
+        return _collected(wanted.where(F.col("demand") >= least).select(self.table.columns), taken, held)
 
 
 class _Entries:
