@@ -10,11 +10,12 @@ import pyarrow as pa
 import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.support import rows, session_settings
 from tests.test_training import CONVNET, FAST, PERCEPTRON, POSTS, WORDS, corpus_of
 from tests.test_training_traffic import UseCounter, examples_of
-from tonemill.cluster import BROADCAST_BYTES, FEATURE_BYTES, SHARD_ROWS, shared_folder, small_table
+from tonemill.cluster import BLOCK_TOKENS, BROADCAST_BYTES, FEATURE_BYTES, SHARD_ROWS, shared_folder, small_table
 from tonemill.jobs import fitting
 from tonemill.models.activations import Activation
 from tonemill.models.classifier import Classifier
@@ -264,3 +265,14 @@ def test_a_lookup_near_the_broadcast_limit_sends_only_its_words_through_the_driv
 
 def test_nor_do_the_commonest_vectors_of_a_larger_table_pass_the_driver(spark, collected):
     assert_pooled_without_collecting_vectors(spark, collected, 1_000_000)
+
+
+def test_a_block_of_rare_words_is_bounded_by_the_bytes_of_their_vectors(spark):
+    def sizes(batch, matches):
+        return [pa.array([len(batch)]), pa.array([matches[0].values.nbytes])]
+
+    vectors, schema = many_vectors(spark), StructType.fromDDL("posts bigint, bytes bigint")
+    with session_settings(spark, {BROADCAST_BYTES: 10_000, BLOCK_TOKENS: 5_000}):
+        blocks = vector_lookup(vectors, stem=False).flat_map(vectors.selectExpr("word AS cleaned"), sizes, schema)
+    posts, total, most = blocks.agg(F.sum("posts"), F.sum("bytes"), F.max("bytes")).first()
+    assert (posts, total) == (2_000, 2_000 * 800) and most < 5_000 * 40

@@ -41,6 +41,8 @@ from tonemill.training.vector_files import VectorFiles, worth_storing
 
 _BATCH_ROWS = 10_000
 _STORED_PARTS = 16
+# About the memory that a token takes in a task. A value that is sent to a block counts as the tokens that it outweighs.
+_TOKEN_BYTES = 32
 
 
 class Matches(NamedTuple):
@@ -139,7 +141,8 @@ class WordLookup:
         n_tokens, n_lacking = waiting.agg(F.sum(length), F.sum(F.array_size("lacking"))).first()
         if not n_tokens:
             return done
-        block = F.pmod("lot", F.lit(math.ceil(n_tokens / limit(self._spark, BLOCK_TOKENS))))
+        load = n_tokens + n_lacking * self._bytes / self.size / _TOKEN_BYTES
+        block = F.pmod("lot", F.lit(math.ceil(load / limit(self._spark, BLOCK_TOKENS))))
         requests = waiting.select(block.alias("wanted_by"), F.explode("lacking").alias("word"))
         asked = WordFilter.of(requests, min(n_lacking, self.size), limit(self._spark, BROADCAST_BYTES) // 2)
         rare = asked.applied_to(self.table).join(requests.distinct(), "word").groupBy("wanted_by")
