@@ -20,7 +20,8 @@ from tonemill.jobs import fitting
 from tonemill.models.activations import Activation
 from tonemill.models.classifier import Classifier
 from tonemill.operators.embedding import Embedding
-from tonemill.operators.features import pooled, vector_lookup
+from tonemill.operators.features import mean_vectors, pooled, vector_lookup
+from tonemill.operators.lookup import Matches
 from tonemill.training import corpus as corpus_module
 from tonemill.training import minibatch, vector_files
 from tonemill.training.corpus import Corpus
@@ -276,3 +277,13 @@ def test_a_block_of_rare_words_is_bounded_by_the_bytes_of_their_vectors(spark):
         blocks = vector_lookup(vectors, stem=False).flat_map(vectors.selectExpr("word AS cleaned"), sizes, schema)
     posts, total, most = blocks.agg(F.sum("posts"), F.sum("bytes"), F.max("bytes")).first()
     assert (posts, total) == (2_000, 2_000 * 800) and most < 5_000 * 40
+
+
+def test_pooling_adds_in_double_precision_without_widening_the_vectors():
+    vectors = np.random.default_rng(1).normal(size=(10_000, 200)).astype(np.float32)
+    tracemalloc.start()
+    means = mean_vectors(Matches(np.arange(0, 10_001, 100), np.arange(10_000), vectors, []), 200)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_array_equal(means, vectors.reshape(100, 100, 200).mean(axis=1, dtype=float).astype(np.float32))
+    assert peak < 1.5 * vectors.nbytes

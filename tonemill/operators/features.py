@@ -41,7 +41,7 @@ def pooled(cleaned: DataFrame, vectors: WordLookup, keep: Sequence[str]) -> Data
 
 def mean_vectors(matches: Matches, dimension: int) -> np.ndarray:
     """The pooled features of a batch, added up position by position so that long posts take no extra memory."""
-    vectors = np.vstack([matches.values.reshape(-1, dimension), np.zeros(dimension)])
+    vectors = np.vstack([matches.values.reshape(-1, dimension), np.zeros(dimension, matches.values.dtype)])
     counts = np.diff(matches.starts)
     longest_first = np.argsort(-counts)
     means = np.empty((len(counts), dimension), np.float32)
