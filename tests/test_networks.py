@@ -62,6 +62,16 @@ def test_convnet_gradient(dropout):
     np.testing.assert_allclose(d_vectors, plain.numeric_gradient(lambda v: outcome(weights, v), vectors), atol=1e-7)
 
 
+def test_the_strongest_window_is_found_far_into_a_long_sequence():
+    network, vectors = ConvNet((1, 2, 2, 2, 5), 3), np.random.default_rng(4).normal(size=(4, 3))
+    weights, sequences = network.initial_weights(4), np.array([[0] * 290 + [1, 2, 1, 1, 2] + [3] * 5, [3] * 300])
+    logits, backward = network.forward(weights, sequences, vectors, no_dropout)
+    expected = plain.numeric_gradient(lambda v: np.sum(plain.convnet_logits(network, weights, v[sequences])), vectors)
+    np.testing.assert_allclose(logits, plain.convnet_logits(network, weights, vectors[sequences]))
+    np.testing.assert_allclose(backward(np.ones(2), True).vectors, expected, atol=1e-7)
+    assert expected[1].any()
+
+
 def test_adam_follows_its_paper():
     random = np.random.default_rng(3)
     start = random.normal(size=20)
